@@ -1,14 +1,32 @@
-"""Evaluate a costly expression once and use its value several times."""
+"""Building a costly expression once, and evaluating it once."""
 
 from collections.abc import Callable
+from functools import cache, wraps
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+def column_function(build: Callable[..., Column]) -> Callable[..., Column]:
+    """Let a function of a column also take the column's name, and reuse what it built for that name.
+
+    Every node of an expression costs calls into the JVM, which a stream would repeat for each batch.
+    """
+
+    @cache
+    def by_name(name: str, *args, **options) -> Column:
+        return build(F.col(name), *args, **options)
+
+    @wraps(build)
+    def function(column: Column | str, *args, **options) -> Column:
+        return (by_name if isinstance(column, str) else build)(column, *args, **options)
+
+    return function
+
+
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
     """``body(value)``, with ``value`` computed once per row.
 
     Spark shares repeated subexpressions, but not inside lambdas or the branches of a ``when``.
     """
-    return F.transform(F.array(value), lambda bound: body(bound))[0]
+    return F.transform(F.array(value), body)[0]

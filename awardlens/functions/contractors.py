@@ -3,7 +3,7 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from awardlens.functions.binding import let
+from awardlens.functions.binding import column_function, let
 from awardlens.functions.json_text import json_type, parse_whole
 from awardlens.functions.keys import PARTY_SEPARATOR
 
@@ -43,6 +43,7 @@ def _mixed_names(text: Column) -> Column:
     return F.when(text.rlike(_JSON_START), F.transform(items, _item_name))
 
 
+@column_function
 def contractor_label(text: Column) -> Column:
     """The contractors' names in their order, joined by ``'; '``.
 

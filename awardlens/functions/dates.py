@@ -8,6 +8,8 @@ from typing import Literal
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from awardlens.functions.binding import column_function
+
 EpochUnit = Literal["auto", "ms", "s"]
 
 # An epoch of greater magnitude counts milliseconds, any other seconds.
@@ -26,6 +28,7 @@ _SLASHED = r"^(\d\d?)/(\d\d?)/(?!0000)(\d{4})\z"
 _DAY_AND_MONTH = r"^ *(\d\d?)/(\d\d?) *\z"
 
 
+@column_function
 def epoch_timestamp(epoch: Column, unit: EpochUnit = "auto") -> Column:
     """A numeric UTC epoch, truncated toward zero; null outside the years 1 to 9999.
 
@@ -61,6 +64,7 @@ def _calendar_readings(text: Column) -> dict[str, Column]:
     return {form: written.try_cast("timestamp_ntz") for form, written in as_iso.items()}
 
 
+@column_function
 def parse_timestamp(text: Column, unit: EpochUnit = "auto") -> Column:
     """Read ``/Date(n)/``, ISO-8601, ``M/d/yyyy`` or ``d/M/yyyy``; anything else gives null.
 

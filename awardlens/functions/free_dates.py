@@ -3,7 +3,7 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from awardlens.functions.binding import let
+from awardlens.functions.binding import column_function, let
 from awardlens.functions.keys import lower_case
 
 # English and Spanish month names with their abbreviations, January first.
@@ -40,6 +40,7 @@ _COMPACT_CLOCK = r"(?<=-\d\d )[t ]?(\d\d)(\d\d)(\d\d)(?=z?\s*\z)"
 _CENTURY_PIVOT = 70
 
 
+@column_function
 def free_text_timestamp(text: Column) -> Column:
     """The timestamp of a text that names a year, month and day, and perhaps a time; else null.
 

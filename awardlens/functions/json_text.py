@@ -3,7 +3,7 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from awardlens.functions.binding import let
+from awardlens.functions.binding import column_function, let
 
 _STRICT = {
     "allowSingleQuotes": "false",
@@ -46,6 +46,7 @@ def json_type(value: Column) -> Column:
     )
 
 
+@column_function
 def unescape_pairs(json: Column) -> Column:
     """Write out the characters beyond U+FFFF, which Spark escapes when it prints nested JSON."""
 

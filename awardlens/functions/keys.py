@@ -3,6 +3,8 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from awardlens.functions.binding import column_function
+
 PARTY_SEPARATOR = "; "
 
 # The only two characters outside ASCII whose lower case holds an ASCII letter.
@@ -10,19 +12,22 @@ _DOTTED_I = "\N{LATIN CAPITAL LETTER I WITH DOT ABOVE}"
 _KELVIN = "\N{KELVIN SIGN}"
 
 
-def match_key(name: Column | str) -> Column:
+@column_function
+def match_key(name: Column) -> Column:
     """The name in lower case with only ``0-9`` and ``a-z`` left; null gives ``''``.
 
     Nothing is decoded first: an accented letter vanishes and ``&amp;`` leaves ``amp``. Stored
     correction rules depend on that. Stripping before lower-casing keeps the locale out of it.
     """
-    text = F.replace(F.replace(name, F.lit(_DOTTED_I), F.lit("i")), F.lit(_KELVIN), F.lit("k"))
-    return F.coalesce(F.lower(F.regexp_replace(text, "[^0-9A-Za-z]+", "")), F.lit(""))
+    is_special = name.contains(_DOTTED_I) | name.contains(_KELVIN)
+    text = F.when(is_special, F.translate(name, _DOTTED_I + _KELVIN, "ik")).otherwise(name)
+    # Java's Alnum is 0-9, A-Z and a-z. As a table lookup it is much faster than those three ranges.
+    return F.coalesce(F.lower(F.regexp_replace(text, r"\P{Alnum}+", "")), F.lit(""))
 
 
 def has_match_key(name: Column | str) -> Column:
     """Whether the name's match key is not empty, without building the key."""
-    return F.coalesce(F.rlike(name, F.lit(f"[0-9A-Za-z{_DOTTED_I}{_KELVIN}]")), F.lit(False))
+    return F.coalesce(F.rlike(name, F.lit(rf"\p{{Alnum}}|{_DOTTED_I}|{_KELVIN}")), F.lit(False))
 
 
 def lower_case(text: Column | str) -> Column:

@@ -3,19 +3,23 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from awardlens.functions.binding import column_function
 from awardlens.schema import MONEY, MONEY_SUM
 
 
+@column_function
 def parse_integer(text: Column) -> Column:
     """A whole number; null for any other text or beyond 64 bits."""
     return F.when(text.rlike(r"^[-+]?\d+\z"), text.try_cast("long"))
 
 
+@column_function
 def parse_json_amount(text: Column) -> Column:
     """A number as JSON writes it, half up to cents; null for other text or if too large."""
     return F.when(text.rlike(r"^[-+]?\d+(\.\d+)?([eE][-+]?\d{1,3})?\z"), text.try_cast(MONEY))
 
 
+@column_function
 def parse_plain_amount(text: Column) -> Column:
     """A decimal number between optional spaces, half up to cents; null for anything else."""
     return F.when(text.rlike(r"^ *[-+]?\d+(\.\d+)? *\z"), F.trim(text).try_cast(MONEY))

@@ -3,13 +3,14 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from awardlens.functions.binding import let
+from awardlens.functions.binding import column_function, let
 from awardlens.functions.json_text import json_type, parse_whole
 
 _COUNTS = "recordsFiltered:variant,recordsTotal:variant"
 _LONG_AMOUNT = r'("AmountToPay"\s*:\s*)(?=[-.\d]{16})(-?(?:0|[1-9]\d*)\.\d+(?:[eE][-+]?\d+)?)'
 
 
+@column_function
 def is_readable(body: Column) -> Column:
     """Whether the body is a valid JSON object."""
     return parse_whole(body, "struct<>").isNotNull()
@@ -23,6 +24,7 @@ def _announced_rows(page: Column) -> Column:
     return F.coalesce(F.when(filtered != 0, filtered), total, F.lit(0))
 
 
+@column_function
 def page_counts(body: Column) -> Column:
     """A struct of the rows a page ``announced`` and the ``items`` it holds; null if unreadable.
 
@@ -42,9 +44,13 @@ def page_counts(body: Column) -> Column:
     return F.coalesce(reading("array<struct<>>"), reading("array<string>"), reading(None))
 
 
+@column_function
 def page_items(body: Column, value_type: str) -> Column:
     """A page's ``data`` list as maps from field to ``value_type``; an item that is no object is null."""
     record = f"map<string,{value_type}>"
+    if value_type == "string":
+        # Spark turns a bare fraction into text by way of a double, which a long amount does not fit.
+        body = F.regexp_replace(body, _LONG_AMOUNT, '$1"$2"')
 
     def listed(item_type: str) -> Column:
         return parse_whole(body, f"struct<data:array<{item_type}>>")["data"]
@@ -56,8 +62,3 @@ def page_items(body: Column, value_type: str) -> Column:
         return F.transform(listed("string"), read)
 
     return F.coalesce(listed(record), let(listed("variant"), objects_only))
-
-
-def quote_long_amounts(body: Column) -> Column:
-    """Quote amounts with more digits than a double holds, as Spark reads bare fractions through one."""
-    return F.regexp_replace(body, _LONG_AMOUNT, '$1"$2"')

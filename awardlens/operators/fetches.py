@@ -42,7 +42,7 @@ def with_page_counts(pages: DataFrame) -> DataFrame:
     """Add the rows each page ``announced`` and the ``items`` it holds, both null if it is unreadable."""
     if "items" in pages.columns:
         return pages
-    return pages.select("*", F.inline_outer(F.array(page_counts(F.col("body")))))
+    return pages.select("*", F.inline_outer(F.array(page_counts("body"))))
 
 
 def received_figures() -> list[Column]:

@@ -38,26 +38,25 @@ def normalize_keeping_originals(rows: DataFrame, unit: EpochUnit = "auto", free_
     """:func:`normalize`, with each replaced value beside its column as text in ``raw_<column>``."""
     for column in missing_columns(rows, NORMALIZED_COLUMNS):
         log.info("Column %s is absent and is not normalized", column)
-    columns = {}
+    originals, columns = {}, {}
     for field in rows.schema:
         if field.name.lower() not in NORMALIZED_COLUMNS:
             continue
-        value = F.col(field.name)
         if field.name.lower() in DATE_COLUMNS:
-            columns[field.name] = _timestamp(value, field.dataType, unit, free_text)
+            columns[field.name] = _timestamp(field.name, field.dataType, unit, free_text)
         else:
-            columns[field.name] = contractor_label(value.cast("string"))
-        columns[f"raw_{field.name.lower()}"] = value.cast("string")
-    return rows.withColumns(columns)
+            columns[field.name] = contractor_label(f"raw_{field.name.lower()}")
+        originals[f"raw_{field.name.lower()}"] = F.col(field.name).cast("string")
+    return rows.withColumns(originals).withColumns(columns)
 
 
-def _timestamp(value: Column, stored_as: DataType, unit: EpochUnit, free_text: bool) -> Column:
+def _timestamp(column: str, stored_as: DataType, unit: EpochUnit, free_text: bool) -> Column:
     if isinstance(stored_as, NumericType):
-        return epoch_timestamp(value, unit)
+        return epoch_timestamp(column, unit)
     if not isinstance(stored_as, StringType):
-        return value.cast(TIMESTAMP)
-    fixed = parse_timestamp(value, unit)
-    return F.coalesce(fixed, free_text_timestamp(value)) if free_text else fixed
+        return F.col(column).cast(TIMESTAMP)
+    fixed = parse_timestamp(column, unit)
+    return F.coalesce(fixed, free_text_timestamp(column)) if free_text else fixed
 
 
 def drop_originals(paired: DataFrame) -> DataFrame:

@@ -1,11 +1,11 @@
 """From the result pages of a download to raw contract rows."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from awardlens.functions.json_text import json_type, unescape_pairs
 from awardlens.functions.numbers import parse_integer, parse_json_amount
-from awardlens.functions.page_bodies import is_readable, page_items, quote_long_amounts
+from awardlens.functions.page_bodies import is_readable, page_items
 from awardlens.schema import RAW_CONTRACTS, YEAR
 from awardlens.skew.joins import as_lookup, join_lookup
 from awardlens.sources.scratch import stash
@@ -49,13 +49,13 @@ def pages_of(pages: DataFrame, fetches: DataFrame) -> DataFrame:
 
 def unreadable_pages(pages: DataFrame) -> DataFrame:
     """The pages whose body is no JSON object, once each."""
-    return distinct_pages(pages.where(~is_readable(F.col("body"))))
+    return distinct_pages(pages.where(~is_readable("body")))
 
 
-def _records(pages: DataFrame, body: Column, value_type: str) -> DataFrame:
+def _records(pages: DataFrame, value_type: str) -> DataFrame:
     """The pages' other columns, ``item_no`` and ``record`` for each non-empty object they list."""
     others = [column for column in pages.columns if column != "body"]
-    items = pages.select(*others, F.posexplode(page_items(body, value_type)).alias("item_no", "record"))
+    items = pages.select(*others, F.posexplode(page_items("body", value_type)).alias("item_no", "record"))
     return items.where(F.size("record") > 0).withColumn("item_no", F.col("item_no") + 1)
 
 
@@ -65,14 +65,10 @@ def page_records(pages: DataFrame) -> DataFrame:
     Values stay as they came, apart from the ids and the amount. Fields that no column takes are
     kept in the map ``extra``.
     """
-
-    def column(field: str) -> Column:
-        text = F.col("record")[field]
-        return _READERS[field](text) if field in _READERS else text
-
-    records = _records(pages, quote_long_amounts(F.col("body")), "string")
+    columns = {field.lower(): _READERS.get(field, F.col)(f"record.{field}") for field in RECORD_FIELDS}
+    records = _records(pages, "string")
     extra = F.map_filter("record", lambda field, _: ~field.isin(*RECORD_FIELDS))
-    return records.withColumns({field.lower(): column(field) for field in RECORD_FIELDS} | {"extra": extra}).drop("record")
+    return records.withColumns(columns | {"extra": extra}).drop("record")
 
 
 def field_inventory(pages: DataFrame) -> DataFrame:
@@ -85,7 +81,7 @@ def field_inventory(pages: DataFrame) -> DataFrame:
         lambda entry: F.struct(entry["key"].alias("field_name"), json_type(entry["value"]).alias("json_type")),
     )
     counts = stash(
-        _records(pages, F.col("body"), "variant")
+        _records(pages, "variant")
         .select(YEAR, F.posexplode(F.array_distinct(fields)).alias("place", "field"))
         .groupBy(YEAR, "field.field_name", "field.json_type")
         .agg(F.count("*").alias("records"), F.count_if(F.col("place") == 0).alias("as_first_field"))

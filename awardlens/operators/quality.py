@@ -12,19 +12,18 @@ from awardlens.schema import YEAR
 
 def faulty_rows(raw: DataFrame) -> DataFrame:
     """The raw rows with at least one fault, unchanged, each with its list of ``faults``."""
-    cancellation = F.col("cancellationdate")
     checks = {
         "no_id": F.col("contractid").isNull(),
         "no_amount": F.col("amounttopay").isNull(),
-        "no_contractor": ~has_match_key(contractor_label(F.col("contractors"))),
+        "no_contractor": ~has_match_key(contractor_label("contractors")),
         "no_grant_date": F.col("_granted_in").isNull(),
         "wrong_year": F.col("_granted_in") != F.col(YEAR),
-        "bad_cancellation": (cancellation != "") & parse_timestamp(cancellation).isNull(),
+        "bad_cancellation": (F.col("cancellationdate") != "") & parse_timestamp("cancellationdate").isNull(),
     }
     faults = F.array_compact(F.array(*(F.when(found, fault) for fault, found in checks.items())))
     # Exploding zero or one list filters the rows without Spark parsing each of them twice.
     if_any = F.filter(F.array(faults), lambda found: F.size(found) > 0)
-    dated = raw.withColumn("_granted_in", F.year(parse_timestamp(F.col("dateofgrant"))))
+    dated = raw.withColumn("_granted_in", F.year(parse_timestamp("dateofgrant")))
     return dated.select(*raw.columns, F.explode(if_any).alias("faults"))
 
 

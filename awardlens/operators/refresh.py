@@ -28,7 +28,7 @@ def mark_superseded(stored: DataFrame, records: DataFrame, fetches: DataFrame) -
         return F.col("_day").between(stretch["day_from"], stretch["day_to"]) & is_later
 
     candidates = stored.unionByName(records, allowMissingColumns=True)
-    dated = candidates.withColumn("_day", parse_timestamp(F.col("dateofgrant")).cast("date"))
+    dated = candidates.withColumn("_day", parse_timestamp("dateofgrant").cast("date"))
     joined = join_lookup(dated.withColumn("_month", F.month("_day")), as_lookup(coverage), [*FETCH_SCOPE, "_month"], "left")
     superseded = F.coalesce(F.exists("_stretches", supersedes), F.lit(False))
     return joined.select(*candidates.columns, superseded.alias("superseded"))
@@ -54,7 +54,7 @@ def contract_changes(stored: DataFrame, records: DataFrame, fetches: DataFrame)
     measures = {f"{name}_{side}": figure(on_side) for name, figure in figures.items() for side, on_side in sides.items()}
     contracts = (
         marked.where(F.col("contractid").isNotNull())
-        .withColumn("is_cancelled", parse_timestamp(F.col("cancellationdate")).isNotNull())
+        .withColumn("is_cancelled", parse_timestamp("cancellationdate").isNotNull())
         .groupBy("contractid")
         .agg(*(measure.alias(name) for name, measure in measures.items()))
     )

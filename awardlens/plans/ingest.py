@@ -72,7 +72,7 @@ def _typed(rows: DataFrame) -> DataFrame:
     for field in CONTRACTS:
         columns[field.name] = (F.col(field.name) if field.name in found else F.lit(None)).try_cast(field.dataType)
     if found.get("amounttopay") == "string":
-        columns["amounttopay"] = parse_plain_amount(F.col("amounttopay"))
+        columns["amounttopay"] = parse_plain_amount("amounttopay")
     origin = "early" if found.get("dateofgrant") in ("int", "bigint", "double") else "raw"
     return normalize(rows).withColumns(columns | {"origin": F.lit(origin)})
 

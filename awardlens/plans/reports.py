@@ -78,7 +78,7 @@ def update_reports(store: Store, terms: Sequence[Term], with_ids: bool = True) -
     note = read_note(store.spark, note_path)
     settings = fingerprint(list(terms), with_ids)
     noted = note["years"] if note.get("settings") == settings else {}
-    current = {year: fingerprint(store.fixed.file_names(year)) for year in store.fixed.partitions()}
+    current = {year: fingerprint(names) for year, names in store.fixed.file_names().items()}
     changed = [year for year, files in current.items() if noted.get(str(year), {}).get("files") != files]
 
     awarded = in_terms(store.fixed.read(changed), terms).groupBy(YEAR).agg(F.collect_set("term_name"))

@@ -56,11 +56,12 @@ class Progress:
 
     def unfinished(self, years: Iterable[int]) -> list[int]:
         noted = read_note(self._target.spark, self._path)
-        return [year for year in years if str(year) not in noted or noted[str(year)] != self._state(year)]
+        return [int(year) for year, state in self._states(years).items() if noted.get(year) != state]
 
     def finish(self, years: Iterable[int]) -> None:
-        noted = read_note(self._target.spark, self._path) | {str(year): self._state(year) for year in years}
-        write_note(self._target.spark, self._path, noted)
+        spark = self._target.spark
+        write_note(spark, self._path, read_note(spark, self._path) | self._states(years))
 
-    def _state(self, year: int) -> str:
-        return fingerprint(self._source.file_names(year), self._target.file_names(year), self._settings)
+    def _states(self, years: Iterable[int]) -> dict[str, str]:
+        inputs, outputs = self._source.file_names(), self._target.file_names()
+        return {str(year): fingerprint(inputs.get(year), outputs.get(year), self._settings) for year in years}

@@ -12,6 +12,8 @@ SETTINGS = {
     "spark.sql.icu.caseMappings.enabled": "false",
     # Recording a Python call site for every column expression costs more than building it.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # One cleaning run generates more than the default 100 classes, and a stream repeats it.
+    "spark.sql.codegen.cache.maxEntries": "2000",
 }
 
 

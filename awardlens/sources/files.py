@@ -6,7 +6,7 @@ from pyspark.sql import SparkSession
 
 
 def _locate(spark: SparkSession, path: str):
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
@@ -15,13 +15,32 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
-def names_in(spark: SparkSession, folder: str) -> list[str]:
-    """The sorted entries of a folder, without those Spark treats as hidden; none if it is absent."""
+def names_in(spark: SparkSession, folder: str, depth: int = 1) -> list[str]:
+    """The sorted relative paths ``depth`` levels below a folder, without those that Spark skips as hidden.
+
+    An absent folder has none. A whole level is listed by one call into the JVM.
+    """
     system, location = _locate(spark, folder)
     if not system.exists(location):
         return []
-    names = (status.getPath().getName() for status in system.listStatus(location))
-    return sorted(name for name in names if not name.startswith(("_", ".")))
+    level = root = system.makeQualified(location)
+    for _ in range(depth):
+        level = getattr(spark._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(system.listStatus(level))
+    paths = getattr(spark._jvm, "scala.Predef").genericWrapArray(level).mkString("\n").splitlines()
+    prefix = f"{root.toString().rstrip('/')}/"
+    below = (path.removeprefix(prefix).split("/") for path in paths)
+    return sorted(
+        "/".join(parts) for parts in below if len(parts) == depth and not any(part[0] in "_." for part in parts)
+    )
+
+
+def files_by_folder(spark: SparkSession, root: str, depth: int = 1) -> dict[str, list[str]]:
+    """The file names in each folder ``depth`` levels below ``root``, by its relative path."""
+    found: dict[str, list[str]] = {}
+    for path in names_in(spark, root, depth + 1):
+        folder, _, name = path.rpartition("/")
+        found.setdefault(folder, []).append(name)
+    return found
 
 
 def size_of(spark: SparkSession, path: str) -> int:
@@ -30,11 +49,6 @@ def size_of(spark: SparkSession, path: str) -> int:
     return system.getContentSummary(location).getLength()
 
 
-def make_folder(spark: SparkSession, folder: str) -> None:
-    system, location = _locate(spark, folder)
-    system.mkdirs(location)
-
-
 def read_text(spark: SparkSession, path: str) -> str | None:
     """The content of a small file, or ``None`` if it is absent."""
     system, location = _locate(spark, path)

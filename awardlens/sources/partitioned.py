@@ -32,13 +32,14 @@ def replace_partitions(
     Spark's dynamic overwrite alone would let its old rows live on.
     """
     spark = rows.sparkSession
-    folders = ["/".join([path, *map("{}={}".format, columns, values)]) for values in expected]
-    before = {folder: files.names_in(spark, folder) for folder in folders}
+    folders = ["/".join(map("{}={}".format, columns, values)) for values in expected]
+    before = files.files_by_folder(spark, path, len(columns))
     rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*columns).parquet(path)
-    for folder, names in before.items():
-        if files.names_in(spark, folder) == names:
-            empty_frame(spark, rows.schema).drop(*columns).write.mode("overwrite").parquet(folder)
-    if not folders and not files.names_in(spark, path):
+    after = files.files_by_folder(spark, path, len(columns))
+    for folder in folders:
+        if after.get(folder) == before.get(folder):
+            empty_frame(spark, rows.schema).drop(*columns).write.mode("overwrite").parquet(f"{path}/{folder}")
+    if not after and not files.names_in(spark, path):
         empty_frame(spark, rows.schema).write.mode("append").parquet(path)
 
 
@@ -57,8 +58,10 @@ class PartitionedTable:
         names = files.names_in(self.spark, self.path)
         return sorted(int(name.removeprefix(prefix)) for name in names if name.startswith(prefix))
 
-    def file_names(self, partition: int) -> list[str]:
-        return files.names_in(self.spark, f"{self.path}/{self.column}={partition}")
+    def file_names(self) -> dict[int, list[str]]:
+        """The names of each partition's files."""
+        found = files.files_by_folder(self.spark, self.path)
+        return {int(folder.removeprefix(f"{self.column}=")): names for folder, names in found.items()}
 
     def read(self, partitions: Iterable[int] | None = None) -> DataFrame:
         rows = read_parquet(self.spark, self.path, self.schema)

@@ -18,7 +18,7 @@ SCHEMAS = {
 }
 
 # With less Parquet than this for each core, a scan has too few row groups to keep them all busy.
-_BYTES_PER_CORE = 16 * 1024 * 1024
+_BYTES_PER_CORE = 2 * 1024 * 1024
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -34,6 +34,7 @@ def read_for_rewrite(spark: SparkSession, data_dir: str, name: str) -> DataFrame
     """
     path = f"{data_dir}/{name}.parquet"
     rows = spark.read.parquet(path)
-    if files.size_of(spark, path) < spark.sparkContext.defaultParallelism * _BYTES_PER_CORE:
-        return rows.hint("rebalance", schema.YEAR)
+    cores = spark.sparkContext.defaultParallelism
+    if files.size_of(spark, path) < cores * _BYTES_PER_CORE:
+        return rows.repartitionById(cores, schema.YEAR)
     return rows

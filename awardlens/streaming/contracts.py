@@ -59,10 +59,10 @@ def raise_outlier_alerts(
 ) -> DataFrame:
     """Append an alert for each raw row that is an outlier against the contractor statistics in ``history``."""
     stats = as_lookup(history.where(F.col("mad") > 0))
-    contractor = match_key(contractor_label(F.col("contractors")))
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        flagged = check.flag(check.eligible(batch).withColumn("contractor", contractor), stats=stats)
+        labelled = check.eligible(batch).withColumn("contractors", contractor_label("contractors"))
+        flagged = check.flag(labelled.withColumn("contractor", match_key("contractors")), stats=stats)
         append_batch(flagged.select(*ALERTS.names), batch_id, path)
 
     run_available(raw.select("contractid", "contractors", "amounttopay", YEAR), checkpoint, write_batch)

@@ -1,8 +1,10 @@
 """Reading a folder as a stream, and running a stream over what has arrived."""
 
 from collections.abc import Callable
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
 from awardlens.schema import FETCH_PAGES
@@ -14,6 +16,7 @@ BATCH_BYTES = 32 * 1024**3
 
 _STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+_starting = Lock()
 
 
 def parquet_stream(spark: SparkSession, folder: str, schema: StructType, batch_bytes: int = BATCH_BYTES) -> DataFrame:
@@ -28,21 +31,22 @@ def page_stream(spark: SparkSession, folder: str, batch_bytes: int = BATCH_BYTES
 def run_available(
     stream: DataFrame, checkpoint: str, write_batch: Callable[[DataFrame, int], None], mode: str = "append"
 ) -> None:
-    """Hand every batch that is available now to ``write_batch``, saving progress in ``checkpoint``.
-
-    State goes to RocksDB unless the session names a state store of its own.
-    """
-    settings = stream.sparkSession.conf
+    """Hand every batch that is available now to ``write_batch``, saving progress in ``checkpoint``."""
     writer = stream.writeStream.outputMode(mode).option("checkpointLocation", checkpoint)
-    writer = writer.trigger(availableNow=True).foreachBatch(scope()(write_batch))
-    chosen = settings.get(_STATE_STORE, None)
-    settings.set(_STATE_STORE, chosen or _ROCKSDB)
-    try:
-        query = writer.start()
-    finally:
-        if not chosen:
-            settings.unset(_STATE_STORE)
+    query = _start(stream.sparkSession, writer.trigger(availableNow=True).foreachBatch(scope()(write_batch)))
     try:
         query.awaitTermination()
     finally:
         query.stop()
+
+
+def _start(spark: SparkSession, writer: DataStreamWriter) -> StreamingQuery:
+    """Start with state in RocksDB, unless the session names a store. A query copies its settings."""
+    with _starting:
+        if spark.conf.get(_STATE_STORE, None):
+            return writer.start()
+        spark.conf.set(_STATE_STORE, _ROCKSDB)
+        try:
+            return writer.start()
+        finally:
+            spark.conf.unset(_STATE_STORE)
