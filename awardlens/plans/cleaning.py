@@ -3,7 +3,7 @@
 import logging
 from collections.abc import Sequence
 from dataclasses import dataclass, field
-from functools import reduce
+from functools import partial, reduce
 from typing import Literal
 
 from pyspark.sql import DataFrame, Observation
@@ -62,10 +62,11 @@ def clean(
     finished by starting it again, new rules redo only the last stage, and a refresh redoes only the
     years it changed. A missing year, name column or rule column fails the run before it writes.
     """
-    years, corrections = run_together(
-        store.spark, lambda: _checked_years(store, years), lambda: _checked_rules(store, rules_path)
-    )
-    run = _Run(store, years, options, from_scratch)
+    store.raw.finish_rewrite()
+    stored = store.raw.partitions()
+    require_years(years or [], stored)
+    run = _Run(store, stored if years is None else years, options, from_scratch)
+    corrections, _ = run_together(store.spark, lambda: _checked_rules(store, rules_path), run.check_columns)
     if options.keep_normalized:
         run.normalize()
     run.merge()
@@ -75,16 +76,6 @@ def clean(
     return run.report
 
 
-def _checked_years(store: Store, years: Years) -> Sequence[int]:
-    store.raw.finish_rewrite()
-    stored = store.raw.partitions()
-    years = stored if years is None else years
-    require_years(years, stored)
-    if years:
-        require_columns(store.spark.read.parquet(f"{store.raw.path}/{YEAR}={min(years)}"), NAME_COLUMNS)
-    return years
-
-
 def _checked_rules(store: Store, rules_path: str | None) -> Corrections | None:
     return load_corrections(read_rule_files(store.spark, rules_path), KEYED_CONTRACTS) if rules_path else None
 
@@ -99,6 +90,16 @@ class _Run:
     from_scratch: bool
     report: CleaningReport = field(default_factory=CleaningReport)
 
+    def check_columns(self) -> None:
+        """Look at the files of each raw year to be read: the declared schema would hide a missing column."""
+        first_stage = self.store.normalized if self.options.keep_normalized else self.store.merged
+
+        def check(year: int) -> None:
+            require_columns(self.store.spark.read.parquet(f"{self.store.raw.path}/{YEAR}={year}"), NAME_COLUMNS)
+
+        due = self._due(Progress(self.store.raw, first_stage, self.options))
+        run_together(self.store.spark, *(partial(check, year) for year in due))
+
     def normalize(self) -> None:
         progress = Progress(self.store.raw, self.store.normalized, self.options)
         if years := self._due(progress):

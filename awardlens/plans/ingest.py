@@ -1,10 +1,12 @@
 """Getting downloads into tables: landed result pages, and yearly files of differing schemas."""
 
 import logging
+from collections.abc import Callable
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import NumericType, StructType
 
 from awardlens.functions.numbers import parse_plain_amount
 from awardlens.operators import quality
@@ -12,7 +14,8 @@ from awardlens.operators.normalize import normalize
 from awardlens.operators.pages import RECORD_COLUMNS, page_records, pages_of, unreadable_pages
 from awardlens.parallel import run_together
 from awardlens.plans.stages import Outcome
-from awardlens.schema import CONTRACTS, RAW_CONTRACTS, YEAR
+from awardlens.plans.store import Store
+from awardlens.schema import CONTRACTS, DATE_COLUMNS, RAW_CONTRACTS, YEAR
 from awardlens.sources.landing import read_pages
 from awardlens.sources.partitioned import write_by_year, write_table
 from awardlens.sources.scratch import scope
@@ -52,29 +55,59 @@ def schema_differences(rows: DataFrame) -> dict[str, str]:
 def read_yearly_files(spark: SparkSession, folder: str) -> Outcome:
     """All yearly files as one normalized table, and how each file differs from the raw schema.
 
-    ``origin`` is ``'early'`` for files that store their dates as numbers, else ``'raw'``.
+    ``origin`` is ``'early'`` for files that store their grant dates as numbers, else ``'raw'``.
     """
-    typed, differences = [], {}
+
+    def typed(rows: DataFrame) -> DataFrame:
+        origin = "early" if "dateofgrant" in _numeric_dates(rows) else "raw"
+        return _conform(normalize(rows), CONTRACTS).withColumn("origin", F.lit(origin))
+
+    rows, differences = _read_as_one(spark, folder, typed)
+    return Outcome(rows.select(*rows.drop("origin").columns, "origin"), differences)
+
+
+def import_yearly_files(store: Store, folder: str) -> None:
+    """Load yearly files of any of the schemas into the store's raw table, replacing their years.
+
+    Numeric dates are written as ``/Date(n)/``, and further columns go to the map ``extra``.
+    """
+
+    def raw(rows: DataFrame) -> DataFrame:
+        epochs = {name: F.concat(F.lit("/Date("), F.col(name).try_cast("long"), F.lit(")/")) for name in _numeric_dates(rows)}
+        return _conform(rows.withColumns(epochs), RAW_CONTRACTS)
+
+    rows, _ = _read_as_one(store.spark, folder, raw)
+    further = rows.drop(*RAW_CONTRACTS.names).columns
+    extra = F.create_map(*(part for name in further for part in (F.lit(name), F.col(name))))
+    filled = F.map_filter(extra.cast("map<string,string>"), lambda _, value: value.isNotNull())
+    store.load_raw(rows.select(*RAW_CONTRACTS.names, filled.alias("extra")))
+
+
+def _read_as_one(spark: SparkSession, folder: str, convert: Callable[[DataFrame], DataFrame]) -> Outcome:
+    parts, differences = [], {}
     for names, rows in read_by_schema(spark, folder).items():
-        differences |= dict.fromkeys(names, schema_differences(rows))
-        if differences[names[0]]:
-            log.info("Columns of %s: %s", ", ".join(names), differences[names[0]])
-        typed.append(_typed(rows))
-    rows = reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), typed)
-    further = sorted(set(rows.columns) - {*CONTRACTS.names, "origin"})
-    return Outcome(rows.select(*CONTRACTS.names, *further, "origin"), differences)
+        if different := schema_differences(rows):
+            log.info("Columns of %s: %s", ", ".join(names), different)
+        differences |= dict.fromkeys(names, different)
+        parts.append(convert(rows))
+    return Outcome(reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), parts), differences)
+
+
+def _numeric_dates(rows: DataFrame) -> list[str]:
+    return [field.name for field in rows.schema if field.name in DATE_COLUMNS and isinstance(field.dataType, NumericType)]
 
 
-def _typed(rows: DataFrame) -> DataFrame:
-    """One schema's rows in the common types. Further columns become text, so that all years agree."""
+def _conform(rows: DataFrame, schema: StructType) -> DataFrame:
+    """The schema's columns, null if absent, then any further ones as text so that all years agree."""
     found = dict(rows.dtypes)
-    columns = {name: F.col(name).cast("string") for name in found}
-    for field in CONTRACTS:
-        columns[field.name] = (F.col(field.name) if field.name in found else F.lit(None)).try_cast(field.dataType)
+    columns = {
+        field.name: (F.col(field.name) if field.name in found else F.lit(None)).try_cast(field.dataType)
+        for field in schema
+    }
     if found.get("amounttopay") == "string":
         columns["amounttopay"] = parse_plain_amount("amounttopay")
-    origin = "early" if found.get("dateofgrant") in ("int", "bigint", "double") else "raw"
-    return normalize(rows).withColumns(columns | {"origin": F.lit(origin)})
+    columns |= {name: F.col(name).cast("string") for name in found if name not in columns}
+    return rows.select(*(value.alias(name) for name, value in columns.items()))
 
 
 def write_faulty_rows(raw: DataFrame, path: str) -> Outcome:

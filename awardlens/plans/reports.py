@@ -3,6 +3,7 @@
 import re
 import unicodedata
 from collections.abc import Iterable, Sequence
+from functools import partial
 from itertools import product
 
 from pyspark.sql import DataFrame
@@ -10,6 +11,7 @@ from pyspark.sql import functions as F
 
 from awardlens.operators.shares import check_dimensions, share_report
 from awardlens.operators.terms import Term, choose_terms, in_terms
+from awardlens.parallel import run_together
 from awardlens.plans.store import Store, fingerprint
 from awardlens.schema import DIMENSIONS, YEAR
 from awardlens.sources.partitioned import read_note, read_parquet, replace_partitions, write_note, write_table
@@ -46,6 +48,19 @@ def write_labelled_report(rows: DataFrame, term: Term, dimension: str, folder: s
     return write_table(ordered, f"{folder}/{period_folder(term.name)}/{dimension}").toDF(*report.columns)
 
 
+def publish_reports(
+    rows: DataFrame,
+    terms: Sequence[Term],
+    folder: str,
+    term_names: Iterable[str] | None = None,
+    dimensions: Iterable[str] = DIMENSIONS,
+    with_ids: bool = True,
+) -> None:
+    """:func:`write_labelled_report` for the named terms and dimensions, by default all."""
+    chosen = product(choose_terms(terms, term_names), check_dimensions(dimensions))
+    run_together(rows.sparkSession, *(partial(write_labelled_report, rows, *one, folder, with_ids) for one in chosen))
+
+
 def write_reports(
     rows: DataFrame,
     terms: Sequence[Term],

@@ -23,6 +23,7 @@ class Store:
         self.normalized = PartitionedTable(spark, f"{root}/normalized", struct_of(schema.CONTRACTS, extra=_EXTRA))
         self.merged = PartitionedTable(spark, f"{root}/merged", struct_of(schema.KEYED_CONTRACTS, extra=_EXTRA))
         self.fixed = PartitionedTable(spark, f"{root}/fixed", struct_of(self.merged.schema, grant_date=schema.DATE))
+        self.outliers = f"{root}/outliers"
         self.reports = f"{root}/reports"
         self.applied_fetches = f"{root}/applied_fetches"
         self.skipped_fetches = f"{root}/skipped_fetches"

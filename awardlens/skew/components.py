@@ -43,7 +43,7 @@ def connected_components(edges: DataFrame, chunk_edges: int = CHUNK_EDGES) -> Da
     names = renamings.pop()
     for earlier in reversed(renamings):
         names = as_lookup(_rename(earlier.table, "component", names))
-    return names.table
+    return names.table.select("node", "component")
 
 
 def _rename(rows: DataFrame, column: str, names: Lookup) -> DataFrame:

@@ -22,9 +22,9 @@ TERMS = [
 CONTRACTORS = [
     *["Acme Consulting, LLC"] * 8,
     *("ACME CONSULTING LLC", "Acme Consultng LLC", "Acme Consultnk LLC", "Acme Consulting LLCs"),
-    *("Peña & Hijos Corp", "Peña & Hijos Corp", "Peña &amp; Hijos Corp", "PEÑA & HIJOS CORP"),
+    *("Peña & Hijos Corp", "Pen\N{COMBINING TILDE}a & Hijos Corp", "Peña &amp; Hijos Corp", "PEÑA & HIJOS CORP"),
     *("Beta; Gamma", "Gamma; Beta; beta", "Gamma; Delta; Eta", "Eta; Zeta; Beta; Mu", "Iota; ---", "Nu; Xi"),
-    *("Emoji \U0001f600", "Emoji ～", "Kelvin", "kelvin", "澜柯栩", "", " ", "---", None),
+    *("Emoji \U0001f600", "Emoji ～", "\N{KELVIN SIGN}elvin", "kelvin", "澜柯栩", "", " ", "---", None),
 ]
 SERVICES = ["Auditoría", "AUDITORÍA", "Obras", "obras ", "Line one\nline two", "", None]
 AGENCIES = {1: ["Agencia Uno", "AGENCIA UNO"], 2: ["Dos", "Agencia Uno"], 3: ["dos", "3"], 4: ["", None], None: ["Dos"]}
