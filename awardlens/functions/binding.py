@@ -27,6 +27,6 @@ def column_function(build: Callable[..., Column]) -> Callable[..., Column]:
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
     """``body(value)``, with ``value`` computed once per row.
 
-    Spark shares repeated subexpressions, but not inside lambdas or the branches of a ``when``.
+    Spark shares some repeated subexpressions, but not inside lambdas, conditions or their branches.
     """
     return F.transform(F.array(value), body)[0]

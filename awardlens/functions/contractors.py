@@ -10,6 +10,8 @@ from awardlens.functions.keys import PARTY_SEPARATOR
 # Spark resolves struct fields ignoring case, so the two spellings are renamed by a cast.
 _NAMED_OBJECT = "struct<Name:string,name:string>"
 _RENAMED_OBJECTS = "array<struct<preferred:string,fallback:string>>"
+# The commonest shape by far, one name without escapes, is read without a JSON parser.
+_ONE_PLAIN_NAME = r'^\[\{"Name": ?"([^"\\\x00-\x1f]++)"\}\]\z'
 _JSON_START = r"""^\s*([\[{"]|(true|false|null|-?\d[-+.\deE]*)\s*\z)"""
 
 
@@ -18,7 +20,7 @@ def _first_filled(preferred: Column, fallback: Column) -> Column:
 
 
 def _object_names(text: Column) -> Column:
-    """The names in an object or a list of objects: nearly every row, read in one parse."""
+    """The names in an object or a list of objects, read in one parse."""
     objects = F.when(text.startswith("[{"), parse_whole(text, f"array<{_NAMED_OBJECT}>")).when(
         text.startswith("{"),
         let(parse_whole(text, _NAMED_OBJECT), lambda one: F.when(one.isNotNull(), F.array(one))),
@@ -50,9 +52,8 @@ def contractor_label(text: Column) -> Column:
     An object's name is ``Name``, or ``name`` if that is absent, null or empty. Other items stand
     for themselves. JSON without any name gives null; text that is not JSON is kept as it is.
     """
-    return let(
+    parsed = let(
         F.array_compact(F.coalesce(_object_names(text), _mixed_names(text))),
-        lambda names: F.when(names.isNull(), text).when(
-            F.size(names) > 0, F.array_join(names, PARTY_SEPARATOR)
-        ),
+        lambda names: F.when(names.isNull(), text).when(F.size(names) > 0, F.array_join(names, PARTY_SEPARATOR)),
     )
+    return let(F.regexp_extract(text, _ONE_PLAIN_NAME, 1), lambda name: _first_filled(name, parsed))

@@ -8,7 +8,7 @@ from typing import Literal
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from awardlens.functions.binding import column_function
+from awardlens.functions.binding import column_function, let
 
 EpochUnit = Literal["auto", "ms", "s"]
 
@@ -70,17 +70,19 @@ def parse_timestamp(text: Column, unit: EpochUnit = "auto") -> Column:
 
     An offset is ignored, so the timestamp keeps the wall-clock time as written.
     """
-    return F.coalesce(epoch_timestamp(_wrapped_epoch(text), unit), *_calendar_readings(text).values())
+    wrapped = let(_wrapped_epoch(text), lambda epoch: epoch_timestamp(epoch, unit))
+    return F.coalesce(wrapped, *_calendar_readings(text).values())
 
 
 def date_form(text: Column) -> Column:
     """The name of the encoding in which :func:`parse_timestamp` reads the text."""
-    epoch = _wrapped_epoch(text)
-    unit = F.when(epoch.between(-MILLISECONDS_ABOVE, MILLISECONDS_ABOVE), "epoch_s").otherwise("epoch_ms")
-    form = F.when(epoch_timestamp(epoch).isNotNull(), unit)
-    for name, reading in _calendar_readings(text).items():
-        form = form.when(reading.isNotNull(), name)
-    return form.otherwise("unreadable")
+
+    def epoch_form(epoch: Column) -> Column:
+        is_small = epoch.between(-MILLISECONDS_ABOVE, MILLISECONDS_ABOVE)
+        return F.when(epoch_timestamp(epoch).isNotNull(), F.when(is_small, "epoch_s").otherwise("epoch_ms"))
+
+    written = (F.when(reading.isNotNull(), form) for form, reading in _calendar_readings(text).items())
+    return F.coalesce(let(_wrapped_epoch(text), epoch_form), *written, F.lit("unreadable"))
 
 
 def iso_text(text: Column, timestamp: Column) -> Column:

@@ -5,7 +5,6 @@ effect is the median of what the earlier ones left, so amounts typed a thousand
 hardly move it. The model is a table of effects, and scoring is one join per factor.
 """
 
-import logging
 import math
 
 from pyspark.sql import Column, DataFrame
@@ -13,11 +12,10 @@ from pyspark.sql import functions as F
 
 from awardlens.models.holdout import Evaluation, is_held_out
 from awardlens.operators.spellings import key_of
+from awardlens.plans.outcome import report_run
 from awardlens.skew.joins import as_lookup, join_lookup
 from awardlens.sources.scratch import stash
 
-log = logging.getLogger(__name__)
-
 FACTORS = ("service_level", "contractor_level", "agency_level")
 # A residual beyond a factor of a hundred is taken for a typing error and teaches nothing.
 _TYPO_RESIDUAL = math.log(100)
@@ -75,5 +73,5 @@ def evaluate(rows: DataFrame, path: str) -> Evaluation:
     predicted = predict(rows.where(is_held_out() & (F.col("amounttopay") > 0)), path)
     predictions = stash(predicted.select("contractid", "contractors", "service", "amounttopay", "expected_amount"))
     (error,) = predictions.agg(_median(F.abs(F.log("expected_amount") - F.log("amounttopay")), 3)).first()
-    log.info("Expected amount: held-out median error %s", error)
+    report_run(rows.sparkSession, path, {"held_out_median_error": error})
     return Evaluation(predictions, error)

@@ -1,7 +1,5 @@
 """The chance that a review ends in a fix or a drop, by logistic regression on past decisions."""
 
-import logging
-
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
@@ -13,11 +11,10 @@ from pyspark.sql import functions as F
 from awardlens.models.holdout import Evaluation, is_held_out
 from awardlens.operators.spellings import key_of
 from awardlens.parallel import run_together
+from awardlens.plans.outcome import report_run
 from awardlens.skew.joins import Lookup, as_lookup, join_lookup
 from awardlens.sources.scratch import stash, stash_and_measure
 
-log = logging.getLogger(__name__)
-
 
 def _features() -> dict[str, Column]:
     """What makes an amount look wrong. A feature that cannot be computed is 0."""
@@ -77,7 +74,8 @@ def train(described: DataFrame, path: str) -> None:
     """
     names = list(_features())
     cases = described.select(F.col("needs_correction").cast("double").alias("label"), *names)
-    prior = described.sparkSession.range(2, numPartitions=1).select(F.col("id").cast("double"), *(F.lit(0.0) for _ in names))
+    outcomes = described.sparkSession.range(2, numPartitions=1)
+    prior = outcomes.select(F.col("id").cast("double"), *(F.lit(0.0) for _ in names))
     regression = LogisticRegression(family="binomial", regParam=0.005, maxIter=30, tol=1e-4)
     pipeline = Pipeline(stages=[VectorAssembler(inputCols=names, outputCol="features"), regression])
     pipeline.fit(cases.union(prior)).write().overwrite().save(path)
@@ -102,5 +100,5 @@ def evaluate(decisions: DataFrame, rows: DataFrame, path: str) -> Evaluation:
     if len(measured["outcomes"]) == 2:
         outcomes = risks.withColumn("label", F.col("needs_correction").cast("double"))
         area = BinaryClassificationEvaluator(rawPredictionCol="risk").evaluate(outcomes)
-    log.info("Review risk: held-out area under the ROC curve %s", area)
+    report_run(rows.sparkSession, path, {"held_out_area_under_roc": area})
     return Evaluation(risks, area)

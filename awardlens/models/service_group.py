@@ -6,18 +6,15 @@ a row gets the group of its most reliable clue. The model grows with the number
 so it is a table, and scoring is a join.
 """
 
-import logging
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from awardlens.functions.keys import lower_case, match_key
 from awardlens.models.holdout import Evaluation, is_held_out
+from awardlens.plans.outcome import report_run
 from awardlens.skew.joins import as_lookup, join_lookup
 from awardlens.sources.scratch import stash, stash_and_measure
 
-log = logging.getLogger(__name__)
-
 # Added to a clue's number of rows, so that a rare clue counts for less than a well-tried one.
 _DOUBT = 1.0
 
@@ -56,7 +53,8 @@ def predict(rows: DataFrame, path: str) -> DataFrame:
 
 def evaluate(rows: DataFrame, path: str) -> Evaluation:
     """Train on most rows, then predict the held-out ones and those without a group. Quality is accuracy."""
-    cases = rows.select("contractid", "contractors", "entityid", "amounttopay", match_key("servicegroup").alias("group_key"))
+    group_key = match_key("servicegroup").alias("group_key")
+    cases = rows.select("contractid", "contractors", "entityid", "amounttopay", group_key)
     has_group = F.col("group_key") != ""
     trains = has_group & ~is_held_out()
     train(cases.where(trains), path)
@@ -64,5 +62,5 @@ def evaluate(rows: DataFrame, path: str) -> Evaluation:
     predictions, measured = stash_and_measure(
         predict(cases.where(~trains), path).drop("entityid"), accuracy=F.avg(is_right.cast("int"))
     )
-    log.info("Service group: held-out accuracy %s", measured["accuracy"])
+    report_run(rows.sparkSession, path, {"held_out_accuracy": measured["accuracy"]})
     return Evaluation(predictions, measured["accuracy"])

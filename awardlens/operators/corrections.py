@@ -1,27 +1,29 @@
 """Applying drop and fix rules in their order, in one pass over the contracts.
 
 Rules stay a table, so the plan does not grow with their number. Each rule is filed under one of
-its conditions on a column that no rule assigns, its *anchor*. An equi-join per anchor column
-hands each row the few rules that can ever match it, and these are folded over the row in order.
-Rules without such a condition go to every row. Values are compared as canonical text.
+its conditions, its *anchor*, if possible on a column that no rule assigns. An equi-join per anchor
+column hands each row the few rules that can match it, and these are folded over the row in order.
+
+A rule whose tested columns are all assigned somewhere may come to match a row only after another
+fix. Such *roaming* rules go to every row that meets any anchor. Most rows meet none and skip the fold.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, DecimalType, IntegralType, StructType
+from pyspark.sql.types import AtomicType, DataType, StructType
 
+from awardlens.functions.binding import column_function
 from awardlens.functions.numbers import count_sum
-from awardlens.operators.rules import RULE_ID, parse_rules
+from awardlens.operators.rules import RULE_ID, typed_rules
 from awardlens.schema import TEXT, YEAR
 from awardlens.skew.joins import Lookup, join_lookup, row_bytes
 from awardlens.sources.scratch import stash_and_measure
 
 # Anchors are tried in this order, most selective first; any other column follows.
 _SELECTIVE_COLUMNS = ("contractid", "contractnumber", "normalized_contractors", "entityid")
-_EXACT_NUMBER = DecimalType(38, 18)
 
 
 @dataclass(frozen=True)
@@ -32,74 +34,84 @@ class Corrections:
     columns: dict[str, DataType]
     assigned: Sequence[str]
     anchors: Sequence[str]
-    has_unanchored: bool
+    has_unconditional: bool
     digest: int | None
 
     def apply(self, rows: DataFrame) -> DataFrame:
         """The rows that no drop matches, after all fixes. Match keys are not derived again."""
-        if not self.columns:
-            return rows
-        survivors = F.filter(F.array(self._outcome()), lambda outcome: ~outcome["dropped"])
-        corrected = self._with_candidates(rows).withColumn("_cells", F.explode(survivors["cells"]))
+        outcome = F.col("_outcome")
 
         def final(name: str) -> Column:
+            stored = F.col(f"`{name}`")
             if name.lower() not in self.assigned:
-                return F.col(f"`{name}`")
-            return F.col("_cells")[list(self.columns).index(name.lower())].cast(self.columns[name.lower()])
+                return stored
+            cell = outcome["cells"][list(self.columns).index(name.lower())]
+            return F.when(outcome.isNull(), stored).otherwise(cell.cast(self.columns[name.lower()])).alias(name)
 
-        return corrected.select(*(final(name).alias(name) for name in rows.columns))
+        return self._with_outcome(rows).where(~outcome["dropped"].eqNullSafe(True)).select(*map(final, rows.columns))
 
     def match_counts(self, rows: DataFrame) -> DataFrame:
         """A dry run: per rule, the rows it matches when its turn comes, and what that says of it."""
-        rules = self.rules.table
-        if self.columns:
-            hits = self._with_candidates(rows).select(F.inline(self._outcome()["hits"]))
-            rules = rules.join(hits.groupBy(*RULE_ID).agg(F.count("*").alias("hits")), list(RULE_ID), "left")
-        matched = F.coalesce(F.col("hits") if self.columns else F.lit(None), F.lit(0).cast("long"))
+        hits = self._with_outcome(rows).select(F.inline_outer("_outcome.hits"))
+        counts = hits.groupBy(*RULE_ID).agg(F.count("*").alias("hits"))
+        matched = F.coalesce("hits", F.lit(0))
         outcome = F.when(~F.col("acts"), "skipped").when(matched == 0, "dead").otherwise("applied")
-        return rules.select(
+        return self.rules.table.join(counts, list(RULE_ID), "left").select(
             "file_no", "rule_kind", "rule_no", matched.alias("matched_rows"), outcome.alias("outcome")
         )
 
-    def _with_candidates(self, rows: DataFrame) -> DataFrame:
-        """``rows`` with ``_rules``: the rules that may match each of them, in order."""
+    def _with_outcome(self, rows: DataFrame) -> DataFrame:
+        """``rows`` with the ``_outcome`` of :func:`_run_rules`, which is null if no rule can match."""
         filed = self._filed_rules()
-        candidates, lists = rows, []
-        for anchor in self.anchors:
-            own = filed.where(F.col("anchor.column_name") == anchor)
-            by_value = own.groupBy(F.col("anchor.value").try_cast(self.columns[anchor]).alias(anchor))
-            lookup = Lookup(by_value.agg(F.collect_list("rule").alias(f"_on_{anchor}")), self.rules.size)
-            candidates = join_lookup(candidates, lookup, [anchor], "left", keys=rows)
-            lists.append(F.coalesce(f"_on_{anchor}", F.array()))
-        if self.has_unanchored or not lists:
-            everywhere = filed.where(F.col("anchor").isNull()).agg(F.collect_list("rule")).scalar()
-            candidates = candidates.withColumn("_everywhere", everywhere)
-            lists.append(F.col("_everywhere"))
-        return candidates.withColumn("_rules", F.sort_array(F.concat(*lists)))
+        by_slot = filed.groupBy("_slot").agg(F.collect_list(F.when(~F.col("roams"), F.col("rule"))).alias("_found"))
+        lookup = Lookup(by_slot, self.rules.size)
+        joined, found = rows, [f"_on_{anchor}" for anchor in self.anchors]
+        for anchor, name in zip(self.anchors, found):
+            slot = _slot(F.lit(anchor), F.col(f"`{anchor}`").cast(TEXT))
+            joined = join_lookup(joined.select("*", slot), lookup, ["_slot"], "left", keys=rows.select(slot))
+            joined = joined.withColumnRenamed("_found", name).drop("_slot")
+
+        is_reached = F.lit(self.has_unconditional) | F.coalesce(*found, F.lit(None)).isNotNull()
+        candidates = F.concat(*(F.coalesce(name, F.array()) for name in found), "_roaming")
+        cells = F.array(*(F.col(f"`{name}`").cast(TEXT) for name in self.columns)).cast("array<string>")
+        return (
+            joined.withColumn("_roaming", filed.where("roams").agg(F.collect_list("rule")).scalar())
+            .withColumn("_work", F.when(is_reached, F.struct(candidates.alias("rules"), cells.alias("cells"))))
+            .withColumn("_outcome", _run_rules("_work"))
+        )
 
     def _filed_rules(self) -> DataFrame:
-        """Each rule that does something, with its anchor. Fields name columns by their position."""
+        """Each rule that does something, with the slot of its anchor. Fields name columns by position."""
 
         def numbered(field: Column) -> Column:
-            position = F.array_position(F.lit(list(self.columns)), field["column_name"]) - 1
+            position = F.array_position(_texts(self.columns), field["column_name"]) - 1
             return F.struct(position.cast("int").alias("position"), field["value"].alias("value"))
 
-        def condition_on(column: str) -> Column:
-            return F.get(F.filter("conditions", lambda field: field["column_name"] == column), 0)
-
+        tested = F.col("conditions.column_name")
+        column = F.get(F.array_intersect(_texts(self.anchors), tested), 0)
+        value = F.get("conditions.value", (F.array_position(tested, column) - 1).cast("int"))
         rule = F.struct(
-            F.struct(*RULE_ID).alias("id"),
+            *RULE_ID,
             F.transform("conditions", numbered).alias("conditions"),
             F.transform("assignments", numbered).alias("assignments"),
         )
-        anchor = F.coalesce(*map(condition_on, self.anchors), F.get("conditions", -1))
-        return self.rules.table.where("acts").select(anchor.alias("anchor"), rule.alias("rule"))
+        roams = F.size(F.array_except(tested, _texts(self.assigned))) == 0
+        return self.rules.table.where("acts").select(_slot(column, value), roams.alias("roams"), rule.alias("rule"))
+
+
+def _texts(names: Iterable[str]) -> Column:
+    return F.lit(list(names)).cast("array<string>")
 
-    def _outcome(self) -> Column:
-        """A row's ``cells`` after its rules, whether it was ``dropped``, and the rules that hit it."""
-        cells = F.array(*(F.col(f"`{name}`").cast(TEXT) for name in self.columns))
-        no_hits = F.array().cast("array<struct<rule_kind:string,file_no:bigint,rule_no:int>>")
-        return F.aggregate("_rules", _state(cells, F.lit(False), no_hits), _run_rule)
+
+def _slot(column: Column, value: Column) -> Column:
+    return F.concat(column, F.lit("="), value).alias("_slot")
+
+
+@column_function
+def _run_rules(work: Column) -> Column:
+    """A row's ``cells`` after its ``rules`` ran in order, whether it was ``dropped``, and the ``hits``."""
+    no_hits = F.array().cast("array<struct<rule_kind:string,file_no:bigint,rule_no:int>>")
+    return F.aggregate(F.sort_array(work["rules"]), _state(work["cells"], F.lit(False), no_hits), _run_rule)
 
 
 def _state(cells: Column, dropped: Column, hits: Column) -> Column:
@@ -111,87 +123,60 @@ def _run_rule(state: Column, rule: Column) -> Column:
         return F.forall(rule["conditions"], lambda test: F.get(cells, test["position"]) == test["value"])
 
     def assign(cells: Column, change: Column) -> Column:
-        changed = F.transform(
-            cells, lambda cell, position: F.when(position == change["position"], change["value"]).otherwise(cell)
-        )
-        return F.when(holds(cells), changed).otherwise(cells)
+        def cell_after(cell: Column, position: Column) -> Column:
+            return F.when(position == change["position"], change["value"]).otherwise(cell)
+
+        return F.when(holds(cells), F.transform(cells, cell_after)).otherwise(cells)
 
     after = _state(
         F.aggregate(rule["assignments"], state["cells"], assign),
-        rule["id"]["rule_kind"] == "Drop",
-        F.array_append(state["hits"], rule["id"]),
+        rule["rule_kind"] == "Drop",
+        F.array_append(state["hits"], F.struct(*(rule[part].alias(part) for part in RULE_ID))),
     )
     return F.when(~state["dropped"] & holds(state["cells"]), after).otherwise(state)
 
 
 def load_corrections(rule_files: DataFrame, schema: StructType) -> Corrections:
-    """Parse rule files for a table. A rule that the table cannot take raises a ``ValueError``."""
-    types = {field.name.lower(): field.dataType for field in schema}
-    rules = _typed_rules(rule_files, types)
-    shape = F.struct(
-        *(F.sort_array(F.array_distinct(f"{role}.column_name")).alias(role) for role in ("conditions", "assignments")),
-        F.sort_array(F.array_distinct("misfits")).alias("misfits"),
-        "acts",
-    )
-    digest = F.bit_xor(F.xxhash64(F.to_json(F.struct(*rules.columns))))
+    """Parse rule files for a table. A rule that the table cannot take raises a ``ValueError``.
+
+    Only the rules' distinct *shapes* are collected: which columns they test and assign.
+    """
+    types = {field.name.lower(): field.dataType for field in schema if isinstance(field.dataType, AtomicType)}
+    rules = typed_rules(rule_files, types)
+    roles = ("conditions", "assignments", "misfits")
+    shape = F.struct(*(F.sort_array(F.array_distinct(f"{role}.column_name")).alias(role) for role in roles), "acts")
     table, measured = stash_and_measure(
-        rules, size=count_sum(row_bytes(rules)), shapes=F.collect_set(shape), digest=digest
+        rules,
+        size=count_sum(row_bytes(rules)),
+        shapes=F.collect_set(shape),
+        digest=F.bit_xor(F.xxhash64(F.to_json(F.struct(*rules.columns)))),
     )
-
-    def named(role: str) -> set[str]:
-        return {column for shape in measured["shapes"] for column in shape[role]}
-
-    assigned = named("assignments")
-    used = named("conditions") | assigned
-    if unknown := used - types.keys():
+    shapes = measured["shapes"]
+    tested, assigned, misfits = ({column for shape in shapes for column in shape[role]} for role in roles)
+    if unknown := (tested | assigned) - types.keys():
         raise ValueError(f"Rules name unknown columns: {', '.join(sorted(unknown))}")
-    if misfits := named("misfits"):
+    if misfits:
         raise ValueError(f"Rules assign values that do not fit the columns {', '.join(sorted(misfits))}")
     if YEAR in assigned:
         raise ValueError(f"Rules cannot assign {YEAR}, because years are stored and cleaned separately")
-    anchors, has_unanchored = _choose_anchors(measured["shapes"], assigned)
-    columns = {name: types[name] for name in sorted(used)}
-    stored = Lookup(table, measured["size"])
-    return Corrections(stored, columns, sorted(assigned), anchors, has_unanchored, measured["digest"])
-
-
-def _choose_anchors(shapes: Sequence[Row], assigned: set[str]) -> tuple[list[str], bool]:
-    """The best anchor column of each kind of rule, in order, and whether some kind has none."""
-
-    def preference(column: str) -> tuple[int, str]:
-        return (*_SELECTIVE_COLUMNS, column).index(column), column
-
-    stable = [set(shape["conditions"]) - assigned for shape in shapes if shape["acts"]]
-    anchors = {min(columns, key=preference) for columns in stable if columns}
-    return sorted(anchors, key=preference), not all(stable)
-
-
-def _typed_rules(rule_files: DataFrame, types: dict[str, DataType]) -> DataFrame:
-    """Rules with their ``conditions`` and ``assignments`` as the text of each column's own type."""
-
-    def typed(field: Column) -> Column:
-        text = field["value"]
-        value = text
-        for data_type in set(types.values()) - {TEXT}:
-            converted = text.try_cast(data_type)
-            if isinstance(data_type, (IntegralType, DecimalType)):
-                # 12.0 equals the id 12, but 100.005 equals no amount in cents.
-                number = text.try_cast(_EXACT_NUMBER)
-                nearest = number.try_cast(data_type)
-                converted = F.when(field["assigns"] | (nearest == number), nearest)
-            of_type = field["column_name"].isin([name for name, own in types.items() if own == data_type])
-            value = F.when(of_type, converted.cast(TEXT)).otherwise(value)
-        return field.withField("misfit", text.isNotNull() & value.isNull()).withField("value", value)
-
-    rules = parse_rules(rule_files).withColumn("fields", F.transform("fields", typed))
-    split = rules.select(
-        *RULE_ID,
-        F.filter("fields", lambda field: ~field["assigns"]).alias("conditions"),
-        F.filter("fields", lambda field: field["assigns"]).alias("assignments"),
+    return Corrections(
+        rules=Lookup(table, measured["size"]),
+        columns={name: types[name] for name in sorted(tested | assigned)},
+        assigned=sorted(assigned),
+        anchors=_anchor_columns([shape for shape in shapes if shape["acts"]], assigned),
+        has_unconditional=any(shape["acts"] and not shape["conditions"] for shape in shapes),
+        digest=measured["digest"],
     )
-    needed = F.when(F.col("rule_kind") == "Drop", F.col("conditions")).otherwise(F.col("assignments"))
-    misfits = F.filter("assignments", lambda field: field["misfit"])["column_name"]
-    return split.withColumns({"acts": F.size(needed) > 0, "misfits": misfits})
+
+
+def _anchor_columns(shapes: Sequence[Row], assigned: set[str]) -> list[str]:
+    """The best tested column of each shape of rule, best first."""
+
+    def preference(column: str) -> tuple[bool, int, str]:
+        return column in assigned, (*_SELECTIVE_COLUMNS, column).index(column), column
+
+    best = {min(shape["conditions"], key=preference) for shape in shapes if shape["conditions"]}
+    return sorted(best, key=preference)
 
 
 def apply_corrections(rows: DataFrame, rule_files: DataFrame) -> DataFrame:

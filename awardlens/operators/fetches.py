@@ -34,7 +34,7 @@ def with_windows(runs: DataFrame) -> DataFrame:
     default_from = F.when(F.col("scheduled"), F.concat_ws("/", F.day(eve), F.month(eve))).otherwise("01/01")
     first = F.coalesce("date_from", default_from)
     last = F.when(F.col("date_to") != "", F.col("date_to")).otherwise("31/12")
-    windows = runs.withColumns({"window_from": day_in_year(first, F.col(YEAR)), "window_to": day_in_year(last, F.col(YEAR))})
+    windows = runs.withColumns({name: day_in_year(bound, F.col(YEAR)) for name, bound in zip(WINDOW, (first, last))})
     return windows.withColumn("valid", F.coalesce(F.col("window_from") <= F.col("window_to"), F.lit(False)))
 
 

@@ -43,16 +43,21 @@ def near_duplicates(rows: DataFrame, min_length: int = MIN_KEY_LENGTH) -> DataFr
         .withColumn("at", F.explode(F.sequence(F.lit(0), F.length("contractor") - F.col("width"))))
         .select("node", F.xxhash64(pattern).alias("high"), F.xxhash64("at", pattern).alias("low"))
     )
-    edges = patterns.select(F.col("node").alias("a"), F.min("node").over(Window.partitionBy("high", "low")).alias("b"))
     commonest = F.min(F.struct((-F.col("row_count")).alias("rank"), "contractor"))["contractor"]
     groups = with_group_figures(
-        keys.join(connected_components(edges.where(F.col("a") != F.col("b"))), "node"),
+        keys.join(connected_components(_links_to_greatest(patterns)), "node"),
         commonest.alias("representative"),
         F.count("*").alias("group_size"),
     )
     return groups.select("contractor", "representative", "group_size", "row_count")
 
 
+def _links_to_greatest(signatures: DataFrame) -> DataFrame:
+    """An edge from each ``node`` (``a``) to the greatest node (``b``) that is equal in all other columns."""
+    greatest = F.max("node").over(Window.partitionBy(*signatures.drop("node").columns))
+    return signatures.select(F.col("node").alias("a"), greatest.alias("b")).where(F.col("a") < F.col("b"))
+
+
 def _splice(text: Column, at: Column, width: Column | int, insert: str = "") -> Column:
     """``text`` with ``width`` characters after the first ``at`` replaced by ``insert``."""
     return F.concat(F.substring(text, 1, at), F.lit(insert), F.substr(text, at + width + 1))
@@ -71,22 +76,16 @@ def link_identities(rows: DataFrame) -> DataFrame:
     ``identity_name`` shows it in the commonest spellings. Labels that name no firm are left out.
     """
     label_rows = rows.groupBy("contractors").agg(F.count("*").alias("row_count"))
-    mentions = stash(
-        label_rows.withColumn("name", F.explode(firm_names(F.col("contractors")))).withColumn("node", firm_key(F.col("name")))
-    ).where(is_firm(F.col("node")))
-    spellings = mentions.groupBy("node", F.trim("name").alias("name")).agg(F.sum("row_count").alias("rows"))
-    names = stash(
-        spellings.groupBy("node").agg(
-            F.sum("rows").alias("rows"), F.min(F.struct((-F.col("rows")).alias("rank"), "name"))["name"].alias("name")
-        )
+    named = label_rows.withColumn("name", F.explode(firm_names(F.col("contractors"))))
+    mentions = stash(named.withColumn("key", firm_key(F.col("name")))).where(is_firm(F.col("key")))
+    names = _ranked_names(mentions)
+    grouped = names.join(connected_components(_typo_links(names)), "node", "left")
+    firms = with_group_figures(
+        grouped.withColumn("component", F.coalesce("component", "node")),
+        F.max_by(F.struct("key", "name"), "node").alias("firm"),
     )
-    grouped = names.join(connected_components(_typo_links(names)), "node", "left").withColumn(
-        "component", F.coalesce("component", "node")
-    )
-    head = F.min(F.struct((-F.col("rows")).alias("rank"), (-F.length("node")).alias("brevity"), "node", "name"))
-    firms = with_group_figures(grouped, F.struct(head["node"].alias("key"), head["name"].alias("name")).alias("firm"))
     return (
-        join_lookup(mentions, as_lookup(firms.select("node", "firm")), ["node"])
+        join_lookup(mentions, as_lookup(firms.select("key", "firm")), ["key"])
         .groupBy("contractors", "row_count")
         .agg(F.sort_array(F.collect_set("firm")).alias("firms"))
         .select(
@@ -99,31 +98,39 @@ def link_identities(rows: DataFrame) -> DataFrame:
     )
 
 
+def _ranked_names(mentions: DataFrame) -> DataFrame:
+    """Each firm key with its rows and commonest spelling. The likelier to be right, the greater its ``node``."""
+    commonest = F.min(F.struct((-F.col("rows")).alias("rank"), "name"))["name"]
+    return stash(
+        mentions.groupBy("key", F.trim("name").alias("name"))
+        .agg(F.sum("row_count").alias("rows"))
+        .groupBy("key")
+        .agg(F.sum("rows").alias("rows"), commonest.alias("name"))
+        .orderBy("rows", F.length("key"), "key")
+        .withColumn("node", F.monotonically_increasing_id())
+    )
+
+
 def _typo_links(names: DataFrame) -> DataFrame:
-    """Link each firm key to the commonest look-alike, unless it is established in its own right.
+    """Link each firm key to its commonest look-alike, unless it is established in its own right.
 
     Keys look alike if deleting a character or two from each makes them equal and their digits
     agree. One link per key means that a typo between two real firms cannot join them.
     """
-    length = F.length("node")
+    length = F.length("key")
     # Deleting at the end of the text deletes nothing, which yields the shorter deletions as well.
     firsts = F.when(length >= MIN_KEY_LENGTH, F.sequence(F.lit(0), length)).otherwise(F.array(length))
     seconds = F.when(length.between(*TWO_TYPO_LENGTHS), F.sequence("first", length - 1)).otherwise(F.array(length))
-    variants = (
+    variant = _splice(F.col("shorter"), F.col("second"), 1)
+    signatures = (
         _spread(names)
-        .select("node", "rows", F.regexp_replace("node", r"\D+", "").alias("digits"))
+        .withColumn("digits", F.regexp_replace("key", r"\D+", ""))
         .withColumn("first", F.explode(firsts))
-        .withColumn("shorter", _splice(F.col("node"), F.col("first"), 1))
+        .withColumn("shorter", _splice(F.col("key"), F.col("first"), 1))
         .withColumn("second", F.explode(seconds))
-        .select("node", "rows", F.xxhash64("digits", _splice(F.col("shorter"), F.col("second"), 1)).alias("signature"))
-    )
-    commonest = F.max(F.struct("rows", "node")).over(Window.partitionBy("signature"))
-    established = (F.col("rows") >= ESTABLISHED_ROWS) & (F.col("rows") >= F.col("other.rows") * ESTABLISHED_SHARE)
-    return (
-        variants.withColumn("other", commonest)
-        .where(F.col("other.node") != F.col("node"))
-        .groupBy("node", "rows")
-        .agg(F.max("other").alias("other"))
-        .where(~established)
-        .select(F.col("node").alias("a"), F.col("other.node").alias("b"))
+        .select("node", F.xxhash64("digits", variant).alias("signature"))
     )
+    best = _links_to_greatest(signatures).groupBy("a").agg(F.max("b").alias("b"))
+    counts = names.select("node", "rows")
+    established = (F.col("own") >= ESTABLISHED_ROWS) & (F.col("own") >= F.col("other") * ESTABLISHED_SHARE)
+    return best.join(counts.toDF("a", "own"), "a").join(counts.toDF("b", "other"), "b").where(~established)

@@ -43,7 +43,9 @@ def _partner_counts(members: DataFrame) -> DataFrame:
     other teams only list the members they add, worked out once for each such pair of teams.
     """
     largest = as_lookup(
-        members.groupBy("party").agg(F.max(F.struct("size", F.col("team").alias("home"))).alias("top")).select("party", "top.*")
+        members.groupBy("party")
+        .agg(F.max(F.struct("size", F.col("team").alias("home"))).alias("top"))
+        .select("party", "top.*")
     )
     seats = members.select("team", "party")
     elsewhere = join_lookup(seats, largest, ["party"]).where(F.col("team") != F.col("home"))

@@ -7,10 +7,12 @@ from awardlens.functions.json_text import json_type, unescape_pairs
 from awardlens.functions.numbers import parse_integer, parse_json_amount
 from awardlens.functions.page_bodies import is_readable, page_items
 from awardlens.schema import RAW_CONTRACTS, YEAR
-from awardlens.skew.joins import as_lookup, join_lookup
+from awardlens.skew.joins import Lookup, as_lookup, join_lookup
 from awardlens.sources.scratch import stash
 
 PAGE_ID = ("fetch_id", "page_no")
+# What a record inherits from its fetch.
+INHERITED = ("fetch_id", YEAR, "started_at")
 RECORD_COLUMNS = (*PAGE_ID, "item_no", *RAW_CONTRACTS.names)
 
 # The fields of a record as the register spells them. In lower case they name the columns.
@@ -41,10 +43,13 @@ def distinct_pages(pages: DataFrame) -> DataFrame:
     return pages.dropDuplicates(list(PAGE_ID))
 
 
-def pages_of(pages: DataFrame, fetches: DataFrame) -> DataFrame:
-    """The distinct pages of the given fetches, with their fetch's ``grant_year`` and ``started_at``."""
-    known = as_lookup(fetches.select("fetch_id", YEAR, "started_at"))
-    return distinct_pages(join_lookup(pages.select(*PAGE_ID, "body"), known, ["fetch_id"]))
+def fetch_lookup(runs: DataFrame) -> Lookup:
+    return as_lookup(runs.select(*INHERITED))
+
+
+def pages_of(pages: DataFrame, fetches: Lookup) -> DataFrame:
+    """The distinct pages of the fetches in a :func:`fetch_lookup`, with their fetch's columns."""
+    return distinct_pages(join_lookup(pages.select(*PAGE_ID, "body"), fetches, ["fetch_id"]))
 
 
 def unreadable_pages(pages: DataFrame) -> DataFrame:

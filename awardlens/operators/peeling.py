@@ -47,29 +47,27 @@ def _pass(number: Column, median: Column, mad: Column) -> Column:
 def _passes_in_memory(rows: DataFrame, check: OutlierCheck) -> DataFrame:
     """All passes of each small contractor after a single shuffle, on its sorted list of amounts."""
 
-    def state_of(left: Column, passes: Column, settled: Column) -> Column:
-        return F.struct(left.alias("left"), passes.alias("passes"), settled.alias("settled"))
+    def state_of(left: Column, passes: Column) -> Column:
+        return F.struct(left.alias("left"), passes.alias("passes"))
 
-    def peel(state: Column, median: Column, mad: Column) -> Column:
+    def peel(left: Column, passes: Column, median: Column, mad: Column) -> Column:
         def advance(kept: Column) -> Column:
-            passes = F.array_append(state["passes"], _pass(F.size(state["passes"]) + 1, median, mad))
-            peeled = state_of(kept, passes, F.size(kept) < check.min_rows)
-            return F.when(F.size(kept) < F.size(state["left"]), peeled).otherwise(
-                state_of(kept, state["passes"], F.lit(True))
-            )
+            peeled = state_of(kept, F.array_append(passes, _pass(F.size(passes) + 1, median, mad)))
+            # Spark copies the state at every step, so a finished contractor lets go of its amounts.
+            return F.when(F.size(kept) < F.size(left), peeled).otherwise(state_of(F.array(), passes))
 
-        return let(F.filter(state["left"], lambda amount: ~check.is_outlier(amount, median, mad)), advance)
+        return let(F.filter(left, lambda amount: ~check.is_outlier(amount, median, mad)), advance)
 
     def step(state: Column, _: Column) -> Column:
-        left = state["left"]
+        left, passes = state["left"], state["passes"]
         peeled = let(
             sorted_median(left),
-            lambda median: let(deviation_median(left, median), lambda mad: peel(state, median, mad)),
+            lambda median: let(deviation_median(left, median), lambda mad: peel(left, passes, median, mad)),
         )
-        return F.when(state["settled"], state).otherwise(peeled)
+        return F.when(F.size(left) < check.min_rows, state).otherwise(peeled)
 
     no_passes = F.array().cast("array<struct<round_no:int,median_amount:double,mad:double>>")
-    start = state_of(F.col("amounts"), no_passes, F.size("amounts") < check.min_rows)
+    start = state_of(F.col("amounts"), no_passes)
     # Every pass removes an amount, so one step per amount is always enough.
     passes = F.aggregate("amounts", start, step)["passes"]
     if_any = F.filter(F.array(passes), lambda history: F.size(history) > 0)

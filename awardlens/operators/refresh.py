@@ -29,7 +29,8 @@ def mark_superseded(stored: DataFrame, records: DataFrame, fetches: DataFrame) -
 
     candidates = stored.unionByName(records, allowMissingColumns=True)
     dated = candidates.withColumn("_day", parse_timestamp("dateofgrant").cast("date"))
-    joined = join_lookup(dated.withColumn("_month", F.month("_day")), as_lookup(coverage), [*FETCH_SCOPE, "_month"], "left")
+    dated = dated.withColumn("_month", F.month("_day"))
+    joined = join_lookup(dated, as_lookup(coverage), [*FETCH_SCOPE, "_month"], "left")
     superseded = F.coalesce(F.exists("_stretches", supersedes), F.lit(False))
     return joined.select(*candidates.columns, superseded.alias("superseded"))
 
@@ -51,7 +52,7 @@ def contract_changes(stored: DataFrame, records: DataFrame, fetches: DataFrame)
         "amount": lambda on_side: money_sum(F.when(on_side, F.col("amounttopay"))),
         "cancelled": lambda on_side: F.bool_or(on_side & F.col("is_cancelled")),
     }
-    measures = {f"{name}_{side}": figure(on_side) for name, figure in figures.items() for side, on_side in sides.items()}
+    measures = {f"{name}_{side}": figures[name](sides[side]) for name in figures for side in sides}
     contracts = (
         marked.where(F.col("contractid").isNotNull())
         .withColumn("is_cancelled", parse_timestamp("cancellationdate").isNotNull())

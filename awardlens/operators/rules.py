@@ -2,10 +2,12 @@
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType, DecimalType, IntegralType
 
-from awardlens.functions.binding import let
+from awardlens.functions.binding import column_function, let
 from awardlens.functions.json_text import json_type, parse_whole
 from awardlens.functions.keys import lower_case
+from awardlens.schema import TEXT
 
 # Rules run in this order. "Drop" sorts before "Fix", so all drops come first.
 RULE_ID = ("rule_kind", "file_no", "rule_no")
@@ -14,6 +16,7 @@ ASSIGNMENT_SUFFIX = "_new"
 
 # A map keeps its fields in written order; a variant keeps each value's type and exact digits.
 _RULE = "map<string,variant>"
+_EXACT_NUMBER = DecimalType(38, 18)
 
 
 def parse_rules(rule_files: DataFrame) -> DataFrame:
@@ -22,10 +25,9 @@ def parse_rules(rule_files: DataFrame) -> DataFrame:
     A file that is not valid JSON, or whose section holds anything but rule objects, fails the
     job: skipping it would silently leave known errors in the data.
     """
-    sections = [F.struct(F.lit(kind).alias("rule_kind"), _section(kind).alias("rules")) for kind in SECTIONS]
     fields = F.transform(F.map_entries("rule"), lambda entry: _field(entry["key"], entry["value"]))
     return (
-        rule_files.select("file_no", F.inline(F.array(*sections)))
+        rule_files.select("file_no", F.inline(_sections("body")))
         .select("file_no", "rule_kind", F.posexplode("rules").alias("place", "rule"))
         .select(
             "file_no",
@@ -36,13 +38,15 @@ def parse_rules(rule_files: DataFrame) -> DataFrame:
     )
 
 
-def _section(kind: str) -> Column:
-    def read(data_type: str) -> Column:
-        return parse_whole(F.col("body"), f"struct<`{kind}`:{data_type}>")
+@column_function
+def _sections(body: Column) -> Column:
+    def rules(kind: str) -> Column:
+        listed, lone = (parse_whole(body, f"struct<`{kind}`:{form}>") for form in (f"array<{_RULE}>", _RULE))
+        problem = F.format_string(f"Rule file %d is no JSON object whose {kind} section holds rules", "file_no")
+        as_list = F.array(F.coalesce(lone[kind], F.raise_error(problem)))
+        return let(listed, lambda file: F.when(file.isNotNull(), file[kind]).otherwise(as_list))
 
-    problem = F.format_string(f"Rule file %d is no JSON object whose {kind} section holds rules", "file_no")
-    lone_rule = F.array(F.coalesce(read(_RULE)[kind], F.raise_error(problem)))
-    return let(read(f"array<{_RULE}>"), lambda file: F.when(file.isNotNull(), file[kind]).otherwise(lone_rule))
+    return F.array(*(F.struct(F.lit(kind).alias("rule_kind"), rules(kind).alias("rules")) for kind in SECTIONS))
 
 
 def _field(name: Column, value: Column) -> Column:
@@ -70,3 +74,35 @@ def rule_fields(rule_files: DataFrame) -> DataFrame:
         F.when(field["json_type"] == "string", field["value"]).alias("text_value"),
         F.when(field["json_type"] == "number", field["value"].try_cast("double")).alias("number_value"),
     )
+
+
+def typed_rules(rule_files: DataFrame, types: dict[str, DataType]) -> DataFrame:
+    """Rules with their ``conditions`` and ``assignments``, for a table with the given column types.
+
+    Each value is the text that a cell of its column would cast to, so that equal values have equal
+    text. ``misfits`` are the assignments that their column cannot hold, and ``acts`` tells whether
+    the rule does anything.
+    """
+
+    def typed(field: Column) -> Column:
+        value = text = field["value"]
+        for data_type in dict.fromkeys(own for own in types.values() if own != TEXT):
+            converted = text.try_cast(data_type)
+            if isinstance(data_type, (IntegralType, DecimalType)):
+                # 12.0 equals the id 12, but 100.005 equals no amount in cents.
+                number = text.try_cast(_EXACT_NUMBER)
+                nearest = number.try_cast(data_type)
+                converted = F.when(field["assigns"] | (nearest == number), nearest)
+            of_type = field["column_name"].isin([name for name, own in types.items() if own == data_type])
+            value = F.when(of_type, converted.cast(TEXT)).otherwise(value)
+        return field.withField("misfit", text.isNotNull() & value.isNull()).withField("value", value)
+
+    rules = parse_rules(rule_files).withColumn("fields", F.transform("fields", typed))
+    split = rules.select(
+        *RULE_ID,
+        F.filter("fields", lambda field: ~field["assigns"]).alias("conditions"),
+        F.filter("fields", lambda field: field["assigns"]).alias("assignments"),
+        F.filter("fields", lambda field: field["assigns"] & field["misfit"]).alias("misfits"),
+    )
+    needed = F.when(F.col("rule_kind") == "Drop", F.col("conditions")).otherwise(F.col("assignments"))
+    return split.withColumn("acts", F.size(needed) > 0)

@@ -13,6 +13,7 @@ from awardlens.skew.ranks import values_at
 
 RESULT_ORDER = ("dateofgrant", "contractid", "amounttopay", "contractors")
 
+_PAGING = ("request_id", "start_row", "page_length")
 # The filters that ask for equality, most selective first.
 _EXACT_FILTERS = ("contractnumber", "service", "entityid", "servicegroup")
 # Award years are taken modulo this, so that an open range of days names a bounded number of slots.
@@ -33,7 +34,7 @@ def search(rows: DataFrame, requests: DataFrame, group_limit: int = GROUP_LIMIT)
 
     day = F.coalesce(F.unix_date(F.col("dateofgrant").cast("date")), F.lit(2**31 - 1))
     found = matches(rows, requests).withColumn("weight", F.lit(1))
-    page = values_at(found, ["request_id", "start_row", "page_length"], RESULT_ORDER, day, on_page, group_limit)
+    page = values_at(found, _PAGING, RESULT_ORDER, day, on_page, group_limit)
     numbers = F.sequence(F.greatest("start", skipped) + 1, F.least(F.col("start") + F.col("weight"), page_end))
     return page.select(
         "request_id", F.explode(numbers).alias("hit_no"), *RESULT_ORDER, F.col("total").alias("records_filtered")
@@ -50,7 +51,8 @@ def matches(rows: DataFrame, requests: DataFrame) -> DataFrame:
     own_slots = [*(_slot(column, F.col(column)) for column in _EXACT_FILTERS), _slot("year", own_year)]
     probes = rows.withColumn("slot", F.explode(F.array(*own_slots)))
     met = join_lookup(probes, as_lookup(_filed(requests)), ["slot"]).where(_meets_filters(grant_day(rows)))
-    return met.select(*(F.col(f"wants_{name}").alias(name) for name in ("request_id", "start_row", "page_length")), *rows.columns)
+    paging = (F.col(f"wants_{name}").alias(name) for name in _PAGING)
+    return met.select(*paging, *rows.columns)
 
 
 def _slot(kind: str, value: Column) -> Column:

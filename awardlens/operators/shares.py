@@ -59,6 +59,10 @@ def _per_contract(rows: DataFrame, *group: str) -> DataFrame:
     )
 
 
+def _per_category_and_contract(rows: DataFrame, dimensions: Iterable[str]) -> DataFrame:
+    return _per_contract(_by_category(rows, dimensions, "contractid", "amounttopay", "cancellationdate"), *CATEGORY)
+
+
 def _measures(prefix: str = "") -> list[Column]:
     """Aggregates over the lines of :func:`_per_contract`. The line without an id counts in none."""
     contract = F.col("contractid")
@@ -106,7 +110,7 @@ def share_report(
     pass ``with_ids=False`` and take the ids from :func:`category_contracts` instead.
     """
     tagged = in_terms(rows, terms)
-    contracts = _per_contract(_by_category(tagged, dimensions, "contractid", "amounttopay", "cancellationdate"), *CATEGORY)
+    contracts = _per_category_and_contract(tagged, dimensions)
     categories = contracts.groupBy(*CATEGORY).agg(
         *_measures(),
         _id_list(F.col("contractid")).alias("contract_ids"),
@@ -121,8 +125,7 @@ def share_report(
 
 def category_contracts(rows: DataFrame, terms: Sequence[Term], dimensions: Iterable[str] = DIMENSIONS) -> DataFrame:
     """The contracts behind each line of the share report, as rows, with their part of its amount."""
-    awards = awards_in_terms(rows, terms)
-    return _per_contract(_by_category(awards, dimensions, "contractid", "amounttopay", "cancellationdate"), *CATEGORY)
+    return _per_category_and_contract(awards_in_terms(rows, terms), dimensions)
 
 
 def cancelled_amounts(rows: DataFrame, terms: Sequence[Term], dimensions: Iterable[str] = DIMENSIONS) -> DataFrame:
@@ -195,7 +198,8 @@ def reconciliation(rows: DataFrame, terms: Sequence[Term], dimensions: Iterable[
 def share_changes(rows: DataFrame, terms: Sequence[Term], dimensions: Iterable[str] = DIMENSIONS) -> DataFrame:
     """Each match key's spending and share in a term beside those in the term before it."""
     awards = awards_in_terms(rows, terms)
-    spellings = _by_category(awards, dimensions, "amounttopay").groupBy(*CATEGORY).agg(money_sum("amounttopay").alias("amount"))
+    named = _by_category(awards, dimensions, "amounttopay")
+    spellings = named.groupBy(*CATEGORY).agg(money_sum("amounttopay").alias("amount"))
     keyed = spellings.where(has_match_key("category")).withColumn("name_key", match_key("category"))
     term_sums = awards.groupBy("term_name").agg(money_sum("amounttopay").alias("amount"))
     totals = _beside_previous(term_sums, terms).toDF("term_name", "total", "previous_total")
@@ -220,8 +224,12 @@ def _beside_previous(amounts: DataFrame, terms: Sequence[Term], *keys: str) -> D
         steps.cast("array<struct<previous:string,current:string>>"),
         lambda step: (step["previous"] == own) | (step["current"] == own),
     )
+
+    def amount_as(side: str) -> Column:
+        return F.sum(F.when(F.col("step")[side] == own, F.col("amount"))).alias(side)
+
     return (
         amounts.withColumn("step", F.explode(sides))
         .groupBy(F.col("step.current").alias("term_name"), *keys)
-        .agg(*(F.sum(F.when(F.col("step")[side] == own, F.col("amount"))).alias(side) for side in ("current", "previous")))
+        .agg(amount_as("current"), amount_as("previous"))
     )

@@ -1,8 +1,7 @@
 """The cleaning job: raw contracts through normalizing, keying, spelling merge and corrections."""
 
-import logging
 from collections.abc import Sequence
-from dataclasses import dataclass, field
+from dataclasses import asdict, dataclass, field
 from functools import partial, reduce
 from typing import Literal
 
@@ -14,14 +13,13 @@ from awardlens.functions.numbers import count_sum, money_sum
 from awardlens.operators import normalize, spellings
 from awardlens.operators.corrections import Corrections, load_corrections
 from awardlens.parallel import run_together
+from awardlens.plans.outcome import report_run
 from awardlens.plans.stages import Years, require_years
 from awardlens.plans.store import Progress, Store
 from awardlens.schema import KEYED_CONTRACTS, NAME_COLUMNS, YEAR, require_columns
 from awardlens.sources.rule_files import read_rule_files
 from awardlens.sources.scratch import measuring, scope
 
-log = logging.getLogger(__name__)
-
 STAGES = ("raw", "normalized", "merged", "fixed")
 
 
@@ -72,7 +70,8 @@ def clean(
     run.merge()
     if stop_after == "fixed":
         run.fix(corrections)
-    log.info("Cleaning: %s", run.report)
+    if run.report.years:
+        report_run(store.spark, store.root, asdict(run.report))
     return run.report
 
 

@@ -1,6 +1,5 @@
 """Getting downloads into tables: landed result pages, and yearly files of differing schemas."""
 
-import logging
 from collections.abc import Callable
 from functools import reduce
 
@@ -11,9 +10,9 @@ from pyspark.sql.types import NumericType, StructType
 from awardlens.functions.numbers import parse_plain_amount
 from awardlens.operators import quality
 from awardlens.operators.normalize import normalize
-from awardlens.operators.pages import RECORD_COLUMNS, page_records, pages_of, unreadable_pages
+from awardlens.operators.pages import RECORD_COLUMNS, fetch_lookup, page_records, pages_of, unreadable_pages
 from awardlens.parallel import run_together
-from awardlens.plans.stages import Outcome
+from awardlens.plans.outcome import Outcome, report_run
 from awardlens.plans.store import Store
 from awardlens.schema import CONTRACTS, DATE_COLUMNS, RAW_CONTRACTS, YEAR
 from awardlens.sources.landing import read_pages
@@ -21,8 +20,6 @@ from awardlens.sources.partitioned import write_by_year, write_table
 from awardlens.sources.scratch import scope
 from awardlens.sources.yearly_files import read_by_schema
 
-log = logging.getLogger(__name__)
-
 
 @scope()
 def ingest_pages(landing: str, runs: DataFrame, path: str, rejects_path: str) -> DataFrame:
@@ -31,11 +28,15 @@ def ingest_pages(landing: str, runs: DataFrame, path: str, rejects_path: str) ->
     Unreadable pages are set aside in a table of their own. Returns the raw table as read back.
     """
     pages = read_pages(runs.sparkSession, landing)
-    stored, _ = run_together(
-        runs.sparkSession,
-        lambda: write_by_year(page_records(pages_of(pages, runs)).select(*RECORD_COLUMNS, "extra"), path),
-        lambda: write_table(unreadable_pages(pages), rejects_path),
-    )
+
+    def write_records() -> DataFrame:
+        records = page_records(pages_of(pages, fetch_lookup(runs)))
+        return write_by_year(records.select(*RECORD_COLUMNS, "extra"), path)
+
+    def write_rejects() -> None:
+        unreadable_pages(pages).write.mode("overwrite").parquet(rejects_path)
+
+    stored, _ = run_together(runs.sparkSession, write_records, write_rejects)
     return stored
 
 
@@ -66,6 +67,12 @@ def read_yearly_files(spark: SparkSession, folder: str) -> Outcome:
     return Outcome(rows.select(*rows.drop("origin").columns, "origin"), differences)
 
 
+def write_yearly_files(spark: SparkSession, folder: str, path: str) -> Outcome:
+    """Store :func:`read_yearly_files` as one table by grant year. Reports how the files differ."""
+    rows, differences = read_yearly_files(spark, folder)
+    return Outcome(write_by_year(rows, path), report_run(spark, path, differences))
+
+
 def import_yearly_files(store: Store, folder: str) -> None:
     """Load yearly files of any of the schemas into the store's raw table, replacing their years.
 
@@ -73,7 +80,8 @@ def import_yearly_files(store: Store, folder: str) -> None:
     """
 
     def raw(rows: DataFrame) -> DataFrame:
-        epochs = {name: F.concat(F.lit("/Date("), F.col(name).try_cast("long"), F.lit(")/")) for name in _numeric_dates(rows)}
+        whole = {name: F.col(name).try_cast("long") for name in _numeric_dates(rows)}
+        epochs = {name: F.concat(F.lit("/Date("), number, F.lit(")/")) for name, number in whole.items()}
         return _conform(rows.withColumns(epochs), RAW_CONTRACTS)
 
     rows, _ = _read_as_one(store.spark, folder, raw)
@@ -86,15 +94,14 @@ def import_yearly_files(store: Store, folder: str) -> None:
 def _read_as_one(spark: SparkSession, folder: str, convert: Callable[[DataFrame], DataFrame]) -> Outcome:
     parts, differences = [], {}
     for names, rows in read_by_schema(spark, folder).items():
-        if different := schema_differences(rows):
-            log.info("Columns of %s: %s", ", ".join(names), different)
-        differences |= dict.fromkeys(names, different)
+        differences |= dict.fromkeys(names, schema_differences(rows))
         parts.append(convert(rows))
     return Outcome(reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), parts), differences)
 
 
 def _numeric_dates(rows: DataFrame) -> list[str]:
-    return [field.name for field in rows.schema if field.name in DATE_COLUMNS and isinstance(field.dataType, NumericType)]
+    numeric = {field.name for field in rows.schema if isinstance(field.dataType, NumericType)}
+    return [name for name in DATE_COLUMNS if name in numeric]
 
 
 def _conform(rows: DataFrame, schema: StructType) -> DataFrame:
@@ -116,5 +123,4 @@ def write_faulty_rows(raw: DataFrame, path: str) -> Outcome:
     counts: dict[str, dict[int, int]] = {}
     for row in quality.fault_counts(stored).collect():
         counts.setdefault(row["fault"], {})[row[YEAR]] = row["row_count"]
-    log.info("Faulty rows: %s", counts)
-    return Outcome(stored, counts)
+    return Outcome(stored, report_run(raw.sparkSession, path, counts))

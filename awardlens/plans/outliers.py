@@ -1,6 +1,5 @@
 """The outlier job, and the files that carry its findings to review and back to the correction job."""
 
-import logging
 from functools import reduce
 from typing import NamedTuple
 
@@ -10,12 +9,11 @@ from pyspark.sql import functions as F
 from awardlens.functions.numbers import count_sum
 from awardlens.operators import triage
 from awardlens.operators.outliers import STANDARD_CHECK, OutlierCheck, outlier_report
+from awardlens.plans.outcome import report_run
 from awardlens.skew.joins import Lookup, row_bytes
 from awardlens.sources.partitioned import write_table
 from awardlens.sources.scratch import measuring, scope, stash_and_measure
 
-log = logging.getLogger(__name__)
-
 RULES_PER_FILE = 1000
 
 
@@ -37,7 +35,7 @@ def find_outliers(rows: DataFrame, folder: str, check: OutlierCheck = STANDARD_C
     report = outlier_report(check.flag(amounts, stats=Lookup(stats, measured.get["size"])))
     flagged = write_table(report.orderBy(F.desc("robust_z"), F.desc("amount")), f"{folder}/flagged")
     counts = _count_each(scanned_rows=rows, contractors_with_stats=stats, flagged_rows=flagged)
-    log.info("Outlier run: %s", counts.first().asDict())
+    report_run(rows.sparkSession, folder, counts.first().asDict())
     return OutlierRun(stats, flagged, counts)
 
 
@@ -53,7 +51,9 @@ def write_contractor_stats(rows: DataFrame, path: str, check: OutlierCheck = STA
 
 
 @scope()
-def write_review_queue(rows: DataFrame, decisions: DataFrame, path: str, check: OutlierCheck = STANDARD_CHECK) -> DataFrame:
+def write_review_queue(
+    rows: DataFrame, decisions: DataFrame, path: str, check: OutlierCheck = STANDARD_CHECK
+) -> DataFrame:
     """Write the flagged rows that still await a ruling, the most suspicious first."""
     queue = triage.review_queue(rows, decisions, check)
     return write_table(queue.orderBy(F.desc("robust_z"), F.desc("amounttopay")), path)
@@ -64,6 +64,7 @@ def write_fix_proposals(rows: DataFrame, folder: str, check: OutlierCheck = STAN
     drafts, measured = stash_and_measure(triage.thousandfold_fixes(rows, check), drafts=F.count("*"))
     fields = ("normalized_contractors", "contractid", "amounttopay", "amounttopay_new")
     file_no = F.pmod(F.xxhash64(*fields), F.lit(measured["drafts"] // RULES_PER_FILE + 1)) + 1
-    rule_files = drafts.groupBy(file_no.alias("file_no")).agg(F.sort_array(F.collect_list(F.struct(*fields))).alias("Fix"))
+    fixes = F.sort_array(F.collect_list(F.struct(*fields))).alias("Fix")
+    rule_files = drafts.groupBy(file_no.alias("file_no")).agg(fixes)
     rule_files.write.partitionBy("file_no").option("pretty", "true").json(folder)
     return drafts

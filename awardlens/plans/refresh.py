@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from awardlens.functions.numbers import count_sum
 from awardlens.operators.fetches import fetch_status
-from awardlens.operators.pages import page_records, pages_of
+from awardlens.operators.pages import INHERITED, page_records, pages_of
 from awardlens.operators.refresh import merge_fetches
+from awardlens.parallel import run_together
 from awardlens.plans.cleaning import DEFAULT_OPTIONS, CleaningOptions, CleaningReport, clean
 from awardlens.plans.store import Store
 from awardlens.schema import DATE, INT, LONG, TIMESTAMP, YEAR, struct_of
@@ -36,8 +37,12 @@ def refresh_raw(store: Store, runs: DataFrame, pages: DataFrame) -> list[int]:
     All other fetches are listed in ``store.skipped_fetches`` and leave their days untouched.
     """
     status = stash(fetch_status(runs, pages))
-    status.where(~F.col("usable")).write.mode("overwrite").parquet(store.skipped_fetches)
-    return apply_fetches(store, status.where("usable"), pages)
+    years, _ = run_together(
+        store.spark,
+        lambda: apply_fetches(store, status.where("usable"), pages),
+        lambda: status.where(~F.col("usable")).write.mode("overwrite").parquet(store.skipped_fetches),
+    )
+    return years
 
 
 @scope()
@@ -55,14 +60,14 @@ def apply_fetches(store: Store, usable: DataFrame, pages: DataFrame) -> list[int
         years=F.collect_set(YEAR),
         first=F.min("fetch_id"),
         last=F.max("fetch_id"),
-        size=count_sum(row_bytes(unseen.select("fetch_id"))),
+        size=count_sum(row_bytes(unseen)),
     )
     if not (years := sorted(measured["years"])):
         return []
-    own_rows = Lookup(new.select("fetch_id"), measured["size"])
-    stored = join_lookup(store.raw.read(years), own_rows, ["fetch_id"], "left_anti")
+    stored = join_lookup(store.raw.read(years), Lookup(new, measured["size"]), ["fetch_id"], "left_anti")
     # The range lets a columnar source skip the bodies of older fetches without reading them.
-    records = page_records(pages_of(pages.where(F.col("fetch_id").between(measured["first"], measured["last"])), new))
+    recent = pages.where(F.col("fetch_id").between(measured["first"], measured["last"]))
+    records = page_records(pages_of(recent, Lookup(new.select(*INHERITED), measured["size"])))
     fetches = new.unionByName(applied.where(F.col(YEAR).isin(years)))
     store.raw.rewrite(merge_fetches(stored, records, fetches), years)
     new.write.mode("append").parquet(store.applied_fetches)

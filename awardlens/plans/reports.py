@@ -6,7 +6,7 @@ from collections.abc import Iterable, Sequence
 from functools import partial
 from itertools import product
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from awardlens.operators.shares import check_dimensions, share_report
@@ -14,7 +14,8 @@ from awardlens.operators.terms import Term, choose_terms, in_terms
 from awardlens.parallel import run_together
 from awardlens.plans.store import Store, fingerprint
 from awardlens.schema import DIMENSIONS, YEAR
-from awardlens.sources.partitioned import read_note, read_parquet, replace_partitions, write_note, write_table
+from awardlens.sources.files import read_note, write_note
+from awardlens.sources.partitioned import read_parquet, replace_partitions, write_table
 
 # The Spanish column labels of a published report.
 CATEGORY_LABELS = {"contractors": "Contratista", "service": "Servicio", "entityname": "Entidad"}
@@ -39,12 +40,16 @@ def period_folder(term_name: str) -> str:
     return f"{re.sub(r'[^0-9A-Za-z-]+', '_', plain)[:80]}_{fingerprint(term_name)[:8]}"
 
 
+def _report_order() -> list[Column]:
+    return [F.desc("cancelled_pct"), F.asc("category")]
+
+
 def write_labelled_report(rows: DataFrame, term: Term, dimension: str, folder: str, with_ids: bool = True) -> DataFrame:
     """Publish one report under its Spanish labels; return it as read back, under the plain names."""
     (dimension,) = check_dimensions([dimension])
     report = share_report(rows, [term], [dimension], with_ids).drop("term_name", "dimension")
     labels = MEASURE_LABELS | {"category": CATEGORY_LABELS[dimension]}
-    ordered = report.orderBy(F.desc("cancelled_pct"), "category").withColumnsRenamed(labels)
+    ordered = report.orderBy(*_report_order()).withColumnsRenamed(labels)
     return write_table(ordered, f"{folder}/{period_folder(term.name)}/{dimension}").toDF(*report.columns)
 
 
@@ -78,7 +83,7 @@ def write_reports(
     periods = {term.name: period_folder(term.name) for term in terms}
     if periods:
         period = F.map_from_arrays(F.lit(list(periods)), F.lit(list(periods.values())))[F.col("term_name")]
-        ordered = report.withColumn("period", period).orderBy("period", "dimension", F.desc("cancelled_pct"), "category")
+        ordered = report.withColumn("period", period).orderBy("period", "dimension", *_report_order())
         replace_partitions(ordered, folder, ["period", "dimension"], product(periods.values(), dimensions))
     return read_parquet(rows.sparkSession, folder, report.schema)
 

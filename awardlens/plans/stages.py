@@ -4,9 +4,8 @@ Other columns pass through. Every job replaces the years it is given, by default
 input, and returns the output table as read back.
 """
 
-import logging
 from collections.abc import Sequence
-from typing import Any, Literal, NamedTuple
+from typing import Literal
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -15,24 +14,16 @@ from awardlens.functions.dates import EpochUnit
 from awardlens.operators import normalize, spellings
 from awardlens.operators.corrections import load_corrections
 from awardlens.operators.reviews import apply_decisions
+from awardlens.plans.outcome import Outcome, report_run
 from awardlens.schema import YEAR
 from awardlens.sources import files
 from awardlens.sources.partitioned import read_parquet, replace_partitions, write_by_year
 from awardlens.sources.rule_files import read_rule_files
 from awardlens.sources.scratch import measuring, scope
 
-log = logging.getLogger(__name__)
-
 Years = Sequence[int] | None
 
 
-class Outcome(NamedTuple):
-    """The rows of a job, and the figures that it reports about the run."""
-
-    rows: DataFrame
-    figures: dict[str, Any]
-
-
 def years_of(rows: DataFrame) -> list[int]:
     return sorted(year for (year,) in rows.select(YEAR).distinct().collect())
 
@@ -62,8 +53,7 @@ def write_normalized(
     paired = normalize.normalize_keeping_originals(_chosen(rows, years), unit, free_text)
     paired, changes = measuring(paired, rows=F.count("*"), **normalize.changed_cells(paired))
     stored = write_by_year(normalize.drop_originals(paired), path)
-    log.info("Changed cells: %s", changes.get)
-    return Outcome(stored, changes.get)
+    return Outcome(stored, report_run(rows.sparkSession, path, changes.get))
 
 
 def write_keyed(rows: DataFrame, path: str, years: Years = None, strip: Literal["all", "first"] = "all") -> DataFrame:
@@ -77,8 +67,7 @@ def write_merged(rows: DataFrame, path: str, years: Years = None, across_years:
     rows = _chosen(rows, years)
     vote = spellings.vote(rows, scope=[] if across_years else [YEAR])
     stored = write_by_year(vote.apply(rows), path)
-    log.info("Merged spellings: %s", vote.figures)
-    return Outcome(stored, vote.figures)
+    return Outcome(stored, report_run(rows.sparkSession, path, vote.figures))
 
 
 def write_canonical_spellings(rows: DataFrame, path: str, years: Years = None) -> DataFrame:

@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 
 from awardlens import schema
 from awardlens.schema import PROVENANCE, RAW_CONTRACTS, missing_columns, require_columns, struct_of
-from awardlens.sources.partitioned import PartitionedTable, read_note, write_note
+from awardlens.sources.files import read_note, write_note
+from awardlens.sources.partitioned import PartitionedTable
 
 _EXTRA = PROVENANCE["extra"].dataType
 
@@ -31,7 +32,8 @@ class Store:
     def load_raw(self, rows: DataFrame) -> None:
         """Store raw contracts as the starting state, replacing their years."""
         require_columns(rows, RAW_CONTRACTS.names)
-        unknown = {name: F.lit(None).cast(PROVENANCE[name].dataType) for name in missing_columns(rows, PROVENANCE.names)}
+        absent = missing_columns(rows, PROVENANCE.names)
+        unknown = {name: F.lit(None).cast(PROVENANCE[name].dataType) for name in absent}
         self.raw.finish_rewrite()
         self.raw.replace(rows.withColumns(unknown))
 

@@ -5,11 +5,13 @@ from awardlens.queries.corrections_sql import REVIEW_OUTCOMES
 from awardlens.queries.downloads_sql import UNION_YEAR_SCHEMAS
 
 _FLAGGED = "coalesce(n_obs >= 3 AND robust_z > 3.5, false)"
-_REPORT = "contractor, contractid::VARCHAR AS contract_id, amount, median_amount, mad, mad_scaled, abs_dev, robust_z, n_obs"
+_REPORT = """contractor, contractid::VARCHAR AS contract_id, amount, median_amount, mad, mad_scaled, abs_dev,
+    robust_z, n_obs"""
 
 
 def _eligible(rows: str = "contract_rows", amount: str = "amounttopay") -> str:
-    return f"(SELECT *, {key('contractors')} AS contractor, {amount}::DOUBLE AS amount FROM {rows} WHERE {amount} >= 10000)"
+    return f"""(SELECT *, {key("contractors")} AS contractor, {amount}::DOUBLE AS amount
+        FROM {rows} WHERE {amount} >= 10000)"""
 
 
 def _scored(amounts: str, group: str = "contractor") -> str:

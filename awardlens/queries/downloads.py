@@ -3,13 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from awardlens.operators import fetches
-from awardlens.operators.pages import RECORD_COLUMNS, field_inventory, page_records, pages_of
+from awardlens.operators.pages import RECORD_COLUMNS, fetch_lookup, field_inventory, page_records, pages_of
 from awardlens.operators.refresh import contract_changes
 from awardlens.operators.search import search
 from awardlens.plans import ingest, refresh
 from awardlens.queries import inputs
 from awardlens.schema import RAW_CONTRACTS
-from awardlens.sources.partitioned import write_by_year
 from awardlens.sources.scratch import new_folder, stash
 from awardlens.sources.tables import read_table
 
@@ -23,8 +22,8 @@ def ingest_result_pages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def union_year_schemas(spark: SparkSession, data_dir: str) -> DataFrame:
     """The yearly files of both schemas as one typed table, each row with its ``origin``."""
-    rows, _ = ingest.read_yearly_files(spark, inputs.yearly_files_folder(spark, data_dir))
-    return write_by_year(rows, new_folder(spark, "all-years"))
+    folder = inputs.yearly_files_folder(spark, data_dir)
+    return ingest.write_yearly_files(spark, folder, new_folder(spark, "all-years")).rows
 
 
 def fetch_windows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -47,7 +46,7 @@ def plan_refetch_windows(spark: SparkSession, data_dir: str) -> DataFrame:
 def page_field_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
     """The record fields and JSON types in each year's pages, to catch schema drift before ingest."""
     runs, pages = inputs.runs_and_pages(spark, data_dir)
-    return field_inventory(pages_of(pages, runs))
+    return field_inventory(pages_of(pages, fetch_lookup(runs)))
 
 
 def refresh_raw_table(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -68,7 +67,7 @@ def refetch_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The contracts that a refresh would add, remove, reprice or cancel."""
     runs, pages = inputs.runs_and_pages(spark, data_dir)
     usable = stash(fetches.fetch_status(runs, pages).where("usable"))
-    records = page_records(pages_of(pages, usable))
+    records = page_records(pages_of(pages, fetch_lookup(usable)))
     return contract_changes(read_table(spark, data_dir, "raw_contracts"), records, usable)
 
 

@@ -112,7 +112,8 @@ CONTRACTOR_CONCENTRATION = f"""
     FROM ranked GROUP BY ALL"""
 
 JOINT_AWARD_SHARES = f"""
-    SELECT term_name, party, {money(only="len(team) = 1")} AS sole_amount, {money(only="len(team) > 1")} AS joint_amount,
+    SELECT term_name, party, {money(only="len(team) = 1")} AS sole_amount,
+        {money(only="len(team) > 1")} AS joint_amount,
         sum(coalesce(amounttopay, 0)::DOUBLE / len(team)) AS credited_amount, {_CONTRACTS} AS contracts
     FROM (SELECT *, unnest(team) AS party FROM (SELECT *, {parties("contractors")} AS team FROM {_AWARDS}))
     GROUP BY ALL"""

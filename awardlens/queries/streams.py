@@ -11,6 +11,7 @@ from awardlens.sources.tables import read_table
 from awardlens.streaming import contracts, pages
 from awardlens.streaming.shares import track_shares
 
+
 def _new_sink(spark: SparkSession) -> dict[str, str]:
     folder = new_folder(spark, "stream")
     return {"path": f"{folder}/table", "checkpoint": f"{folder}/checkpoint"}

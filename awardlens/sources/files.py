@@ -1,6 +1,8 @@
 """The few file operations that DataFrames lack, on any file system the session can reach."""
 
+import json
 import uuid
+from contextlib import closing
 
 from pyspark.sql import SparkSession
 
@@ -49,25 +51,23 @@ def size_of(spark: SparkSession, path: str) -> int:
     return system.getContentSummary(location).getLength()
 
 
-def read_text(spark: SparkSession, path: str) -> str | None:
-    """The content of a small file, or ``None`` if it is absent."""
+def read_note(spark: SparkSession, path: str) -> dict:
+    """A small JSON note kept beside a table. One that is absent or was cut off says nothing."""
     system, location = _locate(spark, path)
     if not system.exists(location):
-        return None
-    stream = system.open(location)
+        return {}
+    with closing(system.open(location)) as stream:
+        content = bytes(stream.readAllBytes())
     try:
-        return bytes(stream.readAllBytes()).decode()
-    finally:
-        stream.close()
+        return json.loads(content)
+    except json.JSONDecodeError:
+        return {}
 
 
-def write_text(spark: SparkSession, path: str, text: str) -> None:
+def write_note(spark: SparkSession, path: str, note: dict) -> None:
     system, location = _locate(spark, path)
-    stream = system.create(location, True)
-    try:
-        stream.write(text.encode())
-    finally:
-        stream.close()
+    with closing(system.create(location, True)) as stream:
+        stream.write(json.dumps(note, indent=1, sort_keys=True).encode())
 
 
 class OwnFolder:

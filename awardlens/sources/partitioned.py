@@ -1,6 +1,5 @@
 """Parquet tables that are replaced one partition at a time."""
 
-import json
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 
@@ -81,16 +80,16 @@ class PartitionedTable:
         staging = files.OwnFolder(self.spark, f"{self.path}/_staging", "rewrite")
         rows.select(*self.schema.names).write.partitionBy(self.column).parquet(staging.path)
         pending = {"staging": staging.path.removeprefix(f"{self.path}/"), "partitions": list(partitions)}
-        write_note(self.spark, self._pending_note, pending)
+        files.write_note(self.spark, self._pending_note, pending)
         self.finish_rewrite()
         staging.remove()
 
     def finish_rewrite(self) -> None:
         """Complete a pending :meth:`rewrite`. A job calls this before it reads the table."""
-        if pending := read_note(self.spark, self._pending_note):
+        if pending := files.read_note(self.spark, self._pending_note):
             staged = self.spark.read.schema(self.schema).parquet(f"{self.path}/{pending['staging']}")
             self.replace(staged, pending["partitions"])
-            write_note(self.spark, self._pending_note, {})
+            files.write_note(self.spark, self._pending_note, {})
 
     @property
     def _pending_note(self) -> str:
@@ -108,15 +107,3 @@ def write_table(rows: DataFrame, path: str) -> DataFrame:
     """Replace an unpartitioned table and return it as read back."""
     rows.write.mode("overwrite").parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
-
-
-def read_note(spark: SparkSession, path: str) -> dict:
-    """A small JSON note kept beside a table. One that is absent or was cut off says nothing."""
-    try:
-        return json.loads(files.read_text(spark, path) or "{}")
-    except json.JSONDecodeError:
-        return {}
-
-
-def write_note(spark: SparkSession, path: str, note: dict) -> None:
-    files.write_text(spark, path, json.dumps(note, sort_keys=True))

@@ -4,28 +4,34 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from awardlens.operators.fetches import fetch_status, received_figures, with_page_counts
-from awardlens.operators.pages import PAGE_ID, RECORD_COLUMNS, page_records, pages_of, unreadable_pages
+from awardlens.operators.pages import PAGE_ID, RECORD_COLUMNS, fetch_lookup, page_records, pages_of, unreadable_pages
+from awardlens.parallel import run_together
 from awardlens.plans.cleaning import DEFAULT_OPTIONS, CleaningOptions, clean
 from awardlens.plans.refresh import apply_fetches
 from awardlens.plans.store import Store
 from awardlens.schema import LONG, PROVENANCE, RAW_CONTRACTS, YEAR, struct_of
 from awardlens.sources.partitioned import read_parquet
-from awardlens.sources.scratch import stash
+from awardlens.sources.scratch import scope, stash
 from awardlens.streaming.runner import run_available
 from awardlens.streaming.sinks import append_batch, id_range, upsert
 
 
+@scope()
 def ingest_pages(pages: DataFrame, runs: DataFrame, path: str, rejects_path: str, checkpoint: str) -> DataFrame:
     """Append each page's records to the raw table exactly once; return the table as read back.
 
     The state holds one key per page, never a body. Unreadable pages are set aside.
     """
+    fetches = fetch_lookup(runs)
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         first_seen = stash(batch)
-        records = page_records(pages_of(first_seen, runs)).select(*RECORD_COLUMNS, "extra")
-        append_batch(records, batch_id, path, YEAR)
-        append_batch(unreadable_pages(first_seen), batch_id, rejects_path)
+        records = page_records(pages_of(first_seen, fetches)).select(*RECORD_COLUMNS, "extra")
+        run_together(
+            batch.sparkSession,
+            lambda: append_batch(records, batch_id, path, YEAR),
+            lambda: append_batch(unreadable_pages(first_seen), batch_id, rejects_path),
+        )
 
     run_available(pages.dropDuplicates(list(PAGE_ID)), checkpoint, write_batch)
     stored = read_parquet(pages.sparkSession, path, struct_of(RAW_CONTRACTS, PROVENANCE))
@@ -51,8 +57,9 @@ def refresh_and_clean(
         counted = with_page_counts(batch)
         append_batch(counted, batch_id, held_path)
         held = read_parquet(store.spark, held_path, struct_of(counted.schema, batch_id=LONG))
-        awaited = runs.join(held.where(F.col("batch_id") == batch_id).select("fetch_id").distinct(), "fetch_id")
-        apply_fetches(store, fetch_status(awaited, held).where("usable"), held)
+        arrived = held.where(F.col("batch_id") == batch_id).select("fetch_id").distinct()
+        status = fetch_status(runs.join(arrived, "fetch_id"), held.join(arrived, "fetch_id"))
+        apply_fetches(store, status.where("usable"), held)
         clean(store, rules_path, options=options)
 
     run_available(pages, checkpoint, write_batch)

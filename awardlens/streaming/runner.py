@@ -14,7 +14,6 @@ from awardlens.sources.scratch import scope
 # The most input that one batch takes, so that a backlog is worked off in steps.
 BATCH_BYTES = 32 * 1024**3
 
-_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 _starting = Lock()
 
@@ -41,12 +40,17 @@ def run_available(
 
 
 def _start(spark: SparkSession, writer: DataStreamWriter) -> StreamingQuery:
-    """Start with state in RocksDB, unless the session names a store. A query copies its settings."""
+    """Start a query under defaults for what the session leaves unset. The query keeps a copy of them."""
+    defaults = {"spark.sql.streaming.stateStore.providerClass": _ROCKSDB}
+    if spark.sparkContext.master.startswith("local"):
+        # State partitions are never coalesced, and one machine gains nothing from 200 of them.
+        defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
     with _starting:
-        if spark.conf.get(_STATE_STORE, None):
-            return writer.start()
-        spark.conf.set(_STATE_STORE, _ROCKSDB)
+        unset = {name: value for name, value in defaults.items() if spark.conf.get(name, None) is None}
+        for name, value in unset.items():
+            spark.conf.set(name, value)
         try:
             return writer.start()
         finally:
-            spark.conf.unset(_STATE_STORE)
+            for name in unset:
+                spark.conf.unset(name)

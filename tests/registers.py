@@ -192,7 +192,8 @@ def _pages(pick: Callable, fetch_id: int) -> list[tuple]:
         return pick([*[text] * 4, pick(odd)])
 
     landed = datetime(2026, 9, 6, 0, 30, 0, 123456)
-    return [(fetch_id, number, landed + timedelta(days=pick(range(9))), body()) for number in (1, 2, 4) if pick(range(7))]
+    arrived = (number for number in (1, 2, 4) if pick(range(7)))
+    return [(fetch_id, number, landed + timedelta(days=pick(range(9))), body()) for number in arrived]
 
 
 def _decision(pick: Callable, review_id: int) -> dict:

@@ -99,7 +99,8 @@ def record(contract: int, granted: str, **fields) -> dict:
 def fetch_runs(spark: SparkSession, *runs: dict) -> DataFrame:
     """Fetches of all of agency 1's year 2024, started in the order of their ids, unless they say otherwise."""
     usual = {"entityid": 1, "grant_year": 2024, "scheduled": False, "page_length": 2}
-    return frame(spark, FETCH_RUNS, [{"started_at": datetime(2026, 1, run["fetch_id"]), **usual, **run} for run in runs])
+    started = [{"started_at": datetime(2026, 1, run["fetch_id"]), **usual, **run} for run in runs]
+    return frame(spark, FETCH_RUNS, started)
 
 
 def page(fetch_id: int, page_no: int, announced: int, *records: dict) -> dict:

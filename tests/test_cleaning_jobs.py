@@ -55,7 +55,8 @@ def test_a_single_stage_fails_on_a_year_without_input(raw, tmp_path):
 
 def test_correcting_replaces_a_year_whose_rows_are_all_dropped(raw, tmp_path):
     stages.write_fixed(raw, write_rules(tmp_path / "none", {}), str(tmp_path / "fixed"))
-    fixed = stages.write_fixed(raw, write_rules(tmp_path / "drop", {"Drop": {"ContractId": 4}}), str(tmp_path / "fixed"))
+    rules = write_rules(tmp_path / "drop", {"Drop": {"ContractId": 4}})
+    fixed = stages.write_fixed(raw, rules, str(tmp_path / "fixed"))
     assert values(fixed, "contractid") == [1, 2, 3]
 
 

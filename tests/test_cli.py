@@ -10,7 +10,8 @@ from tests.support import fetch_pages, fetch_runs, in_file_order, page, record,
 
 
 def test_import_clean_flag_correct_refresh_and_report(spark, tmp_path):
-    store, files, rules, landing, runs = (str(tmp_path / name) for name in ("store", "files", "rules", "landing", "runs"))
+    folders = ("store", "files", "rules", "landing", "runs")
+    store, files, rules, landing, runs = (str(tmp_path / name) for name in folders)
     year = {
         "ContractId": [1, 2, 3, 4],
         "Contractors": ['[{"Name": "Acme"}]', '{"name": "Acme"}', "ACME", "Acme"],

@@ -49,7 +49,8 @@ def test_ingest_keeps_values_exact_and_sets_bad_pages_aside(spark, tmp_path):
 
 def test_yearly_files_of_differing_schemas_become_one_table(spark, tmp_path):
     pq.write_table(pa.table({"DateOfGrant": [1100000000], "AmountToPay": [" 5.005 "]}), tmp_path / "c_2004.parquet")
-    pq.write_table(pa.table({"DateOfGrant": ["1/2/2025"], "AmountToPay": [7], "FundId": [3]}), tmp_path / "c_2025.parquet")
+    recent = pa.table({"DateOfGrant": ["1/2/2025"], "AmountToPay": [7], "FundId": [3]})
+    pq.write_table(recent, tmp_path / "c_2025.parquet")
     rows, differences = read_yearly_files(spark, str(tmp_path))
     assert tuples(rows, "grant_year", "dateofgrant", "amounttopay", "fundid", "origin") == [
         (2004, datetime(2004, 11, 9, 11, 33, 20), Decimal("5.01"), None, "early"),
@@ -119,7 +120,8 @@ def test_a_refresh_cleans_and_reports_only_what_it_changed(spark, store):
 
 @pytest.mark.parametrize("group_limit", [10, 1000])
 def test_a_search_page_inside_one_crowded_day(spark, group_limit):
-    rows = frame(spark, CONTRACTS, [{"contractid": place // 3, "dateofgrant": datetime(2024, 1, 1)} for place in range(300)])
+    day = datetime(2024, 1, 1)
+    rows = frame(spark, CONTRACTS, [{"contractid": place // 3, "dateofgrant": day} for place in range(300)])
     requests = frame(spark, SEARCH_REQUESTS, [{"request_id": 1, "start_row": 200, "page_length": 5}])
     found = tuples(search(rows, requests, group_limit), "hit_no", "contractid", "records_filtered")
     assert found == [(place + 1, place // 3, 300) for place in range(200, 205)]

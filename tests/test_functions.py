@@ -86,7 +86,8 @@ def test_free_text_dates(spark):
         "14ABR2016": datetime(2016, 4, 14),
     }
     unreadable = ["pendiente", "N/D", "", "31/02/2020", "00/00/0000", "April 2016", "/Date(99)/", "1 May 2020 25:00"]
-    check(spark, free_text_timestamp, expected | dict.fromkeys([*unreadable, "lot 1 2 2020", "1 May 2020 13:00 pm", None]))
+    unreadable += ["lot 1 2 2020", "1 May 2020 13:00 pm", None]
+    check(spark, free_text_timestamp, expected | dict.fromkeys(unreadable))
 
 
 def test_contractor_labels(spark):
@@ -149,4 +150,5 @@ def test_page_counts(spark):
         '{"recordsTotal": 9.0, "data": {"a": 1}}': (0, 0),
         " {} ": (0, 0),
     }
-    check(spark, page_counts, expected | dict.fromkeys(["[{}]", "null", '""', "{} {}", '{"data": [', "<html>", "", None]))
+    unreadable = ["[{}]", "null", '""', "{} {}", '{"data": [', "<html>", "", None]
+    check(spark, page_counts, expected | dict.fromkeys(unreadable))

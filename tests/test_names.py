@@ -17,7 +17,8 @@ def named(spark, counts: dict[str | None, int], year: int = 2024):
 
 
 def test_the_commonest_spelling_wins_and_merging_again_changes_nothing(spark):
-    rows = named(spark, {"Acme Inc": 3, "ACME INC": 2, "Acme-Inc": 1, "Beta Co": 2, "BETA CO": 2, "---": 2, "-": 1, None: 1})
+    counts = {"Acme Inc": 3, "ACME INC": 2, "Acme-Inc": 1, "Beta Co": 2, "BETA CO": 2, "---": 2, "-": 1, None: 1}
+    rows = named(spark, counts)
     vote = spellings.vote(rows)
     merged = vote.apply(rows)
     assert values(merged, "contractors") == ["-", "---", "---", *["Acme Inc"] * 6, *["BETA CO"] * 4, None]
@@ -78,4 +79,5 @@ def test_identities_join_variants_and_keep_firms_apart(spark):
     for row in linked:
         groups.setdefault(row["identity"], {})[row["contractors"]] = row["row_count"]
     assert sorted(map(sorted, groups.values())) == sorted(map(sorted, firms))
-    assert {row["identity_name"] for row in linked if row["contractors"] in firms[0]} == {"Peña & Valdés Constructora, Inc."}
+    shown = {row["identity_name"] for row in linked if row["contractors"] in firms[0]}
+    assert shown == {"Peña & Valdés Constructora, Inc."}

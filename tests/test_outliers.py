@@ -65,6 +65,12 @@ def test_peeling_uncovers_masked_outliers(spark, group_limit):
     ]
 
 
+def test_peeling_a_contractor_at_the_group_limit_is_not_quadratic(spark):
+    amount = "cast(if(id = 0, 1e9, 10000 + id) AS decimal(18,2)) AS amounttopay"
+    rows = spark.range(100_000).selectExpr("id AS contractid", "'Acme' AS contractors", amount)
+    assert tuples(peel_outliers(rows), "contractid", "round_no") == [(0, 1)]
+
+
 def is_within_rank(value: float, ordered: list[float], quantile: float, error: float) -> bool:
     below, above = bisect_left(ordered, value), len(ordered) - bisect_right(ordered, value)
     return below <= (quantile + error) * len(ordered) and above <= (1 - quantile + error) * len(ordered)

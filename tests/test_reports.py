@@ -82,7 +82,13 @@ def test_written_reports_are_ordered_by_share_of_cancellations(spark, data_root,
 
 @pytest.mark.parametrize("group_limit", [2, 1000])
 def test_contractors_for_half_counts_ties_exactly(spark, group_limit):
-    totals = {"a": [5, 3, 2], "b": [1] * 7, "c": [1] * 8, "d": [0.03, 0.02, 0.02, -4], "e": [1000, 1000.01, 999.99, 1000]}
+    totals = {
+        "a": [5, 3, 2],
+        "b": [1] * 7,
+        "c": [1] * 8,
+        "d": [0.03, 0.02, 0.02, -4],
+        "e": [1000, 1000.01, 999.99, 1000],
+    }
     paid = [
         {"contractid": 1, "service": service, "contractors": str(place), "amounttopay": total}
         for service, own in totals.items()

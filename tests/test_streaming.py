@@ -71,7 +71,8 @@ def test_a_fetch_waits_for_its_pages_and_never_overwrites_a_newer_one(spark, del
     def cleaned(stream) -> list[int]:
         return values(pages.refresh_and_clean(stream, runs, store, sink["checkpoint"]), "contractid")
 
-    assert cleaned(deliver_pages(page(1, 2, 2, record(11, "2024-07-01")), page(2, 1, 1, record(20, "2024-08-01")))) == [1, 20]
+    stream = deliver_pages(page(1, 2, 2, record(11, "2024-07-01")), page(2, 1, 1, record(20, "2024-08-01")))
+    assert cleaned(stream) == [1, 20]
     stream = deliver_pages(page(1, 1, 2, record(10, "2024-02-01")))
     assert cleaned(stream) == [10, 20]
     forget_last_commit(sink["checkpoint"])
@@ -81,7 +82,8 @@ def test_a_fetch_waits_for_its_pages_and_never_overwrites_a_newer_one(spark, del
 def test_progress_counts_copies_as_deliveries_only(deliver_pages, sink):
     first = page(1, 2, 5, record(1, ""))
     figures = ("fetch_id", "deliveries", "received_pages", "expected_rows")
-    assert tuples(pages.track_progress(deliver_pages(first, page(2, 1, 0)), **sink), *figures) == [(1, 1, 1, None), (2, 1, 1, 0)]
+    stream = deliver_pages(first, page(2, 1, 0))
+    assert tuples(pages.track_progress(stream, **sink), *figures) == [(1, 1, 1, None), (2, 1, 1, 0)]
     stream = deliver_pages(first, page(1, 1, 5))
     pages.track_progress(stream, **sink)
     forget_last_commit(sink["checkpoint"])
@@ -122,7 +124,8 @@ def test_a_replayed_batch_doubles_no_alert(spark, deliver_rows, sink):
 
 
 def test_an_older_decision_that_arrives_late_is_counted_but_does_not_win(deliver_rows, sink):
-    contracts.track_review_status(deliver_rows(REVIEW_DECISIONS, (1, 7, "acme", 5, "ok", None, datetime(2026, 2, 1))), **sink)
+    stream = deliver_rows(REVIEW_DECISIONS, (1, 7, "acme", 5, "ok", None, datetime(2026, 2, 1)))
+    contracts.track_review_status(stream, **sink)
     stream = deliver_rows(REVIEW_DECISIONS, (2, 7, "acme", 5, "drop", None, datetime(2026, 1, 1)))
     contracts.track_review_status(stream, **sink)
     forget_last_commit(sink["checkpoint"])
