@@ -19,11 +19,12 @@ from awardlens.functions.binding import column_function
 from awardlens.functions.numbers import count_sum
 from awardlens.operators.rules import RULE_ID, typed_rules
 from awardlens.schema import TEXT, YEAR
-from awardlens.skew.joins import Lookup, join_lookup, row_bytes
+from awardlens.skew.joins import Lookup, as_lookup, broadcast_limit, join_lookup, row_bytes
 from awardlens.sources.scratch import stash_and_measure
 
 # Anchors are tried in this order, most selective first; any other column follows.
 _SELECTIVE_COLUMNS = ("contractid", "contractnumber", "normalized_contractors", "entityid")
+_ROAMING_SLOT = "*"
 
 
 @dataclass(frozen=True)
@@ -62,26 +63,33 @@ class Corrections:
 
     def _with_outcome(self, rows: DataFrame) -> DataFrame:
         """``rows`` with the ``_outcome`` of :func:`_run_rules`, which is null if no rule can match."""
-        filed = self._filed_rules()
-        by_slot = filed.groupBy("_slot").agg(F.collect_list(F.when(~F.col("roams"), F.col("rule"))).alias("_found"))
-        lookup = Lookup(by_slot, self.rules.size)
+        by_slot = self._rules_by_slot()
         joined, found = rows, [f"_on_{anchor}" for anchor in self.anchors]
         for anchor, name in zip(self.anchors, found):
             slot = _slot(F.lit(anchor), F.col(f"`{anchor}`").cast(TEXT))
-            joined = join_lookup(joined.select("*", slot), lookup, ["_slot"], "left", keys=rows.select(slot))
-            joined = joined.withColumnRenamed("_found", name).drop("_slot")
-
-        is_reached = F.lit(self.has_unconditional) | F.coalesce(*found, F.lit(None)).isNotNull()
-        candidates = F.concat(*(F.coalesce(name, F.array()) for name in found), "_roaming")
+            joined = _join_rules(joined, slot, self._lookup(by_slot, f"{anchor}="), name)
+        # Unlike a literal true, this leaves Spark an equi-join on the slot below.
+        every_row = F.spark_partition_id() >= 0
+        is_reached = every_row if self.has_unconditional else F.coalesce(*found, F.lit(None)).isNotNull()
+        roaming = self._lookup(by_slot, _ROAMING_SLOT)
+        joined = _join_rules(joined, F.when(is_reached, _ROAMING_SLOT), roaming, "_roaming")
+
+        candidates = F.concat(*(F.coalesce(name, F.array()) for name in [*found, "_roaming"]))
         cells = F.array(*(F.col(f"`{name}`").cast(TEXT) for name in self.columns)).cast("array<string>")
-        return (
-            joined.withColumn("_roaming", filed.where("roams").agg(F.collect_list("rule")).scalar())
-            .withColumn("_work", F.when(is_reached, F.struct(candidates.alias("rules"), cells.alias("cells"))))
-            .withColumn("_outcome", _run_rules("_work"))
-        )
+        work = F.when(is_reached, F.struct(candidates.alias("rules"), cells.alias("cells")))
+        return joined.withColumn("_work", work).withColumn("_outcome", _run_rules("_work"))
+
+    def _lookup(self, by_slot: DataFrame, prefix: str) -> Lookup:
+        """Few rules share one broadcast. Many are measured per anchor, so only a large one costs a shuffle."""
+        if self.rules.size <= broadcast_limit(by_slot.sparkSession):
+            return Lookup(by_slot, self.rules.size)
+        return as_lookup(by_slot.where(F.col("_slot").startswith(prefix)))
 
-    def _filed_rules(self) -> DataFrame:
-        """Each rule that does something, with the slot of its anchor. Fields name columns by position."""
+    def _rules_by_slot(self) -> DataFrame:
+        """The ``_rules`` filed under each ``_slot``. Their fields name columns by position.
+
+        A roaming rule is filed under a slot for all of its kind and leaves an empty list at its anchor.
+        """
 
         def numbered(field: Column) -> Column:
             position = F.array_position(_texts(self.columns), field["column_name"]) - 1
@@ -96,7 +104,10 @@ class Corrections:
             F.transform("assignments", numbered).alias("assignments"),
         )
         roams = F.size(F.array_except(tested, _texts(self.assigned))) == 0
-        return self.rules.table.where("acts").select(_slot(column, value), roams.alias("roams"), rule.alias("rule"))
+        slots = F.array_compact(F.array(_slot(column, value), F.when(roams, _ROAMING_SLOT)))
+        filed = self.rules.table.where("acts").withColumn("_slot", F.explode(slots))
+        is_home = roams == (F.col("_slot") == _ROAMING_SLOT)
+        return filed.groupBy("_slot").agg(F.collect_list(F.when(is_home, rule)).alias("_rules"))
 
 
 def _texts(names: Iterable[str]) -> Column:
@@ -104,7 +115,12 @@ def _texts(names: Iterable[str]) -> Column:
 
 
 def _slot(column: Column, value: Column) -> Column:
-    return F.concat(column, F.lit("="), value).alias("_slot")
+    return F.concat(column, F.lit("="), value)
+
+
+def _join_rules(rows: DataFrame, slot: Column, lookup: Lookup, name: str) -> DataFrame:
+    joined = join_lookup(rows.withColumn("_slot", slot), lookup, ["_slot"], "left")
+    return joined.withColumnRenamed("_rules", name).drop("_slot")
 
 
 @column_function

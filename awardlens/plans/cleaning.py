@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass, field
-from functools import partial, reduce
+from functools import reduce
 from typing import Literal
 
 from pyspark.sql import DataFrame, Observation
@@ -16,7 +16,7 @@ from awardlens.parallel import run_together
 from awardlens.plans.outcome import report_run
 from awardlens.plans.stages import Years, require_years
 from awardlens.plans.store import Progress, Store
-from awardlens.schema import KEYED_CONTRACTS, NAME_COLUMNS, YEAR, require_columns
+from awardlens.schema import KEYED_CONTRACTS, NAME_COLUMNS, YEAR
 from awardlens.sources.rule_files import read_rule_files
 from awardlens.sources.scratch import measuring, scope
 
@@ -90,14 +90,10 @@ class _Run:
     report: CleaningReport = field(default_factory=CleaningReport)
 
     def check_columns(self) -> None:
-        """Look at the files of each raw year to be read: the declared schema would hide a missing column."""
+        """Look at the raw files to be read, because the declared schema would hide a missing column."""
         first_stage = self.store.normalized if self.options.keep_normalized else self.store.merged
-
-        def check(year: int) -> None:
-            require_columns(self.store.spark.read.parquet(f"{self.store.raw.path}/{YEAR}={year}"), NAME_COLUMNS)
-
         due = self._due(Progress(self.store.raw, first_stage, self.options))
-        run_together(self.store.spark, *(partial(check, year) for year in due))
+        self.store.raw.require_stored_columns(NAME_COLUMNS, due)
 
     def normalize(self) -> None:
         progress = Progress(self.store.raw, self.store.normalized, self.options)

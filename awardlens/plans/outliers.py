@@ -15,6 +15,8 @@ from awardlens.sources.partitioned import write_table
 from awardlens.sources.scratch import measuring, scope, stash_and_measure
 
 RULES_PER_FILE = 1000
+# Drafts are numbered from here, so that they can be put beside hand-written files and run after them.
+FIRST_DRAFT_FILE = 1000
 
 
 class OutlierRun(NamedTuple):
@@ -63,7 +65,7 @@ def write_fix_proposals(rows: DataFrame, folder: str, check: OutlierCheck = STAN
     """Write draft fixes for thousandfold amounts as rule files into a new folder; return the drafts."""
     drafts, measured = stash_and_measure(triage.thousandfold_fixes(rows, check), drafts=F.count("*"))
     fields = ("normalized_contractors", "contractid", "amounttopay", "amounttopay_new")
-    file_no = F.pmod(F.xxhash64(*fields), F.lit(measured["drafts"] // RULES_PER_FILE + 1)) + 1
+    file_no = F.pmod(F.xxhash64(*fields), F.lit(measured["drafts"] // RULES_PER_FILE + 1)) + FIRST_DRAFT_FILE
     fixes = F.sort_array(F.collect_list(F.struct(*fields))).alias("Fix")
     rule_files = drafts.groupBy(file_no.alias("file_no")).agg(fixes)
     rule_files.write.partitionBy("file_no").option("pretty", "true").json(folder)

@@ -45,6 +45,11 @@ def share_all_terms(spark: SparkSession, data_dir: str) -> DataFrame:
     return write_reports(*_contracts_and_terms(spark, data_dir), new_folder(spark, "reports"))
 
 
+def share_all_terms_without_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The same reports without their lists of ids, so that no row grows with its category."""
+    return write_reports(*_contracts_and_terms(spark, data_dir), new_folder(spark, "reports"), with_ids=False)
+
+
 def raw_to_share_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     """The share reports of every term and dimension, from raw contracts through all cleaning."""
     store, rules = inputs.store_and_rules(spark, data_dir)

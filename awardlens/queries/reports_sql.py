@@ -40,6 +40,8 @@ SHARE_BY_ENTITY = _one_report("entityname", "2025-01-02", "2029-01-01")
 
 SHARE_ALL_TERMS = _shares(in_terms())
 
+SHARE_ALL_TERMS_WITHOUT_IDS = f"SELECT * EXCLUDE (contract_ids, cancelled_ids) FROM ({SHARE_ALL_TERMS})"
+
 RAW_TO_SHARE_REPORTS = _shares(in_terms(cleaned()))
 
 REFRESH_SHARE_REPORTS = _shares(in_terms(f"({REFRESH_AND_CLEAN})"))

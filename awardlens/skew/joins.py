@@ -8,15 +8,15 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, MapType, StringType, StructType
 
-from awardlens.sources.scratch import stash, stash_and_measure
+from awardlens.sources.scratch import measuring, stash, stash_and_measure
 
 # The most rows of one group that a single task is given.
 GROUP_LIMIT = 100_000
 
-# Only the busiest keys are split. Any other key then holds under a thousandth of the rows.
-_HOT_KEYS = 1000
-_MAX_SALTS = 1024
+# The share of the rows that is looked at to find the busy keys.
 _PROBE_FRACTION = 0.01
+# A key is split until no part holds more than an average shuffle partition divided by this.
+_PARTS_PER_PARTITION = 4
 _NESTED = (ArrayType, MapType, StructType)
 
 
@@ -57,33 +57,38 @@ def join_lookup(
     """An inner, left, semi or anti join that no hot key of ``rows`` can unbalance.
 
     A lookup within the session's broadcast limit is broadcast. A larger one is joined by a
-    shuffle in which the busiest keys are split over many tasks. ``keys`` may give the join
-    columns of ``rows`` from a cheaper plan; it only serves to find those keys.
+    shuffle in which each busy key is salted in proportion to its rows. ``keys`` may give the join
+    columns of ``rows`` from a cheaper plan; it only serves to find the busy ones.
     """
     on = list(on)
     if lookup.size <= broadcast_limit(rows.sparkSession):
         return rows.join(F.broadcast(lookup.table), on, how)
-    hot = _busiest_keys(rows if keys is None else keys, on)
-    salts = min(4 * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), _MAX_SALTS)
+    busy = _busy_keys(rows if keys is None else keys, on)
     # Copies of one row differ only in the partition they come from. A retried task repeats its salts.
-    flat = [field.name for field in rows.schema if not isinstance(field.dataType, _NESTED)]
-    salt = F.pmod(F.hash(F.spark_partition_id(), *flat), F.lit(salts))
-    salted = _mark(rows, hot, on).withColumn("_salt", F.when(F.col("_hot"), salt).otherwise(0))
-    every_salt = F.sequence(F.lit(0), F.when(F.col("_hot"), salts - 1).otherwise(0))
-    copies = _mark(lookup.table, hot, on).withColumn("_salt", F.explode(every_salt))
-    return salted.drop("_hot").join(copies.drop("_hot").hint("merge"), [*on, "_salt"], how).drop("_salt")
+    flat = [f"`{field.name}`" for field in rows.schema if not isinstance(field.dataType, _NESTED)]
+    one_salt = F.pmod(F.hash(F.spark_partition_id(), *flat), "_salts")
+    every_salt = F.explode(F.sequence(F.lit(0), F.col("_salts") - 1))
+    copies = _with_salt(lookup.table, busy, on, every_salt).hint("merge")
+    return _with_salt(rows, busy, on, one_salt).join(copies, [*on, "_salt"], how).drop("_salt")
 
 
-def _busiest_keys(rows: DataFrame, on: list[str]) -> DataFrame:
-    """The commonest keys in a probe of the rows. They steer where rows go, never which are kept."""
-    counts = rows.select(*on).sample(_PROBE_FRACTION, seed=0).groupBy(*on).agg(F.count("*").alias("_rows"))
-    busiest = counts.where(F.col("_rows") > 1).orderBy(F.desc("_rows")).limit(_HOT_KEYS)
-    return stash(busiest.select(F.xxhash64(*on).alias("_key_hash"), F.lit(True).alias("_hot")).distinct())
+def _busy_keys(rows: DataFrame, on: list[str]) -> DataFrame:
+    """The hashes of the keys that need more than one salt, with their number of ``_salts``.
+
+    Each holds more than ``1 / parts`` of the probe, so there are fewer than ``parts`` of them and
+    they can be broadcast. The probe steers where rows go, never which rows are kept.
+    """
+    parts = _PARTS_PER_PARTITION * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    hashes = rows.select(F.xxhash64(*on).alias("_key_hash")).sample(_PROBE_FRACTION, seed=0)
+    counts, probe = measuring(hashes.groupBy("_key_hash").count(), rows=F.sum("count"))
+    repeated = stash(counts.where(F.col("count") > 1))
+    salts = F.ceil(F.col("count") * parts / (probe.get["rows"] or 1)).cast("int")
+    return repeated.select("_key_hash", salts.alias("_salts")).where(F.col("_salts") > 1)
 
 
-def _mark(rows: DataFrame, hot: DataFrame, on: list[str]) -> DataFrame:
-    hashed = rows.withColumn("_key_hash", F.xxhash64(*on))
-    return hashed.join(F.broadcast(hot), "_key_hash", "left").drop("_key_hash")
+def _with_salt(rows: DataFrame, busy: DataFrame, on: list[str], salt: Column) -> DataFrame:
+    marked = rows.withColumn("_key_hash", F.xxhash64(*on)).join(F.broadcast(busy), "_key_hash", "left")
+    return marked.fillna({"_salts": 1}).withColumn("_salt", salt).drop("_key_hash", "_salts")
 
 
 def split_large_groups(

@@ -1,5 +1,6 @@
 """Parquet tables that are replaced one partition at a time."""
 
+import re
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 
@@ -7,9 +8,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from awardlens.schema import YEAR
+from awardlens.schema import YEAR, require_columns
 from awardlens.sources import files
 
+_WRITE_ID = re.compile(r"part-\d+-([-0-9a-f]{36})")
+
 
 def empty_frame(spark: SparkSession, schema: StructType) -> DataFrame:
     return spark.range(0).select(F.lit(None).cast(schema).alias("row")).select("row.*")
@@ -33,7 +36,7 @@ def replace_partitions(
     spark = rows.sparkSession
     folders = ["/".join(map("{}={}".format, columns, values)) for values in expected]
     before = files.files_by_folder(spark, path, len(columns))
-    rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*columns).parquet(path)
+    rows.write.mode("overwrite").option("partitionOverwriteMode", "DYNAMIC").partitionBy(*columns).parquet(path)
     after = files.files_by_folder(spark, path, len(columns))
     for folder in folders:
         if after.get(folder) == before.get(folder):
@@ -62,6 +65,17 @@ class PartitionedTable:
         found = files.files_by_folder(self.spark, self.path)
         return {int(folder.removeprefix(f"{self.column}=")): names for folder, names in found.items()}
 
+    def require_stored_columns(self, columns: Sequence[str], partitions: Iterable[int]) -> None:
+        """Raise a ``KeyError`` if files of the partitions lack columns. One file speaks for its whole write."""
+        stored, witnesses = self.file_names(), {}
+        for partition in partitions:
+            for name in stored.get(partition, []):
+                path = f"{self.path}/{self.column}={partition}/{name}"
+                write = _WRITE_ID.match(name)
+                witnesses[write[1] if write else partition] = path
+        for path in witnesses.values():
+            require_columns(self.spark.read.parquet(path), columns)
+
     def read(self, partitions: Iterable[int] | None = None) -> DataFrame:
         rows = read_parquet(self.spark, self.path, self.schema)
         return rows if partitions is None else rows.where(F.col(self.column).isin(list(partitions)))

@@ -8,7 +8,7 @@ from awardlens.functions.keys import has_match_key, match_key
 from awardlens.operators.outliers import STANDARD_CHECK, OutlierCheck
 from awardlens.operators.spellings import elect
 from awardlens.schema import DOUBLE, INT, LONG, MONEY, TEXT, YEAR, struct_of
-from awardlens.skew.joins import as_lookup
+from awardlens.skew.joins import as_lookup, join_lookup
 from awardlens.sources.partitioned import read_parquet
 from awardlens.sources.scratch import scope
 from awardlens.streaming.runner import run_available
@@ -45,8 +45,9 @@ def track_canonical_contractors(rows: DataFrame, path: str, checkpoint: str) ->
     )
 
     def write_batch(changes: DataFrame, _: int) -> None:
-        voted_on = upsert(changes, votes_path, [YEAR, "raw_value"], YEAR).select(*key).distinct()
-        contenders = read_parquet(changes.sparkSession, votes_path, votes.schema).join(voted_on, key, "left_semi")
+        voted, years = upsert(changes, votes_path, [YEAR, "raw_value"], YEAR)
+        all_votes = read_parquet(changes.sparkSession, votes_path, votes.schema).where(F.col(YEAR).isin(years))
+        contenders = join_lookup(all_votes, as_lookup(voted.select(*key).distinct()), key, "left_semi")
         upsert(elect(contenders, [YEAR]), path, key, YEAR)
 
     run_available(votes, checkpoint, write_batch, "update")

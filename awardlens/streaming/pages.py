@@ -4,12 +4,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from awardlens.operators.fetches import fetch_status, received_figures, with_page_counts
-from awardlens.operators.pages import PAGE_ID, RECORD_COLUMNS, fetch_lookup, page_records, pages_of, unreadable_pages
+from awardlens.operators.pages import PAGE_ID, RECORD_COLUMNS, fetch_lookup, page_records, unreadable_pages
 from awardlens.parallel import run_together
 from awardlens.plans.cleaning import DEFAULT_OPTIONS, CleaningOptions, clean
 from awardlens.plans.refresh import apply_fetches
 from awardlens.plans.store import Store
 from awardlens.schema import LONG, PROVENANCE, RAW_CONTRACTS, YEAR, struct_of
+from awardlens.skew.joins import join_lookup
 from awardlens.sources.partitioned import read_parquet
 from awardlens.sources.scratch import scope, stash
 from awardlens.streaming.runner import run_available
@@ -26,7 +27,7 @@ def ingest_pages(pages: DataFrame, runs: DataFrame, path: str, rejects_path: str
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         first_seen = stash(batch)
-        records = page_records(pages_of(first_seen, fetches)).select(*RECORD_COLUMNS, "extra")
+        records = page_records(join_lookup(first_seen, fetches, ["fetch_id"])).select(*RECORD_COLUMNS, "extra")
         run_together(
             batch.sparkSession,
             lambda: append_batch(records, batch_id, path, YEAR),
@@ -62,9 +63,9 @@ def refresh_and_clean(
         apply_fetches(store, status.where("usable"), held)
         clean(store, rules_path, options=options)
 
-    run_available(pages, checkpoint, write_batch)
-    # Without any new page no batch runs, but the starting state or the rules may still be new.
-    clean(store, rules_path, options=options)
+    if not run_available(pages, checkpoint, write_batch):
+        # Without a new page no batch runs, but the starting state or the rules may still be new.
+        clean(store, rules_path, options=options)
     return store.cleaned()
 
 

@@ -29,12 +29,13 @@ def page_stream(spark: SparkSession, folder: str, batch_bytes: int = BATCH_BYTES
 
 def run_available(
     stream: DataFrame, checkpoint: str, write_batch: Callable[[DataFrame, int], None], mode: str = "append"
-) -> None:
-    """Hand every batch that is available now to ``write_batch``, saving progress in ``checkpoint``."""
+) -> bool:
+    """Hand every batch that is available now to ``write_batch``, and tell whether any row was read."""
     writer = stream.writeStream.outputMode(mode).option("checkpointLocation", checkpoint)
     query = _start(stream.sparkSession, writer.trigger(availableNow=True).foreachBatch(scope()(write_batch)))
     try:
         query.awaitTermination()
+        return any(progress.numInputRows for progress in query.recentProgress)
     finally:
         query.stop()
 

@@ -1,6 +1,7 @@
 """Idempotent ways to put a batch into a Parquet table."""
 
 from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -12,10 +13,17 @@ _IDS_PER_RANGE = 1_000_000
 _MAX_RANGES = 4096
 
 
+class Upserted(NamedTuple):
+    """The rows that an upsert wrote, computed once, and the partitions that hold them."""
+
+    changes: DataFrame
+    partitions: list[int]
+
+
 def append_batch(rows: DataFrame, batch_id: int, path: str, *partition_columns: str) -> None:
     """Append a batch as partitions of its own, which a replay overwrites."""
     writer = rows.withColumn("batch_id", F.lit(batch_id)).write.partitionBy(*partition_columns, "batch_id")
-    writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(path)
+    writer.mode("overwrite").option("partitionOverwriteMode", "DYNAMIC").parquet(path)
 
 
 def id_range(column: str) -> Column:
@@ -23,10 +31,10 @@ def id_range(column: str) -> Column:
     return F.pmod(F.floor(F.col(column) / _IDS_PER_RANGE), F.lit(_MAX_RANGES)).cast("int")
 
 
-def upsert(changes: DataFrame, path: str, keys: Sequence[str], partition_column: str) -> DataFrame:
+def upsert(changes: DataFrame, path: str, keys: Sequence[str], partition_column: str) -> Upserted:
     """Replace the stored rows that have the keys of ``changes``, rewriting only their partitions.
 
-    Keys are unique, not null, and decide the partition. Returns the changes, computed once.
+    Keys are unique, not null, and decide the partition.
     """
     table = PartitionedTable(changes.sparkSession, path, changes.schema, partition_column)
     changes, measured = stash_and_measure(changes, partitions=F.collect_set(partition_column))
@@ -36,4 +44,4 @@ def upsert(changes: DataFrame, path: str, keys: Sequence[str], partition_column:
         table.rewrite(table.read(touched).join(changes, list(keys), "left_anti").unionByName(changes), touched)
     elif touched:
         table.replace(changes)
-    return changes
+    return Upserted(changes, touched)
