@@ -15,6 +15,7 @@ from awardlens.plans.store import Store
 from awardlens.schema import DIMENSIONS, FETCH_RUNS
 from awardlens.session import build_session
 from awardlens.sources.landing import read_pages
+from awardlens.sources.partitioned import PartitionedTable
 from awardlens.streaming import pages as page_jobs
 from awardlens.streaming.runner import page_stream
 
@@ -26,7 +27,8 @@ def _import_years(store: Store, args: Namespace) -> None:
 
 def _clean(store: Store, args: Namespace) -> None:
     """Normalize, merge spellings and correct the years that are out of date."""
-    clean(store, args.rules, args.years, _cleaning_options(args), from_scratch=args.from_scratch)
+    years = args.years or _stored_years(store.raw)
+    clean(store, args.rules, years, _cleaning_options(args), from_scratch=args.from_scratch)
 
 
 def _refresh(store: Store, args: Namespace) -> None:
@@ -41,7 +43,8 @@ def _refresh(store: Store, args: Namespace) -> None:
 
 def _outliers(store: Store, args: Namespace) -> None:
     """Flag the amounts that lie far from their contractor's usual amount."""
-    rows = (store.fixed if args.corrected else store.merged).read()
+    table = store.fixed if args.corrected else store.merged
+    rows = table.read(_stored_years(table))
     check = OutlierCheck(args.floor, args.min_rows, args.threshold)
     outliers.find_outliers(rows, store.outliers, check)
     if args.propose:
@@ -51,15 +54,23 @@ def _outliers(store: Store, args: Namespace) -> None:
 def _report(store: Store, args: Namespace) -> None:
     """Write the share reports: those that are out of date, or the chosen ones."""
     terms = load_terms(store.spark.read.parquet(args.terms_table)) if args.terms_table else GOVERNOR_TERMS
+    rows = store.fixed.read(_stored_years(store.fixed))
     choice = {"term_names": args.terms, "dimensions": args.dimensions or DIMENSIONS, "with_ids": not args.no_ids}
     if args.publish:
-        reports.publish_reports(store.fixed.read(), terms, args.publish, **choice)
+        reports.publish_reports(rows, terms, args.publish, **choice)
     elif args.terms or args.dimensions:
-        reports.write_reports(store.fixed.read(), terms, store.reports, **choice)
+        reports.write_reports(rows, terms, store.reports, **choice)
     else:
         reports.update_reports(store, terms, with_ids=not args.no_ids)
 
 
+def _stored_years(table: PartitionedTable) -> list[int]:
+    """A table's years. Having none is an error here, as it most likely means a mistyped folder."""
+    if not (years := table.partitions()):
+        raise FileNotFoundError(f"No years are stored in {table.path}")
+    return years
+
+
 def _cleaning_options(args: Namespace) -> CleaningOptions:
     return CleaningOptions(args.epoch_unit, args.free_text_dates, args.strip, args.keep_normalized)
 

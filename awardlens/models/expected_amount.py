@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from awardlens.models.holdout import Evaluation, is_held_out
 from awardlens.operators.spellings import key_of
 from awardlens.plans.outcome import report_run
-from awardlens.skew.joins import as_lookup, join_lookup
+from awardlens.skew.joins import join_lookup, stored_lookup
 from awardlens.sources.scratch import stash
 
 FACTORS = ("service_level", "contractor_level", "agency_level")
@@ -39,7 +39,7 @@ def _with_base(rows: DataFrame, path: str) -> DataFrame:
 
 
 def _with_effect(rows: DataFrame, factor: str, path: str) -> DataFrame:
-    joined = join_lookup(rows, as_lookup(rows.sparkSession.read.parquet(f"{path}/{factor}")), [factor], "left")
+    joined = join_lookup(rows, stored_lookup(rows.sparkSession.read.parquet(f"{path}/{factor}")), [factor], "left")
     return joined.withColumn("fitted", F.col("fitted") + F.coalesce("effect", F.lit(0.0))).drop("effect")
 
 

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from awardlens.functions.keys import lower_case, match_key
 from awardlens.models.holdout import Evaluation, is_held_out
 from awardlens.plans.outcome import report_run
-from awardlens.skew.joins import as_lookup, join_lookup
+from awardlens.skew.joins import join_lookup, stored_lookup
 from awardlens.sources.scratch import stash, stash_and_measure
 
 # Added to a clue's number of rows, so that a rare clue counts for less than a well-tried one.
@@ -45,7 +45,7 @@ def train(labelled: DataFrame, path: str) -> None:
 def predict(rows: DataFrame, path: str) -> DataFrame:
     """Add ``predicted_key`` from the saved model, using ``contractors``, ``entityid`` and ``amounttopay``."""
     numbered = stash(rows.withColumn("row_no", F.monotonically_increasing_id()))
-    model = as_lookup(rows.sparkSession.read.parquet(path))
+    model = stored_lookup(rows.sparkSession.read.parquet(path))
     clues = join_lookup(numbered.select("row_no", F.explode(_clues()).alias("clue")), model, ["clue"])
     best = F.max(F.struct("reliability", "predicted_key"))["predicted_key"].alias("predicted_key")
     return numbered.join(clues.groupBy("row_no").agg(best), "row_no", "left").drop("row_no")

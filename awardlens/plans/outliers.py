@@ -6,13 +6,12 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from awardlens.functions.numbers import count_sum
 from awardlens.operators import triage
 from awardlens.operators.outliers import STANDARD_CHECK, OutlierCheck, outlier_report
 from awardlens.plans.outcome import report_run
-from awardlens.skew.joins import Lookup, row_bytes
+from awardlens.skew.joins import stored_lookup
 from awardlens.sources.partitioned import write_table
-from awardlens.sources.scratch import measuring, scope, stash_and_measure
+from awardlens.sources.scratch import scope, stash_and_measure
 
 RULES_PER_FILE = 1000
 # Drafts are numbered from here, so that they can be put beside hand-written files and run after them.
@@ -31,10 +30,8 @@ class OutlierRun(NamedTuple):
 def find_outliers(rows: DataFrame, folder: str, check: OutlierCheck = STANDARD_CHECK) -> OutlierRun:
     """Write each contractor's statistics and the flagged rows, the most suspicious first."""
     amounts = check.contractor_amounts(rows, "contractid")
-    stats = check.stats(amounts)
-    stats, measured = measuring(stats, size=count_sum(row_bytes(stats)))
-    stats = write_table(stats, f"{folder}/contractor_stats")
-    report = outlier_report(check.flag(amounts, stats=Lookup(stats, measured.get["size"])))
+    stats = write_table(check.stats(amounts), f"{folder}/contractor_stats")
+    report = outlier_report(check.flag(amounts, stats=stored_lookup(stats)))
     flagged = write_table(report.orderBy(F.desc("robust_z"), F.desc("amount")), f"{folder}/flagged")
     counts = _count_each(scanned_rows=rows, contractors_with_stats=stats, flagged_rows=flagged)
     report_run(rows.sparkSession, folder, counts.first().asDict())

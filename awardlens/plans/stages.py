@@ -17,7 +17,7 @@ from awardlens.operators.reviews import apply_decisions
 from awardlens.plans.outcome import Outcome, report_run
 from awardlens.schema import YEAR
 from awardlens.sources import files
-from awardlens.sources.partitioned import read_parquet, replace_partitions, write_by_year
+from awardlens.sources.partitioned import compacted, read_parquet, replace_partitions, write_by_year
 from awardlens.sources.rule_files import read_rule_files
 from awardlens.sources.scratch import measuring, scope
 
@@ -73,7 +73,7 @@ def write_merged(rows: DataFrame, path: str, years: Years = None, across_years:
 def write_canonical_spellings(rows: DataFrame, path: str, years: Years = None) -> DataFrame:
     """Write the lookup from match keys to winning spellings, by name column and year."""
     lookup = spellings.canonical_spellings(_chosen(rows, years))
-    replace_partitions(lookup, path, ["column_name", YEAR])
+    replace_partitions(compacted(lookup, "column_name", YEAR), path, ["column_name", YEAR])
     return read_parquet(rows.sparkSession, path, lookup.schema)
 
 

@@ -22,7 +22,7 @@ _NESTED = (ArrayType, MapType, StructType)
 
 @dataclass(frozen=True)
 class Lookup:
-    """A stored table and an upper estimate of its bytes in memory, which is 0 only if it is empty."""
+    """A stored table and an estimate of its bytes in memory, which is 0 only if it is empty."""
 
     table: DataFrame
     size: int
@@ -44,6 +44,12 @@ def as_lookup(rows: DataFrame) -> Lookup:
     return Lookup(table, measured["size"] or 0)
 
 
+def stored_lookup(table: DataFrame) -> Lookup:
+    """Measure a table that is stored already."""
+    (size,) = table.agg(F.sum(row_bytes(table))).first()
+    return Lookup(table, size or 0)
+
+
 def broadcast_limit(spark: SparkSession) -> int:
     """The session's ``spark.sql.autoBroadcastJoinThreshold`` in bytes."""
     setting = spark.conf.get("spark.sql.autoBroadcastJoinThreshold").strip().lower()
@@ -61,12 +67,11 @@ def join_lookup(
     columns of ``rows`` from a cheaper plan; it only serves to find the busy ones.
     """
     on = list(on)
-    if lookup.size <= broadcast_limit(rows.sparkSession):
+    if not lookup.size or lookup.size <= broadcast_limit(rows.sparkSession):
         return rows.join(F.broadcast(lookup.table), on, how)
     busy = _busy_keys(rows if keys is None else keys, on)
-    # Copies of one row differ only in the partition they come from. A retried task repeats its salts.
-    flat = [f"`{field.name}`" for field in rows.schema if not isinstance(field.dataType, _NESTED)]
-    one_salt = F.pmod(F.hash(F.spark_partition_id(), *flat), "_salts")
+    # Salting by input partition also splits exact copies, reads no column, and repeats in a retried task.
+    one_salt = F.pmod(F.spark_partition_id(), "_salts")
     every_salt = F.explode(F.sequence(F.lit(0), F.col("_salts") - 1))
     copies = _with_salt(lookup.table, busy, on, every_salt).hint("merge")
     return _with_salt(rows, busy, on, one_salt).join(copies, [*on, "_salt"], how).drop("_salt")

@@ -25,6 +25,14 @@ def read_parquet(spark: SparkSession, path: str, schema: StructType) -> DataFram
     return spark.read.schema(schema).parquet(path).select(*(f"`{name}`" for name in schema.names))
 
 
+def compacted(rows: DataFrame, *columns: str) -> DataFrame:
+    """Gather shuffled rows by partition, so that not every task writes a small file into each.
+
+    Adaptive execution splits the large partitions again.
+    """
+    return rows.hint("rebalance", *columns)
+
+
 def replace_partitions(
     rows: DataFrame, path: str, columns: Sequence[str], expected: Iterable[Sequence[object]] = ()
 ) -> None:

@@ -6,24 +6,33 @@ or names its folder (``file_no=20/``). One file may go without; it has number 0.
 
 import re
 from collections import Counter
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from awardlens.sources import files
+
 _FILE_NUMBER = r"/(?:file_no=(?=-?\d+/[^/]*$)|(?=\d[^/]*$))(-?\d+)"
 
 
 def read_rule_files(spark: SparkSession, path: str) -> DataFrame:
     """``file_no`` and ``body`` of one rule file, or of all rule files below a folder."""
     texts = spark.read.option("recursiveFileLookup", "true").text(path, wholetext=True)
-    found = (re.search(_FILE_NUMBER, name) for name in texts.inputFiles())
-    numbers = Counter(int(match[1]) if match else 0 for match in found)
-    if shared := sorted(number for number, count in numbers.items() if count > 1):
-        raise ValueError(f"Rule files below {path} share the numbers {shared}, so their order is open")
+    _check_files(spark, [unquote(name) for name in texts.inputFiles()])
     number = F.regexp_extract("_metadata.file_path", _FILE_NUMBER, 1).try_cast("long")
     return texts.select(F.coalesce(number, F.lit(0)).alias("file_no"), F.col("value").alias("body"))
 
 
+def _check_files(spark: SparkSession, paths: list[str]) -> None:
+    """Refuse empty files, which Spark would pass over in silence, and files whose order is open."""
+    if empty := [path for path in paths if not files.size_of(spark, path)]:
+        raise ValueError(f"Empty rule files: {', '.join(empty)}")
+    numbers = Counter(int(match[1]) if (match := re.search(_FILE_NUMBER, path)) else 0 for path in paths)
+    if shared := sorted(number for number, count in numbers.items() if count > 1):
+        raise ValueError(f"Several rule files have the numbers {shared}")
+
+
 def write_rule_files(rule_files: DataFrame, folder: str) -> None:
     """Write each ``body`` as a file of its own, into a folder that does not exist yet."""
     rule_files.select("file_no", "body").write.partitionBy("file_no").text(folder)

@@ -4,37 +4,51 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from awardlens.operators.fetches import fetch_status, received_figures, with_page_counts
-from awardlens.operators.pages import PAGE_ID, RECORD_COLUMNS, fetch_lookup, page_records, unreadable_pages
+from awardlens.operators.pages import (
+    PAGE_ID,
+    RECORD_COLUMNS,
+    distinct_pages,
+    fetch_lookup,
+    page_records,
+    unreadable_pages,
+)
 from awardlens.parallel import run_together
 from awardlens.plans.cleaning import DEFAULT_OPTIONS, CleaningOptions, clean
 from awardlens.plans.refresh import apply_fetches
 from awardlens.plans.store import Store
-from awardlens.schema import LONG, PROVENANCE, RAW_CONTRACTS, YEAR, struct_of
+from awardlens.schema import PROVENANCE, RAW_CONTRACTS, YEAR, struct_of
 from awardlens.skew.joins import join_lookup
 from awardlens.sources.partitioned import read_parquet
-from awardlens.sources.scratch import scope, stash
+from awardlens.sources.scratch import scope, stash_and_measure
+from awardlens.streaming.combining import combine_locally
 from awardlens.streaming.runner import run_available
-from awardlens.streaming.sinks import append_batch, id_range, upsert
+from awardlens.streaming.sinks import append_batch, id_range, read_batches, upsert
 
 
 @scope()
 def ingest_pages(pages: DataFrame, runs: DataFrame, path: str, rejects_path: str, checkpoint: str) -> DataFrame:
     """Append each page's records to the raw table exactly once; return the table as read back.
 
-    The state holds one key per page, never a body. Unreadable pages are set aside.
+    A ledger beside the checkpoint lists the pages of earlier batches, however long ago they came.
+    Copies within a batch are combined before they are shuffled. Unreadable pages are set aside.
     """
     fetches = fetch_lookup(runs)
+    ledger_path = f"{checkpoint}/seen_pages"
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        first_seen = stash(batch)
-        records = page_records(join_lookup(first_seen, fetches, ["fetch_id"])).select(*RECORD_COLUMNS, "extra")
+        arrived, ids = stash_and_measure(distinct_pages(batch), first=F.min("fetch_id"), last=F.max("fetch_id"))
+        ledger = read_batches(batch.sparkSession, ledger_path, batch.select(*PAGE_ID).schema)
+        seen = ledger.where((F.col("batch_id") < batch_id) & F.col("fetch_id").between(ids["first"], ids["last"]))
+        new = arrived.join(seen, list(PAGE_ID), "left_anti")
+        records = page_records(join_lookup(new, fetches, ["fetch_id"])).select(*RECORD_COLUMNS, "extra")
         run_together(
             batch.sparkSession,
             lambda: append_batch(records, batch_id, path, YEAR),
-            lambda: append_batch(unreadable_pages(first_seen), batch_id, rejects_path),
+            lambda: append_batch(unreadable_pages(new), batch_id, rejects_path),
+            lambda: append_batch(new.select(*PAGE_ID), batch_id, ledger_path),
         )
 
-    run_available(pages.dropDuplicates(list(PAGE_ID)), checkpoint, write_batch)
+    run_available(pages, checkpoint, write_batch)
     stored = read_parquet(pages.sparkSession, path, struct_of(RAW_CONTRACTS, PROVENANCE))
     return stored.select(*RECORD_COLUMNS, "extra")
 
@@ -57,7 +71,7 @@ def refresh_and_clean(
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         counted = with_page_counts(batch)
         append_batch(counted, batch_id, held_path)
-        held = read_parquet(store.spark, held_path, struct_of(counted.schema, batch_id=LONG))
+        held = read_batches(store.spark, held_path, counted.schema)
         arrived = held.where(F.col("batch_id") == batch_id).select("fetch_id").distinct()
         status = fetch_status(runs.join(arrived, "fetch_id"), held.join(arrived, "fetch_id"))
         apply_fetches(store, status.where("usable"), held)
@@ -72,7 +86,8 @@ def refresh_and_clean(
 def track_progress(pages: DataFrame, path: str, checkpoint: str) -> DataFrame:
     """Keep a table of each fetch's deliveries, distinct pages and records; return it as read back."""
     deliveries = pages.select("fetch_id", "landed_at")
-    first_seen = with_page_counts(pages).select(*PAGE_ID, "announced", "items").dropDuplicates(list(PAGE_ID))
+    counted = with_page_counts(pages).select(*PAGE_ID, "announced", "items")
+    first_seen = combine_locally(counted).dropDuplicates(list(PAGE_ID))
     progress = (
         deliveries.unionByName(first_seen, allowMissingColumns=True)
         .groupBy("fetch_id")

@@ -5,9 +5,8 @@ once for the whole term. The stream lets each fact through only the first time,
 distinct counts into plain running counts.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -17,6 +16,7 @@ from awardlens.operators.terms import Term, awards_in_terms, with_term_totals
 from awardlens.schema import MONEY_SUM, struct_of
 from awardlens.sources.partitioned import empty_frame, read_parquet
 from awardlens.sources.scratch import stash
+from awardlens.streaming.combining import combine_locally
 from awardlens.streaming.runner import run_available
 
 _MEASURES = ("amount", "contracts", "cancelled")
@@ -35,7 +35,7 @@ def track_shares(rows: DataFrame, terms: Sequence[Term], dimension: str, path: s
     )
     # The line with a null category stands for the whole term.
     lines = F.array_distinct(F.array(F.lit(None), "category"))
-    per_line = _combine_locally(awards).withColumn("category", F.explode(lines))
+    per_line = combine_locally(awards, "amount").withColumn("category", F.explode(lines))
     kinds = F.array_distinct(F.array(F.lit(False), "is_cancellation"))
     new_facts = per_line.drop("amount").withColumn("is_cancellation", F.explode(kinds)).dropDuplicates()
     running = (
@@ -56,22 +56,6 @@ def track_shares(rows: DataFrame, terms: Sequence[Term], dimension: str, path: s
     return read_parquet(spark, path, struct_of(_shares(empty_frame(spark, running.schema)).schema))
 
 
-def _combine_locally(awards: DataFrame) -> DataFrame:
-    """Sum ``amount`` over equal rows within each Arrow batch.
-
-    Dropping duplicates in a stream has no step before its shuffle, so without this all rows of
-    one much-amended contract would meet in one task.
-    """
-    keys = awards.drop("amount").columns
-
-    def combine(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            sums = pa.table(batch).group_by(keys, use_threads=False).aggregate([("amount", "sum")])
-            yield from sums.select([*keys, "amount_sum"]).rename_columns([*keys, "amount"]).to_batches()
-
-    return awards.mapInArrow(combine, struct_of(awards.schema))
-
-
 def _shares(lines: DataFrame) -> DataFrame:
     is_total = F.col("category").isNull()
     totals = lines.where(is_total).select("term_name", *(F.col(name).alias(f"all_{name}") for name in _MEASURES))

@@ -3,10 +3,12 @@
 from collections.abc import Sequence
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from awardlens.sources.partitioned import PartitionedTable
+from awardlens.schema import LONG, struct_of
+from awardlens.sources.partitioned import PartitionedTable, compacted, read_parquet
 from awardlens.sources.scratch import stash_and_measure
 
 _IDS_PER_RANGE = 1_000_000
@@ -26,6 +28,11 @@ def append_batch(rows: DataFrame, batch_id: int, path: str, *partition_columns:
     writer.mode("overwrite").option("partitionOverwriteMode", "DYNAMIC").parquet(path)
 
 
+def read_batches(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """What :func:`append_batch` has stored, with each row's ``batch_id``."""
+    return read_parquet(spark, path, struct_of(schema, batch_id=LONG))
+
+
 def id_range(column: str) -> Column:
     """A bounded partition number that keeps neighbouring ids together, as a batch's ids tend to be."""
     return F.pmod(F.floor(F.col(column) / _IDS_PER_RANGE), F.lit(_MAX_RANGES)).cast("int")
@@ -41,7 +48,8 @@ def upsert(changes: DataFrame, path: str, keys: Sequence[str], partition_column:
     table.finish_rewrite()
     touched = measured["partitions"]
     if set(touched) & set(table.partitions()):
-        table.rewrite(table.read(touched).join(changes, list(keys), "left_anti").unionByName(changes), touched)
+        unchanged = table.read(touched).join(changes, list(keys), "left_anti")
+        table.rewrite(compacted(unchanged.unionByName(changes), partition_column), touched)
     elif touched:
-        table.replace(changes)
+        table.replace(compacted(changes, partition_column))
     return Upserted(changes, touched)

@@ -12,7 +12,7 @@ from awardlens.plans.store import Store
 from awardlens.queries.cleaning import recover_free_text_dates
 from awardlens.schema import RAW_CONTRACTS
 from awardlens.sources.partitioned import PartitionedTable
-from tests.support import data_files, frame, tuples, values, write_rules
+from tests.support import data_files, frame, plan_of, tuples, values, write_rules
 
 RAW = [
     {"contractid": 1, "contractors": '[{"Name": "Acme"}]', "dateofgrant": "/Date(1709524800000)/", "grant_year": 2024},
@@ -74,7 +74,7 @@ def test_a_term_filter_reaches_the_scan_of_the_fixed_table(store):
     clean(store, options=CleaningOptions(free_text=True))
     totals = term_totals(store.fixed.read(), [Term("May", date(2024, 5, 1), date(2024, 5, 31))])
     assert values(totals, "row_count") == [2]
-    assert "GreaterThanOrEqual(grant_date,2024-05-01)" in totals._jdf.queryExecution().executedPlan().toString()
+    assert "GreaterThanOrEqual(grant_date,2024-05-01)" in plan_of(totals)
 
 
 def test_cleaning_fails_before_writing(spark, store, raw, tmp_path):

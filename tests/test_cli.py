@@ -2,6 +2,7 @@
 
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 
 from awardlens.cli import main
 from awardlens.plans.reports import period_folder
@@ -33,3 +34,9 @@ def test_import_clean_flag_correct_refresh_and_report(spark, tmp_path):
     (line,) = in_file_order(tmp_path / "out" / period_folder("Pierluisi") / "contractors").to_pylist()
     assert (line["Contratista"], line["Cuantía Total"], line["Contratos Unicos"]) == ("Acme", 85005, 5)
     assert tuples(spark.read.parquet(f"{store}/fixed").where("contractid = 1"), "extra") == [({"fundid": "7"},)]
+
+
+@pytest.mark.parametrize("job", ["clean", "outliers", "report"])
+def test_a_job_on_a_folder_without_tables_fails(spark, tmp_path, job):
+    with pytest.raises(FileNotFoundError, match="No years"):
+        main([job, str(tmp_path)])

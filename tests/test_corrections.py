@@ -93,6 +93,12 @@ def test_rule_files_are_numbered_by_name(spark, tmp_path):
         read_rule_files(spark, str(tmp_path))
 
 
+def test_an_empty_rule_file_is_not_taken_for_one_without_rules(spark, tmp_path):
+    (tmp_path / "my rules.json").touch()
+    with pytest.raises(ValueError, match="my rules.json"):
+        read_rule_files(spark, str(tmp_path))
+
+
 @pytest.mark.parametrize("history_limit", [3, 1000])
 def test_review_fixes_chain_in_log_order_however_long_the_history(spark, history_limit):
     pick = random.Random(4).choice

@@ -1,5 +1,8 @@
 """Column functions against values worked out by hand. Broken texts are made up for the tests."""
 
+import json
+import random
+import re
 from datetime import datetime
 from decimal import Decimal
 from functools import partial
@@ -108,6 +111,39 @@ def test_contractor_labels(spark):
     check(spark, contractor_label, expected | dict.fromkeys(nameless) | {text: text for text in not_json})
 
 
+def _label_in_python(text: str) -> str | None:
+    try:
+        value = json.loads(text)
+    except ValueError:
+        return text
+    names = []
+    for item in value if isinstance(value, list) else [value]:
+        if isinstance(item, dict):
+            item = item.get("name") if item.get("Name") in (None, "") else item["Name"]
+        if item is not None:
+            names.append(item if isinstance(item, str) else json.dumps(item, separators=",:", ensure_ascii=False))
+    return "; ".join(names) if names else None
+
+
+def test_labels_of_randomly_damaged_json_agree_with_the_standard_library(spark):
+    draw = random.Random(6)
+    whole = ['[{"Name": "A"}]', '[{"Name":"","name":"b\\n"},{"Name":"ñ"}]', '["A",7,null,true]', '{"name":"A"}', '"A"']
+    texts = set()
+    for _ in range(5000):
+        text = draw.choice(whole)
+        for _ in range(draw.randint(1, 2)):
+            at = draw.randint(0, len(text))
+            text = text[:at] + draw.choice(["", *'[]{}",: \\\n\t0x']) + text[at + draw.randint(0, 2) :]
+        texts.add(text)
+    check(spark, contractor_label, {text: _label_in_python(text) for text in texts})
+
+
+def test_the_key_of_every_character_is_that_of_its_lower_case(spark):
+    characters = [chr(code) for code in range(0x20000) if not 0xD800 <= code <= 0xDFFF]
+    names = ["".join(characters[start : start + 64]) for start in range(0, len(characters), 64)]
+    check(spark, keys.match_key, {name: re.sub("[^0-9a-z]", "", name.lower()) for name in names})
+
+
 def test_match_keys(spark):
     full_and_first = {
         "Acme Consulting, LLC": ("acmeconsultingllc", "acmeconsulting, llc"),

@@ -13,7 +13,7 @@ from awardlens.queries import reports
 from awardlens.queries.common_sql import by_dimension, in_terms, key, money
 from awardlens.schema import CONTRACTS
 from awardlens.sources.tables import read_table
-from tests.support import data_files, frame, in_file_order, run_sql, tuples
+from tests.support import data_files, frame, in_file_order, plan_of, run_sql, tuples
 
 TERM = Term("Año (1)", date(2025, 1, 2), date(2025, 12, 31))
 EARLIER = Term("before", date(2024, 1, 1), date(2025, 1, 1))
@@ -50,7 +50,7 @@ def test_a_published_report_has_spanish_labels(rows, tmp_path):
 def test_a_report_without_ids_gathers_nothing(rows):
     report = share_report(rows, [TERM], ["service"], with_ids=False).drop("term_name", "dimension")
     assert tuples(report) == [tuple(cell for cell in row if not isinstance(cell, list)) for row in REPORT]
-    assert "collect_list" not in report._jdf.queryExecution().executedPlan().toString()
+    assert "collect_list" not in plan_of(report)
 
 
 def test_unknown_terms_and_dimensions_are_rejected_before_writing(rows, tmp_path):
