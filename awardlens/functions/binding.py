@@ -30,3 +30,11 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
     Spark shares some repeated subexpressions, but not inside lambdas, conditions or their branches.
     """
     return F.transform(F.array(value), body)[0]
+
+
+def unless_empty(items: Column) -> Column:
+    """A list column that drops its row if it is empty.
+
+    Spark would push a filter below the expression and so compute the list twice.
+    """
+    return F.explode(F.filter(F.array(items), lambda found: F.size(found) > 0))

@@ -55,6 +55,7 @@ def firm_key(name: Column) -> Column:
 
 
 def is_firm(key: Column) -> Column:
+    """Whether a firm key stands for a name and not for the lack of one."""
     return ~key.isin(*_PLACEHOLDERS)
 
 

@@ -1,4 +1,4 @@
-"""Reading numbers from text, summing money and taking shares."""
+"""Reading numbers from text, and the sums, votes and shares taken of them."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -35,6 +35,11 @@ def count_sum(count: Column | str) -> Column:
     return F.coalesce(F.sum(count), F.lit(0))
 
 
+def commonest(value: str, count: str) -> Column:
+    """The aggregate that picks the value with the highest count, and of several the smallest."""
+    return F.min(F.struct((-F.col(count)).alias("rank"), value))[value]
+
+
 def percent(part: str, total: str) -> Column:
     """``part`` as a percentage of ``total``, or 0 if the total is 0 or null."""
     ratio = F.try_divide(F.col(part).cast("double"), F.col(total).cast("double"))

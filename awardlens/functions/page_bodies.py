@@ -50,7 +50,7 @@ def page_items(body: Column, value_type: str) -> Column:
     record = f"map<string,{value_type}>"
     if value_type == "string":
         # Spark turns a bare fraction into text by way of a double, which a long amount does not fit.
-        body = F.regexp_replace(body, _LONG_AMOUNT, '$1"$2"')
+        body = F.when(body.rlike(_LONG_AMOUNT), F.regexp_replace(body, _LONG_AMOUNT, '$1"$2"')).otherwise(body)
 
     def listed(item_type: str) -> Column:
         return parse_whole(body, f"struct<data:array<{item_type}>>")["data"]

@@ -1,5 +1,7 @@
 """The chance that a review ends in a fix or a drop, by logistic regression on past decisions."""
 
+from functools import partial
+
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
@@ -12,7 +14,7 @@ from awardlens.models.holdout import Evaluation, is_held_out
 from awardlens.operators.spellings import key_of
 from awardlens.parallel import run_together
 from awardlens.plans.outcome import report_run
-from awardlens.skew.joins import Lookup, as_lookup, join_lookup
+from awardlens.skew.joins import as_lookup, join_lookup
 from awardlens.sources.scratch import stash, stash_and_measure
 
 
@@ -46,21 +48,20 @@ def describe(cases: DataFrame, rows: DataFrame) -> DataFrame:
         )
     )
 
-    def usual(peers: str) -> Lookup:
-        return as_lookup(facts.groupBy(peers).agg(F.median("digits").alias(f"{peers}_digits")))
-
     on_file = join_lookup(facts, as_lookup(cases.select("contractid").distinct()), ["contractid"], "left_semi")
-    contract = F.count("*").alias("contract_rows"), F.max("service").alias("service")
-    lookups = {
-        ("contractid",): lambda: as_lookup(on_file.groupBy("contractid").agg(*contract)),
-        ("contractid", "amounttopay"): lambda: as_lookup(
-            on_file.groupBy("contractid", "amounttopay").agg(F.count("*").alias("rows_at_amount"))
+    summaries = {
+        ("contractid",): on_file.groupBy("contractid").agg(
+            F.count("*").alias("contract_rows"), F.max("service").alias("service")
+        ),
+        ("contractid", "amounttopay"): on_file.groupBy("contractid", "amounttopay").agg(
+            F.count("*").alias("rows_at_amount")
         ),
-        ("contractor",): lambda: usual("contractor"),
-        ("service",): lambda: usual("service"),
+        ("contractor",): facts.groupBy("contractor").agg(F.median("digits").alias("contractor_digits")),
+        ("service",): facts.groupBy("service").agg(F.median("digits").alias("service_digits")),
     }
+    lookups = run_together(rows.sparkSession, *(partial(as_lookup, summary) for summary in summaries.values()))
     known = cases.withColumn("contractor", F.col("normalized_contractors"))
-    for on, lookup in zip(lookups, run_together(rows.sparkSession, *lookups.values())):
+    for on, lookup in zip(summaries, lookups):
         known = join_lookup(known, lookup, on, "left")
     values = (F.coalesce(value.cast("double"), F.lit(0.0)).alias(name) for name, value in _features().items())
     return known.select(*cases.columns, *values)

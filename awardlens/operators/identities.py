@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 from awardlens.functions.firm_names import firm_key, firm_names, is_firm
 from awardlens.functions.keys import PARTY_SEPARATOR, match_key
-from awardlens.operators.networks import with_group_figures
-from awardlens.skew.components import connected_components
+from awardlens.functions.numbers import commonest
+from awardlens.skew.components import connected_components, with_group_figures
 from awardlens.skew.joins import as_lookup, join_lookup
 from awardlens.sources.scratch import stash
 
@@ -43,10 +43,9 @@ def near_duplicates(rows: DataFrame, min_length: int = MIN_KEY_LENGTH) -> DataFr
         .withColumn("at", F.explode(F.sequence(F.lit(0), F.length("contractor") - F.col("width"))))
         .select("node", F.xxhash64(pattern).alias("high"), F.xxhash64("at", pattern).alias("low"))
     )
-    commonest = F.min(F.struct((-F.col("row_count")).alias("rank"), "contractor"))["contractor"]
     groups = with_group_figures(
         keys.join(connected_components(_links_to_greatest(patterns)), "node"),
-        commonest.alias("representative"),
+        commonest("contractor", "row_count").alias("representative"),
         F.count("*").alias("group_size"),
     )
     return groups.select("contractor", "representative", "group_size", "row_count")
@@ -100,12 +99,11 @@ def link_identities(rows: DataFrame) -> DataFrame:
 
 def _ranked_names(mentions: DataFrame) -> DataFrame:
     """Each firm key with its rows and commonest spelling. The likelier to be right, the greater its ``node``."""
-    commonest = F.min(F.struct((-F.col("rows")).alias("rank"), "name"))["name"]
     return stash(
         mentions.groupBy("key", F.trim("name").alias("name"))
         .agg(F.sum("row_count").alias("rows"))
         .groupBy("key")
-        .agg(F.sum("rows").alias("rows"), commonest.alias("name"))
+        .agg(F.sum("rows").alias("rows"), commonest("name", "rows").alias("name"))
         .orderBy("rows", F.length("key"), "key")
         .withColumn("node", F.monotonically_increasing_id())
     )

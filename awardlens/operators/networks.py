@@ -1,19 +1,14 @@
 """Groups of contractors that win awards together, and of agencies that file under one name."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from awardlens.functions.keys import PARTY_SEPARATOR, match_key, parties
-from awardlens.skew.components import connected_components
+from awardlens.skew.components import connected_components, with_group_figures
 from awardlens.skew.joins import as_lookup, join_lookup
 from awardlens.sources.scratch import stash
 
 
-def with_group_figures(members: DataFrame, *figures: Column) -> DataFrame:
-    """Give each member the aggregates over its ``component``, however large that is."""
-    return join_lookup(members, as_lookup(members.groupBy("component").agg(*figures)), ["component"])
-
-
 def contractor_networks(rows: DataFrame) -> DataFrame:
     """Each party of a joint award with its network, the network's size and its number of partners.
 

@@ -60,6 +60,7 @@ def _timestamp(column: str, stored_as: DataType, unit: EpochUnit, free_text: boo
 
 
 def drop_originals(paired: DataFrame) -> DataFrame:
+    """Remove the columns that :func:`normalize_keeping_originals` added."""
     return paired.drop(*(f"raw_{column}" for column in NORMALIZED_COLUMNS))
 
 

@@ -66,6 +66,7 @@ class OutlierCheck:
         )
 
     def is_outlier(self, amount: Column, median: Column, mad: Column) -> Column:
+        """Whether the amount's score is above the threshold; false where there is no score."""
         return F.coalesce(robust_z(amount, median, mad) > self.threshold, F.lit(False))
 
     def flag(

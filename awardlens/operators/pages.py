@@ -44,6 +44,7 @@ def distinct_pages(pages: DataFrame) -> DataFrame:
 
 
 def fetch_lookup(runs: DataFrame) -> Lookup:
+    """The fetches as a lookup for :func:`pages_of`."""
     return as_lookup(runs.select(*INHERITED))
 
 

@@ -10,7 +10,7 @@ from itertools import count
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from awardlens.functions.binding import let
+from awardlens.functions.binding import let, unless_empty
 from awardlens.operators.outliers import BY_CONTRACTOR, STANDARD_CHECK, OutlierCheck, robust_z
 from awardlens.skew.joins import as_lookup, join_lookup, split_large_groups
 from awardlens.skew.medians import (
@@ -70,8 +70,7 @@ def _passes_in_memory(rows: DataFrame, check: OutlierCheck) -> DataFrame:
     start = state_of(F.col("amounts"), no_passes)
     # Every pass removes an amount, so one step per amount is always enough.
     passes = F.aggregate("amounts", start, step)["passes"]
-    if_any = F.filter(F.array(passes), lambda history: F.size(history) > 0)
-    return sorted_amounts(rows, BY_CONTRACTOR).select("contractor", F.explode(if_any).alias("passes"))
+    return sorted_amounts(rows, BY_CONTRACTOR).select("contractor", unless_empty(passes).alias("passes"))
 
 
 def _passes_by_histogram(rows: DataFrame, check: OutlierCheck) -> DataFrame:

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from awardlens.functions.binding import unless_empty
 from awardlens.functions.contractors import contractor_label
 from awardlens.functions.dates import parse_timestamp
 from awardlens.functions.keys import has_match_key
@@ -21,10 +22,8 @@ def faulty_rows(raw: DataFrame) -> DataFrame:
         "bad_cancellation": (F.col("cancellationdate") != "") & parse_timestamp("cancellationdate").isNull(),
     }
     faults = F.array_compact(F.array(*(F.when(found, fault) for fault, found in checks.items())))
-    # Exploding zero or one list filters the rows without Spark parsing each of them twice.
-    if_any = F.filter(F.array(faults), lambda found: F.size(found) > 0)
     dated = raw.withColumn("_granted_in", F.year(parse_timestamp("dateofgrant")))
-    return dated.select(*raw.columns, F.explode(if_any).alias("faults"))
+    return dated.select(*raw.columns, unless_empty(faults).alias("faults"))
 
 
 def fault_counts(faulty: DataFrame) -> DataFrame:

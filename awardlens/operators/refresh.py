@@ -1,6 +1,6 @@
 """Merging downloads into the raw table, which has no key: a fetch replaces the award days it covers."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from awardlens.functions.dates import parse_timestamp
@@ -15,23 +15,14 @@ def mark_superseded(stored: DataFrame, records: DataFrame, fetches: DataFrame) -
     A row is superseded if a later one of the usable ``fetches`` covers its agency, year and grant
     day. Rows without a ``fetch_id`` precede every fetch. A row without agency or day is never covered.
     """
-    month = F.explode(F.sequence(F.month("day_from"), F.month("day_to")))
-    coverage = (
-        latest_by_stretch(fetches)
-        .withColumn("_month", month)
-        .groupBy(*FETCH_SCOPE, "_month")
-        .agg(F.collect_list(F.struct("day_from", "day_to", "latest")).alias("_stretches"))
-    )
-
-    def supersedes(stretch: Column) -> Column:
-        is_later = F.col("fetch_id").isNull() | (stretch["latest"] > F.struct(*PRECEDENCE))
-        return F.col("_day").between(stretch["day_from"], stretch["day_to"]) & is_later
-
     candidates = stored.unionByName(records, allowMissingColumns=True)
     dated = candidates.withColumn("_day", parse_timestamp("dateofgrant").cast("date"))
-    dated = dated.withColumn("_month", F.month("_day"))
-    joined = join_lookup(dated, as_lookup(coverage), [*FETCH_SCOPE, "_month"], "left")
-    superseded = F.coalesce(F.exists("_stretches", supersedes), F.lit(False))
+    # A year's at most 366 stretches are disjoint, so no row is multiplied.
+    on_stretch = F.col("_day").between(F.col("day_from"), F.col("day_to"))
+    stretches = as_lookup(latest_by_stretch(fetches))
+    joined = join_lookup(dated, stretches, FETCH_SCOPE, "left", keys=stored, condition=on_stretch)
+    latest = F.col("latest")
+    superseded = latest.isNotNull() & (F.col("fetch_id").isNull() | (latest > F.struct(*PRECEDENCE)))
     return joined.select(*candidates.columns, superseded.alias("superseded"))
 
 
@@ -46,19 +37,23 @@ def contract_changes(stored: DataFrame, records: DataFrame, fetches: DataFrame)
     Both sides come from one pass and one shuffle, because each row knows on which sides it is.
     """
     marked = mark_superseded(stored.withColumn("was_stored", F.lit(True)), records, fetches)
-    sides = {"before": F.col("was_stored").isNotNull(), "after": ~F.col("superseded")}
-    figures = {
-        "rows": F.count_if,
-        "amount": lambda on_side: money_sum(F.when(on_side, F.col("amounttopay"))),
-        "cancelled": lambda on_side: F.bool_or(on_side & F.col("is_cancelled")),
-    }
-    measures = {f"{name}_{side}": figures[name](sides[side]) for name in figures for side in sides}
+    before, after = F.col("was_stored").isNotNull(), ~F.col("superseded")
+    amount, is_cancelled = F.col("amounttopay"), F.col("is_cancelled")
     contracts = (
         marked.where(F.col("contractid").isNotNull())
         .withColumn("is_cancelled", parse_timestamp("cancellationdate").isNotNull())
         .groupBy("contractid")
-        .agg(*(measure.alias(name) for name, measure in measures.items()))
+        .agg(
+            F.count_if(before).alias("rows_before"),
+            F.count_if(after).alias("rows_after"),
+            money_sum(F.when(before, amount)).alias("amount_before"),
+            money_sum(F.when(after, amount)).alias("amount_after"),
+            F.bool_or(before & is_cancelled).alias("cancelled_before"),
+            F.bool_or(after & is_cancelled).alias("cancelled_after"),
+        )
+    )
+    changed = contracts.where(
+        "rows_before <> rows_after OR amount_before <> amount_after OR cancelled_before <> cancelled_after"
     )
-    before, after = (F.struct(*(F.col(f"{name}_{side}").alias(name) for name in figures)) for side in sides)
     kind = F.when(F.col("rows_before") == 0, "added").when(F.col("rows_after") == 0, "removed").otherwise("changed")
-    return contracts.where(before != after).select("contractid", kind.alias("change_kind"), *measures)
+    return changed.select("contractid", kind.alias("change_kind"), *contracts.columns[1:])

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from awardlens.functions.keys import first_run_key, match_key
-from awardlens.functions.numbers import count_sum
+from awardlens.functions.numbers import commonest, count_sum
 from awardlens.schema import NAME_COLUMNS, YEAR, key_column, missing_columns, require_columns
 from awardlens.skew.joins import Lookup, as_lookup, join_lookup, row_bytes
 from awardlens.sources.scratch import measuring, stash
@@ -46,19 +46,17 @@ def count_spellings(
     All columns are counted in one scan. Keys that the table does not store are derived after
     counting, once per distinct spelling.
     """
-    unkeyed = missing_columns(rows, map(key_column, columns))
-    cells = [
-        F.struct(
+
+    def cell(column: str) -> Column:
+        stored_key = F.lit(None) if missing_columns(rows, [key_column(column)]) else F.col(key_column(column))
+        return F.struct(
             F.lit(column).alias("column_name"),
             F.col(column).alias("raw_value"),
-            (F.lit(None) if key_column(column) in unkeyed else F.col(key_column(column)))
-            .cast("string")
-            .alias("norm_value"),
+            stored_key.cast("string").alias("norm_value"),
         )
-        for column in columns
-    ]
+
     return (
-        rows.select(*scope, F.inline(F.array(*cells)))
+        rows.select(*scope, F.inline(F.array(*map(cell, columns))))
         .groupBy("column_name", *scope, "norm_value", "raw_value")
         .agg(F.count("*").alias("freq"))
         .withColumn("norm_value", F.coalesce("norm_value", match_key("raw_value")))
@@ -67,9 +65,8 @@ def count_spellings(
 
 def elect(counts: DataFrame, by: Sequence[str]) -> DataFrame:
     """Each key's ``canonical`` spelling: the most frequent, ties to the smallest."""
-    best = F.min(F.struct((-F.col("freq")).alias("rank"), "raw_value"))
     return counts.groupBy(*by, "norm_value").agg(
-        best["raw_value"].alias("canonical"),
+        commonest("raw_value", "freq").alias("canonical"),
         F.max("freq").alias("freq"),
         F.sum("freq").alias("total_rows"),
         F.count("*").alias("variants"),
@@ -142,24 +139,19 @@ def vote(rows: DataFrame, columns: Sequence[str] = NAME_COLUMNS, scope: Sequence
     contested = _is_name() & (F.col("variants") > 1)
     kept = [*scope, "norm_value", "canonical"]
     size = row_bytes(elected.select(*kept))
-    own = {column: F.col("column_name") == column for column in columns}
-    elected, observation = measuring(
-        elected,
-        **{
-            column: F.struct(
-                *_merge_figures(is_own & _is_name()), count_sum(F.when(is_own & contested, size)).alias("size")
-            )
-            for column, is_own in own.items()
-        },
-    )
+
+    def measures(column: str) -> Column:
+        is_own = F.col("column_name") == column
+        return F.struct(*_merge_figures(is_own & _is_name()), count_sum(F.when(is_own & contested, size)).alias("size"))
+
+    elected, observation = measuring(elected, **{column: measures(column) for column in columns})
     stored = stash(elected.where(contested).select("column_name", *kept))
 
-    winners, figures = {}, {}
-    for column, measured in observation.get.items():
-        figures[column] = measured.asDict()
-        table = stored.where(own[column]).select(*kept).toDF(*scope, key_column(column), "_canonical")
-        winners[column] = Lookup(table, figures[column].pop("size"))
-    return Vote(rows, scope, {column: winners[column] for column in columns}, figures)
+    winners, figures = {}, {column: measured.asDict() for column, measured in observation.get.items()}
+    for column in columns:
+        own = stored.where(F.col("column_name") == column).select(*kept)
+        winners[column] = Lookup(own.toDF(*scope, key_column(column), "_canonical"), figures[column].pop("size"))
+    return Vote(rows, scope, winners, figures)
 
 
 def merge_spellings(

@@ -14,6 +14,8 @@ from awardlens.skew.joins import GROUP_LIMIT, as_lookup, join_lookup
 from awardlens.skew.ranks import magnitude_band, values_at
 from awardlens.sources.scratch import stash
 
+_MARKET = ("term_name", "service_key")
+
 
 def top_contractors(rows: DataFrame, terms: Sequence[Term], places: int = 5) -> DataFrame:
     """Each agency's best-paid contractors in each term.
@@ -41,40 +43,52 @@ def concentration(rows: DataFrame, terms: Sequence[Term], group_limit: int = GRO
     No service is sorted as a whole. The total at which the running sum crosses one half is found
     first; counting the larger totals is then a plain aggregate.
     """
-    market = ["term_name", "service_key"]
-    total = F.col("paid")
-    paid = stash(
+    paid = F.col("paid")
+    totals = stash(
         awards_in_terms(rows, terms)
         .where(has_match_key("service") & has_match_key("contractors"))
         .groupBy("term_name", match_key("service").alias("service_key"), match_key("contractors"))
         .agg(F.sum("amounttopay").alias("paid"))
-        .where(total > 0)
-        .select(*market, "paid")
+        .where(paid > 0)
+        .select(*_MARKET, "paid")
+    )
+    markets = (
+        join_lookup(totals, as_lookup(_halfway_marks(totals, group_limit)), _MARKET)
+        .groupBy(*_MARKET)
+        .agg(
+            F.count("*").alias("contractor_count"),
+            money_sum(paid).alias("amount"),
+            F.max(paid).alias("largest"),
+            F.sum(F.pow(paid * 100, 2)).alias("squares"),
+            (F.count_if(paid > F.col("mark")) + F.max("needed_at_mark")).alias("contractors_for_half"),
+        )
+    )
+    return markets.select(
+        *_MARKET,
+        "contractor_count",
+        "amount",
+        percent("largest", "amount").alias("top_pct"),
+        F.least(F.col("squares") / F.pow("amount", 2), F.lit(10_000.0)).alias("hhi"),
+        "contractors_for_half",
     )
 
+
+def _halfway_marks(totals: DataFrame, group_limit: int) -> DataFrame:
+    """Per market, the total (``mark``) with which the largest totals reach half of the money.
+
+    Several contractors may have that total; ``needed_at_mark`` says how many of them it takes.
+    """
+
     def crosses_half(start: Column, end: Column, whole: Column) -> Column:
-        return (start < whole - start) & (whole - end <= end)
+        return (start * 2 < whole) & (whole <= end * 2)
 
     # Whole cents keep the running sums exact: Spark gives up decimals when it widens a sum.
-    cents = (total * 100).cast("decimal(28,0)")
-    largest_first = paid.select(*market, (-total).alias("rank"), cents.alias("cents"), cents.alias("weight"))
-    crossing = values_at(largest_first, market, ["rank", "cents"], magnitude_band("rank"), crosses_half, group_limit)
-    lacking, step = F.col("total") - F.col("start") * 2, F.col("cents") * 2
-    needed = ((lacking - lacking % step) / step).cast("long") + (lacking % step > 0).cast("long")
-    marks = as_lookup(crossing.select(*market, (-F.col("rank")).alias("mark"), needed.alias("needed_at_mark")))
-
-    markets = join_lookup(paid, marks, market).groupBy(*market).agg(
-        F.count("*").alias("contractor_count"),
-        money_sum(total).alias("amount"),
-        F.max(total).alias("largest"),
-        F.sum(F.pow(total * 100, 2)).alias("squares"),
-        (F.count_if(total > F.col("mark")) + F.max("needed_at_mark")).alias("contractors_for_half"),
-    )
-    hhi = F.least(F.col("squares") / F.pow("amount", 2), F.lit(10_000.0))
-    top_pct = percent("largest", "amount")
-    return markets.select(
-        *market, "contractor_count", "amount", top_pct.alias("top_pct"), hhi.alias("hhi"), "contractors_for_half"
-    )
+    cents = (F.col("paid") * 100).cast("decimal(28,0)")
+    weighted = totals.withColumns({"rank": -F.col("paid"), "weight": cents})
+    crossing = values_at(weighted, _MARKET, ["rank", "paid"], magnitude_band("rank"), crosses_half, group_limit)
+    lacking, step = F.col("total") - F.col("start") * 2, cents * 2
+    steps_rounded_up = F.call_function("div", lacking + step - 1, step)
+    return crossing.select(*_MARKET, F.col("paid").alias("mark"), steps_rounded_up.alias("needed_at_mark"))
 
 
 def joint_award_shares(rows: DataFrame, terms: Sequence[Term]) -> DataFrame:

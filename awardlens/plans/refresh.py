@@ -54,7 +54,9 @@ def apply_fetches(store: Store, usable: DataFrame, pages: DataFrame) -> list[int
     """
     store.raw.finish_rewrite()
     applied = read_parquet(store.spark, store.applied_fetches, APPLIED_FETCHES)
-    unseen = usable.select(*APPLIED_FETCHES.names).join(applied, ["fetch_id", "received_pages"], "left_anti")
+    known = applied.select(F.col("fetch_id").alias("known_id"), F.col("received_pages").alias("known_pages"))
+    is_known = (F.col("fetch_id") == F.col("known_id")) & (F.col("received_pages") <= F.col("known_pages"))
+    unseen = usable.select(*APPLIED_FETCHES.names).join(known, is_known, "left_anti")
     new, measured = stash_and_measure(
         unseen,
         years=F.collect_set(YEAR),
@@ -64,10 +66,13 @@ def apply_fetches(store: Store, usable: DataFrame, pages: DataFrame) -> list[int
     )
     if not (years := sorted(measured["years"])):
         return []
-    stored = join_lookup(store.raw.read(years), Lookup(new, measured["size"]), ["fetch_id"], "left_anti")
-    # The range lets a columnar source skip the bodies of older fetches without reading them.
-    recent = pages.where(F.col("fetch_id").between(measured["first"], measured["last"]))
-    records = page_records(pages_of(recent, Lookup(new.select(*INHERITED), measured["size"])))
+    lookup = Lookup(new.select(*INHERITED), measured["size"])
+    # The range keeps most stored rows out of the join, and lets Parquet skip the bodies of older fetches.
+    may_be_new = F.col("fetch_id").isNotNull() & F.col("fetch_id").between(measured["first"], measured["last"])
+    stored = store.raw.read(years)
+    others = join_lookup(stored.where(may_be_new), lookup, ["fetch_id"], "left_anti")
+    stored = stored.where(~may_be_new).unionByName(others)
+    records = page_records(pages_of(pages.where(may_be_new), lookup))
     fetches = new.unionByName(applied.where(F.col(YEAR).isin(years)))
     store.raw.rewrite(merge_fetches(stored, records, fetches), years)
     new.write.mode("append").parquet(store.applied_fetches)

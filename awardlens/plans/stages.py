@@ -24,11 +24,12 @@ from awardlens.sources.scratch import measuring, scope
 Years = Sequence[int] | None
 
 
-def years_of(rows: DataFrame) -> list[int]:
+def _years_of(rows: DataFrame) -> list[int]:
     return sorted(year for (year,) in rows.select(YEAR).distinct().collect())
 
 
 def require_years(wanted: Sequence[int], present: Sequence[int]) -> None:
+    """Raise a ``FileNotFoundError`` that names every wanted year without input."""
     if missing := sorted(set(wanted) - set(present)):
         raise FileNotFoundError(f"No input for the years {', '.join(map(str, missing))}")
 
@@ -37,13 +38,13 @@ def _chosen(rows: DataFrame, years: Years) -> DataFrame:
     if years is None:
         return rows
     rows = rows.where(F.col(YEAR).isin(list(years)))
-    require_years(years, years_of(rows))
+    require_years(years, _years_of(rows))
     return rows
 
 
 def _years_to_replace(rows: DataFrame, path: str) -> list[int]:
     """For jobs that drop rows: a stored year must be replaced even if none of its rows is left."""
-    return years_of(rows) if files.exists(rows.sparkSession, path) else []
+    return _years_of(rows) if files.exists(rows.sparkSession, path) else []
 
 
 def write_normalized(

@@ -43,6 +43,7 @@ class Store:
 
 
 def fingerprint(*parts: object) -> str:
+    """A digest that is equal for equal values, also in another run."""
     return hashlib.sha256(repr(parts).encode()).hexdigest()
 
 
@@ -58,10 +59,12 @@ class Progress:
         self._path = f"{target.path}/_finished.json"
 
     def unfinished(self, years: Iterable[int]) -> list[int]:
+        """Those of the years that must be written."""
         noted = read_note(self._target.spark, self._path)
         return [int(year) for year, state in self._states(years).items() if noted.get(year) != state]
 
     def finish(self, years: Iterable[int]) -> None:
+        """Note the years as finished. Call this only after their write has succeeded."""
         spark = self._target.spark
         write_note(spark, self._path, read_note(spark, self._path) | self._states(years))
 

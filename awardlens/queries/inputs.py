@@ -19,18 +19,22 @@ DELIVERIES = 3
 
 
 def contracts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The contract rows: dates typed, names as they were entered."""
     return read_table(spark, data_dir, "contract_rows")
 
 
 def decisions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The review log."""
     return read_table(spark, data_dir, "review_decisions")
 
 
 def terms(spark: SparkSession, data_dir: str) -> list[Term]:
+    """The terms of office in order of time."""
     return load_terms(read_table(spark, data_dir, "office_terms"))
 
 
 def runs_and_pages(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    """The downloads and their landed pages."""
     return read_table(spark, data_dir, "fetch_runs"), read_table(spark, data_dir, "fetch_pages")
 
 
@@ -42,6 +46,7 @@ def rules_folder(spark: SparkSession, data_dir: str) -> str:
 
 
 def landing_folder(spark: SparkSession, data_dir: str) -> str:
+    """A folder of JSON files with all landed pages."""
     folder = new_folder(spark, "landing")
     land_pages(read_table(spark, data_dir, "fetch_pages"), folder)
     return folder
@@ -55,6 +60,7 @@ def raw_store(spark: SparkSession, data_dir: str) -> Store:
 
 
 def store_and_rules(spark: SparkSession, data_dir: str) -> tuple[Store, str]:
+    """:func:`raw_store` and :func:`rules_folder`, written side by side."""
     store, rules = run_together(spark, lambda: raw_store(spark, data_dir), lambda: rules_folder(spark, data_dir))
     return store, rules
 

@@ -10,7 +10,7 @@ from itertools import count
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from awardlens.skew.joins import Lookup, as_lookup, join_lookup
@@ -46,6 +46,11 @@ def connected_components(edges: DataFrame, chunk_edges: int = CHUNK_EDGES) -> Da
     return names.table.select("node", "component")
 
 
+def with_group_figures(members: DataFrame, *figures: Column) -> DataFrame:
+    """Give each member the aggregates over its ``component``, however large that is."""
+    return join_lookup(members, as_lookup(members.groupBy("component").agg(*figures)), ["component"])
+
+
 def _rename(rows: DataFrame, column: str, names: Lookup) -> DataFrame:
     table = names.table.select(F.col("node").alias(column), F.col("component").alias("renamed"))
     joined = join_lookup(rows, Lookup(table, names.size), [column], "left")
@@ -62,6 +67,7 @@ def _chunk_components(chunk_edges: int) -> Callable[[Iterator[pd.DataFrame]], It
         nodes = ends.drop_duplicates("node").sort_values(["hash", "node"], ignore_index=True)
         a, b = (pd.Index(nodes["node"]).get_indexer(edges[end]) for end in "ab")
         root = np.arange(len(nodes))
+        # Hang each open edge's greater root below its lesser one, then shorten all paths to one step.
         while (root[a] != root[b]).any():
             np.minimum.at(root, np.maximum(root[a], root[b]), np.minimum(root[a], root[b]))
             while (root[root] != root).any():

@@ -58,23 +58,37 @@ def broadcast_limit(spark: SparkSession) -> int:
 
 
 def join_lookup(
-    rows: DataFrame, lookup: Lookup, on: Sequence[str], how: str = "inner", keys: DataFrame | None = None
+    rows: DataFrame,
+    lookup: Lookup,
+    on: Sequence[str],
+    how: str = "inner",
+    keys: DataFrame | None = None,
+    condition: Column | None = None,
 ) -> DataFrame:
     """An inner, left, semi or anti join that no hot key of ``rows`` can unbalance.
 
+    Rows match if they are equal in the ``on`` columns and meet the ``condition``, if any.
+
     A lookup within the session's broadcast limit is broadcast. A larger one is joined by a
     shuffle in which each busy key is salted in proportion to its rows. ``keys`` may give the join
     columns of ``rows`` from a cheaper plan; it only serves to find the busy ones.
     """
     on = list(on)
     if not lookup.size or lookup.size <= broadcast_limit(rows.sparkSession):
-        return rows.join(F.broadcast(lookup.table), on, how)
+        return _join(rows, F.broadcast(lookup.table), on, how, condition)
     busy = _busy_keys(rows if keys is None else keys, on)
     # Salting by input partition also splits exact copies, reads no column, and repeats in a retried task.
-    one_salt = F.pmod(F.spark_partition_id(), "_salts")
-    every_salt = F.explode(F.sequence(F.lit(0), F.col("_salts") - 1))
-    copies = _with_salt(lookup.table, busy, on, every_salt).hint("merge")
-    return _with_salt(rows, busy, on, one_salt).join(copies, [*on, "_salt"], how).drop("_salt")
+    salted = _with_salt(rows, busy, on, F.pmod(F.spark_partition_id(), "_salts"))
+    copies = _with_salt(lookup.table, busy, on, F.explode(F.sequence(F.lit(0), F.col("_salts") - 1)))
+    return _join(salted, copies.hint("merge"), [*on, "_salt"], how, condition).drop("_salt")
+
+
+def _join(rows: DataFrame, table: DataFrame, on: list[str], how: str, condition: Column | None) -> DataFrame:
+    if condition is None:
+        return rows.join(table, on, how)
+    theirs = {name: f"_their_{name}" for name in on}
+    equal = [F.col(name) == F.col(theirs[name]) for name in on]
+    return rows.join(table.withColumnsRenamed(theirs), [*equal, condition], how).drop(*theirs.values())
 
 
 def _busy_keys(rows: DataFrame, on: list[str]) -> DataFrame:

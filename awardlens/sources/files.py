@@ -13,6 +13,7 @@ def _locate(spark: SparkSession, path: str):
 
 
 def exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or folder at the path."""
     system, location = _locate(spark, path)
     return system.exists(location)
 
@@ -65,6 +66,7 @@ def read_note(spark: SparkSession, path: str) -> dict:
 
 
 def write_note(spark: SparkSession, path: str, note: dict) -> None:
+    """Write or replace a note for :func:`read_note`."""
     system, location = _locate(spark, path)
     with closing(system.create(location, True)) as stream:
         stream.write(json.dumps(note, indent=1, sort_keys=True).encode())
@@ -78,5 +80,6 @@ class OwnFolder:
         self.path = f"{parent}/{prefix}-{uuid.uuid4().hex}"
 
     def remove(self) -> None:
+        """Remove the folder with all that was written into it."""
         system, location = _locate(self._spark, self.path)
         system.delete(location, True)

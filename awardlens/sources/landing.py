@@ -17,4 +17,5 @@ def land_pages(pages: DataFrame, folder: str) -> None:
 
 
 def read_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """All pages in the landing folder, copies included."""
     return spark.read.schema(FETCH_PAGES).options(**OPTIONS).json(folder)

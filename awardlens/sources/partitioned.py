@@ -15,6 +15,7 @@ _WRITE_ID = re.compile(r"part-\d+-([-0-9a-f]{36})")
 
 
 def empty_frame(spark: SparkSession, schema: StructType) -> DataFrame:
+    """A DataFrame without rows that needs no Python worker."""
     return spark.range(0).select(F.lit(None).cast(schema).alias("row")).select("row.*")
 
 
@@ -85,6 +86,7 @@ class PartitionedTable:
             require_columns(self.spark.read.parquet(path), columns)
 
     def read(self, partitions: Iterable[int] | None = None) -> DataFrame:
+        """The rows of the given partitions, by default all."""
         rows = read_parquet(self.spark, self.path, self.schema)
         return rows if partitions is None else rows.where(F.col(self.column).isin(list(partitions)))
 

@@ -1,4 +1,4 @@
-"""Jobs over a stream of landed result pages."""
+"""Jobs over a stream of landed result pages. A fetch must be among the ``runs`` before its pages land."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F

@@ -19,6 +19,7 @@ _starting = Lock()
 
 
 def parquet_stream(spark: SparkSession, folder: str, schema: StructType, batch_bytes: int = BATCH_BYTES) -> DataFrame:
+    """The rows of a folder's Parquet files as they arrive."""
     return spark.readStream.schema(schema).option("maxBytesPerTrigger", batch_bytes).parquet(folder)
 
 

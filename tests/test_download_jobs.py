@@ -85,6 +85,14 @@ def test_an_empty_fetch_empties_a_year_and_outranks_an_older_one_that_lands_late
     assert values(store.raw.read(), "contractid") == [1, 2, 3]
 
 
+def test_a_fetch_is_applied_again_when_it_gains_a_page_but_not_when_one_is_gone(spark, store):
+    runs = fetch_runs(spark, {"fetch_id": 1})
+    first, late = page(1, 1, 1, record(20, "2024-09-01")), page(1, 2, 1, record(21, "2024-09-02"))
+    for landed, years in [([first], [2024]), ([first, late], [2024]), ([first], [])]:
+        assert refresh_raw(store, runs, fetch_pages(spark, *landed)) == years
+    assert values(store.raw.read(), "contractid") == [3, 4, 20, 21]
+
+
 def test_a_stop_while_a_year_is_replaced_loses_and_doubles_nothing(spark, store, monkeypatch):
     replace = PartitionedTable.replace
 
