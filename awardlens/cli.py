@@ -87,7 +87,10 @@ def _parser() -> ArgumentParser:
 
     def cleaning_job(name: str, run: Callable[[Store, Namespace], None]) -> ArgumentParser:
         command = job(name, run)
-        command.add_argument("--rules", help="a JSON rule file, or a folder of numbered ones")
+        # A forgotten option must not silently undo all corrections.
+        rules = command.add_mutually_exclusive_group(required=True)
+        rules.add_argument("--rules", help="a JSON rule file, or a folder of numbered ones")
+        rules.add_argument("--no-rules", action="store_true", help="leave the fixed table uncorrected")
         command.add_argument("--epoch-unit", choices=["auto", "ms", "s"], default="auto")
         command.add_argument("--free-text-dates", action="store_true", help="also read dates such as 'Apr 14, 2016'")
         command.add_argument("--strip", choices=["all", "first"], default="all", help="the separators a key loses")

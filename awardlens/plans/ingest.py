@@ -84,11 +84,12 @@ def import_yearly_files(store: Store, folder: str) -> None:
         epochs = {name: F.concat(F.lit("/Date("), number, F.lit(")/")) for name, number in whole.items()}
         return _conform(rows.withColumns(epochs), RAW_CONTRACTS)
 
-    rows, _ = _read_as_one(store.spark, folder, raw)
+    rows, differences = _read_as_one(store.spark, folder, raw)
     further = rows.drop(*RAW_CONTRACTS.names).columns
     extra = F.create_map(*(part for name in further for part in (F.lit(name), F.col(name))))
     filled = F.map_filter(extra.cast("map<string,string>"), lambda _, value: value.isNotNull())
     store.load_raw(rows.select(*RAW_CONTRACTS.names, filled.alias("extra")))
+    report_run(store.spark, store.raw.path, differences)
 
 
 def _read_as_one(spark: SparkSession, folder: str, convert: Callable[[DataFrame], DataFrame]) -> Outcome:

@@ -1,5 +1,8 @@
 """The command line, from yearly files to published reports."""
 
+import json
+from pathlib import Path
+
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
@@ -10,7 +13,8 @@ from awardlens.sources.landing import land_pages
 from tests.support import fetch_pages, fetch_runs, in_file_order, page, record, tuples
 
 
-def test_import_clean_flag_correct_refresh_and_report(spark, tmp_path):
+@pytest.mark.parametrize("as_stream", [False, True])
+def test_import_clean_flag_correct_refresh_and_report(spark, tmp_path, as_stream):
     folders = ("store", "files", "rules", "landing", "runs")
     store, files, rules, landing, runs = (str(tmp_path / name) for name in folders)
     year = {
@@ -26,17 +30,22 @@ def test_import_clean_flag_correct_refresh_and_report(spark, tmp_path):
     land_pages(fetch_pages(spark, page(1, 1, 1, record(5, "2024-05-05", Contractors="acme", AmountToPay=5))), landing)
 
     main(["import", store, files])
-    main(["clean", store])
+    main(["clean", store, "--no-rules"])
     main(["outliers", store, "--propose", rules])
-    main(["refresh", store, "--landing", landing, "--runs", runs, "--rules", rules])
+    checkpoint = ["--checkpoint", str(tmp_path / "checkpoint")] if as_stream else []
+    main(["refresh", store, "--landing", landing, "--runs", runs, "--rules", rules, *checkpoint])
+    main(["report", store, "--no-ids"])
     main(["report", store, "--terms", "Pierluisi", "--dimensions", "Contractors", "--publish", str(tmp_path / "out")])
 
     (line,) = in_file_order(tmp_path / "out" / period_folder("Pierluisi") / "contractors").to_pylist()
     assert (line["Contratista"], line["Cuantía Total"], line["Contratos Unicos"]) == ("Acme", 85005, 5)
     assert tuples(spark.read.parquet(f"{store}/fixed").where("contractid = 1"), "extra") == [({"fundid": "7"},)]
+    assert tuples(spark.read.parquet(f"{store}/reports"), "term_name", "amount") == [("Pierluisi", 85005)]
+    figures = json.loads(Path(store, "outliers", "_last_run.json").read_text())
+    assert figures == {"scanned_rows": 4, "contractors_with_stats": 1, "flagged_rows": 1}
 
 
-@pytest.mark.parametrize("job", ["clean", "outliers", "report"])
+@pytest.mark.parametrize("job", [["clean", "--no-rules"], ["outliers"], ["report"]])
 def test_a_job_on_a_folder_without_tables_fails(spark, tmp_path, job):
     with pytest.raises(FileNotFoundError, match="No years"):
-        main([job, str(tmp_path)])
+        main([*job, str(tmp_path)])
