@@ -70,9 +70,10 @@ def _spread(names: DataFrame) -> DataFrame:
 def link_identities(rows: DataFrame) -> DataFrame:
     """One row per distinct contractor label with the ``identity`` that it shares with its variants.
 
-    Escapes, accents, ``&`` or ``y``, the legal form and up to two typos are seen through. The
-    identity of a joint label is the set of its partners' identities, so their order is immaterial.
-    ``identity_name`` shows it in the commonest spellings. Labels that name no firm are left out.
+    Escapes, accents, ``&`` or ``y``, the legal form and up to two typos are seen through; short
+    and very long names are allowed fewer typos. The identity of a joint label is the set of its
+    partners' identities, so their order is immaterial. ``identity_name`` shows it in the commonest
+    spellings. Labels that name no firm are left out.
     """
     label_rows = rows.groupBy("contractors").agg(F.count("*").alias("row_count"))
     named = label_rows.withColumn("name", F.explode(firm_names(F.col("contractors"))))

@@ -5,6 +5,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 from awardlens.session import build_session
+from tests import registers
 
 
 @pytest.fixture(scope="session")
@@ -38,3 +39,19 @@ def spark_without_broadcast(spark: SparkSession) -> SparkSession:
 def data_root() -> str:
     """The folder that holds the sample registers sf0.001, sf0.01 and sf0.1."""
     return os.environ["TEST_DATA_DIR"]
+
+
+@pytest.fixture(scope="session")
+def awkward(tmp_path_factory) -> str:
+    return registers.write_awkward(tmp_path_factory.mktemp("awkward"))
+
+
+@pytest.fixture(scope="session")
+def empty(tmp_path_factory) -> str:
+    return registers.write_empty(tmp_path_factory.mktemp("empty"))
+
+
+@pytest.fixture(params=["large", "awkward", "empty"])
+def any_register(request, data_root) -> str:
+    """In turn a sample large enough to fill a sketch, the awkward register and the empty one."""
+    return f"{data_root}/sf0.1" if request.param == "large" else request.getfixturevalue(request.param)

@@ -114,15 +114,15 @@ def test_a_half_written_stage_is_redone_and_a_finished_one_is_not(store, monkeyp
     assert values(store.cleaned(), "contractid") == [1, 2, 3, 4]
 
 
-def test_recovered_dates_agree_with_the_standard_library(spark, data_root):
+def test_recovered_dates_agree_with_the_standard_library(spark, any_register, empty):
     def read(text: str) -> datetime | None:
-        for form in ("%b %d, %Y", "%d-%b-%Y %I:%M %p", "%Y.%m.%d"):
+        for form in ("%b %d, %Y", "%d-%b-%Y %I:%M %p", "%Y.%m.%d", "%Y-%m-%d"):
             try:
-                return datetime.strptime(text, form)
+                return datetime.strptime(text.strip(), form)
             except ValueError:
                 continue
         return None
 
-    cells = tuples(recover_free_text_dates(spark, f"{data_root}/sf0.01"), "raw_value", "recovered_at", "is_recovered")
+    cells = tuples(recover_free_text_dates(spark, any_register), "raw_value", "recovered_at", "is_recovered")
     assert cells == [(text, read(text), read(text) is not None) for text, _, _ in cells]
-    assert any(is_recovered for _, _, is_recovered in cells)
+    assert any(is_recovered for _, _, is_recovered in cells) == (any_register != empty)

@@ -9,14 +9,10 @@ from pyspark.sql import functions as F
 
 from awardlens.models import expected_amount, review_risk, service_group
 from awardlens.models.holdout import is_held_out
+from awardlens.queries import predictions as queries
+from awardlens.queries.common_sql import key
 from awardlens.queries.inputs import contracts, decisions
-from tests import registers
-from tests.support import assert_same_rows, tuples, values
-
-
-@pytest.fixture(scope="module")
-def awkward(tmp_path_factory) -> str:
-    return registers.write_awkward(tmp_path_factory.mktemp("awkward"))
+from tests.support import assert_same_rows, run_sql, tuples, values
 
 
 def changed_where_held_out(rows, **columns):
@@ -89,3 +85,23 @@ def test_expected_amounts_ignore_held_out_amounts(spark, awkward, tmp_path):
 def test_without_training_rows_predictions_are_null(spark, awkward, tmp_path, model):
     predictions, _ = model.evaluate(contracts(spark, awkward).where(is_held_out()), str(tmp_path))
     assert {row[-1] for row in tuples(predictions)} == {None}
+
+
+_GROUP_KEY = key("servicegroup")
+PREDICTED_ROWS = {
+    "predict_review_verdict": """SELECT review_id, contractid, verdict <> 'ok' FROM review_decisions
+        WHERE contractid % 5 = 0 AND verdict IN ('ok', 'fix', 'drop')""",
+    "predict_service_group": f"""SELECT contractid, contractors, amounttopay, {_GROUP_KEY} FROM contract_rows
+        WHERE contractid % 5 = 0 OR {_GROUP_KEY} = ''""",
+    "expected_amount_model": """SELECT contractid, contractors, service, amounttopay FROM contract_rows
+        WHERE contractid % 5 = 0 AND amounttopay > 0""",
+}
+
+
+@pytest.mark.parametrize("register", ["awkward", "empty"])
+@pytest.mark.parametrize("name", PREDICTED_ROWS)
+def test_exactly_the_rows_that_did_not_train_get_a_prediction(request, spark, name, register):
+    data_dir = request.getfixturevalue(register)
+    rows = tuples(getattr(queries, name)(spark, data_dir))
+    assert_same_rows([row[:-1] for row in rows], run_sql(data_dir, PREDICTED_ROWS[name])[1])
+    assert all(row[-1] is not None for row in rows)

@@ -7,6 +7,7 @@ import string
 import pytest
 
 from awardlens.operators import identities, networks, spellings
+from awardlens.queries.names import link_contractor_identities
 from awardlens.schema import CONTRACTS
 from tests.support import frame, tuples, values
 
@@ -81,3 +82,13 @@ def test_identities_join_variants_and_keep_firms_apart(spark):
     assert sorted(map(sorted, groups.values())) == sorted(map(sorted, firms))
     shown = {row["identity_name"] for row in linked if row["contractors"] in firms[0]}
     assert shown == {"Peña & Valdés Constructora, Inc."}
+
+
+def test_identities_of_awkward_and_of_no_labels(spark, awkward, empty):
+    identity = dict(tuples(link_contractor_identities(spark, awkward), "contractors", "identity"))
+    assert identity["ACME CONSULTING LLC"] == identity["Acme Consultng LLC"] == "acmeconsulting"
+    # Two typos in a short name, and a last word that only resembles a legal form, are not seen through.
+    assert "acmeconsulting" not in (identity["Acme Consultnk LLC"], identity["Acme Consulting LLCs"])
+    assert {identity[label] for label in identity if "hijos" in label.lower()} == {"penahijos"}
+    assert identity["Beta; Gamma"] == identity["Gamma; Beta; beta"] == "beta+gamma"
+    assert tuples(link_contractor_identities(spark, empty)) == []

@@ -76,12 +76,11 @@ def is_within_rank(value: float, ordered: list[float], quantile: float, error: f
     return below <= (quantile + error) * len(ordered) and above <= (1 - quantile + error) * len(ordered)
 
 
-def test_sketched_statistics_are_within_their_rank_error(spark, data_root):
-    data_dir = f"{data_root}/sf0.1"
+def test_sketched_statistics_are_within_their_rank_error(spark, any_register):
     sql = f"""SELECT {key("contractors")}, list_sort(list(amounttopay::DOUBLE)) FROM contract_rows
         WHERE amounttopay >= 10000 GROUP BY ALL HAVING count(*) >= 3"""
-    exact = dict(run_sql(data_dir, sql)[1])
-    stats = tuples(amounts.approx_contractor_stats(spark, data_dir))
+    exact = dict(run_sql(any_register, sql)[1])
+    stats = tuples(amounts.approx_contractor_stats(spark, any_register))
     assert [row[:2] for row in stats] == sorted((name, len(own)) for name, own in exact.items())
     for name, _, median, mad, scaled in stats:
         assert is_within_rank(median, exact[name], 0.5, 0.002)
@@ -89,12 +88,11 @@ def test_sketched_statistics_are_within_their_rank_error(spark, data_root):
         assert scaled == 1.4826 * mad
 
 
-def test_sketched_quantiles_are_within_their_rank_error(spark, data_root):
-    data_dir = f"{data_root}/sf0.1"
+def test_sketched_quantiles_are_within_their_rank_error(spark, any_register):
     sql = f"""SELECT (grant_year, {key("servicegroup")}), list_sort(list(amounttopay::DOUBLE)) FROM contract_rows
         WHERE amounttopay IS NOT NULL GROUP BY ALL"""
-    exact = dict(run_sql(data_dir, sql)[1])
-    for year, group, count, below_floor, *estimates in tuples(amounts.approx_amount_quantiles(spark, data_dir)):
+    exact = dict(run_sql(any_register, sql)[1])
+    for year, group, count, below_floor, *estimates in tuples(amounts.approx_amount_quantiles(spark, any_register)):
         own = exact.pop((year, group))
         assert (count, below_floor) == (len(own), bisect_left(own, 10000))
         assert all(is_within_rank(value, own, quantile, 0.001) for value, quantile in zip(estimates, (0.5, 0.9, 0.99)))

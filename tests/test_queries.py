@@ -38,12 +38,12 @@ CASES += [(name, "unbroadcast") for name in JOINING_QUERIES]
 
 
 @pytest.fixture(scope="module")
-def folders(tmp_path_factory, data_root) -> dict[str, str]:
+def folders(tmp_path_factory, data_root, awkward, empty) -> dict[str, str]:
     return {
-        "awkward": registers.write_awkward(tmp_path_factory.mktemp("awkward")),
+        "awkward": awkward,
         "unbroadcast": registers.write_awkward(tmp_path_factory.mktemp("awkward"), seed=1),
         "sample": f"{data_root}/sf0.01",
-        "empty": registers.write_empty(tmp_path_factory.mktemp("empty")),
+        "empty": empty,
     }
 
 

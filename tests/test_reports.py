@@ -99,13 +99,12 @@ def test_contractors_for_half_counts_ties_exactly(spark, group_limit):
     assert found == {"a": 1, "b": 4, "c": 4, "d": 2, "e": 2}
 
 
-def test_sketched_counts_are_close_to_the_true_ones(spark, data_root):
-    data_dir = f"{data_root}/sf0.1"
+def test_sketched_counts_are_close_to_the_true_ones(spark, any_register):
     sql = f"""SELECT term_name, dimension, category, {money()}, count(DISTINCT contractid),
             count(DISTINCT nullif({key("contractors")}, ''))
         FROM {by_dimension(in_terms())}
         WHERE contractid IS NOT NULL AND category IS NOT NULL AND dimension <> 'contractors' GROUP BY ALL"""
-    exact = sorted(run_sql(data_dir, sql)[1])
-    for sketched, true in zip(tuples(reports.approx_share_counts(spark, data_dir)), exact, strict=True):
+    exact = sorted(run_sql(any_register, sql)[1])
+    for sketched, true in zip(tuples(reports.approx_share_counts(spark, any_register)), exact, strict=True):
         assert sketched[:4] == true[:4]
         assert sketched[4:] == pytest.approx(true[4:], rel=0.03, abs=1)
