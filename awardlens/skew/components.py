@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from awardlens.skew.joins import Lookup, as_lookup, join_lookup
-from awardlens.sources.scratch import stash, stash_and_measure
+from awardlens.sources.scratch import stash_and_measure
 
 # The edges that one task holds in memory at a time.
 CHUNK_EDGES = 500_000
@@ -26,15 +26,19 @@ def connected_components(edges: DataFrame, chunk_edges: int = CHUNK_EDGES) -> Da
     A component is named after one of its nodes, but not a particular one.
     """
     node_type = edges.schema["a"].dataType.simpleString()
-    edges = stash(edges.select("a", "b"))
+    edges, measured = stash_and_measure(edges.select("a", "b"), edges=F.count("*"))
     renamings: list[Lookup] = []
     for seed in count():
-        hashed = edges.withColumns({f"{end}_hash": F.xxhash64(end, F.lit(seed)) for end in "ab"})
+        # Full chunks close far more edges than many small ones, and a single chunk closes all.
+        chunks = measured["edges"] // chunk_edges + 1
+        hashed = edges.coalesce(chunks).withColumns({f"{end}_hash": F.xxhash64(end, F.lit(seed)) for end in "ab"})
         seen = hashed.mapInPandas(
             _chunk_components(chunk_edges), f"node {node_type}, component {node_type}, hash long"
         )
         names = as_lookup(seen.groupBy("node").agg(F.min_by("component", "hash").alias("component")))
         renamings.append(names)
+        if chunks == 1:
+            break
         renamed = _rename(_rename(edges, "a", names), "b", names)
         still_open = renamed.where(F.col("a") != F.col("b")).distinct()
         edges, measured = stash_and_measure(still_open, edges=F.count("*"))

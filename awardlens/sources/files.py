@@ -83,3 +83,8 @@ class OwnFolder:
         """Remove the folder with all that was written into it."""
         system, location = _locate(self._spark, self.path)
         system.delete(location, True)
+
+    def remove_at_exit(self) -> None:
+        """Have the folder, which must exist by now, removed when the application ends."""
+        system, location = _locate(self._spark, self.path)
+        system.deleteOnExit(location)

@@ -4,7 +4,6 @@ Writing a result and reading it back cuts its lineage, survives the loss of any
 lets the same pass measure it, so that later steps can choose a strategy by its real size.
 """
 
-import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
@@ -18,13 +17,16 @@ _scope: ContextVar[list[OwnFolder] | None] = ContextVar("scratch_scope", default
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The folder named by ``spark.checkpoint.dir``. Only a local session may leave it unset."""
+    """The folder named by ``spark.checkpoint.dir``.
+
+    If that is unset, it is a new folder in the warehouse that lasts as long as the application.
+    """
     context = spark.sparkContext
     if folder := spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir():
         return folder.rstrip("/")
-    if not context.master.startswith("local"):
-        raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="awardlens-"))
+    own = OwnFolder(spark, spark.conf.get("spark.sql.warehouse.dir").rstrip("/"), "scratch")
+    context.setCheckpointDir(own.path)
+    own.remove_at_exit()
     return context.getCheckpointDir()
 
 

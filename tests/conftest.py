@@ -9,13 +9,14 @@ from tests import registers
 
 
 @pytest.fixture(scope="session")
-def spark() -> Iterator[SparkSession]:
+def spark(tmp_path_factory) -> Iterator[SparkSession]:
     """A local session in a zone with daylight saving time, on which no result may depend."""
     session = build_session(
         "local[*]",
         {
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.session.timeZone": "America/Santiago",
+            "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
             "spark.ui.showConsoleProgress": "false",
             "spark.buffer.pageSize": "1m",
             "spark.driver.memory": "3g",
@@ -38,6 +39,8 @@ def spark_without_broadcast(spark: SparkSession) -> SparkSession:
 @pytest.fixture(scope="session")
 def data_root() -> str:
     """The folder that holds the sample registers sf0.001, sf0.01 and sf0.1."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytrace=False)
     return os.environ["TEST_DATA_DIR"]
 
 

@@ -1,11 +1,8 @@
 """Where intermediate tables go, and when they are removed."""
 
 from pathlib import Path
-from types import SimpleNamespace
 from urllib.parse import urlparse
 
-import pytest
-
 from awardlens.parallel import run_together
 from awardlens.sources.scratch import scope, shared_folder, stash
 
@@ -22,9 +19,10 @@ def test_a_scope_removes_its_own_scratch_tables_and_no_others(spark):
     assert outside.exists() and not inside.exists()
 
 
-def test_a_cluster_must_name_a_shared_folder():
-    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
-    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
-        shared_folder(SimpleNamespace(sparkContext=context, conf={}))
-    named = SimpleNamespace(sparkContext=context, conf={"spark.checkpoint.dir": "hdfs:///shared/"})
+def test_the_checkpoint_setting_comes_before_the_warehouse(spark):
+    warehouse = urlparse(spark.conf.get("spark.sql.warehouse.dir")).path
+    assert Path(urlparse(shared_folder(spark)).path).is_relative_to(warehouse)
+    named = spark.newSession()
+    named.conf.set("spark.sql.legacy.setCommandRejectsSparkCoreConfs", "false")
+    named.conf.set("spark.checkpoint.dir", "hdfs:///shared/")
     assert shared_folder(named) == "hdfs:///shared"
