@@ -12,6 +12,12 @@ def _locate(spark: SparkSession, path: str):
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """The path with its file system, so that it means the same to every process."""
+    system, location = _locate(spark, path)
+    return system.makeQualified(location).toUri().toString()
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether there is a file or folder at the path."""
     system, location = _locate(spark, path)
@@ -65,10 +71,15 @@ def read_note(spark: SparkSession, path: str) -> dict:
         return {}
 
 
+def create(spark: SparkSession, path: str):
+    """A stream that writes or replaces a small file."""
+    system, location = _locate(spark, path)
+    return system.create(location, True)
+
+
 def write_note(spark: SparkSession, path: str, note: dict) -> None:
     """Write or replace a note for :func:`read_note`."""
-    system, location = _locate(spark, path)
-    with closing(system.create(location, True)) as stream:
+    with closing(create(spark, path)) as stream:
         stream.write(json.dumps(note, indent=1, sort_keys=True).encode())
 
 
