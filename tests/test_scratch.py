@@ -20,9 +20,10 @@ def test_a_scope_removes_its_own_scratch_tables_and_no_others(spark):
 
 
 def test_the_checkpoint_setting_comes_before_the_warehouse(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.legacy.setCommandRejectsSparkCoreConfs", "false")
+    session.conf.set("spark.checkpoint.dir", "hdfs:///shared/")
+    assert shared_folder(session) == "hdfs:///shared"
+    session.conf.unset("spark.checkpoint.dir")
     warehouse = urlparse(spark.conf.get("spark.sql.warehouse.dir")).path
-    assert Path(urlparse(shared_folder(spark)).path).is_relative_to(warehouse)
-    named = spark.newSession()
-    named.conf.set("spark.sql.legacy.setCommandRejectsSparkCoreConfs", "false")
-    named.conf.set("spark.checkpoint.dir", "hdfs:///shared/")
-    assert shared_folder(named) == "hdfs:///shared"
+    assert Path(urlparse(shared_folder(session)).path).is_relative_to(warehouse)
