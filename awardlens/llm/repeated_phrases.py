@@ -22,7 +22,7 @@ from pyspark.sql.pandas.types import from_arrow_schema, from_arrow_type
 
 from awardlens.llm import tasks
 from awardlens.llm.frames import WORD, boxed, short_lived_shuffles, unboxed
-from awardlens.llm.repeated_windows import BUCKET_BYTES, repeat_links
+from awardlens.llm.repeated_windows import BUCKET_BYTES, repeat_chains
 from awardlens.llm.tasks import Batches, map_batches
 from awardlens.llm.words import Words, expand
 from awardlens.sources.scratch import stash
@@ -30,8 +30,6 @@ from awardlens.sources.scratch import stash
 # The characters of the passages in one automaton, each of which takes some 60 bytes.
 AUTOMATON_CHARS = 1_000_000
 
-# Longer chains are cut into several passages, which keeps the automata shallow.
-_PASSAGE_WINDOWS = 256
 # Of a passage with enormous words, the automaton holds only the end, and the rest is compared directly.
 _KEY_CHARS = 4096
 _PASSAGES = pa.schema({"doc_id": pa.int64(), "source_id": pa.int64(), "start": pa.int64(), "phrase": pa.string()})
@@ -58,11 +56,11 @@ def remove_repeated_phrases(
     doc_id = F.col("doc_id").cast("long").alias("doc_id")
     texts = docs.select(doc_id, F.col("text").alias("text")).where(F.col("doc_id").isNotNull())
     with short_lived_shuffles(docs.sparkSession):
-        links = stash(repeat_links(texts, window, bucket_bytes))
-    wanted = links.groupBy("source_id").agg(F.collect_list(F.struct("doc_id", "shift", "starts")).alias("links"))
+        chains = stash(repeat_chains(texts, window, bucket_bytes))
+    wanted = chains.groupBy("source_id").agg(F.collect_set(F.struct("doc_id", "start", "length")).alias("chains"))
     sources = texts.withColumnRenamed("doc_id", "source_id").join(wanted.hint("merge"), "source_id")
     passages = (
-        map_batches(sources, _cut_passages, from_arrow_schema(_PASSAGES), window)
+        map_batches(sources, _cut_passages, from_arrow_schema(_PASSAGES))
         .groupBy("doc_id")
         .agg(F.collect_list(F.struct("source_id", "start", "phrase")).alias("passages"))
     )
@@ -73,29 +71,24 @@ def remove_repeated_phrases(
         return pa.concat_arrays([_clean_shard(*shard, automaton_chars) for shard in shards])
 
     joined = boxed(docs, doc_id).join(passages.hint("merge"), "doc_id", "left")
-    cleaned = joined.select("row", without_repeats("doc_id", "row.text", "passages").alias("result"))
+    # Unless marked so, the function would be run a second time for a filter on its result.
+    cleaned = joined.select("row", without_repeats.asNondeterministic()("doc_id", "row.text", "passages").alias("result"))
     return unboxed(cleaned, **{field.name: F.col("result")[field.name] for field in _RESULT})
 
 
-def _cut_passages(batches: Batches, window: int) -> Batches:
-    """Chain the linked windows that follow each other in both documents, and spell the chains out."""
+def _cut_passages(batches: Batches) -> Batches:
+    """Spell out the chains that start in each document."""
     for chunk in tasks.text_chunks(batches):
-        words, links = Words.of(chunk["text"]), chunk["links"].flatten()
-        link = pc.list_parent_indices(links.field("starts")).to_numpy()
-        keys = (pc.list_parent_indices(chunk["links"]), links.field("doc_id"), links.field("shift"))
-        fields = np.array([*(key.to_numpy()[link] for key in keys), links.field("starts").flatten().to_numpy()])
-        # A start can only lie beyond the text if another row has the same id.
-        fields = fields[:, fields[3] + window <= words.counts[fields[0]]]
-        owners, doc_ids, shifts, starts = fields[:, np.lexsort(fields[::-1])]
-        chains = tasks.runs_of(owners, doc_ids, shifts, starts - np.arange(len(starts)), starts // _PASSAGE_WINDOWS)
-        lengths = np.diff(chains) + window - 1
+        words = Words.of(chunk["text"])
+        chains = np.array([pc.list_parent_indices(chunk["chains"]), *chunk["chains"].flatten().flatten()])
+        # A chain can only reach beyond the text if another row has the same id.
+        owners, doc_ids, starts, lengths = chains[:, chains[2] + chains[3] <= words.counts[chains[0]]]
         for span in tasks.spans_of_size(lengths, tasks.CHUNK_BYTES):
-            heads, (passage, step) = chains[span], expand(lengths[span])
-            places = (words.offsets[owners[heads]] + starts[heads])[passage] + step
+            passage, step = expand(lengths[span])
+            places = (words.offsets[owners[span]] + starts[span])[passage] + step
             phrases = _spaced(Words(words.values.take(places), tasks.offsets_of(lengths[span])))
-            yield pa.record_batch(
-                [doc_ids[heads], chunk["source_id"].take(owners[heads]), starts[heads], phrases], schema=_PASSAGES
-            )
+            source_ids = chunk["source_id"].take(owners[span])
+            yield pa.record_batch([doc_ids[span], source_ids, starts[span], phrases], schema=_PASSAGES)
 
 
 def _spaced(words: Words) -> pa.Array:

@@ -4,7 +4,9 @@ Each window gets a fingerprint, and a bucket from a second hash. A bucket holds
 of windows, so two different ones agree by chance about once in 10 ** 13, however large the corpus.
 """
 
-from typing import NamedTuple
+from collections.abc import Iterator
+from itertools import groupby, pairwise
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -14,42 +16,40 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from awardlens.llm import tasks
 from awardlens.llm.tasks import Batches, map_batches
-from awardlens.llm.words import MIXERS, Words, run_hashes
+from awardlens.llm.words import MIXERS, Words, mix, run_hashes
 
 # The text whose windows fill one bucket.
 BUCKET_BYTES = 8 * 1024 * 1024
-
-LINKS = pa.schema({"source_id": pa.int64(), "doc_id": pa.int64(), "shift": pa.int64(), "starts": pa.list_(pa.int32())})
-
-# A row of the shuffle carries all windows of a chunk for one bucket, as one array for each field.
-# The upper halves of the starts are kept apart because they are nearly all zero and compress away.
-_PACKED = {"fingerprints": "<u8", "doc_ids": "<i8", "lower_starts": "<u2", "upper_starts": "<u2"}
-_SHUFFLED = pa.schema([("bucket", pa.int64()), *((name, pa.binary()) for name in _PACKED), *LINKS])
+# Longer chains are cut into several, which bounds the length of a passage.
+CHAIN_WINDOWS = 256
+
+# A row of a shuffle is a packet: all windows or links that a task has at hand for one bucket, as one
+# array for each field. The upper halves of the starts are nearly all zero and compress away if kept apart.
+_WINDOW_FIELDS = {"fingerprints": "<i8", "owners": "<i8", "upper_starts": "<u2", "lower_starts": "<u2"}
+_LINK_FIELDS = {"source_ids": "<i8", "doc_ids": "<i8", "shifts": "<i4", "starts": "<i4"}
+_PACKETS = pa.schema({"bucket": pa.int64()} | dict.fromkeys(_WINDOW_FIELDS | _LINK_FIELDS, pa.binary()))
 _CHUNK_BYTES = 4 * 1024 * 1024
 # The windows that are read before those which repeat are sorted out.
 _HELD_WINDOWS = 2_000_000
 
 
-class Windows(NamedTuple):
-    fingerprints: np.ndarray
-    doc_ids: np.ndarray
-    starts: np.ndarray
-
-    def take(self, chosen: np.ndarray) -> "Windows":
-        return Windows(*(field[chosen] for field in self))
-
-
-def repeat_links(docs: DataFrame, window: int, bucket_bytes: int = BUCKET_BYTES) -> DataFrame:
-    """Rows that say: the windows at ``starts`` in ``source_id`` recur in ``doc_id``, ``shift`` words later.
+def repeat_chains(docs: DataFrame, window: int, bucket_bytes: int = BUCKET_BYTES) -> DataFrame:
+    """Rows that say: the ``length`` words from ``start`` in ``source_id`` seem to recur in ``doc_id``.
 
     Every window but the first of its kind is linked to the one before it, so no document is the
     source of much more than its own length. Repeats within a chunk of text are linked before the
-    shuffle, so even a passage in every document reaches its bucket only once per chunk.
+    shuffle, so even a passage in every document reaches its bucket only once per chunk. Links
+    that follow each other in both documents then form a chain.
     """
+
+    def by_bucket(packets: DataFrame) -> DataFrame:
+        return packets.repartition("bucket").sortWithinPartitions("bucket")
+
     (size,) = docs.agg(F.sum(F.octet_length("text"))).first()
     buckets = (size or 0) // bucket_bytes + 1
-    packets = map_batches(docs, _fingerprint, from_arrow_schema(_SHUFFLED), window, buckets)
-    return map_batches(packets.repartition("bucket").sortWithinPartitions("bucket"), _match, from_arrow_schema(LINKS))
+    windows = map_batches(docs, _fingerprint, from_arrow_schema(_PACKETS), window, buckets)
+    links = map_batches(by_bucket(windows), _match, from_arrow_schema(_PACKETS), buckets)
+    return map_batches(by_bucket(links), _chain, "source_id long, doc_id long, start long, length long", window)
 
 
 def _fingerprint(batches: Batches, window: int, buckets: int) -> Batches:
@@ -57,68 +57,74 @@ def _fingerprint(batches: Batches, window: int, buckets: int) -> Batches:
         words = Words.of(chunk["text"])
         hashes, (owners, starts) = words.hashes(), words.windows(window)
         places = words.offsets[owners] + starts
-        windows = Windows(run_hashes(hashes, places, window), chunk["doc_id"].to_numpy()[owners], starts)
-        is_first, links = _link_repeats(windows)
-        yield _shuffled({"bucket": links["doc_id"].to_numpy() % buckets, **dict(zip(LINKS.names, links.columns))})
-
-        firsts = np.flatnonzero(is_first)
-        bucket = (run_hashes(hashes, places[firsts], window, MIXERS[0]) % buckets).astype(np.min_scalar_type(buckets))
-        order = np.argsort(bucket, kind="stable")
-        (fingerprints, doc_ids, starts), bucket = windows.take(firsts[order]), bucket[order]
-        offsets = tasks.runs_of(bucket)
-        fields = zip(_PACKED.items(), (fingerprints, doc_ids, starts, starts >> 16))
-        packed = {name: tasks.to_binary(values.astype(dtype), offsets) for (name, dtype), values in fields}
-        yield _shuffled({"bucket": bucket[offsets[:-1]].astype(np.int64), **packed})
-
+        fingerprints = run_hashes(hashes, places, window).view(np.int64)
+        windows = np.array([fingerprints, chunk["doc_id"].to_numpy()[owners], starts])
+        is_first, links = _link_repeats(windows, buckets)
+        yield links
+        fingerprints, doc_ids, starts = windows.compress(is_first, axis=1)
+        bucket = run_hashes(hashes, places[is_first], window, MIXERS[0]) % buckets
+        yield _pack(bucket, _WINDOW_FIELDS, fingerprints, doc_ids, starts >> 16, starts)
 
-def _shuffled(columns: dict) -> pa.RecordBatch:
-    absent = {field.name: pa.nulls(len(columns["bucket"]), field.type) for field in _SHUFFLED}
-    return pa.record_batch(absent | columns, schema=_SHUFFLED)
 
-
-def _match(batches: Batches) -> Batches:
+def _match(batches: Batches, buckets: int) -> Batches:
     """Link the windows of each bucket. Of a crowded bucket only the first of each kind stays in memory."""
-    held: list[Windows] = []
-    current = None
-    for batch in batches:
-        is_link = batch["doc_id"].is_valid().to_numpy(zero_copy_only=False)
-        yield batch.select(LINKS.names).filter(is_link)
-        buckets = batch["bucket"].to_numpy()
-        offsets = tasks.runs_of(buckets)
-        for first, end in zip(offsets, offsets[1:]):
-            if held and (buckets[first] != current or sum(len(some.starts) for some in held[1:]) > _HELD_WINDOWS):
-                windows = _joined(held)
-                is_first, links = _link_repeats(windows)
+    for _, portions in groupby(_by_bucket(batches), itemgetter(0)):
+        held, unmatched = [], 0
+        for _, packets in portions:
+            yield packets.filter(packets["source_ids"].is_valid())
+            fingerprints, doc_ids, upper, lower = _unpack(packets, _WINDOW_FIELDS)
+            held.append(np.array([fingerprints, doc_ids, upper.astype(np.int32) << 16 | lower]))
+            if (unmatched := unmatched + len(fingerprints)) > _HELD_WINDOWS:
+                is_first, links = _link_repeats(windows := np.hstack(held), buckets)
                 yield links
-                held = [windows.take(is_first)] if buckets[first] == current else []
-            current = buckets[first]
-            held.append(_unpack(batch[first:end]))
-    if held:
-        yield _link_repeats(_joined(held))[1]
-
-
-def _unpack(packets: pa.RecordBatch) -> Windows:
-    fingerprints, doc_ids, lower, upper = (tasks.from_binary(packets[name], kind)[0] for name, kind in _PACKED.items())
-    return Windows(fingerprints, doc_ids, upper.astype(np.int32) << 16 | lower)
+                held, unmatched = [windows.compress(is_first, axis=1)], 0
+        yield _link_repeats(np.hstack(held), buckets)[1]
 
 
-def _joined(parts: list[Windows]) -> Windows:
-    return Windows(*map(np.concatenate, zip(*parts)))
-
-
-def _link_repeats(windows: Windows) -> tuple[np.ndarray, pa.RecordBatch]:
+def _link_repeats(windows: np.ndarray, buckets: int) -> tuple[np.ndarray, pa.RecordBatch]:
     """Which windows are the first with their fingerprint, and the link from each other one to its forerunner."""
-    order = np.argsort(windows.fingerprints)
-    sizes = np.diff(tasks.runs_of(windows.fingerprints[order]))
+    fingerprints, doc_ids, starts = windows
+    order = np.argsort(fingerprints)
+    sizes = np.diff(tasks.runs_of(fingerprints[order]))
     order = order[np.repeat(sizes > 1, sizes)]
-    order = order[np.lexsort(windows.take(order)[::-1])]
-    follows = windows.fingerprints[order[1:]] == windows.fingerprints[order[:-1]]
-    is_first = np.ones(len(windows.starts), bool)
-    is_first[order[1:][follows]] = False
-
-    earlier, later = windows.take(order[:-1][follows]), windows.take(order[1:][follows])
-    keys = (earlier.doc_ids, later.doc_ids, later.starts.astype(np.int64) - earlier.starts)
-    by_key = np.lexsort(keys[::-1])
-    offsets = tasks.runs_of(*(key[by_key] for key in keys))
-    starts = pa.ListArray.from_arrays(offsets.astype(np.int32), earlier.starts[by_key].astype(np.int32))
-    return is_first, pa.record_batch([*(key[by_key[offsets[:-1]]] for key in keys), starts], schema=LINKS)
+    order = order[np.lexsort(windows[::-1, order])]
+    follows = fingerprints[order[1:]] == fingerprints[order[:-1]]
+    earlier, later = order[:-1][follows], order[1:][follows]
+    is_first = np.ones(len(fingerprints), bool)
+    is_first[later] = False
+    # In reading order, neighbouring links are alike and compress well.
+    earlier, later = earlier[np.argsort(later)], np.sort(later)
+    links = (doc_ids[earlier], doc_ids[later], starts[later] - starts[earlier], starts[earlier])
+    return is_first, _pack(mix(doc_ids[earlier].view(np.uint64)) % buckets, _LINK_FIELDS, *links)
+
+
+def _chain(batches: Batches, window: int) -> Batches:
+    for _, portions in groupby(_by_bucket(batches), itemgetter(0)):
+        links = _unpack(pa.concat_batches([packets for _, packets in portions]), _LINK_FIELDS)
+        order = np.lexsort(links[::-1])
+        source_ids, doc_ids, shifts, starts = (field[order] for field in links)
+        chains = tasks.runs_of(source_ids, doc_ids, shifts, starts - np.arange(len(starts)), starts // CHAIN_WINDOWS)
+        heads = {"source_id": source_ids, "doc_id": doc_ids, "start": starts}
+        columns = {name: field[chains[:-1]].astype(np.int64) for name, field in heads.items()}
+        yield pa.record_batch(columns | {"length": np.diff(chains) + window - 1})
+
+
+def _pack(buckets: np.ndarray, fields: dict[str, str], *values: np.ndarray) -> pa.RecordBatch:
+    order = np.argsort(buckets.astype(np.min_scalar_type(buckets.max(initial=0))), kind="stable")
+    offsets = tasks.runs_of(buckets[order])
+    columns = dict.fromkeys(_PACKETS.names, pa.nulls(len(offsets) - 1, pa.binary()))
+    columns["bucket"] = buckets[order[offsets[:-1]]].astype(np.int64)
+    for (name, dtype), field in zip(fields.items(), values):
+        columns[name] = tasks.to_binary(field.astype(dtype, copy=False)[order], offsets)
+    return pa.record_batch(columns)
+
+
+def _unpack(packets: pa.RecordBatch, fields: dict[str, str]) -> list[np.ndarray]:
+    return [tasks.from_binary(packets[name], dtype)[0] for name, dtype in fields.items()]
+
+
+def _by_bucket(batches: Batches) -> Iterator[tuple[int, pa.RecordBatch]]:
+    for batch in batches:
+        buckets = batch["bucket"].to_numpy()
+        for first, end in pairwise(tasks.runs_of(buckets)):
+            yield buckets[first], batch[first:end]

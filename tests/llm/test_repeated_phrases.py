@@ -67,22 +67,23 @@ def test_what_stays_keeps_its_spacing(spark):
 
 
 def test_fingerprints_that_agree_by_chance_remove_nothing(spark, monkeypatch):
-    false_link = frame(spark, "source_id long, doc_id long, shift long, starts array<int>", [(1, 2, 0, [0])])
-    monkeypatch.setattr(repeated_phrases, "repeat_links", lambda *_: false_link)
+    false_link = frame(spark, "source_id long, doc_id long, start long, length long", [(1, 2, 0, 3)])
+    monkeypatch.setattr(repeated_phrases, "repeat_chains", lambda *_: false_link)
     cleaned = remove_repeated_phrases(documents(spark, [(1, "a b c"), (2, "a b cd")]), 3)
     assert tuples(cleaned, "n_removed") == [(0,), (0,)]
 
 
 def test_a_passage_in_every_document_has_no_hot_source(spark):
     docs = documents(spark, [(number, prose(0, 20)) for number in range(3000)], partitions=6)
-    links = repeated_windows.repeat_links(docs, 20).groupBy("source_id").count()
+    links = repeated_windows.repeat_chains(docs, 20).groupBy("source_id").count()
     assert tuple(links.agg(F.sum("count"), F.max("count")).first()) == (2999, 2)
 
 
 def test_a_crowded_bucket_is_matched_in_portions(monkeypatch):
     monkeypatch.setattr(repeated_windows, "_HELD_WINDOWS", 2)
     chunks = (pa.record_batch({"doc_id": [doc_id], "text": ["a b"]}) for doc_id in random.Random(0).sample(range(20), 20))
-    links = pa.Table.from_batches(repeated_windows._match(repeated_windows._fingerprint(chunks, 2, 1))).to_pylist()
+    packets = repeated_windows._match(repeated_windows._fingerprint(chunks, window=2, buckets=1), buckets=1)
+    links = pa.Table.from_batches(repeated_windows._chain(packets, window=2)).to_pylist()
     assert sorted(link["doc_id"] for link in links) == list(range(1, 20))
     assert all(link["source_id"] < link["doc_id"] for link in links)
 
