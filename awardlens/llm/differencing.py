@@ -1,15 +1,12 @@
 """Multiway number partitioning by largest differencing (Karmarkar and Karp, 1982)."""
 
 import heapq
+import math
 from bisect import bisect_left
+from typing import NamedTuple
 
 import numpy as np
 
-# A window counts as full when no more than this share of it is left.
-_FULL_WITHIN = 1 / 128
-# The rest is partitioned anew for as long as this share of the windows comes out full.
-_WORTH_REPEATING = 1 / 32
-
 
 def balance(sizes: np.ndarray, count: int) -> np.ndarray:
     """The window of each item, out of ``count`` windows whose sums are nearly equal.
@@ -52,32 +49,45 @@ def balance(sizes: np.ndarray, count: int) -> np.ndarray:
 def pack(sizes: np.ndarray, capacity: int) -> np.ndarray:
     """The window of each item, numbered from 0, such that no window holds more than ``capacity``.
 
-    The items are balanced over as few windows as could hold them. Windows that come out full are
-    set aside and the rest is balanced again. When that stops paying, the number of windows rises
-    until none exceeds the capacity.
+    The items are balanced over as few windows as could hold them. While a window exceeds the
+    capacity, their number rises in doubling steps; those that are not needed are then taken back.
     """
-    windows, rest, used = np.empty(len(sizes), np.int64), np.arange(len(sizes)), 0
-    while len(rest):
-        fewest = -(-int(sizes[rest].sum()) // capacity)
-        assigned = balance(sizes[rest], fewest)
-        sums = np.bincount(assigned, sizes[rest])
-        done = (sums <= capacity) & (sums >= capacity * (1 - _FULL_WITHIN))
-        if done.mean() < _WORTH_REPEATING or sums.max() <= capacity:
-            windows[rest] = used + _balance_within(sizes[rest], capacity, fewest)
-            break
-        settled = done[assigned]
-        windows[rest[settled]] = used + (np.cumsum(done) - 1)[assigned[settled]]
-        rest, used = rest[~settled], used + int(done.sum())
-    return windows
-
-
-def _balance_within(sizes: np.ndarray, capacity: int, fewest: int) -> np.ndarray:
-    """Add windows in doubling steps until the capacity holds, then take back those that are not needed."""
 
     def fits(count: int) -> bool:
         return count >= len(sizes) or np.bincount(balance(sizes, count), sizes).max() <= capacity
 
-    low, step = fewest, 1
+    low, step = math.ceil(sizes.sum() / capacity), 1
     while not fits(low + step - 1):
         low, step = low + step, 2 * step
     return balance(sizes, low + bisect_left(range(low, low + step - 1), True, key=fits))
+
+
+class Parts(NamedTuple):
+    """Parts of items, in the order of the items: how much of the item comes before each, and where it goes."""
+
+    items: np.ndarray
+    skipped: np.ndarray
+    sizes: np.ndarray
+    windows: np.ndarray
+
+
+def pack_with_cuts(sizes: np.ndarray, capacity: int, padding: float | None) -> Parts:
+    """Like :func:`pack`, but cut items in two so that only about the share ``padding`` stays empty.
+
+    Balanced windows differ by a few percent. What sticks out of a window is cut off, and the
+    offcuts are packed together with the windows. With ``padding=None`` nothing is cut.
+    """
+    if padding is None:
+        return Parts(np.arange(len(sizes)), np.zeros_like(sizes), sizes, pack(sizes, capacity))
+    first = balance(sizes, math.ceil(sizes.sum() / (capacity * (1 - padding))))
+    # A window's largest item lies last, so that the cut falls where it hurts least.
+    order = np.lexsort((sizes, first))
+    before = np.cumsum(sizes[order]) - sizes[order]
+    inside = np.empty_like(sizes)
+    inside[order] = np.clip(capacity - before + before[np.searchsorted(first[order], first[order])], 0, sizes[order])
+    is_cut, filled = inside < sizes, np.bincount(first, inside).astype(sizes.dtype)
+    second = pack(np.concatenate([filled, (sizes - inside)[is_cut]]), capacity)
+    halves = np.column_stack([inside, sizes - inside])
+    windows = np.column_stack([second[first], second[len(filled) + np.cumsum(is_cut) - 1]])
+    items, half = np.nonzero(halves)
+    return Parts(items, half * inside[items], halves[items, half], windows[items, half])

@@ -1,4 +1,4 @@
-"""Packing documents into training sequences with little padding and no needless cuts."""
+"""Packing documents into training sequences with little padding."""
 
 from collections.abc import Iterator
 
@@ -21,14 +21,21 @@ _SEQUENCE_BITS = 32
 
 
 def pack_documents(
-    docs: DataFrame, tokenizer_file: str, capacity: int = 2048, end_id: int = 1, group_pieces: int = GROUP_PIECES
+    docs: DataFrame,
+    tokenizer_file: str,
+    capacity: int = 2048,
+    padding: float | None = 0.005,
+    end_id: int = 1,
+    group_pieces: int = GROUP_PIECES,
 ) -> DataFrame:
     """One row per piece of a document, placed in a sequence of at most ``capacity`` ids.
 
-    A document is its ids and ``end_id``, ``doc_tokens`` in all. It is cut only where it exceeds
-    the capacity: each full-length piece is a sequence, and what remains is packed with other
-    remainders by Karmarkar-Karp differencing. A piece has the ``length`` ids from ``start`` in its
-    document, as little-endian 32-bit ``ids``, and lies at ``offset`` in sequence ``sequence_id``.
+    A document is its ids and ``end_id``, ``doc_tokens`` in all. Each full-length piece of a long
+    one is a sequence, and what remains is packed with the short ones by Karmarkar-Karp
+    differencing. To leave only about the share ``padding`` empty, some are cut once more; with
+    ``padding=None`` none is, which leaves a few percent. A piece has the ``length`` ids from
+    ``start`` in its document, as little-endian 32-bit ``ids``, and lies at ``offset`` in sequence
+    ``sequence_id``.
 
     Every input partition packs on its own, so nothing is shuffled and a retried task concerns no
     other. Sequence ids are unique but not consecutive.
@@ -38,7 +45,7 @@ def pack_documents(
     """
     rows = docs.select(F.col("doc_id").cast("long"), "text", F.spark_partition_id()).toDF("doc_id", "text", "part")
     tokenizer = share_tokenizer(docs.sparkSession, tokenizer_file)
-    return map_batches(rows, _pack, PIECES, tokenizer, capacity, end_id, group_pieces)
+    return map_batches(rows, _pack, PIECES, tokenizer, capacity, padding, end_id, group_pieces)
 
 
 def padded_sequences(pieces: DataFrame, capacity: int = 2048, pad_id: int = 0) -> DataFrame:
@@ -57,10 +64,12 @@ def padded_sequences(pieces: DataFrame, capacity: int = 2048, pad_id: int = 0) -
     )
 
 
-def _pack(batches: Batches, tokenizer: Broadcast, capacity: int, end_id: int, group_pieces: int) -> Batches:
+def _pack(
+    batches: Batches, tokenizer: Broadcast, capacity: int, padding: float | None, end_id: int, group_pieces: int
+) -> Batches:
     pieces = (_cut(chunk, tokenizer.value, capacity, end_id) for chunk in tasks.text_chunks(batches))
     used = 0
-    for group, sequences in _sequences(pieces, capacity, group_pieces):
+    for group, sequences in _sequences(pieces, capacity, padding, group_pieces):
         order = np.argsort(sequences, kind="stable")
         group, sequences = group.take(order), sequences[order]
         before = tasks.offsets_of(group["length"].to_numpy())
@@ -87,11 +96,20 @@ def _cut(docs: pa.RecordBatch, tokenizer: str, capacity: int, end_id: int) -> pa
     )
 
 
-def _sequences(pieces: Batches, capacity: int, group_pieces: int) -> Iterator[tuple[pa.RecordBatch, np.ndarray]]:
+def _sequences(
+    pieces: Batches, capacity: int, padding: float | None, group_pieces: int
+) -> Iterator[tuple[pa.RecordBatch, np.ndarray]]:
     """Groups of pieces, and each piece's sequence within its group."""
 
     def packed(group: pa.RecordBatch) -> tuple[pa.RecordBatch, np.ndarray]:
-        return group, differencing.pack(group["length"].to_numpy(), capacity)
+        parts = differencing.pack_with_cuts(group["length"].to_numpy(), capacity, padding)
+        recut = {
+            "start": group["start"].to_numpy()[parts.items] + parts.skipped,
+            "length": parts.sizes,
+            "ids": tasks.to_binary(tasks.from_binary(group["ids"], "<u4")[0], tasks.offsets_of(parts.sizes)),
+        }
+        columns = {name: recut[name] if name in recut else group[name].take(parts.items) for name in group.schema.names}
+        return pa.record_batch(columns), parts.windows
 
     held: list[pa.RecordBatch] = []
     for batch in pieces:

@@ -3,10 +3,11 @@
 from collections import Counter, defaultdict
 
 import numpy as np
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from awardlens.llm.differencing import balance, pack
+from awardlens.llm.differencing import balance, pack, pack_with_cuts
 from awardlens.llm.packing import pack_documents, padded_sequences
 from tests.llm.corpora import ODD_TEXTS, documents, prose, token_ids, with_clashing_columns
 
@@ -38,6 +39,10 @@ def test_differencing_agrees_with_merging_whole_tuples():
 def test_no_window_exceeds_the_capacity_or_stays_empty(sizes):
     sums = np.bincount(pack(np.array(sizes, np.int64), 100), sizes)
     assert ((sums > 0) & (sums <= 100)).all()
+    parts = pack_with_cuts(np.array(sizes, np.int64), 100, 0.0)
+    sums = np.bincount(parts.windows, parts.sizes)
+    assert ((sums > 0) & (sums <= 100)).all()
+    assert np.bincount(parts.items, parts.sizes).tolist() == sizes
 
 
 def test_the_window_count_rises_until_the_items_fit():
@@ -47,20 +52,25 @@ def test_the_window_count_rises_until_the_items_fit():
 
 def test_typical_lengths_leave_under_one_percent_of_padding():
     sizes = np.random.default_rng(0).lognormal(6.5, 1, 4000).astype(np.int64) % 2047 + 1
-    assert sizes.sum() > 0.99 * 2048 * len(set(pack(sizes, 2048)))
+    parts = pack_with_cuts(sizes, 2048, 0.005)
+    assert sizes.sum() > 0.99 * 2048 * len(set(parts.windows))
+    assert len(parts.items) < 1.2 * len(sizes)
 
 
-def test_every_id_lies_in_exactly_one_piece(spark):
+@pytest.mark.parametrize("padding", [None, 0.005])
+def test_every_id_lies_in_exactly_one_piece(spark, padding):
     rows = [*enumerate(ODD_TEXTS), (None, "no id"), (8, "twice"), (8, "twice"), (9, prose(0, 20_000)), (10, " a" * 127)]
     rows += [(100 + number, prose(number, number)) for number in range(150)]
-    packed = pack_documents(with_clashing_columns(documents(spark, rows)), TOKENIZER, capacity=64, group_pieces=20)
+    packed = pack_documents(with_clashing_columns(documents(spark, rows)), TOKENIZER, 64, padding, group_pieces=20)
     pieces = packed.orderBy("sequence_id", "offset").collect()
 
-    expected = Counter()
-    for doc_id, text in rows:
-        ids = np.array(token_ids(TOKENIZER, text), "<u4")
-        expected.update((doc_id, start, ids[start : start + 64].tobytes(), len(ids)) for start in range(0, len(ids), 64))
-    assert Counter((piece.doc_id, piece.start, piece.ids, piece.doc_tokens) for piece in pieces) == expected
+    docs = [(doc_id, token_ids(TOKENIZER, text)) for doc_id, text in rows]
+    assert Counter((doc_id, len(ids), *placed) for doc_id, ids in docs for placed in enumerate(ids)) == Counter(
+        (piece.doc_id, piece.doc_tokens, *placed)
+        for piece in pieces
+        for placed in enumerate(np.frombuffer(piece.ids, "<u4").tolist(), piece.start)
+    )
+    assert all(piece.start % 64 == 0 for piece in pieces) == (padding is None)
 
     sequences = defaultdict(bytes)
     for piece in pieces:
