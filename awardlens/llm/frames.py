@@ -8,6 +8,8 @@ from weakref import WeakKeyDictionary
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from awardlens.skew.joins import Lookup, broadcast_limit
+
 # A word is a run of anything but the six ASCII white space characters.
 WORD = r"[^\x20\x09-\x0D]+"
 SPACES = r"[\x20\x09-\x0D]+"
@@ -42,6 +44,12 @@ def unboxed(rows: DataFrame, /, **results: Column) -> DataFrame:
     return rows.select(*own, *(value.alias(name) for name, value in results.items()))
 
 
+def join_on_id(rows: DataFrame, lookup: Lookup, how: str = "inner") -> DataFrame:
+    """Join on ``doc_id``, which needs no salt. The lookup is broadcast only if it is small enough."""
+    fits = lookup.size <= max(broadcast_limit(rows.sparkSession), 0)
+    return rows.join(lookup.table.hint("broadcast" if fits else "merge"), "doc_id", how)
+
+
 @contextmanager
 def short_lived_shuffles(spark: SparkSession) -> Iterator[None]:
     """Have Spark free each action's shuffle files when it ends, not at some later garbage collection.
