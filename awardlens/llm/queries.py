@@ -3,8 +3,19 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from awardlens.llm import line_frequency, packing, repeated_phrases, text_stats, token_files, warc
+from awardlens.llm import (
+    decontamination,
+    line_frequency,
+    near_duplicates,
+    packing,
+    repeated_phrases,
+    text_stats,
+    token_files,
+    toxicity,
+    warc,
+)
 from awardlens.llm.frames import SPACES
+from awardlens.llm.html import main_text
 from awardlens.sources.scratch import new_folder
 
 STORAGE_TOKENIZER = "word_bpe_49k.json"
@@ -60,3 +71,29 @@ def line_quality(spark: SparkSession, data_dir: str) -> DataFrame:
         "n_removed_lines",
         "removed_chars",
     )
+
+
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each document, whether it holds an item of the benchmark, which ones, and how closely."""
+    docs, benchmark = (read_table(spark, data_dir, name) for name in ("documents", "benchmark"))
+    return decontamination.benchmark_matches(docs, benchmark).select("doc_id", "contaminated", "similarity", "item_ids")
+
+
+def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group the documents that share at least 80% of their four-word shingles, and keep the first of each."""
+    return near_duplicates.near_duplicate_groups(read_table(spark, data_dir, "documents"), shingle_words=4)
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score every document with a model that has seen neither text nor label of a held-out quarter."""
+    docs, labels = (read_table(spark, data_dir, name) for name in ("documents", "labels"))
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2
+    model = toxicity.train_from_labels(docs.where(~held_out), labels.where(~held_out))
+    predicted = (F.col("score") >= toxicity.THRESHOLD).cast("int").alias("predicted")
+    return toxicity.with_toxicity(docs, model).select("doc_id", held_out.alias("held_out"), "score", predicted)
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The article of each page, without its menus, adverts and comments."""
+    extracted = main_text.with_main_text(read_table(spark, data_dir, "pages"))
+    return extracted.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))

@@ -1,5 +1,7 @@
 """The queries on the sample tables: equal to their SQL, or to what the tokenizer itself gives."""
 
+import html
+import re
 import zlib
 
 import duckdb
@@ -8,6 +10,7 @@ import pytest
 
 from awardlens.llm import queries, queries_sql
 from tests.llm.corpora import token_ids
+from tests.llm.test_near_duplicates import brute_force
 from tests.support import assert_same_rows, tuples
 
 
@@ -49,3 +52,29 @@ def test_the_sequences_hold_the_corpus_with_little_padding(spark, sample, databa
     assert all(piece.ids_crc32 == zlib.crc32(docs[piece.doc_id][piece.start :][: piece.length]) for piece in pieces)
     assert sum(piece.length for piece in pieces) == sum(map(len, docs.values()))
     assert sum(piece.length for piece in pieces) > 0.99 * 2048 * len({piece.sequence_id for piece in pieces})
+
+
+def test_near_duplicates_are_those_of_comparing_all_pairs(spark, sample, database):
+    expected = brute_force(database.sql("SELECT doc_id, text FROM documents").fetchall(), 4)
+    assert_same_rows(tuples(queries.near_duplicate_documents(spark, sample)), expected)
+
+
+def test_leaks_are_the_documents_that_quote_an_item(spark, sample, database):
+    quoting = database.sql("SELECT DISTINCT doc_id FROM documents d JOIN benchmark b ON contains(d.text, b.text)")
+    assert_same_rows(tuples(queries.benchmark_leaks(spark, sample).where("contaminated"), "doc_id"), quoting.fetchall())
+
+
+def test_toxicity_is_recognised_in_held_out_documents(spark, data_root):
+    scores = queries.toxicity_scores(spark, f"{data_root}/sf0.1").where("held_out")
+    labelled = scores.join(queries.read_table(spark, f"{data_root}/sf0.1", "labels"), "doc_id")
+    predicted, toxic = np.array(tuples(labelled, "predicted", "toxic"), bool).T
+    assert toxic[predicted].mean() > 0.9 and predicted[toxic].mean() > 0.9
+
+
+def test_the_text_of_each_sample_page_is_its_article_element(spark, sample, database):
+    def article(page: str) -> str:
+        blocks = re.split("</?(?:p|h1)>", re.search("<article>(.*)</article>", page, re.DOTALL)[1])
+        return "\n".join(filter(None, (" ".join(html.unescape(re.sub("<.*?>", "", block)).split()) for block in blocks)))
+
+    expected = [(page_id, article(page)) for page_id, page in database.sql("SELECT page_id, html FROM pages").fetchall()]
+    assert_same_rows(tuples(queries.page_texts(spark, sample), "page_id", "text"), expected)
