@@ -1,20 +1,22 @@
 """SimHash (Charikar, 2002) of windows of text and multi-index Hamming search (Norouzi et al., 2012).
 
-All of it is built-in functions. The 64 votes of a window are counted eight to a number: lane ``k``
-holds, one per byte, the counts of bits ``k``, ``k + 8`` and so on. Votes are summed once per block
-of a stride, and blocks pairwise for the next stride, so a window only adds up a few blocks.
+All of it is built-in functions. Votes are counted sixteen to a number: lane ``k`` of a block holds,
+four bits each, how many of its features have bit ``k``, bit ``k + 4`` and so on. They are summed
+once per block, so a window only adds up a few blocks, in counters widened to a byte.
 """
 
 from collections.abc import Iterable, Sequence
 from functools import reduce
-from itertools import combinations
+from itertools import combinations, starmap
 from operator import add
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-_LANES = range(8)
+_LANES = 4
+_SIGN_BIT = -(2**63)
+_ONE_PER_NIBBLE = 0x1111111111111111
 _ONE_PER_BYTE = 0x0101010101010101
 
 
@@ -34,61 +36,73 @@ class Shape(NamedTuple):
         return self.size + self.stride - 1
 
 
-# By size. None may have more than 127 features, or a count would reach its byte's top bit.
-SHAPES = (
-    *(Shape(1, blocks) for blocks in (1, 2, 4)),
-    *(Shape(stride, blocks) for stride in (2, 4, 8, 16) for blocks in (3, 5)),
-    Shape(16, 7),
-)
+# By size. No stride may exceed 15, or a count would not fit its four bits.
+SHAPES = tuple(starmap(Shape, [(1, 1), (1, 2), (1, 4), (2, 3), (4, 2), (4, 3), (4, 5), (8, 3), (8, 5), (12, 5)]))
 
 
 def window_fingerprints(rows: DataFrame, shapes: Sequence[Shape]) -> DataFrame:
     """A row for each window of the 64-bit hashes in ``features``: its ``size``, ``start`` and ``fingerprint``."""
     others = [name for name in rows.columns if name != "features"]
     strides = sorted({shape.stride for shape in shapes})
-    for finer, stride in zip([None, *strides], strides):
-        lanes = (
-            _block_sums(F.col(f"votes_{finer}")[lane], stride // finer, lambda votes: votes)
-            if finer
-            else _block_sums(F.col("features"), stride, lambda hashed: _lane(hashed, lane))
-            for lane in _LANES
-        )
-        rows = rows.withColumn(f"votes_{stride}", F.array(*lanes))
+    for stride in strides:
+        finer = max((other for other in strides if other < stride and stride % other == 0), default=None)
+        rows = rows.withColumn(f"votes_{stride}", _block_votes(stride, finer))
     by_shape = [
         F.struct(F.lit(stride).alias("stride"), F.lit(blocks).alias("blocks"), F.col(f"votes_{stride}").alias("votes"))
         for stride, blocks in shapes
     ]
-    last = F.size(F.col("votes")[0]) - F.col("blocks")
+    last = F.size("votes") - F.col("blocks")
     windows = rows.select(*others, F.inline_outer(F.array(*by_shape))).withColumn(
         "block", F.explode(F.when(last >= 0, F.sequence(F.lit(0), last)))
     )
-    size = F.col("stride") * F.col("blocks")
-    most = max(shape.blocks for shape in shapes)
-    fingerprint = reduce(Column.bitwiseOR, (_majority(lane, size, most) for lane in _LANES))
-    return windows.select(
-        *others, size.alias("size"), (F.col("block") * F.col("stride")).alias("start"), fingerprint.alias("fingerprint")
+    # Fetching each block once, and never as null, keeps the generated method small enough for the JVM to compile.
+    no_votes = _votes(F.lit(0).cast("long") for _ in range(_LANES))
+    blocks = {
+        f"block_{step}": F.coalesce(F.when(F.col("blocks") > step, F.get("votes", F.col("block") + step)), no_votes)
+        for step in range(max(shape.blocks for shape in shapes))
+    }
+    windows = windows.withColumns(
+        {"size": F.col("stride") * F.col("blocks"), "start": F.col("stride") * F.col("block"), **blocks}
     )
+    counts = (reduce(add, (_widened(F.col(block), bit) for block in blocks)) for bit in range(8))
+    # Adding this to the counts carries those above half the size into bit 6 of their byte.
+    carry = (63 - F.shiftright("size", 1)) * F.lit(_ONE_PER_BYTE)
+    bits = (F.shiftleft(_bits(count + carry, 6, _ONE_PER_BYTE), bit) for bit, count in enumerate(counts))
+    # Were it nullable, a join on it would put a second copy of all this into a null check.
+    fingerprint = F.coalesce(reduce(lambda some, more: some.bitwiseOR(more), bits), F.lit(0))
+    return windows.select(*others, "size", "start", fingerprint.alias("fingerprint"))
 
 
-def _lane(hashed: Column, lane: int) -> Column:
-    return F.shiftright(hashed, lane).bitwiseAND(_ONE_PER_BYTE)
+def _bits(value: Column, shift: int, mask: int) -> Column:
+    return (F.shiftright(value, shift) if shift else value).bitwiseAND(mask)
 
 
-def _block_sums(values: Column, size: int, term) -> Column:
-    starts = F.when(F.size(values) >= size, F.sequence(F.lit(0), F.size(values) - size, F.lit(size)))
-    return F.transform(starts, lambda start: _sum(term(F.get(values, start + step)) for step in range(size)))
+def _votes(lanes: Iterable[Column]) -> Column:
+    return F.struct(*(F.coalesce(counts, F.lit(0)).alias(f"lane_{lane}") for lane, counts in enumerate(lanes)))
 
 
-def _majority(lane: int, size: Column, most_blocks: int) -> Column:
-    """The lane's eight bits of the fingerprint. Adding to each count carries those above half into bit 6."""
-    own = F.col("votes")[lane]
-    counts = _sum(F.when(F.col("blocks") > step, own[F.col("block") + step]).otherwise(0) for step in range(most_blocks))
-    carried = counts + (63 - F.shiftright(size, 1)) * F.lit(_ONE_PER_BYTE)
-    return F.shiftleft(_lane(carried, 6), lane)
+def _widened(votes: Column, bit: int) -> Column:
+    """The counts of bits ``bit``, ``bit + 8`` and so on, one per byte."""
+    return _bits(votes[f"lane_{bit % _LANES}"], bit - bit % _LANES, 0xF * _ONE_PER_BYTE)
 
 
-def _sum(terms: Iterable[Column]) -> Column:
-    return reduce(add, terms)
+def _block_votes(stride: int, finer: int | None) -> Column:
+    """The votes of each whole block, from those of a finer stride or else from the features."""
+    parts, count = F.col(f"votes_{finer}" if finer else "features"), stride // (finer or 1)
+
+    def counts(part: Column, lane: int) -> Column:
+        return part[f"lane_{lane}"] if finer else _bits(part, lane, _ONE_PER_NIBBLE)
+
+    def summed(start: Column) -> Column:
+        own = [F.get(parts, start + step if step else start) for step in range(count)]
+        lanes = ([counts(part, lane) for part in own] for lane in range(_LANES))
+        if stride < 8:
+            return _votes(reduce(add, terms) for terms in lanes)
+        # The top count may reach the sign bit, so that is flipped meanwhile lest the sum overflow.
+        return _votes(reduce(add, rest, first.bitwiseXOR(_SIGN_BIT)).bitwiseXOR(_SIGN_BIT) for first, *rest in lanes)
+
+    starts = F.sequence(F.lit(0), F.size(parts) - count, F.lit(count))
+    return F.transform(F.when(F.size(parts) >= count, starts), summed)
 
 
 def block_keys(fingerprint: Column, size: Column, parts: int) -> list[Column]:
