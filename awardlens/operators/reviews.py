@@ -131,6 +131,6 @@ def correction_impact(rows: DataFrame, decisions: DataFrame, terms: Sequence[Ter
     )
     sides = ("before", "after")
     totals = agencies.groupBy("term_name").agg(*(F.sum(f"amount_{side}").alias(f"all_{side}") for side in sides))
-    return with_term_totals(agencies.where(F.col("entityid").isNotNull()), totals).select(
+    return with_term_totals(agencies.where(F.col("entityid").isNotNull()), totals, terms).select(
         *agencies.columns, *(percent(f"amount_{side}", f"all_{side}").alias(f"pct_{side}") for side in sides)
     )

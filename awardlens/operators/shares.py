@@ -94,7 +94,7 @@ def _totals(tagged: DataFrame) -> DataFrame:
 
 def term_totals(rows: DataFrame, terms: Sequence[Term]) -> DataFrame:
     """Rows, spending, contracts and cancellations of every term, with zeros for an empty one."""
-    totals = with_term_totals(term_names(rows.sparkSession, terms), _totals(in_terms(rows, terms)), "left")
+    totals = with_term_totals(term_names(rows.sparkSession, terms), _totals(in_terms(rows, terms)), terms, "left")
     return _or_zero(totals, ["term_name"])
 
 
@@ -116,7 +116,7 @@ def share_report(
         _id_list(F.col("contractid")).alias("contract_ids"),
         _id_list(F.when(F.col("is_cancelled"), F.col("contractid"))).alias("cancelled_ids"),
     )
-    report = with_term_totals(categories, _totals(tagged)).withColumns(
+    report = with_term_totals(categories, _totals(tagged), terms).withColumns(
         {f"{measure}_pct": percent(measure, f"all_{measure}") for measure in ("amount", "contracts", "cancelled")}
         | {money: F.col(money).cast("double") for money in ("amount", "all_amount")}
     )
@@ -204,7 +204,7 @@ def share_changes(rows: DataFrame, terms: Sequence[Term], dimensions: Iterable[s
     term_sums = awards.groupBy("term_name").agg(money_sum("amounttopay").alias("amount"))
     totals = _beside_previous(term_sums, terms).toDF("term_name", "total", "previous_total")
     movement = F.when(F.col("previous").isNull(), "new").when(F.col("current").isNull(), "gone").otherwise("stayed")
-    return with_term_totals(_beside_previous(keyed, terms, "dimension", "name_key"), totals).select(
+    return with_term_totals(_beside_previous(keyed, terms, "dimension", "name_key"), totals, terms).select(
         "term_name",
         "dimension",
         "name_key",

@@ -120,7 +120,7 @@ def service_subtotals(rows: DataFrame, terms: Sequence[Term]) -> DataFrame:
     )
     totals = awards.groupBy("term_name").agg(F.sum("amounttopay").alias("total"))
     tier = F.when(F.col("group_key").isNull(), "term").when(F.col("service_key").isNull(), "group").otherwise("service")
-    return with_term_totals(tiers, totals).select(
+    return with_term_totals(tiers, totals, terms).select(
         "term_name",
         tier.alias("tier"),
         *(F.coalesce(key, F.lit("*")).alias(key) for key in levels[1:]),

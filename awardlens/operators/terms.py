@@ -8,8 +8,10 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-# Terms are settings: they are compiled into the plan, and totals per term are broadcast.
-MAX_TERMS = 1000
+from awardlens.skew.joins import broadcast_limit
+
+# What a term's row of totals takes in memory, beside its name.
+_TOTALS_BYTES = 256
 
 
 class Term(NamedTuple):
@@ -34,15 +36,13 @@ GOVERNOR_TERMS = (
 
 def load_terms(table: DataFrame) -> list[Term]:
     """The rows of a table of ``term_name``, ``date_from`` and ``date_to``, in order of time."""
-    rows = table.select("term_name", "date_from", "date_to").limit(MAX_TERMS + 1).collect()
+    rows = table.select("term_name", "date_from", "date_to").collect()
     return in_order(Term(*row) for row in rows)
 
 
 def in_order(terms: Iterable[Term]) -> list[Term]:
-    """The terms in order of time. Too many or overlapping terms are an error."""
+    """The terms in order of time. Overlapping terms are an error."""
     ordered = sorted(terms, key=lambda term: term.date_from)
-    if len(ordered) > MAX_TERMS:
-        raise ValueError(f"A run compares at most {MAX_TERMS} terms")
     for earlier, later in pairwise(ordered):
         if later.date_from <= earlier.date_to:
             raise ValueError(f"The terms {earlier.name!r} and {later.name!r} overlap")
@@ -90,6 +90,7 @@ def term_names(spark: SparkSession, terms: Sequence[Term]) -> DataFrame:
     return spark.range(1, numPartitions=1).select(F.explode(names).alias("term_name"))
 
 
-def with_term_totals(rows: DataFrame, totals: DataFrame, how: str = "inner") -> DataFrame:
-    """Attach a table of one row per term, which :data:`MAX_TERMS` keeps small enough to broadcast."""
-    return rows.join(F.broadcast(totals), "term_name", how)
+def with_term_totals(rows: DataFrame, totals: DataFrame, terms: Sequence[Term], how: str = "inner") -> DataFrame:
+    """Attach a table of at most one row per term. It is broadcast if that many rows fit the session's limit."""
+    fits = sum(len(term.name.encode()) + _TOTALS_BYTES for term in terms) <= broadcast_limit(rows.sparkSession)
+    return rows.join(F.broadcast(totals) if fits else totals, "term_name", how)

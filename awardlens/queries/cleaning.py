@@ -8,14 +8,14 @@ from awardlens.plans.ingest import write_faulty_rows
 from awardlens.plans.stages import write_normalized
 from awardlens.queries import inputs
 from awardlens.sources.scratch import new_folder
-from awardlens.sources.tables import read_for_rewrite, read_table
+from awardlens.sources.tables import read_as_stored, read_table
 
 CURRENT_YEAR = 2025
 
 
 def normalize_contracts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw contracts with their dates as timestamps and their contractor JSON as one label."""
-    raw = read_for_rewrite(spark, data_dir, "raw_contracts")
+    raw = read_as_stored(spark, data_dir, "raw_contracts")
     return write_normalized(raw, new_folder(spark, "normalized")).rows
 
 

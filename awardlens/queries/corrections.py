@@ -10,7 +10,7 @@ from awardlens.plans import stages
 from awardlens.queries import inputs
 from awardlens.sources.rule_files import read_rule_files
 from awardlens.sources.scratch import new_folder
-from awardlens.sources.tables import read_for_rewrite
+from awardlens.sources.tables import read_as_stored
 
 
 def parse_rule_files(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -20,7 +20,7 @@ def parse_rule_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def apply_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
     """The keyed contracts after all drop rules and then all fix rules."""
-    keyed = add_match_keys(read_for_rewrite(spark, data_dir, "contract_rows"))
+    keyed = add_match_keys(read_as_stored(spark, data_dir, "contract_rows"))
     return stages.write_fixed(keyed, inputs.rules_folder(spark, data_dir), new_folder(spark, "fixed"))
 
 
@@ -33,7 +33,7 @@ def rule_match_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def apply_review_decisions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The contracts after the drops and amount fixes of the review log."""
-    rows = read_for_rewrite(spark, data_dir, "contract_rows")
+    rows = read_as_stored(spark, data_dir, "contract_rows")
     return stages.write_reviewed(rows, inputs.decisions(spark, data_dir), new_folder(spark, "reviewed"))
 
 

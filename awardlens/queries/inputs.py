@@ -12,7 +12,7 @@ from awardlens.sources.landing import land_pages
 from awardlens.sources.partitioned import write_by_year
 from awardlens.sources.rule_files import write_rule_files
 from awardlens.sources.scratch import new_folder
-from awardlens.sources.tables import read_for_rewrite, read_table
+from awardlens.sources.tables import read_as_stored, read_table
 from awardlens.streaming.runner import page_stream, parquet_stream
 
 DELIVERIES = 3
@@ -55,7 +55,7 @@ def landing_folder(spark: SparkSession, data_dir: str) -> str:
 def raw_store(spark: SparkSession, data_dir: str) -> Store:
     """A new store that starts from the raw contracts."""
     store = Store(spark, new_folder(spark, "store"))
-    store.load_raw(read_for_rewrite(spark, data_dir, "raw_contracts"))
+    store.load_raw(read_as_stored(spark, data_dir, "raw_contracts"))
     return store
 
 
@@ -70,8 +70,8 @@ def yearly_files_folder(spark: SparkSession, data_dir: str) -> str:
     folder = new_folder(spark, "yearly-files")
     run_together(
         spark,
-        lambda: write_by_year(read_for_rewrite(spark, data_dir, "early_contracts"), f"{folder}/early"),
-        lambda: write_by_year(read_for_rewrite(spark, data_dir, "raw_contracts"), f"{folder}/raw"),
+        lambda: write_by_year(read_as_stored(spark, data_dir, "early_contracts"), f"{folder}/early"),
+        lambda: write_by_year(read_as_stored(spark, data_dir, "raw_contracts"), f"{folder}/raw"),
     )
     return folder
 

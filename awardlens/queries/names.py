@@ -6,23 +6,23 @@ from awardlens.operators import identities, networks, spellings
 from awardlens.plans import stages
 from awardlens.queries import inputs
 from awardlens.sources.scratch import new_folder
-from awardlens.sources.tables import read_for_rewrite
+from awardlens.sources.tables import read_as_stored
 
 
 def add_match_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """The contracts with a match key for agency, contractor, service and service group."""
-    return stages.write_keyed(read_for_rewrite(spark, data_dir, "contract_rows"), new_folder(spark, "keyed"))
+    return stages.write_keyed(read_as_stored(spark, data_dir, "contract_rows"), new_folder(spark, "keyed"))
 
 
 def merge_spellings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The keyed contracts with each name in the commonest spelling of its key in that year."""
-    rows = read_for_rewrite(spark, data_dir, "contract_rows")
+    rows = read_as_stored(spark, data_dir, "contract_rows")
     return stages.write_merged(rows, new_folder(spark, "merged")).rows
 
 
 def merge_spellings_across_years(spark: SparkSession, data_dir: str) -> DataFrame:
     """The contracts with one spelling per name over all years, for reports that span years."""
-    rows = read_for_rewrite(spark, data_dir, "contract_rows")
+    rows = read_as_stored(spark, data_dir, "contract_rows")
     merged, _ = stages.write_merged(rows, new_folder(spark, "merged"), across_years=True)
     return merged.select(*rows.columns)
 

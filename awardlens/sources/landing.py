@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from awardlens.schema import FETCH_PAGES
 
-OPTIONS = {"mode": "FAILFAST", "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]"}
+# By default the JSON reader refuses a text, and so a body, of over 20 million characters.
+OPTIONS = {"mode": "FAILFAST", "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]", "maxStringLen": 2**31 - 1}
 
 
 def land_pages(pages: DataFrame, folder: str) -> None:

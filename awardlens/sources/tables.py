@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from awardlens import schema
-from awardlens.sources import files
 
 SCHEMAS = {
     "contract_rows": schema.CONTRACTS,
@@ -17,24 +16,12 @@ SCHEMAS = {
     "search_requests": schema.SEARCH_REQUESTS,
 }
 
-# With less Parquet than this for each core, a scan has too few row groups to keep them all busy.
-_BYTES_PER_CORE = 2 * 1024 * 1024
-
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """A table under its declared schema."""
     return spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
 
 
-def read_for_rewrite(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """A contracts table with the columns it really has, for a job that writes it out by year.
-
-    A table too small to be scanned in parallel is dealt out by year first. A larger one is
-    never shuffled for this.
-    """
-    path = f"{data_dir}/{name}.parquet"
-    rows = spark.read.parquet(path)
-    cores = spark.sparkContext.defaultParallelism
-    if files.size_of(spark, path) < cores * _BYTES_PER_CORE:
-        return rows.repartitionById(cores, schema.YEAR)
-    return rows
+def read_as_stored(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """A table with the columns it really has, for a job that passes further ones through."""
+    return spark.read.parquet(f"{data_dir}/{name}.parquet")

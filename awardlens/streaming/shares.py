@@ -49,16 +49,16 @@ def track_shares(rows: DataFrame, terms: Sequence[Term], dimension: str, path: s
     )
 
     def write_batch(all_lines: DataFrame, _: int) -> None:
-        _shares(stash(all_lines)).write.mode("overwrite").parquet(path)
+        _shares(stash(all_lines), terms).write.mode("overwrite").parquet(path)
 
     run_available(running, checkpoint, write_batch, "complete")
     spark = rows.sparkSession
-    return read_parquet(spark, path, struct_of(_shares(empty_frame(spark, running.schema)).schema))
+    return read_parquet(spark, path, struct_of(_shares(empty_frame(spark, running.schema), terms).schema))
 
 
-def _shares(lines: DataFrame) -> DataFrame:
+def _shares(lines: DataFrame, terms: Sequence[Term]) -> DataFrame:
     is_total = F.col("category").isNull()
     totals = lines.where(is_total).select("term_name", *(F.col(name).alias(f"all_{name}") for name in _MEASURES))
     columns = [column for name in _MEASURES for column in (name, percent(name, f"all_{name}").alias(f"{name}_pct"))]
-    report = with_term_totals(lines.where(~is_total), totals).select(*_LINE, *columns)
+    report = with_term_totals(lines.where(~is_total), totals, terms).select(*_LINE, *columns)
     return report.withColumn("amount", F.col("amount").cast("double"))
