@@ -4,7 +4,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from awardlens.functions.binding import column_function, let
-from awardlens.functions.json_text import json_type, parse_whole
+from awardlens.functions.json_text import as_written, is_object, pad_braces, parse_whole, protect_numbers, unescape_pairs
 from awardlens.functions.keys import PARTY_SEPARATOR
 
 # Spark resolves struct fields ignoring case, so the two spellings are renamed by a cast.
@@ -19,30 +19,34 @@ def _first_filled(preferred: Column, fallback: Column) -> Column:
     return F.when(preferred != "", preferred).otherwise(fallback)
 
 
-def _object_names(text: Column) -> Column:
-    """The names in an object or a list of objects, read in one parse."""
-    objects = F.when(text.startswith("[{"), parse_whole(text, f"array<{_NAMED_OBJECT}>")).when(
-        text.startswith("{"),
-        let(parse_whole(text, _NAMED_OBJECT), lambda one: F.when(one.isNotNull(), F.array(one))),
-    )
-    return F.transform(
-        objects.cast(_RENAMED_OBJECTS), lambda item: _first_filled(item["preferred"], item["fallback"])
-    )
+def _object_names(objects: Column) -> Column:
+    """The names in a list of nothing but objects, read in one parse."""
+    parsed = parse_whole(objects, f"array<{_NAMED_OBJECT}>").cast(_RENAMED_OBJECTS)
+    return F.transform(parsed, lambda item: _first_filled(item["preferred"], item["fallback"]))
+
 
+def _item_name(item: Column, padded: Column) -> Column:
+    return F.when(is_object(padded), F.get(_object_names(_listed(item)), 0)).otherwise(item)
 
-def _item_name(item: Column) -> Column:
-    preferred, fallback = (F.try_variant_get(item, path, "string") for path in ("$.Name", "$.name"))
-    named = _first_filled(preferred, fallback)
-    return F.when(json_type(item) == "object", named).otherwise(item.try_cast("string"))
 
+def _listed(json: Column) -> Column:
+    return F.concat(F.lit("["), json, F.lit("]"))
 
-def _mixed_names(text: Column) -> Column:
+
+def _names(text: Column) -> Column:
     """The names in any JSON value, where a value that is no list counts as a list of one."""
-    items = let(
-        parse_whole(text, "variant"),
-        lambda value: F.when(value.isNotNull(), F.coalesce(value.try_cast("array<variant>"), F.array(value))),
-    )
-    return F.when(text.rlike(_JSON_START), F.transform(items, _item_name))
+    is_list = text.rlike(r"^\s*\[")
+
+    def in_list(items: Column) -> Column:
+        texts = (parse_whole(json, "array<string>") for json in (items, pad_braces(items)))
+        return F.coalesce(F.when(items.startswith("[{"), _object_names(items)), F.zip_with(*texts, _item_name))
+
+    names = let(protect_numbers(F.when(is_list, text).otherwise(_listed(text))), in_list)
+    return F.when(text.rlike(_JSON_START), let(names, lambda found: F.when(is_list | (F.size(found) == 1), found)))
+
+
+def _spelled(name: Column) -> Column:
+    return let(F.when(name.rlike(r"^[\[{]"), unescape_pairs(name)).otherwise(name), as_written)
 
 
 @column_function
@@ -53,7 +57,7 @@ def contractor_label(text: Column) -> Column:
     for themselves. JSON without any name gives null; text that is not JSON is kept as it is.
     """
     parsed = let(
-        F.array_compact(F.coalesce(_object_names(text), _mixed_names(text))),
+        F.transform(F.array_compact(_names(text)), _spelled),
         lambda names: F.when(names.isNull(), text).when(F.size(names) > 0, F.array_join(names, PARTY_SEPARATOR)),
     )
     return let(F.regexp_extract(text, _ONE_PLAIN_NAME, 1), lambda name: _first_filled(name, parsed))

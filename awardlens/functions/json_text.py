@@ -1,5 +1,7 @@
 """Strict JSON reading on top of ``from_json``."""
 
+import secrets
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -11,28 +13,58 @@ _STRICT = {
     "columnNameOfCorruptRecord": "corrupt",
 }
 _ESCAPED_PAIR = r"\\uD[89AB]\p{XDigit}{2}\\uD[C-F]\p{XDigit}{2}"
+# Drawn anew in every run, so that no text can hold it.
+_MARK = f"m{secrets.token_hex(10)}"
+# All from the last match up to a number that is no plain integer, with strings skipped whole; then that number.
+_NEXT_FRACTION = (
+    r'\G((?:"(?:[^"\\]++|\\.)*+"|[^"\d-]++|(?:0|-?[1-9]\d*+)(?![.eE]))*+)'
+    r"(-?(?:0|[1-9]\d*+)(?:\.\d++)?+(?:[eE][-+]?\d++)?+)(?!\s*:)"
+)
 
 
 def parse_whole(text: Column, data_type: str) -> Column:
     """The JSON value in ``text``, or null unless all of the text is one value of that type.
 
     Spark's parsers stop after the first value and accept partial results. Nesting the text in a
-    document with a closing field makes them read, and so check, every character.
+    document with a closing field makes them read, and so check, every character. The text cannot
+    close or reopen that document, because it does not know the names of its fields.
     """
     document = F.from_json(
-        F.concat(F.lit('{"value":[['), text, F.lit(']],"closed":true}')),
-        f"value array<array<{data_type}>>, closed boolean, corrupt string",
+        F.concat(F.lit(f'{{"{_MARK}":{{"value":['), text, F.lit(f'],"{_MARK}":[]}}}}')),
+        f"{_MARK} map<string,array<{data_type}>>, corrupt string",
         _STRICT,
     )
 
     def only_value(parsed: Column) -> Column:
-        values = F.get(parsed["value"], 0)
-        single = (F.size(parsed["value"]) == 1) & (F.size(values) == 1)
-        return F.when(parsed["closed"] & parsed["corrupt"].isNull() & single, F.get(values, 0))
+        fields = parsed[_MARK]
+        is_whole = (F.size(fields) == 2) & fields[_MARK].isNotNull() & (F.size(fields["value"]) == 1)
+        return F.when(is_whole & parsed["corrupt"].isNull(), F.get(fields["value"], 0))
 
     return let(document, only_value)
 
 
+def protect_numbers(json: Column) -> Column:
+    """Turn the numbers that Spark would respell, by way of a double, into marked strings."""
+    return F.regexp_replace(json, _NEXT_FRACTION, f'$1"{_MARK}$2{_MARK}"')
+
+
+@column_function
+def as_written(value: Column) -> Column:
+    """Undo :func:`protect_numbers` in a value that was read as text, be it a number or nested JSON."""
+    unquoted = F.replace(F.replace(value, F.lit(f'"{_MARK}')), F.lit(f'{_MARK}"'))
+    return F.when(value.contains(_MARK), F.replace(unquoted, F.lit(_MARK))).otherwise(value)
+
+
+def pad_braces(json: Column) -> Column:
+    """Put a space after each opening brace. Once values are read as text, only strings still have it."""
+    return F.regexp_replace(json, r"\{|\\u007[bB]", "$0 ")
+
+
+def is_object(padded_value: Column) -> Column:
+    """Whether a value from :func:`pad_braces` is an object, and not a string that looks like one."""
+    return padded_value.startswith("{") & ~padded_value.startswith("{ ")
+
+
 def json_type(value: Column) -> Column:
     """A variant's JSON type: null, boolean, number, string, array or object."""
     return let(

@@ -4,10 +4,9 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from awardlens.functions.binding import column_function, let
-from awardlens.functions.json_text import json_type, parse_whole
+from awardlens.functions.json_text import is_object, pad_braces, parse_whole, protect_numbers
 
 _COUNTS = "recordsFiltered:variant,recordsTotal:variant"
-_LONG_AMOUNT = r'("AmountToPay"\s*:\s*)(?=[-.\d]{16})(-?(?:0|[1-9]\d*)\.\d+(?:[eE][-+]?\d+)?)'
 
 
 @column_function
@@ -48,17 +47,18 @@ def page_counts(body: Column) -> Column:
 def page_items(body: Column, value_type: str) -> Column:
     """A page's ``data`` list as maps from field to ``value_type``; an item that is no object is null."""
     record = f"map<string,{value_type}>"
-    if value_type == "string":
-        # Spark turns a bare fraction into text by way of a double, which a long amount does not fit.
-        body = F.when(body.rlike(_LONG_AMOUNT), F.regexp_replace(body, _LONG_AMOUNT, '$1"$2"')).otherwise(body)
 
-    def listed(item_type: str) -> Column:
-        return parse_whole(body, f"struct<data:array<{item_type}>>")["data"]
+    def listed(text: Column, item_type: str) -> Column:
+        return parse_whole(text, f"struct<data:array<{item_type}>>")["data"]
 
-    def objects_only(typed: Column) -> Column:
-        def read(text: Column, place: Column) -> Column:
-            return F.when(~json_type(F.get(typed, place)).eqNullSafe("string"), parse_whole(text, record))
+    def if_object(item: Column, padded: Column) -> Column:
+        return F.when(is_object(padded), parse_whole(item, record))
 
-        return F.transform(listed("string"), read)
+    one_by_one = F.zip_with(listed(body, "string"), listed(pad_braces(body), "string"), if_object)
+    return F.coalesce(listed(body, record), one_by_one)
 
-    return F.coalesce(listed(record), let(listed("variant"), objects_only))
+
+@column_function
+def page_texts(body: Column) -> Column:
+    """:func:`page_items` with each value as text, to be passed through ``as_written``."""
+    return let(protect_numbers(body), lambda protected: page_items(protected, "string"))

@@ -1,12 +1,12 @@
 """From the result pages of a download to raw contract rows."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from awardlens.functions.json_text import json_type, unescape_pairs
+from awardlens.functions.json_text import as_written, json_type, unescape_pairs
 from awardlens.functions.numbers import parse_integer, parse_json_amount
-from awardlens.functions.page_bodies import is_readable, page_items
-from awardlens.schema import RAW_CONTRACTS, YEAR
+from awardlens.functions.page_bodies import is_readable, page_items, page_texts
+from awardlens.schema import FETCH_PAGES, RAW_CONTRACTS, YEAR
 from awardlens.skew.joins import Lookup, as_lookup, join_lookup
 from awardlens.sources.scratch import stash
 
@@ -53,28 +53,37 @@ def pages_of(pages: DataFrame, fetches: Lookup) -> DataFrame:
     return distinct_pages(join_lookup(pages.select(*PAGE_ID, "body"), fetches, ["fetch_id"]))
 
 
-def unreadable_pages(pages: DataFrame) -> DataFrame:
-    """The pages whose body is no JSON object, once each."""
-    return distinct_pages(pages.where(~is_readable("body")))
+def parsed_pages(pages: DataFrame) -> DataFrame:
+    """Pages with their items ``listed``, which keep their ``body`` only if they have no list.
+
+    Stored, they serve both :func:`page_records` and :func:`unreadable_pages` with one parse.
+    """
+    parsed = pages.withColumn("listed", page_texts("body"))
+    return parsed.withColumn("body", F.when(F.col("listed").isNull(), F.col("body")))
+
+
+def unreadable_pages(parsed: DataFrame) -> DataFrame:
+    """Those of the :func:`parsed_pages` whose body is no JSON object."""
+    return parsed.where(F.col("listed").isNull() & ~is_readable("body")).select(*FETCH_PAGES.names)
 
 
-def _records(pages: DataFrame, value_type: str) -> DataFrame:
+def _records(pages: DataFrame, listed: Column) -> DataFrame:
     """The pages' other columns, ``item_no`` and ``record`` for each non-empty object they list."""
-    others = [column for column in pages.columns if column != "body"]
-    items = pages.select(*others, F.posexplode(page_items("body", value_type)).alias("item_no", "record"))
+    items = pages.select(*pages.drop("body", "listed").columns, F.posexplode(listed).alias("item_no", "record"))
     return items.where(F.size("record") > 0).withColumn("item_no", F.col("item_no") + 1)
 
 
 def page_records(pages: DataFrame) -> DataFrame:
-    """One raw row per record of the given pages, with ``item_no`` and the pages' other columns.
+    """One raw row per record of the given pages, parsed or not, with ``item_no`` and their other columns.
 
-    Values stay as they came, apart from the ids and the amount. Fields that no column takes are
-    kept in the map ``extra``.
+    Values stay as they were written, apart from the ids and the amount. Fields that no column
+    takes are kept in the map ``extra``.
     """
-    columns = {field.lower(): _READERS.get(field, F.col)(f"record.{field}") for field in RECORD_FIELDS}
-    records = _records(pages, "string")
+    records = _records(pages, F.col("listed") if "listed" in pages.columns else page_texts("body"))
     extra = F.map_filter("record", lambda field, _: ~field.isin(*RECORD_FIELDS))
-    return records.withColumns(columns | {"extra": extra}).drop("record")
+    texts = {field.lower(): as_written(f"record.{field}") for field in RECORD_FIELDS}
+    spelled = records.withColumns(texts | {"extra": F.transform_values(extra, lambda _, value: as_written(value))})
+    return spelled.withColumns({field.lower(): read(field.lower()) for field, read in _READERS.items()}).drop("record")
 
 
 def field_inventory(pages: DataFrame) -> DataFrame:
@@ -87,7 +96,7 @@ def field_inventory(pages: DataFrame) -> DataFrame:
         lambda entry: F.struct(entry["key"].alias("field_name"), json_type(entry["value"]).alias("json_type")),
     )
     counts = stash(
-        _records(pages, "variant")
+        _records(pages, page_items("body", "variant"))
         .select(YEAR, F.posexplode(F.array_distinct(fields)).alias("place", "field"))
         .groupBy(YEAR, "field.field_name", "field.json_type")
         .agg(F.count("*").alias("records"), F.count_if(F.col("place") == 0).alias("as_first_field"))

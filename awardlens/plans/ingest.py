@@ -10,14 +10,22 @@ from pyspark.sql.types import NumericType, StructType
 from awardlens.functions.numbers import parse_plain_amount
 from awardlens.operators import quality
 from awardlens.operators.normalize import normalize
-from awardlens.operators.pages import RECORD_COLUMNS, fetch_lookup, page_records, pages_of, unreadable_pages
+from awardlens.operators.pages import (
+    RECORD_COLUMNS,
+    distinct_pages,
+    fetch_lookup,
+    page_records,
+    parsed_pages,
+    unreadable_pages,
+)
 from awardlens.parallel import run_together
 from awardlens.plans.outcome import Outcome, report_run
 from awardlens.plans.store import Store
 from awardlens.schema import CONTRACTS, DATE_COLUMNS, RAW_CONTRACTS, YEAR
+from awardlens.skew.joins import join_lookup
 from awardlens.sources.landing import read_pages
 from awardlens.sources.partitioned import write_by_year, write_table
-from awardlens.sources.scratch import scope
+from awardlens.sources.scratch import scope, stash
 from awardlens.sources.yearly_files import read_by_schema
 
 
@@ -27,14 +35,15 @@ def ingest_pages(landing: str, runs: DataFrame, path: str, rejects_path: str) ->
 
     Unreadable pages are set aside in a table of their own. Returns the raw table as read back.
     """
-    pages = read_pages(runs.sparkSession, landing)
+    pages = distinct_pages(read_pages(runs.sparkSession, landing))
+    parsed, fetches = run_together(runs.sparkSession, lambda: stash(parsed_pages(pages)), lambda: fetch_lookup(runs))
 
     def write_records() -> DataFrame:
-        records = page_records(pages_of(pages, fetch_lookup(runs)))
+        records = page_records(join_lookup(parsed, fetches, ["fetch_id"]))
         return write_by_year(records.select(*RECORD_COLUMNS, "extra"), path)
 
     def write_rejects() -> None:
-        unreadable_pages(pages).write.mode("overwrite").parquet(rejects_path)
+        unreadable_pages(parsed).write.mode("overwrite").parquet(rejects_path)
 
     stored, _ = run_together(runs.sparkSession, write_records, write_rejects)
     return stored

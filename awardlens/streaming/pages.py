@@ -10,6 +10,7 @@ from awardlens.operators.pages import (
     distinct_pages,
     fetch_lookup,
     page_records,
+    parsed_pages,
     unreadable_pages,
 )
 from awardlens.parallel import run_together
@@ -36,7 +37,8 @@ def ingest_pages(pages: DataFrame, runs: DataFrame, path: str, rejects_path: str
     ledger_path = f"{checkpoint}/seen_pages"
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        arrived, ids = stash_and_measure(distinct_pages(batch), first=F.min("fetch_id"), last=F.max("fetch_id"))
+        parsed = parsed_pages(distinct_pages(batch))
+        arrived, ids = stash_and_measure(parsed, first=F.min("fetch_id"), last=F.max("fetch_id"))
         ledger = read_batches(batch.sparkSession, ledger_path, batch.select(*PAGE_ID).schema)
         seen = ledger.where((F.col("batch_id") < batch_id) & F.col("fetch_id").between(ids["first"], ids["last"]))
         new = arrived.join(seen, list(PAGE_ID), "left_anti")

@@ -7,6 +7,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
+from awardlens.operators.pages import page_records
 from awardlens.operators.search import search
 from awardlens.operators.terms import Term
 from awardlens.plans.cleaning import clean
@@ -47,6 +48,15 @@ def test_ingest_keeps_values_exact_and_sets_bad_pages_aside(spark, tmp_path):
     assert tuples(spark.read.parquet(rejects), "fetch_id", "page_no", "body") == [(1, 2, "<html>")]
 
 
+def test_numbers_in_text_columns_stay_as_they_were_written(spark):
+    body = """{"data": ["{\\"ContractId\\": 1}", {"ContractNumber": 2021.10, "DateOfGrant": 1735790400000.0,
+        "Service": "1.50 \\" 2.50", "Contractors": [0.50, 12345678901234567890.12], "Rate": 1e2, "x": 1, "x": 1}]}"""
+    pages = fetch_pages(spark, {"body": body}, {"body": '{"data":[{"a":1}]}]],"closed":true} junk'})
+    (row,) = page_records(pages).collect()
+    assert (row.item_no, row.contractnumber, row.dateofgrant) == (2, "2021.10", "1735790400000.0")
+    assert (row.service, row.contractors, row.extra["Rate"]) == ('1.50 " 2.50', "[0.50,12345678901234567890.12]", "1e2")
+
+
 def test_yearly_files_of_differing_schemas_become_one_table(spark, tmp_path):
     pq.write_table(pa.table({"DateOfGrant": [1100000000], "AmountToPay": [" 5.005 "]}), tmp_path / "c_2004.parquet")
     recent = pa.table({"DateOfGrant": ["1/2/2025"], "AmountToPay": [7], "FundId": [3]})

@@ -105,9 +105,16 @@ def test_contractor_labels(spark):
         '["A",7,null,true,["x"]]': 'A; 7; true; ["x"]',
         ' [ {"Name": 12} ]\n': "12",
         " 123 ": "123",
+        '["A",100.10,1.0,-0,2E+3,"1.50"]': "A; 100.10; 1.0; -0; 2E+3; 1.50",
+        '[{"Name":12345678.5}]': "12345678.5",
+        '["A",[{"b":0.50,"a":2}]]': 'A; [{"b":0.50,"a":2}]',
+        '["A",{"Name":"B","x":1,"x":2}]': "A; B",
+        ' [{"Name":"B","x":1,"x":2}]': "B",
+        '["\\u007b}"]': "{}",
     }
     nameless = ['[{"Name":""}]', '{"NAME":"A"}', "[]", "{}", "null", None]
     not_json = ["Acme Inc", "123 Corp", "007", "", '"A","B"', '["A"] x', '["A"]]', "['A']", "[NaN]", '[{"Name":"A"']
+    not_json += ['{"Name":"A"}]],"closed":true} junk', '"A"],"x":["B"', '"A"],"value":["B"', '"A"]}}', "{1.5:2}", "01.5"]
     check(spark, contractor_label, expected | dict.fromkeys(nameless) | {text: text for text in not_json})
 
 
