@@ -1,10 +1,12 @@
 """Each cleaning step as a job of its own, over any table that has the columns it needs.
 
 Other columns pass through. Every job replaces the years it is given, by default those of its
-input, and returns the output table as read back.
+input, also a year that is stored but empty, and returns the output table as read back.
 """
 
+import re
 from collections.abc import Sequence
+from itertools import product
 from typing import Literal
 
 from pyspark.sql import DataFrame
@@ -15,7 +17,7 @@ from awardlens.operators import normalize, spellings
 from awardlens.operators.corrections import load_corrections
 from awardlens.operators.reviews import apply_decisions
 from awardlens.plans.outcome import Outcome, report_run
-from awardlens.schema import YEAR
+from awardlens.schema import NAME_COLUMNS, YEAR
 from awardlens.sources import files
 from awardlens.sources.partitioned import compacted, read_parquet, replace_partitions, write_by_year
 from awardlens.sources.rule_files import read_rule_files
@@ -24,8 +26,19 @@ from awardlens.sources.scratch import measuring, scope
 Years = Sequence[int] | None
 
 
-def _years_of(rows: DataFrame) -> list[int]:
-    return sorted(year for (year,) in rows.select(YEAR).distinct().collect())
+def _years_of(rows: DataFrame, wanted: Years) -> list[int]:
+    """The wanted years that have rows, or that are stored without any in the folder that ``rows`` reads."""
+    years = {year for (year,) in _in_years(rows, wanted).select(YEAR).distinct().collect()}
+    others: dict[int, list[str]] = {}
+    for path in rows.inputFiles():
+        if (folder := re.search(rf"/{YEAR}=(-?\d+)/", path)) and int(folder[1]) not in years:
+            others.setdefault(int(folder[1]), []).append(path)
+    asked = {year: paths for year, paths in others.items() if wanted is None or year in wanted}
+    return sorted(years | {year for year, paths in asked.items() if rows.sparkSession.read.parquet(*paths).isEmpty()})
+
+
+def _in_years(rows: DataFrame, years: Years) -> DataFrame:
+    return rows if years is None else rows.where(F.col(YEAR).isin(list(years)))
 
 
 def require_years(wanted: Sequence[int], present: Sequence[int]) -> None:
@@ -34,60 +47,59 @@ def require_years(wanted: Sequence[int], present: Sequence[int]) -> None:
         raise FileNotFoundError(f"No input for the years {', '.join(map(str, missing))}")
 
 
-def _chosen(rows: DataFrame, years: Years) -> DataFrame:
-    if years is None:
-        return rows
-    rows = rows.where(F.col(YEAR).isin(list(years)))
-    require_years(years, _years_of(rows))
-    return rows
-
-
-def _years_to_replace(rows: DataFrame, path: str) -> list[int]:
-    """For jobs that drop rows: a stored year must be replaced even if none of its rows is left."""
-    return _years_of(rows) if files.exists(rows.sparkSession, path) else []
+def _chosen(rows: DataFrame, years: Years, path: str) -> tuple[DataFrame, list[int]]:
+    """The rows of the years, and the years that must be replaced in ``path`` even if they get no row."""
+    if years is None and not files.exists(rows.sparkSession, path):
+        return rows, []
+    present = _years_of(rows, years)
+    require_years(years or [], present)
+    return _in_years(rows, years), present
 
 
 def write_normalized(
     rows: DataFrame, path: str, years: Years = None, unit: EpochUnit = "auto", free_text: bool = False
 ) -> Outcome:
     """Type the dates and flatten the contractors. Reports the changed cells per column."""
-    paired = normalize.normalize_keeping_originals(_chosen(rows, years), unit, free_text)
+    rows, years = _chosen(rows, years, path)
+    paired = normalize.normalize_keeping_originals(rows, unit, free_text)
     paired, changes = measuring(paired, rows=F.count("*"), **normalize.changed_cells(paired))
-    stored = write_by_year(normalize.drop_originals(paired), path)
+    stored = write_by_year(normalize.drop_originals(paired), path, years)
     return Outcome(stored, report_run(rows.sparkSession, path, changes.get))
 
 
 def write_keyed(rows: DataFrame, path: str, years: Years = None, strip: Literal["all", "first"] = "all") -> DataFrame:
     """Add the four match keys. Missing name columns fail the job before it writes."""
-    return write_by_year(_chosen(spellings.add_match_keys(rows, strip=strip), years), path)
+    keyed, years = _chosen(spellings.add_match_keys(rows, strip=strip), years, path)
+    return write_by_year(keyed, path, years)
 
 
 @scope()
 def write_merged(rows: DataFrame, path: str, years: Years = None, across_years: bool = False) -> Outcome:
     """Merge spellings, per year by default. Reports keys, contested keys and updated rows per column."""
-    rows = _chosen(rows, years)
+    rows, years = _chosen(rows, years, path)
     vote = spellings.vote(rows, scope=[] if across_years else [YEAR])
-    stored = write_by_year(vote.apply(rows), path)
+    stored = write_by_year(vote.apply(rows), path, years)
     return Outcome(stored, report_run(rows.sparkSession, path, vote.figures))
 
 
 def write_canonical_spellings(rows: DataFrame, path: str, years: Years = None) -> DataFrame:
     """Write the lookup from match keys to winning spellings, by name column and year."""
-    lookup = spellings.canonical_spellings(_chosen(rows, years))
-    replace_partitions(compacted(lookup, "column_name", YEAR), path, ["column_name", YEAR])
+    rows, years = _chosen(rows, years, path)
+    lookup, folders = spellings.canonical_spellings(rows), ["column_name", YEAR]
+    replace_partitions(compacted(lookup, *folders), path, folders, product(NAME_COLUMNS, years))
     return read_parquet(rows.sparkSession, path, lookup.schema)
 
 
 @scope()
 def write_fixed(rows: DataFrame, rules_path: str, path: str, years: Years = None) -> DataFrame:
     """Apply the rule files. A rule on an unknown column fails the job before it writes."""
-    rows = _chosen(rows, years)
+    rows, years = _chosen(rows, years, path)
     corrections = load_corrections(read_rule_files(rows.sparkSession, rules_path), rows.schema)
-    return write_by_year(corrections.apply(rows), path, _years_to_replace(rows, path))
+    return write_by_year(corrections.apply(rows), path, years)
 
 
 @scope()
 def write_reviewed(rows: DataFrame, decisions: DataFrame, path: str, years: Years = None) -> DataFrame:
     """Apply the whole review log to the uncorrected rows, so that a rerun gives the same table."""
-    rows = _chosen(rows, years)
-    return write_by_year(apply_decisions(rows, decisions), path, _years_to_replace(rows, path))
+    rows, years = _chosen(rows, years, path)
+    return write_by_year(apply_decisions(rows, decisions), path, years)

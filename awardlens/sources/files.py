@@ -58,6 +58,13 @@ def size_of(spark: SparkSession, path: str) -> int:
     return system.getContentSummary(location).getLength()
 
 
+def move(spark: SparkSession, source: str, target: str) -> None:
+    """Move a file to a new name on the same file system."""
+    (system, old), (_, new) = _locate(spark, source), _locate(spark, target)
+    if not (system.mkdirs(new.getParent()) and system.rename(old, new)):
+        raise OSError(f"Could not move {source} to {target}")
+
+
 def read_note(spark: SparkSession, path: str) -> dict:
     """A small JSON note kept beside a table. One that is absent or was cut off says nothing."""
     system, location = _locate(spark, path)

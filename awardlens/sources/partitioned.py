@@ -3,11 +3,13 @@
 import re
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from awardlens.parallel import run_together
 from awardlens.schema import YEAR, require_columns
 from awardlens.sources import files
 
@@ -47,13 +49,19 @@ def replace_partitions(
     before = files.files_by_folder(spark, path, len(columns))
     rows.write.mode("overwrite").option("partitionOverwriteMode", "DYNAMIC").partitionBy(*columns).parquet(path)
     after = files.files_by_folder(spark, path, len(columns))
-    for folder in folders:
-        if after.get(folder) == before.get(folder):
-            empty_frame(spark, rows.schema).drop(*columns).write.mode("overwrite").parquet(f"{path}/{folder}")
+    stale = [folder for folder in folders if after.get(folder) == before.get(folder)]
+    _empty_folders(spark, rows.drop(*columns).schema, [f"{path}/{folder}" for folder in stale])
     if not after and not files.names_in(spark, path):
         empty_frame(spark, rows.schema).write.mode("append").parquet(path)
 
 
+def _empty_folders(spark: SparkSession, schema: StructType, folders: Sequence[str]) -> None:
+    def empty(folder: str) -> None:
+        empty_frame(spark, schema).write.mode("overwrite").parquet(folder)
+
+    run_together(spark, *(partial(empty, folder) for folder in folders))
+
+
 @dataclass(frozen=True)
 class PartitionedTable:
     """A Parquet folder partitioned by one integer column, by default the grant year."""
@@ -95,25 +103,41 @@ class PartitionedTable:
         expected = [(partition,) for partition in partitions]
         replace_partitions(rows.select(*self.schema.names), self.path, [self.column], expected)
 
+    def clear(self, partitions: Iterable[int]) -> None:
+        """Leave the partitions stored, but without rows."""
+        columns = StructType([field for field in self.schema if field.name != self.column])
+        _empty_folders(self.spark, columns, [f"{self.path}/{self.column}={partition}" for partition in partitions])
+
+    def append(self, rows: DataFrame) -> None:
+        """Add rows to their partitions."""
+        rows.select(*self.schema.names).write.mode("append").partitionBy(self.column).parquet(self.path)
+
     def rewrite(self, rows: DataFrame, partitions: Iterable[int]) -> None:
-        """:meth:`replace` for rows computed from this very table, whose old rows exist nowhere else.
+        """Replace partitions by rows computed from this very table, whose old rows exist nowhere else.
 
-        The new rows are stored beside the table and noted as pending before any partition is
-        touched. If the run stops after that, :meth:`finish_rewrite` completes it.
+        The new rows are written once, beside the table, and noted as pending. Only then are the
+        partitions cleared and the new files moved in. If the run stops in between,
+        :meth:`finish_rewrite` completes it.
         """
         staging = files.OwnFolder(self.spark, f"{self.path}/_staging", "rewrite")
         rows.select(*self.schema.names).write.partitionBy(self.column).parquet(staging.path)
-        pending = {"staging": staging.path.removeprefix(f"{self.path}/"), "partitions": list(partitions)}
+        pending = {"staging": staging.path.removeprefix(f"{self.path}/"), "to_clear": list(partitions)}
         files.write_note(self.spark, self._pending_note, pending)
         self.finish_rewrite()
         staging.remove()
 
     def finish_rewrite(self) -> None:
         """Complete a pending :meth:`rewrite`. A job calls this before it reads the table."""
-        if pending := files.read_note(self.spark, self._pending_note):
-            staged = self.spark.read.schema(self.schema).parquet(f"{self.path}/{pending['staging']}")
-            self.replace(staged, pending["partitions"])
-            files.write_note(self.spark, self._pending_note, {})
+        if not (pending := files.read_note(self.spark, self._pending_note)):
+            return
+        staging = f"{self.path}/{pending['staging']}"
+        if not files.exists(self.spark, cleared := f"{staging}/_cleared.json"):
+            self.clear(pending["to_clear"])
+            files.write_note(self.spark, cleared, {})
+        staged = files.names_in(self.spark, staging, depth=2)
+        moves = (partial(files.move, self.spark, f"{staging}/{name}", f"{self.path}/{name}") for name in staged)
+        run_together(self.spark, *moves)
+        files.write_note(self.spark, self._pending_note, {})
 
     @property
     def _pending_note(self) -> str:

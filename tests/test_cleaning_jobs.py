@@ -53,6 +53,24 @@ def test_a_single_stage_fails_on_a_year_without_input(raw, tmp_path):
         stages.write_merged(raw, str(tmp_path), years=[2024, 1999])
 
 
+@pytest.mark.parametrize(
+    ("job", "years"),
+    [
+        (stages.write_normalized, None),
+        (stages.write_normalized, [2025]),
+        (stages.write_keyed, None),
+        (stages.write_merged, [2025]),
+        (stages.write_canonical_spellings, None),
+    ],
+)
+def test_a_year_that_is_stored_but_empty_ends_empty(spark, store, tmp_path, job, years):
+    path = str(tmp_path / "output")
+    job(store.raw.read(), path)
+    store.raw.clear([2025])
+    job(store.raw.read([2025]), path, years)
+    assert set(values(spark.read.parquet(path), "grant_year")) == {2024}
+
+
 def test_correcting_replaces_a_year_whose_rows_are_all_dropped(raw, tmp_path):
     stages.write_fixed(raw, write_rules(tmp_path / "none", {}), str(tmp_path / "fixed"))
     rules = write_rules(tmp_path / "drop", {"Drop": {"ContractId": 4}})
