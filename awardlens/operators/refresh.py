@@ -10,25 +10,27 @@ from awardlens.skew.joins import as_lookup, join_lookup
 
 
 def mark_superseded(stored: DataFrame, records: DataFrame, fetches: DataFrame) -> DataFrame:
-    """Stored rows and fetched records together, each marked as ``superseded`` or not.
+    """Stored rows and fetched records together, each marked as ``_superseded`` or not.
 
     A row is superseded if a later one of the usable ``fetches`` covers its agency, year and grant
-    day. Rows without a ``fetch_id`` precede every fetch. A row without agency or day is never covered.
+    day. Rows without a ``fetch_id`` precede every fetch. An early row, like one without agency or
+    day, is never covered.
     """
     candidates = stored.unionByName(records, allowMissingColumns=True)
-    dated = candidates.withColumn("_day", parse_timestamp("dateofgrant").cast("date"))
+    is_early = F.col("origin").eqNullSafe(EARLY) if "origin" in candidates.columns else F.lit(False)
+    dated = candidates.withColumn("_day", F.when(~is_early, parse_timestamp("dateofgrant").cast("date")))
     # A year's at most 366 stretches are disjoint, so no row is multiplied.
-    on_stretch = F.col("_day").between(F.col("day_from"), F.col("day_to"))
-    stretches = as_lookup(latest_by_stretch(fetches))
-    joined = join_lookup(dated, stretches, FETCH_SCOPE, "left", keys=stored, condition=on_stretch)
-    latest = F.col("latest")
+    on_stretch = F.col("_day").between(F.col("_from"), F.col("_to"))
+    stretches = as_lookup(latest_by_stretch(fetches).toDF(*FETCH_SCOPE, "_from", "_to", "_latest"))
+    joined = join_lookup(dated, stretches, FETCH_SCOPE, "left", stored, on_stretch)
+    latest = F.col("_latest")
     superseded = latest.isNotNull() & (F.col("fetch_id").isNull() | (latest > F.struct(*PRECEDENCE)))
-    return joined.select(*candidates.columns, superseded.alias("superseded"))
+    return joined.select(*candidates.columns, superseded.alias("_superseded"))
 
 
 def merge_fetches(stored: DataFrame, records: DataFrame, fetches: DataFrame) -> DataFrame:
     """The stored rows and fetched records that no later fetch supersedes."""
-    return mark_superseded(stored, records, fetches).where(~F.col("superseded")).drop("superseded")
+    return mark_superseded(stored, records, fetches).where(~F.col("_superseded")).drop("_superseded")
 
 
 def contract_changes(stored: DataFrame, records: DataFrame, fetches: DataFrame) -> DataFrame:
@@ -37,7 +39,7 @@ def contract_changes(stored: DataFrame, records: DataFrame, fetches: DataFrame)
     Both sides come from one pass and one shuffle, because each row knows on which sides it is.
     """
     marked = mark_superseded(stored.withColumn("was_stored", F.lit(True)), records, fetches)
-    before, after = F.col("was_stored").isNotNull(), ~F.col("superseded")
+    before, after = F.col("was_stored").isNotNull(), ~F.col("_superseded")
     amount, is_cancelled = F.col("amounttopay"), F.col("is_cancelled")
     contracts = (
         marked.where(F.col("contractid").isNotNull())

@@ -16,7 +16,7 @@ from awardlens.parallel import run_together
 from awardlens.plans.outcome import report_run
 from awardlens.plans.stages import Years, require_years
 from awardlens.plans.store import Progress, Store
-from awardlens.schema import KEYED_CONTRACTS, NAME_COLUMNS, YEAR
+from awardlens.schema import NAME_COLUMNS, YEAR
 from awardlens.sources.rule_files import read_rule_files
 from awardlens.sources.scratch import measuring, scope
 
@@ -76,7 +76,7 @@ def clean(
 
 
 def _checked_rules(store: Store, rules_path: str | None) -> Corrections | None:
-    return load_corrections(read_rule_files(store.spark, rules_path), KEYED_CONTRACTS) if rules_path else None
+    return load_corrections(read_rule_files(store.spark, rules_path), store.merged.schema) if rules_path else None
 
 
 @dataclass

@@ -9,6 +9,7 @@ from pyspark.sql.types import NumericType, StructType
 
 from awardlens.functions.numbers import parse_plain_amount
 from awardlens.operators import quality
+from awardlens.operators.further import column_name
 from awardlens.operators.normalize import normalize
 from awardlens.operators.pages import (
     RECORD_COLUMNS,
@@ -21,7 +22,7 @@ from awardlens.operators.pages import (
 from awardlens.parallel import run_together
 from awardlens.plans.outcome import Outcome, report_run
 from awardlens.plans.store import Store
-from awardlens.schema import CONTRACTS, DATE_COLUMNS, RAW_CONTRACTS, YEAR
+from awardlens.schema import CONTRACTS, DATE_COLUMNS, EARLY, RAW_CONTRACTS, YEAR
 from awardlens.skew.joins import join_lookup
 from awardlens.sources.landing import read_pages
 from awardlens.sources.partitioned import write_by_year, write_table
@@ -69,8 +70,7 @@ def read_yearly_files(spark: SparkSession, folder: str) -> Outcome:
     """
 
     def typed(rows: DataFrame) -> DataFrame:
-        origin = "early" if "dateofgrant" in _numeric_dates(rows) else "raw"
-        return _conform(normalize(rows), CONTRACTS).withColumn("origin", F.lit(origin))
+        return _conform(normalize(rows), CONTRACTS)
 
     rows, differences = _read_as_one(spark, folder, typed)
     return Outcome(rows.select(*rows.drop("origin").columns, "origin"), differences)
@@ -85,7 +85,7 @@ def write_yearly_files(spark: SparkSession, folder: str, path: str) -> Outcome:
 def import_yearly_files(store: Store, folder: str) -> None:
     """Load yearly files of any of the schemas into the store's raw table, replacing their years.
 
-    Numeric dates are written as ``/Date(n)/``, and further columns go to the map ``extra``.
+    Numeric dates are written as ``/Date(n)/``, and further columns stay columns.
     """
 
     def raw(rows: DataFrame) -> DataFrame:
@@ -94,10 +94,7 @@ def import_yearly_files(store: Store, folder: str) -> None:
         return _conform(rows.withColumns(epochs), RAW_CONTRACTS)
 
     rows, differences = _read_as_one(store.spark, folder, raw)
-    further = rows.drop(*RAW_CONTRACTS.names).columns
-    extra = F.create_map(*(part for name in further for part in (F.lit(name), F.col(name))))
-    filled = F.map_filter(extra.cast("map<string,string>"), lambda _, value: value.isNotNull())
-    store.load_raw(rows.select(*RAW_CONTRACTS.names, filled.alias("extra")))
+    store.load_raw(rows)
     report_run(store.spark, store.raw.path, differences)
 
 
@@ -105,7 +102,8 @@ def _read_as_one(spark: SparkSession, folder: str, convert: Callable[[DataFrame]
     parts, differences = [], {}
     for names, rows in read_by_schema(spark, folder).items():
         differences |= dict.fromkeys(names, schema_differences(rows))
-        parts.append(convert(rows))
+        origin = EARLY if "dateofgrant" in _numeric_dates(rows) else "raw"
+        parts.append(convert(rows).withColumn("origin", F.lit(origin)))
     return Outcome(reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), parts), differences)
 
 
@@ -123,7 +121,7 @@ def _conform(rows: DataFrame, schema: StructType) -> DataFrame:
     }
     if found.get("amounttopay") == "string":
         columns["amounttopay"] = parse_plain_amount("amounttopay")
-    columns |= {name: F.col(name).cast("string") for name in found if name not in columns}
+    columns |= {column_name(name): F.col(f"`{name}`").cast("string") for name in found if name not in columns}
     return rows.select(*(value.alias(name) for name, value in columns.items()))
 
 

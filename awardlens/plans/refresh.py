@@ -2,41 +2,35 @@
 
 import logging
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from awardlens.functions.numbers import count_sum
-from awardlens.operators.fetches import fetch_status
-from awardlens.operators.pages import INHERITED, page_records, pages_of
+from awardlens.operators.fetches import fetch_status, with_page_counts
+from awardlens.operators.further import further_columns
+from awardlens.operators.pages import INHERITED, PAGE_ID, page_records, pages_of
 from awardlens.operators.refresh import merge_fetches
 from awardlens.parallel import run_together
 from awardlens.plans.cleaning import DEFAULT_OPTIONS, CleaningOptions, CleaningReport, clean
 from awardlens.plans.store import Store
-from awardlens.schema import DATE, INT, LONG, TIMESTAMP, YEAR, struct_of
-from awardlens.skew.joins import Lookup, join_lookup, row_bytes
+from awardlens.schema import INT, LONG, YEAR, struct_of
+from awardlens.skew.joins import Lookup, as_lookup, join_lookup, row_bytes
 from awardlens.sources.partitioned import read_parquet
 from awardlens.sources.scratch import scope, stash, stash_and_measure
 
 log = logging.getLogger(__name__)
 
-APPLIED_FETCHES = struct_of(
-    fetch_id=LONG,
-    entityid=LONG,
-    grant_year=INT,
-    started_at=TIMESTAMP,
-    window_from=DATE,
-    window_to=DATE,
-    received_pages=LONG,
-)
+AUDITED_PAGES = struct_of(fetch_id=LONG, page_no=INT, announced=LONG, items=INT)
 
 
 @scope()
 def refresh_raw(store: Store, runs: DataFrame, pages: DataFrame) -> list[int]:
     """Apply the valid, complete fetches to the raw table and return the years that were rewritten.
 
-    All other fetches are listed in ``store.skipped_fetches`` and leave their days untouched.
+    All other fetches are listed in ``store.skipped_fetches`` and leave their days untouched. Only
+    the bodies of new pages are audited, and only those of fetches to apply are turned into rows.
     """
-    status = stash(fetch_status(runs, pages))
+    status = stash(fetch_status(runs, _audited(store, pages)))
     years, _ = run_together(
         store.spark,
         lambda: apply_fetches(store, status.where("usable"), pages),
@@ -45,41 +39,62 @@ def refresh_raw(store: Store, runs: DataFrame, pages: DataFrame) -> list[int]:
     return years
 
 
+def _audited(store: Store, pages: DataFrame) -> DataFrame:
+    """The counts of the given pages. They are kept in the store, so that each body is counted once."""
+    landed = stash(pages.select(*PAGE_ID).distinct())
+    unseen = landed.join(read_parquet(store.spark, store.audited_pages, AUDITED_PAGES), list(PAGE_ID), "left_anti")
+    new, in_range, _ = _with_id_range(unseen)
+    if new.size:
+        counted = with_page_counts(join_lookup(pages.where(in_range), new, PAGE_ID, "left_semi", keys=landed))
+        counted.select(*AUDITED_PAGES.names).write.mode("append").parquet(store.audited_pages)
+    return read_parquet(store.spark, store.audited_pages, AUDITED_PAGES).join(landed, list(PAGE_ID), "left_semi")
+
+
+def _with_id_range(rows: DataFrame, **measures: Column) -> tuple[Lookup, Column, dict]:
+    """The rows as a lookup, the range of their fetch ids, by which Parquet skips older ones, and the measures."""
+    table, measured = stash_and_measure(
+        rows, first=F.min("fetch_id"), last=F.max("fetch_id"), size=count_sum(row_bytes(rows)), **measures
+    )
+    in_range = F.col("fetch_id").isNotNull() & F.col("fetch_id").between(measured["first"], measured["last"])
+    return Lookup(table, measured["size"]), in_range, measured
+
+
 @scope()
 def apply_fetches(store: Store, usable: DataFrame, pages: DataFrame) -> list[int]:
     """Apply those usable fetches that are new or have gained pages, and return the years they touch.
 
-    The log of applied fetches keeps an old fetch that completes late from overwriting newer ones.
-    It is written last: after a stop, a fetch is applied again and replaces its own rows.
+    ``pages`` need not hold the pages that were applied before. The log of applied fetches keeps an
+    old fetch that completes late from overwriting newer ones. It is written last: after a stop, a
+    page is applied again and replaces its own rows.
     """
     store.raw.finish_rewrite()
-    applied = read_parquet(store.spark, store.applied_fetches, APPLIED_FETCHES)
+    applied = store.applied_fetches.read()
     known = applied.select(F.col("fetch_id").alias("known_id"), F.col("received_pages").alias("known_pages"))
     is_known = (F.col("fetch_id") == F.col("known_id")) & (F.col("received_pages") <= F.col("known_pages"))
-    unseen = usable.select(*APPLIED_FETCHES.names).join(known, is_known, "left_anti")
-    new, measured = stash_and_measure(
-        unseen,
-        years=F.collect_set(YEAR),
-        first=F.min("fetch_id"),
-        last=F.max("fetch_id"),
-        size=count_sum(row_bytes(unseen)),
-    )
+    unseen = usable.select(*applied.columns).join(known, is_known, "left_anti")
+    new, in_range, measured = _with_id_range(unseen, years=F.collect_set(YEAR))
     if not (years := sorted(measured["years"])):
         return []
-    lookup = Lookup(new.select(*INHERITED), measured["size"])
-    # The range keeps most stored rows out of the join, and lets Parquet skip the bodies of older fetches.
-    may_be_new = F.col("fetch_id").isNotNull() & F.col("fetch_id").between(measured["first"], measured["last"])
+    records = _as_rows(store, pages_of(pages.where(in_range), Lookup(new.table.select(*INHERITED), new.size)))
     stored = store.raw.read(years)
-    others = join_lookup(stored.where(may_be_new), lookup, ["fetch_id"], "left_anti")
-    stored = stored.where(~may_be_new).unionByName(others)
-    records = page_records(pages_of(pages.where(may_be_new), lookup))
-    fetches = new.unionByName(applied.where(F.col(YEAR).isin(years)))
+    others = join_lookup(stored.where(in_range), as_lookup(records.select(*PAGE_ID).distinct()), PAGE_ID, "left_anti")
+    stored = stored.where(~in_range).unionByName(others)
+    fetches = new.table.unionByName(applied.where(F.col(YEAR).isin(years)))
     store.raw.rewrite(merge_fetches(stored, records, fetches), years)
-    new.write.mode("append").parquet(store.applied_fetches)
+    store.applied_fetches.append(new.table)
     log.info("Refreshed the raw years %s", years)
     return years
 
 
+def _as_rows(store: Store, pages: DataFrame) -> DataFrame:
+    """The pages' records with a column for each further field, which the store then has as well."""
+    records = stash(page_records(pages))
+    fields = sorted(field for (field,) in records.select(F.explode(F.map_keys("extra"))).distinct().collect())
+    further = further_columns((field, F.col("extra")[field]) for field in fields)
+    store.add_columns(further)
+    return records.withColumns(further).drop("extra")
+
+
 def refresh_and_clean(
     store: Store,
     runs: DataFrame,

@@ -5,41 +5,98 @@ from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from awardlens import schema
-from awardlens.schema import PROVENANCE, RAW_CONTRACTS, missing_columns, require_columns, struct_of
-from awardlens.sources.files import read_note, write_note
+from awardlens.operators.further import further_columns
+from awardlens.schema import (
+    DATE,
+    FURTHER_COLUMNS,
+    INT,
+    LONG,
+    PROVENANCE,
+    RAW_CONTRACTS,
+    TEXT,
+    TIMESTAMP,
+    YEAR,
+    missing_columns,
+    require_columns,
+    struct_of,
+)
+from awardlens.sources.files import names_in, read_note, write_note
 from awardlens.sources.partitioned import PartitionedTable
 
-_EXTRA = PROVENANCE["extra"].dataType
+_APPLIED_FETCHES = struct_of(
+    fetch_id=LONG,
+    entityid=LONG,
+    grant_year=INT,
+    started_at=TIMESTAMP,
+    window_from=DATE,
+    window_to=DATE,
+    received_pages=LONG,
+)
 
 
 class Store:
-    """The stages of the contracts table, each partitioned by grant year, and what derives from them."""
+    """The stages of the contracts table, each partitioned by grant year, and what derives from them.
+
+    Every further column that an import or a download has brought is a column of all stages, null
+    in the rows that lack it.
+    """
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root
-        self.raw = PartitionedTable(spark, f"{root}/raw", struct_of(RAW_CONTRACTS, PROVENANCE))
-        self.normalized = PartitionedTable(spark, f"{root}/normalized", struct_of(schema.CONTRACTS, extra=_EXTRA))
-        self.merged = PartitionedTable(spark, f"{root}/merged", struct_of(schema.KEYED_CONTRACTS, extra=_EXTRA))
-        self.fixed = PartitionedTable(spark, f"{root}/fixed", struct_of(self.merged.schema, grant_date=schema.DATE))
+        self.applied_fetches = PartitionedTable(spark, f"{root}/applied_fetches", _APPLIED_FETCHES)
+        self.audited_pages = f"{root}/audited_pages"
+        self.skipped_fetches = f"{root}/skipped_fetches"
         self.outliers = f"{root}/outliers"
         self.reports = f"{root}/reports"
-        self.applied_fetches = f"{root}/applied_fetches"
-        self.skipped_fetches = f"{root}/skipped_fetches"
+        self._declare_stages(self._noted_columns())
+
+    def add_columns(self, names: Iterable[str]) -> None:
+        """Give all stages these further columns. No stored file changes."""
+        if new := sorted(set(names) - set(self.further.names)):
+            # Notes are only ever added, so a stop while one is written loses no earlier column.
+            write_note(self.spark, f"{self.root}/columns/{fingerprint(new)}.json", {"columns": new})
+            self._declare_stages(self._noted_columns())
+
+    def as_raw(self, rows: DataFrame) -> DataFrame:
+        """The rows with nulls for the raw table's columns that they lack."""
+        absent = missing_columns(rows, self.raw.schema.names)
+        return rows.withColumns({name: F.lit(None).cast(self.raw.schema[name].dataType) for name in absent})
 
     def load_raw(self, rows: DataFrame) -> None:
-        """Store raw contracts as the starting state, replacing their years."""
+        """Store raw contracts as the starting state of their years. The next refresh applies all downloads anew."""
         require_columns(rows, RAW_CONTRACTS.names)
-        absent = missing_columns(rows, PROVENANCE.names)
-        unknown = {name: F.lit(None).cast(PROVENANCE[name].dataType) for name in absent}
+        others = rows.drop(*RAW_CONTRACTS.names, *PROVENANCE.names).columns
+        further = further_columns((name, F.col(f"`{name}`")) for name in others)
+        rows = rows.select(*rows.drop(*others).columns, *(value.alias(name) for name, value in further.items()))
+        self.add_columns(further)
         self.raw.finish_rewrite()
-        self.raw.replace(rows.withColumns(unknown))
+        if refreshed := self.applied_fetches.partitions():
+            reloaded = rows.select(YEAR).where(F.col(YEAR).isin(refreshed)).distinct()
+            self.applied_fetches.clear(year for (year,) in reloaded.collect())
+        self.raw.replace(self.as_raw(rows))
+
+    def cleaned(self, *further: str) -> DataFrame:
+        """The fixed table's usual columns, and the named further ones."""
+        return self.fixed.read().select(*schema.KEYED_CONTRACTS.names, *further)
+
+    def _noted_columns(self) -> list[str]:
+        notes = (read_note(self.spark, f"{self.root}/columns/{name}") for name in names_in(self.spark, f"{self.root}/columns"))
+        return sorted({column for note in notes for column in note.get("columns", [])})
+
+    def _declare_stages(self, noted: list[str]) -> None:
+        self.further = struct_of(FURTHER_COLUMNS, **dict.fromkeys(noted, TEXT))
+
+        def stage(name: str, *columns: StructType) -> PartitionedTable:
+            return PartitionedTable(self.spark, f"{self.root}/{name}", struct_of(*columns, self.further))
 
-    def cleaned(self) -> DataFrame:
-        """The fixed table without its bookkeeping columns."""
-        return self.fixed.read().select(*schema.KEYED_CONTRACTS.names)
+        self.raw = stage("raw", RAW_CONTRACTS, PROVENANCE)
+        self.normalized = stage("normalized", schema.CONTRACTS)
+        self.merged = stage("merged", schema.KEYED_CONTRACTS)
+        self.fixed = stage("fixed", schema.KEYED_CONTRACTS, struct_of(grant_date=DATE))
 
 
 def fingerprint(*parts: object) -> str:

@@ -65,10 +65,13 @@ EARLY_CONTRACTS = struct_of(
 CONTRACTS = struct_of(RAW_CONTRACTS, **dict.fromkeys(DATE_COLUMNS, TIMESTAMP))
 KEYED_CONTRACTS = struct_of(CONTRACTS, **dict.fromkeys(map(key_column, NAME_COLUMNS), TEXT))
 
-# Where a downloaded row came from, and the record fields that no column takes.
-PROVENANCE = struct_of(
-    fetch_id=LONG, started_at=TIMESTAMP, page_no=INT, item_no=INT, extra=MapType(TEXT, TEXT)
-)
+# Where a stored row came from: a download, or a yearly file. No download replaces an early row.
+PROVENANCE = struct_of(fetch_id=LONG, started_at=TIMESTAMP, page_no=INT, item_no=INT, origin=TEXT)
+EARLY = "early"
+# The record fields that no column takes, by name.
+EXTRA = MapType(TEXT, TEXT)
+# The further columns that every store has. Any other that turns up is text.
+FURTHER_COLUMNS = struct_of(pconumber=TEXT, fundid=LONG, contractingformid=LONG)
 
 FETCH_RUNS = struct_of(
     fetch_id=LONG,

@@ -39,7 +39,7 @@ def test_import_clean_flag_correct_refresh_and_report(spark, tmp_path, as_stream
 
     (line,) = in_file_order(tmp_path / "out" / period_folder("Pierluisi") / "contractors").to_pylist()
     assert (line["Contratista"], line["Cuantía Total"], line["Contratos Unicos"]) == ("Acme", 85005, 5)
-    assert tuples(spark.read.parquet(f"{store}/fixed").where("contractid = 1"), "extra") == [({"fundid": "7"},)]
+    assert tuples(spark.read.parquet(f"{store}/fixed").where("contractid = 1"), "fundid") == [(7,)]
     assert tuples(spark.read.parquet(f"{store}/reports"), "term_name", "amount") == [("Pierluisi", 85005)]
     figures = json.loads(Path(store, "outliers", "_last_run.json").read_text())
     assert figures == {"scanned_rows": 4, "contractors_with_stats": 1, "flagged_rows": 1}

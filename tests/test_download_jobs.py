@@ -6,19 +6,21 @@ from decimal import Decimal
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from awardlens.operators.pages import page_records
 from awardlens.operators.search import search
 from awardlens.operators.terms import Term
 from awardlens.plans.cleaning import clean
-from awardlens.plans.ingest import ingest_pages, read_yearly_files
+from awardlens.plans.ingest import import_yearly_files, ingest_pages, read_yearly_files
 from awardlens.plans.refresh import refresh_and_clean, refresh_raw
 from awardlens.plans.reports import period_folder, update_reports
 from awardlens.plans.store import Store
 from awardlens.schema import CONTRACTS, RAW_CONTRACTS, SEARCH_REQUESTS
+from awardlens.sources import files
 from awardlens.sources.landing import land_pages
 from awardlens.sources.partitioned import PartitionedTable
-from tests.support import data_files, fetch_pages, fetch_runs, frame, page, record, tuples, values
+from tests.support import data_files, fetch_pages, fetch_runs, frame, page, record, tuples, values, write_rules
 
 STORED = [(1, "2024-03-01", 2024), (2, "2024-08-01", 2024), (3, "pendiente", 2024), (4, "2023-05-01", 2023)]
 
@@ -103,22 +105,57 @@ def test_a_fetch_is_applied_again_when_it_gains_a_page_but_not_when_one_is_gone(
     assert values(store.raw.read(), "contractid") == [3, 4, 20, 21]
 
 
-def test_a_stop_while_a_year_is_replaced_loses_and_doubles_nothing(spark, store, monkeypatch):
-    replace = PartitionedTable.replace
+@pytest.mark.parametrize(("owner", "step"), [(PartitionedTable, "clear"), (files, "move"), (PartitionedTable, "rewrite")])
+def test_a_stop_while_a_year_is_replaced_loses_and_doubles_nothing(spark, store, monkeypatch, owner, step):
+    original = getattr(owner, step)
 
-    def stop_with_the_year_gone(table, rows, partitions=()):
-        replace(table, rows.limit(0), partitions)
+    def stop_afterwards(*arguments):
+        original(*arguments)
         raise InterruptedError
 
     runs = fetch_runs(spark, {"fetch_id": 1, "date_from": "01/08"})
     pages = fetch_pages(spark, page(1, 1, 2, record(20, "2024-09-01"), record(21, "pendiente")))
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
-        patch.setattr(PartitionedTable, "replace", stop_with_the_year_gone)
+        patch.setattr(owner, step, stop_afterwards)
         refresh_raw(store, runs, pages)
     refresh_raw(store, runs, pages)
     assert values(store.raw.read(), "contractid") == [1, 3, 4, 20, 21]
 
 
+def test_a_refresh_without_new_pages_reads_no_body(spark, store):
+    runs = fetch_runs(spark, {"fetch_id": 1}, {"fetch_id": 2})
+    pages = fetch_pages(spark, page(1, 1, 1, record(20, "2024-09-01")), page(2, 1, 9))
+    refresh_raw(store, runs, pages)
+    assert refresh_raw(store, runs, pages.withColumn("body", F.raise_error("A body was read").cast("string"))) == []
+
+
+def test_loading_a_year_again_does_not_lose_its_downloads(spark, store):
+    imported = frame(spark, RAW_CONTRACTS, tuples(store.raw.read([2024]), *RAW_CONTRACTS.names))
+    runs = fetch_runs(spark, {"fetch_id": 1}, {"fetch_id": 2, "grant_year": 2023})
+    pages = fetch_pages(spark, page(1, 1, 1, record(20, "2024-09-01")), page(2, 1, 0))
+    assert refresh_raw(store, runs, pages) == [2023, 2024]
+    store.load_raw(imported)
+    assert refresh_raw(store, runs, pages) == [2024]
+    assert values(store.raw.read(), "contractid") == [3, 20]
+
+
+def test_further_fields_are_columns_that_rules_can_test_and_set(spark, tmp_path):
+    (tmp_path / "years").mkdir()
+    early = {"ContractId": [1], "EntityId": [1], "DateOfGrant": [1725148800], "PCONumber": ["P-1"], "Ref.No": [5]}
+    pq.write_table(pa.table(early), tmp_path / "years" / "c_2024.parquet")
+    fetched = record(20, "2024-09-01", FundId="7", Latest="new", Page_No="x")
+    runs, pages = fetch_runs(spark, {"fetch_id": 1}), fetch_pages(spark, page(1, 1, 1, fetched))
+    fixes = [{"PCONUMBER": "P-1", "FundId_new": 3}, {"latest": "new", "PCONumber_new": "P-2"}]
+    for _ in range(2):
+        store = Store(spark, str(tmp_path / "store"))
+        import_yearly_files(store, str(tmp_path / "years"))
+        refresh_and_clean(store, runs, pages, write_rules(tmp_path / "rules", {"Fix": fixes}))
+        assert tuples(store.fixed.read(), "contractid", "pconumber", "fundid", "ref_no", "latest", "source_page_no") == [
+            (1, "P-1", 3, "5", None, None),
+            (20, "P-2", 7, None, "new", "x"),
+        ]
+
+
 def test_a_refresh_cleans_and_reports_only_what_it_changed(spark, store):
     terms = [
         Term("2023", date(2023, 1, 1), date(2023, 12, 31)),
