@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from awardlens.functions.dates import parse_timestamp
 from awardlens.functions.numbers import money_sum
 from awardlens.operators.fetches import FETCH_SCOPE, PRECEDENCE, latest_by_stretch
+from awardlens.schema import EARLY
 from awardlens.skew.joins import as_lookup, join_lookup
 
 

@@ -10,9 +10,9 @@ from awardlens.operators.spellings import elect
 from awardlens.schema import DOUBLE, INT, LONG, MONEY, TEXT, YEAR, struct_of
 from awardlens.skew.joins import as_lookup, join_lookup
 from awardlens.sources.partitioned import read_parquet
-from awardlens.sources.scratch import scope
+from awardlens.sources.scratch import scope, stash
 from awardlens.streaming.runner import run_available
-from awardlens.streaming.sinks import append_batch, id_range, upsert
+from awardlens.streaming.sinks import KeyedTable, append_batch
 
 CANONICAL_CONTRACTORS = struct_of(
     grant_year=INT, norm_value=TEXT, canonical=TEXT, freq=LONG, total_rows=LONG, variants=LONG
@@ -36,22 +36,21 @@ def track_canonical_contractors(rows: DataFrame, path: str, checkpoint: str) ->
     which only the keys that got a vote are elected again.
     """
     key = [YEAR, "norm_value"]
-    votes_path = f"{checkpoint}/votes"
     votes = (
         rows.where(has_match_key("contractors"))
         .groupBy(YEAR, F.col("contractors").alias("raw_value"))
         .agg(F.count("*").alias("freq"))
         .withColumn("norm_value", match_key("raw_value"))
     )
+    all_votes = KeyedTable(rows.sparkSession, f"{checkpoint}/votes", votes.schema, [*key, "raw_value"])
+    winners = KeyedTable(rows.sparkSession, path, CANONICAL_CONTRACTORS, key)
 
-    def write_batch(changes: DataFrame, _: int) -> None:
-        voted, years = upsert(changes, votes_path, [YEAR, "raw_value"], YEAR)
-        all_votes = read_parquet(changes.sparkSession, votes_path, votes.schema).where(F.col(YEAR).isin(years))
-        contenders = join_lookup(all_votes, as_lookup(voted.select(*key).distinct()), key, "left_semi")
-        upsert(elect(contenders, [YEAR]), path, key, YEAR)
+    def write_batch(changes: DataFrame, batch_id: int) -> None:
+        all_votes.upsert(voted := stash(changes), batch_id)
+        winners.upsert(elect(all_votes.read(as_lookup(voted.select(*key).distinct())), [YEAR]), batch_id)
 
     run_available(votes, checkpoint, write_batch, "update")
-    return read_parquet(rows.sparkSession, path, CANONICAL_CONTRACTORS)
+    return winners.read()
 
 
 @scope()
@@ -80,9 +79,6 @@ def track_review_status(decisions: DataFrame, path: str, checkpoint: str) -> Dat
         .groupBy(*case)
         .agg(*(latest[name].alias(name) for name in shown), F.count("*").alias("decisions"))
     )
-
-    def write_batch(changes: DataFrame, _: int) -> None:
-        upsert(changes.withColumn("id_range", id_range("contractid")), path, case, "id_range")
-
-    run_available(status, checkpoint, write_batch, "update")
-    return read_parquet(decisions.sparkSession, path, status.schema)
+    table = KeyedTable(decisions.sparkSession, path, status.schema, case)
+    run_available(status, checkpoint, table.upsert, "update")
+    return table.read()

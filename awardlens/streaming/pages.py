@@ -15,15 +15,15 @@ from awardlens.operators.pages import (
 )
 from awardlens.parallel import run_together
 from awardlens.plans.cleaning import DEFAULT_OPTIONS, CleaningOptions, clean
-from awardlens.plans.refresh import apply_fetches
+from awardlens.plans.refresh import AUDITED_PAGES, apply_fetches
 from awardlens.plans.store import Store
-from awardlens.schema import PROVENANCE, RAW_CONTRACTS, YEAR, struct_of
-from awardlens.skew.joins import join_lookup
-from awardlens.sources.partitioned import read_parquet
-from awardlens.sources.scratch import scope, stash_and_measure
+from awardlens.schema import EXTRA, LONG, PROVENANCE, RAW_CONTRACTS, YEAR, struct_of
+from awardlens.skew.joins import Lookup, as_lookup, join_lookup
+from awardlens.sources.partitioned import PartitionedTable, read_parquet
+from awardlens.sources.scratch import scope, stash, stash_and_measure
 from awardlens.streaming.combining import combine_locally
 from awardlens.streaming.runner import run_available
-from awardlens.streaming.sinks import append_batch, id_range, read_batches, upsert
+from awardlens.streaming.sinks import KeyedTable, append_batch, read_batches
 
 
 @scope()
@@ -51,7 +51,7 @@ def ingest_pages(pages: DataFrame, runs: DataFrame, path: str, rejects_path: str
         )
 
     run_available(pages, checkpoint, write_batch)
-    stored = read_parquet(pages.sparkSession, path, struct_of(RAW_CONTRACTS, PROVENANCE))
+    stored = read_parquet(pages.sparkSession, path, struct_of(RAW_CONTRACTS, PROVENANCE, extra=EXTRA))
     return stored.select(*RECORD_COLUMNS, "extra")
 
 
@@ -66,17 +66,26 @@ def refresh_and_clean(
     """Apply each fetch in the batch that completes it and clean its year; return the cleaned table.
 
     Pages wait in a table beside the checkpoint instead of in stream state, so a fetch may have any
-    size. They are counted on arrival, and auditing a fetch again does not read its bodies.
+    size. They are counted on arrival. Once their fetch is applied, only the counts are kept.
     """
-    held_path = f"{checkpoint}/held_pages"
+    counts_path = f"{checkpoint}/page_counts"
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         counted = with_page_counts(batch)
-        append_batch(counted, batch_id, held_path)
-        held = read_batches(store.spark, held_path, counted.schema)
-        arrived = held.where(F.col("batch_id") == batch_id).select("fetch_id").distinct()
-        status = fetch_status(runs.join(arrived, "fetch_id"), held.join(arrived, "fetch_id"))
-        apply_fetches(store, status.where("usable"), held)
+        waiting_schema = struct_of(counted.schema, batch_id=LONG)
+        waiting = PartitionedTable(store.spark, f"{checkpoint}/waiting_pages", waiting_schema, "batch_id")
+        waiting.finish_rewrite()
+        append_batch(counted, batch_id, waiting.path)
+        arrived = waiting.read([batch_id]).select(*AUDITED_PAGES.names)
+        append_batch(arrived, batch_id, counts_path)
+
+        applied = store.applied_fetches.read().select("fetch_id")
+        settled = read_batches(store.spark, counts_path, AUDITED_PAGES).join(applied, "fetch_id", "left_semi")
+        known = waiting.read().select(*settled.columns).unionByName(settled)
+        status = fetch_status(*(rows.join(arrived, "fetch_id", "left_semi") for rows in (runs, known)))
+        usable = stash(status.where("usable"))
+        apply_fetches(store, usable, waiting.read())
+        _release(waiting, as_lookup(usable.select("fetch_id")))
         clean(store, rules_path, options=options)
 
     if not run_available(pages, checkpoint, write_batch):
@@ -85,6 +94,13 @@ def refresh_and_clean(
     return store.cleaned()
 
 
+def _release(waiting: PartitionedTable, applied: Lookup) -> None:
+    """Rewrite the batches that hold pages of the applied fetches without them."""
+    holding = join_lookup(waiting.read().select("fetch_id", "batch_id"), applied, ["fetch_id"], "left_semi")
+    if batches := [batch_id for (batch_id,) in holding.select("batch_id").distinct().collect()]:
+        waiting.rewrite(join_lookup(waiting.read(batches), applied, ["fetch_id"], "left_anti"), batches)
+
+
 def track_progress(pages: DataFrame, path: str, checkpoint: str) -> DataFrame:
     """Keep a table of each fetch's deliveries, distinct pages and records; return it as read back."""
     deliveries = pages.select("fetch_id", "landed_at")
@@ -100,9 +116,6 @@ def track_progress(pages: DataFrame, path: str, checkpoint: str) -> DataFrame:
             F.max("landed_at").alias("last_landed"),
         )
     )
-
-    def write_batch(changes: DataFrame, _: int) -> None:
-        upsert(changes.withColumn("id_range", id_range("fetch_id")), path, ["fetch_id"], "id_range")
-
-    run_available(progress, checkpoint, write_batch, "update")
-    return read_parquet(pages.sparkSession, path, progress.schema)
+    table = KeyedTable(pages.sparkSession, path, progress.schema, ["fetch_id"])
+    run_available(progress, checkpoint, table.upsert, "update")
+    return table.read()

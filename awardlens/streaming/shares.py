@@ -14,10 +14,11 @@ from awardlens.functions.numbers import money_sum, percent
 from awardlens.operators.shares import check_dimensions
 from awardlens.operators.terms import Term, awards_in_terms, with_term_totals
 from awardlens.schema import MONEY_SUM, struct_of
-from awardlens.sources.partitioned import empty_frame, read_parquet
+from awardlens.sources.partitioned import empty_frame
 from awardlens.sources.scratch import stash
 from awardlens.streaming.combining import combine_locally
 from awardlens.streaming.runner import run_available
+from awardlens.streaming.sinks import publish_version, read_version
 
 _MEASURES = ("amount", "contracts", "cancelled")
 _LINE = ("term_name", "category")
@@ -49,11 +50,11 @@ def track_shares(rows: DataFrame, terms: Sequence[Term], dimension: str, path: s
     )
 
     def write_batch(all_lines: DataFrame, _: int) -> None:
-        _shares(stash(all_lines), terms).write.mode("overwrite").parquet(path)
+        publish_version(_shares(stash(all_lines), terms), path)
 
     run_available(running, checkpoint, write_batch, "complete")
     spark = rows.sparkSession
-    return read_parquet(spark, path, struct_of(_shares(empty_frame(spark, running.schema), terms).schema))
+    return read_version(spark, path, struct_of(_shares(empty_frame(spark, running.schema), terms).schema))
 
 
 def _shares(lines: DataFrame, terms: Sequence[Term]) -> DataFrame:

@@ -1,25 +1,21 @@
 """Idempotent ways to put a batch into a Parquet table."""
 
 from collections.abc import Sequence
-from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from awardlens.schema import LONG, struct_of
-from awardlens.sources.partitioned import PartitionedTable, compacted, read_parquet
-from awardlens.sources.scratch import stash_and_measure
+from awardlens.schema import INT, LONG, struct_of
+from awardlens.skew.joins import Lookup, join_lookup
+from awardlens.sources import files
+from awardlens.sources.partitioned import PartitionedTable, read_parquet
 
-_IDS_PER_RANGE = 1_000_000
-_MAX_RANGES = 4096
+# Changes are folded into the rest once they are as large as it and this large, or lie in this many files.
+FOLD_BYTES = 64 * 1024**2
+FOLD_FILES = 10_000
 
-
-class Upserted(NamedTuple):
-    """The rows that an upsert wrote, computed once, and the partitions that hold them."""
-
-    changes: DataFrame
-    partitions: list[int]
+_FOLDED, _RECENT = 0, 1
 
 
 def append_batch(rows: DataFrame, batch_id: int, path: str, *partition_columns: str) -> None:
@@ -33,23 +29,50 @@ def read_batches(spark: SparkSession, path: str, schema: StructType) -> DataFram
     return read_parquet(spark, path, struct_of(schema, batch_id=LONG))
 
 
-def id_range(column: str) -> Column:
-    """A bounded partition number that keeps neighbouring ids together, as a batch's ids tend to be."""
-    return F.pmod(F.floor(F.col(column) / _IDS_PER_RANGE), F.lit(_MAX_RANGES)).cast("int")
+class KeyedTable:
+    """A table of one row per key, whose updates cost what they change.
+
+    A batch appends its changes, and a key's row is that of its latest batch. Old rows are only
+    rewritten once as many new ones have gathered, so each row is written a few times at most.
+    """
 
+    def __init__(self, spark: SparkSession, path: str, schema: StructType, keys: Sequence[str], fold_bytes: int = FOLD_BYTES):
+        self._log = PartitionedTable(spark, path, struct_of(schema, batch_id=LONG, part=INT), "part")
+        self._columns, self._keys, self._fold_bytes = schema.names, list(keys), fold_bytes
 
-def upsert(changes: DataFrame, path: str, keys: Sequence[str], partition_column: str) -> Upserted:
-    """Replace the stored rows that have the keys of ``changes``, rewriting only their partitions.
+    def upsert(self, changes: DataFrame, batch_id: int) -> None:
+        """Replace the rows that have the keys of ``changes``. A replayed batch changes nothing."""
+        self._log.finish_rewrite()
+        self._log.append(changes.withColumns({"batch_id": F.lit(batch_id).cast(LONG), "part": F.lit(_RECENT)}))
+        names = self._log.file_names()
+        sizes = {part: files.size_of(self._log.spark, f"{self._log.path}/part={part}") for part in names}
+        is_large = sizes.get(_RECENT, 0) > max(sizes.get(_FOLDED, 0), self._fold_bytes)
+        if is_large or len(names.get(_RECENT, ())) > FOLD_FILES:
+            self._log.rewrite(self._latest(self._log.read()).withColumn("part", F.lit(_FOLDED)), [_FOLDED, _RECENT])
 
-    Keys are unique, not null, and decide the partition.
-    """
-    table = PartitionedTable(changes.sparkSession, path, changes.schema, partition_column)
-    changes, measured = stash_and_measure(changes, partitions=F.collect_set(partition_column))
-    table.finish_rewrite()
-    touched = measured["partitions"]
-    if set(touched) & set(table.partitions()):
-        unchanged = table.read(touched).join(changes, list(keys), "left_anti")
-        table.rewrite(compacted(unchanged.unionByName(changes), partition_column), touched)
-    elif touched:
-        table.replace(compacted(changes, partition_column))
-    return Upserted(changes, touched)
+    def read(self, among: Lookup | None = None) -> DataFrame:
+        """The current rows, or those that match ``among`` in its columns, which are some of the keys."""
+        self._log.finish_rewrite()
+        rows = self._log.read()
+        rows = rows if among is None else join_lookup(rows, among, among.table.columns, "left_semi")
+        return self._latest(rows).select(*self._columns)
+
+    def _latest(self, rows: DataFrame) -> DataFrame:
+        others = F.struct(*rows.drop(*self._keys).columns)
+        return rows.groupBy(*self._keys).agg(F.max_by(others, "batch_id").alias("latest")).select(*self._keys, "latest.*")
+
+
+def publish_version(rows: DataFrame, path: str) -> None:
+    """Replace a whole table by writing beside the current version, which stays readable meanwhile."""
+    version = _current_version(rows.sparkSession, path) + 1
+    rows.write.mode("overwrite").parquet(f"{path}/slot_{version % 2}")
+    files.write_note(rows.sparkSession, f"{path}/slot_{version % 2}/_version.json", {"version": version})
+
+
+def read_version(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """The last table that :func:`publish_version` wrote in full."""
+    return read_parquet(spark, f"{path}/slot_{_current_version(spark, path) % 2}", schema)
+
+
+def _current_version(spark: SparkSession, path: str) -> int:
+    return max(files.read_note(spark, f"{path}/slot_{slot}/_version.json").get("version", 0) for slot in range(2))

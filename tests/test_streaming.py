@@ -1,18 +1,21 @@
 """Streams across restarts and replayed batches. All pages are made up for the tests."""
 
+import json
 from datetime import date, datetime
 from pathlib import Path
 
 import pytest
 
+from awardlens.operators.pages import page_records
 from awardlens.operators.terms import Term
 from awardlens.plans.store import Store
 from awardlens.schema import CONTRACTS, RAW_CONTRACTS, REVIEW_DECISIONS
-from awardlens.sources.landing import land_pages
+from awardlens.sources.landing import land_pages, read_pages
 from awardlens.streaming import contracts, pages
 from awardlens.streaming.runner import page_stream, parquet_stream
 from awardlens.streaming.shares import track_shares
-from tests.support import fetch_pages, fetch_runs, frame, page, record, tuples, values
+from awardlens.streaming.sinks import KeyedTable, publish_version, read_version
+from tests.support import data_files, fetch_pages, fetch_runs, frame, page, record, tuples, values
 
 
 @pytest.fixture
@@ -77,6 +80,35 @@ def test_a_fetch_waits_for_its_pages_and_never_overwrites_a_newer_one(spark, del
     assert cleaned(stream) == [10, 20]
     forget_last_commit(sink["checkpoint"])
     assert cleaned(stream) == [10, 20]
+    assert spark.read.parquet(f"{sink['checkpoint']}/waiting_pages").count() == 0
+    assert cleaned(deliver_pages(page(1, 3, 2, record(12, "2024-03-01")))) == [10, 12, 20]
+
+
+def test_a_page_of_25_million_characters_is_read(spark, inbox, sink):
+    Path(inbox).mkdir()
+    Path(inbox, "pages.json").write_text(json.dumps(page(1, 1, 1, record(1, "", Service="x" * 25_000_000))))
+    assert values(page_records(read_pages(spark, inbox)).selectExpr("length(service) AS n"), "n") == [25_000_000]
+    assert values(pages.track_progress(page_stream(spark, inbox), **sink), "received_rows") == [1]
+
+
+def test_a_small_change_leaves_the_stored_files_alone_until_changes_add_up(spark, sink):
+    rows = spark.range(5000, numPartitions=1).selectExpr("id", "0 AS value")
+    table = KeyedTable(spark, sink["path"], rows.schema, ["id"], fold_bytes=0)
+    table.upsert(rows, 0)
+    stored = data_files(sink["path"])
+    table.upsert(rows.where("id = 7").selectExpr("id", "1 AS value"), 1)
+    assert stored < data_files(sink["path"])
+    table.upsert(spark.range(10, 20_000).selectExpr("id", "2 AS value"), 2)
+    assert not stored & data_files(sink["path"])
+    assert tuples(table.read().groupBy("value").count()) == [(0, 9), (1, 1), (2, 19_990)]
+
+
+def test_a_report_stays_readable_when_its_next_write_fails(spark, sink):
+    for first in range(2):
+        publish_version(report := spark.range(first, first + 1), sink["path"])
+        with pytest.raises(Exception, match="stopped"):
+            publish_version(report.selectExpr("cast(raise_error('stopped') AS long) AS id"), sink["path"])
+        assert values(read_version(spark, sink["path"], report.schema), "id") == [first]
 
 
 def test_progress_counts_copies_as_deliveries_only(deliver_pages, sink):
