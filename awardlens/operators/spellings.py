@@ -6,6 +6,7 @@ The scope of a vote is a list of columns: by default the grant year, or empty fo
 import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import reduce
 from typing import Literal
 
 from pyspark.sql import Column, DataFrame, Window
@@ -15,11 +16,13 @@ from awardlens.functions.keys import first_run_key, match_key
 from awardlens.functions.numbers import commonest, count_sum
 from awardlens.schema import NAME_COLUMNS, YEAR, key_column, missing_columns, require_columns
 from awardlens.skew.joins import Lookup, as_lookup, join_lookup, row_bytes
-from awardlens.sources.scratch import measuring, stash
+from awardlens.sources.scratch import measuring, stash, stash_and_measure
 
 log = logging.getLogger(__name__)
 
 _KEY_MODES = {"all": match_key, "first": first_run_key}
+# A key with no more rows than this cannot unbalance a join.
+_COMMON_ROWS = 100
 
 
 def add_match_keys(
@@ -108,21 +111,44 @@ class Vote:
     voters: DataFrame
     scope: Sequence[str]
     winners: dict[str, Lookup]
+    shares: dict[str, DataFrame]
     figures: dict[str, dict[str, int]]
 
     def apply(self, rows: DataFrame) -> DataFrame:
-        """Give each row its keys' winning spellings. Key columns that it lacks are added."""
+        """Give each of the rows that voted its keys' winning spellings. Key columns that it lacks are added.
+
+        However many lookups are too large to broadcast, the rows are shuffled once at most.
+        """
         keyed = merged = self._keyed(rows)
-        keys = self._keyed(self.voters)
-        for column, winners in self.winners.items():
-            joined = join_lookup(merged, winners, [*self.scope, key_column(column)], "left", keys)
-            merged = joined.withColumn(column, F.coalesce("_canonical", column)).drop("_canonical")
+        together = [column for column, winners in self.winners.items() if not winners.fits]
+        if len(together) > 1:
+            merged = self._join_together(merged, together)
+        for column in self.winners:
+            if _winner(column) not in merged.columns:
+                merged = self._join(merged, column)
+        merged = merged.withColumns({column: F.coalesce(_winner(column), column) for column in self.winners})
         return merged.select(*(f"`{name}`" for name in keyed.columns))
 
+    def _join(self, rows: DataFrame, column: str) -> DataFrame:
+        on = [*self.scope, key_column(column)]
+        return join_lookup(rows, self.winners[column], on, "left", shares=self.shares[column])
+
+    def _join_together(self, rows: DataFrame, columns: list[str]) -> DataFrame:
+        """Look the winners up for each distinct combination of keys, and join the rows to those."""
+        on = [*self.scope, *map(key_column, columns)]
+        combinations = reduce(self._join, columns, self._keyed(self.voters).groupBy(*on).agg(F.count("*").alias("_rows")))
+        stored, measured = stash_and_measure(combinations, rows=F.sum("_rows"), size=count_sum(row_bytes(combinations)))
+        shares = stored.where(F.col("_rows") > _COMMON_ROWS).withColumn("share", F.col("_rows") / measured["rows"])
+        return join_lookup(rows, Lookup(stored.drop("_rows"), measured["size"]), on, "left", shares=shares)
+
     def _keyed(self, rows: DataFrame) -> DataFrame:
         return rows.withColumns({key_column(name): key_of(rows, name) for name in self.winners})
 
 
+def _winner(column: str) -> str:
+    return f"_canonical_{column}"
+
+
 def vote(rows: DataFrame, columns: Sequence[str] = NAME_COLUMNS, scope: Sequence[str] = (YEAR,)) -> Vote:
     """Let every row vote for its spellings. A missing name column is skipped with a warning.
 
@@ -133,7 +159,7 @@ def vote(rows: DataFrame, columns: Sequence[str] = NAME_COLUMNS, scope: Sequence
         log.warning("Column %s is missing; its spellings are not merged", column)
     columns = [column for column in columns if column not in missing]
     if not columns:
-        return Vote(rows, scope, {}, {})
+        return Vote(rows, scope, {}, {}, {})
 
     elected = elect(count_spellings(rows, columns, scope), ["column_name", *scope])
     contested = _is_name() & (F.col("variants") > 1)
@@ -142,16 +168,20 @@ def vote(rows: DataFrame, columns: Sequence[str] = NAME_COLUMNS, scope: Sequence
 
     def measures(column: str) -> Column:
         is_own = F.col("column_name") == column
-        return F.struct(*_merge_figures(is_own & _is_name()), count_sum(F.when(is_own & contested, size)).alias("size"))
+        sums = {"size": F.when(is_own & contested, size), "rows": F.when(is_own, F.col("total_rows"))}
+        return F.struct(*_merge_figures(is_own & _is_name()), *(count_sum(own).alias(name) for name, own in sums.items()))
 
     elected, observation = measuring(elected, **{column: measures(column) for column in columns})
-    stored = stash(elected.where(contested).select("column_name", *kept))
+    is_common = F.col("total_rows") > _COMMON_ROWS
+    stored = stash(elected.where(contested | is_common).drop("freq"))
 
-    winners, figures = {}, {column: measured.asDict() for column, measured in observation.get.items()}
+    winners, shares, figures = {}, {}, {column: measured.asDict() for column, measured in observation.get.items()}
     for column in columns:
-        own = stored.where(F.col("column_name") == column).select(*kept)
-        winners[column] = Lookup(own.toDF(*scope, key_column(column), "_canonical"), figures[column].pop("size"))
-    return Vote(rows, scope, winners, figures)
+        own, on = stored.where(F.col("column_name") == column), [*scope, key_column(column)]
+        winners[column] = Lookup(own.where(contested).select(*kept).toDF(*on, _winner(column)), figures[column].pop("size"))
+        share = F.col("total_rows") / max(figures[column].pop("rows"), 1)
+        shares[column] = own.where(is_common).select(*scope, "norm_value", share).toDF(*on, "share")
+    return Vote(rows, scope, winners, shares, figures)
 
 
 def merge_spellings(

@@ -27,6 +27,11 @@ class Lookup:
     table: DataFrame
     size: int
 
+    @property
+    def fits(self) -> bool:
+        """Whether it is within the session's broadcast limit."""
+        return self.size <= max(broadcast_limit(self.table.sparkSession), 0)
+
 
 def row_bytes(rows: DataFrame) -> Column:
     """About how much memory a row takes: a slot per column, plus what its texts and lists hold."""
@@ -64,6 +69,7 @@ def join_lookup(
     how: str = "inner",
     keys: DataFrame | None = None,
     condition: Column | None = None,
+    shares: DataFrame | None = None,
 ) -> DataFrame:
     """An inner, left, semi or anti join that no hot key of ``rows`` can unbalance.
 
@@ -71,12 +77,16 @@ def join_lookup(
 
     A lookup within the session's broadcast limit is broadcast. A larger one is joined by a
     shuffle in which each busy key is salted in proportion to its rows. ``keys`` may give the join
-    columns of ``rows`` from a cheaper plan; it only serves to find the busy ones.
+    columns of ``rows`` from a cheaper plan; it only serves to find the busy ones. Nothing
+    is scanned for that if ``shares`` lists the common keys with their ``share`` of the rows.
     """
     on = list(on)
-    if not lookup.size or lookup.size <= broadcast_limit(rows.sparkSession):
+    if lookup.fits:
         return _join(rows, F.broadcast(lookup.table), on, how, condition)
-    busy = _busy_keys(rows if keys is None else keys, on)
+    if shares is None:
+        busy = _busy_keys(_probed_shares(rows if keys is None else keys, on))
+    else:
+        busy = _busy_keys(shares.groupBy(F.xxhash64(*on).alias("_key_hash")).agg(F.sum("share").alias("share")))
     # Salting by input partition also splits exact copies, reads no column, and repeats in a retried task.
     salted = _with_salt(rows, busy, on, F.pmod(F.spark_partition_id(), "_salts"))
     copies = _with_salt(lookup.table, busy, on, F.explode(F.sequence(F.lit(0), F.col("_salts") - 1)))
@@ -91,18 +101,23 @@ def _join(rows: DataFrame, table: DataFrame, on: list[str], how: str, condition:
     return rows.join(table.withColumnsRenamed(theirs), [*equal, condition], how).drop(*theirs.values())
 
 
-def _busy_keys(rows: DataFrame, on: list[str]) -> DataFrame:
-    """The hashes of the keys that need more than one salt, with their number of ``_salts``.
-
-    Each holds more than ``1 / parts`` of the probe, so there are fewer than ``parts`` of them and
-    they can be broadcast. The probe steers where rows go, never which rows are kept.
-    """
-    parts = _PARTS_PER_PARTITION * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+def _probed_shares(rows: DataFrame, on: list[str]) -> DataFrame:
+    """The ``share`` of each common key's hash in a probe, which steers where rows go but never which are kept."""
     hashes = rows.select(F.xxhash64(*on).alias("_key_hash")).sample(_PROBE_FRACTION, seed=0)
     counts, probe = measuring(hashes.groupBy("_key_hash").count(), rows=F.sum("count"))
     repeated = stash(counts.where(F.col("count") > 1))
-    salts = F.ceil(F.col("count") * parts / (probe.get["rows"] or 1)).cast("int")
-    return repeated.select("_key_hash", salts.alias("_salts")).where(F.col("_salts") > 1)
+    return repeated.select("_key_hash", (F.col("count") / (probe.get["rows"] or 1)).alias("share"))
+
+
+def _busy_keys(shares: DataFrame) -> DataFrame:
+    """The hashes of the keys that need more than one salt, with their number of ``_salts``.
+
+    Each holds more than ``1 / parts`` of the rows, so there are fewer than ``parts`` of them and
+    they can be broadcast.
+    """
+    parts = _PARTS_PER_PARTITION * int(shares.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    salts = F.ceil(F.col("share") * parts).cast("int")
+    return shares.select("_key_hash", salts.alias("_salts")).where(F.col("_salts") > 1)
 
 
 def _with_salt(rows: DataFrame, busy: DataFrame, on: list[str], salt: Column) -> DataFrame:

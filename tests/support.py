@@ -2,17 +2,18 @@
 
 import json
 import math
-from collections.abc import Iterable, Sequence
-from contextlib import redirect_stdout
+from collections.abc import Iterable, Iterator, Sequence
+from contextlib import contextmanager
+from contextvars import ContextVar
 from datetime import datetime
 from decimal import Decimal
-from io import StringIO
+from functools import cache
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import DecimalType, StructType
 
@@ -71,9 +72,33 @@ def assert_same_rows(actual: Iterable[tuple], expected: Iterable[tuple]) -> None
 
 def plan_of(rows: DataFrame) -> str:
     """The physical plan as ``explain("formatted")`` prints it."""
-    with redirect_stdout(StringIO()) as printed:
-        rows.explain("formatted")
-    return printed.getvalue()
+    return rows.sparkSession._jvm.PythonSQLUtils.explainString(rows._jdf.queryExecution(), "formatted")
+
+
+_written_plans: ContextVar[list[str] | None] = ContextVar("written_plans", default=None)
+
+
+@contextmanager
+def recorded_writes() -> Iterator[list[str]]:
+    """The plans of all DataFrames that are written inside the block, scratch tables included."""
+    _watch_writers()
+    token = _written_plans.set(plans := [])
+    try:
+        yield plans
+    finally:
+        _written_plans.reset(token)
+
+
+@cache
+def _watch_writers() -> None:
+    create = DataFrameWriter.__init__
+
+    def watched(writer: DataFrameWriter, rows: DataFrame) -> None:
+        if (plans := _written_plans.get()) is not None:
+            plans.append(plan_of(rows))
+        create(writer, rows)
+
+    DataFrameWriter.__init__ = watched
 
 
 def run_sql(data_dir: str, sql: str) -> tuple[list[str], list[tuple]]:

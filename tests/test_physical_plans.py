@@ -6,9 +6,10 @@ import pytest
 
 from awardlens.operators.reviews import apply_decisions
 from awardlens.operators.shares import share_report
+from awardlens.operators.spellings import merge_spellings
 from awardlens.operators.terms import GOVERNOR_TERMS
 from awardlens.queries import downloads, inputs, names, reports
-from tests.support import plan_of
+from tests.support import frame, plan_of, recorded_writes, tuples
 
 
 @pytest.fixture
@@ -47,3 +48,13 @@ def test_all_name_columns_are_counted_in_one_scan(spark, data_dir):
 def test_the_audit_shuffles_no_page_body(spark, data_dir):
     shuffled = re.findall(r"\) Exchange\nInput .*", plan_of(downloads.fetch_page_audit(spark, data_dir)))
     assert shuffled and not any("body#" in exchange for exchange in shuffled)
+
+
+def test_merging_spellings_shuffles_the_whole_row_once_and_probes_nothing(spark, spark_without_broadcast, data_dir):
+    with recorded_writes() as plans:
+        merged = merge_spellings(inputs.contracts(spark_without_broadcast, data_dir))
+    assert len(plans) == 2
+    shuffled = re.findall(r"\) Exchange\nInput .*", "".join([*plans, plan_of(merged)]))
+    (whole_rows,) = [exchange for exchange in shuffled if "amounttopay#" in exchange]
+    assert "_salt#" in whole_rows
+    assert tuples(merged) == tuples(merge_spellings(inputs.contracts(spark, data_dir)))

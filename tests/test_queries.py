@@ -2,12 +2,13 @@
 
 from collections.abc import Callable, Iterator
 from concurrent.futures import Future, ThreadPoolExecutor
+from contextlib import nullcontext
 from importlib import import_module
 
 import pytest
 
 from tests import registers
-from tests.support import assert_same_rows, run_sql, tuples
+from tests.support import assert_same_rows, plan_of, recorded_writes, run_sql, tuples
 
 MODULES = ("downloads", "cleaning", "names", "corrections", "amounts", "reports", "streams")
 FORBIDDEN_IN_PLANS = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython")
@@ -53,8 +54,9 @@ def results(request, spark, spark_without_broadcast, folders) -> Iterator[dict[t
 
     def run(name: str, register: str) -> tuple[list[str], list[tuple], str]:
         session = spark_without_broadcast if register == "unbroadcast" else spark
-        result = QUERIES[name][0](session, folders[register])
-        return result.columns, tuples(result), result._jdf.queryExecution().executedPlan().toString()
+        with recorded_writes() if register in ("sample", "unbroadcast") else nullcontext([]) as plans:
+            result = QUERIES[name][0](session, folders[register])
+        return result.columns, tuples(result), "".join([*plans, plan_of(result)])
 
     selected = [item.callspec.params for item in request.session.items if item.module is request.module]
     pool = ThreadPoolExecutor(5)
