@@ -31,6 +31,7 @@ REPORT_COLUMNS = (
 )
 # 2**14 registers estimate a distinct count within about 0.8%.
 _SKETCH_BITS = 14
+_STRETCH_DIGITS = 4
 
 
 def check_dimensions(dimensions: Iterable[str]) -> list[str]:
@@ -73,8 +74,22 @@ def _measures(prefix: str = "") -> list[Column]:
     ]
 
 
-def _id_list(contract: Column) -> Column:
-    return F.sort_array(F.collect_list(contract).cast("array<string>"))
+def _per_category(lines: DataFrame, sums: Sequence[Column], **id_lists: Column) -> DataFrame:
+    """Each category's sums, and its lists of ids as sorted texts.
+
+    Ids are gathered and sorted by their first digits, in many tasks. The task that ends up with
+    a large category only lays those stretches end to end.
+    """
+    if not id_lists:
+        return lines.groupBy(*CATEGORY).agg(*sums)
+    first_digits = F.left(F.col("contractid").cast("string"), F.lit(_STRETCH_DIGITS)).alias("stretch")
+    sorted_ids = (F.sort_array(F.collect_list(ids).cast("array<string>")).alias(name) for name, ids in id_lists.items())
+    stretches = lines.groupBy(*CATEGORY, first_digits).agg(*sums, *sorted_ids)
+    in_text_order = F.sort_array(F.collect_list(F.struct("stretch", *id_lists)))
+    return stretches.groupBy(*CATEGORY).agg(
+        *(F.sum(name).alias(name) for name in stretches.drop(*CATEGORY, "stretch", *id_lists).columns),
+        *(F.flatten(in_text_order[name]).alias(name) for name in id_lists),
+    )
 
 
 def _or_zero(report: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -111,11 +126,8 @@ def share_report(
     """
     tagged = in_terms(rows, terms)
     contracts = _per_category_and_contract(tagged, dimensions)
-    categories = contracts.groupBy(*CATEGORY).agg(
-        *_measures(),
-        _id_list(F.col("contractid")).alias("contract_ids"),
-        _id_list(F.when(F.col("is_cancelled"), F.col("contractid"))).alias("cancelled_ids"),
-    )
+    ids = {"contract_ids": F.col("contractid"), "cancelled_ids": F.when(F.col("is_cancelled"), F.col("contractid"))}
+    categories = _per_category(contracts, _measures(), **(ids if with_ids else {}))
     report = with_term_totals(categories, _totals(tagged), terms).withColumns(
         {f"{measure}_pct": percent(measure, f"all_{measure}") for measure in ("amount", "contracts", "cancelled")}
         | {money: F.col(money).cast("double") for money in ("amount", "all_amount")}
@@ -136,14 +148,14 @@ def cancelled_amounts(rows: DataFrame, terms: Sequence[Term], dimensions: Iterab
         .groupBy(*CATEGORY, _is_cancelled().alias("is_cancelled"), cancelled_id)
         .agg(F.sum("amounttopay").alias("amount"))
     )
-    categories = parts.groupBy(*CATEGORY).agg(
+    sums = [
         money_sum(F.when(F.col("is_cancelled"), F.col("amount"))).alias("cancelled_amount"),
         money_sum("amount").alias("row_amount"),
         F.count("contractid").alias("cancelled"),
-        _id_list(F.col("contractid")).alias("cancelled_ids"),
-        F.bool_or("is_cancelled").alias("has_cancelled"),
-    )
-    return categories.where("has_cancelled").drop("has_cancelled")
+        F.count_if("is_cancelled").alias("cancelled_parts"),
+    ]
+    categories = _per_category(parts, sums, cancelled_ids=F.col("contractid"))
+    return categories.where(F.col("cancelled_parts") > 0).drop("cancelled_parts")
 
 
 def approximate_shares(

@@ -3,7 +3,7 @@
 import re
 import unicodedata
 from collections.abc import Iterable, Sequence
-from functools import partial
+from functools import reduce
 from itertools import product
 
 from pyspark.sql import Column, DataFrame
@@ -11,13 +11,18 @@ from pyspark.sql import functions as F
 
 from awardlens.operators.shares import check_dimensions, share_report
 from awardlens.operators.terms import Term, choose_terms, in_terms
-from awardlens.parallel import run_together
 from awardlens.plans.store import Store, fingerprint
 from awardlens.schema import DIMENSIONS, YEAR
 from awardlens.sources.files import read_note, write_note
-from awardlens.sources.partitioned import read_parquet, replace_partitions, write_table
-
-# The Spanish column labels of a published report.
+from awardlens.sources.partitioned import read_parquet, replace_partitions
+from awardlens.sources.scratch import scope, stash
+
+# The names and Spanish column labels of the published reports.
+REPORT_NAMES = {
+    "contractors": "Combined_by_Contractors",
+    "service": "Combined_by_Service",
+    "entityname": "Combined_by_EntityName",
+}
 CATEGORY_LABELS = {"contractors": "Contratista", "service": "Servicio", "entityname": "Entidad"}
 MEASURE_LABELS = {
     "all_amount": "All_CuantíaEnContratos",
@@ -40,19 +45,17 @@ def period_folder(term_name: str) -> str:
     return f"{re.sub(r'[^0-9A-Za-z-]+', '_', plain)[:80]}_{fingerprint(term_name)[:8]}"
 
 
-def _report_order() -> list[Column]:
-    return [F.desc("cancelled_pct"), F.asc("category")]
+def _translated(column: str, words: dict[str, str]) -> Column:
+    return F.map_from_arrays(*(F.lit(list(side)).cast("array<string>") for side in (words, words.values())))[F.col(column)]
 
 
-def write_labelled_report(rows: DataFrame, term: Term, dimension: str, folder: str, with_ids: bool = True) -> DataFrame:
-    """Publish one report under its Spanish labels; return it as read back, under the plain names."""
-    (dimension,) = check_dimensions([dimension])
-    report = share_report(rows, [term], [dimension], with_ids).drop("term_name", "dimension")
-    labels = MEASURE_LABELS | {"category": CATEGORY_LABELS[dimension]}
-    ordered = report.orderBy(*_report_order()).withColumnsRenamed(labels)
-    return write_table(ordered, f"{folder}/{period_folder(term.name)}/{dimension}").toDF(*report.columns)
+def _with_period(report: DataFrame, terms: Sequence[Term]) -> DataFrame:
+    """The report with its terms' folder names, stored: sorting it would otherwise compute it twice."""
+    folders = {term.name: period_folder(term.name) for term in terms}
+    return stash(report).withColumn("period", _translated("term_name", folders))
 
 
+@scope()
 def publish_reports(
     rows: DataFrame,
     terms: Sequence[Term],
@@ -60,12 +63,41 @@ def publish_reports(
     term_names: Iterable[str] | None = None,
     dimensions: Iterable[str] = DIMENSIONS,
     with_ids: bool = True,
-) -> None:
-    """:func:`write_labelled_report` for the named terms and dimensions, by default all."""
-    chosen = product(choose_terms(terms, term_names), check_dimensions(dimensions))
-    run_together(rows.sparkSession, *(partial(write_labelled_report, rows, *one, folder, with_ids) for one in chosen))
+) -> DataFrame:
+    """Compute the reports of the named terms and dimensions together, and store each under its Spanish labels.
+
+    A report lies in ``period=<term>/report_name=<name>``, ordered by share of cancellations; all
+    others there are left alone. Returns the new ones as read back, under plain column names.
+    """
+    terms, dimensions = choose_terms(terms, term_names), check_dimensions(dimensions)
+    reports = _with_period(share_report(rows, terms, dimensions, with_ids), terms)
+    periods = {period_folder(term.name): term.name for term in terms}
+
+    def publish(dimension: str) -> DataFrame:
+        name, label = REPORT_NAMES[dimension], CATEGORY_LABELS[dimension]
+        own = reports.where(F.col("dimension") == dimension).drop("term_name", "dimension")
+        labels = MEASURE_LABELS | {"category": label}
+        labelled = own.withColumn("report_name", F.lit(name)).withColumnsRenamed(labels)
+        ordered = labelled.orderBy("period", "report_name", F.desc(labels["cancelled_pct"]), label)
+        replace_partitions(ordered, folder, ["period", "report_name"], product(periods, [name]))
+        stored = read_parquet(rows.sparkSession, folder, labelled.schema)
+        return stored.where(F.col("period").isin(list(periods)) & (F.col("report_name") == name)).select(
+            _translated("period", periods).alias("term_name"),
+            "report_name",
+            F.lit(stored.columns[0]).alias("category_label"),
+            *(F.col(labels[plain]).alias(plain) for plain in own.drop("period").columns),
+        )
+
+    return reduce(DataFrame.union, map(publish, dimensions))
+
+
+def write_labelled_report(rows: DataFrame, term: Term, dimension: str, folder: str, with_ids: bool = True) -> DataFrame:
+    """:func:`publish_reports` for a single report, returned without the columns that name it."""
+    published = publish_reports(rows, [term], folder, dimensions=[dimension], with_ids=with_ids)
+    return published.drop("term_name", "report_name", "category_label")
 
 
+@scope()
 def write_reports(
     rows: DataFrame,
     terms: Sequence[Term],
@@ -80,11 +112,9 @@ def write_reports(
     """
     terms, dimensions = choose_terms(terms, term_names), check_dimensions(dimensions)
     report = share_report(rows, terms, dimensions, with_ids)
-    periods = {term.name: period_folder(term.name) for term in terms}
-    if periods:
-        period = F.map_from_arrays(F.lit(list(periods)), F.lit(list(periods.values())))[F.col("term_name")]
-        ordered = report.withColumn("period", period).orderBy("period", "dimension", *_report_order())
-        replace_partitions(ordered, folder, ["period", "dimension"], product(periods.values(), dimensions))
+    if periods := [period_folder(term.name) for term in terms]:
+        ordered = _with_period(report, terms).orderBy("period", "dimension", F.desc("cancelled_pct"), "category")
+        replace_partitions(ordered, folder, ["period", "dimension"], product(periods, dimensions))
     return read_parquet(rows.sparkSession, folder, report.schema)
 
 
@@ -108,6 +138,7 @@ def update_reports(store: Store, terms: Sequence[Term], with_ids: bool = True) -
         affected.update(noted.get(str(year), {}).get("terms", []), terms_of.get(year, []))
         noted[str(year)] = {"files": current[year], "terms": sorted(terms_of.get(year, []))}
 
-    reports = write_reports(store.fixed.read(), terms, store.reports, affected, with_ids=with_ids)
+    years = [year for year in current if affected.intersection(noted[str(year)]["terms"])]
+    reports = write_reports(store.fixed.read(years), terms, store.reports, affected, with_ids=with_ids)
     write_note(store.spark, note_path, {"settings": settings, "years": noted})
     return reports.where(F.col("term_name").isin([term.name for term in terms]))

@@ -8,7 +8,7 @@ from awardlens.operators import shares, spending, timing
 from awardlens.operators.terms import Term
 from awardlens.plans.cleaning import clean
 from awardlens.plans.refresh import refresh_and_clean
-from awardlens.plans.reports import update_reports, write_labelled_report, write_reports
+from awardlens.plans.reports import publish_reports, update_reports, write_labelled_report, write_reports
 from awardlens.queries import inputs
 from awardlens.sources.scratch import new_folder
 
@@ -45,6 +45,11 @@ def share_all_terms(spark: SparkSession, data_dir: str) -> DataFrame:
     return write_reports(*_contracts_and_terms(spark, data_dir), new_folder(spark, "reports"))
 
 
+def publish_labelled_reports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The share reports of every term and dimension, stored under the names and labels that readers get."""
+    return publish_reports(*_contracts_and_terms(spark, data_dir), new_folder(spark, "published"))
+
+
 def share_all_terms_without_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """The same reports without their lists of ids, so that no row grows with its category."""
     return write_reports(*_contracts_and_terms(spark, data_dir), new_folder(spark, "reports"), with_ids=False)

@@ -40,6 +40,12 @@ SHARE_BY_ENTITY = _one_report("entityname", "2025-01-02", "2029-01-01")
 
 SHARE_ALL_TERMS = _shares(in_terms())
 
+PUBLISH_LABELLED_REPORTS = f"""
+    SELECT term_name, 'Combined_by_' || subject AS report_name, category_label, s.* EXCLUDE (term_name, dimension)
+    FROM ({SHARE_ALL_TERMS}) s
+    JOIN (VALUES ('Contractors', 'Contratista'), ('Service', 'Servicio'), ('EntityName', 'Entidad'))
+        AS labels(subject, category_label) ON lower(subject) = dimension"""
+
 SHARE_ALL_TERMS_WITHOUT_IDS = f"SELECT * EXCLUDE (contract_ids, cancelled_ids) FROM ({SHARE_ALL_TERMS})"
 
 RAW_TO_SHARE_REPORTS = _shares(in_terms(cleaned()))

@@ -37,7 +37,8 @@ def test_import_clean_flag_correct_refresh_and_report(spark, tmp_path, as_stream
     main(["report", store, "--no-ids"])
     main(["report", store, "--terms", "Pierluisi", "--dimensions", "Contractors", "--publish", str(tmp_path / "out")])
 
-    (line,) = in_file_order(tmp_path / "out" / period_folder("Pierluisi") / "contractors").to_pylist()
+    report = tmp_path / "out" / f"period={period_folder('Pierluisi')}" / "report_name=Combined_by_Contractors"
+    (line,) = in_file_order(report).to_pylist()
     assert (line["Contratista"], line["Cuantía Total"], line["Contratos Unicos"]) == ("Acme", 85005, 5)
     assert tuples(spark.read.parquet(f"{store}/fixed").where("contractid = 1"), "fundid") == [(7,)]
     assert tuples(spark.read.parquet(f"{store}/reports"), "term_name", "amount") == [("Pierluisi", 85005)]

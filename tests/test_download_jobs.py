@@ -1,5 +1,6 @@
 """Ingesting pages and merging fetches into the store. All pages are made up for the tests."""
 
+import re
 from datetime import date, datetime
 from decimal import Decimal
 
@@ -20,7 +21,7 @@ from awardlens.schema import CONTRACTS, RAW_CONTRACTS, SEARCH_REQUESTS
 from awardlens.sources import files
 from awardlens.sources.landing import land_pages
 from awardlens.sources.partitioned import PartitionedTable
-from tests.support import data_files, fetch_pages, fetch_runs, frame, page, record, tuples, values, write_rules
+from tests.support import data_files, fetch_pages, fetch_runs, frame, page, record, recorded_writes, tuples, values, write_rules
 
 STORED = [(1, "2024-03-01", 2024), (2, "2024-08-01", 2024), (3, "pendiente", 2024), (4, "2023-05-01", 2023)]
 
@@ -169,7 +170,10 @@ def test_a_refresh_cleans_and_reports_only_what_it_changed(spark, store):
     pages = fetch_pages(spark, page(1, 1, 1, record(20, "2010-09-01", Service="Obras")))
     refresh_raw(store, runs, pages)
     assert refresh_and_clean(store, runs, pages).years == {"merged": [2024], "fixed": [2024]}
-    assert tuples(update_reports(store, terms), "term_name", "contract_ids") == [("2023", ["4"]), ("long ago", ["20"])]
+    with recorded_writes() as plans:
+        reports = update_reports(store, terms)
+    assert re.search(r"PartitionFilters: .*grant_year#\d+ = 2024", plans[0])
+    assert tuples(reports, "term_name", "contract_ids") == [("2023", ["4"]), ("long ago", ["20"])]
     assert {path.split("/")[0] for path in before & data_files(store.reports)} == {f"period={period_folder('2023')}"}
 
 

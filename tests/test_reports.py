@@ -8,12 +8,12 @@ from pyspark.sql import functions as F
 from awardlens.operators.shares import share_report
 from awardlens.operators.spending import concentration
 from awardlens.operators.terms import GOVERNOR_TERMS, Term, in_order
-from awardlens.plans.reports import period_folder, write_labelled_report, write_reports
+from awardlens.plans.reports import period_folder, publish_reports, write_labelled_report, write_reports
 from awardlens.queries import reports
 from awardlens.queries.common_sql import by_dimension, in_terms, key, money
 from awardlens.schema import CONTRACTS
 from awardlens.sources.tables import read_table
-from tests.support import data_files, frame, in_file_order, plan_of, run_sql, tuples
+from tests.support import data_files, frame, in_file_order, plan_of, recorded_writes, run_sql, tuples
 
 TERM = Term("Año (1)", date(2025, 1, 2), date(2025, 12, 31))
 EARLIER = Term("before", date(2024, 1, 1), date(2025, 1, 1))
@@ -42,11 +42,39 @@ def rows(spark):
 
 def test_a_published_report_has_spanish_labels(rows, tmp_path):
     assert tuples(write_labelled_report(rows, TERM, "Service", str(tmp_path))) == REPORT
-    written = in_file_order(tmp_path / period_folder(TERM.name) / "service")
+    written = in_file_order(tmp_path / f"period={period_folder(TERM.name)}" / "report_name=Combined_by_Service")
     assert written.column_names[:2] == ["Servicio", "All_CuantíaEnContratos"]
     assert written["% Contratos Cancelados"].to_pylist() == [50, 0, 0]
 
 
+def test_reports_are_published_from_one_computation_and_empty_ones_keep_their_columns(rows, tmp_path):
+    with recorded_writes() as plans:
+        published = publish_reports(rows, [EARLIER, TERM], str(tmp_path))
+    assert sum("collect_list" in plan for plan in plans) == 1
+    assert tuples(published.groupBy("term_name", "category_label").count()) == [
+        (TERM.name, "Servicio", 3),
+        ("before", "Servicio", 1),
+    ]
+    first_columns = sorted(in_file_order(report).column_names[0] for report in tmp_path.glob("period=*/report_name=*"))
+    assert first_columns == sorted(["Contratista", "Entidad", "Servicio"] * 2)
+    before = data_files(tmp_path)
+    publish_reports(rows, [EARLIER, TERM], str(tmp_path), ["before"], ["service"])
+    assert len(before - data_files(tmp_path)) == 1
+
+
+def test_a_category_with_a_third_of_the_rows_lists_all_its_ids_in_text_order(spark):
+    rows = spark.range(-500, 60_000, numPartitions=5).selectExpr(
+        "id AS contractid",
+        "if(id % 3 = 0, 'large', string(id % 1000)) AS service",
+        "timestamp_ntz'2025-06-01' AS dateofgrant",
+        "if(id % 2 = 0, timestamp_ntz'2025-07-01', NULL) AS cancellationdate",
+        "1.00 AS amounttopay",
+    )
+    line = share_report(rows, [TERM], ["service"]).where("category = 'large'").first()
+    assert line.contract_ids == sorted(map(str, range(-498, 60_000, 3)))
+    assert line.cancelled_ids == sorted(map(str, range(-498, 60_000, 6)))
+
+
 def test_a_report_without_ids_gathers_nothing(rows):
     report = share_report(rows, [TERM], ["service"], with_ids=False).drop("term_name", "dimension")
     assert tuples(report) == [tuple(cell for cell in row if not isinstance(cell, list)) for row in REPORT]
@@ -73,10 +101,12 @@ def test_only_the_chosen_reports_are_replaced_even_by_nothing(rows, tmp_path):
 def test_written_reports_are_ordered_by_share_of_cancellations(spark, data_root, tmp_path, dimensions):
     rows = read_table(spark, f"{data_root}/sf0.01", "contract_rows")
     write_reports(rows, GOVERNOR_TERMS[-len(dimensions) :], str(tmp_path), dimensions=dimensions)
-    folders = list(tmp_path.glob("period=*/dimension=*"))
-    assert len(folders) == len(dimensions) ** 2
+    publish_reports(rows, GOVERNOR_TERMS[-len(dimensions) :], str(tmp_path / "published"), dimensions=dimensions)
+    folders = list(tmp_path.rglob("period=*/*=*"))
+    assert len(folders) == 2 * len(dimensions) ** 2
     for folder in folders:
-        shares = in_file_order(folder)["cancelled_pct"].to_pylist()
+        column = "cancelled_pct" if folder.name.startswith("dimension") else "% Contratos Cancelados"
+        shares = in_file_order(folder)[column].to_pylist()
         assert shares == sorted(shares, reverse=True) and shares[0] > shares[-1]
 
 
