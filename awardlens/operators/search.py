@@ -1,6 +1,7 @@
 """Answering a batch of register searches, each with one ordered page of results."""
 
 from functools import reduce
+from itertools import chain, pairwise
 from operator import and_
 
 from pyspark.sql import Column, DataFrame
@@ -8,14 +9,22 @@ from pyspark.sql import functions as F
 
 from awardlens.functions.keys import lower_case
 from awardlens.operators.terms import grant_day
+from awardlens.schema import DATE_COLUMNS
 from awardlens.skew.joins import GROUP_LIMIT, as_lookup, join_lookup
 from awardlens.skew.ranks import values_at
+from awardlens.sources.scratch import stash
 
 RESULT_ORDER = ("dateofgrant", "contractid", "amounttopay", "contractors")
 
 _PAGING = ("request_id", "start_row", "page_length")
 # The filters that ask for equality, most selective first.
-_EXACT_FILTERS = ("contractnumber", "service", "entityid", "servicegroup")
+_EXACT_FILTERS = ("contractnumber", "pconumber", "service", "fundid", "entityid", "servicegroup", "contractingformid")
+# The filters that bound a column from below and from above, both inclusive.
+_FLOORS = {"dateofgrantfrom": "dateofgrant", "effectivedatefrom": "effectivedatefrom", "amountfrom": "amounttopay"}
+_CEILINGS = {"dateofgrantto": "dateofgrant", "effectivedateto": "effectivedateto", "amountto": "amounttopay"}
+# The ranges of days that the second scan is given; nearby days share one.
+_DAY_RANGES = 32
+_NO_DAY = 2**31 - 1
 # Award years are taken modulo this, so that an open range of days names a bounded number of slots.
 _YEAR_SLOTS = 64
 
@@ -32,27 +41,81 @@ def search(rows: DataFrame, requests: DataFrame, group_limit: int = GROUP_LIMIT)
     def on_page(start: Column, end: Column, _: Column) -> Column:
         return F.greatest(start, skipped) < F.least(end, page_end)
 
-    day = F.coalesce(F.unix_date(F.col("dateofgrant").cast("date")), F.lit(2**31 - 1))
-    found = matches(rows, requests).withColumn("weight", F.lit(1))
-    page = values_at(found, _PAGING, RESULT_ORDER, day, on_page, group_limit)
+    day = F.coalesce(F.unix_date(F.col("dateofgrant").cast("date")), F.lit(_NO_DAY))
+    found = matches(rows, requests, *_PAGING).withColumn("weight", F.lit(1))
+    page = values_at(found, _PAGING, RESULT_ORDER, day, on_page, group_limit, lambda days: _on_days(rows, days))
     numbers = F.sequence(F.greatest("start", skipped) + 1, F.least(F.col("start") + F.col("weight"), page_end))
     return page.select(
         "request_id", F.explode(numbers).alias("hit_no"), *RESULT_ORDER, F.col("total").alias("records_filtered")
     )
 
 
-def matches(rows: DataFrame, requests: DataFrame) -> DataFrame:
-    """One row per request and contract row that meets all of its filters.
+def search_unpaged(rows: DataFrame, requests: DataFrame) -> DataFrame:
+    """All matches of each request, with its ``request_id`` and their number, ``records_filtered``."""
+    found = stash(matches(rows, requests, "request_id"))
+    totals = as_lookup(found.groupBy("request_id").agg(F.count("*").alias("records_filtered")))
+    return join_lookup(found, totals, ["request_id"]).select(*found.columns, "records_filtered")
 
-    Each request is filed under its most selective exact filter or, lacking one, under the years
-    it asks for. A row looks up its own values by an equi-join and meets only those requests.
+
+def matches(rows: DataFrame, requests: DataFrame, *carried: str) -> DataFrame:
+    """The ``carried`` columns of each request with each contract row that meets all of its filters.
+
+    A null filter is not set, and the requests may lack those on further columns. The scan is
+    narrowed to what any request could match. Each request is then filed under its most selective
+    exact filter or, lacking one, under its years, so that a row meets only those by an equi-join.
     """
+    kinds = _kinds_of_request(requests)
+    exact = [column for column in _EXACT_FILTERS if any(column in kind for kind in kinds)]
+    possible = [_meets(rows, {name: tuple(map(F.lit, ends)) for name, ends in kind.items()}) for kind in kinds]
     own_year = F.coalesce(_year_slot(F.year(grant_day(rows))), F.lit(_YEAR_SLOTS))
-    own_slots = [*(_slot(column, F.col(column)) for column in _EXACT_FILTERS), _slot("year", own_year)]
-    probes = rows.withColumn("slot", F.explode(F.array(*own_slots)))
-    met = join_lookup(probes, as_lookup(_filed(requests)), ["slot"]).where(_meets_filters(grant_day(rows)))
-    paging = (F.col(f"wants_{name}").alias(name) for name in _PAGING)
-    return met.select(*paging, *rows.columns)
+    own_slots = [*(_slot(column, F.col(column)) for column in exact), _slot("year", own_year)]
+    probes = rows.where(_any_of(possible)).withColumn("_slot", F.explode(F.array(*own_slots)))
+    met = join_lookup(probes, as_lookup(_filed(requests, exact)), ["_slot"])
+    for name in sorted(set(chain(*kinds))):
+        wanted = F.col(f"wants_{name}")
+        met = met.where(wanted.isNull() | _meets(rows, {name: (wanted, wanted)}))
+    piece = F.col("wants_contractorname")
+    met = met.where(piece.isNull() | lower_case("contractors").contains(piece))
+    return met.select(*(F.col(f"wants_{name}").alias(name) for name in carried), *rows.columns)
+
+
+def _kinds_of_request(requests: DataFrame) -> list[dict[str, tuple]]:
+    """For each set of filters that some requests use: the least and greatest value that they give each."""
+    names = [name for name in (*_EXACT_FILTERS, *_FLOORS, *_CEILINGS) if name in requests.columns]
+    ends = (F.struct(F.min(name), F.max(name)).alias(name) for name in names)
+    kinds = requests.groupBy(*map(F.isnull, names)).agg(*ends).collect()
+    return [{name: kind[name] for name in names if kind[name][0] is not None} for kind in kinds]
+
+
+def _meets(rows: DataFrame, filters: dict[str, tuple[Column, Column]]) -> Column:
+    """Whether a row could meet each filter for some value between the two given."""
+
+    def cell(column: str) -> Column:
+        if column == "dateofgrant":
+            return grant_day(rows)
+        return F.col(column).cast("date") if column in DATE_COLUMNS else F.col(column)
+
+    def test(name: str, least: Column, greatest: Column) -> Column:
+        if name in _FLOORS:
+            return cell(_FLOORS[name]) >= least
+        return cell(_CEILINGS[name]) <= greatest if name in _CEILINGS else cell(name).between(least, greatest)
+
+    return reduce(and_, (test(name, *ends) for name, ends in filters.items()), F.lit(True))
+
+
+def _on_days(rows: DataFrame, days: list[int]) -> Column:
+    """A filter that passes the sorted days, with a break at each of the widest gaps between them."""
+    granted, dated = grant_day(rows), [day for day in days if day != _NO_DAY]
+    gaps = sorted(sorted(pairwise(dated), key=lambda gap: gap[0] - gap[1])[: _DAY_RANGES - 1])
+    ends = [F.date_from_unix_date(F.lit(day)) for day in chain(dated[:1], *gaps, dated[-1:])]
+    return _any_of([*map(granted.between, ends[::2], ends[1::2]), granted.isNull() & F.lit(_NO_DAY in days)])
+
+
+def _any_of(tests: list[Column]) -> Column:
+    """Their disjunction as a balanced tree, which stays shallow for thousands."""
+    if len(tests) > 1:
+        return _any_of(tests[::2]) | _any_of(tests[1::2])
+    return tests[0] if tests else F.lit(False)
 
 
 def _slot(kind: str, value: Column) -> Column:
@@ -63,30 +126,14 @@ def _year_slot(year: Column) -> Column:
     return F.pmod(year, F.lit(_YEAR_SLOTS))
 
 
-def _filed(requests: DataFrame) -> DataFrame:
-    """The requests by ``slot``, with each of their columns renamed to ``wants_<column>``."""
+def _filed(requests: DataFrame, exact: list[str]) -> DataFrame:
+    """The requests by ``_slot``, with each of their columns renamed to ``wants_<column>``."""
     first, last = F.year("dateofgrantfrom"), F.year("dateofgrantto")
     some_years = F.transform(F.sequence(first, last), _year_slot)
     any_or_no_year = F.sequence(F.lit(0), F.lit(_YEAR_SLOTS))
     years = F.when(F.abs(last - first) < _YEAR_SLOTS, some_years).otherwise(any_or_no_year)
-    exact = [F.when(F.col(column).isNotNull(), F.array(_slot(column, F.col(column)))) for column in _EXACT_FILTERS]
-    slots = F.coalesce(*exact, F.transform(years, lambda year: _slot("year", year)))
+    by_value = [F.when(F.col(column).isNotNull(), F.array(_slot(column, F.col(column)))) for column in exact]
+    slots = F.coalesce(*by_value, F.transform(years, lambda year: _slot("year", year)))
     return requests.withColumn("contractorname", lower_case("contractorname")).select(
-        F.explode(slots).alias("slot"), *(F.col(name).alias(f"wants_{name}") for name in requests.columns)
+        F.explode(slots).alias("_slot"), *(F.col(name).alias(f"wants_{name}") for name in requests.columns)
     )
-
-
-def _meets_filters(granted: Column) -> Column:
-    amount = F.col("amounttopay")
-    tests = {
-        **{column: F.col(column).eqNullSafe for column in _EXACT_FILTERS},
-        "dateofgrantfrom": lambda day: granted >= day,
-        "dateofgrantto": lambda day: granted <= day,
-        "effectivedatefrom": lambda day: F.col("effectivedatefrom").cast("date") >= day,
-        "effectivedateto": lambda day: F.col("effectivedateto").cast("date") <= day,
-        "amountfrom": lambda least: amount >= least,
-        "amountto": lambda most: amount <= most,
-        "contractorname": lower_case("contractors").contains,
-    }
-    met = (F.col(f"wants_{name}").isNull() | test(F.col(f"wants_{name}")) for name, test in tests.items())
-    return reduce(and_, met)

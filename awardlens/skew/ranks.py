@@ -23,6 +23,7 @@ def values_at(
     band: Column,
     wanted: Wanted,
     limit: int = GROUP_LIMIT,
+    covering: Callable[[list], Column] | None = None,
 ) -> DataFrame:
     """The distinct values of ``order`` that lie on the wanted stretch of their group.
 
@@ -33,6 +34,7 @@ def values_at(
 
     ``band`` is a coarse, non-null version of the order with a bounded number of values. A
     histogram over it, combined before the shuffle, tells which few bands need sorting at all.
+    ``covering(bands)`` may give a filter that all rows of those bands pass and a scan can use.
     """
     banded = rows.select(*keys, *order, "weight", band.alias("band"))
     in_band = [*keys, "band"]
@@ -45,7 +47,11 @@ def values_at(
         .where(on_stretch)
         .drop("weight")
     )
-    bands, measured = stash_and_measure(bands, size=F.sum(row_bytes(bands)), largest=F.max("rows"))
+    bands, measured = stash_and_measure(
+        bands, size=F.sum(row_bytes(bands)), largest=F.max("rows"), chosen=F.sort_array(F.collect_set("band"))
+    )
+    if covering:
+        banded = rows.where(covering(measured["chosen"])).select(*keys, *order, "weight", band.alias("band"))
 
     near = join_lookup(banded, Lookup(bands.drop("rows"), measured["size"] or 0), in_band)
     values = near.groupBy(*in_band, "start", "total", *order).agg(F.sum("weight").alias("weight"))

@@ -1,14 +1,17 @@
 """Properties of the physical plans that decide whether a job survives large, skewed input."""
 
 import re
+from datetime import date
 
 import pytest
 
 from awardlens.operators.reviews import apply_decisions
+from awardlens.operators.search import search
 from awardlens.operators.shares import share_report
 from awardlens.operators.spellings import merge_spellings
 from awardlens.operators.terms import GOVERNOR_TERMS
 from awardlens.queries import downloads, inputs, names, reports
+from awardlens.schema import SEARCH_REQUESTS
 from tests.support import frame, plan_of, recorded_writes, tuples
 
 
@@ -58,3 +61,13 @@ def test_merging_spellings_shuffles_the_whole_row_once_and_probes_nothing(spark,
     (whole_rows,) = [exchange for exchange in shuffled if "amounttopay#" in exchange]
     assert "_salt#" in whole_rows
     assert tuples(merged) == tuples(merge_spellings(inputs.contracts(spark, data_dir)))
+
+
+def test_a_search_pushes_its_bounds_into_the_first_scan_and_its_days_into_the_second(spark, data_dir):
+    wanted = [{"entityid": 1, "dateofgrantfrom": date(2020, 1, 1)}, {"amountfrom": 10**9}]
+    requests = [{"request_id": number, "start_row": 0, "page_length": 1, **own} for number, own in enumerate(wanted)]
+    with recorded_writes() as plans:
+        found = search(inputs.contracts(spark, data_dir), frame(spark, SEARCH_REQUESTS, requests))
+    assert re.search(r"PushedFilters: .*LessThanOrEqual\(entityid,1\)", plans[-1])
+    assert re.search(r"PushedFilters: .*GreaterThanOrEqual\(amounttopay,1000000000", plans[-1])
+    assert f"GreaterThanOrEqual(dateofgrant,{found.where('request_id = 0').first().dateofgrant:%F}" in plan_of(found)
