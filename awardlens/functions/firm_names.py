@@ -3,6 +3,7 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from awardlens.functions.binding import let
 from awardlens.functions.keys import lower_case
 
 # The HTML escapes that occur in names, and what they stand for.
@@ -49,8 +50,28 @@ def firm_names(label: Column) -> Column:
 
 def firm_key(name: Column) -> Column:
     """The letters and digits that identify a firm, in any script."""
+    return _joined(_plain_words(name))
+
+
+def key_without_mistyped_form(name: Column) -> Column:
+    """The name's key if its last word is a legal form with a typo, or with two in a long one."""
+
+    def without_form(words: Column) -> Column:
+        def resembles(form: Column) -> Column:
+            return F.levenshtein(F.substring_index(words, " ", -1), form) <= F.when(F.length(form) > 6, 2).otherwise(1)
+
+        is_form = F.exists(F.lit([form for form in _LEGAL_FORMS if len(form) > 2]), resembles)
+        return _joined(F.when(is_form, F.regexp_replace(words, r" \S+$", "")).otherwise(words))
+
+    return let(_plain_words(name), without_form)
+
+
+def _plain_words(name: Column) -> Column:
     plain = F.regexp_replace(F.translate(lower_case(name), _ACCENTED, _UNACCENTED), r"[\p{M}.]+", "")
-    words = F.trim(F.regexp_replace(plain, r"[^\p{L}\p{N}]+", " "))
+    return F.trim(F.regexp_replace(plain, r"[^\p{L}\p{N}]+", " "))
+
+
+def _joined(words: Column) -> Column:
     return F.regexp_replace(words, f"( ({'|'.join(_legal_spellings())}))+$| (y|and)(?= )| ", "")
 
 

@@ -29,11 +29,18 @@ _FILLERS = (
     "|of|the|on|at|t|de|del|el|a|la|las|hrs?"
     "|z|utc|gmt|[aecmp][sd]t"
 )
-# Groups: hour, minute, second with fraction, and "a" or "p". An offset after it is ignored.
+# Groups: hour, minute, second with fraction, and "a" or "p". An offset or zone after it is ignored.
 _CLOCK = (
     r"(?<![\d:])(\d\d?)(?=:\d\d|\s*[ap]\.? ?m\b)(?::(\d\d)(?::(\d\d(?:\.\d{1,6})?)\d*+)?)?"
     r"(?:\s*([ap])\.? ?m\b)?(?:\s*(?:utc|gmt)?[-+]\d\d?(?::?\d\d)?(?!\d))?"
+    rf"(?:\.?\s*\(?(?!(?:{'|'.join(_MONTHS)})(?![a-z]))[a-z]{{1,5}}\b)?"
 )
+# Other ways to write a time of day, and how the clock above would have them.
+_CLOCK_SPELLINGS = {
+    r"((?<=\d{4} |at )12(:00)? *)?\b(noon|midday|(al )?mediod[ií]a)\b": "12:00",
+    r"((?<=\d{4} |at )12(:00)? *)?\b(midnight|medianoche)\b": "00:00",
+    r"(?<![\d.:])(\d\d?)\.(\d\d)(?=\s*([ap]\.? ?m|hr?s?)\b)": "$1:$2",
+}
 _COMPACT = r"^\s*(\d{4})(\d\d)(\d\d)(?=\s*\z|[t ]|\d{6}z?\s*\z)"
 _COMPACT_CLOCK = r"(?<=-\d\d )[t ]?(\d\d)(\d\d)(\d\d)(?=z?\s*\z)"
 # Two-digit years below this are in the 2000s, the others in the 1900s.
@@ -48,6 +55,8 @@ def free_text_timestamp(text: Column) -> Column:
     Nothing is guessed: a missing day, an unknown word or an impossible date gives null.
     """
     spaced = F.regexp_replace(lower_case(text), _COMPACT, "$1-$2-$3 ")
+    for spelling, clock in _CLOCK_SPELLINGS.items():
+        spaced = F.regexp_replace(spaced, spelling, clock)
     return let(F.regexp_replace(spaced, _COMPACT_CLOCK, "$1:$2:$3"), _read)
 
 

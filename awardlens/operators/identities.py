@@ -1,26 +1,29 @@
 """Finding contractor names that are one firm although their match keys differ.
 
-Names are never compared in pairs. Each name emits signatures that only similar names can share,
-and is linked to one member of each signature's bucket, whose size the alphabet bounds.
+Each name emits signatures that similar names must share, and meets only the few names in those buckets.
 """
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from awardlens.functions.firm_names import firm_key, firm_names, is_firm
+from awardlens.functions.firm_names import firm_key, firm_names, is_firm, key_without_mistyped_form
 from awardlens.functions.keys import PARTY_SEPARATOR, match_key
 from awardlens.functions.numbers import commonest
 from awardlens.skew.components import connected_components, with_group_figures
+from awardlens.skew.edits import within_two_edits
 from awardlens.skew.joins import as_lookup, join_lookup
 from awardlens.sources.scratch import stash
 
 # Shorter keys differ by one character too easily for that to mean anything.
 MIN_KEY_LENGTH = 10
-# Firm keys of these lengths may lose two characters on the way to a common text; others lose one.
-TWO_TYPO_LENGTHS = (16, 64)
+# A name is forgiven one typo for this many of its characters, and two at most.
+CHARACTERS_PER_TYPO = 5
 # A name is a firm of its own, not a typo, with this many rows and this share of its look-alike's.
 ESTABLISHED_ROWS = 5
 ESTABLISHED_SHARE = 0.25
+# The same typo seldom recurs, so a link from a name with this many rows and this share is doubtful.
+DOUBTFUL_ROWS = 3
+DOUBTFUL_SHARE = 0.05
 
 
 def near_duplicates(rows: DataFrame, min_length: int = MIN_KEY_LENGTH) -> DataFrame:
@@ -70,30 +73,39 @@ def _spread(names: DataFrame) -> DataFrame:
 def link_identities(rows: DataFrame) -> DataFrame:
     """One row per distinct contractor label with the ``identity`` that it shares with its variants.
 
-    Escapes, accents, ``&`` or ``y``, the legal form and up to two typos are seen through; short
-    and very long names are allowed fewer typos. The identity of a joint label is the set of its
-    partners' identities, so their order is immaterial. ``identity_name`` shows it in the commonest
-    spellings. Labels that name no firm are left out.
+    Escapes, accents, ``&`` or ``y``, the legal form, also a mistyped one, and up to two typos are
+    seen through. The identity of a joint label is the set of its partners' identities, so their
+    order is immaterial. ``identity_name`` shows it in the commonest spellings. ``distance`` is the
+    most edits by which one of the label's names was linked, and ``is_doubtful`` asks for a look,
+    because that name is too common for a typo. Labels that name no firm are left out.
     """
     label_rows = rows.groupBy("contractors").agg(F.count("*").alias("row_count"))
     named = label_rows.withColumn("name", F.explode(firm_names(F.col("contractors"))))
     mentions = stash(named.withColumn("key", firm_key(F.col("name")))).where(is_firm(F.col("key")))
     names = _ranked_names(mentions)
-    grouped = names.join(connected_components(_typo_links(names)), "node", "left")
+    links = stash(_typo_links(names))
+    linked = names.join(links.select(F.col("a").alias("node"), "distance", "is_doubtful"), "node", "left")
+    grouped = linked.join(connected_components(links), "node", "left").fillna({"distance": 0, "is_doubtful": False})
     firms = with_group_figures(
         grouped.withColumn("component", F.coalesce("component", "node")),
         F.max_by(F.struct("key", "name"), "node").alias("firm"),
     )
     return (
-        join_lookup(mentions, as_lookup(firms.select("key", "firm")), ["key"])
+        join_lookup(mentions, as_lookup(firms.select("key", "firm", "distance", "is_doubtful")), ["key"])
         .groupBy("contractors", "row_count")
-        .agg(F.sort_array(F.collect_set("firm")).alias("firms"))
+        .agg(
+            F.sort_array(F.collect_set("firm")).alias("firms"),
+            F.max("distance").alias("distance"),
+            F.bool_or("is_doubtful").alias("is_doubtful"),
+        )
         .select(
             "contractors",
             match_key("contractors").alias("normalized_contractors"),
             F.array_join("firms.key", "+").alias("identity"),
             F.array_join("firms.name", PARTY_SEPARATOR).alias("identity_name"),
             "row_count",
+            "distance",
+            "is_doubtful",
         )
     )
 
@@ -111,25 +123,30 @@ def _ranked_names(mentions: DataFrame) -> DataFrame:
 
 
 def _typo_links(names: DataFrame) -> DataFrame:
-    """Link each firm key to its commonest look-alike, unless it is established in its own right.
+    """Link each firm key ``a`` to its commonest look-alike ``b``, unless it is established in its own right.
 
-    Keys look alike if deleting a character or two from each makes them equal and their digits
-    agree. One link per key means that a typo between two real firms cannot join them.
+    Keys look alike if they are few edits apart and their digits agree. One link per key means
+    that a typo between two real firms cannot join them.
     """
-    length = F.length("key")
-    # Deleting at the end of the text deletes nothing, which yields the shorter deletions as well.
-    firsts = F.when(length >= MIN_KEY_LENGTH, F.sequence(F.lit(0), length)).otherwise(F.array(length))
-    seconds = F.when(length.between(*TWO_TYPO_LENGTHS), F.sequence("first", length - 1)).otherwise(F.array(length))
-    variant = _splice(F.col("shorter"), F.col("second"), 1)
-    signatures = (
-        _spread(names)
-        .withColumn("digits", F.regexp_replace("key", r"\D+", ""))
-        .withColumn("first", F.explode(firsts))
-        .withColumn("shorter", _splice(F.col("key"), F.col("first"), 1))
-        .withColumn("second", F.explode(seconds))
-        .select("node", F.xxhash64("digits", variant).alias("signature"))
+    readings = F.array_distinct(F.array("key", key_without_mistyped_form(F.col("name"))))
+    digits = F.xxhash64(F.regexp_replace("key", r"\D+", ""))
+    keyed = stash(_spread(names).select("node", "key", digits.alias("group"), readings.alias("readings")))
+    pairs = within_two_edits(
+        keyed.select("node", "group", F.explode("readings").alias("text")),
+        keyed.select("node", "group", F.col("key").alias("text")),
+    )
+
+    def holds(rows: int, share: float) -> Column:
+        return (F.col("own") >= rows) & (F.col("own") >= F.col("other") * share)
+
+    others = names.select(F.col("node").alias("target"), F.col("rows").alias("other"), F.length("key").alias("length"))
+    best = (
+        pairs.where(F.col("probe") < F.col("target"))
+        .join(others, "target")
+        .where(F.col("distance") * CHARACTERS_PER_TYPO <= F.col("length"))
+        .groupBy(F.col("probe").alias("a"))
+        .agg(F.max("target").alias("b"), *(F.max_by(name, "target").alias(name) for name in ("other", "distance")))
+        .join(names.select("node", "rows").toDF("a", "own"), "a")
     )
-    best = _links_to_greatest(signatures).groupBy("a").agg(F.max("b").alias("b"))
-    counts = names.select("node", "rows")
-    established = (F.col("own") >= ESTABLISHED_ROWS) & (F.col("own") >= F.col("other") * ESTABLISHED_SHARE)
-    return best.join(counts.toDF("a", "own"), "a").join(counts.toDF("b", "other"), "b").where(~established)
+    doubted = best.withColumn("is_doubtful", holds(DOUBTFUL_ROWS, DOUBTFUL_SHARE))
+    return doubted.where(~holds(ESTABLISHED_ROWS, ESTABLISHED_SHARE))

@@ -86,6 +86,11 @@ def test_free_text_dates(spark):
         "3/4/25 23:59:59.5": datetime(2025, 3, 4, 23, 59, 59, 500000),
         "20250102": datetime(2025, 1, 2),
         "20250102T043000Z": datetime(2025, 1, 2, 4, 30),
+        "14 Apr 2016 10:30 CET": datetime(2016, 4, 14, 10, 30),
+        "10:30 Apr 14 2016": datetime(2016, 4, 14, 10, 30),
+        "April 14, 2016 at noon": datetime(2016, 4, 14, 12),
+        "Apr 14 2012 midnight": datetime(2012, 4, 14),
+        "Apr 14 2016 3.15 pm": datetime(2016, 4, 14, 15, 15),
         "14ABR2016": datetime(2016, 4, 14),
     }
     unreadable = ["pendiente", "N/D", "", "31/02/2020", "00/00/0000", "April 2016", "/Date(99)/", "1 May 2020 25:00"]

@@ -3,12 +3,15 @@
 import logging
 import random
 import string
+from itertools import combinations
 
+import duckdb
 import pytest
 
 from awardlens.operators import identities, networks, spellings
 from awardlens.queries.names import link_contractor_identities
 from awardlens.schema import CONTRACTS
+from awardlens.skew.edits import within_two_edits
 from tests.support import frame, tuples, values
 
 
@@ -65,7 +68,7 @@ def test_identities_join_variants_and_keep_firms_apart(spark):
             "Peña & Vadlés Constructora": 1,
         },
         {"Zuval Medios Corp; Peña & Valdés Constructora": 2, "Peña &amp; Valdés Constructora; Zuval Medos": 1},
-        {"Zuval Medios": 9},
+        {"Zuval Medios": 9, "Zuval Medios LLLC": 1, "Zuval Medios Incorporatde": 1},
         {"Transporte Maribel del Sur": 30},
         {"Transporte Marisel del Sur": 20},
         {"Eventos del Caribe 804": 9},
@@ -87,8 +90,40 @@ def test_identities_join_variants_and_keep_firms_apart(spark):
 def test_identities_of_awkward_and_of_no_labels(spark, awkward, empty):
     identity = dict(tuples(link_contractor_identities(spark, awkward), "contractors", "identity"))
     assert identity["ACME CONSULTING LLC"] == identity["Acme Consultng LLC"] == "acmeconsulting"
-    # Two typos in a short name, and a last word that only resembles a legal form, are not seen through.
-    assert "acmeconsulting" not in (identity["Acme Consultnk LLC"], identity["Acme Consulting LLCs"])
+    assert identity["Acme Consultnk LLC"] == identity["Acme Consulting LLCs"] == "acmeconsulting"
     assert {identity[label] for label in identity if "hijos" in label.lower()} == {"penahijos"}
     assert identity["Beta; Gamma"] == identity["Gamma; Beta; beta"] == "beta+gamma"
     assert tuples(link_contractor_identities(spark, empty)) == []
+
+
+def mistyped(draw: random.Random, text: str, typos: int, letters: str = string.ascii_lowercase) -> str:
+    for _ in range(typos):
+        at, (lost, added) = draw.randrange(len(text)), draw.choice([(1, 0), (0, 1), (1, 1)])
+        text = text[:at] + draw.choice(letters) * added + text[at + lost :]
+    return text
+
+
+def test_planted_typos_are_linked_in_short_and_long_names(spark):
+    draw = random.Random(0)
+    trades = ["".join(draw.choices(string.ascii_lowercase, k=length - 7)) for length in (12, 38, 70)]
+    firms = ["".join(draw.choices(string.ascii_lowercase, k=7)) + trade for trade in trades * 50]
+    firm_of = {mistyped(draw, firm, typos): firm for firm in firms for typos in (0, 1, 2, 2)}
+    counts = {name: 12 if name == firm else 1 for name, firm in firm_of.items()}
+    identity = dict(tuples(identities.link_identities(named(spark, counts)), "contractors", "identity"))
+    found, true = ({(a, b) for a, b in combinations(firm_of, 2) if of[a] == of[b]} for of in (identity, firm_of))
+    assert len(found & true) / len(found) > 0.99 and len(found & true) / len(true) > 0.99
+
+
+def test_a_link_from_a_recurring_name_is_marked_as_doubtful(spark):
+    counts = {"Maria Rodriguez Torres": 30, "Mario Rodriguez Torres": 4, "Maria Rodrigez Tores": 1}
+    linked = identities.link_identities(named(spark, counts))
+    assert tuples(linked, "row_count", "distance", "is_doubtful") == [(1, 2, False), (4, 1, True), (30, 0, False)]
+
+
+def test_splitting_crowded_buckets_loses_no_pair_within_two_edits(spark):
+    draw = random.Random(7)
+    texts = sorted({mistyped(draw, "abcabcabcab"[: draw.randint(4, 11)], draw.randrange(4), "abc") for _ in range(200)})
+    rows = frame(spark, "node long, text string, group long", [(node, text, 0) for node, text in enumerate(texts)])
+    all_pairs = """SELECT a.i - 1, b.i - 1, levenshtein(a.text, b.text) AS distance
+        FROM unnest($1) WITH ORDINALITY a(text, i), unnest($1) WITH ORDINALITY b(text, i) WHERE distance <= 2"""
+    assert tuples(within_two_edits(rows, rows, 3)) == sorted(duckdb.execute(all_pairs, [texts]).fetchall())

@@ -19,11 +19,14 @@ def test_a_scope_removes_its_own_scratch_tables_and_no_others(spark):
     assert outside.exists() and not inside.exists()
 
 
-def test_the_checkpoint_setting_comes_before_the_warehouse(spark):
+def test_the_checkpoint_setting_comes_before_the_warehouse(spark, monkeypatch):
     session = spark.newSession()
     session.conf.set("spark.sql.legacy.setCommandRejectsSparkCoreConfs", "false")
     session.conf.set("spark.checkpoint.dir", "hdfs:///shared/")
     assert shared_folder(session) == "hdfs:///shared"
     session.conf.unset("spark.checkpoint.dir")
+    chosen = [None]
+    monkeypatch.setattr(spark.sparkContext, "setCheckpointDir", chosen.append)
+    monkeypatch.setattr(spark.sparkContext, "getCheckpointDir", lambda: chosen[-1])
     warehouse = urlparse(spark.conf.get("spark.sql.warehouse.dir")).path
     assert Path(urlparse(shared_folder(session)).path).is_relative_to(warehouse)
