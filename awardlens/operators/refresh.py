@@ -8,6 +8,7 @@ from awardlens.functions.numbers import money_sum
 from awardlens.operators.fetches import FETCH_SCOPE, PRECEDENCE, latest_by_stretch
 from awardlens.schema import EARLY
 from awardlens.skew.joins import as_lookup, join_lookup
+from awardlens.sources.scratch import stash
 
 
 def mark_superseded(stored: DataFrame, records: DataFrame, fetches: DataFrame) -> DataFrame:
@@ -60,3 +61,25 @@ def contract_changes(stored: DataFrame, records: DataFrame, fetches: DataFrame)
     )
     kind = F.when(F.col("rows_before") == 0, "added").when(F.col("rows_after") == 0, "removed").otherwise("changed")
     return changed.select("contractid", kind.alias("change_kind"), *contracts.columns[1:])
+
+
+def fetch_lifetimes(status: DataFrame, records: DataFrame) -> DataFrame:
+    """Each fetch's pages, and its rows and days that no later fetch has replaced.
+
+    ``status`` comes from ``fetch_status`` and ``records`` from the usable fetches. One of those is
+    ``retired`` if nothing of it is left, and otherwise ``live``.
+    """
+    usable = status.where("usable")
+    dated = stash(records.select(*FETCH_SCOPE, *PRECEDENCE, "dateofgrant"))
+    rows = merge_fetches(dated, dated.limit(0), usable).groupBy("fetch_id").agg(F.count("*").alias("live_rows"))
+    length = F.sum(F.datediff("day_to", "day_from") + 1).cast("int")
+    days = latest_by_stretch(usable).groupBy("latest.fetch_id").agg(length.alias("live_days"))
+    counted = status.join(rows, "fetch_id", "left").join(days, "fetch_id", "left").fillna(0, ["live_rows", "live_days"])
+    is_left = F.col("live_rows") + F.col("live_days") > 0
+    return counted.select(
+        "fetch_id",
+        F.when(~F.col("usable"), "unusable").when(is_left, "live").otherwise("retired").alias("status"),
+        (F.col("received_pages") + F.col("bad_pages")).alias("page_count"),
+        "live_rows",
+        "live_days",
+    )

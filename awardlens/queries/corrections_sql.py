@@ -3,8 +3,9 @@
 from awardlens.queries.common_sql import in_terms, key, keyed, money, pct
 from awardlens.schema import NAME_COLUMNS, key_column
 
-_NUMBERS = {"contractid": "BIGINT", "entityid": "BIGINT", "amounttopay": "DECIMAL(18, 2)"}
-_TEXTS = ("contractnumber", *NAME_COLUMNS, *map(key_column, NAME_COLUMNS))
+_TYPES = {"contractid": "BIGINT", "entityid": "BIGINT", "amounttopay": "DECIMAL(18, 2)"} | dict.fromkeys(
+    ("contractnumber", *NAME_COLUMNS, *map(key_column, NAME_COLUMNS)), "VARCHAR"
+)
 
 _RULES = """(
     SELECT file_no, rule_kind, generate_subscripts(rules, 1)::INT AS rule_no, unnest(rules) AS rule
@@ -37,29 +38,34 @@ _STEPS = f"""(
     FROM fields LEFT JOIN tests USING (file_no, rule_kind, rule_no)
     WHERE assigns OR (rule_kind = 'Drop' AND field_no = 1))"""
 
-_TEST = " ".join(
-    [f"WHEN '{name}' THEN r.{name} = try_cast(test[2] AS DECIMAL(38, 10))" for name in _NUMBERS]
-    + [f"WHEN '{name}' THEN r.{name} = test[2]" for name in _TEXTS]
-)
-_HOLDS = f"(len(list_filter(s.tests, lambda test: CASE test[1] {_TEST} END)) = len(s.tests))"
-_ASSIGN = ", ".join(
-    f"CASE WHEN s.target = '{name}' AND {_HOLDS} THEN try_cast(s.new_value AS {kind}) ELSE r.{name} END AS {name}"
-    for name, kind in (_NUMBERS | dict.fromkeys(_TEXTS, "VARCHAR")).items()
-)
+
+def _holds(types: dict[str, str]) -> str:
+    tests = " ".join(
+        f"WHEN '{name}' THEN r.{name} = try_cast(test[2] AS {kind if kind == 'VARCHAR' else 'DECIMAL(38, 10)'})"
+        for name, kind in types.items()
+    )
+    return f"(len(list_filter(s.tests, lambda test: CASE test[1] {tests} END)) = len(s.tests))"
 
 
-def _states(rows: str) -> str:
+def _states(rows: str, rule_files: str = "rule_files", **further: str) -> str:
     """The tables ``steps`` and ``states``: every surviving row after each number of steps ``done``."""
-    return f"""WITH RECURSIVE steps AS MATERIALIZED {_STEPS},
+    holds = _holds(_TYPES | further)
+    assign = ", ".join(
+        f"CASE WHEN s.target = '{name}' AND {holds} THEN try_cast(s.new_value AS {kind}) ELSE r.{name} END AS {name}"
+        for name, kind in (_TYPES | further).items()
+    )
+    return f"""WITH RECURSIVE steps AS MATERIALIZED {_STEPS.replace("rule_files", rule_files)},
         states AS (
             SELECT *, 0::BIGINT AS done FROM {rows}
             UNION ALL
-            SELECT r.* REPLACE ({_ASSIGN}, s.step AS done) FROM states r JOIN steps s ON s.step = r.done + 1
-            WHERE s.rule_kind = 'Fix' OR NOT {_HOLDS})"""
+            SELECT r.* REPLACE ({assign}, s.step AS done) FROM states r JOIN steps s ON s.step = r.done + 1
+            WHERE s.rule_kind = 'Fix' OR NOT {holds})"""
 
 
-def corrected(rows: str) -> str:
-    return f"({_states(rows)} SELECT * EXCLUDE (done) FROM states WHERE done = (SELECT count(*) FROM steps))"
+def corrected(rows: str, rule_files: str = "rule_files", **further: str) -> str:
+    """The rows after the rules, which may also name the ``further`` columns of the given types."""
+    states = _states(rows, rule_files, **further)
+    return f"({states} SELECT * EXCLUDE (done) FROM states WHERE done = (SELECT count(*) FROM steps))"
 
 
 APPLY_CORRECTIONS = f"SELECT * FROM {corrected(keyed())}"
@@ -67,7 +73,7 @@ APPLY_CORRECTIONS = f"SELECT * FROM {corrected(keyed())}"
 RULE_MATCH_COUNTS = f"""{_states(keyed())},
     first_steps AS (SELECT * FROM steps QUALIFY step = min(step) OVER (PARTITION BY file_no, rule_kind, rule_no)),
     hits AS (SELECT s.step, count(*) AS n FROM states r JOIN first_steps s ON s.step = r.done + 1
-             WHERE {_HOLDS} GROUP BY ALL)
+             WHERE {_holds(_TYPES)} GROUP BY ALL)
     SELECT file_no, rule_kind, rule_no, coalesce(n, 0) AS matched_rows,
         CASE WHEN step IS NULL THEN 'skipped' WHEN n IS NULL THEN 'dead' ELSE 'applied' END AS outcome
     FROM {_RULES} LEFT JOIN first_steps USING (file_no, rule_kind, rule_no) LEFT JOIN hits USING (step)"""

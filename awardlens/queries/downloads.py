@@ -1,17 +1,31 @@
 """Downloads: ingesting result pages, auditing fetches and merging them into the raw table."""
 
+from collections.abc import Sequence
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
 from awardlens.operators import fetches
+from awardlens.operators.history import contract_versions
+from awardlens.operators.normalize import normalize
 from awardlens.operators.pages import RECORD_COLUMNS, fetch_lookup, field_inventory, page_records, pages_of
 from awardlens.operators.refresh import contract_changes
-from awardlens.operators.search import search
+from awardlens.operators.search import search, search_unpaged
 from awardlens.plans import ingest, refresh
+from awardlens.plans.archive import PageShelves
 from awardlens.queries import inputs
-from awardlens.schema import RAW_CONTRACTS
+from awardlens.schema import FURTHER_COLUMNS, RAW_CONTRACTS, SEARCH_REQUESTS, YEAR, struct_of
+from awardlens.sources.partitioned import write_table
 from awardlens.sources.scratch import new_folder, stash
 from awardlens.sources.tables import read_table
 
+FUND_AND_FILING_SEARCHES = (
+    {"request_id": 1, "fundid": 100},
+    {"request_id": 2, "fundid": 142, "dateofgrantfrom": date(2021, 1, 2), "dateofgrantto": date(2025, 1, 1)},
+    {"request_id": 3, "pconumber": "PCO-22891"},
+    {"request_id": 4, "contractingformid": 1},
+)
+
 
 def ingest_result_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw contracts table built from landed JSON pages: one row per record, with its place."""
@@ -63,14 +77,44 @@ def refresh_and_clean(spark: SparkSession, data_dir: str) -> DataFrame:
     return store.cleaned()
 
 
+def _stored_and_fetched(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """The raw contracts, the records of the usable fetches, and those fetches."""
+    runs, pages = inputs.runs_and_pages(spark, data_dir)
+    usable = stash(fetches.fetch_status(runs, pages).where("usable"))
+    return read_table(spark, data_dir, "raw_contracts"), page_records(pages_of(pages, fetch_lookup(usable))), usable
+
+
 def refetch_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The contracts that a refresh would add, remove, reprice or cancel."""
+    return contract_changes(*_stored_and_fetched(spark, data_dir))
+
+
+def contract_version_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """When each contract appeared, was repriced, was cancelled or vanished: what a refresh overwrites."""
+    return write_table(contract_versions(*_stored_and_fetched(spark, data_dir)), new_folder(spark, "history"))
+
+
+def retire_superseded_fetches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of each download, after the pages of those that are wholly replaced were archived."""
     runs, pages = inputs.runs_and_pages(spark, data_dir)
-    usable = stash(fetches.fetch_status(runs, pages).where("usable"))
-    records = page_records(pages_of(pages, fetch_lookup(usable)))
-    return contract_changes(read_table(spark, data_dir, "raw_contracts"), records, usable)
+    shelves = PageShelves(spark, new_folder(spark, "shelves"))
+    shelves.add(pages)
+    return shelves.retire(runs)
 
 
 def search_contracts(spark: SparkSession, data_dir: str) -> DataFrame:
     """One ordered page of results for each saved search of the register."""
     return search(inputs.contracts(spark, data_dir), read_table(spark, data_dir, "search_requests"))
+
+
+def search_by_fund_and_filing(
+    spark: SparkSession, data_dir: str, requests: Sequence[dict] = FUND_AND_FILING_SEARCHES
+) -> DataFrame:
+    """All contracts, of any downloaded year, with a given fund, contracting form or PCO number.
+
+    A request may combine these with any filter of a saved search.
+    """
+    rows = normalize(inputs.refreshed_store(spark, data_dir).raw.read())
+    found = search_unpaged(rows, spark.createDataFrame(requests, struct_of(SEARCH_REQUESTS, FURTHER_COLUMNS)))
+    shown = ("contractid", "entityid", "contractors", "dateofgrant", "amounttopay", YEAR)
+    return found.select("request_id", *shown, "fundid", "contractingformid", "pconumber", "records_filtered")

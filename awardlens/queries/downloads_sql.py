@@ -2,7 +2,7 @@
 
 from awardlens.queries.cleaning_sql import cleaned
 from awardlens.queries.common_sql import epoch, label, money, normalized, timestamp
-from awardlens.schema import DATE_COLUMNS, RAW_CONTRACTS
+from awardlens.schema import DATE_COLUMNS, FURTHER_COLUMNS, RAW_CONTRACTS
 
 # Each page once, with its body as ``page`` if that is a JSON object.
 PAGES = """(
@@ -30,14 +30,19 @@ def _id(field: str) -> str:
 _JSON_AMOUNT = _number("(item ->> 'AmountToPay')", r"[-+]?\d+(\.\d+)?([eE][-+]?\d+)?", "DECIMAL(18, 2)")
 _PLAIN_AMOUNT = _number("trim(amounttopay, ' ')", r"[-+]?\d+(\.\d+)?", "DECIMAL(18, 2)")
 
-INGEST_RESULT_PAGES = f"""
+_FETCHED = f"""(
     SELECT fetch_id, page_no, item_no, {_id("ContractId")} AS contractid,
         item ->> 'ContractNumber' AS contractnumber, {_id("EntityId")} AS entityid,
         item ->> 'EntityName' AS entityname, item ->> 'Contractors' AS contractors, item ->> 'Service' AS service,
         item ->> 'ServiceGroup' AS servicegroup, item ->> 'DateOfGrant' AS dateofgrant,
         item ->> 'EffectiveDateFrom' AS effectivedatefrom, item ->> 'EffectiveDateTo' AS effectivedateto,
-        item ->> 'CancellationDate' AS cancellationdate, {_JSON_AMOUNT} AS amounttopay, grant_year
-    FROM {_RECORDS}"""
+        item ->> 'CancellationDate' AS cancellationdate, {_JSON_AMOUNT} AS amounttopay, grant_year,
+        item ->> 'PCONumber' AS pconumber, {_id("FundId")} AS fundid, {_id("ContractingFormId")} AS contractingformid
+    FROM {_RECORDS})"""
+_FURTHER = ", ".join(FURTHER_COLUMNS.names)
+_RAW_COLUMNS = ", ".join(RAW_CONTRACTS.names)
+
+INGEST_RESULT_PAGES = f"SELECT * EXCLUDE ({_FURTHER}) FROM {_FETCHED}"
 
 _EARLY_DATES = ", ".join(f"{epoch(f'try_cast(trunc({name}) AS HUGEINT)')} AS {name}" for name in DATE_COLUMNS)
 
@@ -105,16 +110,62 @@ PAGE_FIELD_INVENTORY = f"""
           FROM (SELECT *, count(*) OVER (PARTITION BY grant_year) AS year_records FROM {_RECORDS}))
     GROUP BY ALL"""
 
-REFRESH_RAW_TABLE = f"""
+# The usable fetches, and every row with the turn that brings it and the one, if any, that removes it.
+_LIVES = f"""
     WITH usable AS MATERIALIZED (SELECT * FROM {_VALID_FETCHES} WHERE complete),
     candidates AS (
         SELECT *, 0 AS turn FROM raw_contracts
         UNION ALL BY NAME
-        SELECT r.*, u.turn FROM ({INGEST_RESULT_PAGES}) r JOIN usable u USING (fetch_id))
-    SELECT {", ".join(RAW_CONTRACTS.names)}, fetch_id
-    FROM (SELECT *, {timestamp("dateofgrant")}::DATE AS day FROM candidates) c
-    WHERE NOT EXISTS (SELECT 1 FROM usable u WHERE u.entityid = c.entityid AND u.grant_year = c.grant_year
-        AND u.turn > c.turn AND c.day BETWEEN u.window_from AND u.window_to)"""
+        SELECT r.*, u.turn FROM {_FETCHED} r JOIN usable u USING (fetch_id)),
+    lives AS MATERIALIZED (
+        SELECT *, (SELECT min(u.turn) FROM usable u WHERE u.entityid = c.entityid AND u.grant_year = c.grant_year
+                   AND u.turn > c.turn AND c.day BETWEEN u.window_from AND u.window_to) AS removed
+        FROM (SELECT *, {timestamp("dateofgrant")}::DATE AS day FROM candidates) c)"""
+
+REFRESH_RAW_TABLE = f"{_LIVES} SELECT {_RAW_COLUMNS}, fetch_id FROM lives WHERE removed IS NULL"
+
+# The refreshed and the early rows, normalized, with their further columns.
+ALL_YEARS_REFRESHED = f"""(
+    SELECT * FROM {normalized(f"({_LIVES} SELECT {_RAW_COLUMNS}, {_FURTHER} FROM lives WHERE removed IS NULL)")}
+    UNION ALL BY NAME SELECT * EXCLUDE (origin) FROM ({UNION_YEAR_SCHEMAS}) WHERE origin = 'early')"""
+
+CONTRACT_VERSION_HISTORY = f"""{_LIVES},
+    states AS (
+        SELECT contractid, s.turn, count(*) FILTER (counts) AS row_count, {money(only="counts")} AS amount,
+            bool_or(counts AND {timestamp("cancellationdate")} IS NOT NULL) AS cancelled
+        FROM (SELECT DISTINCT contractid, unnest([turn, removed]) AS turn FROM lives) s JOIN lives l USING (contractid),
+            (SELECT l.turn <= s.turn AND coalesce(s.turn < l.removed, true) AS counts)
+        WHERE s.turn IS NOT NULL GROUP BY ALL),
+    versions AS (
+        SELECT *, lag(row_count, 1, 0) OVER w AS rows_before FROM states
+        WINDOW w AS (PARTITION BY contractid ORDER BY turn)
+        QUALIFY (row_count, amount, cancelled) IS DISTINCT FROM lag((row_count, amount, cancelled)) OVER w)
+    SELECT contractid, (row_number() OVER later)::INT AS version_no,
+        CASE WHEN turn = 0 THEN 'stored' WHEN rows_before = 0 THEN 'added' WHEN row_count = 0 THEN 'removed'
+            ELSE 'changed' END AS change_kind,
+        fetch_id, started_at AS valid_from, lead(started_at) OVER later AS valid_to, row_count, amount, cancelled
+    FROM versions LEFT JOIN usable USING (turn) LEFT JOIN fetch_runs USING (fetch_id)
+    WINDOW later AS (PARTITION BY contractid ORDER BY turn)"""
+
+RETIRE_SUPERSEDED_FETCHES = f"""{_LIVES},
+    days AS (
+        SELECT arg_max(fetch_id, turn) AS fetch_id
+        FROM (SELECT *, unnest(generate_series(window_from, window_to, INTERVAL 1 DAY)) AS day FROM usable)
+        GROUP BY entityid, grant_year, day)
+    SELECT fetch_id, CASE WHEN fetch_id NOT IN (SELECT fetch_id FROM usable) THEN 'unusable'
+        WHEN live_rows + live_days = 0 THEN 'retired' ELSE 'live' END AS status, page_count, live_rows, live_days
+    FROM (SELECT fetch_id,
+              (SELECT count(DISTINCT page_no) FROM fetch_pages WHERE fetch_id = r.fetch_id) AS page_count,
+              (SELECT count(*) FROM lives WHERE fetch_id = r.fetch_id AND removed IS NULL) AS live_rows,
+              (SELECT count(*) FROM days WHERE fetch_id = r.fetch_id)::INT AS live_days
+          FROM fetch_runs r)"""
+
+SEARCH_BY_FUND_AND_FILING = f"""
+    SELECT request_id, contractid, entityid, contractors, dateofgrant, amounttopay, grant_year, fundid,
+        contractingformid, pconumber, count(*) OVER (PARTITION BY request_id) AS records_filtered
+    FROM {ALL_YEARS_REFRESHED}, range(1, 5) AS requests(request_id)
+    WHERE [fundid = 100, fundid = 142 AND dateofgrant::DATE BETWEEN '2021-01-02' AND '2025-01-01',
+           pconumber = 'PCO-22891', contractingformid = 1][request_id]"""
 
 REFRESH_AND_CLEAN = f"SELECT * FROM {cleaned(f'(SELECT * EXCLUDE (fetch_id) FROM ({REFRESH_RAW_TABLE}))')}"
 

@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from awardlens.operators.terms import Term, load_terms
 from awardlens.parallel import run_together
+from awardlens.plans.ingest import import_yearly_files
+from awardlens.plans.refresh import refresh_raw
 from awardlens.plans.store import Store
 from awardlens.sources.landing import land_pages
 from awardlens.sources.partitioned import write_by_year
@@ -76,6 +78,14 @@ def yearly_files_folder(spark: SparkSession, data_dir: str) -> str:
     return folder
 
 
+def refreshed_store(spark: SparkSession, data_dir: str) -> Store:
+    """A new store with the yearly files of both schemas imported and all downloads applied."""
+    store = Store(spark, new_folder(spark, "store"))
+    import_yearly_files(store, yearly_files_folder(spark, data_dir))
+    refresh_raw(store, *runs_and_pages(spark, data_dir))
+    return store
+
+
 def replay(spark: SparkSession, data_dir: str, table: str, job: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """Deliver a whole table to a streaming job in several parts, and return the job's last result.
 

@@ -3,15 +3,19 @@
 import re
 from datetime import date, datetime
 from decimal import Decimal
+from unittest.mock import Mock
 
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from awardlens.operators.pages import page_records
+from awardlens.operators.fetches import fetch_status
+from awardlens.operators.history import contract_versions
+from awardlens.operators.pages import fetch_lookup, page_records, pages_of
 from awardlens.operators.search import search
 from awardlens.operators.terms import Term
+from awardlens.plans.archive import PageShelves
 from awardlens.plans.cleaning import clean
 from awardlens.plans.ingest import import_yearly_files, ingest_pages, read_yearly_files
 from awardlens.plans.refresh import refresh_and_clean, refresh_raw
@@ -157,6 +161,37 @@ def test_further_fields_are_columns_that_rules_can_test_and_set(spark, tmp_path)
         ]
 
 
+def test_each_change_to_a_contract_is_a_version(spark):
+    stored = {"contractid": 1, "entityid": 1, "dateofgrant": "2024-03-01", "amounttopay": 5, "grant_year": 2024}
+    listed = [[record(1, "2024-03-01", AmountToPay=5)], [record(1, "2024-03-01", CancellationDate="2024-04-01")], []]
+    pages = fetch_pages(spark, *(page(number, 1, len(own), *own) for number, own in enumerate([*listed, listed[0]], 1)))
+    usable = fetch_status(fetch_runs(spark, *({"fetch_id": number} for number in range(1, 5))), pages)
+    records = page_records(pages_of(pages, fetch_lookup(usable)))
+    second, third, fourth = (datetime(2026, 1, day) for day in (2, 3, 4))
+    assert tuples(contract_versions(frame(spark, RAW_CONTRACTS, [stored]), records, usable)) == [
+        (1, 1, "stored", None, None, second, 1, 5, False),
+        (1, 2, "changed", 2, second, third, 1, 0, True),
+        (1, 3, "removed", 3, third, fourth, 0, 0, False),
+        (1, 4, "added", 4, fourth, None, 1, 5, False),
+    ]
+
+
+def test_replaced_fetches_are_archived_across_a_stop_and_come_back_with_a_late_row(spark, tmp_path, monkeypatch):
+    runs = fetch_runs(spark, {"fetch_id": 1, "date_from": "01/12"}, {"fetch_id": 2}, {"fetch_id": 3})
+    landed = [page(1, 1, 1, record(10, "2024-12-05")), page(2, 1, 0), page(3, 1, 9), page(9, 1, 0)]
+    shelves = PageShelves(spark, str(tmp_path))
+    shelves.add(fetch_pages(spark, *landed, landed[0]))
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(files, "move", Mock(side_effect=InterruptedError))
+        shelves.retire(runs)
+    assert tuples(shelves.retire(runs)) == [(1, "retired", 1, 0, 0), (2, "live", 1, 0, 366), (3, "unusable", 1, 0, 0)]
+    assert values(shelves.archived(), "body") == [landed[0]["body"]]
+    assert values(shelves.current(), "fetch_id") == [2, 3, 9]
+    shelves.add(fetch_pages(spark, landed[0], page(1, 2, 1, record(11, "pendiente"))))
+    assert tuples(shelves.retire(runs))[0] == (1, "live", 2, 1, 0)
+    assert values(shelves.current(), "fetch_id") == [1, 1, 2, 3, 9] and shelves.archived().isEmpty()
+
+
 def test_a_refresh_cleans_and_reports_only_what_it_changed(spark, store):
     terms = [
         Term("2023", date(2023, 1, 1), date(2023, 12, 31)),
