@@ -25,6 +25,7 @@ from awardlens.schema import CONTRACTS, RAW_CONTRACTS, SEARCH_REQUESTS
 from awardlens.sources import files
 from awardlens.sources.landing import land_pages
 from awardlens.sources.partitioned import PartitionedTable
+from awardlens.sources.scratch import stash
 from tests.support import data_files, fetch_pages, fetch_runs, frame, page, record, recorded_writes, tuples, values, write_rules
 
 STORED = [(1, "2024-03-01", 2024), (2, "2024-08-01", 2024), (3, "pendiente", 2024), (4, "2023-05-01", 2023)]
@@ -129,7 +130,7 @@ def test_a_stop_while_a_year_is_replaced_loses_and_doubles_nothing(spark, store,
 
 def test_a_refresh_without_new_pages_reads_no_body(spark, store):
     runs = fetch_runs(spark, {"fetch_id": 1}, {"fetch_id": 2})
-    pages = fetch_pages(spark, page(1, 1, 1, record(20, "2024-09-01")), page(2, 1, 9))
+    pages = stash(fetch_pages(spark, page(1, 1, 1, record(20, "2024-09-01")), page(2, 1, 9)))
     refresh_raw(store, runs, pages)
     assert refresh_raw(store, runs, pages.withColumn("body", F.raise_error("A body was read").cast("string"))) == []
 
