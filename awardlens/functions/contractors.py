@@ -4,7 +4,14 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from awardlens.functions.binding import column_function, let
-from awardlens.functions.json_text import as_written, is_object, pad_braces, parse_whole, protect_numbers, unescape_pairs
+from awardlens.functions.json_text import (
+    as_written,
+    is_object,
+    pad_braces,
+    parse_whole,
+    protect_numbers,
+    unescape_pairs,
+)
 from awardlens.functions.keys import PARTY_SEPARATOR
 
 # Spark resolves struct fields ignoring case, so the two spellings are renamed by a cast.

@@ -68,12 +68,14 @@ def _changes(stored: DataFrame, records: DataFrame, fetches: DataFrame) -> DataF
     begin_and_end = F.stack(F.lit(2), F.col("origin.state"), F.lit(1), F.col("ended_by"), F.lit(-1))
     signed = join_lookup(parts, ends, ["origin"], "left").select("*", begin_and_end.alias("state", "sign"))
     happened = signed.where((F.col("sign") > 0) | F.col("state").isNotNull())
-    return happened.groupBy("contractid", "state").agg(*(F.sum(F.col(name) * F.col("sign")).alias(name) for name in _SUMS))
+    sums = (F.sum(F.col(name) * F.col("sign")).alias(name) for name in _SUMS)
+    return happened.groupBy("contractid", "state").agg(*sums)
 
 
 def _next_covering(origins: DataFrame, fetches: DataFrame) -> DataFrame:
     """For each agency, year, day and state: the first later fetch that covers that day, if there is one."""
-    covers = fetches.select(*FETCH_SCOPE, F.explode(F.sequence(*WINDOW)).alias("day"), F.struct(*PRECEDENCE).alias("state"))
+    days = F.explode(F.sequence(*WINDOW)).alias("day")
+    covers = fetches.select(*FETCH_SCOPE, days, F.struct(*PRECEDENCE).alias("state"))
     # Going back in time, an origin comes before its own fetch and so sees only later ones.
     backwards = Window.partitionBy(*_DAY).orderBy(F.desc("state"), F.col("cover").isNotNull())
     ended_by = F.last("cover", ignorenulls=True).over(backwards.rowsBetween(Window.unboundedPreceding, 0))

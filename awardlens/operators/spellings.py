@@ -136,7 +136,8 @@ class Vote:
     def _join_together(self, rows: DataFrame, columns: list[str]) -> DataFrame:
         """Look the winners up for each distinct combination of keys, and join the rows to those."""
         on = [*self.scope, *map(key_column, columns)]
-        combinations = reduce(self._join, columns, self._keyed(self.voters).groupBy(*on).agg(F.count("*").alias("_rows")))
+        counted = self._keyed(self.voters).groupBy(*on).agg(F.count("*").alias("_rows"))
+        combinations = reduce(self._join, columns, counted)
         stored, measured = stash_and_measure(combinations, rows=F.sum("_rows"), size=count_sum(row_bytes(combinations)))
         shares = stored.where(F.col("_rows") > _COMMON_ROWS).withColumn("share", F.col("_rows") / measured["rows"])
         return join_lookup(rows, Lookup(stored.drop("_rows"), measured["size"]), on, "left", shares=shares)
@@ -168,8 +169,11 @@ def vote(rows: DataFrame, columns: Sequence[str] = NAME_COLUMNS, scope: Sequence
 
     def measures(column: str) -> Column:
         is_own = F.col("column_name") == column
-        sums = {"size": F.when(is_own & contested, size), "rows": F.when(is_own, F.col("total_rows"))}
-        return F.struct(*_merge_figures(is_own & _is_name()), *(count_sum(own).alias(name) for name, own in sums.items()))
+        return F.struct(
+            *_merge_figures(is_own & _is_name()),
+            count_sum(F.when(is_own & contested, size)).alias("size"),
+            count_sum(F.when(is_own, F.col("total_rows"))).alias("rows"),
+        )
 
     elected, observation = measuring(elected, **{column: measures(column) for column in columns})
     is_common = F.col("total_rows") > _COMMON_ROWS
@@ -178,7 +182,8 @@ def vote(rows: DataFrame, columns: Sequence[str] = NAME_COLUMNS, scope: Sequence
     winners, shares, figures = {}, {}, {column: measured.asDict() for column, measured in observation.get.items()}
     for column in columns:
         own, on = stored.where(F.col("column_name") == column), [*scope, key_column(column)]
-        winners[column] = Lookup(own.where(contested).select(*kept).toDF(*on, _winner(column)), figures[column].pop("size"))
+        lookup = own.where(contested).select(*kept).toDF(*on, _winner(column))
+        winners[column] = Lookup(lookup, figures[column].pop("size"))
         share = F.col("total_rows") / max(figures[column].pop("rows"), 1)
         shares[column] = own.where(is_common).select(*scope, "norm_value", share).toDF(*on, "share")
     return Vote(rows, scope, winners, shares, figures)

@@ -46,7 +46,8 @@ def period_folder(term_name: str) -> str:
 
 
 def _translated(column: str, words: dict[str, str]) -> Column:
-    return F.map_from_arrays(*(F.lit(list(side)).cast("array<string>") for side in (words, words.values())))[F.col(column)]
+    keys, values = (F.lit(list(side)).cast("array<string>") for side in (words, words.values()))
+    return F.map_from_arrays(keys, values)[F.col(column)]
 
 
 def _with_period(report: DataFrame, terms: Sequence[Term]) -> DataFrame:

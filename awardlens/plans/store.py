@@ -84,7 +84,8 @@ class Store:
         return self.fixed.read().select(*schema.KEYED_CONTRACTS.names, *further)
 
     def _noted_columns(self) -> list[str]:
-        notes = (read_note(self.spark, f"{self.root}/columns/{name}") for name in names_in(self.spark, f"{self.root}/columns"))
+        folder = f"{self.root}/columns"
+        notes = (read_note(self.spark, f"{folder}/{name}") for name in names_in(self.spark, folder))
         return sorted({column for note in notes for column in note.get("columns", [])})
 
     def _declare_stages(self, noted: list[str]) -> None:

@@ -36,7 +36,9 @@ class KeyedTable:
     rewritten once as many new ones have gathered, so each row is written a few times at most.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: StructType, keys: Sequence[str], fold_bytes: int = FOLD_BYTES):
+    def __init__(
+        self, spark: SparkSession, path: str, schema: StructType, keys: Sequence[str], fold_bytes: int = FOLD_BYTES
+    ):
         self._log = PartitionedTable(spark, path, struct_of(schema, batch_id=LONG, part=INT), "part")
         self._columns, self._keys, self._fold_bytes = schema.names, list(keys), fold_bytes
 
@@ -58,8 +60,8 @@ class KeyedTable:
         return self._latest(rows).select(*self._columns)
 
     def _latest(self, rows: DataFrame) -> DataFrame:
-        others = F.struct(*rows.drop(*self._keys).columns)
-        return rows.groupBy(*self._keys).agg(F.max_by(others, "batch_id").alias("latest")).select(*self._keys, "latest.*")
+        latest = F.max_by(F.struct(*rows.drop(*self._keys).columns), "batch_id").alias("latest")
+        return rows.groupBy(*self._keys).agg(latest).select(*self._keys, "latest.*")
 
 
 def publish_version(rows: DataFrame, path: str) -> None:

@@ -26,7 +26,18 @@ from awardlens.sources import files
 from awardlens.sources.landing import land_pages
 from awardlens.sources.partitioned import PartitionedTable
 from awardlens.sources.scratch import stash
-from tests.support import data_files, fetch_pages, fetch_runs, frame, page, record, recorded_writes, tuples, values, write_rules
+from tests.support import (
+    data_files,
+    fetch_pages,
+    fetch_runs,
+    frame,
+    page,
+    record,
+    recorded_writes,
+    tuples,
+    values,
+    write_rules,
+)
 
 STORED = [(1, "2024-03-01", 2024), (2, "2024-08-01", 2024), (3, "pendiente", 2024), (4, "2023-05-01", 2023)]
 
@@ -111,7 +122,9 @@ def test_a_fetch_is_applied_again_when_it_gains_a_page_but_not_when_one_is_gone(
     assert values(store.raw.read(), "contractid") == [3, 4, 20, 21]
 
 
-@pytest.mark.parametrize(("owner", "step"), [(PartitionedTable, "clear"), (files, "move"), (PartitionedTable, "rewrite")])
+@pytest.mark.parametrize(
+    ("owner", "step"), [(PartitionedTable, "clear"), (files, "move"), (PartitionedTable, "rewrite")]
+)
 def test_a_stop_while_a_year_is_replaced_loses_and_doubles_nothing(spark, store, monkeypatch, owner, step):
     original = getattr(owner, step)
 

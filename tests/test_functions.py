@@ -119,7 +119,14 @@ def test_contractor_labels(spark):
     }
     nameless = ['[{"Name":""}]', '{"NAME":"A"}', "[]", "{}", "null", None]
     not_json = ["Acme Inc", "123 Corp", "007", "", '"A","B"', '["A"] x', '["A"]]', "['A']", "[NaN]", '[{"Name":"A"']
-    not_json += ['{"Name":"A"}]],"closed":true} junk', '"A"],"x":["B"', '"A"],"value":["B"', '"A"]}}', "{1.5:2}", "01.5"]
+    not_json += [
+        '{"Name":"A"}]],"closed":true} junk',
+        '"A"],"x":["B"',
+        '"A"],"value":["B"',
+        '"A"]}}',
+        "{1.5:2}",
+        "01.5",
+    ]
     check(spark, contractor_label, expected | dict.fromkeys(nameless) | {text: text for text in not_json})
 
 

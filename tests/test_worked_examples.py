@@ -155,7 +155,9 @@ def test_the_review_queue_is_written_most_suspicious_first(spark, tmp_path):
 
 def test_a_fix_can_uncover_another_outlier(run):
     rows = [award(size, 1000 * size) for size in (10, 11, 12, 20, 11_000)]
-    found = run(amounts.outliers_after_review, contract_rows=rows, review_decisions=[decision(11_000, 11e6, "fix", 11e3)])
+    found = run(
+        amounts.outliers_after_review, contract_rows=rows, review_decisions=[decision(11_000, 11e6, "fix", 11e3)]
+    )
     assert found == [pytest.approx(("", "20", 20_000, 11_000, 1000, 1482.6, 9000, 9 / 1.4826, 5, False))]
 
 
@@ -206,7 +208,10 @@ def test_a_cancellation_counts_from_the_earliest_award_day(run):
 def test_an_amount_is_spread_over_its_days_in_force(run):
     row = award(1, 100, dateofgrant=IN_OLD, effectivedatefrom=IN_OLD, effectivedateto=datetime(2024, 1, 13))
     rows = [row, row | {"cancellationdate": IN_NEW}, row | {"effectivedatefrom": datetime(2024, 1, 14)}]
-    assert run(reports.inherited_commitments, contract_rows=rows) == [(1, "old", "new", 1, 75), (1, "old", "old", 1, 25)]
+    assert run(reports.inherited_commitments, contract_rows=rows) == [
+        (1, "old", "new", 1, 75),
+        (1, "old", "old", 1, 25),
+    ]
 
 
 def test_a_month_is_split_between_terms(run):
