@@ -10,7 +10,15 @@ from awardlens.llm.canonical_json import dumps
 # An object with only this key stands for the result of another call.
 REFERENCE = "$result"
 
-_TYPES = {type(None): "null", bool: "boolean", int: "number", float: "number", str: "string", list: "array", dict: "object"}
+_TYPES = {
+    type(None): "null",
+    bool: "boolean",
+    int: "number",
+    float: "number",
+    str: "string",
+    list: "array",
+    dict: "object",
+}
 # Each keyword that bounds a value or its length: the type it applies to, and what must hold.
 _BOUNDS = {
     "minimum": ("number", operator.ge),
@@ -22,7 +30,18 @@ _BOUNDS = {
     "minItems": ("array", operator.ge),
     "maxItems": ("array", operator.le),
 }
-_CHECKED = {*_BOUNDS, "type", "enum", "const", "pattern", "required", "properties", "additionalProperties", "items", "anyOf"}
+_CHECKED = {
+    *_BOUNDS,
+    "type",
+    "enum",
+    "const",
+    "pattern",
+    "required",
+    "properties",
+    "additionalProperties",
+    "items",
+    "anyOf",
+}
 _ANNOTATIONS = {"$schema", "title", "description", "default", "examples", "format"}
 
 

@@ -125,9 +125,8 @@ def _candidates(docs: DataFrame, items: DataFrame, radius: int, index_rows: int)
 def _item_fingerprints(items: DataFrame, shapes: list[simhash.Shape]) -> DataFrame:
     """An item's windows at every offset, since a copy may start anywhere within a document's stride."""
     phases = F.sequence(F.lit(0), F.lit(max(shape.stride for shape in shapes) - 1))
-    shifted = items.withColumn("phase", F.explode(phases)).select(
-        "item", "window", "phase", F.slice(_features(F.col("words")), F.col("phase") + 1, F.size("words")).alias("features")
-    )
+    features = F.slice(_features(F.col("words")), F.col("phase") + 1, F.size("words")).alias("features")
+    shifted = items.withColumn("phase", F.explode(phases)).select("item", "window", "phase", features)
     own = simhash.window_fingerprints(shifted, shapes).where(F.col("size") == F.col("window"))
     return own.select("item", "size", (F.col("start") + F.col("phase")).alias("start"), "fingerprint").distinct()
 
@@ -142,9 +141,9 @@ def _weighted_shingles(items: DataFrame, shingle_words: int) -> Lookup:
     listed = items.withColumn("shingle", F.explode(F.array_distinct(_shingles(F.col("words"), shingle_words))))
     weights = as_lookup(listed.groupBy("shingle").agg((1 / F.count("*")).alias("weight")))
     weighted = join_lookup(listed.withColumn("n_words", F.size("words")).drop("words"), weights, ["shingle"])
-    by_weight = weighted.groupBy("item", "item_id", "n_words", "weight").agg(F.collect_list("shingle").alias("shingles"))
-    classes = F.collect_list(F.struct("weight", "shingles")).alias("classes")
-    return as_lookup(by_weight.groupBy("item", "item_id", "n_words").agg(classes))
+    item = ("item", "item_id", "n_words")
+    by_weight = weighted.groupBy(*item, "weight").agg(F.collect_list("shingle").alias("shingles"))
+    return as_lookup(by_weight.groupBy(*item).agg(F.collect_list(F.struct("weight", "shingles")).alias("classes")))
 
 
 def _similarities(docs: DataFrame, candidates: Lookup, items: Lookup, shingle_words: int) -> DataFrame:
@@ -163,6 +162,7 @@ def _similarities(docs: DataFrame, candidates: Lookup, items: Lookup, shingle_wo
             "classes", F.lit(0.0), lambda total, one: total + one["weight"] * F.size(of_shingles(one["shingles"]))
         )
 
-    shared = let(_shingles(F.col("stretch"), shingle_words), lambda found: weight(lambda own: F.array_intersect(own, found)))
+    in_stretch = _shingles(F.col("stretch"), shingle_words)
+    shared = let(in_stretch, lambda found: weight(lambda own: F.array_intersect(own, found)))
     paired = join_lookup(stash(stretches.distinct()), items, ["item"])
     return paired.select(*_TEXT_KEY, "item_id", (shared / weight(lambda own: own)).alias("similarity"))

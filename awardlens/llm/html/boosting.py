@@ -72,10 +72,8 @@ def _grow(bins: np.ndarray, gradients: np.ndarray, curvatures: np.ndarray, depth
     node, splits = np.zeros(len(gradients), np.int64), []
     for level in range(depth):
         cells = node * _BINS + bins
-        left_g, left_h = (
-            np.reshape([np.bincount(own, values, _BINS << level) for own in cells], (len(bins), -1, _BINS)).cumsum(axis=2)
-            for values in (gradients, curvatures)
-        )
+        sums = [[np.bincount(own, values, _BINS << level) for own in cells] for values in (gradients, curvatures)]
+        left_g, left_h = np.reshape(sums, (2, len(bins), -1, _BINS)).cumsum(axis=3)
         right_g, right_h = left_g[..., -1:] - left_g, left_h[..., -1:] - left_h
         gains = (left_g**2 / (left_h + _SMOOTHING) + right_g**2 / (right_h + _SMOOTHING)).sum(axis=1)[:, :-1]
         feature, cut = np.unravel_index(gains.argmax(), gains.shape)

@@ -101,7 +101,8 @@ class _Page:
         return self._part("masthead", logo + self._some(0.3, lambda: self._block(3, 15), self._menu, self._form))
 
     def _footer(self) -> str:
-        return self._part("footer", self._some(0.4, lambda: self._links(3)) + self._repeat(1, 2, lambda: self._block(2, 40)))
+        links = self._some(0.4, lambda: self._links(3))
+        return self._part("footer", links + self._repeat(1, 2, lambda: self._block(2, 40)))
 
     def _sidebar(self) -> str:
         about = f"<h3>{self._text(1, 3)}</h3>{self._block(5, 80)}" if self._happens(0.6) else self._links(4)
@@ -111,7 +112,8 @@ class _Page:
         return self._part("advert", self._block(1, 45) + self._some(0.3, lambda: self._link(3)))
 
     def _notice(self) -> str:
-        return self._part("notice", self._block(5, 60) + self._some(0.5, lambda: f"<button>{self._text(1, 2)}</button>"))
+        message = self._block(5, 60)
+        return self._part("notice", message + self._some(0.5, lambda: f"<button>{self._text(1, 2)}</button>"))
 
     def _hidden(self) -> str:
         return f"<div {self._chance.choice(['hidden', 'style=display:none'])}>{self._block(3, 40)}</div>"
@@ -124,9 +126,11 @@ class _Page:
         signed, longest = self._happens(0.6), self._chance.choice([20, 60, 150])
 
         def comment() -> str:
-            return self._part("comment", self._block(1, 4) * signed + self._repeat(1, 2, lambda: self._block(2, longest)))
+            author = self._block(1, 4) * signed
+            return self._part("comment", author + self._repeat(1, 2, lambda: self._block(2, longest)))
 
-        return self._part("comments", self._some(0.6, lambda: f"<h3>{self._text(1, 3)}</h3>") + self._repeat(1, 6, comment))
+        heading = self._some(0.6, lambda: f"<h3>{self._text(1, 3)}</h3>")
+        return self._part("comments", heading + self._repeat(1, 6, comment))
 
     def _related(self) -> str:
         tag = self._chance.choice(["article", "div"])

@@ -45,7 +45,8 @@ def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def deduplicated_phrases(spark: SparkSession, data_dir: str) -> DataFrame:
     """What is left of each document once runs of 20 words that occur earlier are removed."""
-    cleaned = repeated_phrases.remove_repeated_phrases(read_table(spark, data_dir, "documents").select("doc_id", "text"))
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    cleaned = repeated_phrases.remove_repeated_phrases(docs)
     kept = F.trim(F.regexp_replace(F.coalesce("text", F.lit("")), SPACES, " "))
     return cleaned.select("doc_id", "n_words", "n_removed", F.sha2(kept, 256).alias("kept_sha256"))
 

@@ -45,7 +45,8 @@ covered AS (
     SELECT doc_id, count(DISTINCT place) AS n_repeat_words
     FROM (SELECT doc_id, unnest(range(place, place + 3)) AS place FROM repeats) GROUP BY doc_id
 ), lines AS (
-    SELECT *, regexp_replace(trim(regexp_replace(lower(line), '[\x20\x09-\x0D]+', ' ', 'g'), ' '), '[0-9]+', '0', 'g') AS key
+    SELECT *, regexp_replace(trim(regexp_replace(lower(line), '[\x20\x09-\x0D]+', ' ', 'g'), ' '),
+                             '[0-9]+', '0', 'g') AS key
     FROM (SELECT doc_id, source, unnest(string_split(text, chr(10))) AS line FROM split) WHERE key <> ''
 ), marked AS (
     SELECT *, count(DISTINCT doc_id) OVER (PARTITION BY source, key)

@@ -72,7 +72,7 @@ def remove_repeated_phrases(
 
     joined = boxed(docs, doc_id).join(passages.hint("merge"), "doc_id", "left")
     # Unless marked so, the function would be run a second time for a filter on its result.
-    cleaned = joined.select("row", without_repeats.asNondeterministic()("doc_id", "row.text", "passages").alias("result"))
+    cleaned = joined.withColumn("result", without_repeats.asNondeterministic()("doc_id", "row.text", "passages"))
     return unboxed(cleaned, **{field.name: F.col("result")[field.name] for field in _RESULT})
 
 

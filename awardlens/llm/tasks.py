@@ -46,7 +46,9 @@ def ship_package(spark: SparkSession) -> None:
         _shipped_to.add(context.applicationId)
 
 
-def map_batches(rows: DataFrame, function: Callable[..., Batches], schema: StructType | str, /, *arguments) -> DataFrame:
+def map_batches(
+    rows: DataFrame, function: Callable[..., Batches], schema: StructType | str, /, *arguments
+) -> DataFrame:
     """Apply ``function(batches, *arguments)`` to the Arrow batches of each partition."""
     ship_package(rows.sparkSession)
     return rows.mapInArrow(lambda batches: function(batches, *arguments), schema)

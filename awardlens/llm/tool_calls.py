@@ -107,9 +107,10 @@ def _unmet_uses(calls: DataFrame, declared: DataFrame) -> DataFrame:
     uses = calls.withColumn("used", F.explode("uses")).select(
         F.col("key").alias("user"), "turn", "used", _key(F.col("used")).alias("key")
     )
-    problem = F.when(F.col("calls").isNull(), "uses unknown call ").when(F.col("first_turn") > F.col("turn"), "uses later call ")
+    is_later = F.col("first_turn") > F.col("turn")
+    problem = F.concat(F.when(F.col("calls").isNull(), "uses unknown call ").when(is_later, "uses later call "), "used")
     unmet = uses.join(declared.hint("shuffle_hash"), "key", "left").where(problem.isNotNull())
-    return unmet.groupBy(F.col("user").alias("key")).agg(F.array_sort(F.collect_set(F.concat(problem, "used"))).alias("unmet"))
+    return unmet.groupBy(F.col("user").alias("key")).agg(F.array_sort(F.collect_set(problem)).alias("unmet"))
 
 
 def _steps(batches: Batches, tools: dict[str, dict]) -> Batches:
@@ -123,8 +124,14 @@ def _steps_of(message: dict, tools: dict[str, dict]) -> Iterator[dict]:
     if (answered := message["tool_call_id"]) is None:
         yield {"step": 0, "kind": "message", "problems": [], "json": canonical_json.dumps(said)}
     else:
-        alone, content = canonical_json.dumps(said | {"tool_call_id": answered}), canonical_json.dumps(message["text"])
-        yield {"step": 0, "kind": "result", "call_id": answered, "problems": ["no call"], "json": alone, "content": content}
+        yield {
+            "step": 0,
+            "kind": "result",
+            "call_id": answered,
+            "problems": ["no call"],
+            "json": canonical_json.dumps(said | {"tool_call_id": answered}),
+            "content": canonical_json.dumps(message["text"]),
+        }
     calls = [_checked(call, tools) for call in message["tool_calls"] or () if call]
     for step, call in enumerate(_in_dependency_order(calls), 1):
         yield call | {"step": step}
@@ -153,7 +160,9 @@ def _in_dependency_order(calls: list[dict]) -> Iterator[dict]:
     """Each call after those it uses, and otherwise as logged. Calls that wait for a cycle come last."""
     places = {call["call_id"]: place for place, call in reversed(list(enumerate(calls)))}
     waiting = dict(enumerate(calls))
-    graph = TopologicalSorter({place: [places[used] for used in call["uses"] if used in places] for place, call in waiting.items()})
+    graph = TopologicalSorter()
+    for place, call in waiting.items():
+        graph.add(place, *(places[used] for used in call["uses"] if used in places))
     with suppress(CycleError):
         graph.prepare()
     ready = sorted(graph.get_ready())

@@ -73,7 +73,9 @@ def train(
         schema = "key long, positive boolean, columns array<int>, values array<float>"
         rows = map_batches(sample, _vectorize, schema, tuple(features)).toArrow()
     rows = rows.sort_by([("positive", "ascending"), ("key", "ascending")])
-    entries = (pc.list_parent_indices(rows["columns"]), pc.list_flatten(rows["columns"]), pc.list_flatten(rows["values"]))
+    entries = (
+        pc.list_parent_indices(rows["columns"]), *(pc.list_flatten(rows[name]) for name in ("columns", "values"))
+    )
     examples = SparseRows(*(column.to_numpy() for column in entries), len(rows))
     penalties = _PENALTY / np.array(list(features.values())) ** 2
     return ToxicityModel(tuple(features), *pu_learning.fit(examples, rows["positive"].to_numpy(), prior, penalties))

@@ -23,7 +23,9 @@ def test_a_fingerprint_is_the_majority_of_its_window(spark):
     for shape in simhash.SHAPES:
         for start in range(0, len(features) - shape.size + 1, shape.stride):
             votes = [sum(value >> bit & 1 for value in features[start : start + shape.size]) for bit in range(64)]
-            expected.append((shape.size, start, sum((2 * count > shape.size) << bit for bit, count in enumerate(votes))))
+            expected.append(
+                (shape.size, start, sum((2 * count > shape.size) << bit for bit, count in enumerate(votes)))
+            )
     found = tuples(simhash.window_fingerprints(rows, simhash.SHAPES))
     assert [(size, start, fingerprint % 2**64) for size, start, fingerprint in found] == sorted(expected)
 
@@ -57,13 +59,17 @@ def test_similarity_decides_and_shared_wording_counts_for_little(spark):
         (4, f"{template} {prose(3, 12)}"),
         (5, f"{template} {prose(11, 12)}"),
     ]
-    found = tuples(benchmark_matches(documents(spark, rows), benchmark(spark, items)), "doc_id", "item_ids", "similarity")
+    found = tuples(
+        benchmark_matches(documents(spark, rows), benchmark(spark, items)), "doc_id", "item_ids", "similarity"
+    )
     assert_same_rows(found, [(1, [1], 1.0), (2, [1], 54 / 56), (3, [], 0.0), (4, [], 0.0), (5, [11], 1.0)])
 
 
 def test_odd_rows_and_items(spark_without_broadcast):
     item = prose(1, 30)
-    items = benchmark(spark_without_broadcast, [(None, item), (2, None), (3, "one"), (4, prose(4, 30)), (4, prose(4, 30))])
+    items = benchmark(
+        spark_without_broadcast, [(None, item), (2, None), (3, "one"), (4, prose(4, 30)), (4, prose(4, 30))]
+    )
     clean = [*enumerate(ODD_TEXTS), (None, prose(2, 40)), (7, prose(3, 40)), (7, prose(3, 40))]
     leaked = [(7, item), (None, item), (8, item), (8, item), (9, f"{prose(5, 100_000)} {prose(4, 30)}")]
     kept = drop_contaminated(with_clashing_columns(documents(spark_without_broadcast, clean + leaked)), items).collect()

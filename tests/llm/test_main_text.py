@@ -23,10 +23,11 @@ SITES = {
     "named": f"""<div class="cookieNotice"><p>{OTHER}</p></div><div id="top-menu">{LINKS}</div>
         <div class="page with-sidebar"><div class="post">{ARTICLE}<div class="comment"><p>{OTHER}</p></div></div>
         <div class="sidebar"><p>{OTHER}</p></div></div><div class="footer">{OTHER}</div>""",
-    "unmarked": f"<div>{LINKS}</div><div><div>{ARTICLE}</div><div><h3>More</h3>{LINKS}</div></div><div>Small print</div>",
+    "unmarked": f"<div>{LINKS}</div><div><div>{ARTICLE}</div><div><h3>More</h3>{LINKS}</div></div><div>Imprint</div>",
     "table": f"<table><tr><td colspan=2>{LINKS}<tr><td>{LINKS}<td>{ARTICLE}<tr><td class=footer>Small print</table>",
     "interrupted": f"""<article><header><h1>The title</h1></header><p>{ONE}<div class="ad">{OTHER}</div><h2>Next</h2>
-        <form><p>{OTHER}</p><button>Go</button></form><p>{TWO}<p hidden>{OTHER}<p>End.<footer>{LINKS}</footer></article>""",
+        <form><p>{OTHER}</p><button>Go</button></form><p>{TWO}<p hidden>{OTHER}<p>End.
+        <footer>{LINKS}</footer></article>""",
     "bare": ARTICLE,
 }
 
@@ -42,7 +43,9 @@ def test_markup_is_read_as_a_browser_would():
     assert blocks(f"&#{'9' * 5000}; &#") == ["\ufffd &#"]
 
 
-@given(st.lists(st.sampled_from(["<p>", "</p>", "<li", "</div>", "<td>", "<a href=", "<!--", "<svg>", ">", '"', "x", "&"])))
+@given(
+    st.lists(st.sampled_from(["<p>", "</p>", "<li", "</div>", "<td>", "<a href=", "<!--", "<svg>", ">", '"', "x", "&"]))
+)
 def test_any_markup_gives_a_tree(pieces):
     assert all(node.parent < max(place, 1) for place, node in enumerate(dom.parse("".join(pieces))))
 

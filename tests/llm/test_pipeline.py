@@ -25,7 +25,9 @@ def test_each_stage_removes_its_case_and_nothing_else(spark, tmp_path):
     texts += [(1000, None), (1001, ""), (None, prose(1002, 50)), (1, text_of(1)), (1003, f"{text_of(143)} more")]
     texts += [(1004, f"{passage} {prose(1004, 30_000)}"), (1005, f"{prose(1005, 90)}\n{passage}"), (1006, passage)]
     texts += [(1007, f"{prose(1007, 90)} {item}")]
-    folder = write_corpus(spark, tmp_path, texts, [(number, int(number % 8 == 0)) for number in range(320)], [(1, item)])
+    folder = write_corpus(
+        spark, tmp_path, texts, [(number, int(number % 8 == 0)) for number in range(320)], [(1, item)]
+    )
 
     docs = spark.read.parquet(f"{folder}/documents.parquet")
     columns, expected = docs.dtypes, dict(texts)
@@ -43,7 +45,9 @@ def test_each_stage_removes_its_case_and_nothing_else(spark, tmp_path):
     for piece in corpus_pipeline.pack_sequences(spark, docs, folder).orderBy("start").collect():
         packed[piece.doc_id] += piece.ids
     tokenizer = corpus_pipeline.TRAINING_TOKENIZER
-    assert packed == {doc_id: np.array(token_ids(tokenizer, text), "<u4").tobytes() for doc_id, text in expected.items()}
+    assert packed == {
+        doc_id: np.array(token_ids(tokenizer, text), "<u4").tobytes() for doc_id, text in expected.items()
+    }
 
 
 @pytest.mark.parametrize("texts", [[], [(1, None)]], ids=["no rows", "no text"])

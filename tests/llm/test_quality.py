@@ -26,7 +26,15 @@ def figures(text: str | None) -> tuple:
 
 def test_figures_agree_with_brute_force(spark):
     chance = random.Random(0)
-    texts = [*ODD_TEXTS, "a a a", "a a a a", "x <b>\n \n \nx <b>\nx <b> ", prose(0, 49), prose(0, 50), prose(1, 200_000)]
+    texts = [
+        *ODD_TEXTS,
+        "a a a",
+        "a a a a",
+        "x <b>\n \n \nx <b>\nx <b> ",
+        prose(0, 49),
+        prose(0, 50),
+        prose(1, 200_000),
+    ]
     texts += [prose(number, 80, chance.randrange(2, 12)).replace("ka ", "ka\n") for number in range(60)]
     found = with_text_stats(with_clashing_columns(documents(spark, enumerate(texts)))).collect()
     assert_clashing_columns_kept(found)

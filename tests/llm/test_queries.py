@@ -74,7 +74,11 @@ def test_toxicity_is_recognised_in_held_out_documents(spark, data_root):
 def test_the_text_of_each_sample_page_is_its_article_element(spark, sample, database):
     def article(page: str) -> str:
         blocks = re.split("</?(?:p|h1)>", re.search("<article>(.*)</article>", page, re.DOTALL)[1])
-        return "\n".join(filter(None, (" ".join(html.unescape(re.sub("<.*?>", "", block)).split()) for block in blocks)))
+        return "\n".join(
+            filter(None, (" ".join(html.unescape(re.sub("<.*?>", "", block)).split()) for block in blocks))
+        )
 
-    expected = [(page_id, article(page)) for page_id, page in database.sql("SELECT page_id, html FROM pages").fetchall()]
+    expected = [
+        (page_id, article(page)) for page_id, page in database.sql("SELECT page_id, html FROM pages").fetchall()
+    ]
     assert_same_rows(tuples(queries.page_texts(spark, sample), "page_id", "text"), expected)

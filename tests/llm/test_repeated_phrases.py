@@ -81,7 +81,9 @@ def test_a_passage_in_every_document_has_no_hot_source(spark):
 
 def test_a_crowded_bucket_is_matched_in_portions(monkeypatch):
     monkeypatch.setattr(repeated_windows, "_HELD_WINDOWS", 2)
-    chunks = (pa.record_batch({"doc_id": [doc_id], "text": ["a b"]}) for doc_id in random.Random(0).sample(range(20), 20))
+    chunks = (
+        pa.record_batch({"doc_id": [doc_id], "text": ["a b"]}) for doc_id in random.Random(0).sample(range(20), 20)
+    )
     packets = repeated_windows._match(repeated_windows._fingerprint(chunks, window=2, buckets=1), buckets=1)
     links = pa.Table.from_batches(repeated_windows._chain(packets, window=2)).to_pylist()
     assert sorted(link["doc_id"] for link in links) == list(range(1, 20))

@@ -43,7 +43,9 @@ def test_a_tokenizer_that_cuts_would_disturb_gets_whole_texts():
 def test_a_block_decodes_to_its_symbols(count, alphabet):
     symbols = np.random.default_rng(count).zipf(1.2, count) % alphabet
     table = rans.FrequencyTable.from_counts(np.bincount(symbols, minlength=1))
-    assert np.array_equal(rans.decode(rans.encode(symbols, table), rans.FrequencyTable.from_bytes(table.to_bytes())), symbols)
+    assert np.array_equal(
+        rans.decode(rans.encode(symbols, table), rans.FrequencyTable.from_bytes(table.to_bytes())), symbols
+    )
 
 
 def test_a_block_is_about_as_small_as_its_entropy():

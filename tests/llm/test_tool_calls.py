@@ -97,7 +97,9 @@ def test_numbers_and_keys_are_spelled_as_the_standard_says():
     )
 
 
-@pytest.mark.parametrize("text", ['{"a":1,"a":2}', "NaN", "1e999", '"\\ud800"', "{} x", "[" * 5000 + "]" * 5000], ids=range(6))
+@pytest.mark.parametrize(
+    "text", ['{"a":1,"a":2}', "NaN", "1e999", '"\\ud800"', "{} x", "[" * 5000 + "]" * 5000], ids=range(6)
+)
 def test_json_without_a_canonical_form_is_refused(text):
     with pytest.raises(ValueError):
         canonical_json.parse(text)

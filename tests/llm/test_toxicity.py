@@ -22,14 +22,18 @@ def labels(spark, rows):
 
 @pytest.fixture(scope="module")
 def model(spark) -> toxicity.ToxicityModel:
-    docs = documents(spark, [*((number, text_of(number)) for number in range(1600)), (None, None), (0, ""), (8, text_of(8))])
+    docs = documents(
+        spark, [*((number, text_of(number)) for number in range(1600)), (None, None), (0, ""), (8, text_of(8))]
+    )
     known = labels(spark, [*((number, int(number % 8 == 0)) for number in range(640)), (None, 1), (700, None)])
     return toxicity.train_from_labels(with_clashing_columns(docs), known, max_positives=70, max_unlabelled=1200)
 
 
 def test_unseen_texts_are_told_apart(spark, model):
     unseen = documents(spark, [(number, text_of(number)) for number in range(2000, 2400)])
-    assert values(toxicity.drop_toxic(unseen, model), "doc_id") == [number for number in range(2000, 2400) if number % 8]
+    assert values(toxicity.drop_toxic(unseen, model), "doc_id") == [
+        number for number in range(2000, 2400) if number % 8
+    ]
 
 
 def test_odd_rows_are_scored_on_their_whole_text(spark, model):
