@@ -30,10 +30,12 @@ MAX_FEATURES = 1_000
 
 _AFFIX_LETTERS = 4
 # In a longer text a feature counts by its rate per this many words, so length alone raises no score.
-_FULL_WEIGHT_WORDS = 200
+_FULL_WEIGHT_WORDS = 100
 # The log-likelihood ratio by which a feature must be commoner in toxic text, and the price of doubt.
 _MIN_EVIDENCE = 3.0
 _PENALTY = 0.01
+# Under too low a prior the model must give up some toxic texts, so it is raised by this many standard errors.
+_PRIOR_MARGIN = 1.5
 _PRIOR_RANGE = (1e-4, 1 - 1e-4)
 
 
@@ -78,6 +80,7 @@ def train(
     )
     examples = SparseRows(*(column.to_numpy() for column in entries), len(rows))
     penalties = _PENALTY / np.array(list(features.values())) ** 2
+    prior = min(prior * (1 + _PRIOR_MARGIN * np.sqrt((1 - prior) / sizes["toxic"])), _PRIOR_RANGE[1])
     return ToxicityModel(tuple(features), *pu_learning.fit(examples, rows["positive"].to_numpy(), prior, penalties))
 
 

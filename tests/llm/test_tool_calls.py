@@ -91,7 +91,8 @@ def test_odd_rows(spark):
 
 
 def test_numbers_and_keys_are_spelled_as_the_standard_says():
-    given_text = '{"\\ufb33": [333333333.33333329, 1E30, 4.50, 2e-3, 1e-27, -0.0, 1e20, 1e-6], "\\ud83d\\ude00": "\\u000f\\/"}'
+    given_text = '{"\\ufb33": [333333333.33333329, 1E30, 4.50, 2e-3, 1e-27, -0.0, 1e20, 1e-6],'
+    given_text += ' "\\ud83d\\ude00": "\\u000f\\/"}'
     assert canonical_json.dumps(canonical_json.parse(given_text)) == (
         '{"😀":"\\u000f/","\ufb33":[333333333.3333333,1e+30,4.5,0.002,1e-27,0,100000000000000000000,0.000001]}'
     )
