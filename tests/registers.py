@@ -51,7 +51,7 @@ FIELDS = {
     "DateOfGrant": [*DATE_TEXTS, 1709524800000],
     "CancellationDate": [None, "2024-06-01", "junk"],
     "AmountToPay": [20000, 1.005, "25000.555", 23997070.55, "N/D", 1e30, [1], None],
-    "FundId": [3, {"a": 1}],
+    "FundId": [100, {"a": 1}],
     "service": ["another field"],
 }
 RULE_FILES = {
@@ -162,7 +162,7 @@ def _early_contract(pick: Callable) -> dict:
         **{column: pick(epochs) for column in DATE_COLUMNS},
         "cancellationdate": pick([1.1e12 + 0.9, -1.9, float("nan"), float("inf"), 1e300, None]),
         "amounttopay": pick(["20000", " 25000.555 ", "+7", "-0.005", "1e5", "$1,200.00", "9" * 17, "1.", "", None]),
-        "pconumber": pick(["PCO-1", None]),
+        "pconumber": pick(["PCO-22891", None]),
         "grant_year": pick([1970, 2000, 2001, 2024]),
     }
 

@@ -169,7 +169,8 @@ def test_further_fields_are_columns_that_rules_can_test_and_set(spark, tmp_path)
         store = Store(spark, str(tmp_path / "store"))
         import_yearly_files(store, str(tmp_path / "years"))
         refresh_and_clean(store, runs, pages, write_rules(tmp_path / "rules", {"Fix": fixes}))
-        assert tuples(store.fixed.read(), "contractid", "pconumber", "fundid", "ref_no", "latest", "source_page_no") == [
+        fixed = store.fixed.read()
+        assert tuples(fixed, "contractid", "pconumber", "fundid", "ref_no", "latest", "source_page_no") == [
             (1, "P-1", 3, "5", None, None),
             (20, "P-2", 7, None, "new", "x"),
         ]

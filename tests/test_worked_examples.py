@@ -103,7 +103,8 @@ def test_corrections_move_shares_between_agencies(run):
 
 def test_conflicts_list_five_spellings_and_mark_the_cut(run):
     spellings = ["ab", "ab", "AB", "Ab", "a b", "a-b", "aB", "c", "C", "alone", "-", "--"]
-    assert [row[2:] for row in run(names.top_name_conflicts, contract_rows=[award(1, service=s) for s in spellings])] == [
+    found = run(names.top_name_conflicts, contract_rows=[award(1, service=spelling) for spelling in spellings])
+    assert [row[2:] for row in found] == [
         (1, 1, "ab", "ab", 2, 7, 6, True, False),
         (1, 2, "ab", "AB", 1, 7, 6, False, False),
         (1, 3, "ab", "Ab", 1, 7, 6, False, False),
