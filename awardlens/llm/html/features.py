@@ -39,7 +39,7 @@ TOKEN_KINDS = {
         trending widget""",
     "modifier": "has is no with without",
 }
-_FLAGS = (*TAG_KINDS, *TOKEN_KINDS, "hidden", "named")
+_FLAGS = (*TAG_KINDS, *TOKEN_KINDS, "hidden", "named", "chiefly_content")
 _FLAG_OF = {name: 1 << bit for bit, name in enumerate(_FLAGS)}
 _TAG_FLAGS = {tag: _FLAG_OF[kind] for kind, tags in TAG_KINDS.items() for tag in tags.split()}
 _TOKEN_FLAGS = {token: _FLAG_OF[kind] for kind, tokens in TOKEN_KINDS.items() for token in tokens.split()}
@@ -97,7 +97,8 @@ def node_features(trees: Trees) -> np.ndarray:
     blocks, size = trees.upward(np.sign(own_chars)), trees.upward(np.ones(len(flags)))
 
     # A wrapper around the article may be named after what else it holds, or be one great form.
-    wraps = _has(held, "main") | _has(held, "title") & (chars > chars[roots] / 2) | _has(flags, "modifier")
+    holds_article = _has(held, "main") | _has(held, "title") & (chars > chars[roots] / 2)
+    wraps = holds_article | _has(flags, "modifier", "chiefly_content")
     suspect = _has(flags, "furniture", "hidden") | _has(flags, "clutter", "form") & ~wraps
     in_suspect = trees.downward(suspect, np.logical_or)
     own_plain = (own_chars - own_links) * ~in_suspect
@@ -144,6 +145,7 @@ def node_features(trees: Trees) -> np.ndarray:
             trees.downward(link_share * (blocks > 1) * below_root, np.maximum),
             trees.downward(trees.over_children(titles) * (plain > 0) * below_root, np.maximum),
             trees.downward(1.0 * (trees.upward(paragraph_share, np.maximum) < 1), np.add),
+            _has(inherited, "header", "banner") & ~_has(inherited, "article", "main", "content"),
             # Siblings.
             siblings,
             link_share[parents],
@@ -172,4 +174,8 @@ def _attribute_flags(markup: str) -> int:
     flags = _FLAG_OF["hidden"] * bool(hidden) | _FLAG_OF["named"] * bool(names.strip())
     for token in _TOKEN.findall(names):
         flags |= _TOKEN_FLAGS.get(token.lower(), 0)
+    # The first of many classes says what an element is, and the others how it is filed or styled.
+    if len(classes := attributes.get("class", "").split()) > 2:
+        kinds = {_TOKEN_FLAGS.get(token.lower()) for token in _TOKEN.findall(classes[0])}
+        flags |= _FLAG_OF["chiefly_content"] * (kinds == {_FLAG_OF["content"]})
     return flags

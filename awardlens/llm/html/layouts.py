@@ -57,11 +57,13 @@ class _Page:
         columns = [self._maybe_in("column", before + article + after), self._some(0.5, self._sidebar)]
         self._chance.shuffle(columns)
         bottom = self._some(0.15, self._comments, self._advert, self._notice) + self._some(0.85, self._footer)
+        if not self._semantic and self._happens(0.2):
+            return f"<table><tr><td>{top}<tr><td>{'<td>'.join(columns)}<tr><td>{bottom}{self._text(2, 20)}</table>"
         page = self._maybe_in("wrapper", top + self._maybe_in("wrapper", "".join(columns)) + bottom)
         return f"<form>{page}</form>" if self._happens(0.03) else page
 
     def _article(self, enclosed: bool) -> str:
-        title = self._main(self._chance.choice(["h1"] * 6 + ["h2"]), 1, 14) if self._happens(0.9) else ""
+        title = self._main(self._chance.choice(["h1"] * 6 + ["h2"]), 1, 14) if self._happens(0.8) else ""
         if title and self._happens(0.2):
             title = self._part("heading", title + self._some(0.3, self._share))
         extras = (self._subheading, self._subheading, self._list, self._quote, self._table)
@@ -150,6 +152,8 @@ class _Page:
         tag = element if self._happens(self._semantic * (0.3 if part in _ALWAYS_NAMED else 1)) else "div"
         telling = self._happens(self._named) or part in _ALWAYS_NAMED and self._happens(self._semantic + 0.3)
         name = self._chance.choice(names.split() if telling else ["", "x1"])
+        if telling and part == "article" and self._happens(0.15):
+            name += " category-news author-someone comments-open"
         return f'<{tag} class="{name}">{f"<div>{content}</div>" if self._happens(0.1) else content}</{tag}>'
 
     def _maybe_in(self, part: str, content: str) -> str:
