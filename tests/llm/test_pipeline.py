@@ -20,7 +20,7 @@ def write_corpus(spark, folder, texts: list[tuple], labels: list[tuple], items:
 
 
 def test_each_stage_removes_its_case_and_nothing_else(spark, tmp_path):
-    passage, item = prose(-1001, 60), prose(-1002, 30)
+    passage, item = prose(2001, 60), prose(2002, 30)
     texts = [(number, text_of(number)) for number in range(480)]
     texts += [(1000, None), (1001, ""), (None, prose(1002, 50)), (1, text_of(1)), (1003, f"{text_of(143)} more")]
     texts += [(1004, f"{passage} {prose(1004, 30_000)}"), (1005, f"{prose(1005, 90)}\n{passage}"), (1006, passage)]
