@@ -20,7 +20,7 @@ from awardlens.llm.html.boosting import BoostedTrees
 from awardlens.llm.html.features import Trees, node_features
 from awardlens.llm.tasks import Batches, map_batches
 
-# The bound of the training sample. The driver holds some 300 bytes for each node.
+# The bound of the training sample. Some 300 bytes are collected for each node.
 MAX_NODES = 300_000
 GENERATED_PAGES = 2_000
 

@@ -45,7 +45,9 @@ def pack_documents(
     """
     rows = docs.select(F.col("doc_id").cast("long"), "text", F.spark_partition_id()).toDF("doc_id", "text", "part")
     tokenizer = share_tokenizer(docs.sparkSession, tokenizer_file)
-    return map_batches(rows, _pack, PIECES, tokenizer, capacity, padding, end_id, group_pieces)
+    # A task that is run again may get its rows in another order, but must build the same sequences.
+    ordered = rows.sortWithinPartitions("doc_id", "text")
+    return map_batches(ordered, _pack, PIECES, tokenizer, capacity, padding, end_id, group_pieces)
 
 
 def padded_sequences(pieces: DataFrame, capacity: int = 2048, pad_id: int = 0) -> DataFrame:

@@ -43,7 +43,8 @@ def repeat_chains(docs: DataFrame, window: int, bucket_bytes: int = BUCKET_BYTES
     """
 
     def by_bucket(packets: DataFrame) -> DataFrame:
-        return packets.repartition("bucket").sortWithinPartitions("bucket")
+        """In a full order, so that a task that is run again links the same windows."""
+        return packets.repartition("bucket").sortWithinPartitions(*_PACKETS.names)
 
     (size,) = docs.agg(F.sum(F.octet_length("text"))).first()
     buckets = (size or 0) // bucket_bytes + 1

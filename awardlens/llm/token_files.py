@@ -103,7 +103,7 @@ def _plain_ids(batch: pa.RecordBatch) -> np.ndarray:
 
 
 def _frequencies(plain: DataFrame) -> rans.FrequencyTable:
-    """The table for the whole corpus. The driver receives one count per id of the vocabulary."""
+    """The table for the whole corpus. One count is collected per id of the vocabulary."""
     partial = map_batches(plain.select("n_tokens", "ids"), _count_ids, "id long, count long")
     totals = partial.groupBy("id").agg(F.sum("count").alias("count")).toArrow()
     return rans.FrequencyTable.from_counts(np.bincount(totals["id"].to_numpy(), totals["count"].to_numpy(), 1))
@@ -119,7 +119,7 @@ def _count_ids(batches: Batches) -> Batches:
 
 
 def _part_starts(plain: DataFrame) -> np.ndarray:
-    """The ids before each part. The driver receives one sum per shuffle partition."""
+    """The ids before each part. One sum is collected per shuffle partition."""
     totals = dict(plain.groupBy("part").agg(F.sum("n_tokens")).collect())
     return tasks.offsets_of([totals.get(part, 0) for part in range(max(totals, default=0))])
 

@@ -23,7 +23,7 @@ from awardlens.llm.words import Words
 from awardlens.sources.scratch import scope, stash_and_measure
 
 THRESHOLD = 0.3
-# The bounds of the training sample and of the model. The driver holds no more than their product.
+# The bounds of the training sample and of the model. No more values than their product are collected.
 MAX_POSITIVES = 4_000
 MAX_UNLABELLED = 16_000
 MAX_FEATURES = 1_000
