@@ -78,7 +78,7 @@ def read_token_files(spark: SparkSession, folder: str, doc_ids: range | None = N
     blocks = spark.read.schema(BLOCKS).parquet(f"{folder}/blocks")
     if doc_ids is not None:
         blocks = blocks.where((F.col("last_doc_id") >= doc_ids.start) & (F.col("first_doc_id") < doc_ids.stop))
-    # The count is explicit because Spark would judge these few rows not worth more than one task.
+    # The count is explicit because Spark would give these few rows to a single task.
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
     dealt = blocks.repartitionByRange(parts, "start").sortWithinPartitions("start")
     schema = "doc_id long, start long, n_tokens long, ids binary"
