@@ -8,25 +8,16 @@ from weakref import WeakKeyDictionary
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from awardlens.skew.joins import Lookup, broadcast_limit
-
 # A word is a run of anything but the six ASCII white space characters.
 WORD = r"[^\x20\x09-\x0D]+"
 SPACES = r"[\x20\x09-\x0D]+"
+BITMAP_WORDS = 1 << 20
 
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 _earlier_settings: WeakKeyDictionary[SparkSession, list[str]] = WeakKeyDictionary()
 _setting = Lock()
 
 
-def spare_name(rows: DataFrame, name: str) -> str:
-    """A name for a working column that none of the caller's columns has."""
-    taken = {column.lower() for column in rows.columns}
-    while name in taken:
-        name += "_"
-    return name
-
-
 def whole_text() -> Column:
     """The ``text`` column, with null as the empty text."""
     return F.coalesce("text", F.lit(""))
@@ -44,10 +35,15 @@ def unboxed(rows: DataFrame, /, **results: Column) -> DataFrame:
     return rows.select(*own, *(value.alias(name) for name, value in results.items()))
 
 
-def join_on_id(rows: DataFrame, lookup: Lookup, how: str = "inner") -> DataFrame:
-    """Join on ``doc_id``, which needs no salt. The lookup is broadcast only if it is small enough."""
-    fits = lookup.size <= max(broadcast_limit(rows.sparkSession), 0)
-    return rows.join(lookup.table.hint("broadcast" if fits else "merge"), "doc_id", how)
+def probably_among(rows: DataFrame, ids: DataFrame, column: str = "doc_id") -> DataFrame:
+    """The rows whose id is among ``ids`` and perhaps some more, found without shuffling them.
+
+    The ids are folded into a bitmap of at most :data:`BITMAP_WORDS` words, which is broadcast.
+    """
+    word = F.pmod(F.shiftright(column, 6), F.lit(BITMAP_WORDS))
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod(column, F.lit(64)).cast("int"))
+    bitmap = ids.groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits"))
+    return rows.join(F.broadcast(bitmap), (word == F.col("_word")) & (bit.bitwiseAND(F.col("_bits")) != 0), "left_semi")
 
 
 @contextmanager

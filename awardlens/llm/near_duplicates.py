@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from awardlens.llm import lsh_forest, prefix_filter, shingles
-from awardlens.llm.frames import boxed, join_on_id, short_lived_shuffles, unboxed
+from awardlens.llm.frames import boxed, probably_among, short_lived_shuffles, unboxed
 from awardlens.llm.lsh_forest import Forest
 from awardlens.skew.components import connected_components, with_group_figures
 from awardlens.skew.joins import Lookup, as_lookup, join_lookup
@@ -70,23 +70,23 @@ class _Graph:
     """The links that have been confirmed so far."""
 
     def __init__(self, links: DataFrame):
-        self._links = as_lookup(links)
+        self._links = stash(links)
         self._components: DataFrame | None = None
 
     def add(self, links: DataFrame) -> None:
         if (more := as_lookup(links)).size:
-            self._links = Lookup(self._links.table.unionByName(more.table), self._links.size + more.size)
-            self._components = None
+            self._links, self._components = self._links.unionByName(more.table), None
 
     @property
     def components(self) -> DataFrame:
         if self._components is None:
-            self._components = connected_components(self._links.table)
+            self._components = connected_components(self._links)
         return self._components
 
     def with_component(self, rows: DataFrame, node: str, name: str = "component") -> DataFrame:
-        lookup = Lookup(self.components.toDF(node, name), 2 * self._links.size)
-        return join_lookup(rows, lookup, [node], "left").withColumn(name, F.coalesce(name, node))
+        """A document's rows are bounded by the forest's shape or its own length, so this join needs no salt."""
+        named = self.components.toDF(node, name).hint("merge")
+        return rows.join(named, node, "left").withColumn(name, F.coalesce(name, node))
 
     def unconnected(self, pairs: DataFrame) -> DataFrame:
         placed = self.with_component(self.with_component(pairs, "a", "of_a"), "b", "of_b")
@@ -98,26 +98,26 @@ def _link(texts: DataFrame, sketches: DataFrame, shingle_words: int, threshold:
     graph = _Graph(copies)
     candidates, unfinished = lsh_forest.search(distinct, forest, threshold)
     involved = candidates.select(F.explode(F.array("a", "b")).alias("doc_id")).union(unfinished.select("doc_id"))
-    sets = _stored_sets(texts, as_lookup(involved.distinct()), shingle_words)
+    sets = _stored_sets(texts, stash(involved.distinct()), shingle_words)
 
     def confirm(pairs: DataFrame) -> bool:
         """Link the pairs that are similar enough, and say whether there were any to compare."""
         if (stored := as_lookup(pairs)).size:
             joined = stored.table
             for end in "ab":
-                own = Lookup(sets.table.toDF(end, f"{end}_shingles"), sets.size)
+                own = Lookup(probably_among(sets.table.toDF(end, f"{end}_shingles"), stored.table, end), sets.size)
                 joined = join_lookup(joined, own, [end], keys=stored.table)
             graph.add(shingles.similar_pairs(joined, threshold))
         return stored.size > 0
 
     if confirm(candidates.groupBy("b").agg(F.max_by("a", "closeness").alias("a"))):
         confirm(graph.unconnected(candidates))
-    for best_only in (True, False):
-        if not (divided := _in_divided_regions(graph.with_component(unfinished, "doc_id"))).size:
-            break
-        pairs = prefix_filter.candidates(join_on_id(sets.table, divided), threshold, best_only)
-        if pairs is None or not confirm(pairs):
-            break
+    if (divided := _in_divided_regions(unfinished, graph)).size:
+        crowded = probably_among(sets.table, divided.table).join(divided.table.hint("merge"), "doc_id")
+        entries = stash(prefix_filter.prefixes(crowded, threshold))
+        if confirm(prefix_filter.candidates(entries, threshold, best_only=True)):
+            entries = stash(graph.with_component(entries.drop("component"), "doc_id"))
+            confirm(prefix_filter.candidates(entries, threshold, best_only=False))
     return graph
 
 
@@ -130,15 +130,16 @@ def _collapse_copies(sketches: DataFrame) -> tuple[DataFrame, DataFrame]:
     return marked.where(~is_copy), marked.where(is_copy).select("first", "doc_id").toDF("a", "b")
 
 
-def _stored_sets(texts: DataFrame, doc_ids: Lookup, shingle_words: int) -> Lookup:
-    sets = shingles.shingle_sets(join_on_id(texts, doc_ids, "left_semi").distinct(), shingle_words)
+def _stored_sets(texts: DataFrame, doc_ids: DataFrame, shingle_words: int) -> Lookup:
+    needed = probably_among(texts, doc_ids).join(doc_ids.hint("merge"), "doc_id", "left_semi")
+    sets = shingles.shingle_sets(needed.distinct(), shingle_words)
     table, measured = stash_and_measure(sets, size=F.sum(8 * F.size("shingles").cast("long") + 32))
     return Lookup(table, measured["size"] or 0)
 
 
-def _in_divided_regions(members: DataFrame) -> Lookup:
+def _in_divided_regions(members: DataFrame, graph: _Graph) -> Lookup:
     """``doc_id`` and ``component`` of the documents that share a region with another component."""
-    members = stash(members)
-    divided = members.groupBy("region").agg((F.min("component") < F.max("component")).alias("divided")).where("divided")
+    regions = graph.with_component(members, "doc_id").groupBy("region")
+    divided = regions.agg((F.min("component") < F.max("component")).alias("divided")).where("divided")
     inside = join_lookup(members, as_lookup(divided.select("region")), ["region"], "left_semi")
-    return as_lookup(inside.select("doc_id", "component").distinct())
+    return as_lookup(graph.with_component(inside.select("doc_id").distinct(), "doc_id"))

@@ -9,23 +9,40 @@ drop out without a single candidate.
 
 from fractions import Fraction
 
-from pyspark.sql import Column, DataFrame, Window
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import Broadcast
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from awardlens.llm import tasks
+from awardlens.llm.tasks import Batches, map_batches
+from awardlens.llm.words import expand
 from awardlens.skew.joins import as_lookup, join_lookup
-from awardlens.sources.scratch import stash, stash_and_measure
+from awardlens.sources.scratch import stash
 
+# The commonest shingles, whose order is broadcast. Any others come before them in the order of their hashes.
+RANKED_SHINGLES = 1_000_000
 
-def candidates(sets: DataFrame, threshold: Fraction, best_only: bool) -> DataFrame | None:
-    """Pairs ``a``, ``b`` from rows of ``doc_id``, ``shingles`` and ``component``, if there can be any.
+
+def prefixes(sets: DataFrame, threshold: Fraction, ranked_shingles: int = RANKED_SHINGLES) -> DataFrame:
+    """For rows of ``doc_id``, ``component`` and ``shingles``: each that can be the first shared with a similar set."""
+    counts = map_batches(sets, _count, "shingle long, sets long, lowest long, highest long").groupBy("shingle")
+    shared = counts.agg(F.sum("sets").alias("sets"), (F.min("lowest") < F.max("highest")).alias("bridges"))
+    ranked = shared.where("bridges").orderBy(F.desc("sets"), "shingle").limit(ranked_shingles).toArrow()["shingle"]
+    order = sets.sparkSession.sparkContext.broadcast(ranked.to_numpy())
+    schema = "doc_id long, component long, size long, shingle long, rest long"
+    return map_batches(sets, _prefixes, schema, order, len(ranked) < ranked_shingles, threshold)
+
+
+def candidates(entries: DataFrame, threshold: Fraction, best_only: bool) -> DataFrame:
+    """The pairs ``a``, ``b`` of different components that their :func:`prefixes` do not rule out.
 
     The smaller set of a similar pair is its host. With ``best_only``, a document meets only the
     most promising host of each other component. That keeps the work linear and joins nearly all
     components that belong together, so that little is left to do in full.
     """
-    entries, measured = stash_and_measure(_prefixes(sets, threshold), entries=F.count("*"))
-    if not measured["entries"]:
-        return None
     hosts = entries.where(_slack("rest", "size", threshold) >= threshold.numerator * F.col("size")).select(
         "shingle",
         F.col("doc_id").alias("host"),
@@ -46,21 +63,37 @@ def candidates(sets: DataFrame, threshold: Fraction, best_only: bool) -> DataFra
     return pairs.select(F.least("doc_id", "host").alias("a"), F.greatest("doc_id", "host").alias("b")).distinct()
 
 
-def _prefixes(sets: DataFrame, threshold: Fraction) -> DataFrame:
-    """The shingles of each set that can be the first it shares with a similar one."""
-    entries = sets.select(
-        "doc_id",
-        "component",
-        F.size("shingles").cast("long").alias("size"),
-        F.explode("shingles").alias("shingle"),
-    )
-    counts = entries.groupBy("shingle").agg(
-        F.count("*").alias("sets"), (F.min("component") < F.max("component")).alias("bridges")
-    )
-    shared = join_lookup(entries, as_lookup(counts.where("bridges").drop("bridges")), ["shingle"])
-    rest = F.row_number().over(Window.partitionBy("doc_id").orderBy(F.desc("sets"), "shingle"))
-    ranked = shared.select("doc_id", "component", "size", "shingle", rest.cast("long").alias("rest"))
-    return ranked.where(F.col("rest") * threshold.denominator >= F.col("size") * threshold.numerator)
+def _chunks(batches: Batches) -> Batches:
+    for batch in batches:
+        sizes = pc.list_value_length(batch["shingles"]).to_numpy()
+        yield from (batch[span] for span in tasks.spans_of_size(sizes, tasks.CHUNK_BYTES))
+
+
+def _count(batches: Batches) -> Batches:
+    """For each shingle of a chunk: the sets that have it, and the lowest and highest of their components."""
+    for chunk in _chunks(batches):
+        components = chunk["component"].take(pc.list_parent_indices(chunk["shingles"]))
+        listed = pa.table({"shingle": chunk["shingles"].flatten(), "of": components})
+        counted = listed.group_by("shingle", use_threads=False).aggregate(
+            [("of", "count"), ("of", "min"), ("of", "max")]
+        )
+        yield from counted.rename_columns(["shingle", "sets", "lowest", "highest"]).to_batches()
+
+
+def _prefixes(batches: Batches, order: Broadcast, ranks_all_shared: bool, threshold: Fraction) -> Batches:
+    for chunk in _chunks(batches):
+        shingles, sizes = chunk["shingles"].flatten(), pc.list_value_length(chunk["shingles"]).to_numpy()
+        ranks = pc.index_in(shingles, pa.array(order.value)).fill_null(len(order.value)).to_numpy()
+        owners, places = expand(sizes := sizes.astype(np.int64))
+        commonest_first = np.lexsort((ranks, owners))
+        may_be_first = (places + 1) * threshold.denominator >= sizes[owners] * threshold.numerator
+        kept = np.flatnonzero(may_be_first & ((ranks[commonest_first] < len(order.value)) | (not ranks_all_shared)))
+        entries = {
+            "size": sizes[owners[kept]],
+            "shingle": shingles.take(commonest_first[kept]),
+            "rest": places[kept] + 1,
+        }
+        yield pa.record_batch({name: chunk[name].take(owners[kept]) for name in ("doc_id", "component")} | entries)
 
 
 def _slack(rest: str, size: str, threshold: Fraction) -> Column:

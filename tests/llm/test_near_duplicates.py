@@ -70,11 +70,13 @@ def test_crowded_regions_lose_no_link(request, session):
     assert_same_rows(tuples(groups), brute_force(rows, 4))
 
 
-def test_prefix_filtering_proposes_every_link_but_not_every_pair(spark):
+@pytest.mark.parametrize(("ranked_shingles", "most_pairs"), [(10_000, 250**2 / 4), (20, 250**2 / 2)])
+def test_prefix_filtering_proposes_every_link_but_not_every_pair(spark, ranked_shingles, most_pairs):
     rows = around_the_threshold()
     sets = shingles.shingle_sets(documents(spark, rows), 4)
-    pairs = set(tuples(prefix_filter.candidates(sets.withColumn("component", sets["doc_id"]), Fraction(4, 5), False)))
-    assert set() < all_links(rows, 4) <= pairs and len(pairs) < len(rows) ** 2 / 4
+    entries = prefix_filter.prefixes(sets.withColumn("component", sets["doc_id"]), Fraction(4, 5), ranked_shingles)
+    pairs = set(tuples(prefix_filter.candidates(entries, Fraction(4, 5), best_only=False)))
+    assert set() < all_links(rows, 4) <= pairs and len(pairs) < most_pairs
 
 
 def test_a_large_group_has_a_bounded_number_of_candidates_each(spark):
