@@ -1,5 +1,6 @@
 import os
 from collections.abc import Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
 
 import pytest
 from pyspark.sql import SparkSession
@@ -8,6 +9,32 @@ from awardlens.session import build_session
 from tests import registers
 
 
+def pytest_collection_modifyitems(items: list[pytest.Function]) -> None:
+    """The tests of prefetched results come late, followed only by those that patch the library."""
+    items.sort(key=lambda item: ("monkeypatch" in item.fixturenames, "prefetched" in item.fixturenames))
+
+
+@pytest.fixture(scope="session", autouse=True)
+def _prefetching(request) -> Iterator[dict[str, Future]]:
+    """Starts the work of each test that uses ``prefetched``, to run beside the other tests.
+
+    That work mostly waits for small Spark jobs. The test's module describes it by a function
+    ``prefetch(fixture, **parameters)``, which returns what to run.
+    """
+    pool = ThreadPoolExecutor(4)
+    yield {
+        item.nodeid: pool.submit(item.module.prefetch(request.getfixturevalue, **item.callspec.params))
+        for item in request.session.items
+        if "prefetched" in item.fixturenames
+    }
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.fixture
+def prefetched(request, _prefetching):
+    return _prefetching.pop(request.node.nodeid).result()
+
+
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory) -> Iterator[SparkSession]:
     """A local session in a zone with daylight saving time, on which no result may depend."""
@@ -19,8 +46,8 @@ def spark(tmp_path_factory) -> Iterator[SparkSession]:
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
             "spark.ui.showConsoleProgress": "false",
             "spark.buffer.pageSize": "1m",
-            "spark.driver.memory": "3g",
-            "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -Xmn500m -XX:ReservedCodeCacheSize=512m",
+            "spark.driver.memory": "5g",
+            "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -Xmn1g -XX:ReservedCodeCacheSize=512m",
         },
     )
     session.sparkContext.setLogLevel("ERROR")
@@ -49,6 +76,16 @@ def awkward(tmp_path_factory) -> str:
     return registers.write_awkward(tmp_path_factory.mktemp("awkward"))
 
 
+@pytest.fixture(scope="session")
+def another_awkward(tmp_path_factory) -> str:
+    return registers.write_awkward(tmp_path_factory.mktemp("awkward"), seed=1)
+
+
+@pytest.fixture(scope="session")
+def sample(data_root) -> str:
+    return f"{data_root}/sf0.01"
+
+
 @pytest.fixture(scope="session")
 def empty(tmp_path_factory) -> str:
     return registers.write_empty(tmp_path_factory.mktemp("empty"))

@@ -1,13 +1,11 @@
 """Every query that SQL can state gives the rows of its SQL, on four kinds of input."""
 
 from collections.abc import Callable, Iterator
-from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import nullcontext
 from importlib import import_module
 
 import pytest
 
-from tests import registers
 from tests.support import assert_same_rows, plan_of, recorded_writes, run_sql, tuples
 
 MODULES = ("downloads", "cleaning", "names", "corrections", "amounts", "reports", "streams")
@@ -38,36 +36,22 @@ CASES = [(name, register) for register in ("awkward", "sample", "empty") for nam
 CASES += [(name, "unbroadcast") for name in JOINING_QUERIES]
 
 
-@pytest.fixture(scope="module")
-def folders(tmp_path_factory, data_root, awkward, empty) -> dict[str, str]:
-    return {
-        "awkward": awkward,
-        "unbroadcast": registers.write_awkward(tmp_path_factory.mktemp("awkward"), seed=1),
-        "sample": f"{data_root}/sf0.01",
-        "empty": empty,
-    }
+def prefetch(fixture: Callable, name: str, register: str) -> Callable:
+    session = fixture("spark_without_broadcast" if register == "unbroadcast" else "spark")
+    folder = fixture("another_awkward" if register == "unbroadcast" else register)
 
-
-@pytest.fixture(scope="module")
-def results(request, spark, spark_without_broadcast, folders) -> Iterator[dict[tuple[str, str], Future]]:
-    """The selected cases, run side by side: each one mostly waits for small Spark jobs."""
-
-    def run(name: str, register: str) -> tuple[list[str], list[tuple], str]:
-        session = spark_without_broadcast if register == "unbroadcast" else spark
+    def run() -> tuple[str, list[str], list[tuple], str]:
         with recorded_writes() if register in ("sample", "unbroadcast") else nullcontext([]) as plans:
-            result = QUERIES[name][0](session, folders[register])
-        return result.columns, tuples(result), "".join([*plans, plan_of(result)])
+            result = QUERIES[name][0](session, folder)
+        return folder, result.columns, tuples(result), "".join([*plans, plan_of(result)])
 
-    selected = [item.callspec.params for item in request.session.items if item.module is request.module]
-    pool = ThreadPoolExecutor(5)
-    yield {(case["name"], case["register"]): pool.submit(run, **case) for case in selected}
-    pool.shutdown(cancel_futures=True)
+    return run
 
 
 @pytest.mark.parametrize(("name", "register"), CASES)
-def test_query_matches_its_sql(name, register, results, folders):
-    columns, rows, plan = results.pop((name, register)).result()
-    expected_columns, expected_rows = run_sql(folders[register], QUERIES[name][1])
+def test_query_matches_its_sql(name, register, prefetched):
+    folder, columns, rows, plan = prefetched
+    expected_columns, expected_rows = run_sql(folder, QUERIES[name][1])
     assert columns == expected_columns
     assert_same_rows(rows, expected_rows)
     assert rows or register == "empty"
