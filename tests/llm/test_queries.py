@@ -14,11 +14,6 @@ from tests.llm.test_near_duplicates import brute_force
 from tests.support import assert_same_rows, tuples
 
 
-@pytest.fixture(scope="module")
-def sample(data_root) -> str:
-    return f"{data_root}/sf0.01"
-
-
 @pytest.fixture(scope="module")
 def database(sample):
     with duckdb.connect(config={"threads": 2}) as connection:
