@@ -137,7 +137,10 @@ def _with_keys(windows: DataFrame) -> DataFrame:
 
 
 def _weighted_shingles(items: DataFrame, shingle_words: int) -> Lookup:
-    """Each item's distinct ``shingles`` with their weights, the inverse of the number of items that have them."""
+    """Each item's distinct shingles, weighted by the inverse of the number of items that have them.
+
+    They come in ``classes`` of equal weight, so that one intersection serves a whole class.
+    """
     listed = items.withColumn("shingle", F.explode(F.array_distinct(_shingles(F.col("words"), shingle_words))))
     weights = as_lookup(listed.groupBy("shingle").agg((1 / F.count("*")).alias("weight")))
     weighted = join_lookup(listed.withColumn("n_words", F.size("words")).drop("words"), weights, ["shingle"])
