@@ -13,8 +13,11 @@ WORD = r"[^\x20\x09-\x0D]+"
 SPACES = r"[\x20\x09-\x0D]+"
 BITMAP_WORDS = 1 << 20
 
-_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
-_earlier_settings: WeakKeyDictionary[SparkSession, list[str]] = WeakKeyDictionary()
+_LEAN_SETTINGS = {
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    "spark.sql.execution.arrow.maxBytesPerBatch": "8m",
+}
+_earlier_settings: WeakKeyDictionary[SparkSession, list[dict[str, str]]] = WeakKeyDictionary()
 _setting = Lock()
 
 
@@ -51,13 +54,18 @@ def short_lived_shuffles(spark: SparkSession) -> Iterator[None]:
     """Have Spark free each action's shuffle files when it ends, not at some later garbage collection.
 
     For steps that store their result: their shuffles are never read again, and may be larger
-    than the corpus.
+    than the corpus. Their rows can be wide, so they also reach Python in smaller batches.
     """
+
+    def apply(settings: dict[str, str]) -> None:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+
     with _setting:
-        _earlier_settings.setdefault(spark, []).append(spark.conf.get(_SHUFFLE_CLEANUP))
-        spark.conf.set(_SHUFFLE_CLEANUP, "true")
+        _earlier_settings.setdefault(spark, []).append({name: spark.conf.get(name) for name in _LEAN_SETTINGS})
+        apply(_LEAN_SETTINGS)
     try:
         yield
     finally:
         with _setting:
-            spark.conf.set(_SHUFFLE_CLEANUP, _earlier_settings[spark].pop())
+            apply(_earlier_settings[spark].pop())

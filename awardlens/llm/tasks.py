@@ -6,6 +6,7 @@ from collections.abc import Callable, Iterable, Iterator
 from contextlib import closing
 from pathlib import Path
 from threading import Lock
+from typing import TypeVar
 
 import numpy as np
 import pyarrow as pa
@@ -19,12 +20,14 @@ from awardlens.sources import files
 from awardlens.sources.scratch import shared_folder
 
 Batches = Iterator[pa.RecordBatch]
+Kept = TypeVar("Kept")
 
 # The text that a task works on at a time. Its working arrays take some twenty times as much.
 CHUNK_BYTES = 2 * 1024 * 1024
 
 _shipped_to: set[str] = set()
 _shipping = Lock()
+_worker: dict = {}
 
 
 def ship_package(spark: SparkSession) -> None:
@@ -51,7 +54,29 @@ def map_batches(
 ) -> DataFrame:
     """Apply ``function(batches, *arguments)`` to the Arrow batches of each partition."""
     ship_package(rows.sparkSession)
-    return rows.mapInArrow(lambda batches: function(batches, *arguments), schema)
+    return rows.mapInArrow(lambda batches: _run_task(function, batches, arguments), schema)
+
+
+def kept(build: Callable[[str], Kept], definition: str) -> Kept:
+    """``build(definition)``, which the worker keeps for as long as its tasks belong to one operator."""
+    if _worker.get("key") != (build, definition):
+        _worker.update(value=None, key=None)
+        _worker.update(value=build(definition), key=(build, definition))
+    return _worker["value"]
+
+
+def _run_task(function: Callable[..., Batches], batches: Batches, arguments: tuple) -> Batches:
+    """Workers outlive their tasks, so what one operator has used must not stay with them during the next."""
+    if _worker.get("operator") != function.__module__:
+        _worker.update(operator=function.__module__, value=None, key=None)
+        _return_free_memory()
+    yield from function(batches, *arguments)
+    _return_free_memory()
+
+
+def _return_free_memory() -> None:
+    for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+        pool.release_unused()
 
 
 def spans_of_size(sizes: np.ndarray, limit: int) -> Iterator[slice]:

@@ -1,7 +1,6 @@
 """Token ids of whole texts, with each distinct word sent through the tokenizer only once."""
 
 import os
-from functools import lru_cache
 from itertools import islice
 from pathlib import Path
 from struct import pack
@@ -12,7 +11,7 @@ from pyspark import Broadcast
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
-from awardlens.llm.tasks import from_binary, to_binary
+from awardlens.llm.tasks import from_binary, kept, to_binary
 
 # The words that a worker remembers, at about 150 bytes each. Longer pieces are not worth keeping.
 REMEMBERED_WORDS = 1_000_000
@@ -28,10 +27,9 @@ def share_tokenizer(spark: SparkSession, path: str) -> Broadcast:
     return spark.sparkContext.broadcast(Path(os.environ.get("TOKENIZER_DIR", ""), path).read_text("utf-8"))
 
 
-@lru_cache(maxsize=1)
 def encoder_for(definition: str) -> "Encoder":
     """The worker's encoder, which keeps what it has learned from one task to the next."""
-    return Encoder(definition)
+    return kept(Encoder, definition)
 
 
 class Encoder:
