@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema, from_arrow_type
 
 from awardlens.llm import tasks
-from awardlens.llm.frames import WORD, boxed, short_lived_shuffles, unboxed
+from awardlens.llm.frames import WORD, boxed, probably_among, short_lived_shuffles, unboxed
 from awardlens.llm.repeated_windows import BUCKET_BYTES, repeat_chains
 from awardlens.llm.tasks import Batches, map_batches
 from awardlens.llm.words import Words, expand
@@ -58,7 +58,8 @@ def remove_repeated_phrases(
     with short_lived_shuffles(docs.sparkSession):
         chains = stash(repeat_chains(texts, window, bucket_bytes))
     wanted = chains.groupBy("source_id").agg(F.collect_set(F.struct("doc_id", "start", "length")).alias("chains"))
-    sources = texts.withColumnRenamed("doc_id", "source_id").join(wanted.hint("merge"), "source_id")
+    likely_sources = probably_among(texts.withColumnRenamed("doc_id", "source_id"), chains, "source_id")
+    sources = likely_sources.join(wanted.hint("merge"), "source_id")
     passages = (
         map_batches(sources, _cut_passages, from_arrow_schema(_PASSAGES))
         .groupBy("doc_id")
