@@ -43,8 +43,9 @@ def repeat_chains(docs: DataFrame, window: int, bucket_bytes: int = BUCKET_BYTES
     """
 
     def by_bucket(packets: DataFrame) -> DataFrame:
-        """In a full order, so that a task that is run again links the same windows."""
-        return packets.repartition("bucket").sortWithinPartitions(*_PACKETS.names)
+        """Dealt out in turn, and fully ordered so that a task that is run again links the same windows."""
+        parts = min(buckets, int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+        return packets.repartitionById(parts, F.col("bucket").cast("int")).sortWithinPartitions(*_PACKETS.names)
 
     (size,) = docs.agg(F.sum(F.octet_length("text"))).first()
     buckets = (size or 0) // bucket_bytes + 1
