@@ -13,11 +13,10 @@ WORD = r"[^\x20\x09-\x0D]+"
 SPACES = r"[\x20\x09-\x0D]+"
 BITMAP_WORDS = 1 << 20
 
-_LEAN_SETTINGS = {
-    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
-    "spark.sql.execution.arrow.maxBytesPerBatch": "8m",
-}
-_earlier_settings: WeakKeyDictionary[SparkSession, list[dict[str, str]]] = WeakKeyDictionary()
+# The JVM holds each Arrow batch several times outside its heap, and seldom gives that memory back.
+SMALL_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": "512k"}
+_LEAN_SETTINGS = SMALL_BATCHES | {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+_earlier_settings: WeakKeyDictionary[SparkSession, list[dict[str, str | None]]] = WeakKeyDictionary()
 _setting = Lock()
 
 
@@ -57,12 +56,15 @@ def short_lived_shuffles(spark: SparkSession) -> Iterator[None]:
     than the corpus. Their rows can be wide, so they also reach Python in smaller batches.
     """
 
-    def apply(settings: dict[str, str]) -> None:
+    def apply(settings: dict[str, str | None]) -> None:
         for name, value in settings.items():
-            spark.conf.set(name, value)
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
 
     with _setting:
-        _earlier_settings.setdefault(spark, []).append({name: spark.conf.get(name) for name in _LEAN_SETTINGS})
+        _earlier_settings.setdefault(spark, []).append({name: spark.conf.get(name, None) for name in _LEAN_SETTINGS})
         apply(_LEAN_SETTINGS)
     try:
         yield

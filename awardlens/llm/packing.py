@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from awardlens.llm import differencing, tasks
 from awardlens.llm.tasks import Batches, map_batches
-from awardlens.llm.tokenizing import encoder_for, share_tokenizer
+from awardlens.llm.tokenizing import REMEMBERED_WORDS, encoder_for, share_tokenizer
 from awardlens.llm.words import expand
 
 PIECES = "doc_id long, start long, length long, ids binary, doc_tokens long, sequence_id long, offset long"
@@ -27,6 +27,7 @@ def pack_documents(
     padding: float | None = 0.005,
     end_id: int = 1,
     group_pieces: int = GROUP_PIECES,
+    remembered_words: int = REMEMBERED_WORDS,
 ) -> DataFrame:
     """One row per piece of a document, placed in a sequence of at most ``capacity`` ids.
 
@@ -38,13 +39,14 @@ def pack_documents(
     ``sequence_id``.
 
     Every input partition packs on its own, so nothing is shuffled and a retried task concerns no
-    other. Sequence ids are unique but not consecutive.
+    other. Sequence ids are unique but not consecutive. Fewer ``remembered_words`` cost time and
+    save memory, and change no result.
 
     A null or empty text is the end id alone. Every row is packed, also one whose id is null or
     repeated. Other columns are ignored, and an empty table gives no pieces.
     """
     rows = docs.select(F.col("doc_id").cast("long"), "text", F.spark_partition_id()).toDF("doc_id", "text", "part")
-    tokenizer = share_tokenizer(docs.sparkSession, tokenizer_file)
+    tokenizer = share_tokenizer(docs.sparkSession, tokenizer_file, remembered_words)
     # A task that is run again may get its rows in another order, but must build the same sequences.
     ordered = rows.sortWithinPartitions("doc_id", "text")
     return map_batches(ordered, _pack, PIECES, tokenizer, capacity, padding, end_id, group_pieces)
@@ -69,7 +71,7 @@ def padded_sequences(pieces: DataFrame, capacity: int = 2048, pad_id: int = 0) -
 def _pack(
     batches: Batches, tokenizer: Broadcast, capacity: int, padding: float | None, end_id: int, group_pieces: int
 ) -> Batches:
-    pieces = (_cut(chunk, tokenizer.value, capacity, end_id) for chunk in tasks.text_chunks(batches))
+    pieces = (_cut(chunk, tokenizer, capacity, end_id) for chunk in tasks.text_chunks(batches))
     used = 0
     for group, sequences in _sequences(pieces, capacity, padding, group_pieces):
         order = np.argsort(sequences, kind="stable")
@@ -81,7 +83,7 @@ def _pack(
         used += sequences[-1] + 1
 
 
-def _cut(docs: pa.RecordBatch, tokenizer: str, capacity: int, end_id: int) -> pa.RecordBatch:
+def _cut(docs: pa.RecordBatch, tokenizer: Broadcast, capacity: int, end_id: int) -> pa.RecordBatch:
     ids, offsets = encoder_for(tokenizer).encode(docs["text"], end_id)
     totals = np.diff(offsets)
     owners, numbers = expand(-(-totals // capacity))

@@ -64,7 +64,7 @@ def candidates(entries: DataFrame, threshold: Fraction, best_only: bool) -> Data
 
 
 def _chunks(batches: Batches) -> Batches:
-    for batch in batches:
+    for batch in tasks.gathered(batches, tasks.CHUNK_BYTES):
         sizes = pc.list_value_length(batch["shingles"]).to_numpy()
         yield from (batch[span] for span in tasks.spans_of_size(sizes, tasks.CHUNK_BYTES))
 

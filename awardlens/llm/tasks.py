@@ -4,6 +4,7 @@ import io
 import zipfile
 from collections.abc import Callable, Iterable, Iterator
 from contextlib import closing
+from itertools import pairwise
 from pathlib import Path
 from threading import Lock
 from typing import TypeVar
@@ -57,11 +58,11 @@ def map_batches(
     return rows.mapInArrow(lambda batches: _run_task(function, batches, arguments), schema)
 
 
-def kept(build: Callable[[str], Kept], definition: str) -> Kept:
-    """``build(definition)``, which the worker keeps for as long as its tasks belong to one operator."""
+def kept(build: Callable[..., Kept], *definition) -> Kept:
+    """``build(*definition)``, which the worker keeps for as long as its tasks belong to one operator."""
     if _worker.get("key") != (build, definition):
         _worker.update(value=None, key=None)
-        _worker.update(value=build(definition), key=(build, definition))
+        _worker.update(value=build(*definition), key=(build, definition))
     return _worker["value"]
 
 
@@ -95,10 +96,24 @@ def text_spans(texts: pa.Array, limit: int = CHUNK_BYTES) -> Iterator[slice]:
 
 
 def text_chunks(batches: Iterable[pa.RecordBatch], column: str = "text", limit: int = CHUNK_BYTES) -> Batches:
-    """The batches, cut between rows so that each holds about ``limit`` bytes of one column."""
+    """The same rows, in batches that each hold about ``limit`` bytes of one column."""
+    for batch in gathered(batches, limit):
+        sizes = pc.binary_length(batch[column]).fill_null(0).to_numpy()
+        parts = max(1, round(sizes.sum() / limit))
+        for start, end in pairwise(runs_of(offsets_of(sizes)[:-1] * parts // (sizes.sum() + 1))):
+            yield batch[start:end]
+
+
+def gathered(batches: Iterable[pa.RecordBatch], least_bytes: int) -> Batches:
+    """The same rows, with small batches joined until they have some size."""
+    held, size = [], 0
     for batch in batches:
-        for span in text_spans(batch[column], limit):
-            yield batch[span]
+        held.append(batch)
+        if (size := size + batch.nbytes) >= least_bytes:
+            yield pa.concat_batches(held) if len(held) > 1 else batch
+            held, size = [], 0
+    if held:
+        yield pa.concat_batches(held)
 
 
 def offsets_of(lengths: np.ndarray) -> np.ndarray:

@@ -90,7 +90,7 @@ def _tokenize(batches: Batches, tokenizer: Broadcast, end_id: int) -> Batches:
     """Each document's ids, and how many come ``before`` it in its part of the corpus."""
     before = 0
     for chunk in tasks.text_chunks(batches):
-        ids, offsets = encoder_for(tokenizer.value).encode(chunk["text"], end_id)
+        ids, offsets = encoder_for(tokenizer).encode(chunk["text"], end_id)
         placed = {"doc_id": chunk["doc_id"], "part": chunk["part"], "before": before + offsets[:-1]}
         yield pa.record_batch(placed | {"n_tokens": np.diff(offsets), "ids": tasks.to_binary(ids, offsets)})
         before += len(ids)
@@ -145,7 +145,7 @@ def _consecutive_documents(
     batches: Batches, part_starts: np.ndarray, block_tokens: int
 ) -> Iterator[tuple[int, pa.RecordBatch]]:
     """Blocks of documents that follow each other in the corpus, and the ids before each block."""
-    for batch in batches:
+    for batch in tasks.gathered(batches, 8 * block_tokens):
         lengths = batch["n_tokens"].to_numpy()
         starts = part_starts[batch["part"].to_numpy()] + batch["before"].to_numpy()
         for first, end in pairwise(tasks.runs_of(starts - tasks.offsets_of(lengths)[:-1])):

@@ -22,14 +22,15 @@ _WORDS_PER_CALL = 1000
 _PROBE = " It's  a test, e.g. of CUTS...\n\nHere:\tthey'll  meet 1,024.5 (café é́ ΟΔΟΣ. 字 ) , 'd \r\n x.\ny,z "
 
 
-def share_tokenizer(spark: SparkSession, path: str) -> Broadcast:
+def share_tokenizer(spark: SparkSession, path: str, remembered: int = REMEMBERED_WORDS) -> Broadcast:
     """Send a tokenizer's JSON file to the executors. A bare name is looked up in ``$TOKENIZER_DIR``."""
-    return spark.sparkContext.broadcast(Path(os.environ.get("TOKENIZER_DIR", ""), path).read_text("utf-8"))
+    definition = Path(os.environ.get("TOKENIZER_DIR", ""), path).read_text("utf-8")
+    return spark.sparkContext.broadcast((definition, remembered))
 
 
-def encoder_for(definition: str) -> "Encoder":
+def encoder_for(tokenizer: Broadcast) -> "Encoder":
     """The worker's encoder, which keeps what it has learned from one task to the next."""
-    return kept(Encoder, definition)
+    return kept(Encoder, *tokenizer.value)
 
 
 class Encoder:

@@ -12,17 +12,26 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from awardlens.llm import decontamination, near_duplicates, packing, repeated_phrases, toxicity
-from awardlens.llm.frames import boxed, unboxed
+from awardlens.llm.frames import SMALL_BATCHES, boxed, unboxed
 from awardlens.llm.queries import TRAINING_TOKENIZER, read_table
 from awardlens.session import build_session
 from awardlens.sources.scratch import new_folder, scope
 
 # Shorter runs of words repeat in ordinary text: set phrases, licence lines, quotations.
 PASSAGE_WORDS = 50
+# By the last stage the executors' JVMs have grown to their full size, which leaves less for the tokenizer.
+REMEMBERED_WORDS = 200_000
+
+
+def _use_small_batches(spark: SparkSession) -> None:
+    """Unless the session says otherwise. It must still hold when the stage's result is written."""
+    for name, value in SMALL_BATCHES.items():
+        spark.conf.set(name, spark.conf.get(name, value))
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop what a model learned from the folder's labels finds toxic. Without toxic labels, all stay."""
+    _use_small_batches(spark)
     model = toxicity.train_from_labels(read_table(spark, sf_dir, "documents"), read_table(spark, sf_dir, "labels"))
     return toxicity.drop_toxic(docs, model)
 
@@ -37,6 +46,7 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
     A document goes if this leaves no word of it. One that had none, or a null text, stays.
     """
+    _use_small_batches(spark)
     cut = repeated_phrases.remove_repeated_phrases(boxed(docs, "doc_id", "text"), PASSAGE_WORDS)
     untouched = F.col("n_removed") == 0
     n_chars = F.when(untouched, F.col("row.n_chars")).otherwise(F.length("text"))
@@ -50,7 +60,8 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Place the token ids of every row in sequences of 2,048. A null or empty text is the end id alone."""
-    return packing.pack_documents(docs, TRAINING_TOKENIZER)
+    _use_small_batches(spark)
+    return packing.pack_documents(docs, TRAINING_TOKENIZER, remembered_words=REMEMBERED_WORDS)
 
 
 STAGES = [

@@ -80,6 +80,7 @@ def test_a_passage_in_every_document_has_no_hot_source(spark):
 
 
 def test_a_crowded_bucket_is_matched_in_portions(monkeypatch):
+    monkeypatch.setattr(repeated_windows, "_CHUNK_BYTES", 3)
     monkeypatch.setattr(repeated_windows, "_HELD_WINDOWS", 2)
     chunks = (
         pa.record_batch({"doc_id": [doc_id], "text": ["a b"]}) for doc_id in random.Random(0).sample(range(20), 20)
