@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from awardlens.functions.binding import let
 from awardlens.llm import simhash
-from awardlens.llm.frames import boxed, short_lived_shuffles, unboxed, whole_text
+from awardlens.llm.frames import boxed, probably_among, short_lived_shuffles, unboxed, whole_text
 from awardlens.skew.joins import Lookup, as_lookup, join_lookup
 from awardlens.sources.scratch import stash, stash_and_measure
 
@@ -58,8 +58,11 @@ def benchmark_matches(
             .groupBy(*_TEXT_KEY)
             .agg(F.array_sort(F.collect_list("item_id")).alias("item_ids"), F.max("similarity").alias("similarity"))
         )
+    # Nearly all documents are clean, and those pass by the join without being shuffled.
+    keyed = boxed(docs, *_text_key())
+    suspects, clean = (probably_among(keyed, matches.table, "text_hash", how) for how in ("left_semi", "left_anti"))
     return unboxed(
-        join_lookup(boxed(docs, *_text_key()), matches, _TEXT_KEY, "left"),
+        join_lookup(suspects, matches, _TEXT_KEY, "left").unionByName(clean, allowMissingColumns=True),
         contaminated=F.col("similarity").isNotNull(),
         item_ids=F.coalesce("item_ids", F.array()),
         similarity=F.coalesce("similarity", F.lit(0.0)),
@@ -154,7 +157,8 @@ def _similarities(docs: DataFrame, candidates: Lookup, items: Lookup, shingle_wo
     lengths = Lookup(items.table.select("item", "n_words"), items.size)
     places = F.collect_list(F.struct("item", "start", "n_words")).alias("places")
     wanted = as_lookup(join_lookup(candidates.table, lengths, ["item"]).groupBy(*_TEXT_KEY).agg(places))
-    suspects = join_lookup(docs.select(*_text_key(), "text"), wanted, _TEXT_KEY).withColumn("words", _words())
+    texts = probably_among(docs.select(*_text_key(), "text"), wanted.table, "text_hash")
+    suspects = join_lookup(texts, wanted, _TEXT_KEY).withColumn("words", _words())
     first = F.greatest(F.col("start") - shingle_words, F.lit(0))
     stretches = suspects.select(*_TEXT_KEY, "words", F.inline("places")).select(
         *_TEXT_KEY, "item", F.slice("words", first + 1, F.col("n_words") + 2 * shingle_words).alias("stretch")

@@ -37,15 +37,16 @@ def unboxed(rows: DataFrame, /, **results: Column) -> DataFrame:
     return rows.select(*own, *(value.alias(name) for name, value in results.items()))
 
 
-def probably_among(rows: DataFrame, ids: DataFrame, column: str = "doc_id") -> DataFrame:
+def probably_among(rows: DataFrame, ids: DataFrame, column: str = "doc_id", how: str = "left_semi") -> DataFrame:
     """The rows whose id is among ``ids`` and perhaps some more, found without shuffling them.
 
     The ids are folded into a bitmap of at most :data:`BITMAP_WORDS` words, which is broadcast.
+    With ``how="left_anti"`` it gives all other rows, none of which is among the ids.
     """
     word = F.pmod(F.shiftright(column, 6), F.lit(BITMAP_WORDS))
     bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod(column, F.lit(64)).cast("int"))
     bitmap = ids.groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits"))
-    return rows.join(F.broadcast(bitmap), (word == F.col("_word")) & (bit.bitwiseAND(F.col("_bits")) != 0), "left_semi")
+    return rows.join(F.broadcast(bitmap), (word == F.col("_word")) & (bit.bitwiseAND(F.col("_bits")) != 0), how)
 
 
 @contextmanager
