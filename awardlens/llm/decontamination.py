@@ -1,18 +1,18 @@
 """Finding benchmark items in training documents, with built-in functions alone.
 
-Each item is matched with the largest window size of which every copy of it must hold one. All
-windows of that size in the item are indexed by SimHash, the documents are fingerprinted in windows
-of the sizes in use, and each pair within the Hamming radius points to where the item would start.
-That stretch of the document is then compared with the item on their exact shingles.
+An item's anchors are so many of its heaviest shingles that the others cannot reach the threshold, so
+every copy that does reach it holds an anchor unchanged, wherever it was edited. The anchors are
+indexed by SimHash in the largest windows that fit them, the documents are fingerprinted in windows
+of the sizes in use, and each pair within the Hamming radius points to where an anchor would start.
+The stretches around that place are then compared with the item on their exact shingles.
 
-Words are runs of letters and digits in lower case. So a copy that differs only in case, spacing or
-punctuation is always found, and an edited one if a window of it stays within the radius.
+Words are runs of letters and digits in lower case, so case, spacing and punctuation do not count.
 """
 
 import math
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from awardlens.functions.binding import let
@@ -25,6 +25,8 @@ from awardlens.sources.scratch import stash, stash_and_measure
 INDEX_ROWS = 1_000_000
 
 _PARTS = 4
+# Sums of weights differ by rounding with their order, which must not cost an anchor.
+_ROUNDING = 1e-9
 # Rows are matched by their text, so ids may be null or repeat.
 _TEXT_KEY = ["text_hash", "text_crc"]
 
@@ -40,17 +42,18 @@ def benchmark_matches(
     """The documents with ``contaminated``, the ``item_ids`` found in them and the best ``similarity``.
 
     ``benchmark`` has an ``item_id`` and a ``text``. Similarity is the weight of the item's shingles
-    that the stretch has, as a share of their whole weight. A shingle weighs less the more items
-    have it, so the wording that many questions share counts for little.
+    that a stretch has, as a share of their whole weight. A shingle weighs less the more items
+    have it, so the wording that many questions share counts for little. A stretch is two shingles
+    longer than the item, for added words, and an item is found if any stretch meets the threshold.
 
     A null or empty text is clean, with similarity 0, and texts of any length are searched whole.
     Equal texts get equal results, whatever their ids. An item with fewer words than a shingle is
     too short to tell from chance and is ignored, as is a null one. Either table may be empty.
     """
     with short_lived_shuffles(docs.sparkSession):
-        items = _items(benchmark, shingle_words)
-        candidates = as_lookup(_candidates(docs, items, radius, index_rows).distinct())
-        scored = _similarities(docs, candidates, _weighted_shingles(items, shingle_words), shingle_words)
+        shingles = _weighted_shingles(_items(benchmark, shingle_words), shingle_words)
+        candidates = as_lookup(_candidates(docs, _anchors(shingles, threshold), radius, index_rows).distinct())
+        scored = _similarities(docs, candidates, _weight_classes(shingles), shingle_words)
         matches = as_lookup(
             scored.groupBy(*_TEXT_KEY, "item_id")
             .agg(F.max("similarity").alias("similarity"))
@@ -97,18 +100,28 @@ def _starts(words: Column, size: int) -> Column:
 
 
 def _items(benchmark: DataFrame, shingle_words: int) -> DataFrame:
-    """Each distinct item's number ``item``, its ``words`` and the ``window`` size that suits it."""
+    """Each distinct item's number ``item`` and its ``words``."""
     items = benchmark.select("item_id", _words().alias("words")).distinct()
-    fitting = (F.when(F.size("words") > shape.reach, shape.size) for shape in reversed(simhash.SHAPES))
-    numbered = items.withColumns({"item": F.monotonically_increasing_id(), "window": F.coalesce(*fitting)})
+    numbered = items.withColumn("item", F.monotonically_increasing_id())
     return stash(numbered).where(F.size("words") >= max(shingle_words, 2))
 
 
-def _candidates(docs: DataFrame, items: DataFrame, radius: int, index_rows: int) -> DataFrame:
-    """For each pair of windows within the radius: the text, the ``item`` and the word at which it would start."""
-    (sizes,) = items.agg(F.collect_set("window")).first()
+def _anchors(shingles: DataFrame, threshold: float) -> DataFrame:
+    """The ``words`` of each anchor of each ``item``, and the ``window`` size that suits them."""
+    item = Window.partitionBy("item")
+    # Among equal weights the longest become anchors, as documents seldom hold them by chance.
+    so_far = F.sum("weight").over(item.orderBy("weight", F.length("shingle"), "shingle"))
+    shares = shingles.withColumn("share", so_far / F.sum("weight").over(item))
+    anchors = shares.where(F.col("share") >= threshold - _ROUNDING).withColumn("words", F.split("shingle", " "))
+    fitting = (F.when(F.size("words") > shape.reach, shape.size) for shape in reversed(simhash.SHAPES))
+    return stash(anchors.select("item", "words", F.coalesce(*fitting).alias("window")))
+
+
+def _candidates(docs: DataFrame, anchors: DataFrame, radius: int, index_rows: int) -> DataFrame:
+    """For each pair of windows within the radius: the text, the ``item`` and where its anchor would ``start``."""
+    (sizes,) = anchors.agg(F.collect_set("window")).first()
     shapes = [shape for shape in simhash.SHAPES if shape.size in sizes] or simhash.SHAPES[-1:]
-    indexed, measured = stash_and_measure(_item_fingerprints(items, shapes), windows=F.count("*"))
+    indexed, measured = stash_and_measure(_anchor_fingerprints(anchors, shapes), windows=F.count("*"))
     flips = simhash.nearby_flips(radius, _PARTS)
     index = (
         _with_keys(indexed)
@@ -125,11 +138,11 @@ def _candidates(docs: DataFrame, items: DataFrame, radius: int, index_rows: int)
     return near.select(*_TEXT_KEY, "item", (F.col("start") - F.col("item_start")).alias("start"))
 
 
-def _item_fingerprints(items: DataFrame, shapes: list[simhash.Shape]) -> DataFrame:
-    """An item's windows at every offset, since a copy may start anywhere within a document's stride."""
+def _anchor_fingerprints(anchors: DataFrame, shapes: list[simhash.Shape]) -> DataFrame:
+    """An anchor's windows at every offset, since a copy may start anywhere within a document's stride."""
     phases = F.sequence(F.lit(0), F.lit(max(shape.stride for shape in shapes) - 1))
     features = F.slice(_features(F.col("words")), F.col("phase") + 1, F.size("words")).alias("features")
-    shifted = items.withColumn("phase", F.explode(phases)).select("item", "window", "phase", features)
+    shifted = anchors.withColumn("phase", F.explode(phases)).select("item", "window", "phase", features)
     own = simhash.window_fingerprints(shifted, shapes).where(F.col("size") == F.col("window"))
     return own.select("item", "size", (F.col("start") + F.col("phase")).alias("start"), "fingerprint").distinct()
 
@@ -139,37 +152,61 @@ def _with_keys(windows: DataFrame) -> DataFrame:
     return windows.select("*", F.stack(F.lit(_PARTS), *keys).alias("key"))
 
 
-def _weighted_shingles(items: DataFrame, shingle_words: int) -> Lookup:
-    """Each item's distinct shingles, weighted by the inverse of the number of items that have them.
-
-    They come in ``classes`` of equal weight, so that one intersection serves a whole class.
-    """
+def _weighted_shingles(items: DataFrame, shingle_words: int) -> DataFrame:
+    """Each item's distinct shingles, weighted by the inverse of the number of items that have them."""
     listed = items.withColumn("shingle", F.explode(F.array_distinct(_shingles(F.col("words"), shingle_words))))
     weights = as_lookup(listed.groupBy("shingle").agg((1 / F.count("*")).alias("weight")))
-    weighted = join_lookup(listed.withColumn("n_words", F.size("words")).drop("words"), weights, ["shingle"])
+    return stash(join_lookup(listed.withColumn("n_words", F.size("words")).drop("words"), weights, ["shingle"]))
+
+
+def _weight_classes(shingles: DataFrame) -> Lookup:
+    """Each item's shingles in ``classes`` of equal weight, so that one intersection serves a whole class."""
     item = ("item", "item_id", "n_words")
-    by_weight = weighted.groupBy(*item, "weight").agg(F.collect_list("shingle").alias("shingles"))
+    by_weight = shingles.groupBy(*item, "weight").agg(F.collect_list("shingle").alias("shingles"))
     return as_lookup(by_weight.groupBy(*item).agg(F.collect_list(F.struct("weight", "shingles")).alias("classes")))
 
 
 def _similarities(docs: DataFrame, candidates: Lookup, items: Lookup, shingle_words: int) -> DataFrame:
-    """Compare each candidate's item with its stretch, widened by a shingle for words added or lost."""
+    """Compare each candidate's item with the best stretch around it.
+
+    A text is divided into tiles as long as a stretch. Every stretch that holds an anchor lies within
+    the anchor's tile and its two neighbours, so the anchors of one tile share that region.
+    """
+    length = F.col("n_words") + 2 * shingle_words
     lengths = Lookup(items.table.select("item", "n_words"), items.size)
-    places = F.collect_list(F.struct("item", "start", "n_words")).alias("places")
+    tile = F.floor(F.col("start") / length).cast("int").alias("tile")
+    places = F.collect_set(F.struct("item", tile, "n_words")).alias("places")
     wanted = as_lookup(join_lookup(candidates.table, lengths, ["item"]).groupBy(*_TEXT_KEY).agg(places))
     texts = probably_among(docs.select(*_text_key(), "text"), wanted.table, "text_hash")
     suspects = join_lookup(texts, wanted, _TEXT_KEY).withColumn("words", _words())
-    first = F.greatest(F.col("start") - shingle_words, F.lit(0))
-    stretches = suspects.select(*_TEXT_KEY, "words", F.inline("places")).select(
-        *_TEXT_KEY, "item", F.slice("words", first + 1, F.col("n_words") + 2 * shingle_words).alias("stretch")
+    first = F.greatest(F.col("tile") - 1, F.lit(0)) * length
+    regions = suspects.select(*_TEXT_KEY, "words", F.inline("places")).select(
+        *_TEXT_KEY, "item", F.slice("words", first + 1, 3 * length).alias("region")
     )
+    in_region = _shingles(F.col("region"), shingle_words)
+    similarity = let(in_region, lambda found: _best_share(found, length - shingle_words + 1))
+    paired = join_lookup(stash(regions.distinct()), items, ["item"])
+    return paired.select(*_TEXT_KEY, "item_id", similarity.alias("similarity"))
+
+
+def _best_share(found: Column, width: Column) -> Column:
+    """The largest share of the weight in ``classes`` that ``width`` shingles in a row have; null if none has any."""
 
     def weight(of_shingles) -> Column:
         return F.aggregate(
             "classes", F.lit(0.0), lambda total, one: total + one["weight"] * F.size(of_shingles(one["shingles"]))
         )
 
-    in_stretch = _shingles(F.col("stretch"), shingle_words)
-    shared = let(in_stretch, lambda found: weight(lambda own: F.array_intersect(own, found)))
-    paired = join_lookup(stash(stretches.distinct()), items, ["item"])
-    return paired.select(*_TEXT_KEY, "item_id", (shared / weight(lambda own: own)).alias("similarity"))
+    def shared(start: Column) -> Column:
+        return let(F.slice(found, start + 1, width), lambda some: weight(lambda own: F.array_intersect(own, some)))
+
+    def best(hits: Column) -> Column:
+        # A best stretch starts at a shared shingle, or else ends at the last one.
+        latest = F.greatest(F.get(hits, F.size(hits) - 1) - width + 1, F.lit(0))
+        return F.array_max(F.transform(F.array_distinct(F.transform(hits, lambda at: F.least(at, latest))), shared))
+
+    def places(common: Column) -> Column:
+        return F.array_compact(F.transform(found, lambda one, at: F.when(F.array_contains(common, one), at)))
+
+    in_both = F.array_intersect(F.flatten("classes.shingles"), found)
+    return let(let(in_both, places), best) / weight(lambda own: own)

@@ -6,7 +6,7 @@ once per block, so a window only adds up a few blocks, in counters widened to a
 """
 
 from collections.abc import Iterable, Sequence
-from functools import reduce
+from functools import partial, reduce
 from itertools import combinations, starmap
 from operator import add
 from typing import NamedTuple
@@ -44,9 +44,11 @@ def window_fingerprints(rows: DataFrame, shapes: Sequence[Shape]) -> DataFrame:
     """A row for each window of the 64-bit hashes in ``features``: its ``size``, ``start`` and ``fingerprint``."""
     others = [name for name in rows.columns if name != "features"]
     strides = sorted({shape.stride for shape in shapes})
+    # Blocks of one feature need no summing, so the windows count the features' own bits.
+    direct = strides == [1]
     for stride in strides:
         finer = max((other for other in strides if other < stride and stride % other == 0), default=None)
-        rows = rows.withColumn(f"votes_{stride}", _block_votes(stride, finer))
+        rows = rows.withColumn(f"votes_{stride}", F.col("features") if direct else _block_votes(stride, finer))
     by_shape = [
         F.struct(F.lit(stride).alias("stride"), F.lit(blocks).alias("blocks"), F.col(f"votes_{stride}").alias("votes"))
         for stride, blocks in shapes
@@ -56,7 +58,8 @@ def window_fingerprints(rows: DataFrame, shapes: Sequence[Shape]) -> DataFrame:
         "block", F.explode(F.when(last >= 0, F.sequence(F.lit(0), last)))
     )
     # Fetching each block once, and never as null, keeps the generated method small enough for the JVM to compile.
-    no_votes = _votes(F.lit(0).cast("long") for _ in range(_LANES))
+    zero = F.lit(0).cast("long")
+    no_votes = zero if direct else _votes([zero] * _LANES)
     blocks = {
         f"block_{step}": F.coalesce(F.when(F.col("blocks") > step, F.get("votes", F.col("block") + step)), no_votes)
         for step in range(max(shape.blocks for shape in shapes))
@@ -64,7 +67,8 @@ def window_fingerprints(rows: DataFrame, shapes: Sequence[Shape]) -> DataFrame:
     windows = windows.withColumns(
         {"size": F.col("stride") * F.col("blocks"), "start": F.col("stride") * F.col("block"), **blocks}
     )
-    counts = (reduce(add, (_widened(F.col(block), bit) for block in blocks)) for bit in range(8))
+    widened = partial(_bits, mask=_ONE_PER_BYTE) if direct else _widened
+    counts = (reduce(add, (widened(F.col(block), bit) for block in blocks)) for bit in range(8))
     # Adding this to the counts carries those above half the size into bit 6 of their byte.
     carry = (63 - F.shiftright("size", 1)) * F.lit(_ONE_PER_BYTE)
     bits = (F.shiftleft(_bits(count + carry, 6, _ONE_PER_BYTE), bit) for bit, count in enumerate(counts))

@@ -1,6 +1,7 @@
 """SimHash windows, the Hamming index and the search for benchmark items."""
 
 import random
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
@@ -15,18 +16,31 @@ def benchmark(spark, rows):
     return frame(spark, "item_id long, text string", rows)
 
 
-def test_a_fingerprint_is_the_majority_of_its_window(spark):
+def best_similarity(text, item, items, size):
+    """The similarity of the best stretch, by trying them all."""
+
+    def shingles(words):
+        return {tuple(words[at : at + size]) for at in range(len(words) - size + 1)}
+
+    counts = Counter(shingle for other in items for shingle in shingles(other))
+    own, length = shingles(item), len(item) + 2 * size
+    shared = (own & shingles(text[at : at + length]) for at in range(len(text)))
+    return max(sum(1 / counts[one] for one in some) for some in shared) / sum(1 / counts[one] for one in own)
+
+
+@pytest.mark.parametrize("shapes", [simhash.SHAPES, simhash.SHAPES[:3]])
+def test_a_fingerprint_is_the_majority_of_its_window(spark, shapes):
     chance = random.Random(0)
     features = [chance.randrange(-(2**63), 2**63) for _ in range(131)] + [-1] * 130
     rows = frame(spark, "features array<long>", [(features,), ([],), (None,)])
     expected = []
-    for shape in simhash.SHAPES:
+    for shape in shapes:
         for start in range(0, len(features) - shape.size + 1, shape.stride):
             votes = [sum(value >> bit & 1 for value in features[start : start + shape.size]) for bit in range(64)]
             expected.append(
                 (shape.size, start, sum((2 * count > shape.size) << bit for bit, count in enumerate(votes)))
             )
-    found = tuples(simhash.window_fingerprints(rows, simhash.SHAPES))
+    found = tuples(simhash.window_fingerprints(rows, shapes))
     assert [(size, start, fingerprint % 2**64) for size, start, fingerprint in found] == sorted(expected)
 
 
@@ -65,6 +79,39 @@ def test_similarity_decides_and_shared_wording_counts_for_little(spark):
     assert_same_rows(found, [(1, [1], 1.0), (2, [1], 54 / 56), (3, [], 0.0), (4, [], 0.0), (5, [11], 1.0)])
 
 
+def test_a_copy_is_found_whichever_word_is_changed(spark):
+    words = prose(1, 38).split()
+    # The edited copies are made up for the test.
+    copies = [" ".join([*words[:at], "edited", *words[at + 1 :]]) for at in range(38)]
+    rows = [(at, f"{prose(0, offset)} {copy}") for at, copy in enumerate(copies) for offset in range(8)]
+    found = benchmark_matches(documents(spark, rows), benchmark(spark, [(1, prose(1, 38))]))
+    expected = [(at, [1], (34 - min(at + 1, 38 - at, 5)) / 34) for at, _ in rows]
+    assert_same_rows(tuples(found, "doc_id", "item_ids", "similarity"), expected)
+
+
+@pytest.mark.parametrize(("threshold", "size"), [(0.8, 5), (0.5, 8)])
+def test_edited_copies_score_as_if_every_stretch_were_tried(spark, threshold, size):
+    chance = random.Random(size)
+    items = [prose(length, length).split() for length in (15, 29, 38, 59, 120)]
+    items += [f"{prose(9, 30)} {prose(number, 25)}".split() for number in range(3)]
+    rows, expected = [], []
+    # The copies are made up for the test: words are changed, lost, added or said again.
+    for doc_id in range(600):
+        item_id = doc_id % len(items)
+        copy = list(items[item_id])
+        for _ in range(chance.randint(1, 4)):
+            at = chance.randrange(len(copy))
+            added = [copy[at], *["added"] * chance.randint(1, 12)]
+            copy[at : at + 1] = chance.choice([["edited"], [], added, [*copy[at : at + 3], copy[at]]])
+        text = [*prose(7, chance.randrange(150)).split(), *copy, *prose(8, chance.randrange(20)).split()]
+        similarity = best_similarity(text, items[item_id], items, size)
+        rows.append((doc_id, " ".join(text)))
+        expected.append((doc_id, [item_id], pytest.approx(similarity)) if similarity >= threshold else (doc_id, [], 0))
+    table = benchmark(spark, list(enumerate(map(" ".join, items))))
+    found = benchmark_matches(documents(spark, rows), table, threshold, size)
+    assert tuples(found, "doc_id", "item_ids", "similarity") == expected
+
+
 def test_odd_rows_and_items(spark_without_broadcast):
     item = prose(1, 30)
     items = benchmark(
