@@ -7,6 +7,7 @@ of the sizes in use, and each pair within the Hamming radius points to where an
 The stretches around that place are then compared with the item on their exact shingles.
 
 Words are runs of letters and digits in lower case, so case, spacing and punctuation do not count.
+In scripts that are written without spaces, each character is a word.
 """
 
 import math
@@ -30,6 +31,15 @@ _ROUNDING = 1e-9
 # Rows are matched by their text, so ids may be null or repeat.
 _TEXT_KEY = ["text_hash", "text_crc"]
 
+_UNSPACED_SCRIPTS = (
+    "Han Hiragana Katakana Bopomofo Yi Thai Lao Khmer Myanmar Tai_Le New_Tai_Lue Tai_Tham Tai_Viet Javanese Balinese"
+)
+# The kana's length and voicing marks belong to no script.
+_UNSPACED = "".join(rf"\p{{Is{name}}}" for name in _UNSPACED_SCRIPTS.split()) + r"\u3099\u309A\u30FC\uFF70\uFF9E\uFF9F"
+_LETTER = r"[\p{L}\p{M}\p{N}]"
+# Cheap tests come first and spare most letters the look-up of their script: none of those lies below U+0E00.
+_WORD = rf"[[a-z][{_LETTER}&&[[\x00-\u0DFF][^{_UNSPACED}]]]]+|{_LETTER}"
+
 
 def benchmark_matches(
     docs: DataFrame,
@@ -48,10 +58,11 @@ def benchmark_matches(
 
     A null or empty text is clean, with similarity 0, and texts of any length are searched whole.
     Equal texts get equal results, whatever their ids. An item with fewer words than a shingle is
-    too short to tell from chance and is ignored, as is a null one. Either table may be empty.
+    one shingle, found wherever all its words stand in a row, be it a single common word. A null
+    item, or one without words, matches nothing. Either table may be empty.
     """
     with short_lived_shuffles(docs.sparkSession):
-        shingles = _weighted_shingles(_items(benchmark, shingle_words), shingle_words)
+        shingles = _weighted_shingles(_items(benchmark), shingle_words)
         candidates = as_lookup(_candidates(docs, _anchors(shingles, threshold), radius, index_rows).distinct())
         scored = _similarities(docs, candidates, _weight_classes(shingles), shingle_words)
         matches = as_lookup(
@@ -83,7 +94,7 @@ def _text_key() -> tuple[Column, Column]:
 
 
 def _words() -> Column:
-    return F.regexp_extract_all(F.lower(whole_text()), F.lit(r"[\p{L}\p{M}\p{N}]+"), 0)
+    return F.regexp_extract_all(F.lower(whole_text()), F.lit(_WORD), 0)
 
 
 def _features(words: Column) -> Column:
@@ -91,23 +102,24 @@ def _features(words: Column) -> Column:
     return F.transform(_starts(words, 2), lambda at: F.xxhash64(F.get(words, at), F.get(words, at + 1)))
 
 
-def _shingles(words: Column, size: int) -> Column:
+def _shingles(words: Column, shingle_words: int) -> Column:
+    """The shingles by which to compare with an item of ``n_words``, which are never longer than it."""
+    size = F.least("n_words", F.lit(shingle_words))
     return F.transform(_starts(words, size), lambda at: F.array_join(F.slice(words, at + 1, size), " "))
 
 
-def _starts(words: Column, size: int) -> Column:
+def _starts(words: Column, size: Column | int) -> Column:
     return F.when(F.size(words) >= size, F.sequence(F.lit(0), F.size(words) - size))
 
 
-def _items(benchmark: DataFrame, shingle_words: int) -> DataFrame:
-    """Each distinct item's number ``item`` and its ``words``."""
+def _items(benchmark: DataFrame) -> DataFrame:
+    """Each distinct item's number ``item``, its ``words`` and their count ``n_words``."""
     items = benchmark.select("item_id", _words().alias("words")).distinct()
-    numbered = items.withColumn("item", F.monotonically_increasing_id())
-    return stash(numbered).where(F.size("words") >= max(shingle_words, 2))
+    return stash(items.withColumns({"item": F.monotonically_increasing_id(), "n_words": F.size("words")}))
 
 
 def _anchors(shingles: DataFrame, threshold: float) -> DataFrame:
-    """The ``words`` of each anchor of each ``item``, and the ``window`` size that suits them."""
+    """The ``words`` of each anchor of each ``item``, and the ``window`` size that suits them, null for one word."""
     item = Window.partitionBy("item")
     # Among equal weights the longest become anchors, as documents seldom hold them by chance.
     so_far = F.sum("weight").over(item.orderBy("weight", F.length("shingle"), "shingle"))
@@ -118,6 +130,18 @@ def _anchors(shingles: DataFrame, threshold: float) -> DataFrame:
 
 
 def _candidates(docs: DataFrame, anchors: DataFrame, radius: int, index_rows: int) -> DataFrame:
+    """Where the texts may hold an anchor. One of a single word has no pair to fingerprint, so it is looked up."""
+    single = F.col("window").isNull()
+    near = _near_windows(docs, anchors.where(~single), radius, index_rows)
+    lone = as_lookup(anchors.where(single).select("item", F.xxhash64(F.get("words", 0)).alias("word")))
+    if not lone.size:
+        return near
+    hashes = F.transform(_words(), lambda word: F.xxhash64(word))
+    words = docs.select(*_text_key(), "text").select(*_TEXT_KEY, F.posexplode(hashes).alias("start", "word"))
+    return near.unionByName(join_lookup(probably_among(words, lone.table, "word"), lone, ["word"]).drop("word"))
+
+
+def _near_windows(docs: DataFrame, anchors: DataFrame, radius: int, index_rows: int) -> DataFrame:
     """For each pair of windows within the radius: the text, the ``item`` and where its anchor would ``start``."""
     (sizes,) = anchors.agg(F.collect_set("window")).first()
     shapes = [shape for shape in simhash.SHAPES if shape.size in sizes] or simhash.SHAPES[-1:]
@@ -156,7 +180,7 @@ def _weighted_shingles(items: DataFrame, shingle_words: int) -> DataFrame:
     """Each item's distinct shingles, weighted by the inverse of the number of items that have them."""
     listed = items.withColumn("shingle", F.explode(F.array_distinct(_shingles(F.col("words"), shingle_words))))
     weights = as_lookup(listed.groupBy("shingle").agg((1 / F.count("*")).alias("weight")))
-    return stash(join_lookup(listed.withColumn("n_words", F.size("words")).drop("words"), weights, ["shingle"]))
+    return stash(join_lookup(listed.drop("words"), weights, ["shingle"]))
 
 
 def _weight_classes(shingles: DataFrame) -> Lookup:

@@ -89,7 +89,7 @@ def test_a_copy_is_found_whichever_word_is_changed(spark):
     assert_same_rows(tuples(found, "doc_id", "item_ids", "similarity"), expected)
 
 
-@pytest.mark.parametrize(("threshold", "size"), [(0.8, 5), (0.5, 8)])
+@pytest.mark.parametrize(("threshold", "size"), [(0.8, 5), (0.5, 8), (0.91, 1)])
 def test_edited_copies_score_as_if_every_stretch_were_tried(spark, threshold, size):
     chance = random.Random(size)
     items = [prose(length, length).split() for length in (15, 29, 38, 59, 120)]
@@ -112,13 +112,38 @@ def test_edited_copies_score_as_if_every_stretch_were_tried(spark, threshold, si
     assert tuples(found, "doc_id", "item_ids", "similarity") == expected
 
 
+def test_an_item_shorter_than_a_shingle_is_found_whole(spark):
+    items = [(length, prose(length, length)) for length in (1, 2, 3, 4, 30)]
+    whole = [
+        (length, f"{prose(0, around)} {text} {prose(9, around)}") for length, text in items for around in (0, 1, 40)
+    ]
+    # Near misses made up for the test: a longer last word, and the words in reverse.
+    missed = [(0, f"{text}s") for _, text in items[:4]] + [(0, " ".join(text.split()[::-1])) for _, text in items[1:]]
+    found = benchmark_matches(documents(spark, whole + missed), benchmark(spark, [*items, (5, ""), (6, "?!")]))
+    expected = [(length, [length], 1.0) for length, _ in whole] + [(0, [], 0.0)] * len(missed)
+    assert_same_rows(tuples(found, "doc_id", "item_ids", "similarity"), expected)
+
+
+def test_an_item_without_spaces_is_found_within_a_longer_run(spark):
+    # The questions and their copies are made up for the test.
+    chinese = "一列火车每小时行驶八十公里那么它从早上七点到下午三点共走了多少公里"
+    items = [(1, chinese), (2, "このケーキを三人で分けると、一人分は何グラムですか"), (3, "แม่น้ำสายใดยาวที่สุด")]
+    rows = [*items, *((number, f"{text[-2:]}{text}{text[:2]}") for number, text in items)]
+    expected = [(number, [number], 1.0) for number, _ in rows] + [(4, [1], 24 / 29), (5, [], 0.0)]
+    rows += [(4, chinese.replace("早", "晚")), (5, chinese[:16])]
+    found = benchmark_matches(documents(spark, rows), benchmark(spark, items))
+    assert_same_rows(tuples(found, "doc_id", "item_ids", "similarity"), expected)
+
+
 def test_odd_rows_and_items(spark_without_broadcast):
     item = prose(1, 30)
     items = benchmark(
         spark_without_broadcast, [(None, item), (2, None), (3, "one"), (4, prose(4, 30)), (4, prose(4, 30))]
     )
-    clean = [*enumerate(ODD_TEXTS), (None, prose(2, 40)), (7, prose(3, 40)), (7, prose(3, 40))]
-    leaked = [(7, item), (None, item), (8, item), (8, item), (9, f"{prose(5, 100_000)} {prose(4, 30)}")]
+    odd = list(enumerate(ODD_TEXTS))
+    one_word_copy = odd.pop(ODD_TEXTS.index("one"))
+    clean = [*odd, (None, prose(2, 40)), (7, prose(3, 40)), (7, prose(3, 40))]
+    leaked = [one_word_copy, (7, item), (None, item), (8, item), (8, item), (9, f"{prose(5, 100_000)} {prose(4, 30)}")]
     kept = drop_contaminated(with_clashing_columns(documents(spark_without_broadcast, clean + leaked)), items).collect()
     assert_clashing_columns_kept(kept)
     assert_same_rows([row[:2] for row in kept], clean)
