@@ -2,6 +2,7 @@
 
 from collections.abc import Iterator
 from contextlib import contextmanager
+from string import ascii_lowercase, ascii_uppercase
 from threading import Lock
 from weakref import WeakKeyDictionary
 
@@ -25,6 +26,12 @@ def whole_text() -> Column:
     return F.coalesce("text", F.lit(""))
 
 
+def ascii_lower(column: str) -> Column:
+    """The column with A-Z in lower case and every other character as it is. Looking is faster than translating."""
+    text = F.col(column)
+    return F.when(text.rlike("[A-Z]"), F.translate(text, ascii_uppercase, ascii_lowercase)).otherwise(text)
+
+
 def boxed(rows: DataFrame, *keys: Column | str) -> DataFrame:
     """The keys, and the whole row as the struct ``row``, in which none of its names can clash."""
     return rows.select(*keys, F.struct("*").alias("row"))
