@@ -9,13 +9,16 @@ from awardlens.llm import (
     near_duplicates,
     packing,
     repeated_phrases,
+    spelling_variants,
     text_stats,
     token_files,
     toxicity,
     warc,
 )
+from awardlens.llm.bpe import coding
 from awardlens.llm.frames import SPACES
 from awardlens.llm.html import main_text
+from awardlens.llm.merkle import manifest
 from awardlens.sources.scratch import new_folder
 
 STORAGE_TOKENIZER = "word_bpe_49k.json"
@@ -98,3 +101,28 @@ def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The article of each page, without its menus, adverts and comments."""
     extracted = main_text.with_main_text(read_table(spark, data_dir, "pages"))
     return extracted.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
+def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Digests of each document's token ids, and of the text that those ids decode to."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    encoded = coding.with_token_ids(docs, TRAINING_TOKENIZER).drop("text")
+    return coding.with_decoded_text(encoded, TRAINING_TOKENIZER).select(
+        "doc_id",
+        F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
+
+
+def variant_spellings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The corpus's longer words, each with the much commoner word that it is probably a misspelling of."""
+    docs = read_table(spark, data_dir, "documents")
+    return spelling_variants.group_variants(spelling_variants.word_occurrences(docs))
+
+
+def audit_copy(docs: DataFrame, copy: DataFrame) -> DataFrame:
+    """Write the manifest of a corpus, and check each document of a copy against it."""
+    written = manifest.write_manifest(docs, new_folder(docs.sparkSession, "manifest"))
+    proof = manifest.proof_digest("proof").alias("proof_sha256")
+    return manifest.verify(copy, written).select("doc_id", "leaf", "subroot", "root", proof, "folded_root", "verified")

@@ -65,3 +65,37 @@ SELECT doc_id, len(words) AS n_words, length(regexp_replace(text, '[\x20\x09-\x0
        coalesce(n_removed_lines, 0) AS n_removed_lines, coalesce(removed_chars, 0)::BIGINT AS removed_chars
 FROM split LEFT JOIN covered USING (doc_id) LEFT JOIN losses USING (doc_id)
 """
+
+_LETTER_RUNS = r"""(
+    SELECT doc_id, translate(unnest(regexp_extract_all(text, '[A-Za-z\x{C0}-\x{FF}]+')),
+                             'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS word
+    FROM documents)"""
+
+
+def variants_of(word: str) -> str:
+    """The variant groups of what the expression makes of each ``doc_id`` and lower-cased ``word``."""
+    return f"""
+    WITH RECURSIVE words AS MATERIALIZED (
+        SELECT spelled AS word, count(*) AS n FROM (SELECT {word} AS spelled FROM {_LETTER_RUNS})
+        WHERE length(spelled) >= 7 GROUP BY ALL HAVING n >= 2
+    ), shortened AS MATERIALIZED (
+        SELECT word, place, left(word, place - 1) || substr(word, place + 1) AS rest
+        FROM (SELECT word, unnest(range(1, length(word) + 1)) AS place FROM words)
+    ), near AS (
+        SELECT a.word, b.word AS other FROM shortened a JOIN shortened b USING (place, rest) WHERE a.word <> b.word
+        UNION SELECT s.word, w.word FROM shortened s JOIN words w ON w.word = s.rest
+        UNION SELECT w.word, s.word FROM shortened s JOIN words w ON w.word = s.rest
+    ), forms AS MATERIALIZED (
+        SELECT w.word, w.n, count(o.word) AS n_near,
+            first(o.word ORDER BY o.n DESC, o.word) FILTER (o.n >= 10 * w.n) AS form,
+            max(o.n) FILTER (o.n >= 10 * w.n) AS form_n
+        FROM words w LEFT JOIN near ON near.word = w.word LEFT JOIN words o ON o.word = near.other GROUP BY ALL
+    ), chains AS (
+        SELECT word, word AS root, form AS next FROM forms
+        UNION ALL SELECT c.word, f.word, f.form FROM chains c JOIN forms f ON f.word = c.next
+    )
+    SELECT word, form, root, n, n_near, form_n FROM forms JOIN chains USING (word) WHERE next IS NULL
+    """
+
+
+VARIANT_SPELLINGS = variants_of("word")

@@ -3,6 +3,7 @@
 import html
 import re
 import zlib
+from hashlib import sha256
 
 import duckdb
 import numpy as np
@@ -77,3 +78,15 @@ def test_the_text_of_each_sample_page_is_its_article_element(spark, sample, data
         (page_id, article(page)) for page_id, page in database.sql("SELECT page_id, html FROM pages").fetchall()
     ]
     assert_same_rows(tuples(queries.page_texts(spark, sample), "page_id", "text"), expected)
+
+
+def test_every_document_gets_the_tokenizers_ids_and_decodes_to_itself(spark, sample, database):
+    def digest(text: str) -> str:
+        return sha256(text.encode()).hexdigest()
+
+    ids, texts = tokenized(database, queries.TRAINING_TOKENIZER), database.sql("SELECT doc_id, text FROM documents")
+    expected = [
+        (doc_id, len(ids[doc_id]) - 1, digest(",".join(map(str, ids[doc_id][:-1]))), digest(text or ""))
+        for doc_id, text in texts.fetchall()
+    ]
+    assert_same_rows(tuples(queries.bpe_round_trip(spark, sample)), expected)
