@@ -40,6 +40,11 @@ def struct_of(*bases: StructType, **columns: DataType) -> StructType:
     return StructType([StructField(name, data_type) for name, data_type in types.items()])
 
 
+def quoted(name: str) -> str:
+    """A column's name as an expression, whatever characters it has."""
+    return "`{}`".format(name.replace("`", "``"))
+
+
 def key_column(name_column: str) -> str:
     """The column that holds a name column's match key."""
     return f"normalized_{name_column}"
@@ -70,7 +75,7 @@ PROVENANCE = struct_of(fetch_id=LONG, started_at=TIMESTAMP, page_no=INT, item_no
 EARLY = "early"
 # The record fields that no column takes, by name.
 EXTRA = MapType(TEXT, TEXT)
-# The further columns that every store has. Any other that turns up is text.
+# The further columns that every store has. Any other that turns up gets its type from its values.
 FURTHER_COLUMNS = struct_of(pconumber=TEXT, fundid=LONG, contractingformid=LONG)
 
 FETCH_RUNS = struct_of(

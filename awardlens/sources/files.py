@@ -1,5 +1,6 @@
 """The few file operations that DataFrames lack, on any file system the session can reach."""
 
+import hashlib
 import json
 import uuid
 from contextlib import closing
@@ -90,6 +91,11 @@ def write_note(spark: SparkSession, path: str, note: dict) -> None:
         stream.write(json.dumps(note, indent=1, sort_keys=True).encode())
 
 
+def fingerprint(*parts: object) -> str:
+    """A digest, fit for names and notes, that is equal for equal values, also in another run."""
+    return hashlib.sha256(repr(parts).encode()).hexdigest()
+
+
 class OwnFolder:
     """A folder with a new, unique name below ``parent``: the only kind the library ever removes."""
 

@@ -75,18 +75,21 @@ def plan_of(rows: DataFrame) -> str:
     return rows.sparkSession._jvm.PythonSQLUtils.explainString(rows._jdf.queryExecution(), "formatted")
 
 
-_written_plans: ContextVar[list[str] | None] = ContextVar("written_plans", default=None)
+_recording: ContextVar[tuple[list[str], set[str] | None] | None] = ContextVar("recording", default=None)
 
 
 @contextmanager
-def recorded_writes() -> Iterator[list[str]]:
-    """The plans of all DataFrames that are written inside the block, scratch tables included."""
+def recorded_writes(input_files: set[str] | None = None) -> Iterator[list[str]]:
+    """The plans of all DataFrames that are written inside the block, scratch tables included.
+
+    The files that they read are added to ``input_files``.
+    """
     _watch_writers()
-    token = _written_plans.set(plans := [])
+    token = _recording.set((plans := [], input_files))
     try:
         yield plans
     finally:
-        _written_plans.reset(token)
+        _recording.reset(token)
 
 
 @cache
@@ -94,8 +97,11 @@ def _watch_writers() -> None:
     create = DataFrameWriter.__init__
 
     def watched(writer: DataFrameWriter, rows: DataFrame) -> None:
-        if (plans := _written_plans.get()) is not None:
+        if recording := _recording.get():
+            plans, input_files = recording
             plans.append(plan_of(rows))
+            if input_files is not None:
+                input_files.update(rows.inputFiles())
         create(writer, rows)
 
     DataFrameWriter.__init__ = watched
@@ -115,6 +121,19 @@ def data_files(folder: Path | str) -> set[str]:
     return {str(path.relative_to(folder)) for path in Path(folder).rglob("*.parquet")}
 
 
+def rows_written(folder: Path | str, earlier_files: set[str]) -> int:
+    """The rows in the files that a versioned table has gained, without its masks."""
+    new = (name for name in data_files(folder) - earlier_files if "=masks-" not in name)
+    return sum(pq.read_metadata(Path(folder, name)).num_rows for name in new)
+
+
+def rows_scanned(rows: DataFrame) -> int:
+    """Run a plan without shuffles, and count the rows that Parquet could not skip."""
+    rows.collect()
+    scans = rows._jdf.queryExecution().executedPlan().collectLeaves()
+    return sum(scans.apply(place).metrics().apply("numOutputRows").value() for place in range(scans.size()))
+
+
 def in_file_order(folder: Path | str) -> pa.Table:
     return pa.concat_tables(pq.ParquetFile(path).read() for path in sorted(Path(folder).glob("*.parquet")))
 
