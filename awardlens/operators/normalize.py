@@ -1,6 +1,7 @@
 """Typed dates and a plain contractor label from the register's raw values."""
 
 import logging
+import secrets
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -23,6 +24,8 @@ from awardlens.schema import DATE_COLUMNS, TIMESTAMP, YEAR, missing_columns
 log = logging.getLogger(__name__)
 
 NORMALIZED_COLUMNS = (*DATE_COLUMNS, "contractors")
+# Drawn anew in every run, so that no column of the input can start with it.
+_ORIGINAL = f"original_{secrets.token_hex(8)}_"
 
 
 def normalize(rows: DataFrame, unit: EpochUnit = "auto", free_text: bool = False) -> DataFrame:
@@ -35,7 +38,7 @@ def normalize(rows: DataFrame, unit: EpochUnit = "auto", free_text: bool = False
 
 
 def normalize_keeping_originals(rows: DataFrame, unit: EpochUnit = "auto", free_text: bool = False) -> DataFrame:
-    """:func:`normalize`, with each replaced value beside its column as text in ``raw_<column>``."""
+    """:func:`normalize`, with each replaced value also kept as text, for :func:`changed_cells`."""
     for column in missing_columns(rows, NORMALIZED_COLUMNS):
         log.info("Column %s is absent and is not normalized", column)
     originals, columns = {}, {}
@@ -45,8 +48,8 @@ def normalize_keeping_originals(rows: DataFrame, unit: EpochUnit = "auto", free_
         if field.name.lower() in DATE_COLUMNS:
             columns[field.name] = _timestamp(field.name, field.dataType, unit, free_text)
         else:
-            columns[field.name] = contractor_label(f"raw_{field.name.lower()}")
-        originals[f"raw_{field.name.lower()}"] = F.col(field.name).cast("string")
+            columns[field.name] = contractor_label(_ORIGINAL + field.name.lower())
+        originals[_ORIGINAL + field.name.lower()] = F.col(field.name).cast("string")
     return rows.withColumns(originals).withColumns(columns)
 
 
@@ -61,17 +64,17 @@ def _timestamp(column: str, stored_as: DataType, unit: EpochUnit, free_text: boo
 
 def drop_originals(paired: DataFrame) -> DataFrame:
     """Remove the columns that :func:`normalize_keeping_originals` added."""
-    return paired.drop(*(f"raw_{column}" for column in NORMALIZED_COLUMNS))
+    return paired.drop(*(_ORIGINAL + column for column in NORMALIZED_COLUMNS))
 
 
 def changed_cells(paired: DataFrame) -> dict[str, Column]:
     """Per normalized column, the aggregate that counts the cells whose text changed."""
 
     def changed(column: str) -> Column:
-        old, new = F.col(f"raw_{column}"), F.col(column)
+        old, new = F.col(_ORIGINAL + column), F.col(column)
         return is_rewritten(old, new) if column in DATE_COLUMNS else ~old.eqNullSafe(new)
 
-    present = [column for column in NORMALIZED_COLUMNS if f"raw_{column}" in paired.columns]
+    present = [column for column in NORMALIZED_COLUMNS if _ORIGINAL + column in paired.columns]
     return {column: F.count_if(changed(column)) for column in present}
 
 
@@ -83,7 +86,7 @@ def change_counts(rows: DataFrame) -> DataFrame:
             F.lit(column).alias("column_name"),
             F.count("*").alias("total_rows"),
             changed.alias("changed_rows"),
-            F.count_if(F.col(f"raw_{column}").isNotNull() & F.col(column).isNull()).alias("nulled_rows"),
+            F.count_if(F.col(_ORIGINAL + column).isNotNull() & F.col(column).isNull()).alias("nulled_rows"),
         )
         for column, changed in changed_cells(paired).items()
     ]
