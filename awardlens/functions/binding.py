@@ -1,6 +1,6 @@
-"""Building a costly expression once, and evaluating it once."""
+"""Building large or costly expressions: once, shallow, and so that they are evaluated once."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 from functools import cache, wraps
 
 from pyspark.sql import Column
@@ -38,3 +38,16 @@ def unless_empty(items: Column) -> Column:
     Spark would push a filter below the expression and so compute the list twice.
     """
     return F.explode(F.filter(F.array(items), lambda found: F.size(found) > 0))
+
+
+def any_of(tests: list[Column]) -> Column:
+    """Their disjunction as a balanced tree, which stays shallow for thousands."""
+    if len(tests) > 1:
+        return any_of(tests[::2]) | any_of(tests[1::2])
+    return tests[0] if tests else F.lit(False)
+
+
+def translated(text: Column | str, words: Mapping[str, str]) -> Column:
+    """What the words give for the text, or null."""
+    keys, values = (F.lit(list(side)).cast("array<string>") for side in (words, words.values()))
+    return F.try_element_at(F.map_from_arrays(keys, values), text)

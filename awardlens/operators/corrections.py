@@ -8,17 +8,17 @@ A rule whose tested columns are all assigned somewhere may come to match a row o
 fix. Such *roaming* rules go to every row that meets any anchor. Most rows meet none and skip the fold.
 """
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType, DataType, StructType
 
-from awardlens.functions.binding import column_function
+from awardlens.functions.binding import any_of, column_function
 from awardlens.functions.numbers import count_sum
 from awardlens.operators.rules import RULE_ID, typed_rules
-from awardlens.schema import TEXT, YEAR
+from awardlens.schema import TEXT, YEAR, quoted
 from awardlens.skew.joins import Lookup, as_lookup, broadcast_limit, join_lookup, row_bytes
 from awardlens.sources.scratch import stash_and_measure
 
@@ -41,15 +41,19 @@ class Corrections:
     def apply(self, rows: DataFrame) -> DataFrame:
         """The rows that no drop matches, after all fixes. Match keys are not derived again."""
         outcome = F.col("_outcome")
+        kept = self._with_outcome(rows).where(_is_kept(outcome))
+        return kept.select(*(self.value_after(outcome, name).alias(name) for name in rows.columns))
 
-        def final(name: str) -> Column:
-            stored = F.col(f"`{name}`")
-            if name.lower() not in self.assigned:
-                return stored
-            cell = outcome["cells"][list(self.columns).index(name.lower())]
-            return F.when(outcome.isNull(), stored).otherwise(cell.cast(self.columns[name.lower()])).alias(name)
+    def with_outcome(self, rows: DataFrame, name: str) -> DataFrame:
+        """The rows with a struct that says what the rules do to each. It is null if none can match."""
+        return self._with_outcome(rows).select(*map(quoted, rows.columns), F.col("_outcome").alias(name))
 
-        return self._with_outcome(rows).where(~outcome["dropped"].eqNullSafe(True)).select(*map(final, rows.columns))
+    def value_after(self, outcome: Column, name: str) -> Column:
+        """The value of a column after an outcome."""
+        if name.lower() not in self.assigned:
+            return F.col(quoted(name))
+        cell = outcome["cells"][list(self.columns).index(name.lower())]
+        return F.when(outcome.isNull(), F.col(quoted(name))).otherwise(cell.cast(self.columns[name.lower()]))
 
     def match_counts(self, rows: DataFrame) -> DataFrame:
         """A dry run: per rule, the rows it matches when its turn comes, and what that says of it."""
@@ -66,7 +70,7 @@ class Corrections:
         by_slot = self._rules_by_slot()
         joined, found = rows, [f"_on_{anchor}" for anchor in self.anchors]
         for anchor, name in zip(self.anchors, found):
-            slot = _slot(F.lit(anchor), F.col(f"`{anchor}`").cast(TEXT))
+            slot = _slot(F.lit(anchor), F.col(quoted(anchor)).cast(TEXT))
             joined = _join_rules(joined, slot, self._lookup(by_slot, f"{anchor}="), name)
         # Unlike a literal true, this leaves Spark an equi-join on the slot below.
         every_row = F.spark_partition_id() >= 0
@@ -75,7 +79,7 @@ class Corrections:
         joined = _join_rules(joined, F.when(is_reached, _ROAMING_SLOT), roaming, "_roaming")
 
         candidates = F.concat(*(F.coalesce(name, F.array()) for name in [*found, "_roaming"]))
-        cells = F.array(*(F.col(f"`{name}`").cast(TEXT) for name in self.columns)).cast("array<string>")
+        cells = F.array(*(F.col(quoted(name)).cast(TEXT) for name in self.columns)).cast("array<string>")
         work = F.when(is_reached, F.struct(candidates.alias("rules"), cells.alias("cells")))
         return joined.withColumn("_work", work).withColumn("_outcome", _run_rules("_work"))
 
@@ -110,6 +114,10 @@ class Corrections:
         return filed.groupBy("_slot").agg(F.collect_list(F.when(is_home, rule)).alias("_rules"))
 
 
+def _is_kept(outcome: Column) -> Column:
+    return ~outcome["dropped"].eqNullSafe(True)
+
+
 def _texts(names: Iterable[str]) -> Column:
     return F.lit(list(names)).cast("array<string>")
 
@@ -152,13 +160,26 @@ def _run_rule(state: Column, rule: Column) -> Column:
     return F.when(~state["dropped"] & holds(state["cells"]), after).otherwise(state)
 
 
-def load_corrections(rule_files: DataFrame, schema: StructType) -> Corrections:
+def load_corrections(
+    rule_files: DataFrame, schema: StructType, aliases: Mapping[str, str] | None = None
+) -> Corrections:
     """Parse rule files for a table. A rule that the table cannot take raises a ``ValueError``.
 
+    Rules may also call a column by one of the ``aliases``.
+    """
+    return restore_corrections(typed_rules(rule_files, _rule_types(schema), aliases or {}), schema)
+
+
+def _rule_types(schema: StructType) -> dict[str, DataType]:
+    return {field.name.lower(): field.dataType for field in schema if isinstance(field.dataType, AtomicType)}
+
+
+def restore_corrections(rules: DataFrame, schema: StructType) -> Corrections:
+    """The corrections whose ``rules`` table this is.
+
     Only the rules' distinct *shapes* are collected: which columns they test and assign.
     """
-    types = {field.name.lower(): field.dataType for field in schema if isinstance(field.dataType, AtomicType)}
-    rules = typed_rules(rule_files, types)
+    types = _rule_types(schema)
     roles = ("conditions", "assignments", "misfits")
     shape = F.struct(*(F.sort_array(F.array_distinct(f"{role}.column_name")).alias(role) for role in roles), "acts")
     table, measured = stash_and_measure(
@@ -198,3 +219,25 @@ def _anchor_columns(shapes: Sequence[Row], assigned: set[str]) -> list[str]:
 def apply_corrections(rows: DataFrame, rule_files: DataFrame) -> DataFrame:
     """Run all drops, then all fixes, by file and position. Later rules see earlier results."""
     return load_corrections(rule_files, rows.schema).apply(rows)
+
+
+def changed_outcomes(rows: DataFrame, earlier: Corrections | None, later: Corrections | None) -> DataFrame:
+    """Each uncorrected row that two sets of rules treat differently, as the structs ``before`` and ``after``.
+
+    A side is null if its rules drop the row. Both sets run in one pass, and no rows are compared
+    with each other, so repeated rows need no key.
+    """
+    kept, values, assigned = {}, {}, set()
+    marked = rows
+    for side, corrections in {"before": earlier, "after": later}.items():
+        kept[side], values[side] = F.lit(True), {name: F.col(quoted(name)) for name in rows.columns}
+        if corrections:
+            marked, outcome = corrections.with_outcome(marked, f"_{side}"), F.col(f"_{side}")
+            kept[side] = _is_kept(outcome)
+            values[side] = {name: corrections.value_after(outcome, name) for name in rows.columns}
+            assigned.update(corrections.assigned)
+    fixable = [name for name in rows.columns if name.lower() in assigned]
+    is_fixed = any_of([~values["before"][name].eqNullSafe(values["after"][name]) for name in fixable])
+    differs = F.when(kept["before"] & kept["after"], is_fixed).otherwise(kept["before"] | kept["after"])
+    structs = {side: F.struct(*(value.alias(name) for name, value in own.items())) for side, own in values.items()}
+    return marked.where(differs).select(*(F.when(kept[side], row).alias(side) for side, row in structs.items()))

@@ -1,10 +1,12 @@
 """Correction files as tables of rules and of their fields, in written order."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, DecimalType, IntegralType
 
-from awardlens.functions.binding import column_function, let
+from awardlens.functions.binding import column_function, let, translated
 from awardlens.functions.json_text import json_type, parse_whole
 from awardlens.functions.keys import lower_case
 from awardlens.schema import TEXT
@@ -54,6 +56,7 @@ def _field(name: Column, value: Column) -> Column:
     column = F.when(assigns, F.left(name, F.length(name) - len(ASSIGNMENT_SUFFIX))).otherwise(name)
     return F.struct(
         assigns.alias("assigns"),
+        column.alias("written_name"),
         lower_case(column).alias("column_name"),
         json_type(value).alias("json_type"),
         value.try_cast("string").alias("value"),
@@ -76,14 +79,22 @@ def rule_fields(rule_files: DataFrame) -> DataFrame:
     )
 
 
-def typed_rules(rule_files: DataFrame, types: dict[str, DataType]) -> DataFrame:
+def typed_rules(rule_files: DataFrame, types: dict[str, DataType], aliases: Mapping[str, str]) -> DataFrame:
     """Rules with their ``conditions`` and ``assignments``, for a table with the given column types.
 
     Each value is the text that a cell of its column would cast to, so that equal values have equal
     text. ``misfits`` are the assignments that their column cannot hold, and ``acts`` tells whether
     the rule does anything.
+
+    ``aliases`` give columns for other names. One that is spelled exactly comes before a column's own
+    name, and one in another case after it.
     """
 
+    def resolved(field: Column) -> Column:
+        in_any_case = {name.lower(): column for name, column in aliases.items() if name.lower() not in types}
+        found = translated(field["written_name"], aliases), translated(field["column_name"], in_any_case)
+        return field.withField("column_name", F.coalesce(*found, field["column_name"]))
+
     def typed(field: Column) -> Column:
         value = text = field["value"]
         for data_type in dict.fromkeys(own for own in types.values() if own != TEXT):
@@ -97,7 +108,8 @@ def typed_rules(rule_files: DataFrame, types: dict[str, DataType]) -> DataFrame:
             value = F.when(of_type, converted.cast(TEXT)).otherwise(value)
         return field.withField("misfit", text.isNotNull() & value.isNull()).withField("value", value)
 
-    rules = parse_rules(rule_files).withColumn("fields", F.transform("fields", typed))
+    fields = F.transform("fields", resolved) if aliases else F.col("fields")
+    rules = parse_rules(rule_files).withColumn("fields", F.transform(fields, typed))
     split = rules.select(
         *RULE_ID,
         F.filter("fields", lambda field: ~field["assigns"]).alias("conditions"),
