@@ -21,6 +21,10 @@ _NEXT_FRACTION = (
     r'\G((?:"(?:[^"\\]++|\\.)*+"|[^"\d-]++|(?:0|-?[1-9]\d*+)(?![.eE]))*+)'
     r"(-?(?:0|[1-9]\d*+)(?:\.\d++)?+(?:[eE][-+]?\d++)?+)(?!\s*:)"
 )
+# All from the last match up to the opening quote of a string that follows a colon; then that string's rest.
+_NEXT_STRING_VALUE = r'\G((?:[^":]++|"(?:[^"\\]++|\\.)*+"|:(?!\s*+"))*+:\s*+")((?:[^"\\]++|\\.)*+")'
+# No other JSON value starts with it.
+STRING_TAG = "s"
 
 
 def parse_whole(text: Column, data_type: str) -> Column:
@@ -56,6 +60,11 @@ def as_written(value: Column) -> Column:
     return F.when(value.contains(_MARK), F.replace(unquoted, F.lit(_MARK))).otherwise(value)
 
 
+def tag_strings(json: Column) -> Column:
+    """Start each string value of an object with :data:`STRING_TAG`, so that ``"7"`` and ``7`` differ as text."""
+    return F.regexp_replace(json, _NEXT_STRING_VALUE, f"$1{STRING_TAG}$2")
+
+
 def pad_braces(json: Column) -> Column:
     """Put a space after each opening brace. Once values are read as text, only strings still have it."""
     return F.regexp_replace(json, r"\{|\\u007[bB]", "$0 ")

@@ -1,28 +1,167 @@
-"""Columns for the fields beyond the register's usual ones, whichever turn up."""
+"""Typed columns for the fields beyond the register's usual ones, whichever turn up.
+
+A field's type is the narrowest that holds all of its values: ``boolean``, ``bigint``, ``double``
+or ``string``. Widening is associative and idempotent, so neither the order of pages and years nor
+copies of pages matter.
+"""
 
 import re
-from collections.abc import Iterable
+from collections.abc import Container, Iterable, Mapping
+from itertools import chain, count
+from typing import NamedTuple
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import BooleanType, DataType, IntegralType, NullType, NumericType, StructType
 
+from awardlens.functions.json_text import STRING_TAG, tag_strings
 from awardlens.functions.numbers import parse_integer
-from awardlens.schema import FURTHER_COLUMNS, KEYED_CONTRACTS, LONG, PROVENANCE
+from awardlens.functions.page_bodies import page_items
+from awardlens.operators.pages import RECORD_FIELDS
+from awardlens.schema import BOOLEAN, DOUBLE, EXTRA, KEYED_CONTRACTS, LONG, PROVENANCE, TEXT, quoted, struct_of
+
+# More distinct fields than this are taken for data that has ended up in the names.
+MAX_FIELDS = 1000
+# The kind of a field that has only been null so far.
+UNKNOWN = "unknown"
+STORED_TYPES = {"boolean": BOOLEAN, "bigint": LONG, "double": DOUBLE, "string": TEXT}
 
 _TAKEN = {*KEYED_CONTRACTS.names, *PROVENANCE.names, "grant_date", "extra"}
-_INTEGERS = {field.name for field in FURTHER_COLUMNS if field.dataType == LONG}
+_COLUMN_KINDS = {NullType: UNKNOWN, BooleanType: "boolean", IntegralType: "bigint", NumericType: "double"}
+
+
+class Field(NamedTuple):
+    """The column of a further field, and the kind of all its values so far."""
+
+    column: str
+    kind: str
+
+    @property
+    def stored_type(self) -> str:
+        return "boolean" if self.kind == UNKNOWN else self.kind
+
+
+Fields = Mapping[str, Field]
+
+# The further fields that the register can be searched by. Their types are fixed, and a quoted id counts.
+KNOWN_FIELDS: Fields = {
+    "PCONumber": Field("pconumber", "string"),
+    "FundId": Field("fundid", "bigint"),
+    "ContractingFormId": Field("contractingformid", "bigint"),
+}
+
+
+def widest(*kinds: str) -> str:
+    """The narrowest kind that holds values of all these."""
+    found = set(kinds) - {UNKNOWN}
+    if len(found) <= 1:
+        return found.pop() if found else UNKNOWN
+    return "double" if found == {"bigint", "double"} else "string"
+
+
+def column_kind(data_type: DataType) -> str:
+    """The kind of a typed column's values."""
+    return next((kind for base, kind in _COLUMN_KINDS.items() if isinstance(data_type, base)), "string")
+
+
+def record_kinds(pages: DataFrame, max_fields: int = MAX_FIELDS) -> dict[str, str]:
+    """The kind of each further field, by its name as written, over all records of the pages.
+
+    More than ``max_fields`` names raise a ``ValueError``; they are never collected.
+    """
+    items = pages.select(tag_strings(F.col("body")).alias("body")).select(F.explode(page_items("body", "string")))
+    values = items.select(F.explode("col")).where(~F.col("key").isin(*RECORD_FIELDS))
+    value = F.col("value")
+    kind = (
+        F.when(F.left(value, F.lit(1)).isin(STRING_TAG, "{", "["), "string")
+        .when(value.isin("true", "false"), "boolean")
+        .when(parse_integer(value).isNotNull(), "bigint")
+        .when(value.isNotNull(), "double")
+    )
+    found = values.groupBy("key", kind.alias("kind")).count().groupBy("key").agg(F.collect_set("kind"))
+    kinds = {name: widest(*own) for name, own in found.limit(max_fields + 1).collect()}
+    _check_number(kinds, max_fields)
+    return kinds
+
+
+def _check_number(fields: Mapping, max_fields: int) -> None:
+    if len(fields) > max_fields:
+        examples = ", ".join(sorted(fields)[:5])
+        raise ValueError(f"There are more than {max_fields} further fields, too many for columns: {examples}, ...")
+
+
+def register(
+    fields: Fields, kinds: Mapping[str, str], fixed: Container[str] = (), max_fields: int = MAX_FIELDS
+) -> dict[str, Field]:
+    """The fields, widened to hold values of these kinds too, unless they are ``fixed``.
+
+    No two fields share a column, and none ever gets another. A new one's column is its name in lower
+    case, with ``_`` for punctuation, ``source_`` before a name of the register's own, and a number
+    after one that another field has. A name without punctuation is served first.
+    """
+    fields = dict(fields)
+    used = {field.column for field in fields.values()}
+    for name in sorted(kinds, key=lambda name: (_plain(name) != name.lower(), name)):
+        if name not in fields:
+            choices = chain([_plain(name)], map(f"{_plain(name)}_{{}}".format, count(2)))
+            fields[name] = Field(next(column for column in choices if column not in used), UNKNOWN)
+            used.add(fields[name].column)
+        if name not in fixed:
+            fields[name] = fields[name]._replace(kind=widest(fields[name].kind, kinds[name]))
+    _check_number(fields, max_fields)
+    return fields
+
+
+def _plain(name: str) -> str:
+    # Going through upper case joins the letters that Spark takes for equal in a column's name.
+    plain = re.sub(r"\W", "_", name.upper().lower())
+    return plain if plain not in _TAKEN and re.match(r"[^\W_]", plain) else f"source_{plain}"
+
+
+def schema_of(fields: Fields) -> StructType:
+    """The fields' columns."""
+    return struct_of(**{field.column: STORED_TYPES[field.stored_type] for field in fields.values()})
+
+
+def into_extra(rows: DataFrame, usual: Iterable[str], spellings: Iterable[str]) -> tuple[DataFrame, dict[str, str]]:
+    """A table with all but its ``usual`` columns as text in the map ``extra``, and their kinds.
+
+    Tables ignore case in the names of columns, so a column takes any of the known ``spellings`` of its name.
+    """
+    usual, spellings = set(usual), list(spellings)
+    known = {name.lower(): name for name in reversed(spellings)}
+    others = {
+        own.name if own.name in spellings else known.get(own.name.lower(), own.name): own
+        for own in rows.schema
+        if own.name.lower() not in usual
+    }
+    entries = ((F.lit(name), F.col(quoted(own.name)).cast(TEXT)) for name, own in others.items())
+    kept = (quoted(name) for name in rows.columns if name.lower() in usual)
+    kinds = {name: column_kind(own.dataType) for name, own in others.items()}
+    return rows.select(*kept, F.create_map(*chain(*entries)).cast(EXTRA).alias("extra")), kinds
+
+
+def typed_values(fields: Fields) -> dict[str, Column]:
+    """Each field's column, read from the texts in the map ``extra``."""
+
+    def typed(text: Column, stored_type: str) -> Column:
+        return parse_integer(text) if stored_type == "bigint" else text.try_cast(stored_type)
+
+    return {field.column: typed(F.col("extra")[name], field.stored_type) for name, field in fields.items()}
 
 
-def column_name(field: str) -> str:
-    """The field's name in lower case, with ``_`` for punctuation, and ``source_`` before a name that is taken."""
-    name = re.sub(r"\W", "_", field.lower())
-    return name if name not in _TAKEN and re.match(r"[^\W_]", name) else f"source_{name}"
+def field_values(rows: DataFrame, fields: Fields, *keep: str) -> DataFrame:
+    """One row per non-null further value: the kept columns, its field and type, and a column for each type."""
 
+    def entry(name: str, field: Field) -> Column:
+        values = (
+            (F.col(field.column) if kind == field.stored_type else F.lit(None).cast(kind)).alias(f"{kind}_value")
+            for kind in STORED_TYPES
+        )
+        described = F.struct(F.lit(name).alias("field_name"), F.lit(field.stored_type).alias("stored_type"), *values)
+        return F.when(F.col(field.column).isNotNull(), described)
 
-def further_columns(fields: Iterable[tuple[str, Column]]) -> dict[str, Column]:
-    """Typed columns from fields and their values. Fields whose names differ only in case share one."""
-    texts: dict[str, list[Column]] = {}
-    for field, value in fields:
-        texts.setdefault(column_name(field), []).append(value.cast("string"))
-    merged = {name: F.coalesce(*values) for name, values in texts.items()}
-    return {name: parse_integer(text) if name in _INTEGERS else text for name, text in merged.items()}
+    value_types = {f"{kind}_value": data_type for kind, data_type in STORED_TYPES.items()}
+    no_entry = F.lit(None).cast(struct_of(field_name=TEXT, stored_type=TEXT, **value_types))
+    entries = F.array(no_entry, *(entry(name, field) for name, field in fields.items()))
+    return rows.select(*keep, F.inline(F.array_compact(entries)))

@@ -1,33 +1,45 @@
 """Merging downloads into the raw table, which has no key: a fetch replaces the award days it covers."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from awardlens.functions.dates import parse_timestamp
 from awardlens.functions.numbers import money_sum
 from awardlens.operators.fetches import FETCH_SCOPE, PRECEDENCE, latest_by_stretch
 from awardlens.schema import EARLY
-from awardlens.skew.joins import as_lookup, join_lookup
+from awardlens.skew.joins import Lookup, as_lookup, join_lookup
 from awardlens.sources.scratch import stash
 
 
-def mark_superseded(stored: DataFrame, records: DataFrame, fetches: DataFrame) -> DataFrame:
-    """Stored rows and fetched records together, each marked as ``_superseded`` or not.
+def covered_day(rows: DataFrame) -> Column:
+    """The grant day by which fetches cover a raw row. An early row has none."""
+    is_early = F.col("origin").eqNullSafe(EARLY) if "origin" in rows.columns else F.lit(False)
+    return F.when(~is_early, parse_timestamp("dateofgrant").cast("date"))
+
+
+def latest_fetches(fetches: DataFrame) -> Lookup:
+    """The latest of the usable fetches for each stretch of days, for :func:`with_supersession`."""
+    return as_lookup(latest_by_stretch(fetches).toDF(*FETCH_SCOPE, "_from", "_to", "_latest"))
+
+
+def with_supersession(rows: DataFrame, latest: Lookup, keys: DataFrame | None = None) -> DataFrame:
+    """Mark raw rows, with their :func:`covered_day` in ``_day``, as ``_superseded`` or not.
 
-    A row is superseded if a later one of the usable ``fetches`` covers its agency, year and grant
-    day. Rows without a ``fetch_id`` precede every fetch. An early row, like one without agency or
-    day, is never covered.
+    A row is superseded if a later fetch covers its agency, year and day. Rows without a ``fetch_id``
+    precede every fetch, and a row without agency or day is never covered.
     """
-    candidates = stored.unionByName(records, allowMissingColumns=True)
-    is_early = F.col("origin").eqNullSafe(EARLY) if "origin" in candidates.columns else F.lit(False)
-    dated = candidates.withColumn("_day", F.when(~is_early, parse_timestamp("dateofgrant").cast("date")))
     # A year's at most 366 stretches are disjoint, so no row is multiplied.
     on_stretch = F.col("_day").between(F.col("_from"), F.col("_to"))
-    stretches = as_lookup(latest_by_stretch(fetches).toDF(*FETCH_SCOPE, "_from", "_to", "_latest"))
-    joined = join_lookup(dated, stretches, FETCH_SCOPE, "left", stored, on_stretch)
-    latest = F.col("_latest")
-    superseded = latest.isNotNull() & (F.col("fetch_id").isNull() | (latest > F.struct(*PRECEDENCE)))
-    return joined.select(*candidates.columns, superseded.alias("_superseded"))
+    joined, last = join_lookup(rows, latest, FETCH_SCOPE, "left", keys, on_stretch), F.col("_latest")
+    superseded = last.isNotNull() & (F.col("fetch_id").isNull() | (last > F.struct(*PRECEDENCE)))
+    return joined.select(*rows.columns, superseded.alias("_superseded"))
+
+
+def mark_superseded(stored: DataFrame, records: DataFrame, fetches: DataFrame) -> DataFrame:
+    """Stored rows and fetched records together, each marked as ``_superseded`` by the usable fetches or not."""
+    candidates = stored.unionByName(records, allowMissingColumns=True)
+    dated = candidates.withColumn("_day", covered_day(candidates))
+    return with_supersession(dated, latest_fetches(fetches), stored).drop("_day")
 
 
 def merge_fetches(stored: DataFrame, records: DataFrame, fetches: DataFrame) -> DataFrame:

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from awardlens.functions.keys import first_run_key, match_key
 from awardlens.functions.numbers import commonest, count_sum
-from awardlens.schema import NAME_COLUMNS, YEAR, key_column, missing_columns, require_columns
+from awardlens.schema import NAME_COLUMNS, YEAR, key_column, missing_columns, quoted, require_columns
 from awardlens.skew.joins import Lookup, as_lookup, join_lookup, row_bytes
 from awardlens.sources.scratch import measuring, stash, stash_and_measure
 
@@ -127,7 +127,7 @@ class Vote:
             if _winner(column) not in merged.columns:
                 merged = self._join(merged, column)
         merged = merged.withColumns({column: F.coalesce(_winner(column), column) for column in self.winners})
-        return merged.select(*(f"`{name}`" for name in keyed.columns))
+        return merged.select(*map(quoted, keyed.columns))
 
     def _join(self, rows: DataFrame, column: str) -> DataFrame:
         on = [*self.scope, key_column(column)]
@@ -151,19 +151,29 @@ def _winner(column: str) -> str:
 
 
 def vote(rows: DataFrame, columns: Sequence[str] = NAME_COLUMNS, scope: Sequence[str] = (YEAR,)) -> Vote:
-    """Let every row vote for its spellings. A missing name column is skipped with a warning.
-
-    Only contested keys are kept, which makes the lookups small enough to broadcast more often.
-    """
+    """Let every row vote for its spellings. A missing name column is skipped with a warning."""
     missing = missing_columns(rows, columns)
     for column in missing:
         log.warning("Column %s is missing; its spellings are not merged", column)
     columns = [column for column in columns if column not in missing]
     if not columns:
         return Vote(rows, scope, {}, {}, {})
+    return decide(elect(count_spellings(rows, columns, scope), ["column_name", *scope]), rows, columns, scope)
+
 
-    elected = elect(count_spellings(rows, columns, scope), ["column_name", *scope])
-    contested = _is_name() & (F.col("variants") > 1)
+def decide(
+    elected: DataFrame,
+    rows: DataFrame,
+    columns: Sequence[str] = NAME_COLUMNS,
+    scope: Sequence[str] = (YEAR,),
+    overturned: Column | bool = False,
+) -> Vote:
+    """The vote that gives ``rows`` the winners from :func:`elect`.
+
+    Only contested keys are kept, which makes the lookups small enough to broadcast more often, and
+    those whose rows still bear a winner that was ``overturned``.
+    """
+    contested = _is_name() & ((F.col("variants") > 1) | overturned)
     kept = [*scope, "norm_value", "canonical"]
     size = row_bytes(elected.select(*kept))
 

@@ -1,24 +1,28 @@
 """The cleaning job: raw contracts through normalizing, keying, spelling merge and corrections."""
 
-from collections.abc import Sequence
+from collections import Counter
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import asdict, dataclass, field
 from functools import reduce
 from typing import Literal
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from awardlens.functions.dates import EpochUnit
 from awardlens.functions.numbers import count_sum, money_sum
 from awardlens.operators import normalize, spellings
-from awardlens.operators.corrections import Corrections, load_corrections
 from awardlens.parallel import run_together
+from awardlens.plans import votes
 from awardlens.plans.outcome import report_run
+from awardlens.plans.rule_sets import RuleSet
 from awardlens.plans.stages import Years, require_years
-from awardlens.plans.store import Progress, Store
-from awardlens.schema import NAME_COLUMNS, YEAR
-from awardlens.sources.rule_files import read_rule_files
+from awardlens.plans.store import ROW_ID, Store
+from awardlens.schema import YEAR
+from awardlens.sources.bookmarks import Bookmark, Due
 from awardlens.sources.scratch import measuring, scope
+from awardlens.sources.versioned import Changes, VersionedTable
 
 STAGES = ("raw", "normalized", "merged", "fixed")
 
@@ -38,11 +42,11 @@ DEFAULT_OPTIONS = CleaningOptions()
 
 @dataclass
 class CleaningReport:
-    """What a run did: the years it wrote per stage, the changed cells and merged names per column."""
+    """What a run did: the years it updated per stage, and per column the cells it changed and keys it counted."""
 
     years: dict[str, list[int]] = field(default_factory=dict)
-    changed_cells: dict[str, int] = field(default_factory=dict)
-    merged_names: dict[str, dict[str, int]] = field(default_factory=dict)
+    changed_cells: Counter[str] = field(default_factory=Counter)
+    merged_names: dict[str, Counter[str]] = field(default_factory=dict)
 
 
 @scope()
@@ -56,32 +60,31 @@ def clean(
 ) -> CleaningReport:
     """Bring the merged and the fixed table up to date for the given years, by default all.
 
-    Unless ``from_scratch``, only what is missing or out of date is written. So a stopped run is
-    finished by starting it again, new rules redo only the last stage, and a refresh redoes only the
-    years it changed. A missing year, name column or rule column fails the run before it writes.
+    A year is written whole only if it was imported, if the options changed, or ``from_scratch``.
+    Otherwise each stage follows the rows that its input lost and gained, and new rules write only
+    the rows that they treat differently. Each stage is published as one version, so a stopped run
+    is finished by starting it again. A missing year or rule column fails the run before it writes.
     """
-    store.raw.finish_rewrite()
     stored = store.raw.partitions()
     require_years(years or [], stored)
+    rules = RuleSet.load(store, rules_path)
     run = _Run(store, stored if years is None else years, options, from_scratch)
-    corrections, _ = run_together(store.spark, lambda: _checked_rules(store, rules_path), run.check_columns)
     if options.keep_normalized:
         run.normalize()
     run.merge()
     if stop_after == "fixed":
-        run.fix(corrections)
+        run.fix(rules)
     if run.report.years:
-        report_run(store.spark, store.root, asdict(run.report))
+        with store.transaction():
+            for stage in STAGES:
+                getattr(store, stage).fold_large_masks()
+        report_run(store.spark, store.root, vars(run.report))
     return run.report
 
 
-def _checked_rules(store: Store, rules_path: str | None) -> Corrections | None:
-    return load_corrections(read_rule_files(store.spark, rules_path), store.merged.schema) if rules_path else None
-
-
 @dataclass
 class _Run:
-    """The stages of one run. Each writes its unfinished years and only then notes them as finished."""
+    """The stages of one run."""
 
     store: Store
     years: Sequence[int]
@@ -89,64 +92,80 @@ class _Run:
     from_scratch: bool
     report: CleaningReport = field(default_factory=CleaningReport)
 
-    def check_columns(self) -> None:
-        """Look at the raw files to be read, because the declared schema would hide a missing column."""
-        first_stage = self.store.normalized if self.options.keep_normalized else self.store.merged
-        due = self._due(Progress(self.store.raw, first_stage, self.options))
-        self.store.raw.require_stored_columns(NAME_COLUMNS, due)
-
     def normalize(self) -> None:
-        progress = Progress(self.store.raw, self.store.normalized, self.options)
-        if years := self._due(progress):
-            rows, changes = _counting_changes(self._paired(years))
-            self.store.normalized.replace(rows, years)
-            self.report.changed_cells = changes.get
-            self._finish("normalized", progress, years)
+        bookmark = Bookmark(self.store.raw, "normalized")
+        with self._stage(bookmark, asdict(self.options)) as due, self._counting_cells() as normalized:
+            _follow(self.store.normalized, bookmark, due, normalized)
 
     def merge(self) -> None:
-        source = self.store.normalized if self.options.keep_normalized else self.store.raw
-        progress = Progress(source, self.store.merged, self.options)
-        if not (years := self._due(progress)):
-            return
-        if self.options.keep_normalized:
-            self._write_merged(source.read(years), source.read(years), years)
-        else:
-            # The vote reads the rows without the counters, so that it parses no dates.
-            paired = self._paired(years)
-            rows, changes = _counting_changes(paired)
-            self._write_merged(rows, paired, years)
-            self.report.changed_cells = changes.get
-        self._finish("merged", progress, years)
-
-    def fix(self, corrections: Corrections | None) -> None:
-        progress = Progress(self.store.merged, self.store.fixed, corrections and corrections.digest)
-        if years := self._due(progress):
-            rows = self.store.merged.read(years)
-            fixed = corrections.apply(rows) if corrections else rows
-            self.store.fixed.replace(fixed.withColumn("grant_date", F.col("dateofgrant").cast("date")), years)
-            self._finish("fixed", progress, years)
-
-    def _due(self, progress: Progress) -> list[int]:
-        return list(self.years) if self.from_scratch else progress.unfinished(self.years)
-
-    def _paired(self, years: Sequence[int]) -> DataFrame:
-        raw = self.store.raw.read(years)
-        return normalize.normalize_keeping_originals(raw, self.options.unit, self.options.free_text)
-
-    def _write_merged(self, rows: DataFrame, voters: DataFrame, years: Sequence[int]) -> None:
-        strip = self.options.strip
-        vote = spellings.vote(voters if strip == "all" else spellings.add_match_keys(voters, strip=strip))
-        self.store.merged.replace(vote.apply(spellings.add_match_keys(rows, strip=strip)), years)
-        self.report.merged_names = vote.figures
-
-    def _finish(self, stage: str, progress: Progress, years: list[int]) -> None:
-        progress.finish(years)
-        self.report.years[stage] = years
-
-
-def _counting_changes(paired: DataFrame) -> tuple[DataFrame, Observation]:
-    counted, changes = measuring(paired, **normalize.changed_cells(paired))
-    return normalize.drop_originals(counted), changes
+        is_raw = not self.options.keep_normalized
+        bookmark = Bookmark(self.store.raw if is_raw else self.store.normalized, "merged")
+        with self._stage(bookmark, asdict(self.options)) as due, self._counting_cells() as counted:
+
+            def keyed(rows: DataFrame, normalized: Callable[[DataFrame], DataFrame]) -> DataFrame:
+                return spellings.add_match_keys(normalized(rows) if is_raw else rows, strip=self.options.strip)
+
+            if due.anew:
+                rows = bookmark.source.read(due.anew, internal=True)
+                # Without the counters the vote parses no dates, and without keys it derives one per spelling.
+                voters = keyed(rows, normalize.normalize)
+                voters = voters.select(*rows.columns) if self.options.strip == "all" else voters
+                self._count_names(votes.merge_anew(self.store, keyed(rows, counted), voters, due.anew))
+            if due.behind:
+                removed, added = bookmark.changes(due.behind)
+                changes = Changes(keyed(removed, normalize.normalize), keyed(added, counted))
+                self._count_names(votes.merge_changes(self.store, changes, due.behind))
+
+    def fix(self, rules: RuleSet) -> None:
+        bookmark = Bookmark(self.store.merged, "fixed")
+        with self.store.transaction():
+            if not self.from_scratch:
+                self._note_years("fixed", rules.take_over(bookmark, self.years))
+            with self._stage(bookmark, rules.settings) as due:
+                fixed = self.store.fixed
+                run_together(self.store.spark, lambda: _follow(fixed, bookmark, due, rules.apply), rules.keep)
+
+    @contextmanager
+    def _stage(self, bookmark: Bookmark, settings: object) -> Iterator[Due]:
+        """The years that are out of date. What the block writes for them is published with the bookmark."""
+        with self.store.transaction():
+            due = Due(list(self.years), []) if self.from_scratch else bookmark.due(self.years, settings)
+            yield due
+            bookmark.advance(years := due.anew + due.behind)
+            bookmark.settle(years, settings)
+        self._note_years(bookmark.follower, years)
+
+    @contextmanager
+    def _counting_cells(self) -> Iterator[Callable[[DataFrame], DataFrame]]:
+        """A function that normalizes rows, which the block must write, and has their changed cells reported."""
+        observations = []
+
+        def normalized(raw: DataFrame) -> DataFrame:
+            paired = normalize.normalize_keeping_originals(raw, self.options.unit, self.options.free_text)
+            counted, observation = measuring(paired, **normalize.changed_cells(paired))
+            observations.append(observation)
+            return normalize.drop_originals(counted)
+
+        yield normalized
+        for observation in observations:
+            self.report.changed_cells.update(observation.get)
+
+    def _count_names(self, figures: votes.Figures) -> None:
+        for column, own in figures.items():
+            self.report.merged_names.setdefault(column, Counter()).update(own)
+
+    def _note_years(self, stage: str, years: list[int]) -> None:
+        if years:
+            self.report.years[stage] = sorted({*self.report.years.get(stage, []), *years})
+
+
+def _follow(target: VersionedTable, bookmark: Bookmark, due: Due, convert: Callable[[DataFrame], DataFrame]) -> None:
+    """Bring a stage up to date that converts each row on its own."""
+    if due.anew:
+        target.replace(convert(bookmark.source.read(due.anew, internal=True)), due.anew)
+    if due.behind:
+        removed, added = bookmark.changes(due.behind)
+        target.edit(target.find(removed.select(*ROW_ID.names), ROW_ID.names, due.behind), convert(added))
 
 
 def reconcile_stages(store: Store) -> DataFrame:

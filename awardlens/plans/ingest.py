@@ -1,29 +1,32 @@
 """Getting downloads into tables: landed result pages, and yearly files of differing schemas."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 from functools import reduce
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType, StructType
 
 from awardlens.functions.numbers import parse_plain_amount
-from awardlens.operators import quality
-from awardlens.operators.further import column_name
+from awardlens.operators import further, quality
 from awardlens.operators.normalize import normalize
 from awardlens.operators.pages import (
     RECORD_COLUMNS,
     distinct_pages,
     fetch_lookup,
     page_records,
+    pages_of,
     parsed_pages,
     unreadable_pages,
 )
 from awardlens.parallel import run_together
+from awardlens.plans.fields import OpenTable
 from awardlens.plans.outcome import Outcome, report_run
 from awardlens.plans.store import Store
-from awardlens.schema import CONTRACTS, DATE_COLUMNS, EARLY, RAW_CONTRACTS, YEAR
+from awardlens.schema import CONTRACTS, DATE_COLUMNS, EARLY, INT, LONG, RAW_CONTRACTS, YEAR, struct_of
 from awardlens.skew.joins import join_lookup
+from awardlens.sources.catalog import Catalog
 from awardlens.sources.landing import read_pages
 from awardlens.sources.partitioned import write_by_year, write_table
 from awardlens.sources.scratch import scope, stash
@@ -50,6 +53,26 @@ def ingest_pages(landing: str, runs: DataFrame, path: str, rejects_path: str) ->
     return stored
 
 
+def typed_records(spark: SparkSession, root: str, max_fields: int = further.MAX_FIELDS) -> OpenTable:
+    """The table that :func:`ingest_typed` keeps in a folder."""
+    usual = struct_of(struct_of(fetch_id=LONG, page_no=INT, item_no=INT), RAW_CONTRACTS)
+    return OpenTable(Catalog(spark, root), "raw", usual, max_fields=max_fields)
+
+
+@scope()
+def ingest_typed(pages: DataFrame, runs: DataFrame, root: str, max_fields: int = further.MAX_FIELDS) -> OpenTable:
+    """Write the records of the pages of known fetches by grant year, each further field as a typed column.
+
+    Their years are replaced. A field's type holds all values that it has ever had, in any year, so
+    the years of earlier runs read under the same schema.
+    """
+    stored, fetches = typed_records(runs.sparkSession, root, max_fields), fetch_lookup(runs)
+    with stored.catalog.transaction():
+        stored.admit(further.record_kinds(join_lookup(pages, fetches, ["fetch_id"], "left_semi"), max_fields))
+        stored.table.replace(stored.with_columns(page_records(pages_of(pages, fetches))))
+    return stored
+
+
 def schema_differences(rows: DataFrame) -> dict[str, str]:
     """How a table's columns differ from those of raw contracts: missing, further or otherwise typed."""
     expected = {field.name: field.dataType.simpleString() for field in RAW_CONTRACTS}
@@ -66,14 +89,17 @@ def schema_differences(rows: DataFrame) -> dict[str, str]:
 def read_yearly_files(spark: SparkSession, folder: str) -> Outcome:
     """All yearly files as one normalized table, and how each file differs from the raw schema.
 
+    A further column has the type that holds its values of all files.
     ``origin`` is ``'early'`` for files that store their grant dates as numbers, else ``'raw'``.
     """
 
     def typed(rows: DataFrame) -> DataFrame:
         return _conform(normalize(rows), CONTRACTS)
 
-    rows, differences = _read_as_one(spark, folder, typed)
-    return Outcome(rows.select(*rows.drop("origin").columns, "origin"), differences)
+    rows, kinds, differences = _read_as_one(spark, folder, typed, further.KNOWN_FIELDS)
+    fields = further.register(further.KNOWN_FIELDS, kinds, fixed=further.KNOWN_FIELDS)
+    values = further.typed_values({name: fields[name] for name in kinds})
+    return Outcome(rows.withColumns(values).select(*CONTRACTS.names, *values, "origin"), differences)
 
 
 def write_yearly_files(spark: SparkSession, folder: str, path: str) -> Outcome:
@@ -93,18 +119,30 @@ def import_yearly_files(store: Store, folder: str) -> None:
         epochs = {name: F.concat(F.lit("/Date("), number, F.lit(")/")) for name, number in whole.items()}
         return _conform(rows.withColumns(epochs), RAW_CONTRACTS)
 
-    rows, differences = _read_as_one(store.spark, folder, raw)
-    store.load_raw(rows)
+    rows, kinds, differences = _read_as_one(store.spark, folder, raw, store.intake.fields)
+    store.load_with_extra(rows, kinds)
     report_run(store.spark, store.raw.path, differences)
 
 
-def _read_as_one(spark: SparkSession, folder: str, convert: Callable[[DataFrame], DataFrame]) -> Outcome:
-    parts, differences = [], {}
+class _YearlyFiles(NamedTuple):
+    """The rows of all files with their further columns in the map ``extra``, and what was found on the way."""
+
+    rows: DataFrame
+    kinds: dict[str, str]
+    differences: dict[str, dict[str, str]]
+
+
+def _read_as_one(
+    spark: SparkSession, folder: str, convert: Callable[[DataFrame], DataFrame], spellings: Iterable[str]
+) -> _YearlyFiles:
+    parts, kinds, differences = [], {}, {}
     for names, rows in read_by_schema(spark, folder).items():
         differences |= dict.fromkeys(names, schema_differences(rows))
+        rows, own = further.into_extra(rows, RAW_CONTRACTS.names, [*spellings, *kinds])
+        kinds |= {name: further.widest(kind, kinds.get(name, kind)) for name, kind in own.items()}
         origin = EARLY if "dateofgrant" in _numeric_dates(rows) else "raw"
         parts.append(convert(rows).withColumn("origin", F.lit(origin)))
-    return Outcome(reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), parts), differences)
+    return _YearlyFiles(reduce(DataFrame.union, parts), kinds, differences)
 
 
 def _numeric_dates(rows: DataFrame) -> list[str]:
@@ -113,7 +151,7 @@ def _numeric_dates(rows: DataFrame) -> list[str]:
 
 
 def _conform(rows: DataFrame, schema: StructType) -> DataFrame:
-    """The schema's columns, null if absent, then any further ones as text so that all years agree."""
+    """The schema's columns, null if absent, and ``extra``."""
     found = dict(rows.dtypes)
     columns = {
         field.name: (F.col(field.name) if field.name in found else F.lit(None)).try_cast(field.dataType)
@@ -121,8 +159,7 @@ def _conform(rows: DataFrame, schema: StructType) -> DataFrame:
     }
     if found.get("amounttopay") == "string":
         columns["amounttopay"] = parse_plain_amount("amounttopay")
-    columns |= {column_name(name): F.col(f"`{name}`").cast("string") for name in found if name not in columns}
-    return rows.select(*(value.alias(name) for name, value in columns.items()))
+    return rows.select(*(value.alias(name) for name, value in columns.items()), "extra")
 
 
 def write_faulty_rows(raw: DataFrame, path: str) -> Outcome:

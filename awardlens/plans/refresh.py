@@ -1,104 +1,110 @@
-"""The daily job: merge landed downloads into the stored raw table, then clean what changed."""
+"""Merging landed downloads into the stored raw table, and cleaning what changed."""
 
 import logging
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from awardlens.functions.binding import any_of
 from awardlens.functions.numbers import count_sum
-from awardlens.operators.fetches import fetch_status, with_page_counts
-from awardlens.operators.further import further_columns
-from awardlens.operators.pages import INHERITED, PAGE_ID, page_records, pages_of
-from awardlens.operators.refresh import merge_fetches
+from awardlens.operators.fetches import WINDOW, fetch_status
+from awardlens.operators.further import record_kinds
+from awardlens.operators.pages import INHERITED, PAGE_ID, distinct_pages, page_records
+from awardlens.operators.refresh import covered_day, latest_fetches, with_supersession
 from awardlens.parallel import run_together
 from awardlens.plans.cleaning import DEFAULT_OPTIONS, CleaningOptions, CleaningReport, clean
+from awardlens.plans.intake import LandingFolder, PageTable
 from awardlens.plans.store import Store
-from awardlens.schema import INT, LONG, YEAR, struct_of
-from awardlens.skew.joins import Lookup, as_lookup, join_lookup, row_bytes
-from awardlens.sources.partitioned import read_parquet
-from awardlens.sources.scratch import scope, stash, stash_and_measure
+from awardlens.schema import YEAR
+from awardlens.skew.joins import Lookup, join_lookup, row_bytes
+from awardlens.sources.scratch import scope, stash_and_measure
 
 log = logging.getLogger(__name__)
 
-AUDITED_PAGES = struct_of(fetch_id=LONG, page_no=INT, announced=LONG, items=INT)
-
 
 @scope()
-def refresh_raw(store: Store, runs: DataFrame, pages: DataFrame) -> list[int]:
-    """Apply the valid, complete fetches to the raw table and return the years that were rewritten.
+def refresh_raw(store: Store, runs: DataFrame, pages: DataFrame | str) -> list[int]:
+    """Apply the valid, complete fetches to the raw table, as one version, and return the years they touch.
 
-    All other fetches are listed in ``store.skipped_fetches`` and leave their days untouched. Only
-    the bodies of new pages are audited, and only those of fetches to apply are turned into rows.
+    ``pages`` is a landing folder or a table. All other fetches are listed in ``store.skipped_fetches``
+    and leave their days untouched. Without new pages or fetches, nothing is written.
     """
-    status = stash(fetch_status(runs, _audited(store, pages)))
-    years, _ = run_together(
-        store.spark,
-        lambda: apply_fetches(store, status.where("usable"), pages),
-        lambda: status.where(~F.col("usable")).write.mode("overwrite").parquet(store.skipped_fetches),
-    )
+    source = LandingFolder(store, pages) if isinstance(pages, str) else PageTable(store, pages)
+    with store.transaction():
+        counts, skipped = source.audit(), ~F.col("usable")
+        digest = F.bit_xor(F.when(skipped, F.xxhash64(*store.skipped_fetches.schema.names)))
+        status, measured = stash_and_measure(fetch_status(runs, counts), skipped=digest)
+
+        def list_skipped() -> None:
+            if measured["skipped"] != store.catalog.get("skipped_fetches"):
+                store.skipped_fetches.replace(status.where(skipped))
+                store.catalog.put("skipped_fetches", measured["skipped"])
+
+        usable = status.where("usable")
+        years, _ = run_together(store.spark, lambda: apply_fetches(store, usable, counts, source.holding), list_skipped)
     return years
 
 
-def _audited(store: Store, pages: DataFrame) -> DataFrame:
-    """The counts of the given pages. They are kept in the store, so that each body is counted once."""
-    landed = stash(pages.select(*PAGE_ID).distinct())
-    unseen = landed.join(read_parquet(store.spark, store.audited_pages, AUDITED_PAGES), list(PAGE_ID), "left_anti")
-    new, in_range, _ = _with_id_range(unseen)
-    if new.size:
-        counted = with_page_counts(join_lookup(pages.where(in_range), new, PAGE_ID, "left_semi", keys=landed))
-        counted.select(*AUDITED_PAGES.names).write.mode("append").parquet(store.audited_pages)
-    return read_parquet(store.spark, store.audited_pages, AUDITED_PAGES).join(landed, list(PAGE_ID), "left_semi")
-
-
-def _with_id_range(rows: DataFrame, **measures: Column) -> tuple[Lookup, Column, dict]:
-    """The rows as a lookup, the range of their fetch ids, by which Parquet skips older ones, and the measures."""
-    table, measured = stash_and_measure(
-        rows, first=F.min("fetch_id"), last=F.max("fetch_id"), size=count_sum(row_bytes(rows)), **measures
-    )
-    in_range = F.col("fetch_id").isNotNull() & F.col("fetch_id").between(measured["first"], measured["last"])
-    return Lookup(table, measured["size"]), in_range, measured
-
-
 @scope()
-def apply_fetches(store: Store, usable: DataFrame, pages: DataFrame) -> list[int]:
-    """Apply those usable fetches that are new or have gained pages, and return the years they touch.
-
-    ``pages`` need not hold the pages that were applied before. The log of applied fetches keeps an
-    old fetch that completes late from overwriting newer ones. It is written last: after a stop, a
-    page is applied again and replaces its own rows.
+def apply_fetches(
+    store: Store, usable: DataFrame, counts: DataFrame, holding: Callable[[DataFrame], DataFrame]
+) -> list[int]:
+    """Apply those counted pages of the usable fetches that are not applied yet; return the years they touch.
+
+    ``holding(ids)`` gives pages among which these are. The rows that their fetches supersede are
+    masked and their records are added, so no stored file is rewritten. The log of applied pages
+    keeps an old fetch that completes late from overwriting newer ones.
     """
-    store.raw.finish_rewrite()
-    applied = store.applied_fetches.read()
-    known = applied.select(F.col("fetch_id").alias("known_id"), F.col("received_pages").alias("known_pages"))
-    is_known = (F.col("fetch_id") == F.col("known_id")) & (F.col("received_pages") <= F.col("known_pages"))
-    unseen = usable.select(*applied.columns).join(known, is_known, "left_anti")
-    new, in_range, measured = _with_id_range(unseen, years=F.collect_set(YEAR))
-    if not (years := sorted(measured["years"])):
-        return []
-    records = _as_rows(store, pages_of(pages.where(in_range), Lookup(new.table.select(*INHERITED), new.size)))
-    stored = store.raw.read(years)
-    others = join_lookup(stored.where(in_range), as_lookup(records.select(*PAGE_ID).distinct()), PAGE_ID, "left_anti")
-    stored = stored.where(~in_range).unionByName(others)
-    fetches = new.table.unionByName(applied.where(F.col(YEAR).isin(years)))
-    store.raw.rewrite(merge_fetches(stored, records, fetches), years)
-    store.applied_fetches.append(new.table)
+    with store.transaction():
+        applied = store.applied_pages.read()
+        readable = counts.where(F.col("items").isNotNull()).select(*PAGE_ID).distinct()
+        due = readable.join(applied, list(PAGE_ID), "left_anti").join(usable, "fetch_id").select(*applied.columns)
+        due, measured = stash_and_measure(
+            due,
+            size=count_sum(row_bytes(due)),
+            ids=F.struct(F.min("fetch_id"), F.max("fetch_id")),
+            **{end: F.collect_set(F.struct(YEAR, F.unix_date(end))) for end in WINDOW},
+        )
+        if not (years := sorted({year for year, _ in measured["window_from"]})):
+            return []
+
+        nearby = holding(due).where(F.col("fetch_id").between(*measured["ids"])).select(*PAGE_ID, "body")
+        pages = join_lookup(nearby, Lookup(due.select("page_no", *INHERITED), measured["size"]), PAGE_ID)
+        records, latest, _ = run_together(
+            store.spark,
+            lambda: _as_raw_rows(store, pages),
+            lambda: latest_fetches(due.unionByName(applied.where(F.col(YEAR).isin(years)))),
+            lambda: store.applied_pages.append(due),
+        )
+        raw, superseded = store.raw, F.col("_superseded")
+        stored = raw.read(years, internal=True).where(_within(*(measured[end] for end in WINDOW)))
+        added = with_supersession(records, latest).where(~superseded)
+        raw.edit(with_supersession(stored, latest).where(superseded), store.numbered(added))
     log.info("Refreshed the raw years %s", years)
     return years
 
 
-def _as_rows(store: Store, pages: DataFrame) -> DataFrame:
-    """The pages' records with a column for each further field, which the store then has as well."""
-    records = stash(page_records(pages))
-    fields = sorted(field for (field,) in records.select(F.explode(F.map_keys("extra"))).distinct().collect())
-    further = further_columns((field, F.col("extra")[field]) for field in fields)
-    store.add_columns(further)
-    return records.withColumns(further).drop("extra")
+def _within(first_days: list[tuple[int, int]], last_days: list[tuple[int, int]]) -> Column:
+    """A filter, which Parquet can skip by, for the days from each year's first covered day to its last."""
+    firsts, lasts = dict(sorted(first_days, reverse=True)), dict(sorted(last_days))
+    spans = ((F.date_from_unix_date(F.lit(day)) for day in (first, lasts[year])) for year, first in firsts.items())
+    return any_of([F.col("_day").between(*span) for span in spans])
+
+
+def _as_raw_rows(store: Store, pages: DataFrame) -> DataFrame:
+    """The pages' records with a typed column for each further field, which the store then has as well."""
+    unsettled = F.array_except(F.map_keys("extra"), F.lit(store.intake.settled()))
+    records, measured = stash_and_measure(page_records(distinct_pages(pages)), unsettled=F.max(F.size(unsettled)))
+    if measured["unsettled"]:
+        store.intake.admit(record_kinds(pages, store.intake.max_fields))
+    return store.intake.with_columns(records).withColumn("_day", covered_day(records))
 
 
 def refresh_and_clean(
     store: Store,
     runs: DataFrame,
-    pages: DataFrame,
+    pages: DataFrame | str,
     rules_path: str | None = None,
     options: CleaningOptions = DEFAULT_OPTIONS,
 ) -> CleaningReport:

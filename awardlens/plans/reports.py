@@ -6,14 +6,15 @@ from collections.abc import Iterable, Sequence
 from functools import reduce
 from itertools import product
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from awardlens.functions.binding import translated
 from awardlens.operators.shares import check_dimensions, share_report
 from awardlens.operators.terms import Term, choose_terms, in_terms
-from awardlens.plans.store import Store, fingerprint
+from awardlens.plans.store import Store
 from awardlens.schema import DIMENSIONS, YEAR
-from awardlens.sources.files import read_note, write_note
+from awardlens.sources.files import fingerprint, read_note, write_note
 from awardlens.sources.partitioned import read_parquet, replace_partitions
 from awardlens.sources.scratch import scope, stash
 
@@ -45,15 +46,10 @@ def period_folder(term_name: str) -> str:
     return f"{re.sub(r'[^0-9A-Za-z-]+', '_', plain)[:80]}_{fingerprint(term_name)[:8]}"
 
 
-def _translated(column: str, words: dict[str, str]) -> Column:
-    keys, values = (F.lit(list(side)).cast("array<string>") for side in (words, words.values()))
-    return F.map_from_arrays(keys, values)[F.col(column)]
-
-
 def _with_period(report: DataFrame, terms: Sequence[Term]) -> DataFrame:
     """The report with its terms' folder names, stored: sorting it would otherwise compute it twice."""
     folders = {term.name: period_folder(term.name) for term in terms}
-    return stash(report).withColumn("period", _translated("term_name", folders))
+    return stash(report).withColumn("period", translated("term_name", folders))
 
 
 @scope()
@@ -83,7 +79,7 @@ def publish_reports(
         replace_partitions(ordered, folder, ["period", "report_name"], product(periods, [name]))
         stored = read_parquet(rows.sparkSession, folder, labelled.schema)
         return stored.where(F.col("period").isin(list(periods)) & (F.col("report_name") == name)).select(
-            _translated("period", periods).alias("term_name"),
+            translated("period", periods).alias("term_name"),
             "report_name",
             F.lit(stored.columns[0]).alias("category_label"),
             *(F.col(labels[plain]).alias(plain) for plain in own.drop("period").columns),
@@ -123,21 +119,21 @@ def update_reports(store: Store, terms: Sequence[Term], with_ids: bool = True) -
     """Replace the stored reports of the terms that changes to the fixed table affect; return all.
 
     A changed year affects every term in which it has or had a row, whatever the calendar says.
-    So the terms of each year are noted with the files that the reports were built from.
+    So the terms of each year are noted with the revision that the reports were built from.
     """
     note_path = f"{store.reports}/_sources.json"
     note = read_note(store.spark, note_path)
     settings = fingerprint(list(terms), with_ids)
     noted = note["years"] if note.get("settings") == settings else {}
-    current = {year: fingerprint(names) for year, names in store.fixed.file_names().items()}
-    changed = [year for year, files in current.items() if noted.get(str(year), {}).get("files") != files]
+    current = {year: partition.revision for year, partition in store.fixed.state().items()}
+    changed = [year for year, revision in current.items() if noted.get(str(year), {}).get("revision") != revision]
 
     awarded = in_terms(store.fixed.read(changed), terms).groupBy(YEAR).agg(F.collect_set("term_name"))
     terms_of = dict(awarded.collect())
     affected = set() if noted else {term.name for term in terms}
     for year in changed:
         affected.update(noted.get(str(year), {}).get("terms", []), terms_of.get(year, []))
-        noted[str(year)] = {"files": current[year], "terms": sorted(terms_of.get(year, []))}
+        noted[str(year)] = {"revision": current[year], "terms": sorted(terms_of.get(year, []))}
 
     years = [year for year in current if affected.intersection(noted[str(year)]["terms"])]
     reports = write_reports(store.fixed.read(years), terms, store.reports, affected, with_ids=with_ids)

@@ -1,131 +1,118 @@
 """The folder in which the cleaning and refresh jobs keep their tables."""
 
-import hashlib
-from collections.abc import Iterable
+from collections.abc import Mapping
+from contextlib import AbstractContextManager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from awardlens import schema
-from awardlens.operators.further import further_columns
+from awardlens.operators import further
+from awardlens.operators.refresh import covered_day
+from awardlens.plans.fields import OpenTable
 from awardlens.schema import (
+    BOOLEAN,
+    CONTRACTS,
     DATE,
-    FURTHER_COLUMNS,
     INT,
+    KEYED_CONTRACTS,
     LONG,
     PROVENANCE,
     RAW_CONTRACTS,
     TEXT,
     TIMESTAMP,
-    YEAR,
-    missing_columns,
     require_columns,
     struct_of,
 )
-from awardlens.sources.files import names_in, read_note, write_note
-from awardlens.sources.partitioned import PartitionedTable
-
-_APPLIED_FETCHES = struct_of(
-    fetch_id=LONG,
-    entityid=LONG,
-    grant_year=INT,
-    started_at=TIMESTAMP,
-    window_from=DATE,
-    window_to=DATE,
-    received_pages=LONG,
+from awardlens.sources.catalog import Catalog
+from awardlens.sources.versioned import WHOLE, VersionedTable
+
+# The register has no key, so each raw row gets one, which it keeps through all stages.
+ROW_ID = struct_of(_batch_no=INT, _row_no=LONG)
+AUDITED_PAGES = struct_of(fetch_id=LONG, page_no=INT, announced=LONG, items=INT)
+
+_FETCHES = struct_of(
+    fetch_id=LONG, entityid=LONG, grant_year=INT, started_at=TIMESTAMP, window_from=DATE, window_to=DATE
+)
+_AUDIT_FIGURES = ("expected_rows", "expected_pages", "received_pages", "bad_pages", "received_rows")
+_SKIPPED_FETCHES = struct_of(_FETCHES, valid=BOOLEAN, complete=BOOLEAN, **dict.fromkeys(_AUDIT_FIGURES, LONG))
+_NAME_KEY = struct_of(column_name=TEXT, grant_year=INT, norm_value=TEXT)
+_VOTE_CHANGES = struct_of(
+    _NAME_KEY, canonical_before=TEXT, canonical_after=TEXT, rows_before=LONG, rows_after=LONG, respelled_rows=LONG
 )
 
 
 class Store:
     """The stages of the contracts table, each partitioned by grant year, and what derives from them.
 
-    Every further column that an import or a download has brought is a column of all stages, null
-    in the rows that lack it.
+    All are tables of one catalog, so a job's changes to several appear together. With a ``version``,
+    the store is read as it was then. Every further field that an import or a download has brought
+    is a column of all stages, null in the rows that lack it.
     """
 
-    def __init__(self, spark: SparkSession, root: str):
-        self.spark = spark
-        self.root = root
-        self.applied_fetches = PartitionedTable(spark, f"{root}/applied_fetches", _APPLIED_FETCHES)
-        self.audited_pages = f"{root}/audited_pages"
-        self.skipped_fetches = f"{root}/skipped_fetches"
-        self.outliers = f"{root}/outliers"
-        self.reports = f"{root}/reports"
-        self._declare_stages(self._noted_columns())
-
-    def add_columns(self, names: Iterable[str]) -> None:
-        """Give all stages these further columns. No stored file changes."""
-        if new := sorted(set(names) - set(self.further.names)):
-            # Notes are only ever added, so a stop while one is written loses no earlier column.
-            write_note(self.spark, f"{self.root}/columns/{fingerprint(new)}.json", {"columns": new})
-            self._declare_stages(self._noted_columns())
-
-    def as_raw(self, rows: DataFrame) -> DataFrame:
-        """The rows with nulls for the raw table's columns that they lack."""
-        absent = missing_columns(rows, self.raw.schema.names)
-        return rows.withColumns({name: F.lit(None).cast(self.raw.schema[name].dataType) for name in absent})
+    def __init__(
+        self, spark: SparkSession, root: str, version: int | None = None, max_fields: int = further.MAX_FIELDS
+    ):
+        self.spark, self.root = spark, root
+        self.catalog = catalog = Catalog(spark, root, version)
+        self.outliers, self.reports = f"{root}/outliers", f"{root}/reports"
+        usual, internal = struct_of(RAW_CONTRACTS, PROVENANCE), struct_of(ROW_ID, _day=DATE)
+        self.intake = OpenTable(catalog, "raw", usual, internal, further.KNOWN_FIELDS, max_fields)
+
+        in_file = struct_of(file=TEXT, version=INT)
+        self.landed_files = VersionedTable(catalog, "landed_files", struct_of(in_file, size=LONG), WHOLE)
+        self.landed_pages = VersionedTable(catalog, "landed_pages", struct_of(AUDITED_PAGES, in_file), WHOLE)
+        self.audited_pages = VersionedTable(catalog, "audited_pages", AUDITED_PAGES, WHOLE)
+        self.applied_pages = VersionedTable(catalog, "applied_pages", struct_of(_FETCHES, page_no=INT))
+        self.skipped_fetches = VersionedTable(catalog, "skipped_fetches", _SKIPPED_FETCHES, WHOLE)
+        self.votes = VersionedTable(catalog, "votes", struct_of(_NAME_KEY, raw_value=TEXT, freq=LONG))
+        self.vote_changes = VersionedTable(catalog, "vote_changes", _VOTE_CHANGES, WHOLE)
+        feed = struct_of(struct_of(run_no=INT), KEYED_CONTRACTS, delta=LONG)
+        self.feed = VersionedTable(catalog, "feed", feed, "run_no")
+
+    @property
+    def raw(self) -> VersionedTable:
+        return self.intake.table
+
+    @property
+    def normalized(self) -> VersionedTable:
+        return self._stage("normalized", CONTRACTS)
+
+    @property
+    def merged(self) -> VersionedTable:
+        return self._stage("merged", KEYED_CONTRACTS)
+
+    @property
+    def fixed(self) -> VersionedTable:
+        return self._stage("fixed", struct_of(KEYED_CONTRACTS, grant_date=DATE))
+
+    def transaction(self) -> AbstractContextManager[None]:
+        """Publish all that the block changes as one version of the store."""
+        return self.catalog.transaction()
+
+    def cleaned(self, *further_columns: str) -> DataFrame:
+        """The fixed table's usual columns, and the named further ones."""
+        return self.fixed.read().select(*KEYED_CONTRACTS.names, *further_columns)
 
     def load_raw(self, rows: DataFrame) -> None:
         """Store raw contracts as the starting state of their years. The next refresh applies all downloads anew."""
         require_columns(rows, RAW_CONTRACTS.names)
-        others = rows.drop(*RAW_CONTRACTS.names, *PROVENANCE.names).columns
-        further = further_columns((name, F.col(f"`{name}`")) for name in others)
-        rows = rows.select(*rows.drop(*others).columns, *(value.alias(name) for name, value in further.items()))
-        self.add_columns(further)
-        self.raw.finish_rewrite()
-        if refreshed := self.applied_fetches.partitions():
-            reloaded = rows.select(YEAR).where(F.col(YEAR).isin(refreshed)).distinct()
-            self.applied_fetches.clear(year for (year,) in reloaded.collect())
-        self.raw.replace(self.as_raw(rows))
-
-    def cleaned(self, *further: str) -> DataFrame:
-        """The fixed table's usual columns, and the named further ones."""
-        return self.fixed.read().select(*schema.KEYED_CONTRACTS.names, *further)
-
-    def _noted_columns(self) -> list[str]:
-        folder = f"{self.root}/columns"
-        notes = (read_note(self.spark, f"{folder}/{name}") for name in names_in(self.spark, folder))
-        return sorted({column for note in notes for column in note.get("columns", [])})
-
-    def _declare_stages(self, noted: list[str]) -> None:
-        self.further = struct_of(FURTHER_COLUMNS, **dict.fromkeys(noted, TEXT))
-
-        def stage(name: str, *columns: StructType) -> PartitionedTable:
-            return PartitionedTable(self.spark, f"{self.root}/{name}", struct_of(*columns, self.further))
-
-        self.raw = stage("raw", RAW_CONTRACTS, PROVENANCE)
-        self.normalized = stage("normalized", schema.CONTRACTS)
-        self.merged = stage("merged", schema.KEYED_CONTRACTS)
-        self.fixed = stage("fixed", schema.KEYED_CONTRACTS, struct_of(grant_date=DATE))
-
-
-def fingerprint(*parts: object) -> str:
-    """A digest that is equal for equal values, also in another run."""
-    return hashlib.sha256(repr(parts).encode()).hexdigest()
-
-
-class Progress:
-    """Which years of a stage are finished.
-
-    Spark gives every file it writes a new name. So a year is finished while its input files, its
-    output files and the stage's settings are those that were noted after its last complete write.
-    """
-
-    def __init__(self, source: PartitionedTable, target: PartitionedTable, settings: object):
-        self._source, self._target, self._settings = source, target, settings
-        self._path = f"{target.path}/_finished.json"
-
-    def unfinished(self, years: Iterable[int]) -> list[int]:
-        """Those of the years that must be written."""
-        noted = read_note(self._target.spark, self._path)
-        return [int(year) for year, state in self._states(years).items() if noted.get(year) != state]
-
-    def finish(self, years: Iterable[int]) -> None:
-        """Note the years as finished. Call this only after their write has succeeded."""
-        spark = self._target.spark
-        write_note(spark, self._path, read_note(spark, self._path) | self._states(years))
-
-    def _states(self, years: Iterable[int]) -> dict[str, str]:
-        inputs, outputs = self._source.file_names(), self._target.file_names()
-        return {str(year): fingerprint(inputs.get(year), outputs.get(year), self._settings) for year in years}
+        self.load_with_extra(*further.into_extra(rows, RAW_CONTRACTS.names, self.intake.fields))
+
+    def load_with_extra(self, rows: DataFrame, kinds: Mapping[str, str]) -> None:
+        """:meth:`load_raw` for rows whose further fields, of these kinds, are in the map ``extra``."""
+        with self.transaction():
+            self.intake.admit(kinds)
+            before = self.raw.state()
+            self.raw.replace(self.numbered(self.intake.with_columns(rows).withColumn("_day", covered_day(rows))))
+            loaded = [year for year, partition in self.raw.state().items() if partition != before.get(year)]
+            self.applied_pages.clear(self.applied_pages.state(loaded))
+
+    def numbered(self, rows: DataFrame) -> DataFrame:
+        """Rows that are about to be written to the raw table, once, with a :data:`ROW_ID` that no other has."""
+        self.catalog.put("batches", batch_no := self.catalog.get("batches", 0) + 1)
+        return rows.withColumns({"_batch_no": F.lit(batch_no), "_row_no": F.monotonically_increasing_id()})
+
+    def _stage(self, name: str, usual: StructType) -> VersionedTable:
+        schema = struct_of(usual, further.schema_of(self.intake.fields))
+        return VersionedTable(self.catalog, name, schema, internal=ROW_ID)

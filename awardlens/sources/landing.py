@@ -17,6 +17,12 @@ def land_pages(pages: DataFrame, folder: str) -> None:
     pages.select(*FETCH_PAGES.names).write.mode("append").options(**OPTIONS).json(folder)
 
 
-def read_pages(spark: SparkSession, folder: str) -> DataFrame:
-    """All pages in the landing folder, copies included."""
+def read_pages(spark: SparkSession, folder: str | list[str]) -> DataFrame:
+    """All pages in the landing folder, or in a list of its files, copies included."""
     return spark.read.schema(FETCH_PAGES).options(**OPTIONS).json(folder)
+
+
+def list_landed_files(spark: SparkSession, folder: str) -> DataFrame:
+    """The address (``file``) and ``size`` of each file below the landing folder. None is opened."""
+    listed = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(folder)
+    return listed.selectExpr("_metadata.file_path AS file", "_metadata.file_size AS size")

@@ -1,6 +1,9 @@
-"""Parquet tables that are replaced one partition at a time."""
+"""Plain Parquet folders that are replaced one partition at a time.
+
+They hold outputs that any tool must be able to read, and working tables that must give their space
+back at once. A table that is read while it changes is a ``VersionedTable``.
+"""
 
-import re
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from functools import partial
@@ -10,11 +13,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from awardlens.parallel import run_together
-from awardlens.schema import YEAR, require_columns
+from awardlens.schema import YEAR, quoted
 from awardlens.sources import files
 
-_WRITE_ID = re.compile(r"part-\d+-([-0-9a-f]{36})")
-
 
 def empty_frame(spark: SparkSession, schema: StructType) -> DataFrame:
     """A DataFrame without rows that needs no Python worker."""
@@ -25,7 +26,7 @@ def read_parquet(spark: SparkSession, path: str, schema: StructType) -> DataFram
     """A stored table under a declared schema; empty if nothing was written yet."""
     if not files.exists(spark, path):
         return empty_frame(spark, schema)
-    return spark.read.schema(schema).parquet(path).select(*(f"`{name}`" for name in schema.names))
+    return spark.read.schema(schema).parquet(path).select(*map(quoted, schema.names))
 
 
 def compacted(rows: DataFrame, *columns: str) -> DataFrame:
@@ -82,17 +83,6 @@ class PartitionedTable:
         found = files.files_by_folder(self.spark, self.path)
         return {int(folder.removeprefix(f"{self.column}=")): names for folder, names in found.items()}
 
-    def require_stored_columns(self, columns: Sequence[str], partitions: Iterable[int]) -> None:
-        """Raise a ``KeyError`` if files of the partitions lack columns. One file speaks for its whole write."""
-        stored, witnesses = self.file_names(), {}
-        for partition in partitions:
-            for name in stored.get(partition, []):
-                path = f"{self.path}/{self.column}={partition}/{name}"
-                write = _WRITE_ID.match(name)
-                witnesses[write[1] if write else partition] = path
-        for path in witnesses.values():
-            require_columns(self.spark.read.parquet(path), columns)
-
     def read(self, partitions: Iterable[int] | None = None) -> DataFrame:
         """The rows of the given partitions, by default all."""
         rows = read_parquet(self.spark, self.path, self.schema)
@@ -101,7 +91,7 @@ class PartitionedTable:
     def replace(self, rows: DataFrame, partitions: Iterable[int] = ()) -> None:
         """Replace the partitions in ``rows``, and empty those of ``partitions`` that it lacks."""
         expected = [(partition,) for partition in partitions]
-        replace_partitions(rows.select(*self.schema.names), self.path, [self.column], expected)
+        replace_partitions(rows.select(*map(quoted, self.schema.names)), self.path, [self.column], expected)
 
     def clear(self, partitions: Iterable[int]) -> None:
         """Leave the partitions stored, but without rows."""

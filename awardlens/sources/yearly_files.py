@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from awardlens.parallel import run_together
-from awardlens.schema import YEAR
+from awardlens.schema import RAW_CONTRACTS, YEAR
 from awardlens.sources import files
 
 
@@ -28,9 +28,9 @@ def read_by_schema(spark: SparkSession, folder: str) -> dict[tuple[str, ...], Da
 
 
 def _read_entry(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """An entry with its columns in lower case. Without a year column, its name gives the year."""
+    """An entry with its usual columns in lower case. Without a year column, its name gives the year."""
     rows = spark.read.parquet(f"{folder}/{name}")
-    rows = rows.toDF(*(column.lower() for column in rows.columns))
+    rows = rows.toDF(*(column.lower() if column.lower() in RAW_CONTRACTS.names else column for column in rows.columns))
     if YEAR in rows.columns:
         return rows
     if not (year := re.search(r"(?<!\d)\d{4}(?!\d)", name)):

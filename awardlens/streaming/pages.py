@@ -15,8 +15,8 @@ from awardlens.operators.pages import (
 )
 from awardlens.parallel import run_together
 from awardlens.plans.cleaning import DEFAULT_OPTIONS, CleaningOptions, clean
-from awardlens.plans.refresh import AUDITED_PAGES, apply_fetches
-from awardlens.plans.store import Store
+from awardlens.plans.refresh import apply_fetches
+from awardlens.plans.store import AUDITED_PAGES, Store
 from awardlens.schema import EXTRA, LONG, PROVENANCE, RAW_CONTRACTS, YEAR, struct_of
 from awardlens.skew.joins import Lookup, as_lookup, join_lookup
 from awardlens.sources.partitioned import PartitionedTable, read_parquet
@@ -79,12 +79,12 @@ def refresh_and_clean(
         arrived = waiting.read([batch_id]).select(*AUDITED_PAGES.names)
         append_batch(arrived, batch_id, counts_path)
 
-        applied = store.applied_fetches.read().select("fetch_id")
+        applied = store.applied_pages.read().select("fetch_id").distinct()
         settled = read_batches(store.spark, counts_path, AUDITED_PAGES).join(applied, "fetch_id", "left_semi")
         known = waiting.read().select(*settled.columns).unionByName(settled)
         status = fetch_status(*(rows.join(arrived, "fetch_id", "left_semi") for rows in (runs, known)))
         usable = stash(status.where("usable"))
-        apply_fetches(store, usable, waiting.read())
+        apply_fetches(store, usable, waiting.read(), lambda _: waiting.read())
         _release(waiting, as_lookup(usable.select("fetch_id")))
         clean(store, rules_path, options=options)
 

@@ -3,6 +3,7 @@
 from datetime import date, datetime
 
 import pytest
+from pyspark.sql import functions as F
 
 from awardlens.operators.shares import term_totals
 from awardlens.operators.terms import Term
@@ -11,7 +12,7 @@ from awardlens.plans.cleaning import CleaningOptions, clean
 from awardlens.plans.store import Store
 from awardlens.queries.cleaning import recover_free_text_dates
 from awardlens.schema import RAW_CONTRACTS
-from awardlens.sources.partitioned import PartitionedTable
+from awardlens.sources.versioned import VersionedTable
 from tests.support import data_files, frame, plan_of, tuples, values, write_rules
 
 RAW = [
@@ -42,6 +43,16 @@ def test_normalizing_skips_absent_columns_and_passes_others_through(raw, tmp_pat
     assert figures == {"rows": 1, "dateofgrant": 1}
 
 
+def test_a_column_of_any_name_passes_through_every_stage(raw, tmp_path):
+    names = ["raw_contractors", "Raw_DateOfGrant", "Ref.No", "odd `name`"]
+    rows = raw.select("*", *(F.lit(name).alias(name) for name in names))
+    normalized = stages.write_normalized(rows, f"{tmp_path}/normalized").rows
+    merged = stages.write_merged(normalized, f"{tmp_path}/merged").rows
+    rules = write_rules(tmp_path / "rules", {"Drop": {"ContractId": 4, "ref.no": "Ref.No"}})
+    fixed = stages.write_fixed(merged, rules, f"{tmp_path}/fixed")
+    assert [[row[name] for name in names] for row in fixed.collect()] == [names] * 3
+
+
 def test_empty_input_still_gives_a_table_with_the_full_schema(spark, raw, tmp_path):
     stages.write_normalized(raw.limit(0), str(tmp_path))
     assert spark.read.parquet(str(tmp_path)).columns == RAW_CONTRACTS.names
@@ -100,10 +111,9 @@ def test_cleaning_fails_before_writing(spark, store, raw, tmp_path):
         clean(store, years=[2023, 2024])
     with pytest.raises(ValueError, match="colour"):
         clean(store, write_rules(tmp_path / "rules", {"Drop": {"Colour": 1}}))
-    raw.drop("service", "entityname", "grant_year").write.parquet(f"{store.raw.path}/grant_year=2026")
     with pytest.raises(KeyError, match="entityname, service"):
-        clean(store)
-    assert not store.merged.partitions()
+        store.load_raw(raw.drop("service", "entityname"))
+    assert store.catalog.version == 1 and not data_files(store.merged.path)
 
 
 def test_new_rules_for_one_year_leave_all_other_files_alone(store, tmp_path):
@@ -112,21 +122,22 @@ def test_new_rules_for_one_year_leave_all_other_files_alone(store, tmp_path):
     report = clean(store, write_rules(tmp_path / "rules", {"Drop": {"normalized_Contractors": "acme"}}), [2025])
     assert report.years == {"fixed": [2025]}
     assert values(store.cleaned(), "contractid") == [1, 2, 3]
-    assert all(path.startswith("fixed/grant_year=2025") for path in before ^ data_files(store.root))
+    changed = [path for path in before ^ data_files(store.root) if not path.startswith("_rules/")]
+    assert changed and all(path.startswith("fixed/") and "/grant_year=2025/" in path for path in changed)
 
 
 def test_a_half_written_stage_is_redone_and_a_finished_one_is_not(store, monkeypatch):
-    replace = PartitionedTable.replace
+    replace = VersionedTable.replace
 
     def stop_halfway(table, rows, partitions=()):
-        if table is not store.merged:
+        if table.name != "merged":
             return replace(table, rows, partitions)
         replace(table, rows.where("contractid = 1"), partitions)
         raise InterruptedError
 
     options = CleaningOptions(keep_normalized=True)
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
-        patch.setattr(PartitionedTable, "replace", stop_halfway)
+        patch.setattr(VersionedTable, "replace", stop_halfway)
         clean(store, options=options)
     assert clean(store, options=options).years == {"merged": [2024, 2025], "fixed": [2024, 2025]}
     assert values(store.cleaned(), "contractid") == [1, 2, 3, 4]

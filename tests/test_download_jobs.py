@@ -21,12 +21,15 @@ from awardlens.plans.ingest import import_yearly_files, ingest_pages, read_yearl
 from awardlens.plans.refresh import refresh_and_clean, refresh_raw
 from awardlens.plans.reports import period_folder, update_reports
 from awardlens.plans.store import Store
+from awardlens.queries import inputs
+from awardlens.queries.downloads_sql import REFRESH_RAW_TABLE
 from awardlens.schema import CONTRACTS, RAW_CONTRACTS, SEARCH_REQUESTS
 from awardlens.sources import files
 from awardlens.sources.landing import land_pages
-from awardlens.sources.partitioned import PartitionedTable
 from awardlens.sources.scratch import stash
+from awardlens.sources.versioned import VersionedTable
 from tests.support import (
+    assert_same_rows,
     data_files,
     fetch_pages,
     fetch_runs,
@@ -34,6 +37,7 @@ from tests.support import (
     page,
     record,
     recorded_writes,
+    run_sql,
     tuples,
     values,
     write_rules,
@@ -83,7 +87,7 @@ def test_yearly_files_of_differing_schemas_become_one_table(spark, tmp_path):
     rows, differences = read_yearly_files(spark, str(tmp_path))
     assert tuples(rows, "grant_year", "dateofgrant", "amounttopay", "fundid", "origin") == [
         (2004, datetime(2004, 11, 9, 11, 33, 20), Decimal("5.01"), None, "early"),
-        (2025, datetime(2025, 1, 2), 7, "3", "raw"),
+        (2025, datetime(2025, 1, 2), 7, 3, "raw"),
     ]
     assert differences["c_2004.parquet"]["dateofgrant"] == "bigint instead of string"
     assert differences["c_2025.parquet"]["service"] == "missing"
@@ -97,11 +101,11 @@ def test_a_fetch_replaces_only_the_days_it_covers_and_only_once(spark, store):
         {"fetch_id": 3, "date_from": "31/02"},
     )
     pages = fetch_pages(spark, page(1, 1, 1, record(20, "2024-09-01")), page(2, 1, 3), page(3, 1, 0))
-    untouched = store.raw.file_names()[2023]
+    untouched = store.raw.state()[2023]
     assert refresh_raw(store, runs, pages) == [2024]
     assert values(store.raw.read(), "contractid") == [1, 3, 4, 20]
-    assert store.raw.file_names()[2023] == untouched
-    skipped = spark.read.parquet(store.skipped_fetches)
+    assert store.raw.state()[2023] == untouched
+    skipped = store.skipped_fetches.read()
     assert tuples(skipped, "fetch_id", "valid", "complete") == [(2, True, False), (3, False, True)]
     assert refresh_raw(store, runs, pages) == []
 
@@ -122,9 +126,7 @@ def test_a_fetch_is_applied_again_when_it_gains_a_page_but_not_when_one_is_gone(
     assert values(store.raw.read(), "contractid") == [3, 4, 20, 21]
 
 
-@pytest.mark.parametrize(
-    ("owner", "step"), [(PartitionedTable, "clear"), (files, "move"), (PartitionedTable, "rewrite")]
-)
+@pytest.mark.parametrize(("owner", "step"), [(VersionedTable, "edit"), (files, "write_note"), (files, "move")])
 def test_a_stop_while_a_year_is_replaced_loses_and_doubles_nothing(spark, store, monkeypatch, owner, step):
     original = getattr(owner, step)
 
@@ -137,6 +139,8 @@ def test_a_stop_while_a_year_is_replaced_loses_and_doubles_nothing(spark, store,
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
         patch.setattr(owner, step, stop_afterwards)
         refresh_raw(store, runs, pages)
+    seen_by_readers = values(Store(spark, store.root).raw.read(), "contractid")
+    assert seen_by_readers == ([1, 3, 4, 20, 21] if step == "move" else [1, 2, 3, 4])
     refresh_raw(store, runs, pages)
     assert values(store.raw.read(), "contractid") == [1, 3, 4, 20, 21]
 
@@ -171,7 +175,7 @@ def test_further_fields_are_columns_that_rules_can_test_and_set(spark, tmp_path)
         refresh_and_clean(store, runs, pages, write_rules(tmp_path / "rules", {"Fix": fixes}))
         fixed = store.fixed.read()
         assert tuples(fixed, "contractid", "pconumber", "fundid", "ref_no", "latest", "source_page_no") == [
-            (1, "P-1", 3, "5", None, None),
+            (1, "P-1", 3, 5, None, None),
             (20, "P-2", 7, None, "new", "x"),
         ]
 
@@ -207,6 +211,16 @@ def test_replaced_fetches_are_archived_across_a_stop_and_come_back_with_a_late_r
     assert values(shelves.current(), "fetch_id") == [1, 1, 2, 3, 9] and shelves.archived().isEmpty()
 
 
+def test_a_refresh_gives_the_same_rows_without_the_archived_pages(spark, sample, tmp_path):
+    runs, pages = inputs.runs_and_pages(spark, sample)
+    shelves = PageShelves(spark, str(tmp_path))
+    shelves.add(pages)
+    shelves.retire(runs)
+    refresh_raw(store := inputs.raw_store(spark, sample), runs, shelves.current())
+    assert not shelves.archived().isEmpty()
+    assert_same_rows(tuples(store.raw.read(), *RAW_CONTRACTS.names, "fetch_id"), run_sql(sample, REFRESH_RAW_TABLE)[1])
+
+
 def test_a_refresh_cleans_and_reports_only_what_it_changed(spark, store):
     terms = [
         Term("2023", date(2023, 1, 1), date(2023, 12, 31)),
@@ -220,9 +234,9 @@ def test_a_refresh_cleans_and_reports_only_what_it_changed(spark, store):
     pages = fetch_pages(spark, page(1, 1, 1, record(20, "2010-09-01", Service="Obras")))
     refresh_raw(store, runs, pages)
     assert refresh_and_clean(store, runs, pages).years == {"merged": [2024], "fixed": [2024]}
-    with recorded_writes() as plans:
+    with recorded_writes(opened := set()):
         reports = update_reports(store, terms)
-    assert re.search(r"PartitionFilters: .*grant_year#\d+ = 2024", plans[0])
+    assert set(re.findall(r"/fixed/.*/grant_year=(\d+)", "\n".join(opened))) == {"2024"}
     assert tuples(reports, "term_name", "contract_ids") == [("2023", ["4"]), ("long ago", ["20"])]
     assert {path.split("/")[0] for path in before & data_files(store.reports)} == {f"period={period_folder('2023')}"}
 
