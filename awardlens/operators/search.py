@@ -7,6 +7,7 @@ from operator import and_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from awardlens.functions.binding import any_of
 from awardlens.functions.keys import lower_case
 from awardlens.operators.terms import grant_day
 from awardlens.schema import DATE_COLUMNS
@@ -18,7 +19,18 @@ RESULT_ORDER = ("dateofgrant", "contractid", "amounttopay", "contractors")
 
 _PAGING = ("request_id", "start_row", "page_length")
 # The filters that ask for equality, most selective first.
-_EXACT_FILTERS = ("contractnumber", "pconumber", "service", "fundid", "entityid", "servicegroup", "contractingformid")
+_EXACT_FILTERS = (
+    "contractnumber",
+    "pconumber",
+    "contractors",
+    "service",
+    "fundid",
+    "entityid",
+    "servicegroup",
+    "contractingformid",
+)
+# Up to this many requests are given to the scan one by one, so that Bloom filters can act on their values.
+_PUSHED_REQUESTS = 64
 # The filters that bound a column from below and from above, both inclusive.
 _FLOORS = {"dateofgrantfrom": "dateofgrant", "effectivedatefrom": "effectivedatefrom", "amountfrom": "amounttopay"}
 _CEILINGS = {"dateofgrantto": "dateofgrant", "effectivedateto": "effectivedateto", "amountto": "amounttopay"}
@@ -66,10 +78,10 @@ def matches(rows: DataFrame, requests: DataFrame, *carried: str) -> DataFrame:
     """
     kinds = _kinds_of_request(requests)
     exact = [column for column in _EXACT_FILTERS if any(column in kind for kind in kinds)]
-    possible = [_meets(rows, {name: tuple(map(F.lit, ends)) for name, ends in kind.items()}) for kind in kinds]
+    possible = [_meets(rows, {name: _literals(*ends) for name, ends in kind.items()}) for kind in kinds]
     own_year = F.coalesce(_year_slot(F.year(grant_day(rows))), F.lit(_YEAR_SLOTS))
     own_slots = [*(_slot(column, F.col(column)) for column in exact), _slot("year", own_year)]
-    probes = rows.where(_any_of(possible)).withColumn("_slot", F.explode(F.array(*own_slots)))
+    probes = rows.where(any_of(possible)).withColumn("_slot", F.explode(F.array(*own_slots)))
     met = join_lookup(probes, as_lookup(_filed(requests, exact)), ["_slot"])
     for name in sorted(set(chain(*kinds))):
         wanted = F.col(f"wants_{name}")
@@ -80,13 +92,23 @@ def matches(rows: DataFrame, requests: DataFrame, *carried: str) -> DataFrame:
 
 
 def _kinds_of_request(requests: DataFrame) -> list[dict[str, tuple]]:
-    """For each set of filters that some requests use: the least and greatest value that they give each."""
+    """For each set of filters that some requests use: the least and greatest value that they give each.
+
+    Few requests are each a kind of their own.
+    """
     names = [name for name in (*_EXACT_FILTERS, *_FLOORS, *_CEILINGS) if name in requests.columns]
+    if len(few := requests.select(*names).limit(_PUSHED_REQUESTS + 1).collect()) <= _PUSHED_REQUESTS:
+        return [{name: (value, value) for name, value in zip(names, own) if value is not None} for own in few]
     ends = (F.struct(F.min(name), F.max(name)).alias(name) for name in names)
     kinds = requests.groupBy(*map(F.isnull, names)).agg(*ends).collect()
     return [{name: kind[name] for name in names if kind[name][0] is not None} for kind in kinds]
 
 
+def _literals(least: object, greatest: object) -> tuple[Column, Column]:
+    first = F.lit(least)
+    return first, first if least == greatest else F.lit(greatest)
+
+
 def _meets(rows: DataFrame, filters: dict[str, tuple[Column, Column]]) -> Column:
     """Whether a row could meet each filter for some value between the two given."""
 
@@ -98,7 +120,9 @@ def _meets(rows: DataFrame, filters: dict[str, tuple[Column, Column]]) -> Column
     def test(name: str, least: Column, greatest: Column) -> Column:
         if name in _FLOORS:
             return cell(_FLOORS[name]) >= least
-        return cell(_CEILINGS[name]) <= greatest if name in _CEILINGS else cell(name).between(least, greatest)
+        if name in _CEILINGS:
+            return cell(_CEILINGS[name]) <= greatest
+        return cell(name) == least if least is greatest else cell(name).between(least, greatest)
 
     return reduce(and_, (test(name, *ends) for name, ends in filters.items()), F.lit(True))
 
@@ -108,14 +132,7 @@ def _on_days(rows: DataFrame, days: list[int]) -> Column:
     granted, dated = grant_day(rows), [day for day in days if day != _NO_DAY]
     gaps = sorted(sorted(pairwise(dated), key=lambda gap: gap[0] - gap[1])[: _DAY_RANGES - 1])
     ends = [F.date_from_unix_date(F.lit(day)) for day in chain(dated[:1], *gaps, dated[-1:])]
-    return _any_of([*map(granted.between, ends[::2], ends[1::2]), granted.isNull() & F.lit(_NO_DAY in days)])
-
-
-def _any_of(tests: list[Column]) -> Column:
-    """Their disjunction as a balanced tree, which stays shallow for thousands."""
-    if len(tests) > 1:
-        return _any_of(tests[::2]) | _any_of(tests[1::2])
-    return tests[0] if tests else F.lit(False)
+    return any_of([*map(granted.between, ends[::2], ends[1::2]), granted.isNull() & F.lit(_NO_DAY in days)])
 
 
 def _slot(kind: str, value: Column) -> Column:

@@ -68,6 +68,6 @@ def test_a_search_pushes_its_bounds_into_the_first_scan_and_its_days_into_the_se
     requests = [{"request_id": number, "start_row": 0, "page_length": 1, **own} for number, own in enumerate(wanted)]
     with recorded_writes() as plans:
         found = search(inputs.contracts(spark, data_dir), frame(spark, SEARCH_REQUESTS, requests))
-    assert re.search(r"PushedFilters: .*LessThanOrEqual\(entityid,1\)", plans[-1])
+    assert re.search(r"PushedFilters: .*EqualTo\(entityid,1\)", plans[-1])
     assert re.search(r"PushedFilters: .*GreaterThanOrEqual\(amounttopay,1000000000", plans[-1])
     assert f"GreaterThanOrEqual(dateofgrant,{found.where('request_id = 0').first().dateofgrant:%F}" in plan_of(found)
