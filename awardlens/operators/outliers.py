@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from awardlens.operators.spellings import key_of
 from awardlens.schema import YEAR
 from awardlens.skew.joins import GROUP_LIMIT, Lookup, as_lookup, join_lookup
-from awardlens.skew.medians import median_and_mad
+from awardlens.skew.medians import median_and_mad, weighted_median_and_mad
 from awardlens.sources.scratch import stash
 
 # Scales a MAD to the standard deviation of normally distributed amounts.
@@ -49,6 +49,11 @@ class OutlierCheck:
         """Count, exact median, MAD and scaled MAD of each group that has enough rows."""
         return self._with_enough_rows(median_and_mad(amounts, keys, self.group_limit), keys)
 
+    def weighted_stats(self, amounts: DataFrame, keys: Sequence[str] = BY_CONTRACTOR) -> DataFrame:
+        """:meth:`stats` of stored amounts that each stand for ``weight`` rows."""
+        weights = amounts.select(*keys, "amount", "weight")
+        return self._with_enough_rows(weighted_median_and_mad(weights, keys, self.group_limit), keys)
+
     def approximate_stats(
         self, amounts: DataFrame, keys: Sequence[str] = BY_CONTRACTOR, accuracy: int = 1000
     ) -> DataFrame:
