@@ -8,14 +8,17 @@ from pyspark.sql import SparkSession
 
 from awardlens.operators.outliers import STANDARD_CHECK, OutlierCheck
 from awardlens.operators.terms import GOVERNOR_TERMS, load_terms
-from awardlens.plans import outliers, refresh, reports
+from awardlens.plans import layout, outliers, reports
 from awardlens.plans.cleaning import CleaningOptions, clean
+from awardlens.plans.daily import run_daily
 from awardlens.plans.ingest import import_yearly_files
+from awardlens.plans.outlier_board import OutlierBoard
+from awardlens.plans.searching import SearchableTable
 from awardlens.plans.store import Store
-from awardlens.schema import DIMENSIONS, FETCH_RUNS
+from awardlens.schema import DIMENSIONS, FETCH_RUNS, FURTHER_COLUMNS, SEARCH_REQUESTS, struct_of
 from awardlens.session import build_session
-from awardlens.sources.landing import read_pages
-from awardlens.sources.partitioned import PartitionedTable
+from awardlens.sources.scratch import scope
+from awardlens.sources.versioned import VersionedTable
 from awardlens.streaming import pages as page_jobs
 from awardlens.streaming.runner import page_stream
 
@@ -32,13 +35,13 @@ def _clean(store: Store, args: Namespace) -> None:
 
 
 def _refresh(store: Store, args: Namespace) -> None:
-    """Merge landed downloads into the raw table, then clean what changed."""
+    """Merge newly landed downloads into the raw table, and clean the rows that this changes."""
     runs, options = store.spark.read.schema(FETCH_RUNS).parquet(args.runs), _cleaning_options(args)
     if args.checkpoint:
         pages = page_stream(store.spark, args.landing)
         page_jobs.refresh_and_clean(pages, runs, store, args.checkpoint, args.rules, options)
     else:
-        refresh.refresh_and_clean(store, runs, read_pages(store.spark, args.landing), args.rules, options)
+        run_daily(store, runs, args.landing, args.rules, options, args.run_no)
 
 
 def _outliers(store: Store, args: Namespace) -> None:
@@ -46,7 +49,10 @@ def _outliers(store: Store, args: Namespace) -> None:
     table = store.fixed if args.corrected else store.merged
     rows = table.read(_stored_years(table))
     check = OutlierCheck(args.floor, args.min_rows, args.threshold)
-    outliers.find_outliers(rows, store.outliers, check)
+    if args.changes:
+        OutlierBoard(table, check).update().write.parquet(args.changes)
+    else:
+        outliers.find_outliers(rows, store.outliers, check)
     if args.propose:
         outliers.write_fix_proposals(rows, args.propose, check)
 
@@ -64,7 +70,33 @@ def _report(store: Store, args: Namespace) -> None:
         reports.update_reports(store, terms, with_ids=not args.no_ids)
 
 
-def _stored_years(table: PartitionedTable) -> list[int]:
+def _search(store: Store, args: Namespace) -> None:
+    """Answer a table of searches from the fixed table, after indexing any new contractor names."""
+    _stored_years(store.fixed)
+    table = SearchableTable(store.fixed)
+    table.update_index()
+    requests = store.spark.read.schema(struct_of(SEARCH_REQUESTS, FURTHER_COLUMNS)).parquet(args.requests)
+    table.search(requests).write.parquet(args.output)
+
+
+def _export(store: Store, args: Namespace) -> None:
+    """Copy one version of a table into a plain, partitioned Parquet folder."""
+    table = getattr(Store(store.spark, store.root, args.version or store.catalog.version), args.table)
+    table.read(_stored_years(table)).write.partitionBy(table.column).parquet(args.output)
+
+
+def _compact(store: Store, args: Namespace) -> None:
+    """Rewrite years clustered by day, without the masks and small files of daily runs."""
+    layout.compact(store, args.years or _stored_years(store.raw))
+
+
+def _unused(store: Store, args: Namespace) -> None:
+    """Print the data files that the latest versions do not need. Nothing is removed."""
+    for path in store.catalog.unused_files(args.keep):
+        print(path)
+
+
+def _stored_years(table: VersionedTable) -> list[int]:
     """A table's years. Having none is an error here, as it most likely means a mistyped folder."""
     if not (years := table.partitions()):
         raise FileNotFoundError(f"No years are stored in {table.path}")
@@ -107,7 +139,9 @@ def _parser() -> ArgumentParser:
     command = cleaning_job("refresh", _refresh)
     command.add_argument("--landing", required=True, help="the folder of landed result pages")
     command.add_argument("--runs", required=True, help="the Parquet table of downloads")
-    command.add_argument("--checkpoint", help="read only new pages, as a stream that saves its progress here")
+    mode = command.add_mutually_exclusive_group()
+    mode.add_argument("--run-no", type=int, help="this run's number in the feed of changes; by default the next")
+    mode.add_argument("--checkpoint", help="run as a stream that saves its progress here")
 
     command = job("outliers", _outliers)
     command.add_argument("--corrected", action="store_true", help="score the fixed instead of the merged table")
@@ -115,6 +149,7 @@ def _parser() -> ArgumentParser:
     command.add_argument("--min-rows", type=int, default=STANDARD_CHECK.min_rows)
     command.add_argument("--threshold", type=float, default=STANDARD_CHECK.threshold)
     command.add_argument("--propose", help="a new folder for draft rules against thousandfold amounts")
+    command.add_argument("--changes", help="score only changed contractors; a new folder for each flag's status")
 
     command = job("report", _report)
     command.add_argument("--terms-table", help="a Parquet table of terms to use instead of the governors'")
@@ -122,6 +157,18 @@ def _parser() -> ArgumentParser:
     command.add_argument("--dimensions", nargs="+", choices=DIMENSIONS, type=str.lower)
     command.add_argument("--no-ids", action="store_true", help="leave out the lists of contract ids")
     command.add_argument("--publish", help="write the reports with Spanish labels to this folder instead")
+
+    command = job("search", _search)
+    command.add_argument("requests", help="a Parquet table of searches")
+    command.add_argument("output", help="a new folder for their pages of results")
+
+    command = job("export", _export)
+    command.add_argument("output", help="a new folder")
+    command.add_argument("--table", choices=["raw", "merged", "fixed", "feed"], default="fixed")
+    command.add_argument("--version", type=int, help="by default the latest")
+
+    job("compact", _compact).add_argument("--years", type=int, nargs="+")
+    job("unused", _unused).add_argument("--keep", type=int, default=30, help="the versions that must stay readable")
     return parser
 
 
@@ -130,4 +177,5 @@ def main(argv: Sequence[str] | None = None) -> None:
     args = _parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("awardlens").setLevel(logging.INFO)
-    args.run(Store(SparkSession.getActiveSession() or build_session(), args.store), args)
+    with scope():
+        args.run(Store(SparkSession.getActiveSession() or build_session(), args.store), args)

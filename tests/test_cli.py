@@ -14,7 +14,7 @@ from tests.support import fetch_pages, fetch_runs, in_file_order, page, record,
 
 
 @pytest.mark.parametrize("as_stream", [False, True])
-def test_import_clean_flag_correct_refresh_and_report(spark, tmp_path, as_stream):
+def test_import_clean_flag_correct_refresh_and_report(spark, tmp_path, capsys, as_stream):
     folders = ("store", "files", "rules", "landing", "runs")
     store, files, rules, landing, runs = (str(tmp_path / name) for name in folders)
     year = {
@@ -34,16 +34,39 @@ def test_import_clean_flag_correct_refresh_and_report(spark, tmp_path, as_stream
     main(["outliers", store, "--propose", rules])
     checkpoint = ["--checkpoint", str(tmp_path / "checkpoint")] if as_stream else []
     main(["refresh", store, "--landing", landing, "--runs", runs, "--rules", rules, *checkpoint])
+    if not as_stream:
+        main(["compact", store])
+    main(["export", store, f"{tmp_path}/fixed"])
     main(["report", store, "--no-ids"])
     main(["report", store, "--terms", "Pierluisi", "--dimensions", "Contractors", "--publish", str(tmp_path / "out")])
 
     report = tmp_path / "out" / f"period={period_folder('Pierluisi')}" / "report_name=Combined_by_Contractors"
     (line,) = in_file_order(report).to_pylist()
     assert (line["Contratista"], line["Cuantía Total"], line["Contratos Unicos"]) == ("Acme", 85005, 5)
-    assert tuples(spark.read.parquet(f"{store}/fixed").where("contractid = 1"), "fundid") == [(7,)]
+    assert tuples(spark.read.parquet(f"{tmp_path}/fixed").where("contractid = 1"), "fundid") == [(7,)]
     assert tuples(spark.read.parquet(f"{store}/reports"), "term_name", "amount") == [("Pierluisi", 85005)]
     figures = json.loads(Path(store, "outliers", "_last_run.json").read_text())
     assert figures == {"scanned_rows": 4, "contractors_with_stats": 1, "flagged_rows": 1}
+    main(["unused", store, "--keep", "1"])
+    assert as_stream or f"{store}/fixed/" in capsys.readouterr().out
+
+
+def test_search_flag_changes_and_export_an_earlier_version(spark, tmp_path):
+    store, files = str(tmp_path / "store"), tmp_path / "files"
+    files.mkdir()
+    for amounts in ([1e4], [1e4, 2e4, 3e4, 9e6]):
+        year = {"Contractors": ["Acme Builders"] * len(amounts), "AmountToPay": amounts}
+        pq.write_table(pa.table(year), files / "contracts_2024.parquet")
+        main(["import", store, str(files)])
+    main(["clean", store, "--no-rules"])
+    paging = {name: pa.array([number], pa.int32()) for name, number in [("start_row", 3), ("page_length", 5)]}
+    pq.write_table(pa.table({"request_id": [1], "contractorname": ["E BUILD"], **paging}), tmp_path / "requests")
+    main(["search", store, f"{tmp_path}/requests", f"{tmp_path}/found"])
+    main(["outliers", store, "--changes", f"{tmp_path}/flags"])
+    main(["export", store, f"{tmp_path}/first", "--table", "raw", "--version", "1"])
+    assert tuples(spark.read.parquet(f"{tmp_path}/found"), "hit_no", "amounttopay") == [(4, 9_000_000)]
+    assert tuples(spark.read.parquet(f"{tmp_path}/flags"), "status", "amounttopay") == [("new", 9_000_000)]
+    assert tuples(spark.read.parquet(f"{tmp_path}/first"), "amounttopay", "grant_year") == [(10_000, 2024)]
 
 
 @pytest.mark.parametrize("job", [["clean", "--no-rules"], ["outliers"], ["report"]])
