@@ -47,9 +47,9 @@ def _holds(types: dict[str, str]) -> str:
     return f"(len(list_filter(s.tests, lambda test: CASE test[1] {tests} END)) = len(s.tests))"
 
 
-def _states(rows: str, rule_files: str = "rule_files", **further: str) -> str:
+def _states(rows: str, rule_files: str = "rule_files", only: str = "true", **further: str) -> str:
     """The tables ``steps`` and ``states``: every surviving row after each number of steps ``done``."""
-    holds = _holds(_TYPES | further)
+    holds = f"({only} AND {_holds(_TYPES | further)})"
     assign = ", ".join(
         f"CASE WHEN s.target = '{name}' AND {holds} THEN try_cast(s.new_value AS {kind}) ELSE r.{name} END AS {name}"
         for name, kind in (_TYPES | further).items()
@@ -62,9 +62,12 @@ def _states(rows: str, rule_files: str = "rule_files", **further: str) -> str:
             WHERE s.rule_kind = 'Fix' OR NOT {holds})"""
 
 
-def corrected(rows: str, rule_files: str = "rule_files", **further: str) -> str:
-    """The rows after the rules, which may also name the ``further`` columns of the given types."""
-    states = _states(rows, rule_files, **further)
+def corrected(rows: str, rule_files: str = "rule_files", only: str = "true", **further: str) -> str:
+    """The rows after the rules, which may also name the ``further`` columns of the given types.
+
+    A step ``s`` acts on a row ``r`` ``only`` if that condition holds.
+    """
+    states = _states(rows, rule_files, only, **further)
     return f"({states} SELECT * EXCLUDE (done) FROM states WHERE done = (SELECT count(*) FROM steps))"
 
 

@@ -13,6 +13,7 @@ from awardlens.operators.refresh import contract_changes
 from awardlens.operators.search import search, search_unpaged
 from awardlens.plans import ingest, refresh
 from awardlens.plans.archive import PageShelves
+from awardlens.plans.searching import SearchableTable
 from awardlens.queries import inputs
 from awardlens.schema import FURTHER_COLUMNS, RAW_CONTRACTS, SEARCH_REQUESTS, YEAR, struct_of
 from awardlens.sources.partitioned import write_table
@@ -107,6 +108,12 @@ def search_contracts(spark: SparkSession, data_dir: str) -> DataFrame:
     return search(inputs.contracts(spark, data_dir), read_table(spark, data_dir, "search_requests"))
 
 
+def search_indexed_contracts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The saved searches, answered from files clustered by day, with Bloom filters and an index of names."""
+    table = SearchableTable.create(inputs.contracts(spark, data_dir), new_folder(spark, "searchable"))
+    return table.search(read_table(spark, data_dir, "search_requests"))
+
+
 def search_by_fund_and_filing(
     spark: SparkSession, data_dir: str, requests: Sequence[dict] = FUND_AND_FILING_SEARCHES
 ) -> DataFrame:

@@ -11,7 +11,7 @@ PAGES = """(
         CASE WHEN page IS NOT NULL THEN coalesce(json_array_length(page, '$.data'), 0)::BIGINT END AS items
     FROM (SELECT DISTINCT fetch_id, page_no, body FROM fetch_pages))"""
 
-_RECORDS = f"""(
+RECORDS = f"""(
     SELECT * FROM (
         SELECT fetch_id, page_no, grant_year, generate_subscripts(json_extract(page, '$.data[*]'), 1)::INT AS item_no,
             unnest(json_extract(page, '$.data[*]')) AS item
@@ -38,7 +38,7 @@ _FETCHED = f"""(
         item ->> 'EffectiveDateFrom' AS effectivedatefrom, item ->> 'EffectiveDateTo' AS effectivedateto,
         item ->> 'CancellationDate' AS cancellationdate, {_JSON_AMOUNT} AS amounttopay, grant_year,
         item ->> 'PCONumber' AS pconumber, {_id("FundId")} AS fundid, {_id("ContractingFormId")} AS contractingformid
-    FROM {_RECORDS})"""
+    FROM {RECORDS})"""
 _FURTHER = ", ".join(FURTHER_COLUMNS.names)
 _RAW_COLUMNS = ", ".join(RAW_CONTRACTS.names)
 
@@ -107,11 +107,11 @@ PAGE_FIELD_INVENTORY = f"""
         count(*) AS records, year_records
     FROM (SELECT grant_year, year_records, unnest(json_keys(item)) AS field_name,
               unnest(json_type(item, '$.*')) AS kind
-          FROM (SELECT *, count(*) OVER (PARTITION BY grant_year) AS year_records FROM {_RECORDS}))
+          FROM (SELECT *, count(*) OVER (PARTITION BY grant_year) AS year_records FROM {RECORDS}))
     GROUP BY ALL"""
 
 # The usable fetches, and every row with the turn that brings it and the one, if any, that removes it.
-_LIVES = f"""
+LIVES = f"""
     WITH usable AS MATERIALIZED (SELECT * FROM {_VALID_FETCHES} WHERE complete),
     candidates AS (
         SELECT *, 0 AS turn FROM raw_contracts
@@ -122,14 +122,14 @@ _LIVES = f"""
                    AND u.turn > c.turn AND c.day BETWEEN u.window_from AND u.window_to) AS removed
         FROM (SELECT *, {timestamp("dateofgrant")}::DATE AS day FROM candidates) c)"""
 
-REFRESH_RAW_TABLE = f"{_LIVES} SELECT {_RAW_COLUMNS}, fetch_id FROM lives WHERE removed IS NULL"
+REFRESH_RAW_TABLE = f"{LIVES} SELECT {_RAW_COLUMNS}, fetch_id FROM lives WHERE removed IS NULL"
 
 # The refreshed and the early rows, normalized, with their further columns.
 ALL_YEARS_REFRESHED = f"""(
-    SELECT * FROM {normalized(f"({_LIVES} SELECT {_RAW_COLUMNS}, {_FURTHER} FROM lives WHERE removed IS NULL)")}
+    SELECT * FROM {normalized(f"({LIVES} SELECT {_RAW_COLUMNS}, {_FURTHER} FROM lives WHERE removed IS NULL)")}
     UNION ALL BY NAME SELECT * EXCLUDE (origin) FROM ({UNION_YEAR_SCHEMAS}) WHERE origin = 'early')"""
 
-CONTRACT_VERSION_HISTORY = f"""{_LIVES},
+CONTRACT_VERSION_HISTORY = f"""{LIVES},
     states AS (
         SELECT contractid, s.turn, count(*) FILTER (counts) AS row_count, {money(only="counts")} AS amount,
             bool_or(counts AND {timestamp("cancellationdate")} IS NOT NULL) AS cancelled
@@ -147,7 +147,7 @@ CONTRACT_VERSION_HISTORY = f"""{_LIVES},
     FROM versions LEFT JOIN usable USING (turn) LEFT JOIN fetch_runs USING (fetch_id)
     WINDOW later AS (PARTITION BY contractid ORDER BY turn)"""
 
-RETIRE_SUPERSEDED_FETCHES = f"""{_LIVES},
+RETIRE_SUPERSEDED_FETCHES = f"""{LIVES},
     days AS (
         SELECT arg_max(fetch_id, turn) AS fetch_id
         FROM (SELECT *, unnest(generate_series(window_from, window_to, INTERVAL 1 DAY)) AS day FROM usable)
@@ -201,3 +201,5 @@ SEARCH_CONTRACTS = """
         AND (q.amountfrom IS NULL OR c.amounttopay >= q.amountfrom)
         AND (q.amountto IS NULL OR c.amounttopay <= q.amountto)
     QUALIFY hit_no > q.start_row AND hit_no <= q.start_row::BIGINT + q.page_length"""
+
+SEARCH_INDEXED_CONTRACTS = SEARCH_CONTRACTS

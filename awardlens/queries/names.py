@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from awardlens.operators import identities, networks, spellings
 from awardlens.plans import stages
+from awardlens.plans.searching import ContractorIndex
 from awardlens.queries import inputs
 from awardlens.sources.scratch import new_folder
 from awardlens.sources.tables import read_as_stored
@@ -65,3 +66,10 @@ def near_duplicate_contractors(spark: SparkSession, data_dir: str) -> DataFrame:
 def link_contractor_identities(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each contractor label with the firm, or set of firms, that it stands for."""
     return identities.link_identities(inputs.contracts(spark, data_dir))
+
+
+def screen_watched_contractors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The awards, joint ones too, of every contractor that reviewers had to fix or drop a contract of."""
+    index = ContractorIndex.create(inputs.contracts(spark, data_dir), new_folder(spark, "contractor-index"))
+    corrected = inputs.decisions(spark, data_dir).where("verdict IN ('fix', 'drop')")
+    return index.screen(corrected.selectExpr("normalized_contractors AS watched_name"))

@@ -1,6 +1,6 @@
 """What the name queries return, in DuckDB SQL."""
 
-from awardlens.queries.common_sql import components, key, keyed, merged, parties, stacked
+from awardlens.queries.common_sql import components, key, keyed, merged, money, parties, stacked
 from awardlens.schema import CONTRACTS, NAME_COLUMNS
 
 ADD_MATCH_KEYS = f"SELECT * FROM {keyed()}"
@@ -76,3 +76,11 @@ NEAR_DUPLICATE_CONTRACTORS = f"""
         first_value(contractor) OVER (PARTITION BY root ORDER BY row_count DESC, contractor) AS representative,
         count(*) OVER (PARTITION BY root) AS group_size, row_count
     FROM names JOIN {components("pairs")} ON node = contractor"""
+
+SCREEN_WATCHED_CONTRACTORS = f"""
+    SELECT watched_name, contractor, watched_name = contractor AS whole_name, row_count, amount, contracts
+    FROM (SELECT DISTINCT normalized_contractors AS watched_name FROM review_decisions
+          WHERE verdict IN ('fix', 'drop') AND normalized_contractors <> '')
+    JOIN (SELECT {key("contractors")} AS contractor, count(*) AS row_count, {money()} AS amount,
+              count(DISTINCT contractid) AS contracts
+          FROM contract_rows GROUP BY ALL) ON contains(contractor, watched_name)"""

@@ -8,7 +8,7 @@ import pytest
 
 from tests.support import assert_same_rows, plan_of, recorded_writes, run_sql, tuples
 
-MODULES = ("downloads", "cleaning", "names", "corrections", "amounts", "reports", "streams")
+MODULES = ("downloads", "cleaning", "names", "corrections", "amounts", "reports", "updates", "streams")
 FORBIDDEN_IN_PLANS = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython")
 # One query for each place that joins a lookup of unknown size.
 JOINING_QUERIES = (
@@ -20,6 +20,10 @@ JOINING_QUERIES = (
     "outlier_review_queue",
     "outliers_after_review",
     "contractor_concentration",
+    "refresh_spelling_votes",
+    "refresh_outlier_flags",
+    "patch_corrections",
+    "screen_watched_contractors",
 )
 
 
