@@ -8,6 +8,8 @@ _STEPS = 400
 _LEARNING_RATE = 0.15
 _MOMENTUM = 0.9
 _SCALE_MEMORY = 0.99
+# The standard errors by which an estimated prior is raised.
+_PRIOR_MARGIN = 2.0
 
 
 class SparseRows(NamedTuple):
@@ -36,23 +38,41 @@ def negative_risk(scores: np.ndarray, positive: np.ndarray, prior: float) -> flo
     return scores[~positive].mean() - prior * scores[positive].mean()
 
 
-def fit(examples: SparseRows, positive: np.ndarray, prior: float, penalties: np.ndarray) -> tuple[np.ndarray, float]:
-    """Non-negative weights, each under its own L1 penalty, and a bias.
+def estimate_prior(evidence: np.ndarray, positive: np.ndarray) -> float:
+    """The share of positives among the unlabelled examples, by the best bin (after Garg et al., 2021).
+
+    Above any level of evidence, the unlabelled examples' share is the prior times the positives'
+    share, plus what negatives add. So their ratio bounds the prior. Each ratio is raised by its
+    uncertainty, as too low a prior makes a model give up positives, and the least is taken.
+    """
+    own, others = np.sort(evidence[positive]), np.sort(evidence[~positive])
+    hits, other_hits = (len(side) - side.searchsorted(own) for side in (own, others))
+    ratios = (other_hits + 1) / len(others) / (hits / len(own))
+    errors = np.sqrt(1 / hits + 1 / (other_hits + 1))
+    return float(min(np.min(ratios * np.exp(_PRIOR_MARGIN * errors)), 1))
+
 
-    They minimise the positives' logistic loss, weighted by the prior, plus :func:`negative_risk`.
-    A true risk cannot be negative. An estimate that is shows that the model has begun to learn the
+def risk_gradient(examples: SparseRows, positive: np.ndarray, prior: float, parameters: np.ndarray) -> np.ndarray:
+    """The gradient, by the weights and lastly the bias, of what a step should lower.
+
+    That is the positives' logistic loss, weighted by the prior, plus :func:`negative_risk`. A true
+    risk cannot be negative. An estimate that is shows that the model has begun to learn the
     positives by heart, and the step then only pushes that estimate back up.
     """
     on_positive = positive * (prior / positive.sum())
-    on_negative = ~positive / (~positive).sum() - on_positive
+    scores = sigmoid(examples.times(parameters) + parameters[-1])
+    slopes = (~positive / (~positive).sum() - on_positive) * scores * (1 - scores)
+    slopes = slopes + on_positive * (scores - 1) if negative_risk(scores, positive, prior) >= 0 else -slopes
+    by_weight = np.bincount(examples.columns, examples.values * slopes[examples.rows], len(parameters) - 1)
+    return np.append(by_weight, slopes.sum())
+
+
+def fit(examples: SparseRows, positive: np.ndarray, prior: float, penalties: np.ndarray) -> tuple[np.ndarray, float]:
+    """Non-negative weights, each under its own L1 penalty, and a bias, by following :func:`risk_gradient`."""
     parameters = np.append(np.zeros(len(penalties)), np.log(prior / (1 - prior)))
     mean, scale = np.zeros_like(parameters), np.zeros_like(parameters)
     for step in range(1, _STEPS + 1):
-        scores = sigmoid(examples.times(parameters) + parameters[-1])
-        slopes = on_negative * scores * (1 - scores)
-        slopes = slopes + on_positive * (scores - 1) if negative_risk(scores, positive, prior) >= 0 else -slopes
-        by_weight = np.bincount(examples.columns, examples.values * slopes[examples.rows], len(penalties))
-        gradient = np.append(by_weight + penalties, slopes.sum())
+        gradient = risk_gradient(examples, positive, prior, parameters) + np.append(penalties, 0)
         # Adam's step (Kingma and Ba, 2015), with a rate that falls to zero.
         mean += (1 - _MOMENTUM) * (gradient - mean)
         scale += (1 - _SCALE_MEMORY) * (gradient**2 - scale)

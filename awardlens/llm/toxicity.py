@@ -1,12 +1,13 @@
 """A toxicity classifier learned from confirmed toxic documents and the unlabelled corpus.
 
 Moderation yields examples of what is toxic, but rarely a fair sample of what is not. So the model
-is fitted by positive-unlabelled learning, and needs only to be told how common toxic text is. Its
-features are words and their beginnings and ends, which also catch forms that no example had.
+is fitted by positive-unlabelled learning, and even how common toxic text is can be estimated from
+these two. Its features are words and their beginnings and ends, which also catch forms that no
+example had. A text is as toxic as its worst window, so length neither hides nor adds evidence.
 """
 
 import string
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -23,19 +24,16 @@ from awardlens.llm.words import Words
 from awardlens.sources.scratch import scope, stash_and_measure
 
 THRESHOLD = 0.3
-# The bounds of the training sample and of the model. No more values than their product are collected.
+# The bounds of the training sample. Of each text, the features of one window are collected.
 MAX_POSITIVES = 4_000
 MAX_UNLABELLED = 16_000
-MAX_FEATURES = 1_000
+# Windows overlap by half, so a passage of half as many words always lies whole in one.
+WINDOW_WORDS = 100
 
 _AFFIX_LETTERS = 4
-# In a longer text a feature counts by its rate per this many words, so length alone raises no score.
-_FULL_WEIGHT_WORDS = 100
 # The log-likelihood ratio by which a feature must be commoner in toxic text, and the price of doubt.
 _MIN_EVIDENCE = 3.0
 _PENALTY = 0.01
-# Under too low a prior the model must give up some toxic texts, so it is raised by this many standard errors.
-_PRIOR_MARGIN = 1.5
 _PRIOR_RANGE = (1e-4, 1 - 1e-4)
 
 
@@ -48,57 +46,65 @@ class ToxicityModel:
     bias: float
 
     def scores(self, texts: pa.Array) -> np.ndarray:
-        margins = [_feature_rows(texts[span], self.features).times(self.weights) for span in tasks.text_spans(texts)]
-        return pu_learning.sigmoid(np.concatenate([[], *margins]) + self.bias)
+        worst = (_worst_windows(texts[span], self.features, self.weights) for span in tasks.text_spans(texts))
+        return pu_learning.sigmoid(np.concatenate([[], *(rows.times(self.weights) for rows in worst)]) + self.bias)
 
 
 def train(
     positives: DataFrame,
     unlabelled: DataFrame,
-    prior: float,
+    prior: float | None = None,
     max_positives: int = MAX_POSITIVES,
     max_unlabelled: int = MAX_UNLABELLED,
-    max_features: int = MAX_FEATURES,
 ) -> ToxicityModel:
     """Fit on the ``text`` of toxic rows, and of unlabelled ones of which the share ``prior`` is toxic.
 
-    Each side is sampled by the hash of its distinct texts, so copies count once and the model does
-    not depend on the order of rows. If a side is empty, every text scores the prior.
+    By default that share is estimated from the texts. Each side is sampled by the hash of its
+    distinct texts, so copies count once and the model does not depend on the order of rows. If a
+    side is empty, or no feature tells the two apart, every text scores the prior, or else nearly 0.
     """
-    prior = float(np.clip(prior, *_PRIOR_RANGE))
     sample = _sample(positives, max_positives, True).union(_sample(unlabelled, max_unlabelled, False))
     with scope():
         sample, sizes = stash_and_measure(sample, toxic=F.count_if("positive"), other=F.count_if(~F.col("positive")))
-        if not all(sizes.values()):
+        if not (evidence := all(sizes.values()) and _telling_features(sample, sizes["toxic"], sizes["other"])):
+            prior = np.clip(prior or 0, *_PRIOR_RANGE)
             return ToxicityModel((), np.zeros(0), float(np.log(prior / (1 - prior))))
-        features = _telling_features(sample, sizes["toxic"], sizes["other"], max_features)
         schema = "key long, positive boolean, columns array<int>, values array<float>"
-        rows = map_batches(sample, _vectorize, schema, tuple(features)).toArrow()
+        return _fit(map_batches(sample, _vectorize, schema, evidence).toArrow(), evidence, prior)
+
+
+def _fit(rows: pa.Table, evidence: dict[str, float], prior: float | None) -> ToxicityModel:
     rows = rows.sort_by([("positive", "ascending"), ("key", "ascending")])
     entries = (
         pc.list_parent_indices(rows["columns"]), *(pc.list_flatten(rows[name]) for name in ("columns", "values"))
     )
     examples = SparseRows(*(column.to_numpy() for column in entries), len(rows))
-    penalties = _PENALTY / np.array(list(features.values())) ** 2
-    prior = min(prior * (1 + _PRIOR_MARGIN * np.sqrt((1 - prior) / sizes["toxic"])), _PRIOR_RANGE[1])
-    return ToxicityModel(tuple(features), *pu_learning.fit(examples, rows["positive"].to_numpy(), prior, penalties))
+    positive, trust = rows["positive"].to_numpy(), _trust(evidence)
+    prior = pu_learning.estimate_prior(examples.times(trust), positive) if prior is None else prior
+    fitted = pu_learning.fit(examples, positive, float(np.clip(prior, *_PRIOR_RANGE)), _PENALTY / trust)
+    return ToxicityModel(tuple(evidence), *fitted)
+
+
+def _trust(evidence: dict[str, float]) -> np.ndarray:
+    """Weights from before any fit, under which one sure feature outweighs many doubtful ones."""
+    return np.array(list(evidence.values())) ** 2
 
 
-def train_from_labels(docs: DataFrame, labels: DataFrame, **bounds: int) -> ToxicityModel:
+def train_from_labels(docs: DataFrame, labels: DataFrame, prior: float | None = None, **bounds: int) -> ToxicityModel:
     """:func:`train` on the documents whose label has ``toxic = 1``, against all documents.
 
-    The other labels only serve to estimate the prior. A null label counts as no label.
+    No other label is used, so it does not matter whether or how clean documents were labelled.
     """
-    (prior,) = labels.agg(F.avg("toxic")).first()
     confirmed = labels.where(F.col("toxic") == 1).select("doc_id").distinct()
     chosen = confirmed.orderBy(F.xxhash64("doc_id")).limit(bounds.get("max_positives", MAX_POSITIVES))
-    return train(docs.join(F.broadcast(chosen), "doc_id", "left_semi"), docs, prior or 0.0, **bounds)
+    return train(docs.join(F.broadcast(chosen), "doc_id", "left_semi"), docs, prior, **bounds)
 
 
 def with_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
-    """Add each whole text's ``score``, from 0 to 1, which depends on nothing but the text.
+    """Add each text's ``score``, from 0 to 1: that of its worst window, wherever that lies.
 
-    A null or empty text scores like one without any telling word. An empty table stays empty.
+    A null or empty text scores like one without any telling word. Rows are scored each on its own,
+    so repeated rows stay and an empty table stays empty. A column named ``score`` is replaced.
     """
     tasks.ship_package(docs.sparkSession)
 
@@ -132,31 +138,39 @@ def _features_of(texts: pa.Array) -> Iterator[tuple[pa.Array, np.ndarray, np.nda
     yield pc.binary_join_element_wise("*", pc.utf8_slice_codeunits(plain, -_AFFIX_LETTERS), ""), owners, indices
 
 
-def _feature_rows(texts: pa.Array, features: tuple[str, ...]) -> SparseRows:
-    cells, width = [], len(features) + 1
+def _worst_windows(texts: pa.Array, features: Sequence[str], weights: np.ndarray) -> SparseRows:
+    """For each text, the damped counts of the features in its first window of greatest weight."""
+    cells, width, listed = [], len(features) + 1, pa.array(features, pa.string())
     for names, owners, indices in _features_of(texts):
-        columns = pc.index_in(names, pa.array(features, pa.string())).fill_null(-1).to_numpy()[indices]
-        cells.append(owners[columns >= 0] * width + columns[columns >= 0])
+        lengths = np.bincount(owners, minlength=len(texts))
+        # Each half window is the end of one window and the start of the next.
+        firsts = tasks.offsets_of(lengths * 2 // WINDOW_WORDS + 2)
+        columns = pc.index_in(names, listed).fill_null(-1).to_numpy()[indices]
+        hits = np.flatnonzero(columns >= 0)
+        halves = firsts[owners[hits]] + (hits - tasks.offsets_of(lengths)[owners[hits]]) * 2 // WINDOW_WORDS
+        cells += [(halves + step) * width + columns[hits] for step in (0, 1)]
     filled, counts = np.unique(np.concatenate(cells), return_counts=True)
-    rows, columns = np.divmod(filled, width)
-    damping = _FULL_WEIGHT_WORDS / np.maximum(np.bincount(owners), _FULL_WEIGHT_WORDS)
-    return SparseRows(rows, columns, np.log1p(counts * damping[rows]), len(texts))
+    windows = SparseRows(*np.divmod(filled, width), np.log1p(counts), firsts[-1])
+    text_of = np.repeat(np.arange(len(texts)), np.diff(firsts))
+    worst = np.lexsort((-windows.times(weights), text_of))[firsts[:-1]]
+    kept = np.isin(windows.rows, worst)
+    return SparseRows(text_of[windows.rows[kept]], windows.columns[kept], windows.values[kept], len(texts))
 
 
-def _telling_features(sample: DataFrame, n_toxic: int, n_other: int, limit: int) -> dict[str, float]:
-    """The features that are most surely commoner in toxic texts, and the log-likelihood ratio of that."""
+def _telling_features(sample: DataFrame, n_toxic: int, n_other: int) -> dict[str, float]:
+    """All features of the sample that are surely commoner in its toxic texts, and the log-likelihood ratio of that."""
     counts = map_batches(sample, _count_features, "feature string, toxic long, other long").groupBy("feature")
     toxic, other, share = F.col("toxic"), F.col("other"), n_toxic / (n_toxic + n_other)
     evidence = toxic * F.log(toxic / (toxic + other) / share) + F.when(
         other > 0, other * F.log(other / (toxic + other) / (1 - share))
     ).otherwise(0)
-    ranked = (
+    telling = (
         counts.agg(F.sum("toxic").alias("toxic"), F.sum("other").alias("other"))
         .where((toxic > 1) & (toxic > share * (toxic + other)))
         .select("feature", evidence.alias("evidence"))
         .where(F.col("evidence") >= _MIN_EVIDENCE)
     )
-    return dict(ranked.orderBy(F.desc("evidence"), "feature").limit(limit).collect())
+    return dict(sorted(telling.collect()))
 
 
 def _count_features(batches: Batches) -> Batches:
@@ -171,9 +185,10 @@ def _count_features(batches: Batches) -> Batches:
             yield pa.record_batch({"feature": encoded.dictionary, "toxic": counts[1::2], "other": counts[::2]})
 
 
-def _vectorize(batches: Batches, features: tuple[str, ...]) -> Batches:
+def _vectorize(batches: Batches, evidence: dict[str, float]) -> Batches:
+    """A text takes part in the fit with the window that looks worst beforehand."""
     for chunk in tasks.text_chunks(batches):
-        found = _feature_rows(chunk["text"], features)
+        found = _worst_windows(chunk["text"], list(evidence), _trust(evidence))
         offsets = np.searchsorted(found.rows, np.arange(len(chunk) + 1)).astype(np.int32)
         columns = pa.ListArray.from_arrays(offsets, found.columns.astype(np.int32))
         values = pa.ListArray.from_arrays(offsets, found.values.astype(np.float32))

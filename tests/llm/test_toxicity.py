@@ -1,6 +1,9 @@
 """Positive-unlabelled learning of toxicity. The insults are nonsense words made up for the tests."""
 
+from collections import Counter
+
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from awardlens.llm import pu_learning, toxicity
@@ -38,19 +41,75 @@ def test_unseen_texts_are_told_apart(spark, model):
 
 def test_odd_rows_are_scored_on_their_whole_text(spark, model):
     clean = [*enumerate(ODD_TEXTS), (None, text_of(1)), (7, text_of(1)), (7, text_of(1)), (8, prose(0, 200_000, 2000))]
-    toxic = [(9, prose(0, 20_000, 2000) + " GROBNIK zugface" * 200), (None, text_of(0))]
+    toxic = [(9, prose(0, 20_000, 2000) + " GROBNIK zugface"), (None, text_of(0))]
     kept = toxicity.drop_toxic(with_clashing_columns(documents(spark, clean + toxic)), model).collect()
     assert_clashing_columns_kept(kept)
     assert_same_rows([row[:2] for row in kept], clean)
     assert toxicity.with_toxicity(documents(spark, []), model).collect() == []
 
 
-@pytest.mark.parametrize(("rows", "known", "score"), [([], [], 1e-4), ([(1, "a")], [(1, 0), (2, 1)], 0.5)])
-def test_without_examples_every_text_scores_the_prior(spark, rows, known, score):
-    model = toxicity.train_from_labels(documents(spark, rows), labels(spark, known))
+def test_a_toxic_passage_is_caught_wherever_it_lies_in_a_long_text(model):
+    words = prose(1, 10_000, 2000).split()
+    texts = [" ".join([*words[:place], text_of(8 * place), *words[place:]]) for place in range(0, 10_001, 125)]
+    assert model.scores(pa.array(texts)).min() >= toxicity.THRESHOLD > model.scores(pa.array([" ".join(words)]))[0]
+
+
+def test_a_score_is_that_of_the_worst_window_counted_word_by_word():
+    weights = {"kalo": 0.9, "mine*": 0.4, "*soti": 0.2, "pu": 0.7}
+    texts = [prose(length, length, 4096) for length in (0, 1, 49, 50, 51, 99, 100, 101, 150, 777, 5000)]
+
+    def margin(window: list[str]) -> float:
+        found = Counter(name for word in window for name in (word, f"{word[:4]}*", f"*{word[-4:]}"))
+        return sum(weight * np.log1p(found[name]) for name, weight in weights.items()) - 1
+
+    worst = [max(margin(text.split()[max(start, 0) : start + 100]) for start in range(-50, 5001, 50)) for text in texts]
+    scores = toxicity.ToxicityModel(tuple(weights), np.array(list(weights.values())), -1).scores(pa.array(texts))
+    assert scores == pytest.approx(pu_learning.sigmoid(np.array(worst))) and len(set(worst)) > 2
+
+
+def test_toxic_labels_alone_are_enough(spark):
+    docs = documents(spark, [(number, text_of(number)) for number in range(800)])
+    model = toxicity.train_from_labels(docs, labels(spark, [(number, 1) for number in range(0, 480, 8)]))
+    assert values(toxicity.drop_toxic(docs, model), "doc_id") == [number for number in range(800) if number % 8]
+
+
+@pytest.mark.parametrize("prior", [0.02, 0.3])
+def test_the_estimated_prior_lies_just_above_the_true_one(prior):
+    chance = np.random.default_rng(0)
+    positive = np.arange(50_000) < 5000
+    evidence = chance.normal(5 * (positive | (chance.random(len(positive)) < prior)))
+    assert 0.95 * prior < pu_learning.estimate_prior(evidence, positive) < 1.2 * prior
+
+
+@pytest.mark.parametrize(
+    ("rows", "known", "prior", "score"),
+    [([], [], None, 1e-4), ([(1, "a")], [(1, 1)], None, 1e-4), ([(1, "a")], [(1, 0), (2, 1)], 0.5, 0.5)],
+)
+def test_without_telling_examples_every_text_scores_the_prior(spark, rows, known, prior, score):
+    model = toxicity.train_from_labels(documents(spark, rows), labels(spark, known), prior)
     assert values(toxicity.with_toxicity(documents(spark, [(1, None)]), model), "score") == [pytest.approx(score)]
 
 
+@pytest.mark.parametrize(("prior", "is_negative"), [(0.1, False), (0.95, True)])
+def test_the_gradient_is_the_slope_of_the_risk_on_dense_rows(prior, is_negative):
+    chance = np.random.default_rng(0)
+    positive = np.arange(60) < 20
+    dense = chance.random((60, 5)) * (chance.random((60, 5)) < 0.3 + 0.6 * positive[:, None])
+    parameters = np.append(2 * chance.random(5), -1)
+
+    def risks(at: np.ndarray) -> tuple[float, float]:
+        scores = 1 / (1 + np.exp(-dense @ at[:-1] - at[-1]))
+        return -prior * np.log(scores[:20]).mean(), scores[20:].mean() - prior * scores[:20].mean()
+
+    def objective(at: np.ndarray) -> float:
+        return -risks(at)[1] if is_negative else sum(risks(at))
+
+    slopes = [(objective(parameters + step) - objective(parameters - step)) / 2e-6 for step in 1e-6 * np.eye(6)]
+    sparse = pu_learning.SparseRows(*dense.nonzero(), dense[dense > 0], 60)
+    assert (risks(parameters)[1] < 0) == is_negative
+    assert pu_learning.risk_gradient(sparse, positive, prior, parameters) == pytest.approx(slopes, abs=1e-7)
+
+
 def test_the_risk_is_kept_from_going_negative_by_learning_the_positives_by_heart():
     positive = np.arange(400) < 100
     own_feature_each = pu_learning.SparseRows(np.arange(100), np.arange(100), np.ones(100), 400)
