@@ -2,21 +2,25 @@
 
 A store is a folder with ``data/*.rans`` and a Parquet table ``blocks``. A file is::
 
-    magic | table length | frequency table | block ... | block index | block count | magic
+    magic | table length | frequency table | block ... | block index | block count | CRC-32 of the index | magic
 
 and a block holds whole documents::
 
     documents | CRC-32 of the directory | directory of ids and lengths | rANS block
 
-All files carry the same frequency table, counted over the whole corpus. Every attempt of a task
-writes a file of its own, and only files named in ``blocks``, which Spark commits, are part of the
-store. So a lost executor can leave an unused file but never a missing or doubled document.
+A file holds one unbroken stretch of the corpus and is named after the ids before it, so the files
+are in order by name. Its index has each block's position, size and ids before it. All files carry
+the same frequency table, counted over the whole corpus.
+
+Every attempt of a task writes files of its own, and only files named in ``blocks``, which Spark
+commits, are part of the store. So a lost executor can leave an unused file but never a missing or
+doubled document.
 """
 
 import struct
 import uuid
 import zlib
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from itertools import chain, groupby, pairwise
 from operator import itemgetter
 
@@ -34,14 +38,15 @@ from awardlens.llm.tokenizing import encoder_for, share_tokenizer
 from awardlens.sources import files
 from awardlens.sources.scratch import scope, stash
 
-MAGIC = b"RANSIDS1"
+MAGIC = b"RANSIDS2"
 BLOCK_TOKENS = 1 << 20
-BLOCKS = "file string, position long, size long, start long, first_doc_id long, last_doc_id long"
+BLOCKS = "file string, block long, first_doc_id long, last_doc_id long"
 
 _COUNT = struct.Struct("<I")
 _DIRECTORY_HEADER = struct.Struct("<II")
 _DIRECTORY = np.dtype([("doc_id", "<i8"), ("has_id", "?"), ("n_tokens", "<u4")])
 _INDEX_ENTRY = struct.Struct("<qqq")
+_FOOTER = struct.Struct(f"<II{len(MAGIC)}s")
 _TOKENIZED = "doc_id long, part int, before long, n_tokens long, ids binary"
 
 
@@ -65,8 +70,8 @@ def write_token_files(
     with scope(), short_lived_shuffles(spark):
         plain = stash(map_batches(ordered, _tokenize, _TOKENIZED, share_tokenizer(spark, tokenizer_file), end_id))
         shared = spark.sparkContext.broadcast((_frequencies(plain).to_bytes(), _part_starts(plain)))
-        blocks = map_batches(plain, _write_file, BLOCKS, files.qualified(spark, f"{folder}/data"), shared, block_tokens)
-        blocks.write.parquet(f"{folder}/blocks")
+        data_folder = files.qualified(spark, f"{folder}/data")
+        map_batches(plain, _write_files, BLOCKS, data_folder, shared, block_tokens).write.parquet(f"{folder}/blocks")
 
 
 def read_token_files(spark: SparkSession, folder: str, doc_ids: range | None = None) -> DataFrame:
@@ -80,7 +85,7 @@ def read_token_files(spark: SparkSession, folder: str, doc_ids: range | None = N
         blocks = blocks.where((F.col("last_doc_id") >= doc_ids.start) & (F.col("first_doc_id") < doc_ids.stop))
     # The count is explicit because Spark would give these few rows to a single task.
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    dealt = blocks.repartitionByRange(parts, "start").sortWithinPartitions("start")
+    dealt = blocks.repartitionByRange(parts, "file", "block").sortWithinPartitions("file", "block")
     schema = "doc_id long, start long, n_tokens long, ids binary"
     docs = map_batches(dealt, _read_blocks, schema, files.qualified(spark, f"{folder}/data"))
     return docs if doc_ids is None else docs.where(F.col("doc_id").between(doc_ids.start, doc_ids.stop - 1))
@@ -124,21 +129,33 @@ def _part_starts(plain: DataFrame) -> np.ndarray:
     return tasks.offsets_of([totals.get(part, 0) for part in range(max(totals, default=0))])
 
 
-def _write_file(batches: Batches, folder: str, shared: Broadcast, block_tokens: int) -> Batches:
+def _write_files(batches: Batches, folder: str, shared: Broadcast, block_tokens: int) -> Batches:
+    """Spark may hand a task several stretches of the corpus, in any order. Each becomes a file."""
     stored_table, part_starts = shared.value
-    blocks = _consecutive_documents(batches, part_starts, block_tokens)
-    if (first := next(blocks, None)) is None:
-        return
-    name, table, index = f"{uuid.uuid4().hex}.rans", rans.FrequencyTable.from_bytes(stored_table), []
+    written = 0
+
+    def skipped_ids(block: tuple[int, pa.RecordBatch]) -> int:
+        nonlocal written
+        skipped, written = block[0] - written, written + pc.sum(block[1]["n_tokens"]).as_py()
+        return skipped
+
+    for _, blocks in groupby(_consecutive_documents(batches, part_starts, block_tokens), skipped_ids):
+        yield _write_file(blocks, folder, stored_table)
+
+
+def _write_file(blocks: Iterator[tuple[int, pa.RecordBatch]], folder: str, stored_table: bytes) -> pa.RecordBatch:
+    first, table = next(blocks), rans.FrequencyTable.from_bytes(stored_table)
+    name, index, listed = f"{first[0]:019}-{uuid.uuid4().hex}.rans", b"", []
     with tasks.create_file(folder, name) as file:
         file.write(MAGIC + _COUNT.pack(len(stored_table)) + stored_table)
-        for start, docs in chain([first], blocks):
+        for number, (start, docs) in enumerate(chain([first], blocks)):
             block, ids = _encode_block(docs, table), pc.min_max(docs["doc_id"]).as_py()
-            index.append((file.tell(), len(block), start, ids["min"], ids["max"]))
+            index += _INDEX_ENTRY.pack(file.tell(), len(block), start)
+            listed.append((number, ids["min"], ids["max"]))
             file.write(block)
-        file.write(b"".join(_INDEX_ENTRY.pack(*entry[:3]) for entry in index) + _COUNT.pack(len(index)) + MAGIC)
-    columns = [pa.repeat(name, len(index)), *(pa.array(column, pa.int64()) for column in zip(*index))]
-    yield pa.record_batch(columns, ["file", "position", "size", "start", "first_doc_id", "last_doc_id"])
+        file.write(index + _FOOTER.pack(len(listed), zlib.crc32(index), MAGIC))
+    columns = [pa.repeat(name, len(listed)), *(pa.array(column, pa.int64()) for column in zip(*listed))]
+    return pa.record_batch(columns, ["file", "block", "first_doc_id", "last_doc_id"])
 
 
 def _consecutive_documents(
@@ -166,11 +183,23 @@ def _read_blocks(batches: Batches, folder: str) -> Batches:
     listed = chain.from_iterable(batch.to_pylist() for batch in batches)
     for name, blocks in groupby(listed, itemgetter("file")):
         with tasks.open_file(folder, name) as file:
-            if file.read(len(MAGIC)) != MAGIC:
-                raise ValueError(f"{name} is not a token file")
-            table = rans.FrequencyTable.from_bytes(file.read(*_COUNT.unpack(file.read(_COUNT.size))))
-            for block in blocks:
-                yield _decode_block(file.read_at(block["size"], block["position"]), block["start"], table)
+            yield from read_file(file, map(itemgetter("block"), blocks))
+
+
+def read_file(file: pa.NativeFile, blocks: Iterable[int] | None = None) -> Batches:
+    """The documents in some blocks of one file, by default in all. It needs nothing but the file."""
+    footer_at = file.size() - _FOOTER.size
+    count, checksum, magic = _FOOTER.unpack(file.read_at(_FOOTER.size, footer_at))
+    if not magic == file.read_at(len(MAGIC), 0) == MAGIC:
+        raise ValueError("This is no whole token file")
+    index = file.read_at(count * _INDEX_ENTRY.size, footer_at - count * _INDEX_ENTRY.size)
+    if zlib.crc32(index) != checksum:
+        raise ValueError("A file's index does not match its checksum")
+    (table_size,) = _COUNT.unpack(file.read_at(_COUNT.size, len(MAGIC)))
+    table = rans.FrequencyTable.from_bytes(file.read_at(table_size, len(MAGIC) + _COUNT.size))
+    for number in range(count) if blocks is None else blocks:
+        position, size, start = _INDEX_ENTRY.unpack_from(index, number * _INDEX_ENTRY.size)
+        yield _decode_block(file.read_at(size, position), start, table)
 
 
 def _decode_block(block: bytes, start: int, table: rans.FrequencyTable) -> pa.RecordBatch:

@@ -10,7 +10,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from awardlens.llm import rans
-from awardlens.llm.token_files import MAGIC, read_token_files, write_token_files
+from awardlens.llm.token_files import MAGIC, read_file, read_token_files, write_token_files
 from awardlens.llm.tokenizing import Encoder
 from tests.llm.corpora import ODD_TEXTS, documents, prose, token_ids, tokenizer, with_clashing_columns
 
@@ -80,6 +80,19 @@ def test_a_store_returns_every_document_in_order(spark, tmp_path):
     assert stored(session, tmp_path / "my store", doc_ids=range(2, 5)) == expected[4:7]
 
 
+def test_the_files_alone_in_order_of_their_names_are_the_corpus(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    session.conf.set("spark.sql.shuffle.partitions", "16")
+    session.conf.set("spark.sql.files.minPartitionNum", "3")
+    rows = [(number, prose(number, number * 37 % 101)) for number in range(300)]
+    write_token_files(documents(session, rows), str(tmp_path), TOKENIZER, block_tokens=500)
+    blocks = (block for path in sorted(tmp_path.glob("data/*.rans")) for block in read_file(pa.memory_map(str(path))))
+    docs = pa.Table.from_batches(blocks).to_pydict()
+    assert docs["doc_id"] == list(range(300))
+    assert docs["start"] == np.cumsum([0, *(len(token_ids(TOKENIZER, text)) for _, text in rows[:-1])]).tolist()
+
+
 def test_an_empty_table_gives_an_empty_store(spark, tmp_path):
     write_token_files(documents(spark, []), str(tmp_path), TOKENIZER)
     assert stored(spark, tmp_path) == []
