@@ -1,16 +1,18 @@
 """A forgiving reading of HTML into the tree of its blocks, in time linear in the page.
 
-Inline markup does not become a node. The text between two block boundaries is one leaf, so the
-leaves, in order, are the blocks of the page.
+The text between two block boundaries is one leaf. Inline markup does not become a node, unless it
+is an *inset*, such as an advert within a sentence. That splits its block into several leaves.
 """
 
 import re
 from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from html import unescape
+from itertools import groupby
+from operator import attrgetter
 
-TEXT = "#text"
+from awardlens.llm.html.markers import TEXT, is_inset
 
 # Elements by how HTML lays them out and parses them.
 BLOCKS = frozenset(
@@ -20,6 +22,8 @@ BLOCKS = frozenset(
 )
 HEADINGS = ("h1", "h2", "h3", "h4", "h5", "h6")
 NOT_TEXT = frozenset("audio canvas object select svg template video".split())
+# Elements that have no content, and those around the whole page.
+NEVER_INSETS = frozenset("area base body br col embed head hr html img input link meta param source track wbr".split())
 RAW_TEXT = ("script", "style", "title", "textarea", "noscript", "iframe", "noembed", "noframes")
 # The open elements that a start tag ends, and those beyond which it does not look for them.
 ENDS_IMPLIED = {
@@ -38,19 +42,19 @@ _MARKUP = re.compile(
     re.DOTALL | re.VERBOSE,
 )
 _RAW_TEXT_END = {tag: re.compile(rf"</{tag}(?=[\s/>])|\Z", re.IGNORECASE) for tag in RAW_TEXT}
-_ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+(?:"([^"]*)|'([^']*)|(\S*))["']?)?""")
 _ENDLESS_NUMBER = re.compile(r"&#0*+(\d{0,8})\d*")
 
 
 @dataclass(slots=True)
 class Node:
-    """An element or a block of text. Its parent is an earlier place in the page's list of nodes."""
+    """An element, or text of the numbered ``block``. Its parent is an earlier place in the page's list of nodes."""
 
     tag: str
     parent: int
     attributes: str = ""
     text: str = ""
     link_chars: int = 0
+    block: int = 0
 
 
 def parse(html: str) -> list[Node]:
@@ -67,9 +71,10 @@ def parse(html: str) -> list[Node]:
     return tree.nodes
 
 
-def attributes_of(markup: str) -> dict[str, str]:
-    """The attributes of a start tag by their lower-cased names."""
-    return {name.lower(): "".join(value) for name, *value in reversed(_ATTRIBUTE.findall(markup))}
+def lines_of(nodes: Iterable[Node]) -> list[str]:
+    """The text that the nodes have of each block."""
+    blocks = groupby((node for node in nodes if node.text), attrgetter("block"))
+    return [" ".join("".join(leaf.text for leaf in leaves).split()) for _, leaves in blocks]
 
 
 def _tokens(html: str) -> Iterator[tuple[str, bool, str]]:
@@ -100,7 +105,9 @@ class _TreeBuilder:
         self._stack = [0]
         self._depths: dict[str, list[int]] = defaultdict(lambda: [0])
         self._text: list[str] = []
-        self._link_chars = self._unreadable = 0
+        self._link_chars = self._unreadable = self._block = 0
+        # For each open inset, by depth, the plain elements of its tag that are open inside it.
+        self._nested: dict[int, int] = {}
         self._link_depth: int | None = None
 
     def add_text(self, text: str) -> None:
@@ -109,40 +116,69 @@ class _TreeBuilder:
             self._link_chars += 0 if self._link_depth is None else len(text)
 
     def open(self, tag: str, attributes: str) -> None:
-        if tag in BLOCKS and not (tag in NOT_TEXT and attributes.endswith("/")):
-            self.end_text()
+        if tag in NOT_TEXT:
+            if not attributes.endswith("/"):
+                self._push(tag, attributes)
+        elif tag in BLOCKS:
+            self._end_block()
             self._close_implied(tag)
-            self.nodes.append(Node(tag, self._stack[-1], attributes))
-            self._depths[tag].append(len(self._stack))
-            self._stack.append(len(self.nodes) - 1)
-            self._unreadable += tag in NOT_TEXT
-        elif tag == "a":
-            self._link_depth = len(self._stack) if "href" in attributes.lower() else None
+            self._push(tag, attributes)
         elif tag == "br":
             self._text.append(" ")
         elif tag == "hr":
-            self.end_text()
+            self._end_block()
+        elif tag not in NEVER_INSETS and not attributes.endswith("/") and is_inset(tag, attributes):
+            self._nested[len(self._stack)] = 0
+            self._push(tag, attributes)
+        elif self._nested and (depth := self._depths[tag][-1]):
+            self._nested[depth] += 1
+        if tag == "a":
+            self._link_depth = len(self._stack) if "href" in attributes.lower() else None
 
     def close(self, tag: str) -> None:
         if tag == "a":
             self._link_depth = None
-        elif tag in BLOCKS and ((depth := self._innermost(HEADINGS if tag in HEADINGS else (tag,))) or tag == "p"):
+        depth = self._innermost(HEADINGS) if tag in HEADINGS else self._depths[tag][-1]
+        if self._nested.get(depth):
+            self._nested[depth] -= 1
+        elif depth or tag == "p":
             self.end_text()
             self._close_from(depth)
+            if tag in BLOCKS and tag not in NOT_TEXT:
+                self._end_block()
 
     def end_text(self) -> None:
-        if self._text:
-            if text := " ".join("".join(self._text).split()):
-                self.nodes.append(Node(TEXT, self._stack[-1], "", text, min(self._link_chars, len(text))))
-            self._text, self._link_chars = [], 0
+        """A leaf keeps one space of the white space at either end, as its block may go on."""
+        text, last = "".join(self._text), self.nodes[-1]
+        if words := " ".join(text.split()):
+            padded = f"{' ' * text[0].isspace()}{words}{' ' * text[-1].isspace()}"
+            self.nodes.append(Node(TEXT, self._stack[-1], "", padded, min(self._link_chars, len(words)), self._block))
+        elif text and last.text and last.block == self._block and not last.text.endswith(" "):
+            last.text += " "
+        self._text, self._link_chars = [" "] if text and not words else [], 0
+
+    def _end_block(self) -> None:
+        self.end_text()
+        self._block += not self._unreadable
+
+    def _push(self, tag: str, attributes: str) -> None:
+        self.end_text()
+        self.nodes.append(Node(tag, self._stack[-1], attributes))
+        self._depths[tag].append(len(self._stack))
+        self._stack.append(len(self.nodes) - 1)
+        self._unreadable += tag in NOT_TEXT
 
     def _close_implied(self, tag: str) -> None:
-        if tag not in NOT_TEXT and self.nodes[self._stack[-1]].tag == "p":
-            self._close_from(len(self._stack) - 1)
+        if self.nodes[self._stack[-1]].tag == "p" or tag == "p" and self._is_in_paragraph():
+            self._close_from(self._depths["p"][-1])
         if tag in ENDS_IMPLIED:
             ended, barrier = map(self._innermost, ENDS_IMPLIED[tag])
             self._close_from(ended if ended > barrier else 0)
 
+    def _is_in_paragraph(self) -> bool:
+        """Whether the open element is an inset that was left open in a paragraph."""
+        return len(self._stack) - 1 in self._nested and self.nodes[self._stack[-2]].tag == "p"
+
     def _innermost(self, tags: tuple[str, ...]) -> int:
         """The depth of the innermost open element of these, or 0."""
         return max([self._depths[tag][-1] for tag in tags])
@@ -151,6 +187,7 @@ class _TreeBuilder:
         while 0 < depth < len(self._stack):
             tag = self.nodes[self._stack.pop()].tag
             self._depths[tag].pop()
+            self._nested.pop(len(self._stack), None)
             self._unreadable -= tag in NOT_TEXT
         if self._link_depth is not None and self._link_depth > len(self._stack):
             self._link_depth = None

@@ -3,49 +3,15 @@
 No feature reads the words of the text, so the model serves every language alike.
 """
 
-import re
 from collections.abc import Sequence
-from functools import lru_cache
 from itertools import pairwise
 
 import numpy as np
 
-from awardlens.llm.html.dom import TEXT, Node, attributes_of
+from awardlens.llm.html.dom import Node
+from awardlens.llm.html.markers import FLAG_OF, FLAGS, flags_of
 from awardlens.llm.tasks import offsets_of, runs_of
 
-# Elements that play the same part on a page.
-TAG_KINDS = {
-    "text": TEXT,
-    "paragraph": "p blockquote pre",
-    "title": "h1",
-    "heading": "h2 h3 h4 h5 h6",
-    "item": "ul ol dl li dt dd",
-    "cell": "table td th caption figure figcaption",
-    "article": "article",
-    "main": "main",
-    "header": "header",
-    "form": "form",
-    "furniture": "nav menu aside footer dialog search button label",
-}
-# Words that site builders commonly put into classes, ids and roles.
-TOKEN_KINDS = {
-    "content": "article blogpost body content entry main markdown post prose story text",
-    "banner": "head header masthead top",
-    "clutter": """ad ads adsbygoogle adv advert advertisement advertising alert author banner bio breadcrumb breadcrumbs
-        byline comment commentlist comments complementary consent contentinfo cookie cookies copyright dialog
-        discussion disqus feedback foot footer gdpr legal login menu meta modal nav navbar navigation newsletter
-        notice pager pagination paywall popular popup promo rail recommended related replies reply respond responses
-        search share sharing side sidebar signup social sponsor sponsored subscribe tags teaser toolbar topbar
-        trending widget""",
-    "modifier": "has is no with without",
-}
-_FLAGS = (*TAG_KINDS, *TOKEN_KINDS, "hidden", "named", "chiefly_content")
-_FLAG_OF = {name: 1 << bit for bit, name in enumerate(_FLAGS)}
-_TAG_FLAGS = {tag: _FLAG_OF[kind] for kind, tags in TAG_KINDS.items() for tag in tags.split()}
-_TOKEN_FLAGS = {token: _FLAG_OF[kind] for kind, tokens in TOKEN_KINDS.items() for token in tokens.split()}
-_TOKEN = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
-_INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
-
 
 class Trees:
     """The nodes of several pages as arrays, so that a whole level of all of them is handled at once."""
@@ -88,9 +54,9 @@ class Trees:
 def node_features(trees: Trees) -> np.ndarray:
     """A row for each feature and a column for each node."""
     parents, roots = trees.parents, trees.roots
-    flags = np.array([_TAG_FLAGS.get(node.tag, 0) | _attribute_flags(node.attributes) for node in trees.nodes])
+    flags = np.array([flags_of(node.tag, node.attributes) for node in trees.nodes])
     inherited, held = trees.downward(flags, np.bitwise_or), trees.upward(flags, np.bitwise_or)
-    own_chars = np.array([len(node.text) for node in trees.nodes], float)
+    own_chars = np.array([len(node.text.strip()) for node in trees.nodes], float)
     own_links = np.array([node.link_chars for node in trees.nodes], float)
     own_stops = np.array([node.text.count(".") + node.text.count(",") for node in trees.nodes], float)
     chars, links, stops = map(trees.upward, (own_chars, own_links, own_stops))
@@ -99,7 +65,7 @@ def node_features(trees: Trees) -> np.ndarray:
     # A wrapper around the article may be named after what else it holds, or be one great form.
     holds_article = _has(held, "main") | _has(held, "title") & (chars > chars[roots] / 2)
     wraps = holds_article | _has(flags, "modifier", "chiefly_content")
-    suspect = _has(flags, "furniture", "hidden") | _has(flags, "clutter", "form") & ~wraps
+    suspect = _has(flags, "furniture", "hidden") | _has(flags, "advert", "clutter", "form") & ~wraps
     in_suspect = trees.downward(suspect, np.logical_or)
     own_plain = (own_chars - own_links) * ~in_suspect
     plain = trees.upward(own_plain)
@@ -114,11 +80,13 @@ def node_features(trees: Trees) -> np.ndarray:
     return np.array(
         [
             # Markup: the node's own, its ancestors', its descendants' and the page's.
-            *(_has(flags, name) for name in _FLAGS),
-            *(_has(inherited, name) for name in _FLAGS),
+            *(_has(flags, name) for name in FLAGS),
+            *(_has(inherited, name) for name in FLAGS),
             suspect,
             in_suspect,
             titled,
+            trees.upward(titles) > 0,
+            _has(flags[parents], "paragraph"),
             titled[parents] & below_root[parents],
             trees.downward(articles * _ratio(plain, plain[roots]), np.maximum),
             trees.downward(articles & titled, np.logical_or),
@@ -159,23 +127,8 @@ def node_features(trees: Trees) -> np.ndarray:
 
 
 def _has(flags: np.ndarray, *names: str) -> np.ndarray:
-    return flags & sum(_FLAG_OF[name] for name in names) > 0
+    return flags & sum(FLAG_OF[name] for name in names) > 0
 
 
 def _ratio(part: np.ndarray, whole: np.ndarray) -> np.ndarray:
     return part / np.maximum(whole, 1)
-
-
-@lru_cache(maxsize=4096)
-def _attribute_flags(markup: str) -> int:
-    attributes = attributes_of(markup)
-    names = " ".join(attributes.get(name, "") for name in ("class", "id", "role", "itemprop"))
-    hidden = "hidden" in attributes or _INVISIBLE.search(attributes.get("style", ""))
-    flags = _FLAG_OF["hidden"] * bool(hidden) | _FLAG_OF["named"] * bool(names.strip())
-    for token in _TOKEN.findall(names):
-        flags |= _TOKEN_FLAGS.get(token.lower(), 0)
-    # The first of many classes says what an element is, and the others how it is filed or styled.
-    if len(classes := attributes.get("class", "").split()) > 2:
-        kinds = {_TOKEN_FLAGS.get(token.lower()) for token in _TOKEN.findall(classes[0])}
-        flags |= _FLAG_OF["chiefly_content"] * (kinds == {_FLAG_OF["content"]})
-    return flags

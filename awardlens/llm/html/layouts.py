@@ -27,6 +27,10 @@ _PARTS = {
     "wrapper": ("div", "wrapper page container row inner layout has-sidebar content-sidebar-wrap site"),
 }
 _ALWAYS_NAMED = ("advert", "notice", "comments")
+# Ids with a word of clutter in them. Sections of an article have them, and so does real clutter.
+_SLUGS = "social-change related-research legal-history side-effects market-share".split()
+# Inline and custom elements that are no part of the text around them.
+_INSETS = (("span", "class=ad"), ("span", "hidden"), ("a", "class=sponsored href=#"), ("ad-slot", ""), ("my-popup", ""))
 _SYLLABLES = "a an ber con de en is la mi no or ra sto ta the tion un ve".split()
 
 
@@ -66,8 +70,8 @@ class _Page:
         title = self._main(self._chance.choice(["h1"] * 6 + ["h2"]), 1, 14) if self._happens(0.8) else ""
         if title and self._happens(0.2):
             title = self._part("heading", title + self._some(0.3, self._share))
-        extras = (self._subheading, self._subheading, self._list, self._quote, self._table)
-        intruders = (self._advert, self._advert, self._related, self._form, self._share, self._hidden)
+        extras = (self._subheading, self._subheading, self._list, self._quote, self._table, self._chapter)
+        intruders = (self._advert, self._advert, self._related, self._form, self._share, self._hidden, self._inset)
         longest = self._chance.choice([20, 60, 120, 300])
         body = ""
         for _ in range(self._chance.choice([1, 1, 1, 1, 2, 3])):
@@ -84,6 +88,15 @@ class _Page:
     def _subheading(self) -> str:
         return self._main(self._chance.choice(["h2", "h3"]), 1, 9)
 
+    def _chapter(self) -> str:
+        tag, heading = self._chance.choice(["section", "div"]), self._some(0.8, self._subheading)
+        paragraphs = self._repeat(1, 3, lambda: self._main(self._paragraph, 5, 80))
+        return f'<{tag} id="{self._chance.choice(_SLUGS)}">{heading}{paragraphs}</{tag}>'
+
+    def _inset(self) -> str:
+        tag, attributes = self._chance.choice(_INSETS)
+        return f"<div><{tag} {attributes}>{self._block(1, 45)}</{tag}></div>"
+
     def _list(self) -> str:
         return f"<ul>{self._repeat(2, 5, lambda: self._main('li', 1, 25))}</ul>"
 
@@ -145,7 +158,14 @@ class _Page:
     def _main(self, tag: str, fewest: int, most: int) -> str:
         text, linked = self._text(fewest, most), self._some(0.15, lambda: f" {self._text(1, 6)}")
         self.main_text.append(text + linked)
-        return f'<{tag}{self._some(0.1, lambda: " class=lead")}>{text}<a href="/">{linked}</a></{tag}>'
+        if tag != "div" and self._happens({"h1": 0.2, "p": 0.02, "li": 0}.get(tag, 0.05)):
+            text = f'<a href="/">{text}</a>'
+        elif self._happens(0.03):
+            inset, attributes = self._chance.choice(_INSETS)
+            text = text.replace(" ", f" <{inset} {attributes}>{self._text(1, 45)}</{inset}>", 1)
+        is_anchor = tag.startswith("h") and self._happens(0.2)
+        name = f" id={self._chance.choice(_SLUGS)}" if is_anchor else self._some(0.1, lambda: " class=lead")
+        return f'<{tag}{name}>{text}<a href="/">{linked}</a></{tag}>'
 
     def _part(self, part: str, content: str) -> str:
         element, names = _PARTS[part]
@@ -154,7 +174,10 @@ class _Page:
         name = self._chance.choice(names.split() if telling else ["", "x1"])
         if telling and part == "article" and self._happens(0.15):
             name += " category-news author-someone comments-open"
-        return f'<{tag} class="{name}">{f"<div>{content}</div>" if self._happens(0.1) else content}</{tag}>'
+        marking = f'class="{name}"'
+        if telling and part in ("menu", "footer", "sidebar", "related", "share") and self._happens(0.1):
+            marking = f'id="our-{name}"'
+        return f"<{tag} {marking}>{f'<div>{content}</div>' if self._happens(0.1) else content}</{tag}>"
 
     def _maybe_in(self, part: str, content: str) -> str:
         return self._part(part, content) if self._happens(0.45) else content

@@ -7,7 +7,7 @@ other, so the likeliest choice is decoded in which no node is kept below a dropp
 from collections.abc import Iterable
 from difflib import SequenceMatcher
 from functools import cache
-from itertools import compress, pairwise
+from itertools import chain, compress, groupby, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -51,7 +51,10 @@ def default_model() -> BoostedTrees:
 
 
 def train(labelled: DataFrame, max_nodes: int = MAX_NODES) -> BoostedTrees:
-    """Fit on pages whose ``html`` comes with its true main ``text``, or on ``max_nodes`` of their nodes."""
+    """Fit on pages whose ``html`` comes with its true main ``text``, or on ``max_nodes`` of their nodes.
+
+    Null is the empty page or text. An empty table raises a ``ValueError``.
+    """
     nodes = map_batches(labelled.select("html", "text"), _examples, "features array<float>, label boolean")
     sample = nodes.orderBy(F.xxhash64("features")).limit(max_nodes).toArrow()
     if not len(sample):
@@ -65,7 +68,7 @@ def extract(pages: list[str | None], model: BoostedTrees) -> list[str]:
     trees = Trees([dom.parse(html or "") for html in pages])
     kept = decode(trees, model.log_odds(node_features(trees))).tolist()
     return [
-        "\n".join(node.text for node in compress(trees.nodes[start:end], kept[start:end]) if node.text)
+        "\n".join(dom.lines_of(compress(trees.nodes[start:end], kept[start:end])))
         for start, end in pairwise(trees.offsets)
     ]
 
@@ -82,16 +85,27 @@ def examples(labelled: Iterable[tuple[str | None, str | None]]) -> tuple[np.ndar
     """The features of all nodes, and whether each holds a block that is a line of its page's main text."""
     pages, labels = [], []
     for html, text in labelled:
-        pages.append(nodes := dom.parse(html or ""))
-        leaves = [place for place, node in enumerate(nodes) if node.text]
-        alignment = SequenceMatcher(None, [nodes[place].text for place in leaves], (text or "").split("\n"), False)
-        labels.append(is_main := np.zeros(len(nodes), bool))
-        for start, _, length in alignment.get_matching_blocks():
-            is_main[leaves[start : start + length]] = True
+        pages.append(dom.parse(html or ""))
+        labels.append(_main_leaves(pages[-1], (text or "").split("\n")))
     trees = Trees(pages)
     return node_features(trees), trees.upward(np.concatenate(labels), np.logical_or)
 
 
+def _main_leaves(nodes: list[dom.Node], lines: list[str]) -> np.ndarray:
+    """Marks the leaves that make up the lines. A block counts whole, or else without its insets."""
+    places, wanted, blocks = (place for place, node in enumerate(nodes) if node.text), set(lines), []
+    for _, own in groupby(places, lambda place: nodes[place].block):
+        whole = list(own)
+        outermost = min(nodes[place].parent for place in whole)
+        is_wanted = dom.lines_of(nodes[place] for place in whole)[0] in wanted
+        blocks.append(whole if is_wanted else [place for place in whole if nodes[place].parent == outermost])
+    texts = dom.lines_of(nodes[place] for place in chain(*blocks))
+    is_main = np.zeros(len(nodes), bool)
+    for start, _, length in SequenceMatcher(None, texts, lines, False).get_matching_blocks():
+        is_main[list(chain(*blocks[start : start + length]))] = True
+    return is_main
+
+
 def _examples(batches: Batches) -> Batches:
     for chunk in tasks.text_chunks(batches, "html"):
         columns, labels = examples(zip(chunk["html"].to_pylist(), chunk["text"].to_pylist()))

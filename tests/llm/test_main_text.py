@@ -33,7 +33,7 @@ SITES = {
 
 
 def blocks(html: str) -> list[str]:
-    return [node.text for node in dom.parse(html) if node.text]
+    return dom.lines_of(dom.parse(html))
 
 
 def test_markup_is_read_as_a_browser_would():
@@ -44,7 +44,10 @@ def test_markup_is_read_as_a_browser_would():
 
 
 @given(
-    st.lists(st.sampled_from(["<p>", "</p>", "<li", "</div>", "<td>", "<a href=", "<!--", "<svg>", ">", '"', "x", "&"]))
+    st.lists(
+        st.sampled_from(["<p>", "</p>", "<li", "</div>", "<td>", "<a href=", "<!--", "<svg>", ">", '"', "x", "&"])
+        | st.sampled_from(["<b hidden>", "<b>", "</b>", "</svg>", " "])
+    )
 )
 def test_any_markup_gives_a_tree(pieces):
     assert all(node.parent < max(place, 1) for place, node in enumerate(dom.parse("".join(pieces))))
@@ -55,6 +58,33 @@ def test_the_article_is_found_in_hand_written_layouts(site):
     assert extract([SITES[site]], default_model()) == [f"The title\n{ONE}\nNext\n{TWO}\nEnd."]
 
 
+# Markup inside an article, and the lines that it adds to the main text.
+INSIDE_AN_ARTICLE = {
+    '<p>Before <span class="ad">Buy <span>it</span> now</span> and after.</p>': ["Before and after."],
+    "<p>Seen<span hidden> or not</span>, and on.</p>": ["Seen, and on."],
+    f'<ins class="adsbygoogle"><div>{OTHER}</div></ins>': [],
+    "<amp-ad>Buy it now</amp-ad>": [],
+    f"<cookie-banner><p>{OTHER}</p></cookie-banner>": [],
+    f'<app-comments class="comments"><p>{OTHER}</p><p>{OTHER}</p></app-comments>': [],
+    f'<div class="werbung">{OTHER}</div>': [],
+    f'<section id="comentarios"><p>{OTHER}</p></section>': [],
+    f'<section id="social-impact"><h2>Impact</h2><p>{OTHER}</p></section>': ["Impact", OTHER],
+    f'<section id="related-work"><p>{OTHER}</p></section>': [OTHER],
+    f'<div id="related-reading">{LINKS}</div>': [],
+    '<h2 id="legal-background">The law</h2>': ["The law"],
+    '<p><a href="/report">Read the whole report here.</a></p>': ["Read the whole report here."],
+    "<p>An icon <svg><text>x</text></svg> within.</p>": ["An icon within."],
+    '<p>By <span class="author">Ann</span> <time-ago>today</time-ago>.<img hidden> Yes.</p>': ["By Ann today. Yes."],
+    "<p>Left open <span class=ad>Buy": ["Left open"],
+}
+
+
+@pytest.mark.parametrize("markup", INSIDE_AN_ARTICLE, ids=lambda markup: markup[:30])
+def test_insets_are_dropped_and_look_alikes_kept(markup):
+    page = f"<nav>{LINKS}</nav><article><h1><a href=/this>The title</a></h1><p>{ONE}</p>{markup}<p>{TWO}</p></article>"
+    assert extract([page], default_model()) == ["\n".join(["The title", ONE, *INSIDE_AN_ARTICLE[markup], TWO])]
+
+
 def block_f1(model, pages: list[tuple[str, str]]) -> float:
     found = [set(text.split("\n")) for text in extract([html for html, _ in pages], model)]
     wanted = [set(text.split("\n")) for _, text in pages]
@@ -68,6 +98,8 @@ def test_held_out_pages():
 def test_a_model_can_be_trained_on_labelled_pages(spark):
     labelled = frame(spark, "html string, text string", [*layouts.labelled_pages(150, seed=2), (None, None)])
     assert block_f1(train(labelled, max_nodes=10_000), list(layouts.labelled_pages(100, seed=3))) > 0.93
+    with pytest.raises(ValueError, match="no labelled pages"):
+        train(labelled.limit(0))
 
 
 def test_boosting_learns_what_no_single_feature_tells():
