@@ -1,6 +1,6 @@
 """What the operators share on the DataFrame side."""
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
 from string import ascii_lowercase, ascii_uppercase
 from threading import Lock
@@ -63,19 +63,29 @@ def short_lived_shuffles(spark: SparkSession) -> Iterator[None]:
     For steps that store their result: their shuffles are never read again, and may be larger
     than the corpus. Their rows can be wide, so they also reach Python in smaller batches.
     """
-
-    def apply(settings: dict[str, str | None]) -> None:
-        for name, value in settings.items():
-            if value is None:
-                spark.conf.unset(name)
-            else:
-                spark.conf.set(name, value)
-
     with _setting:
         _earlier_settings.setdefault(spark, []).append({name: spark.conf.get(name, None) for name in _LEAN_SETTINGS})
-        apply(_LEAN_SETTINGS)
+        _apply(spark, _LEAN_SETTINGS)
     try:
         yield
     finally:
         with _setting:
-            apply(_earlier_settings[spark].pop())
+            _apply(spark, _earlier_settings[spark].pop())
+
+
+@contextmanager
+def restoring(spark: SparkSession, names: Iterable[str]) -> Iterator[None]:
+    """Give the named settings their present values again when the block ends."""
+    earlier = {name: spark.conf.get(name, None) for name in names}
+    try:
+        yield
+    finally:
+        _apply(spark, earlier)
+
+
+def _apply(spark: SparkSession, settings: dict[str, str | None]) -> None:
+    for name, value in settings.items():
+        if value is None:
+            spark.conf.unset(name)
+        else:
+            spark.conf.set(name, value)
