@@ -4,6 +4,9 @@ Each stage takes what the one before it kept, and is stored as Parquet in the cl
 folder, so a lost executor costs only part of one stage. Run it as a script to keep the result::
 
     spark-submit corpus_pipeline.py DATA_DIR OUTPUT_DIR
+
+Every stage needs only ``doc_id`` and ``text``, reads texts of any length whole and gives no rows
+for an empty table. All but the last keep further columns, whatever they are called.
 """
 
 import argparse
@@ -12,8 +15,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from awardlens.llm import decontamination, near_duplicates, packing, repeated_phrases, toxicity
-from awardlens.llm.frames import SMALL_BATCHES, boxed, unboxed
+from awardlens.llm.frames import SMALL_BATCHES, boxed, restoring, unboxed
 from awardlens.llm.queries import TRAINING_TOKENIZER, read_table
+from awardlens.schema import missing_columns
 from awardlens.session import build_session
 from awardlens.sources.scratch import new_folder, scope
 
@@ -30,36 +34,47 @@ def _use_small_batches(spark: SparkSession) -> None:
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what a model learned from the folder's labels finds toxic. Without toxic labels, all stay."""
+    """Drop what a model learned from the folder's toxic labels finds toxic. Without any, all stay.
+
+    Each row is judged by its text alone, so repeated rows share their fate. Null and empty texts stay.
+    """
     _use_small_batches(spark)
     model = toxicity.train_from_labels(read_table(spark, sf_dir, "documents"), read_table(spark, sf_dir, "labels"))
     return toxicity.drop_toxic(docs, model)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one row of each group whose five-word shingles are 80% alike. Rows without words or an id stay."""
+    """Keep one row of each group whose five-word shingles are 80% alike. Rows without words or an id stay.
+
+    The smallest id stays and, of several rows with it, the one whose text sorts first.
+    """
     return near_duplicates.drop_near_duplicates(docs)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut each long passage wherever it recurs, and bring ``n_chars`` up to date.
+    """Cut each long passage wherever it recurs, and bring any ``n_chars`` up to date.
 
+    A passage stays where it first occurs, by id and then by place, also among repeated rows.
     A document goes if this leaves no word of it. One that had none, or a null text, stays.
     """
     _use_small_batches(spark)
     cut = repeated_phrases.remove_repeated_phrases(boxed(docs, "doc_id", "text"), PASSAGE_WORDS)
     untouched = F.col("n_removed") == 0
     n_chars = F.when(untouched, F.col("row.n_chars")).otherwise(F.length("text"))
-    return unboxed(cut.where(untouched | (F.col("n_removed") < F.col("n_words"))), text=F.col("text"), n_chars=n_chars)
+    counted = {} if missing_columns(docs, ["n_chars"]) else {"n_chars": n_chars}
+    return unboxed(cut.where(untouched | (F.col("n_removed") < F.col("n_words"))), text=F.col("text"), **counted)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that hold an item of the folder's benchmark. Null and empty texts stay."""
+    """Drop the documents that hold an item of the folder's benchmark, repeated ones too. Null and empty texts stay."""
     return decontamination.drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Place the token ids of every row in sequences of 2,048. A null or empty text is the end id alone."""
+    """Place the token ids of every row, also a repeated one, in sequences of 2,048.
+
+    A null or empty text is the end id alone, and further columns are left out.
+    """
     _use_small_batches(spark)
     return packing.pack_documents(docs, TRAINING_TOKENIZER, remembered_words=REMEMBERED_WORDS)
 
@@ -78,7 +93,7 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     docs = read_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
         folder = new_folder(spark, name)
-        with scope():
+        with scope(), restoring(spark, SMALL_BATCHES):
             stage(spark, docs, sf_dir).write.parquet(folder)
         docs = spark.read.parquet(folder)
     return docs
