@@ -6,7 +6,7 @@ import pytest
 import corpus_pipeline
 from tests.llm.corpora import CLASHING, prose, token_ids, with_clashing_columns
 from tests.llm.test_toxicity import text_of
-from tests.support import frame
+from tests.support import frame, tuples
 
 DOCUMENTS = "doc_id long, text string, lang string, source string, n_chars long"
 
@@ -52,4 +52,11 @@ def test_each_stage_removes_its_case_and_nothing_else(spark, tmp_path):
 
 @pytest.mark.parametrize("texts", [[], [(1, None)]], ids=["no rows", "no text"])
 def test_an_empty_corpus_passes_through(spark, tmp_path, texts):
-    assert corpus_pipeline.run(spark, write_corpus(spark, tmp_path, texts, [], [])).count() == len(texts)
+    session = spark.newSession()
+    assert corpus_pipeline.run(session, write_corpus(spark, tmp_path, texts, [], [])).count() == len(texts)
+    assert not any(session.conf.get(name, None) for name in corpus_pipeline.SMALL_BATCHES)
+
+
+def test_passages_are_cut_from_a_table_of_just_ids_and_texts(spark, tmp_path):
+    docs = frame(spark, "doc_id long, text string", [(1, prose(0, 60)), (2, f"own {prose(0, 60)}")])
+    assert tuples(corpus_pipeline.cut_repeated_passages(spark, docs, str(tmp_path))) == [(1, prose(0, 60)), (2, "own")]
