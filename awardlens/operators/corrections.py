@@ -10,6 +10,8 @@ fix. Such *roaming* rules go to every row that meets any anchor. Most rows meet
 
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
@@ -25,6 +27,8 @@ from awardlens.sources.scratch import stash_and_measure
 # Anchors are tried in this order, most selective first; any other column follows.
 _SELECTIVE_COLUMNS = ("contractid", "contractnumber", "normalized_contractors", "entityid")
 _ROAMING_SLOT = "*"
+# Up to this many changed rules are given to the scan as a filter.
+_PUSHED_RULES = 128
 
 
 @dataclass(frozen=True)
@@ -228,7 +232,7 @@ def changed_outcomes(rows: DataFrame, earlier: Corrections | None, later: Correc
     with each other, so repeated rows need no key.
     """
     kept, values, assigned = {}, {}, set()
-    marked = rows
+    marked = rows.where(_in_reach([own for own in (earlier, later) if own]))
     for side, corrections in {"before": earlier, "after": later}.items():
         kept[side], values[side] = F.lit(True), {name: F.col(quoted(name)) for name in rows.columns}
         if corrections:
@@ -241,3 +245,26 @@ def changed_outcomes(rows: DataFrame, earlier: Corrections | None, later: Correc
     differs = F.when(kept["before"] & kept["after"], is_fixed).otherwise(kept["before"] | kept["after"])
     structs = {side: F.struct(*(value.alias(name) for name, value in own.items())) for side, own in values.items()}
     return marked.where(differs).select(*(F.when(kept[side], row).alias(side) for side, row in structs.items()))
+
+
+def _in_reach(sets: list[Corrections]) -> Column:
+    """A filter, which Parquet can skip by, for the rows that a rule of only one of the sets can match.
+
+    A drop tests the stored values, and so does a fix in the columns that no rule assigns.
+    """
+    if not sets:
+        return F.lit(False)
+    rules = reduce(DataFrame.union, (own.rules.table.where("acts") for own in sets))
+    counted = rules.groupBy(*RULE_ID, "conditions", "assignments").count()
+    if len(changed := counted.where("count = 1").limit(_PUSHED_RULES + 1).collect()) > _PUSHED_RULES:
+        return F.lit(True)
+    types = {name: data_type.simpleString() for own in sets for name, data_type in own.columns.items()}
+    assigned = {name for own in sets for name in own.assigned}
+
+    def can_match(rule: Row) -> Column:
+        tests = ((test["column_name"], test["value"]) for test in rule["conditions"])
+        stable = ((name, value) for name, value in tests if rule["rule_kind"] == "Drop" or name not in assigned)
+        equal = (F.col(quoted(name)) == F.lit(value).try_cast(types[name]) for name, value in stable)
+        return reduce(and_, equal, F.lit(True))
+
+    return any_of(list(map(can_match, changed)))

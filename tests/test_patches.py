@@ -1,6 +1,7 @@
 """Putting rules into effect without a rewrite, against applying all of them to all rows."""
 
 import json
+import re
 
 import pytest
 
@@ -14,7 +15,16 @@ from awardlens.queries.corrections_sql import APPLY_CORRECTIONS
 from awardlens.queries.downloads_sql import REFRESH_AND_CLEAN
 from awardlens.schema import CONTRACTS, RAW_CONTRACTS, RULE_FILES
 from awardlens.sources.tables import read_table
-from tests.support import assert_same_rows, data_files, frame, rows_written, run_sql, tuples, write_rules
+from tests.support import (
+    assert_same_rows,
+    data_files,
+    frame,
+    recorded_writes,
+    rows_written,
+    run_sql,
+    tuples,
+    write_rules,
+)
 
 
 def rule_files(spark, *documents: dict):
@@ -64,7 +74,9 @@ def test_a_store_writes_only_the_rows_that_new_or_withdrawn_rules_touch(spark, t
     clean(store, write_rules(tmp_path / "before", kept, {"Drop": {"ContractId": 0}}))
     stored = data_files(store.fixed.path)
     added = {"Drop": {"ContractId": 2}, "Fix": {"ContractId": 3, "DateOfGrant_new": "2020-05-06"}}
-    clean(store, write_rules(tmp_path / "after", kept, added))
+    with recorded_writes() as plans:
+        clean(store, write_rules(tmp_path / "after", kept, added))
+    assert set(re.findall(r"EqualTo\(contractid,(\d+)", "".join(plans))) == {"0", "2", "3"}
     fixed = store.fixed.read().where("contractid < 4").selectExpr("contractid", "service", "string(grant_date)")
     assert tuples(fixed) == [(0, None, None), (1, "x", None), (3, None, "2020-05-06")]
     assert rows_written(store.fixed.path, stored) == 2
