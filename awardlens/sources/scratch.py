@@ -11,7 +11,7 @@ from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
-from awardlens.sources.files import OwnFolder
+from awardlens.sources.files import OwnFolder, qualified
 
 _scope: ContextVar[list[OwnFolder] | None] = ContextVar("scratch_scope", default=None)
 
@@ -20,11 +20,14 @@ def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``.
 
     If that is unset, it is a new folder in the warehouse that lasts as long as the application.
+    On a cluster, a warehouse on the local disk raises a ``ValueError``: executors would not share it.
     """
     context = spark.sparkContext
     if folder := spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir():
         return folder.rstrip("/")
     own = OwnFolder(spark, spark.conf.get("spark.sql.warehouse.dir").rstrip("/"), "scratch")
+    if not context.master.startswith("local") and qualified(spark, own.path).startswith("file:"):
+        raise ValueError("Set spark.checkpoint.dir to a folder that all executors share")
     context.setCheckpointDir(own.path)
     own.remove_at_exit()
     return context.getCheckpointDir()

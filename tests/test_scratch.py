@@ -3,6 +3,8 @@
 from pathlib import Path
 from urllib.parse import urlparse
 
+import pytest
+
 from awardlens.parallel import run_together
 from awardlens.sources.scratch import scope, shared_folder, stash
 
@@ -30,3 +32,7 @@ def test_the_checkpoint_setting_comes_before_the_warehouse(spark, monkeypatch):
     monkeypatch.setattr(spark.sparkContext, "getCheckpointDir", lambda: chosen[-1])
     warehouse = urlparse(spark.conf.get("spark.sql.warehouse.dir")).path
     assert Path(urlparse(shared_folder(session)).path).is_relative_to(warehouse)
+    chosen.append(None)
+    monkeypatch.setattr(spark.sparkContext, "master", "yarn")
+    with pytest.raises(ValueError, match="spark.checkpoint.dir"):
+        shared_folder(session)
