@@ -18,7 +18,8 @@ def with_text_stats(
 
     They are ``n_words``, ``word_chars`` (code points in words), ``n_symbols``, ``n_dup_lines``
     (lines with a word that equal an earlier line) and ``n_repeat_words`` (words in runs of three
-    that occur more than once). A null or empty text has all zeros and fails.
+    that occur more than once). A null or empty text has all zeros and fails. Each row is measured
+    on its own, so repeated rows stay and an empty table stays empty.
     """
     words = F.regexp_extract_all(whole_text(), F.lit(WORD), 0)
     lines = F.filter(F.split(whole_text(), "\n"), lambda line: line.rlike(WORD))
