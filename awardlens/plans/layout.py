@@ -18,15 +18,19 @@ from awardlens.sources.partitioned import compacted
 from awardlens.sources.versioned import Options, summed
 
 BLOOM_COLUMNS = ("contractid", "contractnumber", "contractors", "pconumber")
+# New rules look for their rows in the merged table, mostly by these.
+RULE_COLUMNS = ("contractid", "contractnumber", "normalized_contractors")
 # Holds some 700,000 contracts, which a Bloom filter of the default 1 MB tells apart with 1% of errors.
 ROW_GROUP_BYTES = 32 * 1024 * 1024
 
 
 def by_day(rows: DataFrame, day: str) -> DataFrame:
-    """The rows in ranges of year, day and agency. A day with very many rows is split among tasks."""
+    """The rows in ranges of year, day and agency. Very many that agree in all three are split among tasks."""
     order = [YEAR, day, "entityid"]
-    spread = rows.withColumn("_source", F.spark_partition_id()).repartitionByRange(*order, "_source")
-    return spread.sortWithinPartitions(*order).drop("_source")
+    # Either is the same for a row in a retried task.
+    tiebreak = F.col("_row_no") if "_row_no" in rows.columns else F.spark_partition_id()
+    spread = rows.withColumn("_tiebreak", tiebreak).repartitionByRange(*order, "_tiebreak")
+    return spread.sortWithinPartitions(*order).drop("_tiebreak")
 
 
 def skipping_options(row_group_bytes: int = ROW_GROUP_BYTES, bloom_columns: Sequence[str] = BLOOM_COLUMNS) -> Options:
@@ -43,7 +47,7 @@ def compact(store: Store, years: Sequence[int] | None = None, row_group_bytes: i
     plain = skipping_options(row_group_bytes, ())
     store.raw.rearrange(partial(by_day, day="_day"), years, plain)
     store.normalized.rearrange(partial(by_day, day="dateofgrant"), years, plain)
-    store.merged.rearrange(partial(by_day, day="dateofgrant"), years, plain)
+    store.merged.rearrange(partial(by_day, day="dateofgrant"), years, skipping_options(row_group_bytes, RULE_COLUMNS))
     store.fixed.rearrange(partial(by_day, day="grant_date"), years, skipping_options(row_group_bytes))
     store.votes.rearrange(lambda votes: compacted(summed(votes, [*NAME_KEY, "raw_value"], "freq"), YEAR), years)
     store.applied_pages.rearrange(lambda pages: compacted(pages, YEAR), years)

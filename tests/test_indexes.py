@@ -6,10 +6,12 @@ from datetime import date
 import pytest
 
 from awardlens.operators.search import matches, search
+from awardlens.plans.layout import compact
 from awardlens.plans.name_index import NameIndex
 from awardlens.plans.searching import SearchableTable
+from awardlens.plans.store import Store
 from awardlens.queries import inputs
-from awardlens.schema import CONTRACTS, SEARCH_REQUESTS, TEXT, struct_of
+from awardlens.schema import CONTRACTS, RAW_CONTRACTS, SEARCH_REQUESTS, TEXT, struct_of
 from awardlens.sources.catalog import Catalog
 from tests.support import data_files, frame, recorded_writes, rows_scanned, tuples, values
 
@@ -77,6 +79,16 @@ def test_bloom_filters_skip_the_row_groups_whose_range_holds_an_absent_number(se
     assert rows_scanned(rows.where("contractnumber = '2016-000123-x'")) < 0.3 * rows_scanned(in_range)
 
 
+def test_compaction_spreads_one_crowded_day_over_many_files(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    store = Store(session, str(tmp_path))
+    store.load_raw(frame(session, RAW_CONTRACTS, [{"dateofgrant": "2024-03-04", "grant_year": 2024}] * 800).coalesce(1))
+    compact(store)
+    sizes = values(store.raw.read(internal=True).groupBy("_file").count(), "count")
+    assert sum(sizes) == 800 and max(sizes) < 200
+
+
 def test_the_index_follows_its_table_and_is_not_trusted_while_it_is_behind(spark, tmp_path):
     def awards(*labels: str | None):
         rows = frame(spark, CONTRACTS, [{"contractors": label, "grant_year": 2024} for label in labels])
