@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from awardlens.functions.numbers import commonest, count_sum
 from awardlens.operators.spellings import count_spellings
 from awardlens.schema import YEAR
-from awardlens.skew.joins import as_lookup, join_lookup
+from awardlens.skew.joins import as_lookup, join_selective
 
 NAME_KEY = ("column_name", YEAR, "norm_value")
 
@@ -25,7 +25,7 @@ def recount(votes: DataFrame, shifts: DataFrame) -> DataFrame:
     ``respelled_rows`` are the rows that stay and get another winner, and ``is_shifted`` is false if
     what a key lost and gained cancels out. ``freq`` and ``variants`` describe the vote afterwards.
     """
-    touched = join_lookup(votes, as_lookup(shifts.select(*NAME_KEY).distinct()), NAME_KEY, "left_semi")
+    touched = join_selective(votes, as_lookup(shifts.select(*NAME_KEY).distinct()), NAME_KEY, "left_semi")
     spellings = (
         touched.withColumn("before", F.col("freq"))
         .unionByName(shifts, allowMissingColumns=True)

@@ -54,7 +54,7 @@ def search(rows: DataFrame, requests: DataFrame, group_limit: int = GROUP_LIMIT)
         return F.greatest(start, skipped) < F.least(end, page_end)
 
     day = F.coalesce(F.unix_date(F.col("dateofgrant").cast("date")), F.lit(_NO_DAY))
-    found = matches(rows, requests, *_PAGING).withColumn("weight", F.lit(1))
+    found = matches(rows.drop(*_PAGING), requests, *_PAGING).withColumn("weight", F.lit(1))
     page = values_at(found, _PAGING, RESULT_ORDER, day, on_page, group_limit, lambda days: _on_days(rows, days))
     numbers = F.sequence(F.greatest("start", skipped) + 1, F.least(F.col("start") + F.col("weight"), page_end))
     return page.select(

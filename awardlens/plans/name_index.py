@@ -14,7 +14,7 @@ from pyspark.sql.types import StructType
 
 from awardlens.parallel import run_together
 from awardlens.schema import LONG, TEXT, struct_of
-from awardlens.skew.joins import Lookup, as_lookup, join_lookup
+from awardlens.skew.joins import Lookup, as_lookup, join_lookup, join_selective
 from awardlens.sources.catalog import Catalog
 from awardlens.sources.scratch import scope, stash
 from awardlens.sources.sorted_files import FILE_ROWS, SortedFiles
@@ -86,13 +86,13 @@ class NameIndex:
         chosen = as_lookup(rarest.unionByName(begun))
         starts = chosen.table.select(F.when(is_short, F.col("piece")).otherwise(F.col("gram")).alias("start"))
         postings = self._postings.around(self._beginning_with(starts, "start"))
-        return join_lookup(postings, chosen, ["gram"]).select("piece", "name_id").distinct()
+        return join_selective(postings, chosen, ["gram"]).select("piece", "name_id").distinct()
 
     def _rarest_grams(self, pieces: DataFrame) -> DataFrame:
         """Each piece's ``gram`` with the fewest names. A piece with a gram that no name has gets none."""
         probes = pieces.select("piece", F.explode(self._grams_of("piece", shortest=self._length)).alias("gram"))
         known = self._grams.around(self._beginning_with(probes, "gram"))
-        probed = join_lookup(known, as_lookup(probes.select("gram").distinct()), ["gram"], "left_semi")
+        probed = join_selective(known, as_lookup(probes.select("gram").distinct()), ["gram"], "left_semi")
         counts = as_lookup(probed.groupBy("gram").agg(F.sum("names").alias("names")))
         counted = join_lookup(probes, counts, ["gram"], "left")
         rarest = counted.groupBy("piece").agg(F.min(F.struct("names", "gram")).alias("rarest"))
@@ -101,7 +101,7 @@ class NameIndex:
     def _grams_begun_by(self, pieces: Lookup) -> DataFrame:
         grams = self._grams.around(self._beginning_with(pieces.table, "piece"))
         starts = F.transform(F.sequence(F.lit(1), F.length("gram")), lambda length: F.left("gram", length))
-        return join_lookup(grams.select(F.explode(starts).alias("piece"), "gram"), pieces, ["piece"], "left_semi")
+        return join_selective(grams.select(F.explode(starts).alias("piece"), "gram"), pieces, ["piece"], "left_semi")
 
     def _grams_of(self, text: str, shortest: int) -> Column:
         """Looking ahead from each character takes linear time, which cutting substrings would not."""

@@ -22,7 +22,7 @@ from awardlens.operators.outliers import (
 from awardlens.operators.spellings import key_of
 from awardlens.parallel import run_together
 from awardlens.schema import DOUBLE, INT, LONG, MONEY, TEXT, YEAR, struct_of
-from awardlens.skew.joins import as_lookup, join_lookup
+from awardlens.skew.joins import as_lookup, join_lookup, join_selective
 from awardlens.sources.bookmarks import Bookmark
 from awardlens.sources.files import fingerprint
 from awardlens.sources.scratch import scope, stash
@@ -94,7 +94,7 @@ class OutlierBoard:
         if not changed.size:
             return
         summary, old_stats, old_flags = (
-            join_lookup(table.read(internal=True), changed, BY_CONTRACTOR, "left_semi")
+            join_selective(table.read(internal=True), changed, BY_CONTRACTOR, "left_semi")
             for table in (self.summary, self.stats, self.flags)
         )
         # Grouping instead of joining lets null contract ids meet.

@@ -27,7 +27,11 @@ def patch(table: VersionedTable, outcomes: DataFrame, partitions: list[int] | No
 
 
 class CorrectedTable:
-    """A folder with contracts by grant year, the rule files in effect, and what each of them did."""
+    """A folder with contracts by grant year, the rule files in effect, and what each of them did.
+
+    After a rule that touches a large share of the rows, ``contracts.fold_large_masks()`` spares
+    readers a shuffle.
+    """
 
     def __init__(self, spark: SparkSession, root: str):
         self._catalog = catalog = Catalog(spark, root)

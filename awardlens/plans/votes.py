@@ -1,7 +1,7 @@
 """Writing the merged table together with the votes behind it, and keeping both up to date.
 
 The votes are a count per year, column and spelling. An update appends signed counts, so a replaced
-row takes its votes back. Both functions return the figures of :class:`~spellings.Vote`.
+row takes its votes back. Both functions return the figures of the keys that they counted.
 """
 
 from collections.abc import Sequence
@@ -15,7 +15,7 @@ from awardlens.operators.recount import NAME_KEY, recount, vote_shifts
 from awardlens.parallel import run_together
 from awardlens.plans.store import ROW_ID, Store
 from awardlens.schema import NAME_COLUMNS, YEAR, key_column
-from awardlens.skew.joins import Lookup, join_lookup, row_bytes
+from awardlens.skew.joins import Lookup, join_selective, row_bytes
 from awardlens.sources.scratch import stash, stash_and_measure
 from awardlens.sources.versioned import Changes
 
@@ -74,5 +74,5 @@ def merge_changes(store: Store, changes: Changes, years: Sequence[int]) -> Figur
 def _ids_with_keys(rows: DataFrame, columns: Sequence[str], keys: Lookup) -> DataFrame:
     """The ids of the rows that have one of the keys. Of the table, only these key columns are read."""
     cells = (F.struct(F.lit(own).alias("column_name"), F.col(key_column(own)).alias("norm_value")) for own in columns)
-    holding = join_lookup(rows.select(*ROW_ID.names, YEAR, F.inline(F.array(*cells))), keys, NAME_KEY, "left_semi")
+    holding = join_selective(rows.select(*ROW_ID.names, YEAR, F.inline(F.array(*cells))), keys, NAME_KEY, "left_semi")
     return holding.select(*ROW_ID.names, F.lit(True).alias("_stays"))

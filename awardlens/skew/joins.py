@@ -17,6 +17,8 @@ GROUP_LIMIT = 100_000
 _PROBE_FRACTION = 0.01
 # A key is split until no part holds more than an average shuffle partition divided by this.
 _PARTS_PER_PARTITION = 4
+# The words of the bitmap that stands in for a large lookup. It is broadcast as that many pairs of numbers at most.
+_SIEVE_WORDS = 1 << 20
 _NESTED = (ArrayType, MapType, StructType)
 
 
@@ -93,6 +95,23 @@ def join_lookup(
     return _join(salted, copies.hint("merge"), [*on, "_salt"], how, condition).drop("_salt")
 
 
+def join_selective(rows: DataFrame, lookup: Lookup, on: Sequence[str], how: str = "inner") -> DataFrame:
+    """An inner or semi :func:`join_lookup` that few of the rows survive.
+
+    If the lookup is too large to broadcast, a bitmap of its keys' hashes first sifts the rows, so
+    that the shuffle is nearer the size of the result than that of the table.
+    """
+    if not lookup.fits:
+        digest = F.xxhash64(*on)
+        word = F.pmod(F.shiftright(digest, 6), F.lit(_SIEVE_WORDS))
+        bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod(digest, F.lit(64)).cast("int"))
+        keys = lookup.table.select(*(F.col(name).try_cast(rows.schema[name].dataType).alias(name) for name in on))
+        sieve = keys.groupBy(word.alias("_sieve_word")).agg(F.bit_or(bit).alias("_sieve_bits"))
+        passes = (word == F.col("_sieve_word")) & (bit.bitwiseAND(F.col("_sieve_bits")) != 0)
+        rows = rows.join(F.broadcast(sieve), passes, "left_semi")
+    return join_lookup(rows, lookup, on, how)
+
+
 def _join(rows: DataFrame, table: DataFrame, on: list[str], how: str, condition: Column | None) -> DataFrame:
     if condition is None:
         return rows.join(table, on, how)

@@ -19,7 +19,7 @@ from pyspark.sql.types import StructType
 from awardlens.functions.numbers import count_sum
 from awardlens.parallel import run_together
 from awardlens.schema import INT, LONG, TEXT, YEAR, quoted, struct_of
-from awardlens.skew.joins import Lookup, join_lookup, row_bytes
+from awardlens.skew.joins import Lookup, join_selective, row_bytes
 from awardlens.sources import files
 from awardlens.sources.catalog import DATA_FOLDER, NO_PARTITION, SEEN, TABLE, Catalog, Mask, Partition, State
 from awardlens.sources.partitioned import empty_frame
@@ -91,15 +91,25 @@ class VersionedTable:
     def read_state(self, state: State, internal: bool = False) -> DataFrame:
         """The rows of a state. With ``internal``, they also have the place that :meth:`edit` needs."""
         rows = self._live_rows(_paths(state), _masks(state))
+        # The limit lets Spark plan without the joins to a table that has no files yet.
+        rows = rows if state else rows.limit(0)
         return rows if internal else rows.selectExpr(*map(quoted, self.schema.names))
 
     def find(self, wanted: DataFrame, on: Sequence[str], partitions: Iterable[int] | None = None) -> DataFrame:
-        """The internal rows, joined to the ``wanted`` ones. The scan skips what lies outside their range."""
-        ends = {name: F.struct(F.min(name), F.max(name)) for name in on}
-        table, measured = stash_and_measure(wanted, _size=count_sum(row_bytes(wanted)), **ends)
-        in_range = (F.col(name).between(*measured[name]) for name in on)
-        rows = reduce(DataFrame.where, in_range, self.read(partitions, internal=True))
-        return join_lookup(rows, Lookup(table, measured["_size"]), on)
+        """The internal rows, joined to the ``wanted`` ones.
+
+        The scan skips by the range of the last key, and by the values of the others, which must be few.
+        """
+        *coarse, fine = on
+        table, measured = stash_and_measure(
+            wanted,
+            size=count_sum(row_bytes(wanted)),
+            ends=F.struct(F.min(fine), F.max(fine)),
+            **{name: F.collect_set(name) for name in coarse},
+        )
+        tests = [F.col(fine).between(*measured["ends"]), *(F.col(name).isin(measured[name]) for name in coarse)]
+        rows = reduce(DataFrame.where, tests, self.read(partitions, internal=True))
+        return join_selective(rows, Lookup(table, measured["size"]), on)
 
     def changes_since(self, earlier: State, partitions: Iterable[int]) -> Changes:
         """The internal rows that the partitions have lost and gained."""

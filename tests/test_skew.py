@@ -8,10 +8,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from awardlens.skew.components import connected_components
-from awardlens.skew.joins import as_lookup, broadcast_limit, join_lookup
+from awardlens.skew.joins import as_lookup, broadcast_limit, join_lookup, join_selective
 from awardlens.skew.medians import median_and_mad
 from awardlens.skew.ranks import values_at
-from tests.support import frame, tuples
+from tests.support import frame, plan_of, tuples
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
@@ -80,3 +80,12 @@ def test_components_of_a_long_path_a_star_and_small_groups(spark, chunk_edges):
     for node, component in tuples(connected_components(frame(spark, "a long, b long", edges), chunk_edges)):
         members[component].append(node)
     assert sorted(members.values()) == [list(range(121)), list(range(1000, 1100)), [2000, 2001], [3000]]
+
+
+def test_a_selective_join_sifts_the_rows_before_their_shuffle_and_loses_none(spark_without_broadcast):
+    spark = spark_without_broadcast
+    wanted = as_lookup(spark.range(-50, 300, 7).selectExpr("int(id) AS key", "id AS value"))
+    joined = join_selective(spark.range(-9000, 9000).selectExpr("nullif(id % 3000, 6) AS key"), wanted, ["key"])
+    assert tuples(joined) == [(key, key) for key in range(-50, 300, 7) if key != 6 for _ in range(3)]
+    plan = plan_of(joined.select("*"))
+    assert plan.index("SortMergeJoin") < plan.index("BroadcastHashJoin LeftSemi")
