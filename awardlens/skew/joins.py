@@ -86,7 +86,8 @@ def join_lookup(
     if lookup.fits:
         return _join(rows, F.broadcast(lookup.table), on, how, condition)
     if shares is None:
-        busy = _busy_keys(_probed_shares(rows if keys is None else keys, on))
+        # In a small probe two rows are a large share, so a key gets no more salts than it has rows there.
+        busy = _busy_keys(_probed_shares(rows if keys is None else keys, on), F.col("count"))
     else:
         busy = _busy_keys(shares.groupBy(F.xxhash64(*on).alias("_key_hash")).agg(F.sum("share").alias("share")))
     # Salting by input partition also splits exact copies, reads no column, and repeats in a retried task.
@@ -121,21 +122,21 @@ def _join(rows: DataFrame, table: DataFrame, on: list[str], how: str, condition:
 
 
 def _probed_shares(rows: DataFrame, on: list[str]) -> DataFrame:
-    """The ``share`` of each common key's hash in a probe, which steers where rows go but never which are kept."""
+    """Each common key's ``count`` and ``share`` in a probe, which steers where rows go but never which are kept."""
     hashes = rows.select(F.xxhash64(*on).alias("_key_hash")).sample(_PROBE_FRACTION, seed=0)
     counts, probe = measuring(hashes.groupBy("_key_hash").count(), rows=F.sum("count"))
     repeated = stash(counts.where(F.col("count") > 1))
-    return repeated.select("_key_hash", (F.col("count") / (probe.get["rows"] or 1)).alias("share"))
+    return repeated.select("_key_hash", "count", (F.col("count") / (probe.get["rows"] or 1)).alias("share"))
 
 
-def _busy_keys(shares: DataFrame) -> DataFrame:
+def _busy_keys(shares: DataFrame, most_salts: Column | None = None) -> DataFrame:
     """The hashes of the keys that need more than one salt, with their number of ``_salts``.
 
     Each holds more than ``1 / parts`` of the rows, so there are fewer than ``parts`` of them and
     they can be broadcast.
     """
     parts = _PARTS_PER_PARTITION * int(shares.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    salts = F.ceil(F.col("share") * parts).cast("int")
+    salts = F.least(F.ceil(F.col("share") * parts), F.lit(most_salts)).cast("int")
     return shares.select("_key_hash", salts.alias("_salts")).where(F.col("_salts") > 1)
 
 

@@ -33,6 +33,17 @@ def test_a_salted_join_spreads_copies_of_one_row_over_many_tasks(spark):
     assert sum(sizes) == 32_000 and max(sizes) <= 10_000
 
 
+def test_a_key_with_few_rows_is_not_split_finely_however_large_its_share(spark):
+    spark = spark.newSession()
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    spark.conf.set("spark.sql.shuffle.partitions", "64")
+    few = spark.range(0, 500, numPartitions=32).select((F.col("id") / 10**6).cast("long").alias("key"))
+    joined = join_lookup(few, as_lookup(frame(spark, "key long, label string", [(0, "only")])), ["key"])
+    tasks = tuples(joined.select(F.spark_partition_id()))
+    assert len(tasks) == 500 and len(set(tasks)) <= 12
+
+
 def test_the_broadcast_limit_is_the_sessions(spark):
     spark = spark.newSession()
     for setting, limit in {"64MB": 64 * 2**20, "2k": 2048, "10b": 10, "-1": -1}.items():
