@@ -5,8 +5,9 @@ So a group of any size costs about one comparison for each of its members:
 
 1. Documents with equal sets are linked at once, and only one of them enters the forest.
 2. Each document is compared with its closest candidate.
-3. All other candidates that still lie in different groups are compared.
-4. Where a crowded region still holds several groups, prefix filtering finds every remaining link.
+3. All other candidates that still lie in different groups are compared, first by small bitmaps.
+4. Where a crowded region still holds several groups, prefix filtering names the documents that may
+   yet be linked, and those are compared in tiles, which find every remaining link without listing pairs.
 """
 
 from fractions import Fraction
@@ -14,11 +15,11 @@ from fractions import Fraction
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from awardlens.llm import lsh_forest, prefix_filter, shingles
+from awardlens.llm import lsh_forest, prefix_filter, shingles, tiles
 from awardlens.llm.frames import boxed, probably_among, short_lived_shuffles, unboxed
 from awardlens.llm.lsh_forest import Forest
 from awardlens.skew.components import connected_components, with_group_figures
-from awardlens.skew.joins import Lookup, as_lookup, join_lookup
+from awardlens.skew.joins import Lookup, as_lookup, join_lookup, stored_lookup
 from awardlens.sources.scratch import stash, stash_and_measure
 
 
@@ -105,22 +106,34 @@ def _link(texts: DataFrame, sketches: DataFrame, shingle_words: int, threshold:
         if (stored := as_lookup(pairs)).size:
             joined = stored.table
             for end in "ab":
-                own = Lookup(probably_among(sets.table.toDF(end, f"{end}_shingles"), stored.table, end), sets.size)
+                named = sets.table.select("doc_id", "shingles").toDF(end, f"{end}_shingles")
+                own = Lookup(probably_among(named, stored.table, end), sets.size)
                 joined = join_lookup(joined, own, [end], keys=stored.table)
             graph.add(shingles.similar_pairs(joined, threshold))
         return stored.size > 0
 
     if confirm(candidates.groupBy("b").agg(F.max_by("a", "closeness").alias("a"))):
-        confirm(graph.unconnected(candidates))
+        confirm(_screened(graph.unconnected(candidates), sets.table, threshold))
     if (divided := _in_divided_regions(unfinished, graph)).size:
-        crowded = probably_among(sets.table, divided.table).join(divided.table.hint("merge"), "doc_id")
-        entries = stash(prefix_filter.prefixes(crowded, threshold))
-        if confirm(prefix_filter.candidates(entries, threshold, best_only=True)):
-            entries = stash(graph.with_component(entries.drop("component"), "doc_id"))
-            confirm(prefix_filter.candidates(entries, threshold, best_only=False))
+        crowded = _sets_of(divided.table, sets.table).drop("size")
+        contenders = as_lookup(prefix_filter.contenders(stash(prefix_filter.prefixes(crowded, threshold)), threshold))
+        if contenders.size and (related := _in_families(unfinished, contenders.table)).size:
+            graph.add(tiles.joining_links(stash(_sets_of(related.table, sets.table)), threshold))
     return graph
 
 
+def _screened(pairs: DataFrame, sets: DataFrame, threshold: Fraction) -> DataFrame:
+    """The pairs that are worth fetching the full sets for. The forest's shape bounds those of one document."""
+    for end in "ba":
+        bitmaps = sets.select("doc_id", "bitmap", "size").toDF(end, f"{end}_bitmap", f"{end}_size")
+        pairs = pairs.join(bitmaps.hint("merge"), end)
+    return shingles.possible_pairs(pairs, threshold).distinct()
+
+
+def _sets_of(members: DataFrame, sets: DataFrame) -> DataFrame:
+    return probably_among(sets.drop("bitmap"), members).join(members.hint("merge"), "doc_id")
+
+
 def _collapse_copies(sketches: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The sketch of the first document with each set, and a link from it to each of the others."""
     ids = sketches.groupBy("digest").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
@@ -132,8 +145,8 @@ def _collapse_copies(sketches: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 def _stored_sets(texts: DataFrame, doc_ids: DataFrame, shingle_words: int) -> Lookup:
     needed = probably_among(texts, doc_ids).join(doc_ids.hint("merge"), "doc_id", "left_semi")
-    sets = shingles.shingle_sets(needed.distinct(), shingle_words)
-    table, measured = stash_and_measure(sets, size=F.sum(8 * F.size("shingles").cast("long") + 32))
+    sets = shingles.shingle_sets(needed.distinct(), shingle_words).withColumn("size", F.size("shingles").cast("long"))
+    table, measured = stash_and_measure(sets, size=F.sum(8 * F.col("size") + 32))
     return Lookup(table, measured["size"] or 0)
 
 
@@ -143,3 +156,12 @@ def _in_divided_regions(members: DataFrame, graph: _Graph) -> Lookup:
     divided = regions.agg((F.min("component") < F.max("component")).alias("divided")).where("divided")
     inside = join_lookup(members, as_lookup(divided.select("region")), ["region"], "left_semi")
     return as_lookup(graph.with_component(inside.select("doc_id").distinct(), "doc_id"))
+
+
+def _in_families(members: DataFrame, contenders: DataFrame) -> Lookup:
+    """The contenders with their ``family``: all components that shared regions tie theirs to, if there are any."""
+    present = stash(members.join(contenders.hint("merge"), "doc_id").select("region", "component").distinct())
+    lowest = as_lookup(present.groupBy("region").agg(F.min("component").alias("lowest")))
+    ties = join_lookup(present, lowest, ["region"]).select("lowest", "component").toDF("a", "b")
+    families = connected_components(ties.where(F.col("a") < F.col("b")).distinct()).toDF("component", "family")
+    return as_lookup(join_lookup(contenders, stored_lookup(families), ["component"]))

@@ -1,10 +1,9 @@
-"""Every pair of similar sets in different components, by prefix and position filtering (Xiao et al., 2008).
+"""The sets that may be similar to one of another component, by prefix and position filtering (Xiao et al., 2008).
 
-This is the exact way for the documents of crowded regions. Each set is ordered from its rarest
-shingle to its commonest, and ``rest`` counts the shingles from one on to the end. If that one is
-the first which two sets share, they share no more than the lesser ``rest``. Shingles that only
-one component has come first and link nothing, so most documents that merely share boilerplate
-drop out without a single candidate.
+Each set is ordered from its rarest shingle to its commonest, and ``rest`` counts the shingles from
+one on to the end. If that one is the first which two sets share, they share no more than the lesser
+``rest``. Shingles that only one component has come first and link nothing, so most documents that
+merely share boilerplate drop out. Each set is held against a summary of a shingle, never against another set.
 """
 
 from fractions import Fraction
@@ -13,14 +12,13 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from awardlens.llm import tasks
 from awardlens.llm.tasks import Batches, map_batches
 from awardlens.llm.words import expand
 from awardlens.skew.joins import as_lookup, join_lookup
-from awardlens.sources.scratch import stash
 
 # The commonest shingles, whose order is broadcast. Any others come before them in the order of their hashes.
 RANKED_SHINGLES = 1_000_000
@@ -36,31 +34,20 @@ def prefixes(sets: DataFrame, threshold: Fraction, ranked_shingles: int = RANKED
     return map_batches(sets, _prefixes, schema, order, len(ranked) < ranked_shingles, threshold)
 
 
-def candidates(entries: DataFrame, threshold: Fraction, best_only: bool) -> DataFrame:
-    """The pairs ``a``, ``b`` of different components that their :func:`prefixes` do not rule out.
-
-    The smaller set of a similar pair is its host. With ``best_only``, a document meets only the
-    most promising host of each other component. That keeps the work linear and joins nearly all
-    components that belong together, so that little is left to do in full.
-    """
-    hosts = entries.where(_slack("rest", "size", threshold) >= threshold.numerator * F.col("size")).select(
-        "shingle",
-        F.col("doc_id").alias("host"),
-        F.col("component").alias("host_component"),
-        F.col("size").alias("host_size"),
-        _slack("rest", "size", threshold).alias("host_slack"),
+def contenders(entries: DataFrame, threshold: Fraction) -> DataFrame:
+    """``doc_id`` and ``component`` of the sets whose :func:`prefixes` allow a link to another component."""
+    # The size of the largest set that a set can still be similar to, times the threshold's numerator.
+    slack = F.col("rest") * (threshold.numerator + threshold.denominator) - F.col("size") * threshold.numerator
+    summaries = entries.groupBy("shingle").agg(
+        (F.min("component") < F.max("component")).alias("bridges"),
+        F.min("size").alias("least_size"),
+        F.max(slack).alias("most_slack"),
     )
-    groups = hosts.groupBy("shingle", "host_component").agg(
-        F.max_by("host", "host_slack").alias("host"),
-        F.min("host_size").alias("host_size"),
-        F.max("host_slack").alias("host_slack"),
+    may_match = (slack >= threshold.numerator * F.col("least_size")) & (
+        F.col("most_slack") >= threshold.numerator * F.col("size")
     )
-    # A document first finds the other components of a shingle, so that its own is never paired out.
-    pairs = join_lookup(entries, as_lookup(groups), ["shingle"], condition=_may_match(threshold))
-    if not best_only:
-        visits = stash(pairs.select(*entries.columns, "host_component"))
-        pairs = join_lookup(visits, as_lookup(hosts), ["shingle", "host_component"], condition=_may_match(threshold))
-    return pairs.select(F.least("doc_id", "host").alias("a"), F.greatest("doc_id", "host").alias("b")).distinct()
+    found = join_lookup(entries, as_lookup(summaries.where("bridges")), ["shingle"], condition=may_match)
+    return found.select("doc_id", "component").distinct()
 
 
 def _chunks(batches: Batches) -> Batches:
@@ -94,16 +81,3 @@ def _prefixes(batches: Batches, order: Broadcast, ranks_all_shared: bool, thresh
             "rest": places[kept] + 1,
         }
         yield pa.record_batch({name: chunk[name].take(owners[kept]) for name in ("doc_id", "component")} | entries)
-
-
-def _slack(rest: str, size: str, threshold: Fraction) -> Column:
-    """The size of the largest set that a set can still be similar to, times the threshold's numerator."""
-    return F.col(rest) * (threshold.numerator + threshold.denominator) - F.col(size) * threshold.numerator
-
-
-def _may_match(threshold: Fraction) -> Column:
-    return (
-        (F.col("component") != F.col("host_component"))
-        & (F.col("host_slack") >= threshold.numerator * F.col("size"))
-        & (_slack("rest", "size", threshold) >= threshold.numerator * F.col("host_size"))
-    )

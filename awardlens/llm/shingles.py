@@ -1,12 +1,15 @@
 """Sets of word shingles: their sizes, digests, MinHash signatures and exact similarity."""
 
 from fractions import Fraction
+from functools import reduce
 from itertools import pairwise
+from operator import xor
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
 from awardlens.llm import tasks
@@ -17,6 +20,8 @@ from awardlens.llm.words import Words, expand, mix, run_hashes
 DIGIT = np.dtype("<u2")
 # The hash values that are held at once, few enough to stay in the processor's cache.
 _HASHES_AT_ONCE = 1 << 17
+# A set's bitmap has at least this many bits a shingle, and a power of two in all.
+_BITS_PER_SHINGLE = 2
 
 
 def sketch(docs: DataFrame, shingle_words: int, digits: int) -> DataFrame:
@@ -25,8 +30,24 @@ def sketch(docs: DataFrame, shingle_words: int, digits: int) -> DataFrame:
 
 
 def shingle_sets(docs: DataFrame, shingle_words: int) -> DataFrame:
-    """``doc_id`` and its ``shingles``, as sorted 64-bit hashes."""
-    return map_batches(docs, _list_sets, "doc_id long, shingles array<long>", shingle_words)
+    """``doc_id``, its ``shingles`` as sorted 64-bit hashes, and a far smaller ``bitmap`` of their parities."""
+    return map_batches(docs, _list_sets, "doc_id long, shingles array<long>, bitmap binary", shingle_words)
+
+
+def is_close(distance: np.ndarray | int, sizes: np.ndarray | int, threshold: Fraction) -> np.ndarray | bool:
+    """Whether two sets whose ``sizes`` add up to this, and that differ in so many shingles, reach the threshold."""
+    spare, whole = threshold.denominator - threshold.numerator, threshold.denominator + threshold.numerator
+    return distance * whole <= sizes * spare
+
+
+def possible_pairs(pairs: DataFrame, threshold: Fraction) -> DataFrame:
+    """The pairs ``a``, ``b`` that ``a_bitmap``, ``a_size``, ``b_bitmap`` and ``b_size`` do not rule out.
+
+    Each bit in which the bitmaps differ stands for a shingle that only one of the sets has
+    (Sandes et al., 2020), so no similar pair is lost.
+    """
+    sizes = (F.col("a_size") + F.col("b_size")).alias("sizes")
+    return map_batches(pairs.select("a", "b", "a_bitmap", "b_bitmap", sizes), _screen, "a long, b long", threshold)
 
 
 def similar_pairs(pairs: DataFrame, threshold: Fraction) -> DataFrame:
@@ -70,7 +91,26 @@ def _list_sets(batches: Batches, shingle_words: int) -> Batches:
         sets = _sets(chunk["text"], shingle_words)
         offsets = tasks.offsets_of(list(map(len, sets))).astype(np.int32)
         shingles = pa.ListArray.from_arrays(offsets, np.concatenate(sets))
-        yield pa.record_batch({"doc_id": chunk["doc_id"], "shingles": shingles})
+        bitmaps = pa.array(map(_bitmap, sets), pa.binary())
+        yield pa.record_batch({"doc_id": chunk["doc_id"], "shingles": shingles, "bitmap": bitmaps})
+
+
+def _bitmap(shingles: np.ndarray) -> bytes:
+    width = max(64, 1 << (_BITS_PER_SHINGLE * len(shingles)).bit_length())
+    return np.packbits(np.bincount(shingles & (width - 1), minlength=width).astype(np.uint8) & 1).tobytes()
+
+
+def _screen(batches: Batches, threshold: Fraction) -> Batches:
+    def folded(bitmap: bytes, length: int) -> int:
+        return reduce(xor, (int.from_bytes(bitmap[at : at + length]) for at in range(0, len(bitmap), length)))
+
+    def least_distance(one: bytes, other: bytes) -> int:
+        length = min(len(one), len(other))
+        return (folded(one, length) ^ folded(other, length)).bit_count()
+
+    for batch in batches:
+        least = np.fromiter(map(least_distance, batch["a_bitmap"].to_pylist(), batch["b_bitmap"].to_pylist()), np.int64)
+        yield batch.select(["a", "b"]).filter(is_close(least, batch["sizes"].to_numpy(), threshold))
 
 
 def _confirm(batches: Batches, threshold: Fraction) -> Batches:

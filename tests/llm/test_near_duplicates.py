@@ -7,8 +7,9 @@ from itertools import combinations
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
-from awardlens.llm import lsh_forest, prefix_filter, shingles
+from awardlens.llm import lsh_forest, prefix_filter, shingles, tiles
 from awardlens.llm.lsh_forest import Forest
 from awardlens.llm.near_duplicates import drop_near_duplicates, near_duplicate_groups
 from tests.llm.corpora import ODD_TEXTS, assert_clashing_columns_kept, documents, prose, with_clashing_columns, words_of
@@ -32,11 +33,16 @@ def all_links(rows: list[tuple], size: int) -> set[tuple]:
     }
 
 
-def brute_force(rows: list[tuple], size: int) -> list[tuple]:
+def grouped(rows: list[tuple], links) -> dict:
     group = {doc_id: doc_id for doc_id, _ in rows}
-    for ends in all_links(rows, size):
+    for ends in links:
         low, high = sorted(group[end] for end in ends)
         group = {doc_id: low if name == high else name for doc_id, name in group.items()} if low < high else group
+    return group
+
+
+def brute_force(rows: list[tuple], size: int) -> list[tuple]:
+    group = grouped(rows, all_links(rows, size))
     return [(doc_id, len(shingle_set(text, size)), group[doc_id], group[doc_id] == doc_id) for doc_id, text in rows]
 
 
@@ -52,6 +58,20 @@ def around_the_threshold() -> list[tuple]:
     return [(number, edited(prose(0, 100), 2 + number % 4, number)) for number in range(250)]
 
 
+def templated(count: int, slots: int) -> list[tuple]:
+    """Made-up pages of one template, in which every tenth word is one of three values."""
+    words, chance = prose(0, 10 * slots).split(), random.Random(slots)
+    return [
+        (number, " ".join(f"value{chance.randrange(3)}" if at % 10 == 5 else word for at, word in enumerate(words)))
+        for number in range(count)
+    ]
+
+
+def sets_of(spark, rows: list[tuple]):
+    sets = shingles.shingle_sets(documents(spark, rows), 4)
+    return sets.withColumns({"size": F.size("shingles"), "component": F.col("doc_id"), "family": F.lit(0)})
+
+
 def test_planted_copies_and_odd_rows(spark):
     rows = [*enumerate(ODD_TEXTS * 2), (None, "one"), (20, "ONE"), (21, "É"), (22, "é"), (23, "a b"), (24, "a  B\n")]
     rows += [(30, prose(1, 103)), (31, prose(1, 83)), (32, prose(2, 103)), (33, prose(2, 82))]
@@ -70,13 +90,49 @@ def test_crowded_regions_lose_no_link(request, session):
     assert_same_rows(tuples(groups), brute_force(rows, 4))
 
 
-@pytest.mark.parametrize(("ranked_shingles", "most_pairs"), [(10_000, 250**2 / 4), (20, 250**2 / 2)])
-def test_prefix_filtering_proposes_every_link_but_not_every_pair(spark, ranked_shingles, most_pairs):
-    rows = around_the_threshold()
-    sets = shingles.shingle_sets(documents(spark, rows), 4)
-    entries = prefix_filter.prefixes(sets.withColumn("component", sets["doc_id"]), Fraction(4, 5), ranked_shingles)
-    pairs = set(tuples(prefix_filter.candidates(entries, Fraction(4, 5), best_only=False)))
-    assert set() < all_links(rows, 4) <= pairs and len(pairs) < most_pairs
+@pytest.mark.parametrize("ranked_shingles", [10_000, 200, 20])
+def test_prefix_filtering_keeps_every_linked_set_but_not_all_that_share_a_passage(spark, ranked_shingles):
+    quoting = [(number, f"{prose(0, 20)} {prose(number, 80)}") for number in range(1000, 1100)]
+    rows = around_the_threshold() + quoting
+    entries = prefix_filter.prefixes(sets_of(spark, rows), Fraction(4, 5), ranked_shingles)
+    kept = {row.doc_id for row in prefix_filter.contenders(entries, Fraction(4, 5)).collect()}
+    assert set() < {end for link in all_links(rows, 4) for end in link} <= kept
+    assert ranked_shingles < 100 or max(kept) < 1000
+
+
+def test_pages_of_one_template_are_grouped_as_by_all_pairs(spark):
+    rows = templated(500, 20)
+    expected = brute_force(rows, 4)
+    assert 0 < sum(not kept for *_, kept in expected) < 100
+    assert_same_rows(tuples(near_duplicate_groups(documents(spark, rows), 4)), expected)
+
+
+@pytest.mark.parametrize("block_shingles", [10_000, tiles.BLOCK_SHINGLES])
+def test_tiles_connect_what_all_pairs_connect(spark, block_shingles):
+    rows = around_the_threshold() + [(1000 + number, text) for number, text in templated(300, 12)]
+    rows += [(2000, prose(1, 103)), (2001, prose(1, 83)), (2002, prose(2, 103)), (2003, prose(2, 82)), (2004, "one")]
+    links = tuples(tiles.joining_links(sets_of(spark, rows), Fraction(4, 5), block_shingles))
+    expected = all_links(rows, 4)
+    assert {tuple(sorted(link)) for link in links} <= expected
+    assert grouped(rows, links) == grouped(rows, expected)
+
+
+def test_a_tile_of_near_copies_gives_a_link_for_each_and_not_for_each_pair(spark):
+    sets = sets_of(spark, [(number, f"{prose(0, 100)} {number}") for number in range(1000)])
+    assert 999 <= tiles.joining_links(sets, Fraction(4, 5)).count() < 2000
+
+
+def test_the_largest_component_never_meets_itself(spark):
+    sets = sets_of(spark, templated(1000, 10)).withColumn("component", F.least("doc_id", F.lit(5)))
+    assert tiles.deal(sets, 10_000).where("component = 5").count() == 995
+
+
+def test_bitmaps_rule_out_most_pairs_but_no_link(spark):
+    rows = templated(120, 20) + [(1000 + length, prose(1, length)) for length in range(100, 170, 3)]
+    own = sets_of(spark, rows).select("doc_id", "bitmap", "size")
+    pairs = own.toDF("a", "a_bitmap", "a_size").join(own.toDF("b", "b_bitmap", "b_size"), F.col("a") < F.col("b"))
+    possible = set(tuples(shingles.possible_pairs(pairs, Fraction(4, 5))))
+    assert set() < all_links(rows, 4) <= possible and len(possible) < len(rows) ** 2 / 40
 
 
 def test_a_large_group_has_a_bounded_number_of_candidates_each(spark):
