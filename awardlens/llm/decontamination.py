@@ -1,31 +1,28 @@
 """Finding benchmark items in training documents, with built-in functions alone.
 
-An item's anchors are so many of its heaviest shingles that the others cannot reach the threshold, so
-every copy that does reach it holds an anchor unchanged, wherever it was edited. The anchors are
-indexed by SimHash in the largest windows that fit them, the documents are fingerprinted in windows
-of the sizes in use, and each pair within the Hamming radius points to where an anchor would start.
-The stretches around that place are then compared with the item on their exact shingles.
+Each item is indexed by SimHash in the largest windows that fit it, and the documents are fingerprinted
+once, in windows of the sizes in use. A multi-index search gives every pair within the Hamming radius,
+and the stretches around each such place are compared with the item on their exact shingles.
+
+Edits can move a fingerprint beyond the radius, so the same scan also looks up each item's anchors by
+their hashes. They are so many of its heaviest shingles that the others cannot reach the threshold:
+every copy that does reach it holds one unchanged, wherever it was edited.
 
 Words are runs of letters and digits in lower case, so case, spacing and punctuation do not count.
 In scripts that are written without spaces, each character is a word.
 """
 
-import math
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from awardlens.functions.binding import let
 from awardlens.llm import simhash
-from awardlens.llm.frames import boxed, probably_among, short_lived_shuffles, unboxed, whole_text
+from awardlens.llm.frames import bloom_filtered, boxed, probably_among, short_lived_shuffles, unboxed, whole_text
 from awardlens.skew.joins import Lookup, as_lookup, join_lookup
-from awardlens.sources.scratch import stash, stash_and_measure
+from awardlens.sources.scratch import stash
 
-# The index rows that are broadcast at once, at some 100 bytes each. A larger index takes several passes.
-INDEX_ROWS = 1_000_000
-
-_PARTS = 4
+# Halves of a fingerprint are keys of 32 bits, which a window seldom meets by chance even in a large index.
+_PARTS = 2
 # Sums of weights differ by rounding with their order, which must not cost an anchor.
 _ROUNDING = 1e-9
 # Rows are matched by their text, so ids may be null or repeat.
@@ -42,12 +39,7 @@ _WORD = rf"[[a-z][{_LETTER}&&[[\x00-\u0DFF][^{_UNSPACED}]]]]+|{_LETTER}"
 
 
 def benchmark_matches(
-    docs: DataFrame,
-    benchmark: DataFrame,
-    threshold: float = 0.8,
-    shingle_words: int = 5,
-    radius: int = 7,
-    index_rows: int = INDEX_ROWS,
+    docs: DataFrame, benchmark: DataFrame, threshold: float = 0.8, shingle_words: int = 5, radius: int = 3
 ) -> DataFrame:
     """The documents with ``contaminated``, the ``item_ids`` found in them and the best ``similarity``.
 
@@ -62,13 +54,8 @@ def benchmark_matches(
     item, or one without words, matches nothing. Either table may be empty.
     """
     with short_lived_shuffles(docs.sparkSession):
-        shingles = _weighted_shingles(_items(benchmark), shingle_words)
-        candidates = as_lookup(_candidates(docs, _anchors(shingles, threshold), radius, index_rows).distinct())
-        scored = _similarities(docs, candidates, _weight_classes(shingles), shingle_words)
         matches = as_lookup(
-            scored.groupBy(*_TEXT_KEY, "item_id")
-            .agg(F.max("similarity").alias("similarity"))
-            .where(F.col("similarity") >= threshold)
+            found_items(docs, benchmark, threshold, shingle_words, radius)
             .groupBy(*_TEXT_KEY)
             .agg(F.array_sort(F.collect_list("item_id")).alias("item_ids"), F.max("similarity").alias("similarity"))
         )
@@ -89,6 +76,22 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame, **options) -> DataF
     return unboxed(marked.where(~F.col("contaminated")))
 
 
+def found_items(
+    docs: DataFrame, benchmark: DataFrame, threshold: float = 0.8, shingle_words: int = 5, radius: int = 3
+) -> DataFrame:
+    """The matches behind :func:`benchmark_matches`: a row per distinct text, given by two hashes, and ``item_id``.
+
+    ``by_window`` says whether the Hamming search found the copy. If not, only an anchor did.
+    """
+    items = _items(benchmark)
+    shingles = _weighted_shingles(items, shingle_words)
+    candidates = as_lookup(_candidates(docs, items, _anchors(shingles, threshold), radius).distinct())
+    scored = _similarities(docs, candidates, _weight_classes(shingles), shingle_words)
+    by_window = F.bool_or(F.col("by_window") & (F.col("similarity") >= threshold)).alias("by_window")
+    best = stash(scored).groupBy(*_TEXT_KEY, "item_id").agg(F.max("similarity").alias("similarity"), by_window)
+    return best.where(F.col("similarity") >= threshold)
+
+
 def _text_key() -> tuple[Column, Column]:
     return F.xxhash64("text").alias("text_hash"), F.crc32(whole_text().cast("binary")).alias("text_crc")
 
@@ -119,61 +122,76 @@ def _items(benchmark: DataFrame) -> DataFrame:
 
 
 def _anchors(shingles: DataFrame, threshold: float) -> DataFrame:
-    """The ``words`` of each anchor of each ``item``, and the ``window`` size that suits them, null for one word."""
+    """The ``words`` of each anchor of each ``item``."""
     item = Window.partitionBy("item")
     # Among equal weights the longest become anchors, as documents seldom hold them by chance.
     so_far = F.sum("weight").over(item.orderBy("weight", F.length("shingle"), "shingle"))
     shares = shingles.withColumn("share", so_far / F.sum("weight").over(item))
     anchors = shares.where(F.col("share") >= threshold - _ROUNDING).withColumn("words", F.split("shingle", " "))
-    fitting = (F.when(F.size("words") > shape.reach, shape.size) for shape in reversed(simhash.SHAPES))
-    return stash(anchors.select("item", "words", F.coalesce(*fitting).alias("window")))
+    return stash(anchors.select("item", "words"))
+
 
+def _run_hashes(length: int) -> Column:
+    """A hash of each run of so many ``words``, made of the fewest ``features`` that cover it."""
+    if length == 1:
+        return F.transform("words", lambda word: F.xxhash64(word))
+    steps = sorted({*range(0, length - 1, 2), length - 2})
+    starts = _starts(F.col("features"), length - 1)
+    return F.transform(starts, lambda at: F.xxhash64(*(F.get("features", at + step if step else at) for step in steps)))
 
-def _candidates(docs: DataFrame, anchors: DataFrame, radius: int, index_rows: int) -> DataFrame:
-    """Where the texts may hold an anchor. One of a single word has no pair to fingerprint, so it is looked up."""
-    single = F.col("window").isNull()
-    near = _near_windows(docs, anchors.where(~single), radius, index_rows)
-    lone = as_lookup(anchors.where(single).select("item", F.xxhash64(F.get("words", 0)).alias("word")))
-    if not lone.size:
-        return near
-    hashes = F.transform(_words(), lambda word: F.xxhash64(word))
-    words = docs.select(*_text_key(), "text").select(*_TEXT_KEY, F.posexplode(hashes).alias("start", "word"))
-    return near.unionByName(join_lookup(probably_among(words, lone.table, "word"), lone, ["word"]).drop("word"))
 
+def _candidates(docs: DataFrame, items: DataFrame, anchors: DataFrame, radius: int) -> DataFrame:
+    """Each ``start`` at which a text has an anchor of an ``item`` or, ``by_window``, a window near one of its own.
 
-def _near_windows(docs: DataFrame, anchors: DataFrame, radius: int, index_rows: int) -> DataFrame:
-    """For each pair of windows within the radius: the text, the ``item`` and where its anchor would ``start``."""
-    (sizes,) = anchors.agg(F.collect_set("window")).first()
+    The corpus is scanned once, whatever the size of the benchmark. A Bloom filter of fixed size
+    leaves few of its keys to be joined to the index.
+    """
+    fitting = (F.when(F.col("n_words") > shape.reach, shape.size) for shape in reversed(simhash.SHAPES))
+    items = items.withColumn("window", F.coalesce(*fitting))
+    (sizes,) = items.agg(F.collect_set("window")).first()
+    (lengths,) = anchors.agg(F.collect_set(F.size("words"))).first()
     shapes = [shape for shape in simhash.SHAPES if shape.size in sizes] or simhash.SHAPES[-1:]
-    indexed, measured = stash_and_measure(_anchor_fingerprints(anchors, shapes), windows=F.count("*"))
-    flips = simhash.nearby_flips(radius, _PARTS)
-    index = (
-        _with_keys(indexed)
-        .withColumn("flip", F.explode(F.lit(flips)))
-        .select(F.col("key").bitwiseXOR(F.col("flip")), "item", "start", "fingerprint")
-        .toDF("key", "item", "item_start", "item_fingerprint")
+    index = as_lookup(
+        _window_index(items, shapes, radius)
+        .unionByName(_anchor_index(anchors, lengths))
+        .withColumnRenamed("fingerprint", "item_fingerprint")
     )
-    hashed = docs.select(*_text_key(), let(_words(), _features).alias("features"))
-    probes = _with_keys(simhash.window_fingerprints(hashed, shapes))
-    passes = max(1, math.ceil(measured["windows"] * _PARTS * len(flips) / index_rows))
-    shards = (index.where(F.pmod(F.hash("item", "item_start"), passes) == number) for number in range(passes))
-    pairs = reduce(DataFrame.union, (probes.join(F.broadcast(shard), "key") for shard in shards))
-    near = pairs.where(F.bit_count(F.col("fingerprint").bitwiseXOR(F.col("item_fingerprint"))) <= radius)
-    return near.select(*_TEXT_KEY, "item", (F.col("start") - F.col("item_start")).alias("start"))
+    hashed = docs.select(*_text_key(), _words().alias("words")).withColumn("features", _features(F.col("words")))
+    windows = simhash.window_fingerprints(hashed, shapes, list(map(_run_hashes, lengths))).drop("words")
+    probes = stash(bloom_filtered(_with_keys(windows), index.table, "key"))
+    by_window = F.col("size") > 0
+    distance = F.bit_count(F.col("fingerprint").bitwiseXOR(F.col("item_fingerprint")))
+    near = join_lookup(probes, index, ["key"], condition=distance <= F.when(by_window, radius).otherwise(0))
+    return near.select(*_TEXT_KEY, "item", "start", by_window.alias("by_window"))
+
 
+def _window_index(items: DataFrame, shapes: list[simhash.Shape], radius: int) -> DataFrame:
+    """The widened keys of each item's windows at every offset, since a copy may start anywhere within a stride.
 
-def _anchor_fingerprints(anchors: DataFrame, shapes: list[simhash.Shape]) -> DataFrame:
-    """An anchor's windows at every offset, since a copy may start anywhere within a document's stride."""
+    Wording that several items share does not tell which of them was copied, so it is left to their anchors.
+    """
     phases = F.sequence(F.lit(0), F.lit(max(shape.stride for shape in shapes) - 1))
     features = F.slice(_features(F.col("words")), F.col("phase") + 1, F.size("words")).alias("features")
-    shifted = anchors.withColumn("phase", F.explode(phases)).select("item", "window", "phase", features)
-    own = simhash.window_fingerprints(shifted, shapes).where(F.col("size") == F.col("window"))
-    return own.select("item", "size", (F.col("start") + F.col("phase")).alias("start"), "fingerprint").distinct()
+    shifted = items.repartition("item").withColumn("phase", F.explode(phases)).select("item", "window", features)
+    windows = simhash.window_fingerprints(shifted, shapes).where(F.col("size") == F.col("window"))
+    owners = windows.groupBy("size", "fingerprint").agg(F.min("item").alias("item"), F.max("item").alias("last"))
+    keys = _with_keys(owners.where(F.col("item") == F.col("last")))
+    widened = keys.withColumn("flip", F.explode(F.lit(simhash.nearby_flips(radius, _PARTS))))
+    return widened.select(F.col("key").bitwiseXOR(F.col("flip")).alias("key"), "item", "fingerprint")
+
+
+def _anchor_index(anchors: DataFrame, lengths: list[int]) -> DataFrame:
+    hashes = (F.when(F.size("words") == length, F.get(_run_hashes(length), 0)) for length in lengths)
+    exact = {"size": F.lit(0), "fingerprint": F.coalesce(*hashes, F.lit(None).cast("long"))}
+    hashed = anchors.withColumn("features", _features(F.col("words"))).withColumns(exact)
+    return _with_keys(hashed).select("key", "item", "fingerprint")
 
 
 def _with_keys(windows: DataFrame) -> DataFrame:
-    keys = simhash.block_keys(F.col("fingerprint"), F.col("size"), _PARTS)
-    return windows.select("*", F.stack(F.lit(_PARTS), *keys).alias("key"))
+    """A row per ``key``. An exact hash, of size 0, must agree in all parts, so its first is enough."""
+    first, *others = simhash.block_keys(F.col("fingerprint"), F.col("size"), _PARTS)
+    keys = F.stack(F.lit(_PARTS), first, *(F.when(F.col("size") > 0, key) for key in others))
+    return windows.select("*", keys.alias("key")).where(F.col("key").isNotNull())
 
 
 def _weighted_shingles(items: DataFrame, shingle_words: int) -> DataFrame:
@@ -193,24 +211,25 @@ def _weight_classes(shingles: DataFrame) -> Lookup:
 def _similarities(docs: DataFrame, candidates: Lookup, items: Lookup, shingle_words: int) -> DataFrame:
     """Compare each candidate's item with the best stretch around it.
 
-    A text is divided into tiles as long as a stretch. Every stretch that holds an anchor lies within
-    the anchor's tile and its two neighbours, so the anchors of one tile share that region.
+    A text is divided into tiles as long as a stretch. Every stretch that holds a candidate's start lies
+    within that tile and its two neighbours, so the candidates of one tile share that region.
     """
     length = F.col("n_words") + 2 * shingle_words
     lengths = Lookup(items.table.select("item", "n_words"), items.size)
     tile = F.floor(F.col("start") / length).cast("int").alias("tile")
-    places = F.collect_set(F.struct("item", tile, "n_words")).alias("places")
-    wanted = as_lookup(join_lookup(candidates.table, lengths, ["item"]).groupBy(*_TEXT_KEY).agg(places))
+    tiled = join_lookup(candidates.table, lengths, ["item"]).groupBy(*_TEXT_KEY, "item", tile, "n_words")
+    places = F.collect_list(F.struct("item", "tile", "n_words", "by_window")).alias("places")
+    wanted = as_lookup(tiled.agg(F.bool_or("by_window").alias("by_window")).groupBy(*_TEXT_KEY).agg(places))
     texts = probably_among(docs.select(*_text_key(), "text"), wanted.table, "text_hash")
     suspects = join_lookup(texts, wanted, _TEXT_KEY).withColumn("words", _words())
     first = F.greatest(F.col("tile") - 1, F.lit(0)) * length
     regions = suspects.select(*_TEXT_KEY, "words", F.inline("places")).select(
-        *_TEXT_KEY, "item", F.slice("words", first + 1, 3 * length).alias("region")
+        *_TEXT_KEY, "item", "by_window", F.slice("words", first + 1, 3 * length).alias("region")
     )
     in_region = _shingles(F.col("region"), shingle_words)
     similarity = let(in_region, lambda found: _best_share(found, length - shingle_words + 1))
     paired = join_lookup(stash(regions.distinct()), items, ["item"])
-    return paired.select(*_TEXT_KEY, "item_id", similarity.alias("similarity"))
+    return paired.select(*_TEXT_KEY, "item_id", "by_window", similarity.alias("similarity"))
 
 
 def _best_share(found: Column, width: Column) -> Column:

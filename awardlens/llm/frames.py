@@ -2,6 +2,7 @@
 
 from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
+from functools import reduce
 from string import ascii_lowercase, ascii_uppercase
 from threading import Lock
 from weakref import WeakKeyDictionary
@@ -13,6 +14,7 @@ from pyspark.sql import functions as F
 WORD = r"[^\x20\x09-\x0D]+"
 SPACES = r"[\x20\x09-\x0D]+"
 BITMAP_WORDS = 1 << 20
+_BLOOM_BITS = 4
 
 # The JVM holds each Arrow batch several times outside its heap, and seldom gives that memory back.
 SMALL_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": "512k"}
@@ -56,6 +58,20 @@ def probably_among(rows: DataFrame, ids: DataFrame, column: str = "doc_id", how:
     return rows.join(F.broadcast(bitmap), (word == F.col("_word")) & (bit.bitwiseAND(F.col("_bits")) != 0), how)
 
 
+def bloom_filtered(rows: DataFrame, keys: DataFrame, column: str) -> DataFrame:
+    """Like :func:`probably_among`, for scattered keys of which very few rows have any.
+
+    Each key sets several bits of one word, so far fewer rows pass by chance.
+    """
+    digest, one = F.xxhash64(column), F.lit(1).cast("long")
+    word = F.pmod(F.shiftright(digest, 6 * _BLOOM_BITS), F.lit(BITMAP_WORDS))
+    places = (F.shiftright(digest, 6 * number).bitwiseAND(63).cast("int") for number in range(_BLOOM_BITS))
+    bits = reduce(lambda some, more: some.bitwiseOR(more), (F.call_function("shiftleft", one, at) for at in places))
+    bitmap = keys.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
+    passes = (word == F.col("_word")) & (bits.bitwiseAND(F.bitwise_not("_bits")) == 0)
+    return rows.join(F.broadcast(bitmap), passes, "left_semi")
+
+
 @contextmanager
 def short_lived_shuffles(spark: SparkSession) -> Iterator[None]:
     """Have Spark free each action's shuffle files when it ends, not at some later garbage collection.

@@ -36,12 +36,16 @@ class Shape(NamedTuple):
         return self.size + self.stride - 1
 
 
-# By size. No stride may exceed 15, or a count would not fit its four bits.
-SHAPES = tuple(starmap(Shape, [(1, 1), (1, 2), (1, 4), (2, 3), (4, 2), (4, 3), (4, 5), (8, 3), (8, 5), (12, 5)]))
+# By size. No stride may exceed 15, or a count would not fit its four bits. Every window costs
+# as many additions as the shape with the most blocks, so none has more than two.
+SHAPES = tuple(starmap(Shape, [(1, 1), (1, 2), (2, 2), (4, 2), (8, 2), (12, 2)]))
 
 
-def window_fingerprints(rows: DataFrame, shapes: Sequence[Shape]) -> DataFrame:
-    """A row for each window of the 64-bit hashes in ``features``: its ``size``, ``start`` and ``fingerprint``."""
+def window_fingerprints(rows: DataFrame, shapes: Sequence[Shape], exact: Sequence[Column] = ()) -> DataFrame:
+    """A row for each window of the 64-bit hashes in ``features``: its ``size``, ``start`` and ``fingerprint``.
+
+    The hashes in each array of ``exact`` come out of the same pass unchanged, as fingerprints of size 0.
+    """
     others = [name for name in rows.columns if name != "features"]
     strides = sorted({shape.stride for shape in shapes})
     # Blocks of one feature need no summing, so the windows count the features' own bits.
@@ -49,31 +53,36 @@ def window_fingerprints(rows: DataFrame, shapes: Sequence[Shape]) -> DataFrame:
     for stride in strides:
         finer = max((other for other in strides if other < stride and stride % other == 0), default=None)
         rows = rows.withColumn(f"votes_{stride}", F.col("features") if direct else _block_votes(stride, finer))
-    by_shape = [
-        F.struct(F.lit(stride).alias("stride"), F.lit(blocks).alias("blocks"), F.col(f"votes_{stride}").alias("votes"))
-        for stride, blocks in shapes
-    ]
-    last = F.size("votes") - F.col("blocks")
+
+    def layer(stride: int, blocks: int, votes: Column | None = None, hashes: Column | None = None) -> Column:
+        size = stride * blocks
+        # Adding this to the counts carries those above half the size into bit 6 of their byte.
+        carry = (63 - size // 2) * _ONE_PER_BYTE
+        fields = {"stride": stride, "blocks": blocks, "size": size, "carry": carry, "votes": votes}
+        named = (F.lit(value).alias(name) for name, value in fields.items())
+        return F.struct(*named, F.lit(hashes).cast("array<long>").alias("hashes"))
+
+    by_shape = [layer(stride, blocks, F.col(f"votes_{stride}")) for stride, blocks in shapes]
+    by_shape += [layer(1, 0, hashes=hashes) for hashes in exact]
+    last = F.coalesce(F.array_size("hashes") - 1, F.array_size("votes") - F.col("blocks"))
     windows = rows.select(*others, F.inline_outer(F.array(*by_shape))).withColumn(
         "block", F.explode(F.when(last >= 0, F.sequence(F.lit(0), last)))
     )
     # Fetching each block once, and never as null, keeps the generated method small enough for the JVM to compile.
     zero = F.lit(0).cast("long")
     no_votes = zero if direct else _votes([zero] * _LANES)
+    places = [F.col("block"), *(F.col("block") + step for step in range(1, max(shape.blocks for shape in shapes)))]
     blocks = {
-        f"block_{step}": F.coalesce(F.when(F.col("blocks") > step, F.get("votes", F.col("block") + step)), no_votes)
-        for step in range(max(shape.blocks for shape in shapes))
+        f"block_{step}": F.coalesce(F.when(F.col("blocks") > step, F.get("votes", place)), no_votes)
+        for step, place in enumerate(places)
     }
-    windows = windows.withColumns(
-        {"size": F.col("stride") * F.col("blocks"), "start": F.col("stride") * F.col("block"), **blocks}
-    )
+    windows = windows.withColumns({"start": F.col("stride") * F.col("block"), **blocks})
     widened = partial(_bits, mask=_ONE_PER_BYTE) if direct else _widened
     counts = (reduce(add, (widened(F.col(block), bit) for block in blocks)) for bit in range(8))
-    # Adding this to the counts carries those above half the size into bit 6 of their byte.
-    carry = (63 - F.shiftright("size", 1)) * F.lit(_ONE_PER_BYTE)
-    bits = (F.shiftleft(_bits(count + carry, 6, _ONE_PER_BYTE), bit) for bit, count in enumerate(counts))
+    bits = (F.shiftleft(_bits(count + F.col("carry"), 6, _ONE_PER_BYTE), bit) for bit, count in enumerate(counts))
+    majority = reduce(lambda some, more: some.bitwiseOR(more), bits)
     # Were it nullable, a join on it would put a second copy of all this into a null check.
-    fingerprint = F.coalesce(reduce(lambda some, more: some.bitwiseOR(more), bits), F.lit(0))
+    fingerprint = F.coalesce(F.get("hashes", F.col("block")), majority, F.lit(0))
     return windows.select(*others, "size", "start", fingerprint.alias("fingerprint"))
 
 
@@ -113,8 +122,9 @@ def block_keys(fingerprint: Column, size: Column, parts: int) -> list[Column]:
     """One join key for each of the fingerprint's ``parts``, which only windows of the same size can share."""
     width = 64 // parts
     return [
-        F.shiftleft(size.cast("long") * parts + part, width)
-        + F.shiftright(fingerprint, part * width).bitwiseAND(2**width - 1)
+        F.shiftleft(F.shiftleft(size.cast("long"), parts.bit_length()).bitwiseOR(part), width).bitwiseOR(
+            _bits(fingerprint, part * width, 2**width - 1)
+        )
         for part in range(parts)
     ]
 

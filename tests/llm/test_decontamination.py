@@ -7,10 +7,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from awardlens.llm import simhash
-from awardlens.llm.decontamination import benchmark_matches, drop_contaminated
+from awardlens.llm.decontamination import benchmark_matches, drop_contaminated, found_items
 from tests.llm.corpora import ODD_TEXTS, assert_clashing_columns_kept, documents, prose, with_clashing_columns
 from tests.support import assert_same_rows, frame, tuples
 
+MANY_BLOCKS = [simhash.Shape(2, 3), simhash.Shape(4, 5), simhash.Shape(8, 3), simhash.Shape(12, 5)]
+
 
 def benchmark(spark, rows):
     return frame(spark, "item_id long, text string", rows)
@@ -28,7 +30,7 @@ def best_similarity(text, item, items, size):
     return max(sum(1 / counts[one] for one in some) for some in shared) / sum(1 / counts[one] for one in own)
 
 
-@pytest.mark.parametrize("shapes", [simhash.SHAPES, simhash.SHAPES[:3]])
+@pytest.mark.parametrize("shapes", [simhash.SHAPES, [simhash.Shape(1, 1), simhash.Shape(1, 4)], MANY_BLOCKS])
 def test_a_fingerprint_is_the_majority_of_its_window(spark, shapes):
     chance = random.Random(0)
     features = [chance.randrange(-(2**63), 2**63) for _ in range(131)] + [-1] * 130
@@ -44,25 +46,39 @@ def test_a_fingerprint_is_the_majority_of_its_window(spark, shapes):
     assert [(size, start, fingerprint % 2**64) for size, start, fingerprint in found] == sorted(expected)
 
 
-@pytest.mark.parametrize("radius", [3, 7, 11])
-def test_fingerprints_within_the_radius_share_a_widened_key(spark, radius):
+@pytest.mark.parametrize(("radius", "parts"), [(3, 4), (7, 4), (11, 4), (3, 2), (5, 2)])
+def test_fingerprints_within_the_radius_share_a_widened_key(spark, radius, parts):
     chance = random.Random(radius)
     differences = [(sum(1 << bit for bit in chance.sample(range(63), radius)),) for _ in range(500)]
-    keys = (F.array(*simhash.block_keys(value, F.lit(6), 4)) for value in (F.lit(0).cast("long"), F.col("other")))
-    flips = set(simhash.nearby_flips(radius, 4))
+    keys = (F.array(*simhash.block_keys(value, F.lit(6), parts)) for value in (F.lit(0).cast("long"), F.col("other")))
+    flips = set(simhash.nearby_flips(radius, parts))
     for own, other in frame(spark, "other long", differences).select(*keys).collect():
         assert any(a ^ b in flips for a, b in zip(own, other))
 
 
-def test_a_copy_is_found_at_any_offset_and_of_any_length(spark):
+@pytest.mark.parametrize("session", ["spark", "spark_without_broadcast"])
+def test_a_copy_is_found_at_any_offset_and_of_any_length(request, session):
+    spark = request.getfixturevalue(session)
     items = [(length, prose(length, length)) for length in (5, 7, 8, 12, 16, 23, 24, 32, 48, 64, 96, 128, 400)]
     rows = [(1000 * length + offset, f"{prose(0, offset)} {text}") for length, text in items for offset in range(17)]
     rows += [(number, prose(1000 + number, 300)) for number in range(50)]
-    found = benchmark_matches(documents(spark, rows), benchmark(spark, items), index_rows=20_000)
+    found = benchmark_matches(documents(spark, rows), benchmark(spark, items))
     expected = [(doc_id, doc_id > 999, [doc_id // 1000] * (doc_id > 999), float(doc_id > 999)) for doc_id, _ in rows]
     assert tuples(found.drop("text")) == sorted(expected)
 
 
+def test_windows_find_every_whole_copy_and_anchors_the_edited_ones_beyond_the_radius(spark):
+    items = [(length, prose(length, length)) for length in (15, 24, 38, 59, 200)]
+    whole = [(offset, f"{prose(0, offset)} {text}") for _, text in items for offset in range(13)]
+    found = found_items(documents(spark, whole), benchmark(spark, items))
+    assert tuples(found, "similarity", "by_window") == [(1.0, True)] * len(whole)
+    words = prose(38, 38).split()
+    # The edited copies are made up for the test.
+    edited = [(at, " ".join([*words[:at], "edited", *words[at + 1 :]])) for at in range(38)]
+    paths = [row.by_window for row in found_items(documents(spark, edited), benchmark(spark, items)).collect()]
+    assert len(paths) == len(edited) and set(paths) == {False, True}
+
+
 def test_similarity_decides_and_shared_wording_counts_for_little(spark):
     template = prose(9, 100)
     items = [(1, prose(1, 60)), *((number, f"{template} {prose(number, 12)}") for number in range(10, 40))]
