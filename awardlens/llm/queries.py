@@ -16,7 +16,7 @@ from awardlens.llm import (
     warc,
 )
 from awardlens.llm.bpe import coding
-from awardlens.llm.frames import SPACES
+from awardlens.llm.frames import SPACES, whole_text
 from awardlens.llm.html import main_text
 from awardlens.llm.merkle import manifest
 from awardlens.sources.scratch import new_folder
@@ -74,6 +74,7 @@ def line_quality(spark: SparkSession, data_dir: str) -> DataFrame:
         (~F.col("base_failed") & ~F.col("depleted")).alias("kept"),
         "n_removed_lines",
         "removed_chars",
+        F.sha2(whole_text(), 256).alias("cleaned_sha256"),
     )
 
 

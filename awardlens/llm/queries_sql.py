@@ -44,10 +44,13 @@ runs AS (
 covered AS (
     SELECT doc_id, count(DISTINCT place) AS n_repeat_words
     FROM (SELECT doc_id, unnest(range(place, place + 3)) AS place FROM repeats) GROUP BY doc_id
+), numbered AS (
+    SELECT doc_id, source, unnest(parts) AS line, generate_subscripts(parts, 1) AS number
+    FROM (SELECT doc_id, source, string_split(text, chr(10)) AS parts FROM split)
 ), lines AS (
     SELECT *, regexp_replace(trim(regexp_replace(lower(line), '[\x20\x09-\x0D]+', ' ', 'g'), ' '),
                              '[0-9]+', '0', 'g') AS key
-    FROM (SELECT doc_id, source, unnest(string_split(text, chr(10))) AS line FROM split) WHERE key <> ''
+    FROM numbered WHERE key <> ''
 ), marked AS (
     SELECT *, count(DISTINCT doc_id) OVER (PARTITION BY source, key)
               > greatest(5, 0.005 * count(DISTINCT doc_id) OVER (PARTITION BY source)) AS removed
@@ -56,14 +59,18 @@ covered AS (
     SELECT doc_id, count(*) - count(DISTINCT line) AS n_dup_lines, count(*) FILTER (removed) AS n_removed_lines,
            sum(length(line)) FILTER (removed) AS removed_chars, sum(length(line)) AS chars
     FROM marked GROUP BY doc_id
+), remains AS (
+    SELECT doc_id, string_agg(line, chr(10) ORDER BY number) AS cleaned
+    FROM numbered ANTI JOIN (SELECT doc_id, number FROM marked WHERE removed) USING (doc_id, number) GROUP BY doc_id
 )
 SELECT doc_id, len(words) AS n_words, length(regexp_replace(text, '[\x20\x09-\x0D]', '', 'g')) AS word_chars,
        length(regexp_replace(text, '[^#*$%&|<>]', '', 'g')) AS n_symbols, coalesce(n_dup_lines, 0) AS n_dup_lines,
        coalesce(n_repeat_words, 0) AS n_repeat_words,
        len(words) < 50 OR 2 * coalesce(n_repeat_words, 0) > len(words) AS base_failed,
        NOT base_failed AND coalesce(2 * removed_chars <= chars, true) AS kept,
-       coalesce(n_removed_lines, 0) AS n_removed_lines, coalesce(removed_chars, 0)::BIGINT AS removed_chars
-FROM split LEFT JOIN covered USING (doc_id) LEFT JOIN losses USING (doc_id)
+       coalesce(n_removed_lines, 0) AS n_removed_lines, coalesce(removed_chars, 0)::BIGINT AS removed_chars,
+       sha256(coalesce(cleaned, '')) AS cleaned_sha256
+FROM split LEFT JOIN covered USING (doc_id) LEFT JOIN losses USING (doc_id) LEFT JOIN remains USING (doc_id)
 """
 
 _LETTER_RUNS = r"""(
