@@ -1,6 +1,7 @@
 """Text figures and frequent lines."""
 
 import random
+import re
 from collections import Counter
 
 import pytest
@@ -62,6 +63,32 @@ def test_lines_go_where_their_host_repeats_them(request, session):
     assert actual == Counter((row[0], *result) for row, *result in cases)
 
 
+def test_frequent_lines_agree_with_brute_force(spark):
+    def key(line: str) -> str:
+        return re.sub("[0-9]+", "0", " ".join(line.lower().split()))
+
+    def holders(host: str | None, wanted) -> int:
+        return len({row for row in rows if row[1] == host and any(map(wanted, map(key, row[2].split("\n"))))})
+
+    chance = random.Random(1)
+    pool = ["", " ", "Page 1", "page\t 22", "MENU", "menu ", *(prose(number, 1 + number % 7) for number in range(30))]
+    rows = [
+        (chance.randrange(100), chance.choice(["a", "a", "a", "b", None]), "\n".join(chance.choices(pool, k=size % 7)))
+        for size in range(150)
+    ]
+    rows += rows[:20]
+    expected = []
+    for doc_id, host, text in rows:
+        limit, lines = max(3, 0.1 * holders(host, bool)), text.split("\n")
+        gone = [line for line in lines if key(line) and holders(host, key(line).__eq__) > limit]
+        lost, chars = len("".join(gone)), len("".join(filter(key, lines)))
+        kept = "\n".join(line for line in lines if line not in gone)
+        expected.append((doc_id, host, kept, len(gone), lost, 2 * lost > chars))
+    found = remove_frequent_lines(frame(spark, HOSTED, rows), max_documents=3, max_share=0.1)
+    assert Counter(map(tuple, found.collect())) == Counter(expected)
+    assert {depleted for *_, depleted in expected} == {False, True}
+
+
 def test_a_large_host_may_repeat_a_line_more_often(spark):
     rows = [(number, "large", prose(number, 9) + "\nshared" * (number < 8)) for number in range(100)]
     rows += [(100 + number, "small", prose(number, 9) + "\nshared") for number in range(8)]

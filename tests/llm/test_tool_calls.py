@@ -1,6 +1,8 @@
 """Linking tool calls. All chat turns are made up for the tests."""
 
 import json
+import random
+from itertools import permutations
 
 import pytest
 from hypothesis import given
@@ -78,6 +80,28 @@ def test_every_fault_is_named_and_no_call_is_lost(spark):
     ]
 
 
+def test_calls_take_the_first_of_all_valid_orders_and_their_earliest_results(spark):
+    def is_valid(order: tuple, uses: dict) -> bool:
+        return all(uses[name] in (None, *order[:at]) for at, name in enumerate(order))
+
+    chance, rows, expected = random.Random(0), [], []
+    for conv_id in range(80):
+        names = chance.sample("abcde", chance.randint(1, 5))
+        uses = {name: chance.choice([None, *names[:at]]) for at, name in enumerate(names)}
+        chance.shuffle(names)
+        calls = [using(name, uses[name]) if uses[name] else (name, "add", "{}") for name in names]
+        results = [(turn, chance.choice(names), f"result {turn}") for turn in range(2, 7)]
+        rows += [asks(1, *calls, conv_id=conv_id), *(answers(*result, conv_id) for result in results)]
+        for step, name in enumerate(next(order for order in permutations(names) if is_valid(order, uses)), 1):
+            own = [text for _, answered, text in results if answered == name]
+            call = {"arguments": json.loads(calls[names.index(name)][2]), "id": name, "name": "add"}
+            written = json.dumps(call | ({"result": own[0]} if own else {}), separators=(",", ":"))
+            expected.append((conv_id, step, written, {0: ["no result"], 1: []}.get(len(own), ["several results"])))
+    chance.shuffle(rows)
+    found = link_tool_calls(frame(spark, MESSAGES, rows), TOOLS).where("kind = 'call'")
+    assert tuples(found, "conv_id", "step", "json", "problems") == expected
+
+
 def test_odd_rows(spark):
     long = prose(0, 100_000)
     rows = [(None,) * 6, *[asks(None, ("a", "add", "{}"), conv_id=None)] * 2, answers(None, "a", long, conv_id=None)]

@@ -2,6 +2,7 @@
 
 import hashlib
 import io
+import random
 from datetime import UTC, datetime
 
 import pyarrow as pa
@@ -47,6 +48,20 @@ def test_an_archive_returns_every_page(request, session, tmp_path):
     assert_same_rows(tuples(read_archive(spark, str(tmp_path)).drop("record_id")), expected)
 
 
+def test_revisits_agree_with_comparing_all_payloads(spark, tmp_path):
+    chance = random.Random(0)
+    pool = [None, "", "x" * 99, "x" * 100, "é" * 49, SHARED, *(prose(number, 5 * number) for number in range(1, 60))]
+    rows = [(page_id, "u", chance.choice(pool)) for page_id in chance.sample(range(-500, 500), 300)]
+    write_archive(frame(spark, PAGES, rows).repartition(4), str(tmp_path), frame_bytes=3000)
+    expected = []
+    for page_id, _, html in rows:
+        payload, first = (html or "").encode(), min(other for other, _, same in rows if same == html)
+        revisits = len(payload) >= 100 and first < page_id
+        expected.append((page_id, "revisit", first, None) if revisits else (page_id, "response", None, payload))
+    found = tuples(read_archive(spark, str(tmp_path)), "page_id", "record_type", "refers_to", "payload")
+    assert_same_rows(found, expected)
+
+
 def test_one_record_is_read_from_its_frame_alone(spark, tmp_path):
     pages = frame(spark, PAGES, [(number, "u", prose(number % 40, 60)) for number in range(50)]).coalesce(1)
     write_archive(pages, str(tmp_path), datetime(2026, 1, 2, tzinfo=UTC), frame_bytes=4000)
