@@ -10,13 +10,13 @@ from awardlens.functions.firm_names import firm_key, firm_names, is_firm, key_wi
 from awardlens.functions.keys import PARTY_SEPARATOR, match_key
 from awardlens.functions.numbers import commonest
 from awardlens.skew.components import connected_components, with_group_figures
-from awardlens.skew.edits import within_two_edits
+from awardlens.skew.edits import MAX_EDITS, within_edits
 from awardlens.skew.joins import as_lookup, join_lookup
 from awardlens.sources.scratch import stash
 
 # Shorter keys differ by one character too easily for that to mean anything.
 MIN_KEY_LENGTH = 10
-# A name is forgiven one typo for this many of its characters, and two at most.
+# A name is forgiven one typo for this many of its characters.
 CHARACTERS_PER_TYPO = 5
 # A name is a firm of its own, not a typo, with this many rows and this share of its look-alike's.
 ESTABLISHED_ROWS = 5
@@ -70,11 +70,15 @@ def _spread(names: DataFrame) -> DataFrame:
     return names.repartition(int(names.sparkSession.conf.get("spark.sql.shuffle.partitions")), "node")
 
 
-def link_identities(rows: DataFrame) -> DataFrame:
+def link_identities(
+    rows: DataFrame, max_typos: int = MAX_EDITS, characters_per_typo: int = CHARACTERS_PER_TYPO
+) -> DataFrame:
     """One row per distinct contractor label with the ``identity`` that it shares with its variants.
 
-    Escapes, accents, ``&`` or ``y``, the legal form, also a mistyped one, and up to two typos are
-    seen through. The identity of a joint label is the set of its partners' identities, so their
+    Escapes, accents, ``&`` or ``y``, the legal form, also a mistyped one, and typos are seen
+    through: one for every ``characters_per_typo`` of a name, up to ``max_typos``.
+
+    The identity of a joint label is the set of its partners' identities, so their
     order is immaterial. ``identity_name`` shows it in the commonest spellings. ``distance`` is the
     most edits by which one of the label's names was linked, and ``is_doubtful`` asks for a look,
     because that name is too common for a typo. Labels that name no firm are left out.
@@ -83,7 +87,7 @@ def link_identities(rows: DataFrame) -> DataFrame:
     named = label_rows.withColumn("name", F.explode(firm_names(F.col("contractors"))))
     mentions = stash(named.withColumn("key", firm_key(F.col("name")))).where(is_firm(F.col("key")))
     names = _ranked_names(mentions)
-    links = stash(_typo_links(names))
+    links = stash(_typo_links(names, max_typos, characters_per_typo))
     linked = names.join(links.select(F.col("a").alias("node"), "distance", "is_doubtful"), "node", "left")
     grouped = linked.join(connected_components(links), "node", "left").fillna({"distance": 0, "is_doubtful": False})
     firms = with_group_figures(
@@ -122,7 +126,7 @@ def _ranked_names(mentions: DataFrame) -> DataFrame:
     )
 
 
-def _typo_links(names: DataFrame) -> DataFrame:
+def _typo_links(names: DataFrame, max_typos: int, characters_per_typo: int) -> DataFrame:
     """Link each firm key ``a`` to its commonest look-alike ``b``, unless it is established in its own right.
 
     Keys look alike if they are few edits apart and their digits agree. One link per key means
@@ -131,9 +135,10 @@ def _typo_links(names: DataFrame) -> DataFrame:
     readings = F.array_distinct(F.array("key", key_without_mistyped_form(F.col("name"))))
     digits = F.xxhash64(F.regexp_replace("key", r"\D+", ""))
     keyed = stash(_spread(names).select("node", "key", digits.alias("group"), readings.alias("readings")))
-    pairs = within_two_edits(
+    pairs = within_edits(
         keyed.select("node", "group", F.explode("readings").alias("text")),
         keyed.select("node", "group", F.col("key").alias("text")),
+        max_typos,
     )
 
     def holds(rows: int, share: float) -> Column:
@@ -143,7 +148,7 @@ def _typo_links(names: DataFrame) -> DataFrame:
     best = (
         pairs.where(F.col("probe") < F.col("target"))
         .join(others, "target")
-        .where(F.col("distance") * CHARACTERS_PER_TYPO <= F.col("length"))
+        .where(F.col("distance") * characters_per_typo <= F.col("length"))
         .groupBy(F.col("probe").alias("a"))
         .agg(F.max("target").alias("b"), *(F.max_by(name, "target").alias(name) for name in ("other", "distance")))
         .join(names.select("node", "rows").toDF("a", "own"), "a")

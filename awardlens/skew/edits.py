@@ -1,6 +1,6 @@
-"""All pairs of texts within two edits, by recursive segment matching (after Li et al., Pass-Join, 2011).
+"""All pairs of texts within a few edits, by recursive segment matching (after Li et al., Pass-Join, 2011).
 
-Two edits leave one of a text's three segments whole, so a similar text has that segment in nearly
+A text is cut into one segment more than there are edits, so a similar text has one of them in nearly
 the same place. Texts that share a segment form a bucket. A small bucket is paired out. In a crowded
 one the shared segment is cut away, which leaves the distance as it was, and the rest is split again.
 So a text has a few signatures per level, whatever its length, and no pair is lost.
@@ -18,22 +18,22 @@ MAX_EDITS = 2
 # The most targets that a probe is compared with through one signature.
 BUCKET_TARGETS = 32
 
-_SEGMENTS = MAX_EDITS + 1
 
-
-def within_two_edits(probes: DataFrame, targets: DataFrame, bucket_targets: int = BUCKET_TARGETS) -> DataFrame:
+def within_edits(
+    probes: DataFrame, targets: DataFrame, max_edits: int = MAX_EDITS, bucket_targets: int = BUCKET_TARGETS
+) -> DataFrame:
     """``probe``, ``target`` and their Levenshtein ``distance``, for rows of ``node``, ``text`` and ``group``.
 
     Only texts of equal ``group``, a 64-bit hash, are paired.
     """
-    lengths = F.sequence(F.greatest(F.length("text") - MAX_EDITS, F.lit(0)), F.length("text") + MAX_EDITS)
+    lengths = F.sequence(F.greatest(F.length("text") - max_edits, F.lit(0)), F.length("text") + max_edits)
     probes = probes.withColumn("length", F.explode(lengths)).withColumn("rest", F.col("text"))
     targets = targets.withColumns({"length": F.length("text"), "rest": F.col("text")})
     found = []
     while True:
-        probes, targets = _split(probes, shifts=[-1, 0, 1]), stash(_split(targets, shifts=[0]))
+        probes, targets = _split(probes, max_edits, moved=True), stash(_split(targets, max_edits, moved=False))
         # Too short a rest cannot be split further, but then the alphabet bounds its bucket.
-        sizes = targets.where(F.col("length") >= _SEGMENTS).groupBy("group").count()
+        sizes = targets.where(F.col("length") > max_edits).groupBy("group").count()
         crowded = as_lookup(sizes.where(F.col("count") > bucket_targets).select("group"))
         settled = join_lookup(targets, crowded, ["group"], "left_anti").select("group", "node", "text")
         paired = probes.join(settled.toDF("group", "target", "other"), "group")
@@ -42,23 +42,25 @@ def within_two_edits(probes: DataFrame, targets: DataFrame, bucket_targets: int
             break
         probes = stash(join_lookup(probes, crowded, ["group"], "left_semi").distinct())
         targets = join_lookup(targets, crowded, ["group"], "left_semi")
-    measured = reduce(DataFrame.union, found).withColumn("distance", F.levenshtein("text", "other", MAX_EDITS))
+    measured = reduce(DataFrame.union, found).withColumn("distance", F.levenshtein("text", "other", max_edits))
     return measured.where(F.col("distance") >= 0).groupBy("probe", "target").agg(F.min("distance").alias("distance"))
 
 
-def _split(rows: DataFrame, shifts: list[int]) -> DataFrame:
+def _split(rows: DataFrame, max_edits: int, moved: bool) -> DataFrame:
     """Refine ``group`` by each segment of a target of the given ``length``, and cut it out of ``rest``.
 
-    The first segment keeps its place from the start and the last from the end. If only the middle
-    one is whole, a single edit precedes it and moves it by one place at most.
+    Some whole segment has no more edits on either side than it has segments there, which bounds
+    how far it may have ``moved`` from its place, counted from the start and from the end.
     """
-    places = [(0, 0), *((1, shift) for shift in shifts), (2, 0)]
+    segments = max_edits + 1
+    places = [(at, shift) for at in range(segments) for shift in (range(-at, at + 1) if moved else [0])]
     choices = [F.struct(F.lit(segment).alias("segment"), F.lit(shift).alias("shift")) for segment, shift in places]
-    first, end = (F.floor((F.col("segment") + step) * F.col("length") / _SEGMENTS).cast("int") for step in range(2))
-    start = first + F.when(F.col("segment") == 2, F.length("rest") - F.col("length")).otherwise(F.col("shift"))
-    size = end - first
+    first, end = (F.floor((F.col("segment") + step) * F.col("length") / segments).cast("int") for step in range(2))
+    start, size = first + F.col("shift"), end - first
+    shift_from_end = F.length("rest") - F.col("length") - F.col("shift")
     return (
         rows.select("*", F.inline(F.array(*choices)))
+        .where(F.abs(shift_from_end) <= max_edits - F.col("segment"))
         .where((start >= 0) & (start + size <= F.length("rest")))
         .select(
             "node",

@@ -11,7 +11,7 @@ import pytest
 from awardlens.operators import identities, networks, spellings
 from awardlens.queries.names import link_contractor_identities
 from awardlens.schema import CONTRACTS
-from awardlens.skew.edits import within_two_edits
+from awardlens.skew.edits import within_edits
 from tests.support import frame, tuples, values
 
 
@@ -103,13 +103,14 @@ def mistyped(draw: random.Random, text: str, typos: int, letters: str = string.a
     return text
 
 
-def test_planted_typos_are_linked_in_short_and_long_names(spark):
+@pytest.mark.parametrize(("most", "options"), [(2, {}), (3, {"max_typos": 3, "characters_per_typo": 4})])
+def test_planted_typos_are_linked_in_short_and_long_names(spark, most, options):
     draw = random.Random(0)
     trades = ["".join(draw.choices(string.ascii_lowercase, k=length - 7)) for length in (12, 38, 70)]
     firms = ["".join(draw.choices(string.ascii_lowercase, k=7)) + trade for trade in trades * 50]
-    firm_of = {mistyped(draw, firm, typos): firm for firm in firms for typos in (0, 1, 2, 2)}
+    firm_of = {mistyped(draw, firm, typos): firm for firm in firms for typos in (0, 1, 2, most)}
     counts = {name: 12 if name == firm else 1 for name, firm in firm_of.items()}
-    identity = dict(tuples(identities.link_identities(named(spark, counts)), "contractors", "identity"))
+    identity = dict(tuples(identities.link_identities(named(spark, counts), **options), "contractors", "identity"))
     found, true = ({(a, b) for a, b in combinations(firm_of, 2) if of[a] == of[b]} for of in (identity, firm_of))
     assert len(found & true) / len(found) > 0.99 and len(found & true) / len(true) > 0.99
 
@@ -120,10 +121,11 @@ def test_a_link_from_a_recurring_name_is_marked_as_doubtful(spark):
     assert tuples(linked, "row_count", "distance", "is_doubtful") == [(1, 2, False), (4, 1, True), (30, 0, False)]
 
 
-def test_splitting_crowded_buckets_loses_no_pair_within_two_edits(spark):
+@pytest.mark.parametrize("edits", [2, 3])
+def test_splitting_crowded_buckets_loses_no_pair_within_the_edits(spark, edits):
     draw = random.Random(7)
     texts = sorted({mistyped(draw, "abcabcabcab"[: draw.randint(4, 11)], draw.randrange(4), "abc") for _ in range(200)})
     rows = frame(spark, "node long, text string, group long", [(node, text, 0) for node, text in enumerate(texts)])
     all_pairs = """SELECT a.i - 1, b.i - 1, levenshtein(a.text, b.text) AS distance
-        FROM unnest($1) WITH ORDINALITY a(text, i), unnest($1) WITH ORDINALITY b(text, i) WHERE distance <= 2"""
-    assert tuples(within_two_edits(rows, rows, 3)) == sorted(duckdb.execute(all_pairs, [texts]).fetchall())
+        FROM unnest($1) WITH ORDINALITY a(text, i), unnest($1) WITH ORDINALITY b(text, i) WHERE distance <= $2"""
+    assert tuples(within_edits(rows, rows, edits, 3)) == sorted(duckdb.execute(all_pairs, [texts, edits]).fetchall())
