@@ -7,7 +7,7 @@ from awardlens.functions.json_text import as_written, json_type, unescape_pairs
 from awardlens.functions.numbers import parse_integer, parse_json_amount
 from awardlens.functions.page_bodies import is_readable, page_items, page_texts
 from awardlens.schema import FETCH_PAGES, RAW_CONTRACTS, YEAR
-from awardlens.skew.joins import Lookup, as_lookup, join_lookup
+from awardlens.skew.joins import Lookup, as_lookup, join_lookup, without_matches
 from awardlens.sources.scratch import stash
 
 PAGE_ID = ("fetch_id", "page_no")
@@ -43,6 +43,17 @@ def distinct_pages(pages: DataFrame) -> DataFrame:
     return pages.dropDuplicates(list(PAGE_ID))
 
 
+def stash_distinct_pages(pages: DataFrame) -> DataFrame:
+    """Store the pages as they come, and give each once.
+
+    Copies are found on the stored ids alone, so the content of the other pages is not shuffled.
+    """
+    stored, copy = stash(pages.withColumn("_copy", F.monotonically_increasing_id())), F.col("_copy")
+    copies = stored.groupBy(*PAGE_ID).agg(F.min(copy).alias("_first"), F.count("*").alias("_copies"))
+    repeated = as_lookup(copies.where(F.col("_copies") > 1).drop("_copies"))
+    return without_matches(stored, repeated, PAGE_ID, copy > F.col("_first")).drop("_copy")
+
+
 def fetch_lookup(runs: DataFrame) -> Lookup:
     """The fetches as a lookup for :func:`pages_of`."""
     return as_lookup(runs.select(*INHERITED))

@@ -13,11 +13,11 @@ from awardlens.operators import further, quality
 from awardlens.operators.normalize import normalize
 from awardlens.operators.pages import (
     RECORD_COLUMNS,
-    distinct_pages,
     fetch_lookup,
     page_records,
     pages_of,
     parsed_pages,
+    stash_distinct_pages,
     unreadable_pages,
 )
 from awardlens.parallel import run_together
@@ -29,7 +29,7 @@ from awardlens.skew.joins import join_lookup
 from awardlens.sources.catalog import Catalog
 from awardlens.sources.landing import read_pages
 from awardlens.sources.partitioned import write_by_year, write_table
-from awardlens.sources.scratch import scope, stash
+from awardlens.sources.scratch import scope
 from awardlens.sources.yearly_files import read_by_schema
 
 
@@ -39,8 +39,8 @@ def ingest_pages(landing: str, runs: DataFrame, path: str, rejects_path: str) ->
 
     Unreadable pages are set aside in a table of their own. Returns the raw table as read back.
     """
-    pages = distinct_pages(read_pages(runs.sparkSession, landing))
-    parsed, fetches = run_together(runs.sparkSession, lambda: stash(parsed_pages(pages)), lambda: fetch_lookup(runs))
+    pages = parsed_pages(read_pages(runs.sparkSession, landing))
+    parsed, fetches = run_together(runs.sparkSession, lambda: stash_distinct_pages(pages), lambda: fetch_lookup(runs))
 
     def write_records() -> DataFrame:
         records = page_records(join_lookup(parsed, fetches, ["fetch_id"]))

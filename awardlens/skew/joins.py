@@ -102,15 +102,31 @@ def join_selective(rows: DataFrame, lookup: Lookup, on: Sequence[str], how: str
     If the lookup is too large to broadcast, a bitmap of its keys' hashes first sifts the rows, so
     that the shuffle is nearer the size of the result than that of the table.
     """
-    if not lookup.fits:
-        digest = F.xxhash64(*on)
-        word = F.pmod(F.shiftright(digest, 6), F.lit(_SIEVE_WORDS))
-        bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod(digest, F.lit(64)).cast("int"))
-        keys = lookup.table.select(*(F.col(name).try_cast(rows.schema[name].dataType).alias(name) for name in on))
-        sieve = keys.groupBy(word.alias("_sieve_word")).agg(F.bit_or(bit).alias("_sieve_bits"))
-        passes = (word == F.col("_sieve_word")) & (bit.bitwiseAND(F.col("_sieve_bits")) != 0)
-        rows = rows.join(F.broadcast(sieve), passes, "left_semi")
-    return join_lookup(rows, lookup, on, how)
+    return join_lookup(rows if lookup.fits else _sifted(rows, lookup, on, "left_semi"), lookup, on, how)
+
+
+def without_matches(rows: DataFrame, lookup: Lookup, on: Sequence[str], condition: Column | None = None) -> DataFrame:
+    """An anti :func:`join_lookup` that removes few rows of a stored table.
+
+    If the lookup is too large to broadcast, the rows that a bitmap of its keys' hashes rules out
+    pass by the join, so that only about as many are shuffled as have a key in the lookup.
+    """
+    if not lookup.size:
+        return rows
+    suspects = rows if lookup.fits else _sifted(rows, lookup, on, "left_semi")
+    cleared = join_lookup(suspects, lookup, on, "left_anti", condition=condition)
+    return cleared if lookup.fits else cleared.unionByName(_sifted(rows, lookup, on, "left_anti"))
+
+
+def _sifted(rows: DataFrame, lookup: Lookup, on: Sequence[str], how: str) -> DataFrame:
+    """A semi or anti join to a bitmap that holds the lookup's keys, and by chance some more."""
+    digest = F.xxhash64(*on)
+    word = F.pmod(F.shiftright(digest, 6), F.lit(_SIEVE_WORDS))
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod(digest, F.lit(64)).cast("int"))
+    keys = lookup.table.select(*(F.col(name).try_cast(rows.schema[name].dataType).alias(name) for name in on))
+    sieve = keys.groupBy(word.alias("_sieve_word")).agg(F.bit_or(bit).alias("_sieve_bits"))
+    passes = (word == F.col("_sieve_word")) & (bit.bitwiseAND(F.col("_sieve_bits")) != 0)
+    return rows.join(F.broadcast(sieve), passes, how)
 
 
 def _join(rows: DataFrame, table: DataFrame, on: list[str], how: str, condition: Column | None) -> DataFrame:

@@ -53,6 +53,13 @@ def test_the_audit_shuffles_no_page_body(spark, data_dir):
     assert shuffled and not any("body#" in exchange for exchange in shuffled)
 
 
+def test_ingesting_shuffles_only_the_ids_of_pages(spark, data_dir):
+    with recorded_writes() as plans:
+        downloads.ingest_result_pages(spark, data_dir)
+    shuffled = re.findall(r"\) Exchange\nInput .*", "".join(plans))
+    assert shuffled and not any("body#" in exchange or "listed#" in exchange for exchange in shuffled)
+
+
 def test_merging_spellings_shuffles_the_whole_row_once_and_probes_nothing(spark, spark_without_broadcast, data_dir):
     with recorded_writes() as plans:
         merged = merge_spellings(inputs.contracts(spark_without_broadcast, data_dir))
