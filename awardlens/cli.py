@@ -8,7 +8,7 @@ from pyspark.sql import SparkSession
 
 from awardlens.operators.outliers import STANDARD_CHECK, OutlierCheck
 from awardlens.operators.terms import GOVERNOR_TERMS, load_terms
-from awardlens.plans import layout, outliers, reports
+from awardlens.plans import layout, outliers, reports, rollback
 from awardlens.plans.cleaning import CleaningOptions, clean
 from awardlens.plans.daily import run_daily
 from awardlens.plans.ingest import import_yearly_files
@@ -85,6 +85,19 @@ def _export(store: Store, args: Namespace) -> None:
     table.read(_stored_years(table)).write.partitionBy(table.column).parquet(args.output)
 
 
+def _diff(store: Store, args: Namespace) -> None:
+    """Write the cleaned rows in which two versions differ, each with its change in copies."""
+    rollback.changes_between(store, args.since, args.until).write.parquet(args.output)
+
+
+def _restore(store: Store, args: Namespace) -> None:
+    """Go back to an earlier version, or to before a daily run, without rewriting any data."""
+    if args.before_run is None:
+        rollback.restore(store, args.version)
+    else:
+        rollback.undo_run(store, args.before_run)
+
+
 def _compact(store: Store, args: Namespace) -> None:
     """Rewrite years clustered by day, without the masks and small files of daily runs."""
     layout.compact(store, args.years or _stored_years(store.raw))
@@ -167,6 +180,15 @@ def _parser() -> ArgumentParser:
     command.add_argument("--table", choices=["raw", "merged", "fixed", "feed"], default="fixed")
     command.add_argument("--version", type=int, help="by default the latest")
 
+    command = job("diff", _diff)
+    command.add_argument("output", help="a new folder")
+    command.add_argument("--since", type=int, required=True, help="a version")
+    command.add_argument("--until", type=int, help="another version; by default the latest")
+
+    target = job("restore", _restore).add_mutually_exclusive_group(required=True)
+    target.add_argument("--version", type=int)
+    target.add_argument("--before-run", type=int, help="the number of the first daily run to take back")
+
     job("compact", _compact).add_argument("--years", type=int, nargs="+")
     job("unused", _unused).add_argument("--keep", type=int, default=30, help="the versions that must stay readable")
     return parser

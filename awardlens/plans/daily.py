@@ -36,11 +36,11 @@ def run_daily(
             before = Bookmark(store.fixed, "feed").seen() if published else store.fixed.state()
             refresh_and_clean(store, runs, landing, rules_path, options)
             fixed = store.fixed
-            if years := [year for year, partition in fixed.state().items() if partition != before.get(year)]:
+            if years := fixed.differing_from(before):
                 changed = fixed.changes_since(before, years).net(*KEYED_CONTRACTS.names)
                 store.feed.append(changed.selectExpr("*", f"{run_no:d} AS run_no"))
             if years or store.catalog.has_changes():
-                Bookmark(fixed, "feed").advance(fixed.partitions())
+                Bookmark(fixed, "feed").catch_up()
                 store.catalog.put("runs", published | {run_no: store.catalog.version + 1})
     return store.feed.read([run_no])
 

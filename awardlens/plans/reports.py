@@ -131,6 +131,8 @@ def update_reports(store: Store, terms: Sequence[Term], with_ids: bool = True) -
     awarded = in_terms(store.fixed.read(changed), terms).groupBy(YEAR).agg(F.collect_set("term_name"))
     terms_of = dict(awarded.collect())
     affected = set() if noted else {term.name for term in terms}
+    for vanished in noted.keys() - set(map(str, current)):
+        affected.update(noted.pop(vanished)["terms"])
     for year in changed:
         affected.update(noted.get(str(year), {}).get("terms", []), terms_of.get(year, []))
         noted[str(year)] = {"revision": current[year], "terms": sorted(terms_of.get(year, []))}

@@ -10,7 +10,8 @@ from awardlens.plans.cleaning import clean
 from awardlens.plans.daily import run_daily
 from awardlens.plans.outlier_board import OutlierBoard
 from awardlens.plans.patches import CorrectedTable
-from awardlens.plans.refresh import refresh_raw
+from awardlens.plans.refresh import refresh_and_clean, refresh_raw
+from awardlens.plans.rollback import changes_between, restore
 from awardlens.queries import inputs
 from awardlens.sources.landing import land_pages
 from awardlens.sources.rule_files import read_rule_files
@@ -31,6 +32,18 @@ def incremental_refresh_feed(spark: SparkSession, data_dir: str, day: date = REP
     return store.feed.read()
 
 
+def undo_late_refresh(spark: SparkSession, data_dir: str, day: date = REPLAYED_DAY) -> DataFrame:
+    """The cleaned rows that go and come back when the refresh from the pages of one day onward is taken back."""
+    store, rules = inputs.store_and_rules(spark, data_dir)
+    runs, pages = inputs.runs_and_pages(spark, data_dir)
+    refresh_and_clean(store, runs, pages.where(F.col("landed_at").cast("date") < day), rules)
+    trusted = store.catalog.version
+    refresh_and_clean(store, runs, pages, rules)
+    doubted = store.catalog.version
+    restore(store, trusted)
+    return changes_between(store, doubted)
+
+
 def refresh_spelling_votes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The name keys whose votes a refresh changes, their winners before and after, and the rows respelled."""
     store = inputs.raw_store(spark, data_dir)

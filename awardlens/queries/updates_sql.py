@@ -24,6 +24,11 @@ INCREMENTAL_REFRESH_FEED = f"""
     FROM (SELECT *, unnest([version, version + 1]) AS run_no, unnest([1, -1]) AS sign FROM ({_ALL_VERSIONS}))
     WHERE run_no BETWEEN 1 AND 3 GROUP BY ALL HAVING delta <> 0"""
 
+UNDO_LATE_REFRESH = f"""
+    SELECT {_COLUMNS}, sum(sign)::BIGINT AS delta
+    FROM (SELECT {_COLUMNS}, 1 AS sign FROM ({_VERSIONS[1]}) UNION ALL SELECT {_COLUMNS}, -1 FROM ({REFRESH_AND_CLEAN}))
+    GROUP BY ALL HAVING delta <> 0"""
+
 _NAMES = stacked(normalized(f"({LIVES} SELECT * FROM lives)"), NAME_COLUMNS, "column_name", "spelling")
 
 REFRESH_SPELLING_VOTES = f"""

@@ -4,7 +4,7 @@ from collections.abc import Iterable
 from dataclasses import dataclass
 from typing import Any, NamedTuple
 
-from awardlens.sources.catalog import NO_PARTITION, SEEN, State
+from awardlens.sources.catalog import NO_PARTITION, SEEN, TABLE, State
 from awardlens.sources.versioned import Changes, VersionedTable
 
 
@@ -62,3 +62,7 @@ class Bookmark:
     def advance(self, partitions: Iterable[int]) -> None:
         """Note that the partitions are up to date."""
         self.source.catalog.update_state(SEEN + self.follower, self.source.state(partitions))
+
+    def catch_up(self) -> None:
+        """Note that the whole source is up to date, and forget the partitions that it no longer has."""
+        self.source.catalog.put(SEEN + self.follower, self.source.catalog.get(TABLE + self.source.name, {}))

@@ -21,7 +21,7 @@ from awardlens.parallel import run_together
 from awardlens.schema import INT, LONG, TEXT, YEAR, quoted, struct_of
 from awardlens.skew.joins import Lookup, join_selective, row_bytes
 from awardlens.sources import files
-from awardlens.sources.catalog import DATA_FOLDER, NO_PARTITION, SEEN, TABLE, Catalog, Mask, Partition, State
+from awardlens.sources.catalog import DATA_FOLDER, NO_PARTITION, SEEN, TABLE, TYPES, Catalog, Mask, Partition, State
 from awardlens.sources.partitioned import empty_frame
 from awardlens.sources.scratch import measuring, stash_and_measure
 
@@ -111,19 +111,19 @@ class VersionedTable:
         rows = reduce(DataFrame.where, tests, self.read(partitions, internal=True))
         return join_selective(rows, Lookup(table, measured["size"]), on)
 
+    def differing_from(self, earlier: State) -> list[int]:
+        """The partitions with other files or masks than in a state, those that only one side has included."""
+        now = self.state()
+        return sorted(number for number in now | earlier if now.get(number) != earlier.get(number))
+
     def changes_since(self, earlier: State, partitions: Iterable[int]) -> Changes:
-        """The internal rows that the partitions have lost and gained."""
-        now = self.state(partitions)
-        earlier = {number: earlier[number] for number in now if number in earlier}
+        """The internal rows that the partitions have lost and gained, also by going back to an older version."""
+        now = self.state(partitions := list(partitions))
+        earlier = {number: earlier[number] for number in partitions if number in earlier}
         gone, new = _paths(earlier) - _paths(now), _paths(now) - _paths(earlier)
         if gone:
             gone, new = self._files(gone) - self._files(new), self._files(new) - self._files(gone)
-        known = {mask.path for mask in _masks(earlier)}
-        fresh = [mask for mask in _masks(now) if mask.path not in known]
-        removed = self._live_rows(gone, _masks(earlier))
-        if hit := _masked_files(_paths(earlier), fresh):
-            removed = removed.unionByName(self._join_masks(self._scan(hit), fresh, "left_semi"))
-        return Changes(removed, self._live_rows(new, _masks(now)))
+        return Changes(self._rows_only_in(earlier, gone, now), self._rows_only_in(now, new, earlier))
 
     def replace(self, rows: DataFrame, partitions: Iterable[int] = (), options: Options | None = None) -> None:
         """Replace the partitions in ``rows``, which may come from this table, and empty the other ``partitions``."""
@@ -235,7 +235,7 @@ class VersionedTable:
 
     def _write_rows(self, rows: DataFrame, options: Options | None = None) -> dict[int, str]:
         if written := self._write(rows.to(struct_of(self.schema, self.internal)), self._types_tag(), options):
-            self.catalog.put(f"types/{self._types_tag()}", self._types())
+            self.catalog.put(TYPES + self._types_tag(), self._types())
         return written
 
     def _write_masks(self, removed: DataFrame) -> dict[int, Mask]:
@@ -253,7 +253,7 @@ class VersionedTable:
         if paths := {number: f"{write}/{self.column}={number}" for number in partitions}:
             blank = empty_frame(self.spark, self._stored).drop(self.column)
             run_together(self.spark, *(partial(blank.write.parquet, f"{self._folder}/{own}") for own in paths.values()))
-            self.catalog.put(f"types/{self._types_tag()}", self._types())
+            self.catalog.put(TYPES + self._types_tag(), self._types())
         return paths
 
     def _scan(self, paths: Iterable[str]) -> DataFrame:
@@ -261,7 +261,7 @@ class VersionedTable:
         stored, wanted = self._stored, self._types()
         tags = {path: path.removeprefix(f"{_WRITE}=").partition("-")[0] for path in sorted(paths)}
         older = {
-            tag: tuple(own for own in self.catalog.get(f"types/{tag}").items() if wanted.get(*own) != own[1])
+            tag: tuple(own for own in self.catalog.get(TYPES + tag).items() if wanted.get(*own) != own[1])
             for tag in set(tags.values())
         }
 
@@ -300,6 +300,14 @@ class VersionedTable:
         rows = self._join_masks(self._scan(masked), masks, "left_anti")
         return self._scan(clean).unionByName(rows) if clean else rows
 
+    def _rows_only_in(self, state: State, own_paths: set[str], other: State) -> DataFrame:
+        """A state's rows in the paths that the other lacks, and those in shared files that just the other hides."""
+        rows, hiding = self._live_rows(own_paths, _masks(state)), _masks_only_in(other, state)
+        if not (hit := _masked_files(_paths(state), hiding)):
+            return rows
+        hidden = self._join_masks(self._live_rows(hit, _masks_only_in(state, other)), hiding, "left_semi")
+        return rows.unionByName(hidden)
+
     def _mask_lookup(self, masks: Sequence[Mask]) -> Lookup:
         reader = self.spark.read.schema(_MASKS).option("recursiveFileLookup", "true")
         size = sum({_write_of(mask.path): mask.size for mask in masks}.values())
@@ -330,6 +338,11 @@ def _masks(state: State) -> list[Mask]:
     return [mask for partition in state.values() for mask in partition.masks]
 
 
+def _masks_only_in(state: State, other: State) -> list[Mask]:
+    shared = {mask.path for mask in _masks(other)}
+    return [mask for mask in _masks(state) if mask.path not in shared]
+
+
 def _masked_files(paths: set[str], masks: Sequence[Mask]) -> set[str]:
     """The files, named in ``paths`` or lying in a folder that is, in which the masks hide rows."""
     return {name for mask in masks for name in mask.files if not paths.isdisjoint((name, name.rpartition("/")[0]))}
