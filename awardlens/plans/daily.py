@@ -7,8 +7,10 @@ from awardlens.plans.refresh import refresh_and_clean
 from awardlens.plans.store import Store
 from awardlens.schema import KEYED_CONTRACTS
 from awardlens.sources.bookmarks import Bookmark
+from awardlens.sources.scratch import scope
 
 
+@scope()
 def run_daily(
     store: Store,
     runs: DataFrame,
@@ -37,7 +39,7 @@ def run_daily(
             refresh_and_clean(store, runs, landing, rules_path, options)
             fixed = store.fixed
             if years := fixed.differing_from(before):
-                changed = fixed.changes_since(before, years).net(*KEYED_CONTRACTS.names)
+                changed = fixed.changes_since(before, years).net(*KEYED_CONTRACTS.names, by_digest=True)
                 store.feed.append(changed.selectExpr("*", f"{run_no:d} AS run_no"))
             if years or store.catalog.has_changes():
                 Bookmark(fixed, "feed").catch_up()

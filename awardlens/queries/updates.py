@@ -27,7 +27,7 @@ def incremental_refresh_feed(spark: SparkSession, data_dir: str, day: date = REP
     runs, pages = inputs.runs_and_pages(spark, data_dir)
     landing, landed_on = new_folder(spark, "landing"), F.col("landed_at").cast("date")
     for run_no, in_lot in enumerate((landed_on < day, landed_on == day, landed_on > day), 1):
-        land_pages(pages.where(in_lot), landing)
+        land_pages(pages.where(in_lot), landing, compressed=True)
         run_daily(store, runs, landing, rules, run_no=run_no)
     return store.feed.read()
 

@@ -3,6 +3,7 @@
 import re
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,6 +20,8 @@ _PROBE_FRACTION = 0.01
 _PARTS_PER_PARTITION = 4
 # The words of the bitmap that stands in for a large lookup. It is broadcast as that many pairs of numbers at most.
 _SIEVE_WORDS = 1 << 20
+# The bits that a key sets in its word. With three, ten million keys let about 6% of the other rows through.
+_SIEVE_BITS = 3
 _NESTED = (ArrayType, MapType, StructType)
 
 
@@ -102,7 +105,7 @@ def join_selective(rows: DataFrame, lookup: Lookup, on: Sequence[str], how: str
     If the lookup is too large to broadcast, a bitmap of its keys' hashes first sifts the rows, so
     that the shuffle is nearer the size of the result than that of the table.
     """
-    return join_lookup(rows if lookup.fits else _sifted(rows, lookup, on, "left_semi"), lookup, on, how)
+    return join_lookup(rows if lookup.fits else sifted(rows, lookup.table, on), lookup, on, how)
 
 
 def without_matches(rows: DataFrame, lookup: Lookup, on: Sequence[str], condition: Column | None = None) -> DataFrame:
@@ -113,22 +116,32 @@ def without_matches(rows: DataFrame, lookup: Lookup, on: Sequence[str], conditio
     """
     if not lookup.size:
         return rows
-    suspects = rows if lookup.fits else _sifted(rows, lookup, on, "left_semi")
+    suspects = rows if lookup.fits else sifted(rows, lookup.table, on)
     cleared = join_lookup(suspects, lookup, on, "left_anti", condition=condition)
-    return cleared if lookup.fits else cleared.unionByName(_sifted(rows, lookup, on, "left_anti"))
+    return cleared if lookup.fits else cleared.unionByName(sifted(rows, lookup.table, on, "left_anti"))
 
 
-def _sifted(rows: DataFrame, lookup: Lookup, on: Sequence[str], how: str) -> DataFrame:
-    """A semi or anti join to a bitmap that holds the lookup's keys, and by chance some more."""
+def sifted(rows: DataFrame, keys: DataFrame, on: Sequence[str], how: str = "left_semi") -> DataFrame:
+    """A join, without a shuffle of the rows, to a bitmap that holds the keys and by chance some more."""
     digest = F.xxhash64(*on)
-    word = F.pmod(F.shiftright(digest, 6), F.lit(_SIEVE_WORDS))
-    bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod(digest, F.lit(64)).cast("int"))
-    keys = lookup.table.select(*(F.col(name).try_cast(rows.schema[name].dataType).alias(name) for name in on))
-    sieve = keys.groupBy(word.alias("_sieve_word")).agg(F.bit_or(bit).alias("_sieve_bits"))
-    passes = (word == F.col("_sieve_word")) & (bit.bitwiseAND(F.col("_sieve_bits")) != 0)
+    word = F.pmod(F.shiftright(digest, 6 * _SIEVE_BITS), F.lit(_SIEVE_WORDS))
+    bits = reduce(lambda a, b: a.bitwiseOR(b), (_bit(F.shiftright(digest, 6 * no)) for no in range(_SIEVE_BITS)))
+    keys = keys.select(*(F.col(name).try_cast(rows.schema[name].dataType).alias(name) for name in on))
+    sieve = keys.groupBy(word.alias("_sieve_word")).agg(F.bit_or(bits).alias("_sieve_bits"))
+    passes = (word == F.col("_sieve_word")) & (bits.bitwiseAND(F.bitwise_not("_sieve_bits")) == 0)
     return rows.join(F.broadcast(sieve), passes, how)
 
 
+def with_sieve_flag(rows: DataFrame, keys: DataFrame, on: Sequence[str], name: str) -> DataFrame:
+    """All rows, with a column that is true for those that :func:`sifted` keeps."""
+    flagged = sifted(rows, keys, on, "left").withColumn(name, F.col("_sieve_word").isNotNull())
+    return flagged.drop("_sieve_word", "_sieve_bits")
+
+
+def _bit(number: Column) -> Column:
+    return F.call_function("shiftleft", F.lit(1).cast("long"), number.bitwiseAND(63).cast("int"))
+
+
 def _join(rows: DataFrame, table: DataFrame, on: list[str], how: str, condition: Column | None) -> DataFrame:
     if condition is None:
         return rows.join(table, on, how)

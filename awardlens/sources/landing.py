@@ -10,11 +10,14 @@ from awardlens.schema import FETCH_PAGES
 
 # By default the JSON reader refuses a text, and so a body, of over 20 million characters.
 OPTIONS = {"mode": "FAILFAST", "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]", "maxStringLen": 2**31 - 1}
+# Tasks cannot share a compressed file, so each is kept small.
+_COMPRESSION = {"compression": "gzip", "maxRecordsPerFile": 10_000}
 
 
-def land_pages(pages: DataFrame, folder: str) -> None:
-    """Add pages to the landing folder."""
-    pages.select(*FETCH_PAGES.names).write.mode("append").options(**OPTIONS).json(folder)
+def land_pages(pages: DataFrame, folder: str, compressed: bool = False) -> None:
+    """Add pages to the landing folder. Its readers take plain and ``compressed`` files alike."""
+    options = OPTIONS | _COMPRESSION if compressed else OPTIONS
+    pages.select(*FETCH_PAGES.names).write.mode("append").options(**options).json(folder)
 
 
 def read_pages(spark: SparkSession, folder: str | list[str]) -> DataFrame:

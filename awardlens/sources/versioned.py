@@ -12,18 +12,18 @@ from dataclasses import dataclass, field, replace
 from functools import lru_cache, partial, reduce
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from awardlens.functions.numbers import count_sum
 from awardlens.parallel import run_together
 from awardlens.schema import INT, LONG, TEXT, YEAR, quoted, struct_of
-from awardlens.skew.joins import Lookup, join_selective, row_bytes
+from awardlens.skew.joins import Lookup, join_selective, row_bytes, sifted
 from awardlens.sources import files
 from awardlens.sources.catalog import DATA_FOLDER, NO_PARTITION, SEEN, TABLE, TYPES, Catalog, Mask, Partition, State
 from awardlens.sources.partitioned import empty_frame
-from awardlens.sources.scratch import measuring, stash_and_measure
+from awardlens.sources.scratch import measuring, stash, stash_and_measure
 
 # In place of a partition column: the table is one partition, number 0.
 WHOLE = "whole-table"
@@ -31,6 +31,8 @@ WHOLE = "whole-table"
 _WRITE = "write-id"
 _MASKS = struct_of(_file=TEXT, _word=LONG, _bits=LONG)
 _WORD, _BIT = "shiftright(_position, 6)", "shiftleft(1L, int(_position & 63))"
+# The words of a file that share one row, and so one copy of its name, when large masks are broadcast.
+_BLOCK_WORDS = 128
 # Ends the name of a write that holds no row and only shows that its partition is stored.
 _BLANK = "-blank"
 
@@ -43,10 +45,27 @@ class Changes(NamedTuple):
     removed: DataFrame
     added: DataFrame
 
-    def net(self, *columns: str) -> DataFrame:
-        """The distinct values of the columns whose number of rows changed, and by what ``delta``."""
-        signed = (rows.select(*columns, F.lit(sign).alias("delta")) for rows, sign in zip(self, (-1, 1)))
-        return summed(DataFrame.union(*signed), columns, "delta")
+    def net(self, *columns: str, by_digest: bool = False) -> DataFrame:
+        """The distinct values of the columns whose number of rows changed, and by what ``delta``.
+
+        ``by_digest`` suits wide rows that mostly come back as they were. Those cancel out as
+        digests, and only the rest is shuffled whole.
+        """
+        sides = (rows.select(*columns, F.lit(sign).alias("delta")) for rows, sign in zip(self, (-1, 1)))
+        signed = DataFrame.union(*sides)
+        if by_digest:
+            hashed = signed.withColumn("_hash", F.xxhash64(*columns))
+            uneven = summed(hashed.withColumn("_digest", _digest(columns)), ["_hash", "_digest"], "delta")
+            # A semi join would be pushed into each side, and become a nested loop in one that has no files.
+            signed = sifted(hashed, stash(uneven.select("_hash")), ["_hash"], "inner")
+        return summed(signed, columns, "delta")
+
+
+def _digest(columns: Sequence[str]) -> Column:
+    """128 bits of the values' SHA-256. Their lengths keep a null or a shifted boundary from going unnoticed."""
+    texts = (F.col(name).cast(TEXT) for name in columns)
+    framed = (F.coalesce(F.concat(F.octet_length(text).cast(TEXT), F.lit(":"), text), F.lit("-")) for text in texts)
+    return F.unhex(F.left(F.sha2(F.concat(*framed), 256), F.lit(32)))
 
 
 def summed(rows: DataFrame, keys: Sequence[str], count: str) -> DataFrame:
@@ -309,15 +328,47 @@ class VersionedTable:
         return rows.unionByName(hidden)
 
     def _mask_lookup(self, masks: Sequence[Mask]) -> Lookup:
-        reader = self.spark.read.schema(_MASKS).option("recursiveFileLookup", "true")
+        """The masks by word, or in blocks of ``_words`` if they can be broadcast only in that form."""
+        paths = tuple(sorted(f"{self._folder}/{mask.path}" for mask in masks))
         size = sum({_write_of(mask.path): mask.size for mask in masks}.values())
-        return Lookup(reader.parquet(*(f"{self._folder}/{mask.path}" for mask in masks)), size)
+        if (words := Lookup(_read_masks(self.spark, paths), size)).fits:
+            return words
+        blocks = Lookup(_in_blocks(words.table), _size_in_blocks(self.spark, paths))
+        return blocks if blocks.fits else words
 
     def _join_masks(self, rows: DataFrame, masks: Sequence[Mask], how: str) -> DataFrame:
         """A word has 64 rows at most, so a shuffle on it needs no salt."""
         lookup = self._mask_lookup(masks)
         words = lookup.table.withColumnRenamed("_file", "_masked").hint("broadcast" if lookup.fits else "merge")
-        return rows.join(words, F.expr(f"_file = _masked AND {_WORD} = _word AND {_BIT} & _bits <> 0"), how)
+        place, bits = f"{_WORD} = _word", "_bits"
+        if "_words" in words.columns:
+            place, bits = f"{_WORD} div {_BLOCK_WORDS} = _block", f"get(_words, int({_WORD} % {_BLOCK_WORDS}))"
+        return rows.join(words, F.expr(f"_file = _masked AND {place} AND {_BIT} & {bits} <> 0"), how)
+
+
+def _read_masks(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
+    return spark.read.schema(_MASKS).option("recursiveFileLookup", "true").parquet(*paths)
+
+
+def _placed(words: DataFrame) -> DataFrame:
+    return words.selectExpr("*", f"_word div {_BLOCK_WORDS} AS _block", f"int(_word % {_BLOCK_WORDS}) AS _place")
+
+
+def _in_blocks(words: DataFrame) -> DataFrame:
+    """All masks laid over each other, at one bit for a row. A block ends with its last word that hides any."""
+    joint = _placed(words).groupBy("_file", "_block", "_place").agg(F.bit_or("_bits").alias("_bits"))
+    blocks = joint.groupBy("_file", "_block").agg(
+        F.max("_place").alias("_last"), F.map_from_entries(F.collect_list(F.struct("_place", "_bits"))).alias("_bits")
+    )
+    filled = F.transform(F.sequence(F.lit(0), "_last"), lambda place: F.try_element_at("_bits", place))
+    return blocks.select("_file", "_block", filled.alias("_words"))
+
+
+@lru_cache(maxsize=256)
+def _size_in_blocks(spark: SparkSession, paths: tuple[str, ...]) -> int:
+    """The bytes of :func:`_in_blocks`. Written masks never change, so they are measured once."""
+    blocks = _placed(_read_masks(spark, paths)).groupBy("_file", "_block").agg(F.max("_place").alias("_last"))
+    return blocks.agg(count_sum(row_bytes(blocks) + 8 * (F.col("_last") + 1))).first()[0]
 
 
 @lru_cache(maxsize=256)

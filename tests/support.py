@@ -2,6 +2,7 @@
 
 import json
 import math
+import re
 from collections.abc import Iterable, Iterator, Sequence
 from contextlib import contextmanager
 from contextvars import ContextVar
@@ -134,6 +135,31 @@ def rows_scanned(rows: DataFrame) -> int:
     return sum(scans.apply(place).metrics().apply("numOutputRows").value() for place in range(scans.size()))
 
 
+def shuffles_of(column: str, *plans: str) -> int:
+    """How many shuffles of the plans carry a column."""
+    return sum(f"{column}#" in exchange for exchange in re.findall(r"\) Exchange\nInput .*", "".join(plans)))
+
+
+def limited_session(spark: SparkSession, broadcast_bytes: int) -> SparkSession:
+    """A session with a broadcast limit of its own, whose plans are final."""
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", str(broadcast_bytes))
+    session.conf.set("spark.sql.adaptive.enabled", "false")
+    return session
+
+
+def rows_shuffled(rows: DataFrame, column: str) -> int:
+    """Run a final plan, and count the rows of the shuffles that carry a column."""
+
+    def count(node) -> int:
+        carries = node.nodeName() == "Exchange" and column in node.schema().fieldNames()
+        own = node.metrics().apply("shuffleRecordsWritten").value() if carries else 0
+        return own + sum(count(node.children().apply(place)) for place in range(node.children().size()))
+
+    rows.collect()
+    return count(rows._jdf.queryExecution().executedPlan())
+
+
 def in_file_order(folder: Path | str) -> pa.Table:
     return pa.concat_tables(pq.ParquetFile(path).read() for path in sorted(Path(folder).glob("*.parquet")))
 
