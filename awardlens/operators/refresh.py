@@ -7,7 +7,7 @@ from awardlens.functions.dates import parse_timestamp
 from awardlens.functions.numbers import money_sum
 from awardlens.operators.fetches import FETCH_SCOPE, PRECEDENCE, latest_by_stretch
 from awardlens.schema import EARLY
-from awardlens.skew.joins import Lookup, as_lookup, join_lookup
+from awardlens.skew.joins import Lookup, as_lookup, join_lookup, without_numbers
 from awardlens.sources.scratch import stash
 
 
@@ -35,6 +35,17 @@ def with_supersession(rows: DataFrame, latest: Lookup, keys: DataFrame | None =
     return joined.select(*rows.columns, superseded.alias("_superseded"))
 
 
+def without_superseded(records: DataFrame, latest: Lookup, number: str) -> DataFrame:
+    """Those of some stored records, each with a serial ``number``, that :func:`with_supersession` leaves unmarked.
+
+    If the fetches are too many to broadcast, only the columns that decide are shuffled.
+    """
+    marked = with_supersession(records, latest)
+    if latest.fits:
+        return marked.where(~F.col("_superseded")).drop("_superseded")
+    return without_numbers(records, marked.where("_superseded"), number)
+
+
 def mark_superseded(stored: DataFrame, records: DataFrame, fetches: DataFrame) -> DataFrame:
     """Stored rows and fetched records together, each marked as ``_superseded`` by the usable fetches or not."""
     candidates = stored.unionByName(records, allowMissingColumns=True)

@@ -11,13 +11,13 @@ from awardlens.functions.numbers import count_sum
 from awardlens.operators.fetches import WINDOW, fetch_status
 from awardlens.operators.further import record_kinds
 from awardlens.operators.pages import INHERITED, PAGE_ID, distinct_pages, page_records
-from awardlens.operators.refresh import covered_day, latest_fetches, with_supersession
+from awardlens.operators.refresh import covered_day, latest_fetches, with_supersession, without_superseded
 from awardlens.parallel import run_together
 from awardlens.plans.cleaning import DEFAULT_OPTIONS, CleaningOptions, CleaningReport, clean
 from awardlens.plans.intake import LandingFolder, PageTable
 from awardlens.plans.store import Store
 from awardlens.schema import YEAR
-from awardlens.skew.joins import Lookup, join_lookup, row_bytes
+from awardlens.skew.joins import Lookup, join_lookup, row_bytes, sifted
 from awardlens.sources.scratch import scope, stash_and_measure
 
 log = logging.getLogger(__name__)
@@ -70,7 +70,7 @@ def apply_fetches(
             return []
 
         nearby = holding(due).where(F.col("fetch_id").between(*measured["ids"])).select(*PAGE_ID, "body")
-        pages = join_lookup(nearby, Lookup(due.select("page_no", *INHERITED), measured["size"]), PAGE_ID)
+        pages = _with_fetches(nearby, Lookup(due.select("page_no", *INHERITED), measured["size"]))
         records, latest, _ = run_together(
             store.spark,
             lambda: _as_raw_rows(store, pages),
@@ -79,12 +79,19 @@ def apply_fetches(
         )
         raw, superseded = store.raw, F.col("_superseded")
         stored = raw.read(years, internal=True).where(_within(*(measured[end] for end in WINDOW)))
-        added = with_supersession(records, latest).where(~superseded)
+        added = without_superseded(records, latest, "_record_no")
         raw.edit(with_supersession(stored, latest).where(superseded), store.numbered(added))
     log.info("Refreshed the raw years %s", years)
     return years
 
 
+def _with_fetches(pages: DataFrame, due: Lookup) -> DataFrame:
+    """The due pages with their fetch's columns. A large join shares its shuffle with the removal of copies."""
+    if due.fits:
+        return join_lookup(pages, due, PAGE_ID)
+    return distinct_pages(sifted(pages, due.table, PAGE_ID)).join(due.table.hint("merge"), list(PAGE_ID))
+
+
 def _within(first_days: list[tuple[int, int]], last_days: list[tuple[int, int]]) -> Column:
     """A filter, which Parquet can skip by, for the days from each year's first covered day to its last."""
     firsts, lasts = dict(sorted(first_days, reverse=True)), dict(sorted(last_days))
@@ -95,10 +102,12 @@ def _within(first_days: list[tuple[int, int]], last_days: list[tuple[int, int]])
 def _as_raw_rows(store: Store, pages: DataFrame) -> DataFrame:
     """The pages' records with a typed column for each further field, which the store then has as well."""
     unsettled = F.array_except(F.map_keys("extra"), F.lit(store.intake.settled()))
-    records, measured = stash_and_measure(page_records(distinct_pages(pages)), unsettled=F.max(F.size(unsettled)))
+    records = page_records(distinct_pages(pages))
+    records = records.withColumn("_day", covered_day(records)).withColumn("_record_no", F.monotonically_increasing_id())
+    records, measured = stash_and_measure(records, unsettled=F.max(F.size(unsettled)))
     if measured["unsettled"]:
         store.intake.admit(record_kinds(pages, store.intake.max_fields))
-    return store.intake.with_columns(records).withColumn("_day", covered_day(records))
+    return store.intake.with_columns(records)
 
 
 def refresh_and_clean(

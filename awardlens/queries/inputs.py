@@ -98,7 +98,7 @@ def replay(spark: SparkSession, data_dir: str, table: str, job: Callable[[DataFr
     for delivery in range(DELIVERIES):
         arrived = rows.where(delivery_no == delivery)
         if table == "fetch_pages":
-            land_pages(arrived, inbox)
+            land_pages(arrived, inbox, compressed=True)
             result = job(page_stream(spark, inbox))
         else:
             arrived.write.mode("append").parquet(inbox)

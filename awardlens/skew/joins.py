@@ -138,6 +138,15 @@ def with_sieve_flag(rows: DataFrame, keys: DataFrame, on: Sequence[str], name: s
     return flagged.drop("_sieve_word", "_sieve_bits")
 
 
+def without_numbers(rows: DataFrame, unwanted: DataFrame, number: str) -> DataFrame:
+    """An exact anti join on a serial number. At a bit for each, the numbers of 64 million rows can be broadcast."""
+    word, bit = F.shiftright(number, 6), _bit(F.col(number))
+    words = unwanted.groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits"))
+    words, measured = stash_and_measure(words, words=F.count("*"))
+    words = words.hint("broadcast" if measured["words"] <= _SIEVE_WORDS else "merge")
+    return rows.join(words, (word == F.col("_word")) & (bit.bitwiseAND(F.col("_bits")) != 0), "left_anti")
+
+
 def _bit(number: Column) -> Column:
     return F.call_function("shiftleft", F.lit(1).cast("long"), number.bitwiseAND(63).cast("int"))
 

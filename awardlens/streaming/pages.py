@@ -18,7 +18,7 @@ from awardlens.plans.cleaning import DEFAULT_OPTIONS, CleaningOptions, clean
 from awardlens.plans.refresh import apply_fetches
 from awardlens.plans.store import AUDITED_PAGES, Store
 from awardlens.schema import EXTRA, LONG, PROVENANCE, RAW_CONTRACTS, YEAR, struct_of
-from awardlens.skew.joins import Lookup, as_lookup, join_lookup
+from awardlens.skew.joins import Lookup, as_lookup, join_lookup, without_matches
 from awardlens.sources.partitioned import PartitionedTable, read_parquet
 from awardlens.sources.scratch import scope, stash, stash_and_measure
 from awardlens.streaming.combining import combine_locally
@@ -98,7 +98,7 @@ def _release(waiting: PartitionedTable, applied: Lookup) -> None:
     """Rewrite the batches that hold pages of the applied fetches without them."""
     holding = join_lookup(waiting.read().select("fetch_id", "batch_id"), applied, ["fetch_id"], "left_semi")
     if batches := [batch_id for (batch_id,) in holding.select("batch_id").distinct().collect()]:
-        waiting.rewrite(join_lookup(waiting.read(batches), applied, ["fetch_id"], "left_anti"), batches)
+        waiting.rewrite(without_matches(waiting.read(batches), applied, ["fetch_id"]), batches)
 
 
 def track_progress(pages: DataFrame, path: str, checkpoint: str) -> DataFrame:
