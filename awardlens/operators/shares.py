@@ -1,7 +1,7 @@
 """Each contractor's, service's and agency's share of spending, contracts and cancellations.
 
-Rows are first reduced to one line per contract, which spreads even the largest category over all
-tasks, and those lines are then combined per category before they are shuffled again.
+Rows are first reduced to one line per contract, or per stretch of ids where those are listed. That spreads
+a large category over many tasks, and the lines are then combined per category before they are shuffled again.
 """
 
 from collections.abc import Iterable, Sequence
@@ -75,7 +75,7 @@ def _measures(prefix: str = "") -> list[Column]:
 
 
 def _per_category(lines: DataFrame, sums: Sequence[Column], **id_lists: Column) -> DataFrame:
-    """Each category's sums, and its lists of ids as sorted texts.
+    """Each category's sums, and its lists of distinct ids as sorted texts.
 
     Ids are gathered and sorted by their first digits, in many tasks. The task that ends up with
     a large category only lays those stretches end to end.
@@ -83,7 +83,7 @@ def _per_category(lines: DataFrame, sums: Sequence[Column], **id_lists: Column)
     if not id_lists:
         return lines.groupBy(*CATEGORY).agg(*sums)
     first_digits = F.left(F.col("contractid").cast("string"), F.lit(_STRETCH_DIGITS)).alias("stretch")
-    sorted_ids = (F.sort_array(F.collect_list(ids).cast("array<string>")).alias(name) for name, ids in id_lists.items())
+    sorted_ids = (F.sort_array(F.collect_set(ids).cast("array<string>")).alias(name) for name, ids in id_lists.items())
     stretches = lines.groupBy(*CATEGORY, first_digits).agg(*sums, *sorted_ids)
     in_text_order = F.sort_array(F.collect_list(F.struct("stretch", *id_lists)))
     return stretches.groupBy(*CATEGORY).agg(
@@ -92,6 +92,19 @@ def _per_category(lines: DataFrame, sums: Sequence[Column], **id_lists: Column)
     )
 
 
+def _measures_and_ids(rows: DataFrame, dimensions: Iterable[str]) -> DataFrame:
+    """Each category's :func:`_measures` and ids. The sets of ids give the counts, without a shuffle by contract."""
+    contract = F.col("contractid")
+    cancelled = F.when(_is_cancelled(), contract)
+    sums = [
+        money_sum(F.when(contract.isNotNull(), F.col("amounttopay"))).alias("amount"),
+        F.size(F.collect_set(contract)).alias("contracts"),
+        F.size(F.collect_set(cancelled)).alias("cancelled"),
+    ]
+    named = _by_category(rows, dimensions, "contractid", "amounttopay", "cancellationdate")
+    return _per_category(named, sums, contract_ids=contract, cancelled_ids=cancelled)
+
+
 def _or_zero(report: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Zeros for the measures of the rows that an outer join left unmatched."""
     return report.withColumns({name: F.coalesce(name, F.lit(0)) for name in report.columns if name not in keys})
@@ -125,9 +138,10 @@ def share_report(
     pass ``with_ids=False`` and take the ids from :func:`category_contracts` instead.
     """
     tagged = in_terms(rows, terms)
-    contracts = _per_category_and_contract(tagged, dimensions)
-    ids = {"contract_ids": F.col("contractid"), "cancelled_ids": F.when(F.col("is_cancelled"), F.col("contractid"))}
-    categories = _per_category(contracts, _measures(), **(ids if with_ids else {}))
+    if with_ids:
+        categories = _measures_and_ids(tagged, dimensions)
+    else:
+        categories = _per_category(_per_category_and_contract(tagged, dimensions), _measures())
     report = with_term_totals(categories, _totals(tagged), terms).withColumns(
         {f"{measure}_pct": percent(measure, f"all_{measure}") for measure in ("amount", "contracts", "cancelled")}
         | {money: F.col(money).cast("double") for money in ("amount", "all_amount")}
