@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from awardlens.functions.numbers import commonest, count_sum
-from awardlens.operators.spellings import count_spellings
+from awardlens.operators.spellings import count_spellings, losers
 from awardlens.schema import YEAR
 from awardlens.skew.joins import as_lookup, join_selective
 
@@ -44,4 +44,5 @@ def recount(votes: DataFrame, shifts: DataFrame) -> DataFrame:
         F.bool_or(F.col("before") != F.col("after")).alias("is_shifted"),
         F.max("after").alias("freq"),
         F.count_if(F.col("after") > 0).alias("variants"),
+        losers(winner("after")),
     )

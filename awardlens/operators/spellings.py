@@ -12,10 +12,11 @@ from typing import Literal
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from awardlens.functions.binding import any_of
 from awardlens.functions.keys import first_run_key, match_key
 from awardlens.functions.numbers import commonest, count_sum
 from awardlens.schema import NAME_COLUMNS, YEAR, key_column, missing_columns, quoted, require_columns
-from awardlens.skew.joins import Lookup, as_lookup, join_lookup, row_bytes
+from awardlens.skew.joins import Lookup, as_lookup, join_lookup, row_bytes, with_sieve_flag
 from awardlens.sources.scratch import measuring, stash, stash_and_measure
 
 log = logging.getLogger(__name__)
@@ -23,6 +24,8 @@ log = logging.getLogger(__name__)
 _KEY_MODES = {"all": match_key, "first": first_run_key}
 # A key with no more rows than this cannot unbalance a join.
 _COMMON_ROWS = 100
+# The spellings of one key are told apart by so many marks, which bounds the list that is kept for the key.
+_MARKS = 1 << 16
 
 
 def add_match_keys(
@@ -49,6 +52,16 @@ def count_spellings(
     All columns are counted in one scan. Keys that the table does not store are derived after
     counting, once per distinct spelling.
     """
+    return (
+        spelling_cells(rows, columns, scope)
+        .groupBy("column_name", *scope, "norm_value", "raw_value")
+        .agg(F.count("*").alias("freq"))
+        .withColumn("norm_value", F.coalesce("norm_value", match_key("raw_value")))
+    )
+
+
+def spelling_cells(rows: DataFrame, columns: Sequence[str] = NAME_COLUMNS, scope: Sequence[str] = (YEAR,)) -> DataFrame:
+    """One row for each name of each row: its scope, ``column_name``, ``raw_value`` and stored ``norm_value``."""
 
     def cell(column: str) -> Column:
         stored_key = F.lit(None) if missing_columns(rows, [key_column(column)]) else F.col(key_column(column))
@@ -58,24 +71,31 @@ def count_spellings(
             stored_key.cast("string").alias("norm_value"),
         )
 
-    return (
-        rows.select(*scope, F.inline(F.array(*map(cell, columns))))
-        .groupBy("column_name", *scope, "norm_value", "raw_value")
-        .agg(F.count("*").alias("freq"))
-        .withColumn("norm_value", F.coalesce("norm_value", match_key("raw_value")))
-    )
+    return rows.select(*scope, F.inline(F.array(*map(cell, columns))))
 
 
-def elect(counts: DataFrame, by: Sequence[str]) -> DataFrame:
-    """Each key's ``canonical`` spelling: the most frequent, ties to the smallest."""
+def elect(counts: DataFrame, by: Sequence[str], with_losers: bool = False) -> DataFrame:
+    """Each key's ``canonical`` spelling: the most frequent, ties to the smallest. On request, its :func:`losers`."""
+    canonical = commonest("raw_value", "freq")
     return counts.groupBy(*by, "norm_value").agg(
-        commonest("raw_value", "freq").alias("canonical"),
+        canonical.alias("canonical"),
         F.max("freq").alias("freq"),
         F.sum("freq").alias("total_rows"),
         F.count("*").alias("variants"),
+        *([losers(canonical)] if with_losers else []),
     )
 
 
+def losers(winner: Column) -> Column:
+    """The aggregate over a key's spellings that lists the marks of all but the winner, which another may share."""
+    marks = F.collect_set(_mark("raw_value"))
+    return F.when(F.size(marks) == F.count("*"), F.array_remove(marks, _mark(winner))).otherwise(marks).alias("losers")
+
+
+def _mark(spelling: Column | str) -> Column:
+    return F.pmod(F.hash(spelling), F.lit(_MARKS))
+
+
 def canonical_spellings(
     rows: DataFrame, columns: Sequence[str] = NAME_COLUMNS, scope: Sequence[str] = (YEAR,)
 ) -> DataFrame:
@@ -108,26 +128,39 @@ def merge_stats(rows: DataFrame, columns: Sequence[str] = NAME_COLUMNS) -> DataF
 class Vote:
     """The winners of the contested keys, and what applying them does, per name column."""
 
-    voters: DataFrame
     scope: Sequence[str]
     winners: dict[str, Lookup]
+    losers: dict[str, DataFrame]
     shares: dict[str, DataFrame]
     figures: dict[str, dict[str, int]]
 
+    @property
+    def too_large(self) -> list[str]:
+        """The columns whose winners cannot be broadcast. With any, :meth:`apply` reads its rows several times."""
+        return [column for column, winners in self.winners.items() if not winners.fits]
+
     def apply(self, rows: DataFrame) -> DataFrame:
         """Give each of the rows that voted its keys' winning spellings. Key columns that it lacks are added.
 
-        However many lookups are too large to broadcast, the rows are shuffled once at most.
+        However many lookups are too large to broadcast, a row is shuffled once at most, and only
+        if a bitmap of their losing spellings says that it may bear one.
         """
         keyed = merged = self._keyed(rows)
-        together = [column for column, winners in self.winners.items() if not winners.fits]
-        if len(together) > 1:
-            merged = self._join_together(merged, together)
-        for column in self.winners:
-            if _winner(column) not in merged.columns:
-                merged = self._join(merged, column)
-        merged = merged.withColumns({column: F.coalesce(_winner(column), column) for column in self.winners})
-        return merged.select(*map(quoted, keyed.columns))
+        if large := self.too_large:
+            settled, doubtful = self._split(keyed, large)
+            joined = self._join_together(doubtful, large) if len(large) > 1 else self._join(doubtful, large[0])
+            merged = settled.unionByName(_respelled(joined, large))
+        small = [column for column in self.winners if column not in large]
+        return _respelled(reduce(self._join, small, merged), small).select(*map(quoted, keyed.columns))
+
+    def _split(self, rows: DataFrame, columns: list[str]) -> tuple[DataFrame, DataFrame]:
+        """The rows that surely bear no losing spelling in the columns, and the others."""
+        flagged, flags = rows, [f"_may_lose_{column}" for column in columns]
+        for column, flag in zip(columns, flags):
+            on = [*self.scope, key_column(column), "_mark"]
+            flagged = with_sieve_flag(flagged.withColumn("_mark", _mark(column)), self.losers[column], on, flag)
+        may_lose, kept = any_of(list(map(F.col, flags))), list(map(quoted, rows.columns))
+        return flagged.where(~may_lose).select(*kept), flagged.where(may_lose).select(*kept)
 
     def _join(self, rows: DataFrame, column: str) -> DataFrame:
         on = [*self.scope, key_column(column)]
@@ -136,7 +169,7 @@ class Vote:
     def _join_together(self, rows: DataFrame, columns: list[str]) -> DataFrame:
         """Look the winners up for each distinct combination of keys, and join the rows to those."""
         on = [*self.scope, *map(key_column, columns)]
-        counted = self._keyed(self.voters).groupBy(*on).agg(F.count("*").alias("_rows"))
+        counted = rows.groupBy(*on).agg(F.count("*").alias("_rows"))
         combinations = reduce(self._join, columns, counted)
         stored, measured = stash_and_measure(combinations, rows=F.sum("_rows"), size=count_sum(row_bytes(combinations)))
         shares = stored.where(F.col("_rows") > _COMMON_ROWS).withColumn("share", F.col("_rows") / measured["rows"])
@@ -150,6 +183,11 @@ def _winner(column: str) -> str:
     return f"_canonical_{column}"
 
 
+def _respelled(joined: DataFrame, columns: Sequence[str]) -> DataFrame:
+    names = {column: F.coalesce(_winner(column), column) for column in columns}
+    return joined.withColumns(names).drop(*map(_winner, columns))
+
+
 def vote(rows: DataFrame, columns: Sequence[str] = NAME_COLUMNS, scope: Sequence[str] = (YEAR,)) -> Vote:
     """Let every row vote for its spellings. A missing name column is skipped with a warning."""
     missing = missing_columns(rows, columns)
@@ -157,18 +195,18 @@ def vote(rows: DataFrame, columns: Sequence[str] = NAME_COLUMNS, scope: Sequence
         log.warning("Column %s is missing; its spellings are not merged", column)
     columns = [column for column in columns if column not in missing]
     if not columns:
-        return Vote(rows, scope, {}, {}, {})
-    return decide(elect(count_spellings(rows, columns, scope), ["column_name", *scope]), rows, columns, scope)
+        return Vote(scope, {}, {}, {}, {})
+    elected = elect(count_spellings(rows, columns, scope), ["column_name", *scope], with_losers=True)
+    return decide(elected, columns, scope)
 
 
 def decide(
     elected: DataFrame,
-    rows: DataFrame,
     columns: Sequence[str] = NAME_COLUMNS,
     scope: Sequence[str] = (YEAR,),
     overturned: Column | bool = False,
 ) -> Vote:
-    """The vote that gives ``rows`` the winners from :func:`elect`.
+    """The vote for the winners from :func:`elect`, which come with their :func:`losers`.
 
     Only contested keys are kept, which makes the lookups small enough to broadcast more often, and
     those whose rows still bear a winner that was ``overturned``.
@@ -189,14 +227,16 @@ def decide(
     is_common = F.col("total_rows") > _COMMON_ROWS
     stored = stash(elected.where(contested | is_common).drop("freq"))
 
-    winners, shares, figures = {}, {}, {column: measured.asDict() for column, measured in observation.get.items()}
+    winners, lost, shares = {}, {}, {}
+    figures = {column: measured.asDict() for column, measured in observation.get.items()}
     for column in columns:
         own, on = stored.where(F.col("column_name") == column), [*scope, key_column(column)]
         lookup = own.where(contested).select(*kept).toDF(*on, _winner(column))
         winners[column] = Lookup(lookup, figures[column].pop("size"))
+        lost[column] = own.where(contested).select(*scope, "norm_value", F.explode("losers")).toDF(*on, "_mark")
         share = F.col("total_rows") / max(figures[column].pop("rows"), 1)
         shares[column] = own.where(is_common).select(*scope, "norm_value", share).toDF(*on, "share")
-    return Vote(rows, scope, winners, shares, figures)
+    return Vote(scope, winners, lost, shares, figures)
 
 
 def merge_spellings(

@@ -14,7 +14,7 @@ from awardlens.operators import spellings
 from awardlens.operators.recount import NAME_KEY, recount, vote_shifts
 from awardlens.parallel import run_together
 from awardlens.plans.store import ROW_ID, Store
-from awardlens.schema import NAME_COLUMNS, YEAR, key_column
+from awardlens.schema import NAME_COLUMNS, YEAR, key_column, quoted
 from awardlens.skew.joins import Lookup, join_selective, row_bytes
 from awardlens.sources.scratch import stash, stash_and_measure
 from awardlens.sources.versioned import Changes
@@ -26,8 +26,10 @@ def merge_anew(store: Store, rows: DataFrame, voters: DataFrame, years: Sequence
     """Replace the years by the keyed ``rows``. ``voters`` are the same rows from a cheaper plan."""
     with store.transaction():
         store.votes.replace(spellings.count_spellings(voters), years)
-        vote = spellings.decide(spellings.elect(store.votes.read(years), ["column_name", YEAR]), voters)
-        store.merged.replace(vote.apply(rows), years)
+        elected = spellings.elect(store.votes.read(years), ["column_name", YEAR], with_losers=True)
+        vote = spellings.decide(elected)
+        rows = rows.select(*map(quoted, store.merged.schema.names), *ROW_ID.names)
+        store.merged.replace(vote.apply(stash(rows) if vote.too_large else rows), years)
     return vote.figures
 
 
@@ -61,7 +63,7 @@ def merge_changes(store: Store, changes: Changes, years: Sequence[int]) -> Figur
         rows = outdated.where("_stays").select(*columns).union(added)
         elected = outcome.where(F.col("rows_after") > 0)
         elected = elected.withColumnsRenamed({"canonical_after": "canonical", "rows_after": "total_rows"})
-        vote = spellings.decide(elected, rows, overturned=respells)
+        vote = spellings.decide(elected, overturned=respells)
         run_together(
             spark,
             lambda: merged.edit(outdated, vote.apply(rows)),
