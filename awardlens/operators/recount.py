@@ -3,19 +3,21 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from awardlens.functions.keys import match_key
 from awardlens.functions.numbers import commonest, count_sum
-from awardlens.operators.spellings import count_spellings, losers
+from awardlens.operators.spellings import losers, spelling_cells
 from awardlens.schema import YEAR
-from awardlens.skew.joins import as_lookup, join_selective
+from awardlens.skew.joins import sifted
 
 NAME_KEY = ("column_name", YEAR, "norm_value")
 
 
 def vote_shifts(removed: DataFrame, added: DataFrame) -> DataFrame:
     """Per spelling, the votes that it ``lost`` with the removed rows and its signed change ``freq``."""
-    retracted = count_spellings(removed).withColumns({"lost": F.col("freq"), "freq": -F.col("freq")})
-    both = retracted.unionByName(count_spellings(added), allowMissingColumns=True)
-    return both.groupBy(*NAME_KEY, "raw_value").agg(count_sum("lost").alias("lost"), F.sum("freq").alias("freq"))
+    lost, gained = (spelling_cells(rows).withColumn("freq", F.lit(sign)) for rows, sign in ((removed, -1), (added, 1)))
+    both = lost.union(gained).withColumn("norm_value", F.coalesce("norm_value", match_key("raw_value")))
+    spellings = both.groupBy(*NAME_KEY, "raw_value")
+    return spellings.agg(F.count_if(F.col("freq") < 0).alias("lost"), F.sum("freq").alias("freq"))
 
 
 def recount(votes: DataFrame, shifts: DataFrame) -> DataFrame:
@@ -25,19 +27,19 @@ def recount(votes: DataFrame, shifts: DataFrame) -> DataFrame:
     ``respelled_rows`` are the rows that stay and get another winner, and ``is_shifted`` is false if
     what a key lost and gained cancels out. ``freq`` and ``variants`` describe the vote afterwards.
     """
-    touched = join_selective(votes, as_lookup(shifts.select(*NAME_KEY).distinct()), NAME_KEY, "left_semi")
+    touched = sifted(votes, shifts, NAME_KEY)
     spellings = (
         touched.withColumn("before", F.col("freq"))
         .unionByName(shifts, allowMissingColumns=True)
         .groupBy(*NAME_KEY, "raw_value")
-        .agg(count_sum("before").alias("before"), F.sum("freq").alias("after"), count_sum("lost").alias("lost"))
+        .agg(count_sum("before").alias("before"), F.sum("freq").alias("after"), F.sum("lost").alias("lost"))
     )
 
     def winner(side: str) -> Column:
         return F.when(F.sum(side) > 0, commonest("raw_value", side))
 
     is_overturned = (F.col("norm_value") != "") & (winner("before") != winner("after"))
-    return spellings.groupBy(*NAME_KEY).agg(
+    outcome = spellings.groupBy(*NAME_KEY).agg(
         *(winner(side).alias(f"canonical_{side}") for side in ("before", "after")),
         *(F.sum(side).alias(f"rows_{side}") for side in ("before", "after")),
         F.when(is_overturned, F.sum("before") - F.sum("lost")).otherwise(0).alias("respelled_rows"),
@@ -45,4 +47,6 @@ def recount(votes: DataFrame, shifts: DataFrame) -> DataFrame:
         F.max("after").alias("freq"),
         F.count_if(F.col("after") > 0).alias("variants"),
         losers(winner("after")),
+        F.count("lost").alias("shifts"),
     )
+    return outcome.where(F.col("shifts") > 0).drop("shifts")

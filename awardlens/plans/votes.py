@@ -36,8 +36,8 @@ def merge_anew(store: Store, rows: DataFrame, voters: DataFrame, years: Sequence
 def merge_changes(store: Store, changes: Changes, years: Sequence[int]) -> Figures:
     """Follow the keyed rows that the years lost and gained. Only the keys of those rows are counted again.
 
-    What is written is the added rows and the rows whose winner changed. ``store.vote_changes`` gets
-    the keys whose votes changed.
+    What is written is the added rows and the rows whose winner changed; of the removed ones, only
+    their places are looked up. ``store.vote_changes`` gets the keys whose votes changed.
     """
     spark, merged = store.spark, store.merged
     columns = [*merged.schema.names, *ROW_ID.names]
@@ -53,14 +53,14 @@ def merge_changes(store: Store, changes: Changes, years: Sequence[int]) -> Figur
             columns=F.collect_set(F.when(respells, F.col("column_name"))),
             size=count_sum(F.when(respells, row_bytes(outcome.select(*NAME_KEY)))),
         )
-        ids = removed.select(*ROW_ID.names, F.lit(False).alias("_stays"))
+        gone, rows = removed.select(*ROW_ID.names), added
+        outdated = merged.find(gone, ROW_ID.names, years)
         if overturned["columns"]:
             keys = Lookup(outcome.where(respells).select(*NAME_KEY), overturned["size"])
-            ids = ids.union(_ids_with_keys(merged.read(years, internal=True), overturned["columns"], keys))
-            ids = ids.groupBy(*ROW_ID.names).agg(F.bool_and("_stays").alias("_stays"))
-        outdated = stash(merged.find(ids, ROW_ID.names, years))
+            ids = _ids_with_keys(merged.read(years, internal=True), overturned["columns"], keys)
+            respelled = stash(merged.find(ids.subtract(gone), ROW_ID.names, years))
+            outdated, rows = outdated.unionByName(respelled), respelled.select(*columns).union(added)
 
-        rows = outdated.where("_stays").select(*columns).union(added)
         elected = outcome.where(F.col("rows_after") > 0)
         elected = elected.withColumnsRenamed({"canonical_after": "canonical", "rows_after": "total_rows"})
         vote = spellings.decide(elected, overturned=respells)
@@ -77,4 +77,4 @@ def _ids_with_keys(rows: DataFrame, columns: Sequence[str], keys: Lookup) -> Dat
     """The ids of the rows that have one of the keys. Of the table, only these key columns are read."""
     cells = (F.struct(F.lit(own).alias("column_name"), F.col(key_column(own)).alias("norm_value")) for own in columns)
     holding = join_selective(rows.select(*ROW_ID.names, YEAR, F.inline(F.array(*cells))), keys, NAME_KEY, "left_semi")
-    return holding.select(*ROW_ID.names, F.lit(True).alias("_stays"))
+    return holding.select(*ROW_ID.names)
