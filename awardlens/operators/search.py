@@ -9,11 +9,12 @@ from pyspark.sql import functions as F
 
 from awardlens.functions.binding import any_of
 from awardlens.functions.keys import lower_case
+from awardlens.functions.numbers import count_sum
 from awardlens.operators.terms import grant_day
 from awardlens.schema import DATE_COLUMNS
-from awardlens.skew.joins import GROUP_LIMIT, as_lookup, join_lookup
+from awardlens.skew.joins import GROUP_LIMIT, Lookup, as_lookup, join_lookup, join_selective, row_bytes
 from awardlens.skew.ranks import values_at
-from awardlens.sources.scratch import stash
+from awardlens.sources.scratch import stash, stash_and_measure
 
 RESULT_ORDER = ("dateofgrant", "contractid", "amounttopay", "contractors")
 
@@ -80,9 +81,8 @@ def matches(rows: DataFrame, requests: DataFrame, *carried: str) -> DataFrame:
     exact = [column for column in _EXACT_FILTERS if any(column in kind for kind in kinds)]
     possible = [_meets(rows, {name: _literals(*ends) for name, ends in kind.items()}) for kind in kinds]
     own_year = F.coalesce(_year_slot(F.year(grant_day(rows))), F.lit(_YEAR_SLOTS))
-    own_slots = [*(_slot(column, F.col(column)) for column in exact), _slot("year", own_year)]
-    probes = rows.where(any_of(possible)).withColumn("_slot", F.explode(F.array(*own_slots)))
-    met = join_lookup(probes, as_lookup(_filed(requests, exact)), ["_slot"])
+    own_slots = {column: _slot(column, F.col(column)) for column in exact} | {"year": _slot("year", own_year)}
+    met = _join_by_slot(rows.where(any_of(possible)), own_slots, _filed(requests, exact))
     for name in sorted(set(chain(*kinds))):
         wanted = F.col(f"wants_{name}")
         met = met.where(wanted.isNull() | _meets(rows, {name: (wanted, wanted)}))
@@ -91,6 +91,29 @@ def matches(rows: DataFrame, requests: DataFrame, *carried: str) -> DataFrame:
     return met.select(*(F.col(f"wants_{name}").alias(name) for name in carried), *rows.columns)
 
 
+def _join_by_slot(rows: DataFrame, slots: dict[str, Column], filed: DataFrame) -> DataFrame:
+    """Each row with the requests in its slots.
+
+    The requests of each filter are measured apart. If those of one are too many to broadcast, only
+    the rows that have one of their values are shuffled, and not every row once for each slot.
+    """
+    under = F.col("_filed_under")
+    sizes = {name: count_sum(F.when(under == name, row_bytes(filed))) for name in slots}
+    table, sizes = stash_and_measure(filed, **sizes)
+    groups: list[list[str]] = []
+    for name in sorted(slots, key=sizes.get):
+        if groups and Lookup(table, sum(sizes[own] for own in [*groups[-1], name])).fits:
+            groups[-1].append(name)
+        else:
+            groups.append([name])
+
+    def join(names: list[str]) -> DataFrame:
+        probes = rows.withColumn("_slot", F.explode(F.array(*map(slots.get, names))))
+        return join_selective(probes, Lookup(table.where(under.isin(names)), sum(map(sizes.get, names))), ["_slot"])
+
+    return reduce(DataFrame.unionByName, map(join, groups))
+
+
 def _kinds_of_request(requests: DataFrame) -> list[dict[str, tuple]]:
     """For each set of filters that some requests use: the least and greatest value that they give each.
 
@@ -144,7 +167,7 @@ def _year_slot(year: Column) -> Column:
 
 
 def _filed(requests: DataFrame, exact: list[str]) -> DataFrame:
-    """The requests by ``_slot``, with each of their columns renamed to ``wants_<column>``."""
+    """The requests by ``_slot`` and the filter it is ``_filed_under``, their columns renamed to ``wants_<column>``."""
     first, last = F.year("dateofgrantfrom"), F.year("dateofgrantto")
     some_years = F.transform(F.sequence(first, last), _year_slot)
     any_or_no_year = F.sequence(F.lit(0), F.lit(_YEAR_SLOTS))
@@ -152,5 +175,7 @@ def _filed(requests: DataFrame, exact: list[str]) -> DataFrame:
     by_value = [F.when(F.col(column).isNotNull(), F.array(_slot(column, F.col(column)))) for column in exact]
     slots = F.coalesce(*by_value, F.transform(years, lambda year: _slot("year", year)))
     return requests.withColumn("contractorname", lower_case("contractorname")).select(
-        F.explode(slots).alias("_slot"), *(F.col(name).alias(f"wants_{name}") for name in requests.columns)
+        F.explode(slots).alias("_slot"),
+        F.coalesce(*(F.when(F.col(name).isNotNull(), name) for name in exact), F.lit("year")).alias("_filed_under"),
+        *(F.col(name).alias(f"wants_{name}") for name in requests.columns),
     )
