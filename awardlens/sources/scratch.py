@@ -13,6 +13,9 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from awardlens.sources.files import OwnFolder, qualified
 
+# For the Parquet files of scratch and versioned tables, which mostly hold names and digits as text.
+CODEC = "zstd"
+
 _scope: ContextVar[list[OwnFolder] | None] = ContextVar("scratch_scope", default=None)
 
 
@@ -60,7 +63,7 @@ def scope() -> Iterator[None]:
 def stash(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` now and return them as read back from a scratch table."""
     path = new_folder(rows.sparkSession, "stash")
-    rows.write.parquet(path)
+    rows.write.option("compression", CODEC).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 

@@ -23,7 +23,7 @@ from awardlens.skew.joins import Lookup, join_selective, row_bytes, sifted
 from awardlens.sources import files
 from awardlens.sources.catalog import DATA_FOLDER, NO_PARTITION, SEEN, TABLE, TYPES, Catalog, Mask, Partition, State
 from awardlens.sources.partitioned import empty_frame
-from awardlens.sources.scratch import measuring, stash, stash_and_measure
+from awardlens.sources.scratch import CODEC, measuring, stash, stash_and_measure
 
 # In place of a partition column: the table is one partition, number 0.
 WHOLE = "whole-table"
@@ -244,11 +244,12 @@ class VersionedTable:
     def _write(self, rows: DataFrame, tag: str, options: Options | None = None) -> dict[int, str]:
         """Write to a new folder, and return the path of each partition that got rows."""
         write = f"{_WRITE}={tag}-{uuid.uuid4().hex}"
+        options = {"compression": CODEC, **(options or {})}
         if self.column == WHOLE:
             rows, written = measuring(rows.drop(WHOLE), rows=F.count("*"))
-            rows.write.options(**options or {}).parquet(f"{self._folder}/{write}/{WHOLE}=0")
+            rows.write.options(**options).parquet(f"{self._folder}/{write}/{WHOLE}=0")
             return {0: f"{write}/{WHOLE}=0"} if written.get["rows"] else {}
-        rows.write.options(**options or {}).partitionBy(self.column).parquet(f"{self._folder}/{write}")
+        rows.write.options(**options).partitionBy(self.column).parquet(f"{self._folder}/{write}")
         names = files.names_in(self.spark, f"{self._folder}/{write}")
         return {int(name.partition("=")[2]): f"{write}/{name}" for name in names}
 
