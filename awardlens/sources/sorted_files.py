@@ -29,7 +29,7 @@ class SortedFiles:
         options = {"maxRecordsPerFile": str(self.file_rows), "parquet.block.size": str(_ROW_GROUP_BYTES)}
         with self.table.catalog.transaction():
             written = self.table.append(ordered, options)
-            if bounds := written.groupBy("_file").agg(F.min(self.key), F.max(self.key)).collect():
+            if bounds := self._bounds(written).collect():
                 self.table.catalog.put(self._bounds_key, [*self.table.catalog.get(self._bounds_key, []), *bounds])
         return written.select(*self.table.schema.names)
 
@@ -47,6 +47,13 @@ class SortedFiles:
         files = [file for file, *bounds in self.table.catalog.get(self._bounds_key, []) if overlaps(*bounds)]
         return self.table.read_files(files).where(any_of(list(map(F.col(self.key).between, lows, highs))))
 
+    def _bounds(self, written: DataFrame) -> DataFrame:
+        """Each file's keys in its first and last row. For the least and greatest text, Spark would sort all rows."""
+        lasts = written.groupBy("_file").agg(F.max("_position").alias("_last"))
+        ends = lasts.select("_file", F.explode(F.array(F.lit(0), "_last")).alias("_position"))
+        outermost = written.join(F.broadcast(ends), ["_file", "_position"], "left_semi")
+        return outermost.groupBy("_file").agg(F.min(self.key), F.max(self.key))
+
     @property
     def _bounds_key(self) -> str:
         return f"bounds/{self.table.name}"
