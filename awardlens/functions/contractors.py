@@ -17,8 +17,14 @@ from awardlens.functions.keys import PARTY_SEPARATOR
 # Spark resolves struct fields ignoring case, so the two spellings are renamed by a cast.
 _NAMED_OBJECT = "struct<Name:string,name:string>"
 _RENAMED_OBJECTS = "array<struct<preferred:string,fallback:string>>"
-# The commonest shape by far, one name without escapes, is read without a JSON parser.
-_ONE_PLAIN_NAME = r'^\[\{"Name": ?"([^"\\\x00-\x1f]++)"\}\]\z'
+# The common shapes are read without a JSON parser: a name with no escape but for quotes, before other plain texts.
+_PLAIN = r'[^"\\\x00-\x1f]'
+_PLAIN_NAME = rf'"((?:{_PLAIN}+|\\")++)"'
+_PLAIN_OBJECT = rf'\{{"[Nn]ame": ?{_PLAIN_NAME}(?:, ?"(?![Nn]ame")\w{{1,64}}+": ?"{_PLAIN}*")*+\}}'
+_PLAIN_ITEM = f"(?:{_PLAIN_OBJECT}|{_PLAIN_NAME})"
+_ONE_PLAIN_OBJECT = rf"^\[?+{_PLAIN_OBJECT}\]?+\z"
+_PLAIN_LIST = rf"^\[{_PLAIN_ITEM}(?:, ?{_PLAIN_ITEM})*+\]\z"
+_NEXT_PLAIN_ITEM = rf"(?:^\[|, ?){_PLAIN_ITEM}\]?+"
 _JSON_START = r"""^\s*([\[{"]|(true|false|null|-?\d[-+.\deE]*)\s*\z)"""
 
 
@@ -56,6 +62,16 @@ def _spelled(name: Column) -> Column:
     return let(F.when(name.rlike(r"^[\[{]"), unescape_pairs(name)).otherwise(name), as_written)
 
 
+def _plain_label(text: Column) -> Column:
+    """The label of the common shapes, and null for any other."""
+    is_balanced = text.startswith("[") == text.endswith("]")
+    listed = F.regexp_replace(text, _NEXT_PLAIN_ITEM, f"{PARTY_SEPARATOR}$1$2")
+    joint = F.when(text.rlike(_PLAIN_LIST), F.substr(listed, F.lit(len(PARTY_SEPARATOR) + 1)))
+    only = F.regexp_extract(text, _ONE_PLAIN_OBJECT, 1)
+    escaped = F.when(is_balanced, let(only, lambda name: _first_filled(name, joint)))
+    return F.replace(escaped, F.lit('\\"'), F.lit('"'))
+
+
 @column_function
 def contractor_label(text: Column) -> Column:
     """The contractors' names in their order, joined by ``'; '``.
@@ -67,4 +83,4 @@ def contractor_label(text: Column) -> Column:
         F.transform(F.array_compact(_names(text)), _spelled),
         lambda names: F.when(names.isNull(), text).when(F.size(names) > 0, F.array_join(names, PARTY_SEPARATOR)),
     )
-    return let(F.regexp_extract(text, _ONE_PLAIN_NAME, 1), lambda name: _first_filled(name, parsed))
+    return F.coalesce(_plain_label(text), parsed)

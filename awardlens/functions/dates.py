@@ -45,9 +45,23 @@ def epoch_timestamp(epoch: Column, unit: EpochUnit = "auto") -> Column:
         milliseconds = F.when(fits, number)
     else:
         milliseconds = seconds.when(fits & ~number.between(-MILLISECONDS_ABOVE, MILLISECONDS_ABOVE), number)
+    return _from_milliseconds(milliseconds)
+
+
+def _from_milliseconds(milliseconds: Column) -> Column:
     return F.timestamp_add("MILLISECOND", milliseconds, F.lit("1970-01-01").cast("timestamp_ntz"))
 
 
+def _usual_milliseconds(wrapped: Column) -> Column:
+    """The epoch after ``/Date(`` if it has 13 digits, as from 2001 to 2286, read without a regular expression.
+
+    Thirteen characters can only give so large a number if all of them are digits.
+    """
+    number = wrapped.substr(7, 13).try_cast("long")
+    ends_there = wrapped.substr(20, 1).isin(")", "-", "+") & wrapped.endswith(")/")
+    return F.when(ends_there & (number > MILLISECONDS_ABOVE), number)
+
+
 def _wrapped_epoch(text: Column) -> Column:
     digits = F.when(text.startswith("/Date("), F.regexp_extract(text, _WRAPPED_EPOCH, 1))
     return digits.try_cast("long")
@@ -71,7 +85,9 @@ def parse_timestamp(text: Column, unit: EpochUnit = "auto") -> Column:
     An offset is ignored, so the timestamp keeps the wall-clock time as written.
     """
     wrapped = let(_wrapped_epoch(text), lambda epoch: epoch_timestamp(epoch, unit))
-    return F.coalesce(wrapped, *_calendar_readings(text).values())
+    if unit != "s":
+        wrapped = F.coalesce(_from_milliseconds(_usual_milliseconds(text)), wrapped)
+    return F.when(text.startswith("/Date("), wrapped).otherwise(F.coalesce(*_calendar_readings(text).values()))
 
 
 def date_form(text: Column) -> Column:
@@ -103,7 +119,7 @@ def iso_text(text: Column, timestamp: Column) -> Column:
 
 def is_rewritten(text: Column, timestamp: Column) -> Column:
     """Whether :func:`iso_text` differs from the text, without rendering it."""
-    return timestamp.isNotNull() & ~text.rlike(_RENDERED_ISO)
+    return timestamp.isNotNull() & (text.startswith("/") | ~text.rlike(_RENDERED_ISO))
 
 
 def day_in_year(day_and_month: Column, year: Column) -> Column:

@@ -17,8 +17,9 @@ _ESCAPED_PAIR = r"\\uD[89AB]\p{XDigit}{2}\\uD[C-F]\p{XDigit}{2}"
 # Drawn anew in every run, so that no text can hold it.
 _MARK = f"m{secrets.token_hex(10)}"
 # All from the last match up to a number that is no plain integer, with strings skipped whole; then that number.
+# Java runs a greedy loop over a class faster than a possessive one, and the group around it gives nothing back.
 _NEXT_FRACTION = (
-    r'\G((?:"(?:[^"\\]++|\\.)*+"|[^"\d-]++|(?:0|-?[1-9]\d*+)(?![.eE]))*+)'
+    r'\G((?:"[^"\\]*(?:\\.[^"\\]*)*+"[^"0123456789-]*|[^"0123456789-]+|(?:0|-?[1-9]\d*+)(?![.eE]))*+)'
     r"(-?(?:0|[1-9]\d*+)(?:\.\d++)?+(?:[eE][-+]?\d++)?+)(?!\s*:)"
 )
 # All from the last match up to the opening quote of a string that follows a colon; then that string's rest.

@@ -5,11 +5,13 @@ from pyspark.sql import functions as F
 
 from awardlens.functions.dates import parse_timestamp
 from awardlens.functions.numbers import money_sum
-from awardlens.operators.fetches import FETCH_SCOPE, PRECEDENCE, latest_by_stretch
+from awardlens.operators.fetches import FETCH_SCOPE, PRECEDENCE, WINDOW, latest_by_stretch
 from awardlens.schema import EARLY
 from awardlens.skew.joins import Lookup, as_lookup, join_lookup, without_numbers
 from awardlens.sources.scratch import stash
 
+REACH = "_reach"
+
 
 def covered_day(rows: DataFrame) -> Column:
     """The grant day by which fetches cover a raw row. An early row has none."""
@@ -46,6 +48,25 @@ def without_superseded(records: DataFrame, latest: Lookup, number: str) -> DataF
     return without_numbers(records, marked.where("_superseded"), number)
 
 
+def with_reach(fetches: DataFrame, latest: Lookup) -> DataFrame:
+    """Add :data:`REACH` to fetches that went into ``latest``: agency, window, and the first and last day they won."""
+    stretches = latest.table.groupBy(F.col("_latest.fetch_id").alias("fetch_id"))
+    won = stretches.agg(F.min("_from").alias("won_from"), F.max("_to").alias("won_to"))
+    reach = F.struct("entityid", *WINDOW, "won_from", "won_to")
+    return fetches.join(won, "fetch_id", "left").select(*fetches.columns, reach.alias(REACH))
+
+
+def without_overtaken(records: DataFrame) -> DataFrame:
+    """Drop, without a join, the superseded records that the :data:`REACH` of their own fetch gives away.
+
+    A day of its window that a fetch did not win went to a later one. Other records may be superseded too.
+    """
+    reach, day = F.col(REACH), F.col("_day")
+    asked = (F.col("entityid") == reach["entityid"]) & day.between(*(reach[end] for end in WINDOW))
+    won = day.between(reach["won_from"], reach["won_to"])
+    return records.where(~asked.eqNullSafe(True) | won).drop(REACH)
+
+
 def mark_superseded(stored: DataFrame, records: DataFrame, fetches: DataFrame) -> DataFrame:
     """Stored rows and fetched records together, each marked as ``_superseded`` by the usable fetches or not."""
     candidates = stored.unionByName(records, allowMissingColumns=True)

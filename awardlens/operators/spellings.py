@@ -21,6 +21,9 @@ from awardlens.sources.scratch import measuring, stash, stash_and_measure
 
 log = logging.getLogger(__name__)
 
+# False for a row that surely bears no losing spelling in the columns whose winners cannot be broadcast.
+MAY_LOSE = "_may_lose"
+
 _KEY_MODES = {"all": match_key, "first": first_run_key}
 # A key with no more rows than this cannot unbalance a join.
 _COMMON_ROWS = 100
@@ -146,21 +149,32 @@ class Vote:
         if a bitmap of their losing spellings says that it may bear one.
         """
         keyed = merged = self._keyed(rows)
-        if large := self.too_large:
-            settled, doubtful = self._split(keyed, large)
-            joined = self._join_together(doubtful, large) if len(large) > 1 else self._join(doubtful, large[0])
-            merged = settled.unionByName(_respelled(joined, large))
-        small = [column for column in self.winners if column not in large]
-        return _respelled(reduce(self._join, small, merged), small).select(*map(quoted, keyed.columns))
-
-    def _split(self, rows: DataFrame, columns: list[str]) -> tuple[DataFrame, DataFrame]:
-        """The rows that surely bear no losing spelling in the columns, and the others."""
-        flagged, flags = rows, [f"_may_lose_{column}" for column in columns]
-        for column, flag in zip(columns, flags):
+        if self.too_large:
+            flagged, may_lose = self._flagged(keyed), F.col(MAY_LOSE)
+            settled, doubtful = (flagged.where(test).drop(MAY_LOSE) for test in (~may_lose, may_lose))
+            merged = settled.unionByName(self.finish(doubtful))
+        return self._apply_small(merged).select(*map(quoted, keyed.columns))
+
+    def begin(self, rows: DataFrame) -> DataFrame:
+        """All of :meth:`apply` that one pass can do. The rows flagged :data:`MAY_LOSE` still need :meth:`finish`."""
+        return self._apply_small(self._flagged(self._keyed(rows)))
+
+    def finish(self, doubtful: DataFrame) -> DataFrame:
+        """Give keyed rows their winning spellings in the columns that are :attr:`too_large`."""
+        large = self.too_large
+        joined = self._join_together(doubtful, large) if len(large) > 1 else reduce(self._join, large, doubtful)
+        return _respelled(joined, large)
+
+    def _apply_small(self, rows: DataFrame) -> DataFrame:
+        small = [column for column, winners in self.winners.items() if winners.fits]
+        return _respelled(reduce(self._join, small, rows), small)
+
+    def _flagged(self, rows: DataFrame) -> DataFrame:
+        flags = {column: f"{MAY_LOSE}_{column}" for column in self.too_large}
+        for column, flag in flags.items():
             on = [*self.scope, key_column(column), "_mark"]
-            flagged = with_sieve_flag(flagged.withColumn("_mark", _mark(column)), self.losers[column], on, flag)
-        may_lose, kept = any_of(list(map(F.col, flags))), list(map(quoted, rows.columns))
-        return flagged.where(~may_lose).select(*kept), flagged.where(may_lose).select(*kept)
+            rows = with_sieve_flag(rows.withColumn("_mark", _mark(column)), self.losers[column], on, flag)
+        return rows.withColumn(MAY_LOSE, any_of(list(map(F.col, flags.values())))).drop("_mark", *flags.values())
 
     def _join(self, rows: DataFrame, column: str) -> DataFrame:
         on = [*self.scope, key_column(column)]

@@ -20,6 +20,7 @@ from awardlens.plans.rule_sets import RuleSet
 from awardlens.plans.stages import Years, require_years
 from awardlens.plans.store import ROW_ID, Store
 from awardlens.schema import YEAR
+from awardlens.session import small_tasks
 from awardlens.sources.bookmarks import Bookmark, Due
 from awardlens.sources.scratch import measuring, scope
 from awardlens.sources.versioned import Changes, VersionedTable
@@ -69,11 +70,12 @@ def clean(
     require_years(years or [], stored)
     rules = RuleSet.load(store, rules_path)
     run = _Run(store, stored if years is None else years, options, from_scratch)
-    if options.keep_normalized:
-        run.normalize()
-    run.merge()
-    if stop_after == "fixed":
-        run.fix(rules)
+    with small_tasks(store.spark):
+        if options.keep_normalized:
+            run.normalize()
+        run.merge()
+        if stop_after == "fixed":
+            run.fix(rules)
     if run.report.years:
         with store.transaction():
             for stage in STAGES:
@@ -107,6 +109,8 @@ class _Run:
 
             if due.anew:
                 rows = bookmark.source.read(due.anew, internal=True)
+                # Spark prunes no column below the counters.
+                rows = rows.drop(*set(rows.columns) - {*self.store.merged.schema.names, *ROW_ID.names})
                 # Without the counters the vote parses no dates, and without keys it derives one per spelling.
                 voters = keyed(rows, normalize.normalize)
                 voters = voters.select(*rows.columns) if self.options.strip == "all" else voters

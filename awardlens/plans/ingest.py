@@ -25,6 +25,7 @@ from awardlens.plans.fields import OpenTable
 from awardlens.plans.outcome import Outcome, report_run
 from awardlens.plans.store import Store
 from awardlens.schema import CONTRACTS, DATE_COLUMNS, EARLY, INT, LONG, RAW_CONTRACTS, YEAR, struct_of
+from awardlens.session import small_tasks
 from awardlens.skew.joins import join_lookup
 from awardlens.sources.catalog import Catalog
 from awardlens.sources.landing import read_pages
@@ -120,7 +121,8 @@ def import_yearly_files(store: Store, folder: str) -> None:
         return _conform(rows.withColumns(epochs), RAW_CONTRACTS)
 
     rows, kinds, differences = _read_as_one(store.spark, folder, raw, store.intake.fields)
-    store.load_with_extra(rows, kinds)
+    with small_tasks(store.spark):
+        store.load_with_extra(rows, kinds)
     report_run(store.spark, store.raw.path, differences)
 
 

@@ -2,6 +2,7 @@
 
 import logging
 from collections.abc import Callable
+from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -11,14 +12,23 @@ from awardlens.functions.numbers import count_sum
 from awardlens.operators.fetches import WINDOW, fetch_status
 from awardlens.operators.further import record_kinds
 from awardlens.operators.pages import INHERITED, PAGE_ID, distinct_pages, page_records
-from awardlens.operators.refresh import covered_day, latest_fetches, with_supersession, without_superseded
+from awardlens.operators.refresh import (
+    REACH,
+    covered_day,
+    latest_fetches,
+    with_reach,
+    with_supersession,
+    without_overtaken,
+    without_superseded,
+)
 from awardlens.parallel import run_together
 from awardlens.plans.cleaning import DEFAULT_OPTIONS, CleaningOptions, CleaningReport, clean
 from awardlens.plans.intake import LandingFolder, PageTable
 from awardlens.plans.store import Store
 from awardlens.schema import YEAR
-from awardlens.skew.joins import Lookup, join_lookup, row_bytes, sifted
-from awardlens.sources.scratch import scope, stash_and_measure
+from awardlens.session import small_tasks
+from awardlens.skew.joins import Lookup, as_lookup, join_lookup, row_bytes, sifted
+from awardlens.sources.scratch import measuring, scope, stash, stash_and_measure
 
 log = logging.getLogger(__name__)
 
@@ -31,7 +41,7 @@ def refresh_raw(store: Store, runs: DataFrame, pages: DataFrame | str) -> list[i
     and leave their days untouched. Without new pages or fetches, nothing is written.
     """
     source = LandingFolder(store, pages) if isinstance(pages, str) else PageTable(store, pages)
-    with store.transaction():
+    with small_tasks(store.spark), store.transaction():
         counts, skipped = source.audit(), ~F.col("usable")
         digest = F.bit_xor(F.when(skipped, F.xxhash64(*store.skipped_fetches.schema.names)))
         status, measured = stash_and_measure(fetch_status(runs, counts), skipped=digest)
@@ -70,11 +80,16 @@ def apply_fetches(
             return []
 
         nearby = holding(due).where(F.col("fetch_id").between(*measured["ids"])).select(*PAGE_ID, "body")
-        pages = _with_fetches(nearby, Lookup(due.select("page_no", *INHERITED), measured["size"]))
+        find_latest = cache(lambda: latest_fetches(due.unionByName(applied.where(F.col(YEAR).isin(years)))))
+        fetches = Lookup(due.select("page_no", *INHERITED), measured["size"])
+        if not fetches.fits:
+            # Many records of a long backlog are superseded within it, so it pays to know the winners before parsing.
+            fetches = as_lookup(with_reach(due, find_latest()).select(*fetches.table.columns, REACH))
+        pages = _with_fetches(nearby, fetches)
         records, latest, _ = run_together(
             store.spark,
             lambda: _as_raw_rows(store, pages),
-            lambda: latest_fetches(due.unionByName(applied.where(F.col(YEAR).isin(years)))),
+            find_latest,
             lambda: store.applied_pages.append(due),
         )
         raw, superseded = store.raw, F.col("_superseded")
@@ -104,8 +119,9 @@ def _as_raw_rows(store: Store, pages: DataFrame) -> DataFrame:
     unsettled = F.array_except(F.map_keys("extra"), F.lit(store.intake.settled()))
     records = page_records(distinct_pages(pages))
     records = records.withColumn("_day", covered_day(records)).withColumn("_record_no", F.monotonically_increasing_id())
-    records, measured = stash_and_measure(records, unsettled=F.max(F.size(unsettled)))
-    if measured["unsettled"]:
+    records, measured = measuring(records, unsettled=F.max(F.size(unsettled)))
+    records = stash(without_overtaken(records) if REACH in records.columns else records)
+    if measured.get["unsettled"]:
         store.intake.admit(record_kinds(pages, store.intake.max_fields))
     return store.intake.with_columns(records)
 

@@ -29,7 +29,10 @@ def merge_anew(store: Store, rows: DataFrame, voters: DataFrame, years: Sequence
         elected = spellings.elect(store.votes.read(years), ["column_name", YEAR], with_losers=True)
         vote = spellings.decide(elected)
         rows = rows.select(*map(quoted, store.merged.schema.names), *ROW_ID.names)
-        store.merged.replace(vote.apply(stash(rows) if vote.too_large else rows), years)
+        if vote.too_large:
+            store.merged.replace_in_two_steps(vote.begin(rows), F.col(spellings.MAY_LOSE), vote.finish, years)
+        else:
+            store.merged.replace(vote.apply(rows), years)
     return vote.figures
 
 

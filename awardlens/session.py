@@ -1,6 +1,8 @@
 """A Spark session with the settings that suit these jobs. No result depends on them."""
 
-from collections.abc import Mapping
+import re
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -15,6 +17,12 @@ SETTINGS = {
     # One cleaning run generates more than the default 100 classes, and a stream repeats it.
     "spark.sql.codegen.cache.maxEntries": "2000",
 }
+_TASK_BYTES = {
+    # 8 MB of Parquet hold some 200,000 contracts. The cost of a file keeps its default ratio to that.
+    "spark.sql.files.maxPartitionBytes": 8 << 20,
+    "spark.sql.files.openCostInBytes": 256 << 10,
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": 16 << 20,
+}
 
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
@@ -23,3 +31,27 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     if master:
         builder = builder.master(master)
     return builder.getOrCreate()
+
+
+def in_bytes(setting: str) -> int:
+    """The value of a setting such as ``10MB``."""
+    number, unit = re.fullmatch(r"(-?\d+)([kmgtp]?)b?", setting.strip().lower()).groups()
+    return int(number) * 1024 ** ("kmgtp".index(unit) + 1 if unit else 0)
+
+
+@contextmanager
+def small_tasks(spark: SparkSession) -> Iterator[None]:
+    """Bound the input of the session's tasks until the block ends. Settings that are lower already stay.
+
+    Spark packs the largest files together. With its defaults, one task so gets millions of rows of
+    a table by year, and the others only its many small files.
+    """
+    before = {key: spark.conf.get(key) for key in _TASK_BYTES}
+    lowered = [key for key, most in _TASK_BYTES.items() if in_bytes(before[key]) > most]
+    try:
+        for key in lowered:
+            spark.conf.set(key, _TASK_BYTES[key])
+        yield
+    finally:
+        for key in lowered:
+            spark.conf.set(key, before[key])

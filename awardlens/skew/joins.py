@@ -1,6 +1,5 @@
 """Joining many rows to a lookup table whose size is only known at run time."""
 
-import re
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import reduce
@@ -9,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, MapType, StringType, StructType
 
+from awardlens.session import in_bytes
 from awardlens.sources.scratch import measuring, stash, stash_and_measure
 
 # The most rows of one group that a single task is given.
@@ -62,9 +62,7 @@ def stored_lookup(table: DataFrame) -> Lookup:
 
 def broadcast_limit(spark: SparkSession) -> int:
     """The session's ``spark.sql.autoBroadcastJoinThreshold`` in bytes."""
-    setting = spark.conf.get("spark.sql.autoBroadcastJoinThreshold").strip().lower()
-    number, unit = re.fullmatch(r"(-?\d+)([kmgtp]?)b?", setting).groups()
-    return int(number) * 1024 ** ("kmgtp".index(unit) + 1 if unit else 0)
+    return in_bytes(spark.conf.get("spark.sql.autoBroadcastJoinThreshold"))
 
 
 def join_lookup(

@@ -13,8 +13,11 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from awardlens.sources.files import OwnFolder, qualified
 
+# Few values of these repeat within a file, so building a dictionary takes time and saves no room.
+_VARIED = ("contractid", "contractnumber", "contractors", "normalized_contractors", "amounttopay", "pconumber")
+_SERIAL = ("_row_no", "_record_no")
 # For the Parquet files of scratch and versioned tables, which mostly hold names and digits as text.
-CODEC = "zstd"
+ENCODING = {"compression": "zstd"} | {f"parquet.enable.dictionary#{name}": "false" for name in _VARIED + _SERIAL}
 
 _scope: ContextVar[list[OwnFolder] | None] = ContextVar("scratch_scope", default=None)
 
@@ -63,7 +66,7 @@ def scope() -> Iterator[None]:
 def stash(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` now and return them as read back from a scratch table."""
     path = new_folder(rows.sparkSession, "stash")
-    rows.write.option("compression", CODEC).parquet(path)
+    rows.write.options(**ENCODING).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 

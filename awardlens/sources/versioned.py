@@ -18,17 +18,18 @@ from pyspark.sql.types import StructType
 
 from awardlens.functions.numbers import count_sum
 from awardlens.parallel import run_together
-from awardlens.schema import INT, LONG, TEXT, YEAR, quoted, struct_of
+from awardlens.schema import BOOLEAN, INT, LONG, TEXT, YEAR, quoted, struct_of
 from awardlens.skew.joins import Lookup, join_selective, row_bytes, sifted
 from awardlens.sources import files
 from awardlens.sources.catalog import DATA_FOLDER, NO_PARTITION, SEEN, TABLE, TYPES, Catalog, Mask, Partition, State
-from awardlens.sources.partitioned import empty_frame
-from awardlens.sources.scratch import CODEC, measuring, stash, stash_and_measure
+from awardlens.sources.partitioned import empty_frame, read_parquet
+from awardlens.sources.scratch import ENCODING, measuring, stash, stash_and_measure
 
 # In place of a partition column: the table is one partition, number 0.
 WHOLE = "whole-table"
 
 _WRITE = "write-id"
+_PENDING = "is-pending"
 _MASKS = struct_of(_file=TEXT, _word=LONG, _bits=LONG)
 _WORD, _BIT = "shiftright(_position, 6)", "shiftleft(1L, int(_position & 63))"
 # The words of a file that share one row, and so one copy of its name, when large masks are broadcast.
@@ -150,6 +151,33 @@ class VersionedTable:
             written = self._write_rows(rows, options)
             self._start_anew(written | self._blanks({*([0] if self.column == WHOLE else partitions)} - written.keys()))
 
+    def replace_in_two_steps(
+        self, rows: DataFrame, pending: Column, finish: Callable[[DataFrame], DataFrame], partitions: Iterable[int] = ()
+    ) -> None:
+        """:meth:`replace`, where the ``pending`` rows first go through ``finish``, which may read them often.
+
+        ``rows`` are computed once. The same write sets the pending ones aside and gives the others their final files.
+        """
+        marked = rows.withColumns({_PENDING: pending.eqNullSafe(True), WHOLE: F.lit(0)})
+        marked = marked.to(struct_of(self._stored, **{_PENDING: BOOLEAN}))
+        staging = files.OwnFolder(self.spark, f"{self.path}/_staging", "replace")
+        with self.catalog.transaction():
+            ready, finished = {}, {}
+            try:
+                marked.write.options(**ENCODING).partitionBy(_PENDING, self.column).parquet(staging.path)
+                if files.exists(self.spark, aside := f"{staging.path}/{_PENDING}=true"):
+                    finished = self._write_rows(finish(read_parquet(self.spark, aside, self._stored)))
+                if files.exists(self.spark, final := f"{staging.path}/{_PENDING}=false"):
+                    write = _new_write(self._types_tag())
+                    files.move(self.spark, final, f"{self._folder}/{write}")
+                    ready = self._paths_in(write)
+                    self.catalog.put(TYPES + self._types_tag(), self._types())
+            finally:
+                staging.remove()
+            empty = {*([0] if self.column == WHOLE else partitions)} - ready.keys() - finished.keys()
+            self._start_anew(finished | ready | self._blanks(empty))
+            self._extend({number: path for number, path in finished.items() if number in ready}, {})
+
     def clear(self, partitions: Iterable[int]) -> None:
         """Leave the partitions stored, but without rows."""
         with self.catalog.transaction():
@@ -243,13 +271,15 @@ class VersionedTable:
 
     def _write(self, rows: DataFrame, tag: str, options: Options | None = None) -> dict[int, str]:
         """Write to a new folder, and return the path of each partition that got rows."""
-        write = f"{_WRITE}={tag}-{uuid.uuid4().hex}"
-        options = {"compression": CODEC, **(options or {})}
+        write, options = _new_write(tag), {**ENCODING, **(options or {})}
         if self.column == WHOLE:
             rows, written = measuring(rows.drop(WHOLE), rows=F.count("*"))
             rows.write.options(**options).parquet(f"{self._folder}/{write}/{WHOLE}=0")
             return {0: f"{write}/{WHOLE}=0"} if written.get["rows"] else {}
         rows.write.options(**options).partitionBy(self.column).parquet(f"{self._folder}/{write}")
+        return self._paths_in(write)
+
+    def _paths_in(self, write: str) -> dict[int, str]:
         names = files.names_in(self.spark, f"{self._folder}/{write}")
         return {int(name.partition("=")[2]): f"{write}/{name}" for name in names}
 
@@ -269,7 +299,7 @@ class VersionedTable:
         }
 
     def _blanks(self, partitions: Iterable[int]) -> dict[int, str]:
-        write = f"{_WRITE}={self._types_tag()}-{uuid.uuid4().hex}{_BLANK}"
+        write = _new_write(self._types_tag()) + _BLANK
         if paths := {number: f"{write}/{self.column}={number}" for number in partitions}:
             blank = empty_frame(self.spark, self._stored).drop(self.column)
             run_together(self.spark, *(partial(blank.write.parquet, f"{self._folder}/{own}") for own in paths.values()))
@@ -378,6 +408,10 @@ def _listing(spark: SparkSession, write_folder: str) -> dict[str, list[str]]:
     return files.files_by_folder(spark, write_folder)
 
 
+def _new_write(tag: str) -> str:
+    return f"{_WRITE}={tag}-{uuid.uuid4().hex}"
+
+
 def _write_of(path: str) -> str:
     return path.partition("/")[0]
 
